@@ -1,0 +1,39 @@
+"""Glue between Python values, SQL text and columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns for methods such as `agg`, which unlike `selectExpr` do not take SQL text."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def literal(value: str | int | float | date) -> str:
+    """`value` as a SQL literal of the matching type."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, float):
+        return f"({float(value)!r}D)"
+    return f"({int(value)})"
+
+
+def array_of(values: Iterable[str | int | float | date]) -> str:
+    return f"array({', '.join(map(literal, values))})"
+
+
+def labels_where(conditions: Mapping[str, str]) -> str:
+    """An array of those labels whose condition is true, in the order given."""
+    labels = ", ".join(f"IF({condition}, {literal(label)}, NULL)" for label, condition in conditions.items())
+    return f"array_compact(array({labels}))"
+
+
+def all_present(*columns: str) -> str:
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)

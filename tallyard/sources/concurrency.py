@@ -1,0 +1,40 @@
+"""Running independent Spark actions side by side, so that small tables do not wait for large ones."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor, as_completed
+from typing import TypeVar
+from uuid import uuid4
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Name = TypeVar("Name")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_ACTIONS = 8
+
+
+def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
+    """Run all actions and return their results. The first failure cancels the others and is raised."""
+    if len(actions) <= 1:
+        return {name: action() for name, action in actions.items()}
+    context, tag = spark.sparkContext, f"tallyard-{uuid4().hex}"
+
+    def tagged(action: Callable[[], Result]) -> Result:
+        context.addJobTag(tag)
+        return action()
+
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(tagged), action) for name, action in actions.items()
+        }
+        try:
+            for finished in as_completed(running.values()):
+                finished.result()
+        except BaseException:
+            pool.shutdown(wait=False, cancel_futures=True)
+            context.cancelJobsWithTag(tag)
+            raise
+    return {name: finished.result() for name, finished in running.items()}

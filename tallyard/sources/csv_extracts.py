@@ -1,0 +1,153 @@
+"""CSV extracts on a file system.
+
+An entity's extract is `<folder>/<entity>.csv`: one file, or a folder of files that each have a header.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tallyard.entities import Entity
+from tallyard.errors import BrokenFileError
+from tallyard.functions.sql import exprs, literal
+from tallyard.operators.running import BLOCK, with_preceding
+from tallyard.sources import csv_format
+from tallyard.sources.concurrency import run_together
+from tallyard.sources.files import FileSystem
+from tallyard.sources.scratch import materialize
+
+# A file up to this size is read by one task, without a shuffle. Larger ones are split.
+WHOLE_FILE_BYTES = 64 << 20
+
+# About 50 MB of order lines, the widest entity.
+RECORDS_PER_FILE = 200_000
+
+# `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
+_ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+
+
+def extract_path(folder: str, entity: Entity) -> str:
+    return f"{folder}/{entity.name}.csv"
+
+
+def _refuse(problem: str) -> str:
+    return BrokenFileError.raised_in_sql("file", literal(f" {problem}"))
+
+
+def _decoded_or_refused(content: str, encoding: str) -> str:
+    return f"coalesce({csv_format.decoded(content, encoding)}, {_refuse(f'is not valid {encoding}')})"
+
+
+def _records_of_whole_files(files: DataFrame, encoding: str) -> DataFrame:
+    balanced = f"{csv_format.quote_count('text')} % 2 = 0"
+    records = f"IF({balanced}, {csv_format.split_records('text')}, {_refuse('ends inside quotes')})"
+    return (
+        files.selectExpr("path AS file", f"{_decoded_or_refused('content', encoding)} AS text")
+        .selectExpr("file", f"posexplode({records}) AS (record_no, record)")
+        .where("record_no > 0")
+        .select("file", "record")
+    )
+
+
+def _records_of_split_files(lines: DataFrame, encoding: str) -> DataFrame:
+    """Put records together from lines that different tasks have read.
+
+    A line ends a record if the file holds an even number of quotes up to the end of that line.
+    """
+    lines = materialize(
+        lines.selectExpr("_metadata.file_path AS file", f"_metadata.file_block_start AS {BLOCK}", "value")
+        .selectExpr("file", BLOCK, f"{_decoded_or_refused('CAST(value AS BINARY)', encoding)} AS line")
+        .selectExpr("*", "monotonically_increasing_id() AS line_no", f"{csv_format.quote_count('line')} AS quotes")
+    )
+    in_file_order = {"by": ["file"], "order": ["line_no"]}
+    lines = with_preceding(lines, "sum", {"quotes_before": "quotes"}, **in_file_order).selectExpr(
+        "*", "quotes_before % 2 = 0 AS opens", "(quotes_before + quotes) % 2 = 0 AS closes"
+    )
+    lines = with_preceding(lines, "sum", {"record_no": "CAST(closes AS INT)"}, **in_file_order).where("record_no > 0")
+    rejoined = rf"array_join(sort_array(collect_list(struct({BLOCK}, line_no, line))).line, '\n')"
+    long_records = (
+        lines.where("NOT (opens AND closes)")
+        .groupBy("file", "record_no")
+        .agg(F.expr(f"IF(any(closes), {rejoined}, {_refuse('ends inside quotes')}) AS line"))
+    )
+    return (
+        lines.where("opens AND closes")
+        .select("file", "line")
+        .union(long_records.select("file", "line"))
+        .selectExpr("file", r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record")
+    )
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    entity: Entity,
+    delimiter: str = ",",
+    encoding: str = "utf-8",
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """Read a file, or a folder of files, into the entity's text columns by position.
+
+    Each file's first record is skipped, whatever it says, and no value is altered. A missing path
+    raises `FileNotFoundError`. A broken file fails the action that reads it.
+    """
+    separator = literal(csv_format.check_delimiter(delimiter))
+    file_system = FileSystem(spark, path)
+    if not file_system.exists(path):
+        raise FileNotFoundError(path)
+    files = spark.read.format("binaryFile").load(path)
+    records = _records_of_whole_files(files.where(f"length <= {whole_file_bytes}"), encoding)
+    if file_system.size(path) > whole_file_bytes and not files.where(f"length > {whole_file_bytes}").isEmpty():
+        lines = spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {whole_file_bytes}")
+        records = records.union(_records_of_split_files(lines, encoding))
+    width = len(entity.columns)
+    # The width is checked inside a generator, which stays in the plan when columns are pruned.
+    checked = f"IF(size(fields) = {width}, array(fields), {_refuse(f'has a record without {width} fields')})"
+    return (
+        records.selectExpr("file", f"{csv_format.split_fields('record', separator)} AS fields")
+        .selectExpr(f"explode({checked}) AS fields")
+        .selectExpr(*csv_format.bind_fields("fields", entity.columns))
+    )
+
+
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    entity: Entity,
+    delimiter: str = ",",
+    quote_empty: bool = False,
+    records_per_file: int = RECORDS_PER_FILE,
+) -> None:
+    """Replace `path` with a folder of UTF-8 files, each with a header and CRLF record ends.
+
+    The empty string reads back as null unless `quote_empty` is set.
+    """
+    header = csv_format.check_delimiter(delimiter).join(entity.columns) + csv_format.RECORD_END
+    opening = f"IF({_ROW_IN_PARTITION} % {records_per_file} = 0, {literal(header)}, '')"
+    record = csv_format.join_fields(entity.columns, delimiter, quote_empty)
+    written = Observation()
+    (
+        rows.selectExpr(*(f"CAST({column} AS STRING) AS {column}" for column in entity.columns))
+        .observe(written, *exprs("count(*) AS records"))
+        .selectExpr(f"concat({opening}, {record}) AS value")
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", records_per_file)
+        .text(path, lineSep=csv_format.RECORD_END)
+    )
+    if not written.get["records"]:
+        FileSystem(rows.sparkSession, path).create_text(f"{path}/header.txt", header)
+
+
+def write_extracts(
+    spark: SparkSession, tables: Mapping[Entity, DataFrame], folder: str, quote_empty: bool = False
+) -> None:
+    """Write each table as its entity's extract in `folder`, replacing an earlier one."""
+    writes = {
+        entity: partial(write_csv, rows, extract_path(folder, entity), entity, quote_empty=quote_empty)
+        for entity, rows in tables.items()
+    }
+    run_together(spark, writes)

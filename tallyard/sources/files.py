@@ -1,0 +1,56 @@
+"""The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds `root`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """Bytes in a file, or in all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
+    def names(self, pattern: str) -> list[str]:
+        """The last path component of everything that matches a glob, in order."""
+        return [match.getPath().getName() for match in self._hadoop.globStatus(self._path(pattern)) or []]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        matches = self._hadoop.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
+    def read_text(self, path: str) -> str:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
+        draft = self._path(f"{path}.{uuid4().hex}.draft")
+        stream = self._hadoop.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
+            raise FileExistsError(path)
+
+    def create_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder with a new name, which is removed when the application ends."""
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._hadoop.mkdirs(self._path(folder))
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder

@@ -1,0 +1,63 @@
+"""Intermediate results, kept where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from tallyard.functions.sql import exprs
+from tallyard.sources.files import FileSystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unnamed."""
+    context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+@cache
+def _session_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).create_temporary_folder(parent, "tallyard")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    return f"{_session_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def write_measured(rows: DataFrame, path: str, *measures: str) -> dict:
+    """Write `rows` as Parquet and return the named SQL aggregates, computed in the same pass."""
+    if not measures:
+        rows.write.parquet(path)
+        return {}
+    observation = Observation()
+    rows.observe(observation, *exprs(*measures)).write.parquet(path)
+    return observation.get
+
+
+def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, dict]:
+    """`materialize`, together with the values of some named SQL aggregates over the rows."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    measured = write_measured(rows, path, *measures)
+    return spark.read.schema(rows.schema).parquet(path), measured
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage.
+
+    A written table is used rather than `checkpoint` because its readers can prune columns and
+    because the planner then chooses joins from its real size.
+    """
+    return materialize_measured(rows)[0]

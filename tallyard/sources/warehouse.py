@@ -1,0 +1,153 @@
+"""Groups of Parquet tables that change together or not at all.
+
+Overwriting a Parquet folder destroys the old rows before the new ones are known to be good. Here
+every write goes to a new folder instead, and one small JSON file then names the folders that make
+up the layer. Until that file appears, readers see the previous tables. The same file carries notes,
+such as the last stream batch applied, so progress is recorded in the same step as the data.
+
+Nothing is ever deleted; `Layer.unused_folders` lists what a retention job may remove. A layer
+takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyard.errors import data_errors
+from tallyard.functions.sql import literal
+from tallyard.sources.concurrency import run_together
+from tallyard.sources.files import FileSystem
+from tallyard.sources.scratch import scratch_path, write_measured
+from tallyard.sources.tables import local_table
+
+
+@dataclass(frozen=True)
+class Table:
+    """Written rows: their schema, their folders relative to the layer, and their number."""
+
+    schema: str
+    folders: list[str] = field(default_factory=list)
+    rows: int = 0
+
+
+class Layer:
+    """The tables published under `path`, as they were when it was opened or last committed to."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, str(path).rstrip("/")
+        self._files = FileSystem(spark, self.path)
+        newest = self._files.last_name(f"{self.path}/_published/*.json")
+        state = json.loads(self._files.read_text(f"{self.path}/_published/{newest}")) if newest else {}
+        self.version: int = state.get("version", 0)
+        self.tables = {name: Table(**table) for name, table in state.get("tables", {}).items()}
+        self.notes: dict = state.get("notes", {})
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None, name: str) -> Layer:
+        """The layer `name` under `root`, or in scratch space if there is no root."""
+        return cls(spark, f"{root}/{name}" if root else scratch_path(spark, name))
+
+    def scan(self, table: Table) -> DataFrame:
+        if not table.folders:
+            return local_table(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*(f"{self.path}/{folder}" for folder in table.folders))
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise LookupError(f"no table {name} is published in {self.path}")
+        return self.scan(self.tables[name])
+
+    def write(self, name: str, rows: DataFrame) -> Table:
+        """Write rows that nobody sees until they are committed."""
+        folder = f"{name}/{uuid4().hex}"
+        with data_errors():
+            count = write_measured(rows, f"{self.path}/{folder}", "count(*) AS n")["n"]
+        schema = ", ".join(f"{column} {spark_type}" for column, spark_type in rows.dtypes)
+        return Table(schema, [folder] if count else [], count)
+
+    def extended(self, name: str, addition: Table) -> Table:
+        """The published table `name`, if there is one, with the rows of `addition`."""
+        current = self.tables.get(name, Table(addition.schema))
+        if current.schema != addition.schema:
+            raise ValueError(f"cannot append ({addition.schema}) to {name} ({current.schema})")
+        return Table(current.schema, current.folders + addition.folders, current.rows + addition.rows)
+
+    def commit(self, tables: Mapping[str, Table], notes: Mapping | None = None) -> None:
+        """Switch to the given tables and notes in one step, keeping those that are not named.
+
+        Raises `FileExistsError` if someone else has committed since the layer was opened.
+        """
+        version, tables, notes = self.version + 1, {**self.tables, **tables}, {**self.notes, **(notes or {})}
+        state = {"version": version, "tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes}
+        self._files.create_text(f"{self.path}/_published/{version:012d}.json", json.dumps(state, indent=1))
+        self.version, self.tables, self.notes = version, tables, notes
+
+    def create_missing(self, schemas: Mapping[str, str]) -> None:
+        """Publish an empty table for each name that the layer lacks."""
+        if missing := {name: Table(schema) for name, schema in schemas.items() if name not in self.tables}:
+            self.commit(missing)
+
+    def publish(
+        self,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+        notes: Mapping | None = None,
+    ) -> None:
+        """Write all the tables side by side, and commit them only if every write succeeds."""
+        replace, append = replace or {}, append or {}
+        writes = {name: partial(self.write, name, rows) for name, rows in {**replace, **append}.items()}
+        written = run_together(self.spark, writes)
+        self.commit({**written, **{name: self.extended(name, written[name]) for name in append}}, notes)
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table and return it as stored."""
+        self.publish(replace={name: rows})
+        return self.read(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered over small files."""
+        self.publish(replace={name: self.read(name)})
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced tables, and of writes that failed or are still running."""
+        used = {folder for table in self.tables.values() for folder in table.folders}
+        found = [
+            f"{table}/{folder}"
+            for table in self._files.names(f"{self.path}/[^_]*")
+            for folder in self._files.names(f"{self.path}/{table}/*")
+        ]
+        return [f"{self.path}/{folder}" for folder in found if folder not in used]
+
+    def register(self, database: str) -> None:
+        """Let SQL in this session's catalog reach the tables, as published now, as `<database>.<name>`."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(f'{self.path}/_catalog')}")
+        for name, table in self.tables.items():
+            if table.folders:
+                folders = ",".join(folder.removeprefix(f"{name}/") for folder in table.folders)
+                query = f"SELECT * FROM parquet.`{self.path}/{name}/{{{folders}}}`"
+            else:
+                query = f"SELECT inline(from_json('[]', {literal(f'array<struct<{table.schema}>>')}))"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
+
+class Warehouse:
+    """The three layers under one folder: `stg` (raw text), `dds` (cleaned detail) and `dm` (marts).
+
+    Without a `root` the warehouse lives in scratch space.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark, self.root = spark, str(root or scratch_path(spark, "warehouse"))
+        self.layers = {name: Layer.at(spark, self.root, name) for name in ("stg", "dds", "dm")}
+        self.stg, self.dds, self.dm = self.layers.values()
+
+    def register(self, prefix: str = "") -> None:
+        """Expose every layer to SQL, as in `SELECT * FROM dm.dm_q1_supplier_delay`."""
+        for name, layer in self.layers.items():
+            layer.register(prefix + name)

@@ -1,73 +1,42 @@
-"""Shared pieces of the DuckDB SQL that states what each job should return.
+"""DuckDB SQL that states what the exact jobs should return, for checking them against a second engine.
 
-Each package keeps such statements in its own `crosscheck` module. They are written for plainness
-rather than speed, expect the raw tables as views under their names, and are used by the tests.
+Each statement is a file `sql/<name>.sql` in the package of the job `<name>`. It is written for
+plainness rather than speed, and expects the raw tables as views under their names. It may also use
+any other statement as a table, and the exactly rounded `percent(a, b)` and `quotient(a, b)`.
 """
 
 from __future__ import annotations
 
-from tallyard.entities import CONTRACTS, DATE, DEPARTMENTS, INT, KEY, LINES, MONEY, RECEIPTS, SUPPLIERS, TEXT, Entity
+import re
+from collections.abc import Callable
+from pathlib import Path
 
-_READERS = {
-    KEY: "{0}",
-    TEXT: "nullif(trim({0}, ' '), '')",
-    DATE: "CAST(trim({0}, ' ') AS DATE)",
-    INT: "CAST(trim({0}, ' ') AS INTEGER)",
-    MONEY: "CAST(trim({0}, ' ') AS DECIMAL(18,2))",
-}
+STATEMENTS = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
-_WELL_FORMED = {
-    DATE: r"regexp_full_match({0}, ' *\d\d\d\d-\d\d?-\d\d? *') AND year(TRY_CAST({0} AS DATE)) > 0",
-    INT: r"regexp_full_match({0}, ' *[-+]?\d+ *') AND TRY_CAST({0} AS INTEGER) IS NOT NULL",
-    MONEY: r"regexp_full_match({0}, ' *[-+]?\d+(\.\d+)? *') AND TRY_CAST({0} AS DECIMAL(18,2)) IS NOT NULL",
-}
+_RATIO = "CAST(CAST({0} * CAST({1} * 100 AS HUGEINT) // nullif(CAST({2} * 100 AS HUGEINT), 0) AS BIGINT) * 0.001"
+_THOUSANDTHS = {"percent": 100_000, "quotient": 1_000}
 
 
-def typed_columns(entity: Entity) -> str:
-    return ", ".join(f"{_READERS[kind].format(name)} AS {name}" for name, kind in entity.kinds.items())
+def standalone(statement: str) -> str:
+    """`statement` with the ratios spelled out and the statements that it uses put before it."""
+    tables: dict[str, str] = {}
 
+    def gather(text: str) -> None:
+        for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
+            if name in STATEMENTS and name not in tables:
+                definition = STATEMENTS[name].read_text(encoding="utf-8")
+                gather(definition)
+                tables[name] = definition
 
-def malformed(entity: Entity, column: str) -> str:
-    return f"({column} IS NOT NULL AND ({_WELL_FORMED[entity.kinds[column]].format(column)}) IS NOT TRUE)"
+    gather(statement)
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in {**tables, "result": statement}.items())
+    return re.sub(
+        r"\b(percent|quotient)\((\w+), (\w+)\)",
+        lambda call: _RATIO.format(_THOUSANDTHS[call[1]], call[2], call[3]) + " AS DECIMAL(18,2))",
+        f"WITH {definitions}\nSELECT * FROM result",
+    )
 
 
-def least_row_first(entity: Entity) -> str:
-    return ", ".join(f"{column} NULLS LAST" for column in entity.columns)
-
-
-def _cleaned(entity: Entity) -> str:
-    newest = f"{entity.version} DESC NULLS FIRST, " if entity.version else ""
-    rank = f"row_number() OVER (PARTITION BY {entity.key} ORDER BY {newest}{least_row_first(entity)})"
-    return f"SELECT {typed_columns(entity)} FROM (SELECT * FROM {entity.name} QUALIFY {rank} = 1)"
-
-
-def ratio(numerator: str, denominator: str, factor: int = 1) -> str:
-    """factor × numerator / denominator to two places, halves away from zero, in whole numbers."""
-    top, bottom = (f"CAST(({side}) * 100 AS HUGEINT)" for side in (numerator, denominator))
-    hundredths = f"sign({top}) * sign({bottom}) * (({1000 * factor} * abs({top}) // nullif(abs({bottom}), 0) + 5) // 10)"
-    return f"CAST(CAST({hundredths} AS DECIMAL(30,0)) * 0.01 AS DECIMAL(18,2))"
-
-
-def pct(part: str, whole: str) -> str:
-    return ratio(part, whole, 100)
-
-
-# Starts a statement with the cleaned tables; continue with a query, or a comma and more tables.
-WITH_CLEANED = f"""
-WITH RECURSIVE
-clean_suppliers AS ({_cleaned(SUPPLIERS)}),
-clean_departments AS ({_cleaned(DEPARTMENTS)}),
-clean_contracts AS ({_cleaned(CONTRACTS)}),
-lines AS ({_cleaned(LINES)}),
-receipts AS ({_cleaned(RECEIPTS)}),
-multiplied_lines AS (
-    SELECT l.*, CASE WHEN c.status = 'Действует' THEN 'in_contract'
-                     WHEN l.contract_id IS NOT NULL THEN 'expired' ELSE 'no_contract' END AS contract_flag
-    FROM lines l LEFT JOIN contracts c USING (contract_id)),
-in_force AS (SELECT DISTINCT contract_id FROM contracts WHERE status = 'Действует'),
-flagged_lines AS (
-    SELECT *, CASE WHEN contract_id IN (FROM in_force) THEN 'in_contract'
-                   WHEN contract_id IS NOT NULL THEN 'expired' ELSE 'no_contract' END AS contract_flag
-    FROM lines),
-arrivals AS (SELECT po_line_id, max(receipt_date) AS arrived FROM receipts GROUP BY ALL)
-"""
+def sql_for(job: Callable) -> str:
+    """The standalone statement for a job. Raises `KeyError` if SQL cannot state its result."""
+    return standalone(STATEMENTS[job.__name__].read_text(encoding="utf-8"))

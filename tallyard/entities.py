@@ -62,12 +62,12 @@ class Entity:
     def raw_schema(self) -> str:
         return ", ".join(f"{column} string" for column in self.kinds)
 
-    def columns_through(self, last: str) -> list[str]:
-        """The columns that decide what a key's counting record holds in the columns up to `last`.
+    def columns_through(self, last: str | None) -> list[str]:
+        """The columns that decide what a key's counting record holds up to `last`, or else in all columns.
 
         Records are compared column by column, so later columns cannot change the earlier values.
         """
-        leading = self.columns[: self.columns.index(last) + 1]
+        leading = self.columns[: self.columns.index(last) + 1] if last else self.columns
         return [column for column in self.kinds if column in (*leading, self.key, self.version)]
 
 

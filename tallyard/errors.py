@@ -1,7 +1,7 @@
 """Faults in the data, told apart from faults of the cluster.
 
-Executors find bad data inside SQL expressions, where all they can do is raise a message. The
-message carries a tag, and `data_errors` turns it back into an exception that callers can catch.
+Executors find bad data inside expressions, where all they can do is raise a message. The message
+carries a tag, and `data_errors` turns it back into an exception that callers can catch.
 """
 
 from __future__ import annotations
@@ -12,15 +12,17 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 class DataError(ValueError):
     """The input is at fault, so running the job again will not help."""
 
     @classmethod
-    def raised_in_sql(cls, *message: str) -> str:
-        """A SQL expression that fails with this error; `message` are SQL strings to concatenate."""
-        return f"raise_error(concat('[{cls.__name__}] ', {', '.join(message)}))"
+    def as_column(cls, template: str, *values: Column | str) -> Column:
+        """A column that fails with this error. The `%s` marks in `template` are filled from `values`."""
+        return F.raise_error(F.format_string(f"[{cls.__name__}] {template}", *values))
 
 
 class MalformedValueError(DataError):
@@ -31,13 +33,21 @@ class BrokenFileError(DataError):
     """A CSV file does not decode, ends inside quotes or has a record of the wrong width."""
 
 
+_TAGS = {
+    MalformedValueError.__name__: MalformedValueError,
+    BrokenFileError.__name__: BrokenFileError,
+    "MALFORMED_CSV_RECORD": BrokenFileError,
+}
+
+
 @contextmanager
 def data_errors() -> Iterator[None]:
     """Re-raise a tagged Spark failure as its `DataError`; let every other failure through."""
     try:
         yield
     except (PySparkException, Py4JJavaError) as failure:
-        for error in (MalformedValueError, BrokenFileError):
-            if found := re.search(rf"\[{error.__name__}\] (.*?)(?: SQLSTATE|$)", str(failure), re.MULTILINE):
+        report = str(failure)
+        for tag, error in _TAGS.items():
+            if found := re.search(rf"\[{tag}\] (.*?)(?: SQLSTATE|$)", report, re.MULTILINE):
                 raise error(found.group(1)) from failure
         raise

@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-Each takes and returns Spark SQL text, so it fits into `selectExpr`, `where` and `spark.sql` alike,
-runs in generated code, and costs no call to the JVM until the whole expression is parsed.
-"""
+"""Column functions: strict parsing, exact ratios and repeatable random draws. All run in the JVM."""

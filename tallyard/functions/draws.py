@@ -7,66 +7,66 @@ Draws with different labels are independent; asking for a label twice gives the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from tallyard.functions.sql import array_of, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class Draws:
-    """The draws of one row of `subject`. `identity` is SQL for the columns that tell it from the others."""
+    """The draws of one row of `subject`, which the columns in `identity` tell from all others."""
 
     seed: int
     subject: str
-    identity: str
+    identity: tuple[str, ...]
 
-    def ticket(self, label: str) -> str:
+    def ticket(self, label: str) -> Column:
         """A uniform 64-bit integer, for putting rows into a random order."""
-        return f"xxhash64({literal(f'{self.seed}/{self.subject}/{label}')}, {self.identity})"
+        return F.xxhash64(F.lit(f"{self.seed}/{self.subject}/{label}"), *self.identity)
 
-    def fraction(self, label: str) -> str:
+    def fraction(self, label: str) -> Column:
         """Uniform strictly between 0 and 1."""
-        return f"((shiftrightunsigned({self.ticket(label)}, 12) + 0.5D) / {2**52}D)"
+        return (F.shiftrightunsigned(self.ticket(label), 12) + 0.5) * 2.0**-52
 
-    def uniform(self, label: str, low: float, high: float) -> str:
-        return f"({literal(float(low))} + {literal(float(high - low))} * {self.fraction(label)})"
+    def uniform(self, label: str, low: float | Column, high: float | Column) -> Column:
+        return self.fraction(label) * (high - low) + low
 
-    def below(self, label: str, bound: int | str) -> str:
+    def below(self, label: str, bound: int | Column) -> Column:
         """A uniform bigint from 0 up to, but not including, `bound`."""
-        return f"pmod({self.ticket(label)}, {bound})"
+        return F.pmod(self.ticket(label), F.lit(bound))
 
-    def integer(self, label: str, low: int | str, high: int | str) -> str:
+    def integer(self, label: str, low: int | Column, high: int | Column) -> Column:
         """A uniform int, both ends included."""
-        return f"CAST(({low}) + {self.below(label, f'({high}) - ({low}) + 1')} AS INT)"
+        return (self.below(label, high - low + 1) + low).cast("int")
 
-    def chance(self, label: str, probability: float | str) -> str:
-        return f"({self.fraction(label)} < {probability})"
+    def chance(self, label: str, probability: float | Column) -> Column:
+        return self.fraction(label) < probability
 
-    def one_of(self, label: str, values: Sequence[str | int]) -> str:
-        return f"{array_of(values)}[{self.integer(label, 0, len(values) - 1)}]"
+    def one_of(self, label: str, values: Sequence[str | int | Column]) -> Column:
+        return F.get(F.lit(list(values)), self.below(label, len(values)).cast("int"))
 
-    def mixture(self, label: str, weights: Mapping[str, int]) -> str:
-        """One of several SQL expressions, each as likely as its weight."""
-        point = self.below(label, sum(weights.values()))
-        limits = accumulate(weights.values())
-        branches = " ".join(f"WHEN {point} < {limit} THEN {value}" for value, limit in zip(weights, limits))
-        return f"CASE {branches} END"
+    def mixture(self, label: str, values: Sequence[str | int | Column], weights: Sequence[int]) -> Column:
+        """One of `values`, each as likely as its weight."""
+        point = self.below(label, sum(weights))
+        return F.coalesce(*(F.when(point < limit, value) for value, limit in zip(values, accumulate(weights))))
 
-    def weighted(self, label: str, weights: Mapping[str | int, int]) -> str:
-        """One of several values, each as likely as its weight."""
-        return self.mixture(label, {literal(value): weight for value, weight in weights.items()})
+    def weighted(self, label: str, weights: Mapping[str | int, int]) -> Column:
+        """One of the keys of `weights`, each as likely as its weight."""
+        return self.mixture(label, list(weights), list(weights.values()))
 
-    def digits(self, label: str, length: int) -> str:
+    def digits(self, label: str, length: int) -> Column:
         """A string of up to 15 digits, leading zeros included."""
-        return f"lpad(CAST({self.below(label, 10**length)} AS STRING), {length}, '0')"
+        return F.lpad(self.below(label, 10**length).cast("string"), length, "0")
 
-    def pareto(self, label: str, shape: float) -> str:
+    def pareto(self, label: str, shape: float) -> Column:
         """Pareto with minimum 1."""
-        return f"pow({self.fraction(label)}, {literal(-1 / shape)})"
+        return F.pow(self.fraction(label), -1 / shape)
 
-    def log_normal(self, label: str, mu: float, sigma: float) -> str:
+    def log_normal(self, label: str, mu: float | Column, sigma: float | Column) -> Column:
         """The exponential of a normal value, which comes from the Box-Muller transform."""
-        radius = f"sqrt(-2 * ln({self.fraction(label + ' radius')}))"
-        return f"exp({mu} + {sigma} * {radius} * cos(2 * pi() * {self.fraction(label + ' angle')}))"
+        radius = F.sqrt(F.log(self.fraction(f"{label} radius")) * -2)
+        return F.exp(radius * F.cos(self.fraction(f"{label} angle") * math.tau) * sigma + mu)

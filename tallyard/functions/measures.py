@@ -1,47 +1,70 @@
-"""Business measures that several jobs share.
-
-Ratios are computed with integer division. Spark's decimal division rounds to six places first,
-which would round some shares twice, and its `avg` of integers is a double.
-"""
+"""Business measures that several jobs share."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tallyard.entities import LINE_CANCELLED
+from tallyard.functions.columns import ColumnOrName, as_column
 
-NOT_CANCELLED = f"po_status IS DISTINCT FROM '{LINE_CANCELLED}'"
+# The types of a single amount or ratio, of a sum of amounts, and of a price times a sum of quantities.
+AMOUNT_TYPE = "decimal(18,2)"
+TOTAL_TYPE = "decimal(28,2)"
+VALUE_TYPE = "decimal(38,2)"
 
 
-def _rounded_ratio(numerator: str, denominator: str, factor: int) -> str:
-    top, bottom = (f"abs(CAST({side} AS DECIMAL(30,2)))" for side in (numerator, denominator))
-    hundredths = f"(({200 * factor} * {top} + {bottom}) DIV (2 * {bottom}))"
-    step = f"IF((({numerator}) < 0) = (({denominator}) < 0), 0.01, -0.01)"
-    return f"IF(({denominator}) = 0, NULL, CAST({hundredths} * {step} AS DECIMAL(18,2)))"
+def _rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, factor: int) -> Column:
+    """Cut the quotient after three places, then round it to two.
 
+    Decimal division would round to six places first, and so round some ratios twice.
+    """
+    top, bottom = (as_column(side).cast("decimal(30,2)") for side in (numerator, denominator))
+    thousandths = F.call_function("div", top * (1000 * factor), bottom)
+    return F.when(bottom != 0, (thousandths * Decimal("0.001")).cast(AMOUNT_TYPE))
 
-def percent(part: str, whole: str) -> str:
+
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 × part / whole to two places, halves away from zero; null if `whole` is 0 or either is null."""
     return _rounded_ratio(part, whole, 100)
 
 
-def mean(total: str, count: str) -> str:
-    """total / count, rounded like `percent`."""
+def mean(total: ColumnOrName, count: ColumnOrName) -> Column:
+    """total / count, rounded like `percent`. Spark's `avg` of integers is an inexact double."""
     return _rounded_ratio(total, count, 1)
 
 
-def money_total(amount: str) -> str:
+def or_zero(value: ColumnOrName) -> Column:
+    return F.coalesce(value, F.lit(0))
+
+
+def sum_if(condition: Column, value: ColumnOrName) -> Column:
+    """The sum of `value` over the rows that meet `condition`; 0 without values."""
+    return or_zero(F.sum(F.when(condition, as_column(value))))
+
+
+def money_total(amount: ColumnOrName) -> Column:
     """The sum of `amount` in the type that all spend totals share; null without values."""
-    return f"CAST(sum({amount}) AS DECIMAL(28,2))"
+    return F.sum(amount).cast(TOTAL_TYPE)
+
+
+def is_not_cancelled() -> Column:
+    """Whether an order line stands. One without a status does."""
+    return ~F.equal_null("po_status", F.lit(LINE_CANCELLED))
 
 
-def days_late(delivered: str, promised: str) -> str:
+def days_late(delivered: ColumnOrName, promised: ColumnOrName) -> Column:
     """Days from the promise to the delivery; 0 if it came early or either date is unknown."""
-    return f"greatest(datediff({delivered}, {promised}), 0)"
+    return F.greatest(F.datediff(delivered, promised), F.lit(0))
 
 
-def month_of(day: str) -> str:
-    return f"trunc({day}, 'MONTH')"
+def month_of(day: ColumnOrName) -> Column:
+    """The first day of the month of `day`."""
+    return F.trunc(day, "month")
 
 
-def week_of(day: str) -> str:
+def week_of(day: ColumnOrName) -> Column:
     """The Monday on or before `day`."""
-    return f"trunc({day}, 'WEEK')"
+    return F.trunc(day, "week")

@@ -7,40 +7,57 @@ depends on the session's ANSI setting.
 
 from __future__ import annotations
 
-from tallyard.entities import DATE, INT, KEY, MONEY, TEXT, Kind
+import operator
+from collections.abc import Collection
+from functools import cache, reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyard.entities import DATE, INT, KEY, MONEY, TEXT, Entity, Kind
 from tallyard.errors import MalformedValueError
 
 # For each typed kind: its Spark type, and the spelling accepted between optional spaces.
 FORMATS = {
-    DATE: ("DATE", "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"),
-    INT: ("INT", "[+-]?[0-9]+"),
-    MONEY: ("DECIMAL(18,2)", "[+-]?[0-9]+(?:[.][0-9]+)?"),
+    DATE: ("date", "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"),
+    INT: ("int", "[+-]?[0-9]+"),
+    MONEY: ("decimal(18,2)", "[+-]?[0-9]+(?:[.][0-9]+)?"),
 }
 
 
-def clean_text(column: str) -> str:
+def clean_text(column: str) -> Column:
     """Without surrounding spaces, and null if nothing is left. Tabs and no-break spaces are data."""
-    return f"IF(trim({column}) = '', NULL, trim({column}))"
+    trimmed = F.trim(column)
+    return F.when(trimmed != "", trimmed)
 
 
-def parse_or_null(column: str, kind: Kind) -> str:
+@cache
+def parse_or_null(column: str, kind: Kind) -> Column:
     """The cleaned value, or null if it is malformed."""
     if kind is KEY:
-        return column
+        return F.col(column)
     if kind is TEXT:
         return clean_text(column)
     spark_type, spelling = FORMATS[kind]
-    return rf"IF({column} RLIKE r'^ *{spelling} *\z', try_cast({column} AS {spark_type}), NULL)"
+    raw = F.col(column)
+    return F.when(raw.rlike(rf"^ *{spelling} *\z"), raw.try_cast(spark_type))
 
 
-def parse(column: str, kind: Kind) -> str:
+@cache
+def parse(column: str, kind: Kind) -> Column:
     """The cleaned value. A malformed one, the empty string included, fails the job."""
     if kind not in FORMATS:
         return parse_or_null(column, kind)
-    failure = MalformedValueError.raised_in_sql(f"'{column} is not a valid {kind.value}: <'", column, "'>'")
-    return f"IF({column} IS NULL, NULL, coalesce({parse_or_null(column, kind)}, {failure}))"
+    failure = MalformedValueError.as_column(f"{column} is not a valid {kind.value}: <%s>", column)
+    return F.when(F.isnotnull(column), F.coalesce(parse_or_null(column, kind), failure))
 
 
-def is_malformed(column: str, kind: Kind) -> str:
+def is_malformed(column: str, kind: Kind) -> Column:
     """Whether `parse` would fail. Never null."""
-    return f"({column} IS NOT NULL AND {parse_or_null(column, kind)} IS NULL)"
+    return F.isnotnull(column) & F.isnull(parse_or_null(column, kind))
+
+
+def has_malformed_value(entity: Entity, columns: Collection[str] | None = None) -> Column:
+    """Whether a raw row has a malformed date or number in `columns`, by default in any."""
+    checked = [name for name in entity.typed_columns if columns is None or name in columns]
+    return reduce(operator.or_, (is_malformed(name, entity.kinds[name]) for name in checked), F.lit(False))

@@ -1,22 +1,17 @@
-"""Supplier records that are, or look like, the same firm."""
+"""Supplier ids that belong to one firm, going by their tax and register numbers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.measures import money_total
-from tallyard.functions.sql import all_present, array_of, exprs
+from tallyard.functions.measures import money_total, or_zero
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup
-from tallyard.operators.pairs import join_in_tiles
-from tallyard.sources.scratch import materialize
+from tallyard.storage.scratch import materialize
 
-# Abbreviations of legal forms, which say nothing about which firm is meant.
-LEGAL_FORMS = ("ооо", "ао", "пао", "зао", "нпо")
-
-# Shorter names are one letter apart too often to mean anything.
-MIN_CORE_LENGTH = 6
+# The columns whose value identifies a firm.
+REGISTERS = ["inn", "ogrn"]
 
 
 def identity_groups(raw_suppliers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -25,74 +20,23 @@ def identity_groups(raw_suppliers: DataFrame, lines: DataFrame) -> DataFrame:
     Each id gets its group's least id, size and spend. A number's holders are linked to the least of
     them rather than to each other. Blank and all-zero numbers are placeholders and link nothing.
     """
-    records = raw_suppliers.where("supplier_id IS NOT NULL")
-    numbers = records.selectExpr("supplier_id", "stack(2, 'inn', trim(inn), 'ogrn', trim(ogrn)) AS (register, number)")
-    numbers = numbers.where("number RLIKE '[^0]'")
-    first_holders = numbers.groupBy("register", "number").agg(F.expr("min(supplier_id) AS first_holder"))
+    records = raw_suppliers.dropna(subset="supplier_id")
+    numbers = (
+        records.unpivot("supplier_id", REGISTERS, "register", "number")
+        .withColumn("number", F.trim("number"))
+        .where(F.col("number").rlike("[^0]"))
+    )
+    first_holders = numbers.groupBy("register", "number").agg(F.min("supplier_id").alias("first_holder"))
     links = lookup(numbers, first_holders, ["register", "number"], "inner")
-    components = connected_components(links, "supplier_id", "first_holder")
+    components = connected_components(links, "supplier_id", "first_holder").withColumnRenamed("node", "supplier_id")
     members = materialize(
-        records.selectExpr("supplier_id", "supplier_id AS group_id", "NULL AS amount")
-        .union(components.selectExpr("node", "component", "NULL"))
-        .union(lines.groupBy("supplier_id").agg(F.expr("sum(amount) AS spend")).selectExpr("supplier_id", "NULL", "spend"))
-        .groupBy("supplier_id")
-        .agg(*exprs("min(group_id) AS group_id", "max(amount) AS amount"))
-        .where("group_id IS NOT NULL")
-    )
-    groups = members.groupBy("group_id").agg(
-        *exprs("count(*) AS group_size", f"{money_total('coalesce(amount, 0)')} AS group_amount")
-    )
-    return lookup(members.drop("amount"), groups, "group_id")
-
-
-def name_core(name: str) -> str:
-    """SQL for a name's letters and digits in lower case, without the words for its legal form."""
-    words = rf"regexp_extract_all(lower({name}), r'[\p{{L}}\p{{Nd}}]+', 0)"
-    return f"array_join(filter({words}, word -> NOT array_contains({array_of(LEGAL_FORMS)}, word)), '')"
-
-
-def _sided(rows: DataFrame, side: str, *shared: str) -> DataFrame:
-    return rows.selectExpr(*(name if name in shared else f"{name} AS {name}_{side}" for name in rows.columns))
-
-
-def near_names(suppliers: DataFrame) -> DataFrame:
-    """All pairs of suppliers whose name cores are equal or one insertion, deletion or replacement apart.
-
-    Two cores are one edit apart exactly if cutting the same position from both makes them equal, or
-    if cutting one position from the longer gives the shorter. Distinct cores are therefore joined
-    on their shortened forms, and only cores that match are expanded into pairs of suppliers.
-    """
-    named = materialize(
-        suppliers.where(all_present("supplier_id", "supplier_name"))
-        .selectExpr("supplier_id AS supplier", "inn", f"{name_core('supplier_name')} AS core")
-        .where(f"length(core) >= {MIN_CORE_LENGTH}")
-        .selectExpr("*", "unhex(sha2(core, 224)) AS spelling")
-    )
-    spellings = named.groupBy("spelling", "core").agg(F.expr("count(*) AS holders"))
-    # Only digests are shuffled, so a name of thousands of letters stays linear in size.
-    shortened = spellings.selectExpr("*", "explode(sequence(0, length(core))) AS cut").selectExpr(
-        "spelling", "holders", "cut", "xxhash64(IF(cut = 0, core, overlay(core, '', cut, 1))) AS remainder"
-    )
-    close_spellings = materialize(
-        _sided(shortened, "a", "remainder")
-        .join(_sided(shortened, "b", "remainder").hint("merge"), "remainder")
-        .where(
-            """IF(cut_a = 0,
-                  cut_b > 0 OR (spelling_a = spelling_b AND holders_a > 1),
-                  cut_a = cut_b AND spelling_a < spelling_b)"""
-        )
-        .select("spelling_a", "spelling_b", "holders_a", "holders_b")
+        records.select("supplier_id")
         .distinct()
+        .join(components, "supplier_id", "left")
+        .join(lines.groupBy("supplier_id").agg(F.sum("amount").alias("spend")), "supplier_id", "left")
+        .select("supplier_id", F.coalesce("component", "supplier_id").alias("group_id"), "spend")
     )
-    left, right = (lookup(_sided(named, side), close_spellings, f"spelling_{side}", "inner") for side in "ab")
-    return (
-        join_in_tiles(left, right, ["spelling_a", "spelling_b"], ("supplier_a", "supplier_b"), ("holders_a", "holders_b"))
-        .where("spelling_a <> spelling_b OR supplier_a < supplier_b")
-        .selectExpr(
-            "least(supplier_a, supplier_b) AS supplier_a",
-            "greatest(supplier_a, supplier_b) AS supplier_b",
-            "IF(core_a = core_b, 0, levenshtein(core_a, core_b, 1)) AS distance",
-            "(inn_a = inn_b) IS TRUE AS same_inn",
-        )
-        .where("distance >= 0")
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), or_zero(money_total("spend")).alias("group_amount")
     )
+    return lookup(members.drop("spend"), groups, "group_id")

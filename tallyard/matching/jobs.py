@@ -1,37 +1,35 @@
-"""The matching jobs, each runnable over a folder of raw Parquet tables."""
+"""The matching jobs, each runnable over the tables in `data_dir`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.entities import LINES, SUPPLIERS
-from tallyard.matching import identities, orders, portfolios
-from tallyard.plans.cleaning import read_cleaned
-from tallyard.sources.tables import read_raw
+from tallyard.matching import identities, names, orders, portfolios
+from tallyard.plans.inputs import open_inputs
 
 
 def supplier_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join supplier ids that share tax or register numbers into firms, and total each firm's spend."""
-    return identities.identity_groups(
-        read_raw(spark, data_dir, SUPPLIERS), read_cleaned(spark, data_dir, LINES, "amount")
-    )
+    tables = open_inputs(spark, data_dir)
+    return identities.identity_groups(tables.raw(SUPPLIERS), tables.cleaned(LINES, through="amount"))
 
 
 def near_supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find suppliers whose names differ only by legal form, punctuation, case or one typing error."""
-    return identities.near_names(read_cleaned(spark, data_dir, SUPPLIERS, "inn"))
+    return names.near_names(open_inputs(spark, data_dir).cleaned(SUPPLIERS, through="inn"))
 
 
 def similar_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of suppliers that have at least half of their items in common."""
-    return portfolios.similar_portfolios(read_cleaned(spark, data_dir, LINES, "item_id"))
+    return portfolios.similar_portfolios(open_inputs(spark, data_dir).cleaned(LINES, through="item_id"))
 
 
 def repeated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lines that look ordered twice: the same purchase in another order within a week."""
-    return orders.repeated_purchases(read_cleaned(spark, data_dir, LINES))
+    return orders.repeated_purchases(open_inputs(spark, data_dir).cleaned(LINES))
 
 
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of items that are often in the same order, as candidates for one contract."""
-    return orders.items_bought_together(read_cleaned(spark, data_dir, LINES, "item_id"))
+    return orders.items_bought_together(open_inputs(spark, data_dir).cleaned(LINES, through="item_id"))

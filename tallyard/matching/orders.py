@@ -5,20 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.measures import NOT_CANCELLED
-from tallyard.functions.sql import all_present
-from tallyard.operators.dedup import top_per_key
+from tallyard.functions.measures import is_not_cancelled
 from tallyard.operators.joins import lookup
-from tallyard.operators.pairs import join_in_tiles
-from tallyard.operators.running import in_blocks, with_preceding
-from tallyard.sources.scratch import materialize
+from tallyard.operators.pairs import Side, join_in_tiles
+from tallyard.operators.running import SplitWindow
+from tallyard.storage.scratch import materialize, materialize_measured
 
 # Two lines that agree in these columns are the same purchase.
 PURCHASE = ("supplier_id", "dept_id", "item_id", "qty_ordered", "unit_price")
 
-# Orders with more items than this are worth keeping out of the pairing. It affects only the speed.
-BULK_ORDER_ITEMS = 64
-
 
 def repeated_purchases(lines: DataFrame, max_days: int = 7) -> DataFrame:
     """Lines that repeat a purchase from another order within `max_days`, each with the latest such line.
@@ -26,85 +21,61 @@ def repeated_purchases(lines: DataFrame, max_days: int = 7) -> DataFrame:
     No pairs are formed. Among a purchase's lines in date order, the latest one from another order
     is the one just before the current run of lines from the same order.
     """
-    identified = ("po_line_id", "po_id", "po_date", *PURCHASE)
+    identity = ("po_date", "po_line_id", "po_id")
     live = materialize(
-        lines.where(f"{NOT_CANCELLED} AND {all_present(*identified)}").selectExpr(
-            *identified, "amount", f"xxhash64({', '.join(PURCHASE)}) AS fingerprint"
-        )
+        lines.where(is_not_cancelled())
+        .dropna(subset=[*identity, *PURCHASE])
+        .select(*identity, *PURCHASE, "amount", F.xxhash64(*PURCHASE).alias("fingerprint"))
     )
+    # Most purchases occur once, and counting fingerprints spares them the sorting.
     recurring = live.groupBy("fingerprint").count().where("count > 1").drop("count")
-    sequence = {"by": ["fingerprint", *PURCHASE], "order": ["po_date", "po_line_id"]}
-    rows = in_blocks(lookup(live, recurring, "fingerprint", "semi"), **sequence)
-    rows = with_preceding(rows, "max", {"previous": "struct(po_date, po_line_id, po_id)"}, **sequence)
-    rows = rows.selectExpr("*", "IF(previous.po_id <> po_id, previous, NULL) AS before_run")
-    rows = with_preceding(rows, "max", {"before_earlier_runs": "before_run"}, **sequence)
-    return (
-        rows.selectExpr("*", "coalesce(before_run, before_earlier_runs) AS earlier")
-        .selectExpr(
-            "po_line_id",
-            "supplier_id",
-            "amount",
-            "earlier.po_line_id AS earlier_line_id",
-            "datediff(po_date, earlier.po_date) AS days_apart",
-        )
-        .where(f"days_apart <= {max_days}")
-    )
+    sequence = SplitWindow(by=["fingerprint", *PURCHASE], order=["po_date", "po_line_id"])
+    rows = sequence.cut(lookup(live, recurring, "fingerprint", "semi"))
+    rows = sequence.max_before(rows, previous=F.struct(*identity))
+    rows = rows.withColumn("before_run", F.when(F.col("previous.po_id") != F.col("po_id"), F.col("previous")))
+    rows = sequence.max_before(rows, before_earlier_runs="before_run")
+    earlier = F.coalesce("before_run", "before_earlier_runs")
+    return rows.select(
+        "po_line_id",
+        "supplier_id",
+        "amount",
+        earlier["po_line_id"].alias("earlier_line_id"),
+        F.datediff("po_date", earlier["po_date"]).alias("days_apart"),
+    ).where(F.col("days_apart") <= max_days)
 
 
 def _count_pairs(entries: DataFrame) -> DataFrame:
-    left, right = (entries.selectExpr("po_id", "order_size", f"item_id AS item_{side}") for side in "ab")
-    return (
-        join_in_tiles(left, right, ["po_id"], ("item_a", "item_b"), ("order_size", "order_size"))
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.expr("count(*) AS paired"))
-    )
+    """In how many orders each two items meet, from rows of `po_id`, `item_id` and `order_size`."""
+    left, right = (Side(entries.withColumnRenamed("item_id", item), item, "order_size") for item in ("item_a", "item_b"))
+    return join_in_tiles(left, right, ["po_id"]).where("item_a < item_b").groupBy("item_a", "item_b").count()
 
 
-def items_bought_together(lines: DataFrame, min_orders: int = 5, bulk_items: int = BULK_ORDER_ITEMS) -> DataFrame:
+def items_bought_together(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     """Every pair of items that shares at least `min_orders` orders, with exact counts and its lift.
 
-    Pairing up a huge order's items is quadratic, and mostly needless. Each item sets aside its
-    `min_orders - 1` largest bulk orders: a pair that qualifies must still meet in some other order.
-    The orders set aside are then looked up for the few pairs that could reach the minimum.
+    Items in too few orders cannot qualify and are not paired. Neither are the `min_orders - 1`
+    largest orders, because a pair that qualifies must also meet in some other order. Each item
+    just notes which of them it is in, and they are added to the counts afterwards.
     """
-    contents = materialize(lines.where(all_present("po_id", "item_id")).select("po_id", "item_id").distinct())
-    frequent = contents.groupBy("item_id").agg(F.expr("count(*) AS orders")).where(f"orders >= {min_orders}")
-    entries = lookup(contents, frequent, "item_id", "inner")
-    order_sizes = entries.groupBy("po_id").agg(F.expr("count(*) AS order_size")).where("order_size > 1")
-    entries = materialize(lookup(entries, order_sizes, "po_id", "inner"))
-    is_set_aside = f"order_size > {bulk_items} AND place < {min_orders}"
-    items = materialize(
-        top_per_key(entries, ["item_id"], ["order_size DESC", "po_id"], min_orders, "place")
-        .groupBy("item_id", "orders")
-        .agg(F.expr(f"collect_list(IF({is_set_aside}, po_id, NULL)) AS aside"))
+    contents = materialize(lines.select("po_id", "item_id").dropna().distinct())
+    sizes, totals = materialize_measured(
+        contents.groupBy("po_id").agg(F.count("*").alias("order_size")), orders=F.count("*")
     )
-
-    setting_aside = items.where("size(aside) > 0").drop("orders")
-    pairs = _count_pairs(lookup(entries, setting_aside, "item_id").where("array_contains(aside, po_id) IS NOT TRUE"))
-    for side in "ab":
-        details = items.selectExpr(f"item_id AS item_{side}", f"orders AS orders_{side}", f"aside AS aside_{side}")
-        pairs = lookup(pairs, details, f"item_{side}")
-    # An order that only one item set aside counts if it holds the other item too.
-    in_doubt = """concat(
-        transform(array_except(aside_a, aside_b), po_id -> struct(po_id, item_b AS item_id)),
-        transform(array_except(aside_b, aside_a), po_id -> struct(po_id, item_a AS item_id)))"""
-    pair = ("item_a", "item_b", "orders_a", "orders_b")
-    probes = pairs.where(f"paired + least(size(aside_a), size(aside_b)) >= {min_orders}").selectExpr(
-        *pair, "paired + size(array_intersect(aside_a, aside_b)) AS certain", f"inline_outer({in_doubt}) AS (po_id, item_id)"
+    largest = [order.po_id for order in sizes.orderBy(F.desc("order_size"), "po_id").take(min_orders - 1)]
+    is_largest = F.col("po_id").isin(largest)
+    items = (
+        contents.groupBy("item_id")
+        .agg(F.count("*").alias("orders"), F.collect_list(F.when(is_largest, F.col("po_id"))).alias("largest"))
+        .where(F.col("orders") >= min_orders)
     )
+    items = materialize(items)
+    entries = lookup(lookup(contents.where(~is_largest), items, "item_id", "semi"), sizes, "po_id", "inner")
+    pairs = _count_pairs(entries.where("order_size > 1"))
+    for side in "ab":
+        pairs = lookup(pairs, items.toDF(f"item_{side}", f"orders_{side}", f"largest_{side}"), f"item_{side}")
+    expected = F.col("orders_a").cast("double") * F.col("orders_b") / max(totals["orders"], 1)
     return (
-        lookup(probes, entries.where(f"order_size > {bulk_items}").drop("orders"), ["po_id", "item_id"])
-        .groupBy(*pair, "certain")
-        .agg(F.expr("certain + count(order_size) AS orders_both"))
-        .where(f"orders_both >= {min_orders}")
-        .withColumn("all_orders", contents.selectExpr("count(DISTINCT po_id)").scalar())
-        .selectExpr(
-            "item_a",
-            "item_b",
-            "orders_both",
-            "orders_a",
-            "orders_b",
-            "double(orders_both) * all_orders / (double(orders_a) * orders_b) AS lift",
-        )
+        pairs.withColumn("orders_both", F.col("count") + F.size(F.array_intersect("largest_a", "largest_b")))
+        .where(F.col("orders_both") >= min_orders)
+        .select("item_a", "item_b", "orders_both", "orders_a", "orders_b", (F.col("orders_both") / expected).alias("lift"))
     )

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.sql import all_present, exprs
 from tallyard.operators.joins import lookup
-from tallyard.operators.pairs import join_in_tiles
-from tallyard.operators.running import with_sums_before
-from tallyard.sources.scratch import materialize
+from tallyard.operators.pairs import Side, join_in_tiles
+from tallyard.operators.running import SplitWindow
+from tallyard.storage.scratch import materialize
+
+
+def _reaches(part: Column, share: Fraction, whole: Column) -> Column:
+    """Whether `part` is at least `share` of `whole`, decided in whole numbers."""
+    return part * share.denominator >= whole * share.numerator
 
 
 def _candidate_pairs(offers: DataFrame, threshold: Fraction) -> DataFrame:
@@ -20,52 +24,56 @@ def _candidate_pairs(offers: DataFrame, threshold: Fraction) -> DataFrame:
     With every portfolio sorted from its rarest item to its commonest, two similar ones must share
     an item early in both. Items that everyone sells come last and so pair nobody up.
     """
-    part, whole = threshold.as_integer_ratio()
-    popularity = offers.groupBy("item_id").agg(F.expr("count(*) AS sellers"))
-    ranked = with_sums_before(lookup(offers, popularity, "item_id"), {"rarer": "1"}, ["sellers", "item_id"], ["supplier_id"])
+    # A similar pair has at least this share of its two sizes, added up, in common.
+    overlap = threshold / (1 + threshold)
+    remaining, size = F.col("remaining"), F.col("size")
+    rarest_first = SplitWindow(by=["supplier_id"], order=["sellers", "item_id"])
+    popularity = offers.groupBy("item_id").agg(F.count("*").alias("sellers"))
     prefixes = materialize(
-        ranked.selectExpr("supplier_id", "item_id", "items", "items - rarer AS remaining")
-        .where(f"{whole} * remaining >= {part} * items")
-        .selectExpr("*", f"{whole + part} * remaining >= {2 * part} * items AS fits_smaller")
+        rarest_first.sum_before(rarest_first.cut(lookup(offers, popularity, "item_id")), rarer=F.lit(1))
+        .select("supplier_id", "item_id", size, (size - F.col("rarer")).alias("remaining"))
+        .where(_reaches(remaining, threshold, size))
+        .withColumn("fits_smaller", _reaches(remaining, 2 * overlap, size))
     )
     group_sizes = (
         prefixes.groupBy("item_id")
-        .agg(*exprs("count_if(fits_smaller) AS smaller_rows", "count(*) AS larger_rows"))
+        .agg(F.count_if("fits_smaller").alias("smaller_rows"), F.count("*").alias("larger_rows"))
         .where("smaller_rows > 0 AND larger_rows > 1")
     )
     sized = lookup(prefixes, group_sizes, "item_id", "inner")
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        own = (f"supplier_id AS {name}", f"items AS {name}_items", f"remaining AS {name}_remaining")
-        return rows.selectExpr("item_id", "smaller_rows", "larger_rows", *own)
+    def side(rows: DataFrame, name: str) -> Side:
+        names = {"supplier_id": name, "size": f"{name}_size", "remaining": f"{name}_remaining"}
+        return Side(rows.drop("fits_smaller").withColumnsRenamed(names), name, f"{name}_rows")
 
-    smaller, larger = side(sized.where("fits_smaller"), "smaller"), side(sized, "larger")
     return (
-        join_in_tiles(smaller, larger, ["item_id"], ("smaller", "larger"), ("smaller_rows", "larger_rows"))
-        .where("(smaller_items, smaller) < (larger_items, larger)")
-        .where(f"{whole + part} * least(smaller_remaining, larger_remaining) >= {part} * (smaller_items + larger_items)")
-        .selectExpr("smaller", "larger", "smaller_items + larger_items AS items_of_both")
+        join_in_tiles(side(sized.where("fits_smaller"), "smaller"), side(sized, "larger"), ["item_id"])
+        .where("(smaller_size, smaller) < (larger_size, larger)")
+        .withColumn("both_sizes", F.col("smaller_size") + F.col("larger_size"))
+        .where(_reaches(F.least("smaller_remaining", "larger_remaining"), overlap, F.col("both_sizes")))
+        .select("smaller", "larger", "both_sizes")
         .distinct()
     )
 
 
 def similar_portfolios(lines: DataFrame, threshold: Fraction = Fraction(1, 2), min_items: int = 5) -> DataFrame:
     """Every pair of suppliers whose sets of items have a Jaccard similarity of at least `threshold`."""
-    offers = materialize(lines.where(all_present("supplier_id", "item_id")).select("supplier_id", "item_id").distinct())
-    sizes = offers.groupBy("supplier_id").agg(F.expr("count(*) AS items")).where(f"items >= {min_items}")
+    offers = materialize(lines.select("supplier_id", "item_id").dropna().distinct())
+    sizes = offers.groupBy("supplier_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_items)
     candidates = _candidate_pairs(lookup(offers, sizes, "supplier_id", "inner"), threshold)
-    # Portfolios stay as rows: each item of the smaller one is looked up in the larger one.
-    probes = lookup(offers.selectExpr("supplier_id AS smaller", "item_id"), candidates, "smaller", "inner")
-    part, whole = threshold.as_integer_ratio()
+    shared = F.col("shared_items")
+    union = F.col("both_sizes") - shared
     return (
-        probes.join(offers.selectExpr("supplier_id AS larger", "item_id"), ["larger", "item_id"], "semi")
-        .groupBy("smaller", "larger", "items_of_both")
-        .agg(F.expr("count(*) AS shared_items"))
-        .where(f"{whole} * shared_items >= {part} * (items_of_both - shared_items)")
-        .selectExpr(
-            "least(smaller, larger) AS supplier_a",
-            "greatest(smaller, larger) AS supplier_b",
-            "shared_items",
-            "shared_items / (items_of_both - shared_items) AS similarity",
+        # Portfolios stay as rows: each item of the smaller one is looked up in the larger one.
+        lookup(offers.toDF("smaller", "item_id"), candidates, "smaller", "inner")
+        .join(offers.toDF("larger", "item_id"), ["larger", "item_id"], "semi")
+        .groupBy("smaller", "larger", "both_sizes")
+        .agg(F.count("*").alias("shared_items"))
+        .where(_reaches(shared, threshold, union))
+        .select(
+            F.least("smaller", "larger").alias("supplier_a"),
+            F.greatest("smaller", "larger").alias("supplier_b"),
+            shared,
+            (shared / union).alias("similarity"),
         )
     )

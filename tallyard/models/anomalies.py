@@ -6,72 +6,81 @@ one among the line's peers. The score is their sum, so it can always be explaine
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
-from tallyard.functions.sql import exprs
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions.columns import record
+from tallyard.functions.measures import or_zero
 from tallyard.operators.joins import lookup
 from tallyard.reports.compliance import with_cover_verdict
-from tallyard.sources.scratch import materialize
+from tallyard.storage.scratch import materialize
+
+
+class Number(NamedTuple):
+    """A column that is compared within an item, and the least spread assumed for its logarithm."""
+
+    column: str
+    least_spread: float
+
 
-# The numbers compared within an item: their column, and the least spread assumed for their logarithm.
-NUMERIC_TRAITS = {"price": ("unit_price", 0.1), "quantity": ("qty_ordered", 0.5)}
+class Choice(NamedTuple):
+    """A column whose value is judged by how often the lines with the same `peers` value have it."""
 
-# The choices that are judged: their column, and the column that defines the peers.
-CHOICE_TRAITS = {
-    "supplier": ("supplier_id", "item_id"),
-    "buyer": ("buyer", "dept_id"),
-    "contract": ("verdict", "supplier_id"),
+    column: str
+    peers: str
+
+
+NUMBERS = {"price": Number("unit_price", 0.1), "quantity": Number("qty_ordered", 0.5)}
+CHOICES = {
+    "supplier": Choice("supplier_id", peers="item_id"),
+    "buyer": Choice("buyer", peers="dept_id"),
+    "contract": Choice("verdict", peers="supplier_id"),
 }
 
 # The surprise of a price or quantity that is zero or negative.
 NOT_POSITIVE_SURPRISE = 6.0
 
-# Heavy tails keep one wild number from drowning out every other trait.
+# The heavy tails of Student's distribution keep one wild number from drowning out every other trait.
 DEGREES_OF_FREEDOM = 4
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
 
-def _numeric_surprise(trait: str) -> str:
-    column, least_spread = NUMERIC_TRAITS[trait]
-    spread = f"greatest(({trait}_quartiles[2] - {trait}_quartiles[0]) / {_NORMAL_IQR}, {least_spread})"
-    distance = f"(ln({column}) - {trait}_quartiles[1]) / {spread}"
-    student_t = f"{(DEGREES_OF_FREEDOM + 1) / 2} * ln(1 + pow({distance}, 2) / {DEGREES_OF_FREEDOM})"
-    return f"IF({column} <= 0, {NOT_POSITIVE_SURPRISE}D, coalesce({student_t}, 0D))"
+def _number_surprise(number: Number, quartiles: Column) -> Column:
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(number.least_spread))
+    distance = (F.log(number.column) - quartiles[1]) / spread
+    surprise = F.log1p(distance * distance / DEGREES_OF_FREEDOM) * ((DEGREES_OF_FREEDOM + 1) / 2)
+    return F.when(F.col(number.column) <= 0, NOT_POSITIVE_SURPRISE).otherwise(or_zero(surprise))
 
 
-def _choice_surprises(lines: DataFrame, trait: str) -> DataFrame:
-    column, peers = CHOICE_TRAITS[trait]
-    counts = lines.groupBy(peers, column).count()
-    # How common the average line's own choice is, as a geometric mean.
-    typical = counts.groupBy(peers).agg(*exprs("sum(count * ln(count)) / sum(count) AS log_typical"))
-    return (
-        lookup(counts, typical, peers, "inner")
-        .selectExpr(peers, column, f"round(log_typical - ln(count), 9) AS {trait}_rarity")
-        .where(f"{trait}_rarity > 0")
-    )
+def _rare_choices(lines: DataFrame, choice: Choice, name: str) -> DataFrame:
+    """The values that are rarer among their peers than the average line's, with their surprise as `name`."""
+    counts = lines.groupBy(*choice).count()
+    log_count = F.log("count")
+    typical = counts.groupBy(choice.peers).agg((F.sum(log_count * F.col("count")) / F.sum("count")).alias("typical"))
+    surprise = F.col("typical") - log_count
+    return lookup(counts, typical, choice.peers, "inner").where(surprise > 1e-9).select(*choice, surprise.alias(name))
 
 
 def anomaly_scores(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every line with its five surprises, their sum as `anomaly_score`, and the largest as `main_reason`."""
     identity = ["po_line_id", "supplier_id", "item_id", "dept_id", "buyer", "amount"]
-    lines = materialize(with_cover_verdict(lines, contracts).selectExpr(*identity, "unit_price", "qty_ordered", "verdict"))
-    quartiles = [
-        f"percentile_approx(ln({column}), array(0.25, 0.5, 0.75)) AS {trait}_quartiles"
-        for trait, (column, _) in NUMERIC_TRAITS.items()
-    ]
-    scored = lookup(lines, lines.groupBy("item_id").agg(*exprs(*quartiles)), "item_id")
-    for trait, keys in CHOICE_TRAITS.items():
-        scored = lookup(scored, _choice_surprises(lines, trait), keys, match_nulls=True)
-    traits = [*NUMERIC_TRAITS, *CHOICE_TRAITS]
-    largest = ", ".join(f"struct({trait}_surprise AS surprise, '{trait}' AS trait)" for trait in traits)
+    lines = materialize(with_cover_verdict(lines, contracts).select(*identity, "unit_price", "qty_ordered", "verdict"))
+    quartiles = lines.groupBy("item_id").agg(
+        *(F.percentile_approx(F.log(n.column), [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name, n in NUMBERS.items())
+    )
+    scored = lookup(lines, quartiles, "item_id")
+    surprises = {name: _number_surprise(number, F.col(f"usual_{name}")) for name, number in NUMBERS.items()}
+    for name, choice in CHOICES.items():
+        scored = lookup(scored, _rare_choices(lines, choice, f"rare_{name}"), choice, match_nulls=True)
+        surprises[name] = or_zero(f"rare_{name}")
+    parts = {name: F.col(f"{name}_surprise") for name in surprises}
+    largest = F.greatest(*(record(surprise=part, trait=name) for name, part in parts.items()))
     return (
-        scored.selectExpr(
-            *identity,
-            *(f"{_numeric_surprise(trait)} AS {trait}_surprise" for trait in NUMERIC_TRAITS),
-            *(f"coalesce({trait}_rarity, 0D) AS {trait}_surprise" for trait in CHOICE_TRAITS),
-        )
-        .selectExpr("*", f"{' + '.join(f'{trait}_surprise' for trait in traits)} AS anomaly_score")
-        .selectExpr("*", f"IF(anomaly_score > 0, greatest({largest}).trait, NULL) AS main_reason")
+        scored.select(*identity, *(surprise.alias(f"{name}_surprise") for name, surprise in surprises.items()))
+        .withColumn("anomaly_score", sum(parts.values()))
+        .withColumn("main_reason", F.when(F.col("anomaly_score") > 0, largest["trait"]))
     )

@@ -6,55 +6,62 @@ are a table that is joined on the word, so the vocabulary can grow with the data
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.sql import exprs, literal
+from tallyard.functions.columns import best_by
 from tallyard.operators.joins import lookup
-from tallyard.sources.scratch import materialize, materialize_measured
+from tallyard.storage.scratch import materialize, materialize_measured
 
 # A word's probability in a category is mixed with this much of its probability overall. A word
 # that a category has never seen then scores the same in all of them, and needs no row.
 BACKGROUND_SHARE = 0.01
 
+# Scores are compared to this many places, so that the order of summation does not decide ties.
+SCORE_PLACES = 6
+
 _DESCRIPTION = ["name", "uom"]
 
-# A bare number is a size or a type, which every category has, so a word needs a letter.
-_WORDS = r"""explode(array_union(
-    regexp_extract_all(name, r'\p{L}+', 0), array_compact(array(concat('unit ', uom))))) AS word"""
+
+def _words() -> Column:
+    """A generator of a description's distinct words. Numbers are sizes and types, which every category has."""
+    unit = F.array_compact(F.array(F.concat(F.lit("unit "), "uom")))
+    return F.explode(F.array_union(F.regexp_extract_all("name", F.lit(r"\p{L}+"), 0), unit)).alias("word")
 
 
 def missing_categories(lines: DataFrame) -> DataFrame:
     """The likeliest known category for each line that has a name but no category.
 
-    A description without one familiar word gets the commonest category.
+    A description counts by the logarithm of its lines, so that a few common items do not drown out
+    the rest. One without a single familiar word gets the commonest category.
     """
+    is_missing = F.isnull("category")
     # Lines that need a category keep their identity; the others shrink to one row per description.
     described = materialize(
-        lines.where("item_name IS NOT NULL")
-        .groupBy(*exprs("item_name", "uom", "category", "IF(category IS NULL, po_line_id, NULL) AS po_line_id"))
-        .agg(F.expr("ln(1 + count(*)) AS weight"))
-        .selectExpr("*", "lower(item_name) AS name")
+        lines.dropna(subset="item_name")
+        .groupBy("item_name", "uom", "category", F.when(is_missing, F.col("po_line_id")).alias("po_line_id"))
+        .agg(F.log1p(F.count("*")).alias("weight"))
+        .withColumn("name", F.lower("item_name"))
     )
-    known, unknown = described.where("category IS NOT NULL"), described.where("category IS NULL")
+    known, unknown = described.where(~is_missing), described.where(is_missing)
     counts, overall = materialize_measured(
-        known.selectExpr("category", "weight", _WORDS).groupBy("word", "category").agg(F.expr("sum(weight) AS uses")),
-        "coalesce(sum(uses), 1D) AS uses",
+        known.select("category", "weight", _words()).groupBy("word", "category").agg(F.sum("weight").alias("uses")),
+        uses=F.sum("uses"),
     )
-    by_word = counts.groupBy("word").agg(F.expr("sum(uses) AS word_uses"))
-    by_category = counts.groupBy("category").agg(F.expr("sum(uses) AS category_uses"))
-    lift = f"(uses / category_uses) / (word_uses / {literal(overall['uses'])})"
-    evidence = lookup(lookup(counts, by_word, "word"), by_category, "category").selectExpr(
-        "word", "category", "category_uses", f"ln(1 + {literal(1 / BACKGROUND_SHARE - 1)} * {lift}) AS evidence"
+    by_word = counts.groupBy("word").agg((F.sum("uses") / F.lit(overall["uses"])).alias("word_share"))
+    by_category = counts.groupBy("category").agg(F.sum("uses").alias("category_uses"))
+    lift = F.col("uses") / F.col("category_uses") / F.col("word_share")
+    evidence = lookup(lookup(counts, by_word, "word"), by_category, "category").select(
+        "word", "category", "category_uses", F.log1p(lift * (1 / BACKGROUND_SHARE - 1)).alias("evidence")
     )
-    best = (
-        lookup(unknown.select(*_DESCRIPTION).distinct().selectExpr("*", _WORDS), evidence, "word", "inner")
+    likeliest = (
+        lookup(unknown.select(*_DESCRIPTION).distinct().select("*", _words()), evidence, "word", "inner")
         .groupBy(*_DESCRIPTION, "category")
-        .agg(F.expr("round(sum(evidence) + ln(max(category_uses)), 6) AS score"))
+        .agg(F.round(F.sum("evidence") + F.log(F.max("category_uses")), SCORE_PLACES).alias("score"))
         .groupBy(*_DESCRIPTION)
-        .agg(F.expr("min(struct(-score, category)).category AS likeliest"))
+        .agg(best_by("category", "score").alias("likeliest"))
     )
-    commonest = by_category.selectExpr("min(struct(-round(category_uses, 6), category)).category").scalar()
-    return lookup(unknown, best, _DESCRIPTION, match_nulls=True).select(
+    commonest = by_category.agg(best_by("category", F.round("category_uses", SCORE_PLACES))).scalar()
+    return lookup(unknown, likeliest, _DESCRIPTION, match_nulls=True).select(
         "po_line_id", "item_name", F.coalesce("likeliest", commonest).alias("predicted_category")
     )

@@ -1,165 +1,93 @@
 """Predicting late deliveries, lead times and rejects from what was known on a cut-off day.
 
-Each model is a regression on the supplier's track record and a few traits of the purchase. Outcomes
-from the cut-off on are removed before anything else happens, so they cannot reach a prediction.
+Outcomes from the cut-off on are removed before anything else happens, so they cannot reach a
+prediction. Nor is `po_status` used, which would give away how a line ended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date
+import math
+from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyard.functions.sql import all_present, exprs, literal
+from tallyard.models.regression import predict_outcome
 from tallyard.operators.joins import lookup
 from tallyard.plans.marts import last_receipts
-from tallyard.sources.scratch import materialize, materialize_measured
-
-# A training row's track record leaves out its own fold, or the model would learn to read the answer from it.
-FOLDS = 10
-
-# A track record starts from this many imaginary rows with the average outcome.
-PRIOR_ROWS = 15
-
-# In the recent track record, an outcome counts half after this many days.
-HALF_LIFE_DAYS = 120
-
-# Categories are hashed into a fixed number of features, which bounds the size of the model.
-FEATURE_SLOTS = 256
-
-# With fewer training rows than this, every row is given the average outcome.
-MIN_TRAINING_ROWS = 50
 
 # Lines promised this close to the cut-off are not trained on, since only the punctual ones have arrived.
-SETTLING_DAYS = 14
+SETTLING_TIME = timedelta(days=14)
 
 # Longer lead times are taken for mistyped dates and are not trained on.
 MAX_LEAD_DAYS = 180
 
 
-def _purchase_traits(quantity: str, day: str) -> dict[str, str]:
-    angle = f"2 * pi() * dayofyear({day}) / 365.25"
+def _purchase_traits(quantity: str, day: str) -> dict[str, Column]:
+    angle = F.dayofyear(day) * (math.tau / 365.25)
     return {
-        "category": "upper(category)",
-        "is_off_contract": "double(contract_id IS NULL)",
-        "log_quantity": f"ln(greatest({quantity}, 1))",
-        "is_quantity_unknown": f"double({quantity} IS NULL)",
-        "season_cos": f"cos({angle})",
-        "season_sin": f"sin({angle})",
+        "is_off_contract": F.isnull("contract_id").cast("double"),
+        "log_quantity": F.log(F.greatest(quantity, F.lit(1))),
+        "season_cos": F.cos(angle),
+        "season_sin": F.sin(angle),
     }
 
 
-def _with_track_record(examples: DataFrame, average: float) -> DataFrame:
-    """Add the supplier's smoothed mean outcome, overall in `record` and weighted by age in `recent_record`."""
-    freshness = f"IF(outcome IS NULL, 0, pow(0.5, age_days / {HALF_LIFE_DAYS}))"
-    sums = {
-        "rows": "count(outcome)",
-        "total": "sum(coalesce(outcome, 0))",
-        "recent_rows": f"sum({freshness})",
-        "recent_total": f"sum({freshness} * coalesce(outcome, 0))",
-    }
-    record = f"(total + {literal(PRIOR_ROWS * average)}) / (rows + {PRIOR_ROWS})"
-    records = (
-        examples.groupBy("supplier_id", "fold")
-        .agg(*exprs(*(f"{value} AS {name}" for name, value in sums.items())))
-        .selectExpr("supplier_id", "fold", *(f"sum({n}) OVER (PARTITION BY supplier_id) - {n} AS {n}" for n in sums))
-        .selectExpr(
-            "supplier_id",
-            "fold",
-            f"{record} AS record",
-            f"(recent_total + {PRIOR_ROWS} * {record}) / (recent_rows + {PRIOR_ROWS}) AS recent_record",
-        )
-    )
-    return lookup(examples, records, ["supplier_id", "fold"], match_nulls=True)
-
-
-def _predict(rows: DataFrame, day: str, cutoff: date, traits: Mapping[str, str], kept: list[str], is_rate: bool) -> DataFrame:
-    """Learn `outcome` from the rows before the cut-off, and give the others' `kept` columns a `prediction`."""
-    is_past = f"{day} < {literal(cutoff)}"
-    examples, past = materialize_measured(
-        rows.where(f"outcome IS NOT NULL OR NOT {is_past}").selectExpr(
-            *kept,
-            "supplier_id",
-            f"IF({is_past}, double(outcome), NULL) AS outcome",
-            f"IF({is_past}, pmod(hash(coalesce(po_id, po_line_id)), {FOLDS}), {FOLDS}) AS fold",
-            f"datediff({literal(cutoff)}, {day}) AS age_days",
-            *(f"{value} AS {name}" for name, value in traits.items()),
-        ),
-        "count(outcome) AS rows",
-        "coalesce(avg(outcome), 0D) AS average",
-        "min(outcome) < max(outcome) AS varies",
-    )
-    if past["rows"] < MIN_TRAINING_ROWS or not past["varies"]:
-        return examples.where("outcome IS NULL").selectExpr("*", f"{literal(past['average'])} AS prediction")
+def _line_traits() -> dict[str, Column]:
+    tightness = F.exp(F.greatest("promised_days", F.lit(0)) / -7)
+    return {**_purchase_traits("qty_ordered", "promised_delivery_date"), "tightness": tightness}
 
-    scale = "ln({0} / (1 - {0}))" if is_rate else "{0}"
-    usual, recent = scale.format("record"), scale.format("recent_record")
-    examples = materialize(
-        _with_track_record(examples, past["average"]).selectExpr("*", f"{usual} AS usual", f"{recent} - {usual} AS drift")
-    )
-    hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=["usual", "drift", *traits], outputCol="features")
-    examples = hasher.transform(examples)
-    if is_rate:
-        learner = LogisticRegression(labelCol="outcome", regParam=0.005, maxIter=30, tol=1e-5)
-    else:
-        learner = LinearRegression(labelCol="outcome", regParam=0.05, solver="normal")
-    scored = learner.fit(examples.where("outcome IS NOT NULL")).transform(examples.where("outcome IS NULL"))
-    return scored.withColumn("prediction", vector_to_array(scored.probability)[1]) if is_rate else scored
-
-
-def _lines_as_known_on(lines: DataFrame, receipts: DataFrame, cutoff: date) -> DataFrame:
-    """Lines with their `promised_days` and, where it was settled by the cut-off, `slip_days` past the promise."""
-    arrivals = last_receipts(receipts.where(f"receipt_date < {literal(cutoff)}"))
-    is_settled = f"promised_delivery_date + {SETTLING_DAYS} < {literal(cutoff)}"
+
+def _lines_as_known_on(lines: DataFrame, receipts: DataFrame, cutoff: date, outcome: Column) -> DataFrame:
+    """The lines ordered from `cutoff` on, and those earlier ones whose `outcome` was settled by then.
+
+    `outcome` can use `promised_days` and `slip_days`, the days from the promise to the last receipt.
+    """
+    is_past = F.col("po_date") < cutoff
+    is_settled = is_past & (F.col("promised_delivery_date") < cutoff - SETTLING_TIME)
     return (
-        lines.where(all_present("po_line_id", "po_date", "promised_delivery_date"))
-        .join(arrivals, "po_line_id", "left")
-        .selectExpr(
-            "*",
-            "datediff(promised_delivery_date, po_date) AS promised_days",
-            f"IF({is_settled}, datediff(last_receipt_date, promised_delivery_date), NULL) AS slip_days",
+        lines.dropna(subset=["po_line_id", "po_date", "promised_delivery_date"])
+        .join(last_receipts(receipts.where(F.col("receipt_date") < cutoff)), "po_line_id", "left")
+        .withColumns(
+            {
+                "promised_days": F.datediff("promised_delivery_date", "po_date"),
+                "slip_days": F.datediff("last_receipt_date", "promised_delivery_date"),
+                "age_days": F.datediff(F.lit(cutoff), "po_date"),
+            }
         )
+        .withColumn("outcome", F.when(is_settled, outcome))
+        .where(F.isnotnull("outcome") | ~is_past)
     )
 
 
-_LINE_TRAITS = {
-    **_purchase_traits("qty_ordered", "promised_delivery_date"),
-    "tightness": "exp(-greatest(promised_days, 0) / 7)",
-}
-
-
 def late_delivery_risk(lines: DataFrame, receipts: DataFrame, cutoff: date) -> DataFrame:
     """For each line ordered from `cutoff` on, the probability that its last delivery misses the promise."""
-    rows = _lines_as_known_on(lines, receipts, cutoff).selectExpr("*", "slip_days > 0 AS outcome")
-    return _predict(rows, "po_date", cutoff, _LINE_TRAITS, ["po_line_id"], is_rate=True).selectExpr(
-        "po_line_id", "supplier_id", "prediction AS late_probability"
-    )
+    rows = _lines_as_known_on(lines, receipts, cutoff, F.col("slip_days") > 0)
+    predicted = predict_outcome(rows, _line_traits(), ["po_line_id", "supplier_id"], "binomial")
+    return predicted.withColumnRenamed("prediction", "late_probability")
 
 
 def lead_times(lines: DataFrame, receipts: DataFrame, cutoff: date) -> DataFrame:
     """For each line ordered from `cutoff` on, the promised days to delivery and the days to expect."""
-    plausible = f"IF(promised_days + slip_days BETWEEN 0 AND {MAX_LEAD_DAYS}, slip_days, NULL) AS outcome"
-    rows = _lines_as_known_on(lines, receipts, cutoff).selectExpr("*", plausible)
-    return _predict(rows, "po_date", cutoff, _LINE_TRAITS, ["po_line_id", "promised_days"], is_rate=False).selectExpr(
-        "po_line_id", "promised_days", "greatest(promised_days + prediction, 0D) AS predicted_days"
-    )
+    promised, slip = F.col("promised_days"), F.col("slip_days")
+    rows = _lines_as_known_on(lines, receipts, cutoff, F.when((promised + slip).between(0, MAX_LEAD_DAYS), slip))
+    predicted = predict_outcome(rows, _line_traits(), ["po_line_id", "promised_days"], "gaussian")
+    expected = F.greatest(promised + F.col("prediction"), F.lit(0.0))
+    return predicted.select("po_line_id", promised, expected.alias("predicted_days"))
 
 
 def reject_risk(lines: DataFrame, receipts: DataFrame, cutoff: date) -> DataFrame:
     """For each delivery from `cutoff` on, the probability that its inspection rejects something."""
-    arrivals = receipts.where(all_present("receipt_id", "receipt_date")).selectExpr(
-        "receipt_id", "po_line_id", "receipt_date", "qty_received", "qty_rejected > 0 AS outcome"
+    arrival = F.col("receipt_date")
+    arrivals = (
+        receipts.dropna(subset=["receipt_id", "receipt_date"])
+        .withColumn("outcome", F.when(arrival < cutoff, F.col("qty_rejected") > 0))
+        .where(F.isnotnull("outcome") | (arrival >= cutoff))
+        .select("receipt_id", "po_line_id", arrival, "qty_received", "outcome")
+        .withColumn("age_days", F.datediff(F.lit(cutoff), arrival))
     )
-    traits = {
-        **_purchase_traits("qty_received", "receipt_date"),
-        "is_late": "double((receipt_date > promised_delivery_date) IS TRUE)",
-    }
+    is_late = F.when(arrival > F.col("promised_delivery_date"), 1.0).otherwise(0.0)
+    traits = {**_purchase_traits("qty_received", "receipt_date"), "is_late": is_late}
     rows = lookup(arrivals, lines, "po_line_id", "inner")
-    return _predict(rows, "receipt_date", cutoff, traits, ["receipt_id"], is_rate=True).selectExpr(
-        "receipt_id", "supplier_id", "prediction AS reject_probability"
-    )
+    predicted = predict_outcome(rows, traits, ["receipt_id", "supplier_id"], "binomial")
+    return predicted.withColumnRenamed("prediction", "reject_probability")

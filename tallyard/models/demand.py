@@ -15,8 +15,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.sql import all_present, array_of, exprs, literal
-from tallyard.sources.scratch import materialize
+from tallyard.functions.measures import or_zero, sum_if
+from tallyard.storage.scratch import materialize
 
 WEEKS_PER_YEAR = 52
 
@@ -34,7 +34,7 @@ def _weekly_multipliers(totals: Mapping[int, int], horizon: int) -> tuple[int, l
     `totals` are all categories' lines by week, counted from the first forecast week as 0.
     """
     year_ago = [totals.get(week - WEEKS_PER_YEAR, 0) for week in range(-LEVEL_WEEKS, 0)]
-    if min(totals, default=0) > -WEEKS_PER_YEAR - LEVEL_WEEKS or not any(year_ago):
+    if not all(year_ago):
         return FLAT_LEVEL_WEEKS, [1 / FLAT_LEVEL_WEEKS] * horizon
 
     def usual(week: int) -> float:
@@ -48,24 +48,24 @@ def category_forecast(lines: DataFrame, first_week: date, horizon: int = 13) ->
     """Forecast `horizon` weeks from the Monday `first_week` out of the earlier lines, beside the actual counts."""
     if first_week.weekday() != 0 or not 0 < horizon < WEEKS_PER_YEAR - SMOOTHING_WEEKS:
         raise ValueError("a forecast starts on a Monday and covers less than a year")
+    week = F.col("week")
     weekly = materialize(
-        lines.where(all_present("category", "po_date"))
-        .groupBy("category", F.expr(f"int(floor(datediff(po_date, {literal(first_week)}) / 7)) AS week"))
-        .agg(F.expr("count(*) AS lines"))
+        lines.dropna(subset=["category", "po_date"])
+        .groupBy("category", F.floor(F.datediff("po_date", F.lit(first_week)) / 7).cast("int").alias("week"))
+        .agg(F.count("*").alias("lines"))
     )
-    history = weekly.where("week < 0")
-    # Older weeks only show that history goes back far enough, so they are fetched as one.
-    recent_week = F.expr(f"greatest(week, {-WEEKS_PER_YEAR - LEVEL_WEEKS - 1})")
-    level_weeks, multipliers = _weekly_multipliers(dict(history.groupBy(recent_week).sum("lines").collect()), horizon)
+    history = weekly.where(week < 0)
+    totals = history.where(week >= -WEEKS_PER_YEAR - LEVEL_WEEKS).groupBy(week).sum("lines")
+    level_weeks, multipliers = _weekly_multipliers(dict(totals.collect()), horizon)
     return (
         history.groupBy("category")
-        .agg(*exprs(f"sum(IF(week >= {-level_weeks}, lines, 0)) AS level"))
-        .selectExpr("*", f"posexplode({array_of(multipliers)}) AS (week, multiplier)")
-        .join(weekly.where("week >= 0"), ["category", "week"], "left")
-        .selectExpr(
+        .agg(sum_if(week >= -level_weeks, "lines").alias("level"))
+        .select("*", F.posexplode(F.lit(multipliers)).alias("week", "multiplier"))
+        .join(weekly, ["category", "week"], "left")
+        .select(
             "category",
-            f"{literal(first_week)} + 7 * week AS week_start",
-            "coalesce(lines, 0) AS actual_lines",
-            "level * multiplier AS forecast_lines",
+            F.date_add(F.lit(first_week), week * 7).alias("week_start"),
+            or_zero("lines").alias("actual_lines"),
+            (F.col("level") * F.col("multiplier")).alias("forecast_lines"),
         )
     )

@@ -1,4 +1,4 @@
-"""The models, each runnable over a folder of raw Parquet tables."""
+"""The models, each runnable over the tables in `data_dir`."""
 
 from __future__ import annotations
 
@@ -8,74 +8,76 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.entities import CONTRACTS, LINES, RECEIPTS, SUPPLIERS
 from tallyard.models import anomalies, categories, delivery_risk, demand, price_effects, recommendations, reliability
-from tallyard.plans.cleaning import read_cleaned
+from tallyard.plans.inputs import Inputs, open_inputs
 
 # Unless a job is given other dates, it learns from what precedes these and predicts from them on.
 RISK_CUTOFF = date(2025, 7, 1)
 FIRST_FORECAST_WEEK = date(2025, 9, 29)
 
 
-def _promised_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned lines without `po_status`, which would give away how a line ended."""
-    return read_cleaned(spark, data_dir, LINES, "promised_delivery_date")
+def _promised_lines(tables: Inputs) -> DataFrame:
+    return tables.cleaned(LINES, through="promised_delivery_date")
 
 
 def supplier_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how dear each supplier is once its mix of items is allowed for."""
-    return price_effects.supplier_price_effects(read_cleaned(spark, data_dir, LINES, "unit_price"))
+    return price_effects.supplier_price_effects(open_inputs(spark, data_dir).cleaned(LINES, through="unit_price"))
 
 
 def unreliable_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate unreliable from reliable suppliers, allowing for how few lines some have."""
-    receipts = read_cleaned(spark, data_dir, RECEIPTS, "receipt_date")
-    return reliability.unreliable_suppliers(_promised_lines(spark, data_dir), receipts)
+    tables = open_inputs(spark, data_dir)
+    return reliability.unreliable_suppliers(_promised_lines(tables), tables.cleaned(RECEIPTS, through="receipt_date"))
 
 
 def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group suppliers into four segments by lateness, rejects and off-contract buying."""
-    receipts = read_cleaned(spark, data_dir, RECEIPTS, "qty_rejected")
-    return reliability.supplier_segments(_promised_lines(spark, data_dir), receipts)
+    tables = open_inputs(spark, data_dir)
+    return reliability.supplier_segments(_promised_lines(tables), tables.cleaned(RECEIPTS, through="qty_rejected"))
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF) -> DataFrame:
     """Predict at order time how likely each line is to arrive after its promised date."""
-    receipts = read_cleaned(spark, data_dir, RECEIPTS, "receipt_date")
-    return delivery_risk.late_delivery_risk(_promised_lines(spark, data_dir), receipts, cutoff)
+    tables = open_inputs(spark, data_dir)
+    receipts = tables.cleaned(RECEIPTS, through="receipt_date")
+    return delivery_risk.late_delivery_risk(_promised_lines(tables), receipts, cutoff)
 
 
 def lead_times(spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF) -> DataFrame:
     """Predict each new line's real days to delivery."""
-    receipts = read_cleaned(spark, data_dir, RECEIPTS, "receipt_date")
-    return delivery_risk.lead_times(_promised_lines(spark, data_dir), receipts, cutoff)
+    tables = open_inputs(spark, data_dir)
+    return delivery_risk.lead_times(_promised_lines(tables), tables.cleaned(RECEIPTS, through="receipt_date"), cutoff)
 
 
 def reject_risk(spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF) -> DataFrame:
     """Predict which arriving deliveries will have rejects, so that inspection goes where it pays."""
-    receipts = read_cleaned(spark, data_dir, RECEIPTS, "qty_rejected")
-    return delivery_risk.reject_risk(_promised_lines(spark, data_dir), receipts, cutoff)
+    tables = open_inputs(spark, data_dir)
+    return delivery_risk.reject_risk(_promised_lines(tables), tables.cleaned(RECEIPTS, through="qty_rejected"), cutoff)
 
 
 def category_demand(spark: SparkSession, data_dir: str, cutoff: date = FIRST_FORECAST_WEEK) -> DataFrame:
     """Forecast the next quarter's weekly number of order lines in each category."""
-    return demand.category_forecast(read_cleaned(spark, data_dir, LINES, "category"), cutoff)
+    return demand.category_forecast(open_inputs(spark, data_dir).cleaned(LINES, through="category"), cutoff)
 
 
 def missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in missing spend categories from item names and units."""
-    return categories.missing_categories(read_cleaned(spark, data_dir, LINES, "uom"))
+    return categories.missing_categories(open_inputs(spark, data_dir).cleaned(LINES, through="uom"))
 
 
 def alternative_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to each department ten reliable suppliers that sell what it buys and that it has not used."""
+    tables = open_inputs(spark, data_dir)
     return recommendations.alternative_suppliers(
-        _promised_lines(spark, data_dir),
-        read_cleaned(spark, data_dir, RECEIPTS, "qty_rejected"),
-        read_cleaned(spark, data_dir, SUPPLIERS, "status"),
+        _promised_lines(tables),
+        tables.cleaned(RECEIPTS, through="qty_rejected"),
+        tables.cleaned(SUPPLIERS, through="status"),
     )
 
 
 def purchase_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every order line by how unusual its price, quantity, buyer, supplier and contract use are."""
+    tables = open_inputs(spark, data_dir)
     return anomalies.anomaly_scores(
-        read_cleaned(spark, data_dir, LINES, "amount"), read_cleaned(spark, data_dir, CONTRACTS, "end_date")
+        tables.cleaned(LINES, through="amount"), tables.cleaned(CONTRACTS, through="end_date")
     )

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.sql import all_present, exprs, literal
+from tallyard.functions.measures import or_zero
 from tallyard.operators.joins import lookup
-from tallyard.sources.scratch import materialize, materialize_measured
+from tallyard.storage.scratch import materialize, materialize_measured
 
 MAX_ITERATIONS = 1000
 
@@ -21,28 +21,46 @@ MAX_ITERATIONS = 1000
 def _price_cells(lines: DataFrame) -> DataFrame:
     """Per supplier and item: its lines, their share of the item's, and their log prices above its mean."""
     cells = (
-        lines.where(f"{all_present('supplier_id', 'item_id')} AND unit_price > 0")
+        lines.dropna(subset=["supplier_id", "item_id"])
+        .where("unit_price > 0")
         .groupBy("supplier_id", "item_id")
-        .agg(*exprs("count(*) AS lines", "sum(ln(unit_price)) AS log_prices"))
+        .agg(F.count("*").alias("lines"), F.sum(F.log("unit_price")).alias("log_prices"))
+    )
+    items = cells.groupBy("item_id").agg(
+        F.sum("lines").alias("item_lines"), (F.sum("log_prices") / F.sum("lines")).alias("level")
     )
-    items = cells.groupBy("item_id").agg(*exprs("sum(lines) AS item_lines", "sum(log_prices) / sum(lines) AS level"))
     return lookup(cells, items, "item_id").selectExpr(
         "supplier_id", "item_id", "lines", "lines / item_lines AS share", "log_prices - lines * level AS premium"
     )
 
 
 def _with_product(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
-    """Add `product`: the system's matrix times the column `guess`."""
+    """Add the preconditioned residual `guess`, and the system's matrix times it as `product`."""
+    state = state.withColumn("guess", F.col("residual") / F.col("diagonal"))
     item_shifts = (
-        lookup(cells, state.select("supplier_id", "guess"), "supplier_id", "inner")
+        lookup(cells, state.select("supplier_id", "guess"), "supplier_id")
         .groupBy("item_id")
-        .agg(F.expr("sum(share * guess) AS shift"))
+        .agg(F.sum(F.col("share") * F.col("guess")).alias("shift"))
     )
     absorbed = (
-        lookup(cells, item_shifts, "item_id", "inner").groupBy("supplier_id").agg(F.expr("sum(lines * shift) AS absorbed"))
+        lookup(cells, item_shifts, "item_id")
+        .groupBy("supplier_id")
+        .agg(F.sum(F.col("lines") * F.col("shift")).alias("absorbed"))
     )
-    return absorbed.join(state, "supplier_id").selectExpr(
-        *state.columns, f"(line_count + {literal(penalty)}) * guess - absorbed AS product"
+    product = (F.col("line_count") + penalty) * F.col("guess") - F.col("absorbed")
+    return absorbed.join(state, "supplier_id").withColumn("product", product).drop("absorbed")
+
+
+def _advance(state: DataFrame, momentum: float, step: float) -> DataFrame:
+    direction = F.col("guess") + F.col("direction") * momentum
+    response = F.col("product") + F.col("response") * momentum
+    return state.withColumns(
+        {
+            "direction": direction,
+            "response": response,
+            "effect": F.col("effect") + direction * step,
+            "residual": F.col("residual") - response * step,
+        }
     )
 
 
@@ -54,37 +72,25 @@ def supplier_price_effects(lines: DataFrame, penalty: float = 10.0, tolerance: f
     """
     cells = materialize(_price_cells(lines))
     state = cells.groupBy("supplier_id").agg(
-        *exprs(
-            "sum(lines) AS line_count",
-            f"{literal(penalty)} + sum(lines * (1 - share)) AS diagonal",
-            "0D AS direction",
-            "0D AS response",
-            "0D AS effect",
-            "sum(premium) AS residual",
-        )
+        F.sum("lines").alias("line_count"),
+        (F.sum(F.col("lines") * (1 - F.col("share"))) + penalty).alias("diagonal"),
+        F.sum("premium").alias("residual"),
+        *(F.lit(0.0).alias(name) for name in ("direction", "response", "effect")),
     )
-    last_norm = step = None
+    last_norm = last_step = None
     for _ in range(MAX_ITERATIONS):
         state, sums = materialize_measured(
-            _with_product(state.selectExpr("*", "residual / diagonal AS guess"), cells, penalty),
-            "coalesce(max(abs(residual)), 0) AS worst",
-            "sum(residual * guess) AS norm",
-            "sum(product * guess) AS curvature",
+            _with_product(state, cells, penalty),
+            worst=or_zero(F.max(F.abs("residual"))),
+            norm=F.sum(F.col("residual") * F.col("guess")),
+            curvature=F.sum(F.col("product") * F.col("guess")),
         )
         if sums["worst"] <= tolerance * penalty:
-            return state.selectExpr("supplier_id", "line_count", "exp(effect) AS price_factor")
-        norm = sums["norm"]
-        momentum = norm / last_norm if last_norm else 0.0
-        step = norm / (sums["curvature"] - (momentum * norm / step if last_norm else 0.0))
-        last_norm = norm
-        direction, response = f"(guess + {literal(momentum)} * direction)", f"(product + {literal(momentum)} * response)"
-        state = state.selectExpr(
-            "supplier_id",
-            "line_count",
-            "diagonal",
-            f"{direction} AS direction",
-            f"{response} AS response",
-            f"effect + {literal(step)} * {direction} AS effect",
-            f"residual - {literal(step)} * {response} AS residual",
-        )
+            return state.select("supplier_id", "line_count", F.exp("effect").alias("price_factor"))
+        norm, curvature, momentum = sums["norm"], sums["curvature"], 0.0
+        if last_norm:
+            momentum = norm / last_norm
+            curvature -= momentum * norm / last_step
+        last_norm, last_step = norm, norm / curvature
+        state = _advance(state, momentum, last_step)
     raise ArithmeticError(f"the price effects did not converge in {MAX_ITERATIONS} iterations")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.entities import SUPPLIER_ACTIVE
-from tallyard.functions.sql import all_present, exprs, literal
+from tallyard.functions.measures import or_zero
 from tallyard.models.reliability import with_outcomes
 from tallyard.operators.dedup import top_per_key
 from tallyard.operators.joins import lookup
-from tallyard.sources.scratch import materialize_measured
+from tallyard.storage.scratch import materialize_measured
 
 # A supplier's record starts from this many imaginary deliveries of average quality.
 PRIOR_DELIVERIES = 10
@@ -18,10 +18,9 @@ PRIOR_DELIVERIES = 10
 
 def _shares(purchases: DataFrame, whole: str, part: str, name: str) -> DataFrame:
     """The fraction, called `name`, of each `whole`'s lines that falls to each `part`."""
-    known = purchases.where(all_present(whole, part))
-    parts = known.groupBy(whole, part).agg(F.expr("sum(lines) AS lines"))
-    wholes = known.groupBy(whole).agg(F.expr("sum(lines) AS all_lines"))
-    return lookup(parts, wholes, whole).selectExpr(whole, part, f"lines / all_lines AS {name}")
+    parts = purchases.dropna(subset=[whole, part]).groupBy(whole, part).agg(F.sum("lines").alias("lines"))
+    wholes = parts.groupBy(whole).agg(F.sum("lines").alias("all_lines"))
+    return lookup(parts, wholes, whole).select(whole, part, (F.col("lines") / F.col("all_lines")).alias(name))
 
 
 def alternative_suppliers(
@@ -38,36 +37,34 @@ def alternative_suppliers(
         with_outcomes(lines, receipts)
         .groupBy("dept_id", "supplier_id", "item_id")
         .agg(
-            *exprs(
-                "count(*) AS lines",
-                "count_if(is_delivered) AS delivered",
-                "count_if(is_delivered AND NOT is_late AND NOT has_rejects) AS flawless",
-            )
+            F.count("*").alias("lines"),
+            F.count_if("is_delivered").alias("delivered"),
+            F.count_if(F.expr("is_delivered AND NOT is_late AND NOT has_rejects")).alias("flawless"),
         ),
-        "coalesce(try_divide(sum(flawless), sum(delivered)), 0D) AS average",
+        average=or_zero(F.try_divide(F.sum("flawless"), F.sum("delivered"))),
     )
-    average = literal(overall["average"])
+    delivered, flawless = F.col("delivered"), F.col("flawless")
+    reliability = (flawless + PRIOR_DELIVERIES * overall["average"]) / (delivered + PRIOR_DELIVERIES)
     reliable = (
         purchases.groupBy("supplier_id")
-        .agg(*exprs("sum(delivered) AS delivered", "sum(flawless) AS flawless"))
-        .where(f"delivered >= {min_deliveries} AND try_divide(flawless, delivered) >= {average}")
-        .join(suppliers.where(f"status = '{SUPPLIER_ACTIVE}'"), "supplier_id")
-        .selectExpr(
-            "supplier_id",
-            "supplier_name",
-            f"(flawless + {PRIOR_DELIVERIES} * {average}) / (delivered + {PRIOR_DELIVERIES}) AS reliability",
-        )
+        .agg(F.sum(delivered).alias("delivered"), F.sum(flawless).alias("flawless"))
+        .where((delivered >= min_deliveries) & (F.try_divide(flawless, delivered) >= overall["average"]))
+        .join(suppliers.where(F.col("status") == SUPPLIER_ACTIVE), "supplier_id")
+        .select("supplier_id", "supplier_name", reliability.alias("reliability"))
     )
     supply = lookup(_shares(purchases, "item_id", "supplier_id", "supply"), reliable, "supplier_id", "inner")
     # Each offer meets at most one row per department.
     candidates = (
         lookup(supply, _shares(purchases, "dept_id", "item_id", "demand"), "item_id", "inner")
         .groupBy("dept_id", "supplier_id", "supplier_name", "reliability")
-        .agg(*exprs("count(*) AS shared_items", "sum(demand) AS demand_covered", "sum(demand * supply) AS affinity"))
+        .agg(
+            F.count("*").alias("shared_items"),
+            F.sum("demand").alias("demand_covered"),
+            F.sum(F.col("demand") * F.col("supply")).alias("affinity"),
+        )
         .join(purchases.select("dept_id", "supplier_id").distinct(), ["dept_id", "supplier_id"], "anti")
-        .selectExpr("*", "affinity * reliability AS score")
+        .withColumn("score", F.col("affinity") * F.col("reliability"))
     )
     # Single precision keeps the order of summation from deciding ties.
-    return top_per_key(candidates, ["dept_id"], ["float(score) DESC", "supplier_id"], count, "position").selectExpr(
-        "dept_id", "position", "* EXCEPT (dept_id, position)"
-    )
+    best = top_per_key(candidates, ["dept_id"], [F.col("score").cast("float").desc(), "supplier_id"], count)
+    return best.select("dept_id", "position", *candidates.drop("dept_id").columns)

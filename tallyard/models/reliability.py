@@ -4,70 +4,85 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.sql import exprs, literal
-from tallyard.reports.deliveries import with_delay
-from tallyard.sources.concurrency import run_together
-from tallyard.sources.scratch import materialize, materialize_measured
+from tallyard.reports.delays import with_delay
+from tallyard.storage.concurrency import run_together
+from tallyard.storage.scratch import materialize, materialize_measured
 
 SEGMENT_TRAITS = ("late_share", "reject_share", "no_contract_share")
 
+# How many distinct pairs of counts one task of the mixture fit takes.
+TALLIES_PER_TASK = 1_000_000
+
+
+class Mixture(NamedTuple):
+    """Two classes of supplier: the share that is unreliable, and each class's rate of late lines."""
+
+    unreliable_share: float = 0.2
+    unreliable_rate: float = 0.10
+    reliable_rate: float = 0.01
+
+    @property
+    def log_odds(self) -> Column:
+        """The log odds that a supplier with `lines_delayed` of `lines_total` is unreliable."""
+        prior = math.log(self.unreliable_share / (1 - self.unreliable_share))
+        if_late = math.log(self.unreliable_rate / self.reliable_rate)
+        if_on_time = math.log((1 - self.unreliable_rate) / (1 - self.reliable_rate))
+        late = F.col("lines_delayed")
+        return late * if_late + (F.col("lines_total") - late) * if_on_time + prior
+
+    def refitted(self, tallies: DataFrame) -> Mixture:
+        """One step of expectation-maximisation, in which each row stands for `count` suppliers."""
+        members = tallies.withColumn("bad", 1 / (1 + F.exp(-self.log_odds)))
+        return Mixture(
+            *members.selectExpr(
+                "(sum(count * bad) + 1) / (sum(count) + 2)",
+                "(sum(count * bad * lines_delayed) + 1) / (sum(count * bad * lines_total) + 2)",
+                "(sum(count * (1 - bad) * lines_delayed) + 1) / (sum(count * (1 - bad) * lines_total) + 2)",
+            ).first()
+        )
+
 
 def with_outcomes(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """Add whether each line `is_delivered`, `is_late` and `has_rejects`; none of them is null."""
     per_line = receipts.groupBy("po_line_id").agg(
-        *exprs("max(receipt_date) AS last_receipt_date", "count_if(qty_rejected > 0) AS rejected_receipts")
+        F.lit(True).alias("is_delivered"),
+        F.max("receipt_date").alias("last_receipt_date"),
+        F.bool_or(F.col("qty_rejected") > 0).alias("has_rejects"),
     )
-    return lines.join(per_line, "po_line_id", "left").selectExpr(
-        *lines.columns,
-        "rejected_receipts IS NOT NULL AS is_delivered",
-        "(last_receipt_date > promised_delivery_date) IS TRUE AS is_late",
-        "(rejected_receipts > 0) IS TRUE AS has_rejects",
+    return (
+        lines.join(per_line, "po_line_id", "left")
+        .withColumn("is_late", F.col("last_receipt_date") > F.col("promised_delivery_date"))
+        .fillna(False, ["is_delivered", "is_late", "has_rejects"])
     )
 
 
-def _log_odds(share: float, bad_rate: float, good_rate: float) -> str:
-    prior = literal(math.log(share / (1 - share)))
-    if_late, if_on_time = literal(math.log(bad_rate / good_rate)), literal(math.log((1 - bad_rate) / (1 - good_rate)))
-    return f"({prior} + lines_delayed * {if_late} + (lines_total - lines_delayed) * {if_on_time})"
-
-
 def unreliable_suppliers(
-    lines: DataFrame, receipts: DataFrame, start: tuple[float, float, float] = (0.2, 0.10, 0.01), iterations: int = 20
+    lines: DataFrame, receipts: DataFrame, start: Mixture = Mixture(), iterations: int = 20
 ) -> DataFrame:
     """The log odds that each supplier belongs to the more often late of two classes.
 
-    A mixture of two binomials is fitted by expectation-maximisation from `start`: the share of
-    unreliable suppliers, their late rate and the others'. One late line in three is thus weaker
-    evidence than thirty in ninety. Suppliers with equal counts are merged before iterating.
+    A mixture of two binomials is fitted from `start`, so one late line in three is weaker evidence
+    than thirty in ninety. Suppliers with equal counts are merged before iterating.
     """
     records = materialize(
-        with_delay(lines.where("supplier_id IS NOT NULL"), receipts)
+        with_delay(lines.dropna(subset="supplier_id"), receipts)
         .groupBy("supplier_id")
-        .agg(*exprs("count(*) AS lines_total", "count_if(delay_days > 0) AS lines_delayed"))
+        .agg(F.count("*").alias("lines_total"), F.count_if(F.col("delay_days") > 0).alias("lines_delayed"))
     )
-    tallies = materialize(records.groupBy("lines_total", "lines_delayed").count())
-
-    def smoothed(hits: str, trials: str) -> str:
-        return f"coalesce((sum(count * {hits}) + 1) / (sum(count * {trials}) + 2), 0.5D)"
-
-    parameters = start
-    for _ in range(iterations):
-        parameters = (
-            tallies.selectExpr("*", f"1 / (1 + exp(-{_log_odds(*parameters)})) AS bad")
-            .selectExpr(
-                smoothed("bad", "1"),
-                smoothed("bad * lines_delayed", "bad * lines_total"),
-                smoothed("(1 - bad) * lines_delayed", "(1 - bad) * lines_total"),
-            )
-            .collect()[0]
-        )
-    return records.selectExpr("*", f"{_log_odds(*parameters)} AS log_odds").selectExpr("*", "log_odds > 0 AS is_unreliable")
+    tallies, size = materialize_measured(records.groupBy("lines_total", "lines_delayed").count(), rows=F.count("*"))
+    mixture = start
+    if size["rows"]:
+        tallies = tallies.coalesce(math.ceil(size["rows"] / TALLIES_PER_TASK))
+        for _ in range(iterations):
+            mixture = mixture.refitted(tallies)
+    return records.withColumn("log_odds", mixture.log_odds).withColumn("is_unreliable", F.col("log_odds") > 0)
 
 
 def supplier_segments(
@@ -77,26 +92,20 @@ def supplier_segments(
 
     The shares are scaled to unit variance. K-means can settle badly, so the best of several starts is kept.
     """
+    marks = (F.col("is_late"), F.col("has_rejects"), F.isnull("contract_id"))
     shares, spreads = materialize_measured(
-        with_outcomes(lines.where("supplier_id IS NOT NULL"), receipts)
+        with_outcomes(lines.dropna(subset="supplier_id"), receipts)
         .where("is_delivered")
         .groupBy("supplier_id")
-        .agg(
-            *exprs(
-                "count(*) AS lines",
-                "avg(int(is_late)) AS late_share",
-                "avg(int(has_rejects)) AS reject_share",
-                "avg(int(contract_id IS NULL)) AS no_contract_share",
-            )
-        )
-        .where(f"lines >= {min_lines}")
+        .agg(F.count("*").alias("lines"), *(F.avg(m.cast("int")).alias(t) for m, t in zip(marks, SEGMENT_TRAITS)))
+        .where(F.col("lines") >= min_lines)
         .drop("lines"),
-        *(f"IF(min({trait}) < max({trait}), stddev_pop({trait}), NULL) AS {trait}" for trait in SEGMENT_TRAITS),
+        **{trait: F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait)) for trait in SEGMENT_TRAITS},
     )
-    scaled = [f"{trait} / {literal(spread)}" for trait, spread in spreads.items() if spread]
+    scaled = [F.col(trait) / spread for trait, spread in spreads.items() if spread]
     if not scaled:
-        return shares.selectExpr("*", "0 AS segment")
-    points = shares.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+        return shares.withColumn("segment", F.lit(0))
+    points = shares.withColumn("features", array_to_vector(F.array(*scaled)))
     fits = {
         seed: partial(KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit, points)
         for seed in range(starts)

@@ -3,15 +3,17 @@
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of passes grows with the logarithm of the longest chain, the edges never multiply, and each
 step needs only a node's least neighbour, so a hub's edges are never gathered in one place.
+
+Throughout, an edge points from its greater end, `node`, to its lesser one, `other`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyard.functions.sql import exprs
 from tallyard.operators.joins import lookup
-from tallyard.sources.scratch import materialize
+from tallyard.storage.scratch import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -19,32 +21,30 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(*exprs("least(node, min(other)) AS component", "count(*) AS degree"))
+    return edges.groupBy("node").agg(F.least("node", F.min("other")).alias("component"), F.count("*").alias("degree"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to the least node in its neighbourhood."""
-    upward = edges.selectExpr("other AS node", "node AS greater")
-    return lookup(upward, _neighbourhoods(_both_ways(edges)), "node").selectExpr("greater AS node", "component AS other")
+    tied = lookup(edges.toDF("greater", "node"), _neighbourhoods(_both_ways(edges)), "node")
+    return tied.select("greater", "component").toDF("node", "other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and its lesser neighbours, to the least of them."""
-    return lookup(edges, _neighbourhoods(edges), "node").selectExpr(
-        "IF(other = component, node, other) AS node", "component AS other"
-    )
+    tied = lookup(edges, _neighbourhoods(edges), "node")
+    return tied.selectExpr("IF(other = component, node, other) AS node", "component AS other")
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each linked `node` with its `component`, the least node that it is connected to."""
-    # From here on, every edge points from its greater node to its lesser one.
-    edges = links.where(f"{one_end} <> {other_end}").selectExpr(
-        f"greatest({one_end}, {other_end}) AS node", f"least({one_end}, {other_end}) AS other"
+    edges = links.where(F.col(one_end) != F.col(other_end)).select(
+        F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("other")
     )
     while True:
         edges = materialize(edges.distinct())
         nodes = _neighbourhoods(_both_ways(edges))
         # Every component is a star once only its least node has more than one edge.
-        if nodes.where("component < node AND degree > 1").isEmpty():
+        if not nodes.where("component < node AND degree > 1").count():
             return nodes.select("node", "component")
         edges = _small_star(_large_star(edges))

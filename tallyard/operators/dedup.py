@@ -4,36 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyard.entities import Entity
+from tallyard.functions.columns import ColumnOrName
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
-    """The first `count` rows of each key by the SQL sort terms in `order`, numbered from 1 in `rank`.
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first `count` rows of each key in the given order, numbered from 1 in `position`.
 
     Spark applies the limit before the shuffle as well as after it, so a hot key sends at most
     `count` rows per map task. Null is a key like any other.
     """
-    numbering = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}) AS {rank}"
-    return rows.selectExpr("*", numbering).where(f"{rank} <= {count}")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(f"position <= {count}")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    return top_per_key(rows, keys, order, 1).drop("position")
 
 
-def least_first(columns: Sequence[str]) -> list[str]:
-    return [f"{column} NULLS LAST" for column in columns]
+def least_first(columns: Sequence[str]) -> list[Column]:
+    return [F.asc_nulls_last(column) for column in columns]
 
 
-def precedence(entity: Entity, columns: Sequence[str]) -> list[str]:
-    """Sort terms that put a key's counting record first, using those of its raw columns in `columns`.
+def precedence(entity: Entity, columns: Sequence[str]) -> list[Column]:
+    """The order that puts a key's counting record first, using those of its raw columns in `columns`.
 
     The greatest version wins, compared as text and with null above every value. After that the
     least row wins, which makes the choice independent of row order and of task retries.
     """
-    newest = [f"{entity.version} DESC NULLS FIRST"] if entity.version else []
+    newest = [F.desc_nulls_first(entity.version)] if entity.version else []
     return newest + least_first([column for column in entity.columns if column in columns])
 
 

@@ -4,29 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.sql import all_present
-
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", match_nulls: bool = False
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:
     """Join `rows` to `table` on equally named keys, in a shape that adaptive execution can rebalance.
 
-    Spark broadcasts `table` if its measured size allows, and otherwise splits the partitions of
-    hot keys in `rows`. It does the latter only when both sides come straight from a shuffle and
-    nothing downstream reuses the partitioning, which is not so when `table` was grouped by the
-    same keys. A null-safe comparison partitions differently from the bare keys and so restores
-    both conditions. Null keys still match nothing unless `match_nulls` is set.
+    Spark broadcasts `table` if its size allows, and otherwise splits the partitions of hot keys in
+    `rows`. It does the latter only when both sides come straight from a shuffle and nothing
+    downstream reuses the partitioning, which is not so when `table` was grouped by the same keys.
+    A null-safe comparison partitions differently from the bare keys and so restores both
+    conditions. Null keys still match nothing unless `match_nulls` is set.
     """
-    keys = [keys] if isinstance(keys, str) else keys
+    keys = [keys] if isinstance(keys, str) else list(keys)
     if not match_nulls:
-        table = table.where(all_present(*keys))
+        table = table.dropna(subset=keys)
     renamed = {key: f"_matched_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    condition = [F.equal_null(key, other) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
@@ -36,14 +34,15 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, valid
     Versions are carried forward over the distinct days that are asked for, so a key's share of
     the sorting is bounded by the calendar, however many rows it has.
     """
-    values = ", ".join(column for column in versions.columns if column != key)
-    asked = rows.where(all_present(key, day)).select(key, day).distinct()
-    changes = versions.where(all_present(valid_from)).selectExpr(key, f"{valid_from} AS {day}", f"struct({values}) AS _new")
-    in_effect = f"last(_new, true) OVER (PARTITION BY {key} ORDER BY {day}, _new IS NULL ROWS UNBOUNDED PRECEDING)"
+    asked = rows.select(key, day).dropna().distinct()
+    changes = versions.dropna(subset=valid_from).select(
+        key, F.col(valid_from).alias(day), F.struct(*versions.drop(key).columns).alias("_change")
+    )
+    so_far = Window.partitionBy(key).orderBy(day, F.isnull("_change")).rowsBetween(Window.unboundedPreceding, 0)
     answers = (
         asked.unionByName(changes, allowMissingColumns=True)
-        .selectExpr("*", f"{in_effect} AS _version")
-        .where("_new IS NULL AND _version IS NOT NULL")
+        .withColumn("_version", F.last("_change", ignorenulls=True).over(so_far))
+        .where("_change IS NULL AND _version IS NOT NULL")
         .select(key, day, "_version.*")
     )
     return lookup(rows, answers, [key, day], "inner")

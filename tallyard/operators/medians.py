@@ -2,41 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyard.functions.sql import all_present
 from tallyard.operators.joins import lookup
 
 # Values within about 0.1% of each other share a band.
 BANDS_PER_E_FOLD = 1000
 
 
+def _step_holding_rank(histogram: DataFrame, key: str, step: str) -> DataFrame:
+    """Keep the row of each key's histogram that holds `rank`, and count the rank from that row's start."""
+    below = F.sum("count").over(Window.partitionBy(key).orderBy(step)) - F.col("count")
+    return histogram.withColumn("rank", F.col("rank") - below).where("rank BETWEEN 1 AND count").drop("count")
+
+
 def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Each non-null key's `value_count` and `median`, the lower middle one of its positive values.
 
     A histogram on a logarithmic scale, some 40,000 bands for the whole range of money, finds the
     band that holds the middle rank. Only that band's distinct values are then sorted.
     """
-    banded = rows.where(f"{all_present(key)} AND {value} > 0").selectExpr(
-        key, f"{value} AS median", f"floor({BANDS_PER_E_FOLD} * ln({value})) AS band"
+    banded = rows.where(F.isnotnull(key) & (F.col(value) > 0)).select(
+        key, F.col(value).alias("median"), F.floor(F.log(value) * BANDS_PER_E_FOLD).alias("band")
     )
-    middle_bands = (
+    bands = (
         banded.groupBy(key, "band")
         .count()
-        .selectExpr(
-            "*",
-            f"sum(count) OVER (PARTITION BY {key} ORDER BY band) - count AS below",
-            f"sum(count) OVER (PARTITION BY {key}) AS value_count",
-        )
-        .selectExpr("*", "(value_count + 1) DIV 2 - below AS rank_in_band")
-        .where("rank_in_band BETWEEN 1 AND count")
-        .drop("count", "below")
-    )
-    return (
-        lookup(banded, middle_bands, [key, "band"], "inner")
-        .groupBy(key, "value_count", "rank_in_band", "median")
-        .count()
-        .selectExpr("*", f"sum(count) OVER (PARTITION BY {key} ORDER BY median) AS up_to")
-        .where("rank_in_band BETWEEN up_to - count + 1 AND up_to")
-        .select(key, "value_count", "median")
+        .withColumn("value_count", F.sum("count").over(Window.partitionBy(key)))
+        .withColumn("rank", F.expr("(value_count + 1) DIV 2"))
     )
+    middle = lookup(banded, _step_holding_rank(bands, key, "band"), [key, "band"], "inner")
+    values = middle.groupBy(key, "value_count", "rank", "median").count()
+    return _step_holding_rank(values, key, "median").drop("rank")

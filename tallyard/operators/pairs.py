@@ -3,40 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.operators.expansion import spread
 
 # The rows per side in one tile, so that a tile holds about a quarter of a million pairs.
 TILE_ROWS = 512
 
 
-def _slice_count(rows: str) -> str:
-    """SQL for the number of slices into which a group of `rows` rows is cut."""
-    return f"CAST(ceil(({rows}) / {TILE_ROWS}) AS INT)"
+class Side(NamedTuple):
+    """One side of a join: its rows, a column that tells a group's rows apart, and one that counts them."""
 
+    rows: DataFrame
+    member: str
+    group_size: str
 
-def _tiled(rows: DataFrame, member: str, own_slices: str, other_slices: str, side: str) -> DataFrame:
-    """Put each row into one slice of its own side, and repeat it for every slice of the other."""
-    other = {"left": "right", "right": "left"}[side]
-    return rows.selectExpr(
-        "*",
-        f"pmod(hash({member}), {own_slices}) AS _{side}_slice",
-        f"explode(sequence(0, {other_slices} - 1)) AS _{other}_slice",
-    )
+    @property
+    def slices(self) -> Column:
+        return F.ceil(F.col(self.group_size) / TILE_ROWS)
 
 
-def join_in_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], members: tuple[str, str], sizes: tuple[str, str]
-) -> DataFrame:
+def join_in_tiles(left: Side, right: Side, keys: Sequence[str]) -> DataFrame:
     """An inner join on `keys` in which no task gets more than a tile of any one group at a time.
 
-    `members` name a column of each side that tells its rows apart, and `sizes` name the columns, on
-    both sides, that hold the group's number of left and of right rows. The sides are repartitioned
-    explicitly: they can be small enough to be merged into one task while their product is not.
+    Each row goes into one slice of its own side and is repeated for every slice of the other, so
+    both sides must carry both group sizes.
     """
-    left_slices, right_slices = map(_slice_count, sizes)
-    on = [*dict.fromkeys([*keys, *sizes]), "_left_slice", "_right_slice"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left_tiles = _tiled(left, members[0], left_slices, right_slices, "left").repartition(partitions, *on)
-    right_tiles = _tiled(right, members[1], right_slices, left_slices, "right").repartition(partitions, *on)
-    return left_tiles.join(right_tiles.hint("merge"), on).drop("_left_slice", "_right_slice")
+    tile = [*dict.fromkeys([*keys, left.group_size, right.group_size]), "_left_slice", "_right_slice"]
+
+    def tiled(own: Side, own_slice: str, other: Side, other_slice: str) -> DataFrame:
+        rows = own.rows.withColumn(own_slice, F.pmod(F.xxhash64(own.member), own.slices))
+        return spread(rows.withColumn(other_slice, F.explode(F.sequence(F.lit(0), other.slices - 1))), *tile)
+
+    left_tiles = tiled(left, "_left_slice", right, "_right_slice")
+    right_tiles = tiled(right, "_right_slice", left, "_left_slice")
+    return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left_slice", "_right_slice")

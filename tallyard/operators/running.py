@@ -7,61 +7,66 @@ continues from earlier blocks is handed a one-row summary of them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Literal
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.sql import exprs
+from tallyard.functions.columns import ColumnOrName
+from tallyard.functions.measures import or_zero
 from tallyard.operators.joins import lookup
-from tallyard.sources.scratch import materialize
+from tallyard.storage.scratch import materialize
 
 BLOCK = "_block"
 
-_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
+_STRICTLY_EARLIER = (Window.unboundedPreceding, -1)
 
 
-def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Number consecutive ranges of the rows, sorted by `by` and then `order`, in the column `BLOCK`.
+@dataclass(frozen=True)
+class SplitWindow:
+    """The rows of each group `by`, in an `order` that has no ties.
 
-    The ranges come from a sample, so they are stored before anything relies on them.
+    It works on rows whose column `BLOCK` numbers consecutive ranges of that order. `cut` adds the
+    column; rows that are already numbered can derive it from their number instead.
     """
-    return materialize(rows.repartitionByRange(*by, *order).selectExpr("*", f"spark_partition_id() AS {BLOCK}"))
 
+    order: Sequence[ColumnOrName]
+    by: Sequence[str] = ()
 
-def with_preceding(
-    blocks: DataFrame,
-    fold: Literal["sum", "max"],
-    values: Mapping[str, str],
-    by: Sequence[str],
-    order: Sequence[str | Column],
-) -> DataFrame:
-    """Add, for each name in `values`, its SQL expression folded over the group's strictly earlier rows.
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add `BLOCK`. The ranges come from a sample, so they are stored before anything relies on them."""
+        return materialize(rows.repartitionByRange(*self.by, *self.order).withColumn(BLOCK, F.spark_partition_id()))
 
-    A group's first row gets a sum of 0 or a maximum of null. `order` must not have ties.
-    """
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    earlier_blocks = f"({partition} ORDER BY {BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carried = (
-        blocks.groupBy(BLOCK, *by)
-        .agg(*exprs(*(f"{fold}({value}) AS {name}" for name, value in values.items())))
-        .selectExpr(BLOCK, *by, *(f"{fold}({name}) OVER {earlier_blocks} AS _carried_{name}" for name in values))
-        .where(" OR ".join(f"_carried_{name} IS NOT NULL" for name in values))
-    )
-    earlier_rows = Window.partitionBy(BLOCK, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = blocks.withColumns(
-        {f"_local_{name}": F.expr(f"{fold}({value})").over(earlier_rows) for name, value in values.items()}
-    )
-    # Only a block's first group can have earlier blocks, so `carried` has at most one row per block.
-    return lookup(local, F.broadcast(carried), [BLOCK, *by], match_nulls=True).selectExpr(
-        *blocks.columns,
-        *(f"{_COMBINE[fold].format(f'_carried_{name}', f'_local_{name}')} AS {name}" for name in values),
-    )
+    def sum_before(self, blocks: DataFrame, /, **values: ColumnOrName) -> DataFrame:
+        """Add each named value's sum over the group's earlier rows. Summing 1 numbers the rows from 0."""
+        return self._fold(blocks, values, F.sum, lambda carried, local: or_zero(carried) + or_zero(local))
 
+    def max_before(self, blocks: DataFrame, /, **values: ColumnOrName) -> DataFrame:
+        """Add each named value's maximum over the group's earlier rows; null for its first row."""
+        return self._fold(blocks, values, F.max, F.greatest)
 
-def with_sums_before(
-    rows: DataFrame, values: Mapping[str, str], order: Sequence[str | Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add sums over each group's strictly earlier rows. Summing `1` numbers the rows from 0."""
-    return with_preceding(in_blocks(rows, by, order), "sum", values, by, order).drop(BLOCK)
+    def _fold(
+        self,
+        blocks: DataFrame,
+        values: Mapping[str, ColumnOrName],
+        aggregate: Callable[[ColumnOrName], Column],
+        combine: Callable[[str, str], Column],
+    ) -> DataFrame:
+        block = [BLOCK, *self.by]
+        earlier_blocks = Window.partitionBy(*self.by).orderBy(BLOCK).rowsBetween(*_STRICTLY_EARLIER)
+        earlier_rows = Window.partitionBy(*block).orderBy(*self.order).rowsBetween(*_STRICTLY_EARLIER)
+        carried_as = {name: f"_carried_{name}" for name in values}
+        carried = (
+            blocks.groupBy(*block)
+            .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+            .select(*block, *(aggregate(name).over(earlier_blocks).alias(carried_as[name]) for name in values))
+            .dropna(how="all", subset=list(carried_as.values()))
+        )
+        local = blocks.withColumns({name: aggregate(value).over(earlier_rows) for name, value in values.items()})
+        # Only a block's first group can have earlier blocks, so the broadcast holds at most one row per task.
+        return (
+            lookup(local, F.broadcast(carried), block, match_nulls=True)
+            .withColumns({name: combine(carried_as[name], name) for name in values})
+            .drop(*carried_as.values())
+        )

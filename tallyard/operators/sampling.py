@@ -4,60 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.sql import exprs
+from tallyard.functions.columns import ColumnOrName
 from tallyard.operators.dedup import first_per_key
-from tallyard.operators.running import in_blocks, with_preceding
-from tallyard.sources.scratch import materialize
+from tallyard.operators.expansion import explode_range
+from tallyard.operators.running import SplitWindow
+from tallyard.storage.scratch import materialize
 
 # Each pass over the tickets settles this many of their leading bits, so it returns 4,096 rows at most.
 BITS_PER_PASS = 12
 
-# A key's cells are listed in runs of this length, so that a dominant key's are not one huge array.
-CELLS_PER_RUN = 4096
 
+def _ticket_histogram(tickets: DataFrame, ignored_bits: int) -> list[tuple[int, int, int]]:
+    """The least ticket, greatest ticket and number of tickets for each prefix, in ascending order."""
+    buckets = tickets.groupBy(F.shiftright("ticket", ignored_bits)).agg(F.min("ticket"), F.max("ticket"), F.count("*"))
+    return sorted(bucket[1:] for bucket in buckets.collect())
 
-def exact_sample(rows: DataFrame, ticket: str, size: Callable[[int], int]) -> str:
-    """A SQL condition that holds for exactly `size(number of rows)` of the rows, all equally likely.
 
-    `ticket` is SQL for a random 64-bit integer per row. The sample is the rows with the least
-    tickets. Histograms of ever longer prefixes close in on the last of them, which takes two passes
-    for millions of rows and four for a hundred trillion. Applying the condition needs no shuffle.
+def exact_sample(rows: DataFrame, ticket: Column, size: Callable[[int], int]) -> Column:
+    """A condition that holds for exactly `size(number of rows)` of the rows, all equally likely.
+
+    `ticket` is a random 64-bit integer per row, and the sample is the rows with the least tickets.
+    Histograms of ever longer prefixes close in on the last of them, which takes two passes for
+    millions of rows and four for a hundred trillion. Applying the condition needs no shuffle.
     """
-    candidates, wanted = rows.selectExpr(f"{ticket} AS ticket"), None
-    for shift in (*range(64 - BITS_PER_PASS, 0, -BITS_PER_PASS), 0):
-        buckets = (
-            candidates.groupBy(F.expr(f"shiftright(ticket, {shift})"))
-            .agg(*exprs("count(*)", "min(ticket)", "max(ticket)"))
-            .collect()
-        )
-        if wanted is None:
-            population = sum(count for _, count, _, _ in buckets)
-            wanted = size(population)
-            if not 0 <= wanted <= population:
-                raise ValueError(f"cannot sample {wanted} of {population} rows")
-            if wanted == 0:
-                return "false"
-        for _, count, least, greatest in sorted(buckets):
-            if wanted == count:
-                return f"({ticket} <= {greatest}L)"
-            if wanted < count:
-                candidates = candidates.where(f"ticket BETWEEN {least}L AND {greatest}L")
-                break
+    tickets, ignored_bits = rows.select(ticket.alias("ticket")), 64 - BITS_PER_PASS
+    buckets = _ticket_histogram(tickets, ignored_bits)
+    population = sum(count for _, _, count in buckets)
+    wanted = size(population)
+    if not 0 <= wanted <= population:
+        raise ValueError(f"cannot sample {wanted} of {population} rows")
+    while wanted:
+        least, greatest, count = buckets.pop(0)
+        if wanted == count:
+            return ticket <= greatest
+        if wanted > count:
             wanted -= count
-    raise ValueError("two rows at the edge of the sample drew the same ticket; are their identities distinct?")
+        elif least == greatest:
+            raise ValueError("rows at the edge of the sample drew the same ticket; are their identities distinct?")
+        else:
+            ignored_bits = max(ignored_bits - BITS_PER_PASS, 0)
+            buckets = _ticket_histogram(tickets.where(F.col("ticket").between(least, greatest)), ignored_bits)
+    return F.lit(False)
 
 
-def mark_one_per_group(rows: DataFrame, group: str, key: str, ticket: str, mark: str) -> DataFrame:
+def mark_one_per_group(rows: DataFrame, group: str, key: str, ticket: Column, mark: str) -> DataFrame:
     """Add the flag `mark`, true for the one row of each group that has the least random `ticket`."""
-    winners = first_per_key(rows, [group], [ticket, key]).selectExpr(key, f"true AS {mark}")
-    return rows.join(winners, key, "left").selectExpr(*rows.columns, f"{mark} IS NOT NULL AS {mark}")
+    winners = first_per_key(rows, [group], [ticket, key]).select(key, F.lit(True).alias(mark))
+    return rows.join(winners, key, "left").withColumn(mark, F.isnotnull(mark))
 
 
 class WeightedChoice:
-    """Draws rows of `choices` with replacement, each in proportion to its positive whole-number `weight`.
+    """Draws rows of `choices` with replacement, each in proportion to its whole-number `weight`.
 
     The weights are laid end to end on a line, which is cut into as many equal cells as there are
     choices. A draw is a point on the line and finds its choice by an equi-join on the cell. Every
@@ -65,27 +65,25 @@ class WeightedChoice:
     """
 
     def __init__(self, choices: DataFrame, key: str, weight: str):
-        self.columns = [column for column in choices.columns if column != weight]
-        blocks = in_blocks(choices.where(f"{weight} > 0"), by=[], order=[key])
-        count, total = blocks.selectExpr("count(*)", f"sum({weight})").first()
-        self.length = total or 1
-        self.cell_width = -(-self.length // max(count, 1))
-        self.cells = materialize(
-            with_preceding(blocks, "sum", {"_from": weight}, by=[], order=[key])
-            .selectExpr(*self.columns, "_from", f"_from + {weight} - 1 AS _to")
-            .selectExpr("*", f"_to DIV {self.cell_width} AS _last")
-            .selectExpr("*", f"explode(sequence(_from DIV {self.cell_width}, _last, {CELLS_PER_RUN})) AS _run")
-            .repartition("_run")
-            .selectExpr(
-                *self.columns, "_from", "_to", f"explode(sequence(_run, least(_run + {CELLS_PER_RUN - 1}, _last))) AS _cell"
-            )
+        end_to_end = SplitWindow(order=[key])
+        blocks = end_to_end.cut(choices.where(F.col(weight) > 0))
+        count, total = blocks.agg(F.count("*"), F.sum(weight)).first()
+        self._length = total or 1
+        self._cell_width = self._length // max(count, 1)
+        stretches = end_to_end.sum_before(blocks, _from=weight).select(
+            *choices.drop(weight).columns, "_from", (F.col("_from") + F.col(weight) - 1).alias("_to")
         )
+        self._cells = materialize(explode_range(stretches, self._cell_of("_from"), self._cell_of("_to"), "_cell"))
 
-    def assign(self, rows: DataFrame, ticket: str) -> DataFrame:
+    def assign(self, rows: DataFrame, ticket: Column) -> DataFrame:
         """Add the columns of the choice that each row's random 64-bit `ticket` draws; null if there is none."""
-        falls_in = F.expr(f"_point DIV {self.cell_width} = _cell AND _point BETWEEN _from AND _to")
+        point = F.col("_point")
+        falls_in = (self._cell_of(point) == F.col("_cell")) & point.between(F.col("_from"), F.col("_to"))
         return (
-            rows.selectExpr("*", f"pmod({ticket}, {self.length}L) AS _point")
-            .join(self.cells, falls_in, "left")
-            .selectExpr(*rows.columns, *self.columns)
+            rows.withColumn("_point", F.pmod(ticket, F.lit(self._length)))
+            .join(self._cells, falls_in, "left")
+            .drop("_point", "_from", "_to", "_cell")
         )
+
+    def _cell_of(self, point: ColumnOrName) -> Column:
+        return F.call_function("div", point, F.lit(self._cell_width))

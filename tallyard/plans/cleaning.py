@@ -12,21 +12,25 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACT_IN_FORCE, CONTRACTS, ENTITIES, LINES, RECEIPTS, Entity
 from tallyard.errors import MalformedValueError
+from tallyard.functions.measures import or_zero
 from tallyard.functions.parsing import parse, parse_or_null
-from tallyard.functions.sql import exprs
 from tallyard.operators.dedup import deduplicate
+from tallyard.operators.expansion import repeat_rows
 from tallyard.operators.joins import lookup
-from tallyard.sources.concurrency import run_together
-from tallyard.sources.tables import local_table, read_raw
-from tallyard.sources.warehouse import Layer, Table, Warehouse
+from tallyard.storage.concurrency import run_together
+from tallyard.storage.scratch import local_table
+from tallyard.storage.warehouse import Layer, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The values of an order line's `contract_flag`.
+IN_CONTRACT, EXPIRED, NO_CONTRACT = "in_contract", "expired", "no_contract"
+
 # Gives an entity's raw rows.
 StagedTables = Callable[[Entity], DataFrame]
 
@@ -48,15 +52,13 @@ STANDARD_RULES = CleaningRules()
 RULES_WITH_DEFAULTS = CleaningRules(multiply_lines=False, fill_defaults=True)
 
 
-def typed(raw: DataFrame, entity: Entity, strict: bool = True) -> DataFrame:
+def typed(raw: DataFrame, entity: Entity, *, strict: bool = True) -> DataFrame:
     """Read the entity's columns by their kinds, leaving other columns alone.
 
     A malformed value fails the job, or becomes null if `strict` is off.
     """
     read = parse if strict else parse_or_null
-    return raw.selectExpr(
-        *(f"{read(name, entity.kinds[name])} AS {name}" if name in entity.kinds else name for name in raw.columns)
-    )
+    return raw.withColumns({name: read(name, entity.kinds[name]) for name in raw.columns if name in entity.kinds})
 
 
 def cleaned(raw: DataFrame, entity: Entity, through: str | None = None) -> DataFrame:
@@ -64,22 +66,16 @@ def cleaned(raw: DataFrame, entity: Entity, through: str | None = None) -> DataF
 
     Naming the last column needed in `through` keeps the later ones out of the scan and the shuffle.
     """
-    needed = entity.columns_through(through) if through else entity.columns
-    return typed(deduplicate(raw.selectExpr(*needed), entity), entity)
-
-
-def read_cleaned(spark: SparkSession, data_dir: str, entity: Entity, through: str | None = None) -> DataFrame:
-    return cleaned(read_raw(spark, data_dir, entity), entity, through)
+    return typed(deduplicate(raw.select(*entity.columns_through(through)), entity), entity)
 
 
-def contract_copies(raw_contracts: DataFrame) -> DataFrame:
-    """How many staged rows each contract id has, and how many of them say exactly "in force"."""
-    return raw_contracts.groupBy("contract_id").agg(
-        *exprs("count(*) AS contract_rows", f"count_if(status = '{CONTRACT_IN_FORCE}') AS rows_in_force")
-    )
+def _is_in_force() -> Column:
+    """Whether a raw contract row says exactly "in force". A padded status does not."""
+    return F.equal_null("status", F.lit(CONTRACT_IN_FORCE))
 
 
-_BEST_FLAG = "CASE WHEN contract_id IS NULL THEN 'no_contract' WHEN rows_in_force > 0 THEN 'in_contract' ELSE 'expired' END"
+def _contract_flag() -> Column:
+    return F.when(F.isnull("contract_id"), NO_CONTRACT).when(F.col("is_in_force"), IN_CONTRACT).otherwise(EXPIRED)
 
 
 def flag_lines(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
@@ -88,8 +84,8 @@ def flag_lines(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
     It is `no_contract` without a contract id, `in_contract` if any staged row of that contract is in
     force, and otherwise `expired`, unknown contracts included. Contract dates and owner are ignored.
     """
-    matched = lookup(lines, contract_copies(raw_contracts), "contract_id")
-    return matched.selectExpr(*lines.columns, f"{_BEST_FLAG} AS contract_flag")
+    in_force = raw_contracts.where(_is_in_force()).select("contract_id", F.lit(True).alias("is_in_force")).distinct()
+    return lookup(lines, in_force, "contract_id").withColumn("contract_flag", _contract_flag()).drop("is_in_force")
 
 
 def flag_line_copies(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
@@ -97,31 +93,24 @@ def flag_line_copies(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
 
     The marts take `copies` as a weight, so a much repeated contract costs them nothing extra.
     """
-    by_flag = f"""stack(2,
-        {_BEST_FLAG}, coalesce(nullif(rows_in_force, 0), contract_rows, 1),
-        'expired', IF(rows_in_force > 0, contract_rows - rows_in_force, 0)
-    ) AS (contract_flag, copies)"""
-    matched = lookup(lines, contract_copies(raw_contracts), "contract_id")
-    return matched.selectExpr(*lines.columns, by_flag).where("copies > 0")
-
-
-def read_line_copies(spark: SparkSession, data_dir: str, through: str) -> DataFrame:
-    """Cleaned lines as the marts count them: flagged, and weighted by their contract's staged rows."""
-    return flag_line_copies(read_cleaned(spark, data_dir, LINES, through), read_raw(spark, data_dir, CONTRACTS))
+    by_status = raw_contracts.groupBy("contract_id", _is_in_force().alias("is_in_force")).count()
+    return (
+        lookup(lines, by_status, "contract_id")
+        .withColumns({"contract_flag": _contract_flag(), "copies": F.coalesce("count", F.lit(1))})
+        .drop("is_in_force", "count")
+    )
 
 
 def detail_table(entity: Entity, staged: StagedTables, rules: CleaningRules, load_time: datetime) -> DataFrame:
     """An entity's table in the cleaned layer: its cleaned records, their flags and the load time."""
     rows = cleaned(staged(entity), entity)
     if entity is LINES and rules.multiply_lines:
-        rows = flag_line_copies(rows, staged(CONTRACTS)).selectExpr(
-            *LINES.columns, "explode(array_repeat(contract_flag, CAST(copies AS INT))) AS contract_flag"
-        )
+        rows = repeat_rows(flag_line_copies(rows, staged(CONTRACTS)), "copies")
     elif entity is LINES:
         rows = flag_lines(rows, staged(CONTRACTS))
     elif entity is RECEIPTS:
-        rejected = "coalesce(qty_rejected, 0)" if rules.fill_defaults else "qty_rejected"
-        rows = rows.selectExpr("*", f"{rejected} > 0 AS is_rejected")
+        rejected = or_zero("qty_rejected") if rules.fill_defaults else F.col("qty_rejected")
+        rows = rows.withColumn("is_rejected", rejected > 0)
     elif entity is CONTRACTS and rules.fill_defaults:
         rows = rows.fillna({"agreed_lead_time_days": 0})
     return rows.withColumn("load_dttm", F.lit(load_time))
@@ -159,15 +148,14 @@ def attempt_cleaning(warehouse: Warehouse, run_no: int, rules: CleaningRules = S
     Each row says whether this run succeeded, how many rows the table now has, and which run built it.
     """
     try:
-        build_cleaned_layer(warehouse, rules, notes={"run_no": run_no})
+        build_cleaned_layer(warehouse, rules, notes={"built_by_run": run_no})
         succeeded = True
     except MalformedValueError as error:
         log.error("Cleaning run %d failed and the published tables stay as they were: %s", run_no, error)
         succeeded = False
-    counts = {name: table.rows for name, table in warehouse.dds.tables.items()}
-    built_by = warehouse.dds.notes.get("run_no")
+    layer = warehouse.dds
     return local_table(
         warehouse.spark,
-        [(run_no, entity.name, succeeded, counts.get(entity.name, 0), built_by) for entity in ENTITIES],
+        [(run_no, e.name, succeeded, layer.row_count(e.name), layer.notes.get("built_by_run")) for e in ENTITIES],
         "run_no int, table_name string, succeeded boolean, row_count bigint, built_by_run int",
     )

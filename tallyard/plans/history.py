@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyard.entities import DATE, SUPPLIERS
-from tallyard.functions.parsing import clean_text, parse
-from tallyard.functions.sql import all_present
+from tallyard.functions.parsing import parse
 from tallyard.operators.dedup import first_per_key, least_first
+from tallyard.plans.cleaning import typed
 
 TRACKED = ("supplier_name", "status", "payment_terms")
 
 
 def daily_supplier_records(raw_suppliers: DataFrame) -> DataFrame:
     """The tracked values of one record per supplier and day, which is given as `valid_from`."""
-    compared = SUPPLIERS.columns[: SUPPLIERS.columns.index(TRACKED[-1]) + 1]
-    dated = raw_suppliers.where(all_present("supplier_id", "updated_at")).selectExpr(
-        *compared, f"{parse('updated_at', DATE)} AS valid_from"
-    )
-    return first_per_key(dated, ["supplier_id", "valid_from"], least_first(compared)).selectExpr(
-        "supplier_id", "valid_from", *(f"{clean_text(column)} AS {column}" for column in TRACKED)
-    )
+    dated = raw_suppliers.dropna(subset=["supplier_id", "updated_at"]).withColumn("valid_from", parse("updated_at", DATE))
+    daily = first_per_key(dated, ["supplier_id", "valid_from"], least_first(SUPPLIERS.columns))
+    return typed(daily.select("supplier_id", "valid_from", *TRACKED), SUPPLIERS)
 
 
 def supplier_history(raw_suppliers: DataFrame) -> DataFrame:
@@ -29,17 +26,17 @@ def supplier_history(raw_suppliers: DataFrame) -> DataFrame:
     `valid_to` is exclusive and null for the current version. The windows run over one row per day,
     so a supplier's share of them is bounded by the calendar.
     """
-    tracked = f"struct({', '.join(TRACKED)})"
-    by_date = "OVER (PARTITION BY supplier_id ORDER BY valid_from)"
+    tracked = F.struct(*TRACKED)
+    by_date = Window.partitionBy("supplier_id").orderBy("valid_from")
     return (
         daily_supplier_records(raw_suppliers)
-        .selectExpr("*", f"{tracked} IS DISTINCT FROM lag({tracked}) {by_date} AS is_change")
-        .where("is_change")
-        .selectExpr(
+        .withColumn("previous", F.lag(tracked).over(by_date))
+        .where(~F.equal_null(tracked, "previous"))
+        .select(
             "supplier_id",
-            f"row_number() {by_date} AS version_no",
+            F.row_number().over(by_date).alias("version_no"),
             *TRACKED,
             "valid_from",
-            f"lead(valid_from) {by_date} AS valid_to",
+            F.lead("valid_from").over(by_date).alias("valid_to"),
         )
     )

@@ -2,25 +2,25 @@
 
 The cleaned lines are stored once. Merging an extract appends its lines to a table of amendments,
 and reading lays the newest amendment of each line over the stored one. A day's writes are thus as
-large as its extract, not as the history. `LineStore.compact` folds the amendments in.
+large as its extract, not as the history. The amendments are folded in once they have piled up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyard.entities import LINES
-from tallyard.functions.measures import money_total, percent
-from tallyard.functions.sql import array_of, exprs, labels_where, literal
+from tallyard.functions.columns import labels_where
+from tallyard.functions.measures import TOTAL_TYPE, money_total, or_zero, percent, sum_if
+from tallyard.functions.parsing import has_malformed_value
 from tallyard.operators.dedup import first_per_key, least_first
 from tallyard.plans.cleaning import flag_lines, typed
-from tallyard.quality.quarantine import has_malformed_value
-from tallyard.sources.concurrency import run_together
 from tallyard.sources.tables import LINE_UPDATES_SCHEMA
-from tallyard.sources.warehouse import Layer, Table
+from tallyard.storage.warehouse import Draft, Layer, Table
 
 BASE, AMENDMENTS, QUARANTINE = "po_lines", "po_line_amendments", "po_line_quarantine"
 OPENING_SHARE, DAILY_SHARE = "opening_contract_share", "daily_contract_share"
@@ -28,17 +28,19 @@ OPENING_SHARE, DAILY_SHARE = "opening_contract_share", "daily_contract_share"
 # A merge folds the amendments into the stored lines once there are this many per stored line.
 COMPACT_AT = 0.25
 
-_USABLE = f"po_line_id IS NOT NULL AND NOT {has_malformed_value(LINES)}"
+
+def _is_usable() -> Column:
+    return F.isnotnull("po_line_id") & ~has_malformed_value(LINES)
 
 
 def amendments(updates: DataFrame) -> DataFrame:
     """One cleaned row per line and extract, from the update rows that have a key and are well formed."""
-    keys = ["po_line_id", "extract_date"]
-    return typed(first_per_key(updates.where(_USABLE), keys, least_first(LINES.columns)), LINES)
+    usable = updates.where(_is_usable())
+    return typed(first_per_key(usable, ["po_line_id", "extract_date"], least_first(LINES.columns)), LINES)
 
 
-def newest(amended: DataFrame) -> DataFrame:
-    return first_per_key(amended, ["po_line_id"], ["extract_date DESC"])
+def _newest(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, ["po_line_id"], [F.desc("extract_date")])
 
 
 def change_log(lines: DataFrame, updates: DataFrame) -> DataFrame:
@@ -47,47 +49,51 @@ def change_log(lines: DataFrame, updates: DataFrame) -> DataFrame:
     Cleaned values are compared, so a resend in another spelling, or a change that a later extract
     takes back, is not reported.
     """
-    before = lines.selectExpr("po_line_id", f"struct({', '.join(LINES.columns)}) AS before")
-    changed = labels_where({column: f"{column} IS DISTINCT FROM before.{column}" for column in LINES.columns})
+    before = lines.select("po_line_id", F.struct(*LINES.columns).alias("before"))
+    changed = labels_where({column: ~F.equal_null(column, f"before.{column}") for column in LINES.columns})
+    is_update = F.isnotnull("before")
     return (
-        newest(amendments(updates))
+        _newest(amendments(updates))
         .join(before, "po_line_id", "left")
-        .selectExpr(
+        .where(~F.equal_null(F.struct(*LINES.columns), "before"))
+        .select(
             "po_line_id",
-            "IF(before IS NULL, 'insert', 'update') AS change_type",
-            f"IF(before IS NULL, NULL, array_join({changed}, ',')) AS changed_columns",
-            "CAST(coalesce(amount, 0) - coalesce(before.amount, 0) AS DECIMAL(28,2)) AS amount_delta",
-            "datediff(promised_delivery_date, before.promised_delivery_date) AS promise_shift_days",
+            F.when(is_update, "update").otherwise("insert").alias("change_type"),
+            F.when(is_update, F.array_join(changed, ",")).alias("changed_columns"),
+            (or_zero("amount") - or_zero("before.amount")).cast(TOTAL_TYPE).alias("amount_delta"),
+            F.datediff("promised_delivery_date", "before.promised_delivery_date").alias("promise_shift_days"),
         )
-        .where("changed_columns IS DISTINCT FROM ''")
     )
 
 
 class LineStore:
     """Cleaned order lines in a layer, each with the `extract_date` that last set it, if any did."""
 
+    columns: Sequence[str] = tuple(LINES.columns)
+
     def __init__(self, layer: Layer):
         self.layer = layer
 
     @property
     def merged_days(self) -> list[date]:
-        return [date.fromisoformat(day) for day in self.layer.notes["extracts"]]
+        return [date.fromisoformat(day) for day in self.layer.notes["merged_days"]]
 
     def initialize(self, lines: DataFrame) -> None:
         """Store the cleaned lines to start from, unless the layer already has them."""
         if BASE in self.layer.tables:
             return
-        base = self.layer.write(BASE, lines.selectExpr(*LINES.columns, "CAST(NULL AS DATE) AS extract_date"))
-        tables = {BASE: base, AMENDMENTS: Table(base.schema), QUARANTINE: Table(LINE_UPDATES_SCHEMA)}
-        self.layer.commit({**tables, **self._derive_opening(self.layer.scan(base))}, {"extracts": []})
+        with self.layer.draft({"merged_days": []}) as draft:
+            base = draft.replace(BASE, lines.select(*self.columns, F.lit(None).cast("date").alias("extract_date")))
+            draft.tables |= {AMENDMENTS: Table(draft.tables[BASE].schema), QUARANTINE: Table(LINE_UPDATES_SCHEMA)}
+            self._on_initialize(draft, base)
 
     def current(self) -> DataFrame:
         """One row per line: the stored one, unless a later extract has amended it."""
         base, amended = self.layer.read(BASE), self.layer.read(AMENDMENTS)
-        untouched = base.join(amended, "po_line_id", "anti").selectExpr(*base.columns)
+        untouched = base.join(amended, "po_line_id", "anti").select(*base.columns)
         # After a compaction, a stored line can be newer than an extract that arrives out of turn.
-        rivals = base.where("extract_date IS NOT NULL").join(amended, "po_line_id", "semi")
-        return untouched.union(newest(amended.unionByName(rivals)))
+        rivals = base.dropna(subset="extract_date").join(amended, "po_line_id", "semi")
+        return untouched.union(_newest(amended.unionByName(rivals)))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply, in one step, those extracts in `updates` whose day has not been merged before.
@@ -95,20 +101,19 @@ class LineStore:
         An extract must come whole. Its rows without a key or with a malformed value are quarantined.
         """
         merged = self.merged_days
-        days = sorted({row.extract_date for row in updates.select("extract_date").distinct().collect()} - set(merged))
+        days = sorted({day for (day,) in updates.select("extract_date").distinct().collect()} - set(merged))
         if not days:
             return
-        fresh = updates.where(f"extract_date IN ({', '.join(map(literal, days))})")
-        additions = {AMENDMENTS: amendments(fresh), QUARANTINE: fresh.where(f"NOT ({_USABLE})")}
-        written = run_together(
-            self.layer.spark, {name: partial(self.layer.write, name, rows) for name, rows in additions.items()}
-        )
-        written |= self._derive_additions(self.layer.scan(written[AMENDMENTS]), days)
-        self.layer.commit(
-            {name: self.layer.extended(name, table) for name, table in written.items()},
-            {"extracts": [day.isoformat() for day in sorted(merged + days)]},
-        )
-        if self.layer.tables[AMENDMENTS].rows > COMPACT_AT * self.layer.tables[BASE].rows:
+        fresh = updates.where(F.col("extract_date").isin(days))
+        with self.layer.draft({"merged_days": [day.isoformat() for day in sorted(merged + days)]}) as draft:
+            written = draft.append_all(
+                {
+                    AMENDMENTS: amendments(fresh).select(*self.columns, "extract_date"),
+                    QUARANTINE: fresh.where(~_is_usable()),
+                }
+            )
+            self._on_merge(draft, written[AMENDMENTS], days)
+        if self.layer.row_count(AMENDMENTS) > COMPACT_AT * self.layer.row_count(BASE):
             self.compact()
 
     def compact(self) -> None:
@@ -116,90 +121,86 @@ class LineStore:
         base = self.layer.write(BASE, self.current())
         self.layer.commit({BASE: base, AMENDMENTS: Table(base.schema)})
 
-    def _derive_opening(self, lines: DataFrame) -> dict[str, Table]:
-        """Further tables to commit together with the first lines."""
-        return {}
+    def _on_initialize(self, draft: Draft, lines: DataFrame) -> None:
+        """Lets a subclass publish further tables together with the first lines."""
 
-    def _derive_additions(self, amended: DataFrame, days: list[date]) -> dict[str, Table]:
-        """Further rows to append together with the amendments of `days`."""
-        return {}
+    def _on_merge(self, draft: Draft, amended: DataFrame, days: list[date]) -> None:
+        """Lets a subclass publish further rows together with the amendments of `days`."""
 
 
 class ContractShareStore(LineStore):
-    """A `LineStore` that also keeps the contract-share mart as it stood after each extract.
+    """The contract-share mart as it stood after each extract, and as much of each line as that needs.
 
     An amended line is taken out of its old flag's totals and put into its new flag's, so only the
-    amended lines are aggregated. Extracts must come in date order, as later days build on earlier ones.
+    amended lines are aggregated. Extracts must come in date order, as later days build on earlier
+    ones, and the contracts must stay those that the store was started with.
     """
 
+    columns = ("po_line_id", "contract_id", "amount")
+
     def __init__(self, layer: Layer, raw_contracts: DataFrame):
         super().__init__(layer)
         self.raw_contracts = raw_contracts
 
     def history(self) -> DataFrame:
         """Lines, spend and share of spend per `extract_date` and contract flag."""
+        day_total = F.sum("amount_total").over(Window.partitionBy("extract_date"))
         return (
             self.layer.read(DAILY_SHARE)
-            .selectExpr("*", "IF(valued_lines > 0, amount, NULL) AS amount_total")
-            .selectExpr("*", "sum(amount_total) OVER (PARTITION BY extract_date) AS day_total")
-            .selectExpr(
-                "extract_date",
-                "contract_flag",
-                "line_count",
-                "amount_total",
-                f"{percent('amount_total', 'day_total')} AS share_pct",
-            )
+            .withColumn("amount_total", F.when(F.col("valued_lines") > 0, F.col("amount")))
+            .withColumn("share_pct", percent("amount_total", day_total))
+            .drop("valued_lines", "amount")
         )
 
-    def _movements(self, signed_lines: DataFrame) -> DataFrame:
-        """Totals per day and flag of lines that count `weight` times. `valued_lines` tells 0 from no value."""
-        return (
-            flag_lines(signed_lines, self.raw_contracts)
-            .groupBy("extract_date", "contract_flag")
+    def _on_initialize(self, draft: Draft, lines: DataFrame) -> None:
+        draft.replace(OPENING_SHARE, self._totals(lines.withColumn("weight", F.lit(1))))
+        draft.tables[DAILY_SHARE] = Table(draft.tables[OPENING_SHARE].schema)
+
+    def _on_merge(self, draft: Draft, amended: DataFrame, days: list[date]) -> None:
+        entries = self._balance_before(days[0]).union(self._totals(self._movements(amended)))
+        since = F.coalesce("extract_date", F.lit(days[0]))
+        daily = (
+            entries.withColumn("day", F.explode(F.filter(F.lit(days), lambda day: day >= since)))
+            .groupBy(F.col("day").alias("extract_date"), "contract_flag")
             .agg(
-                *exprs(
-                    "sum(weight) AS line_count",
-                    "sum(IF(amount IS NULL, 0, weight)) AS valued_lines",
-                    f"{money_total('amount * weight')} AS amount",
-                )
+                F.sum("line_count").alias("line_count"),
+                F.sum("valued_lines").alias("valued_lines"),
+                money_total("amount").alias("amount"),
             )
         )
+        draft.append(DAILY_SHARE, daily.where("line_count > 0"))
 
-    def _derive_opening(self, lines: DataFrame) -> dict[str, Table]:
-        opening = self.layer.write(OPENING_SHARE, self._movements(lines.selectExpr("*", "1 AS weight")))
-        return {OPENING_SHARE: opening, DAILY_SHARE: Table(opening.schema)}
-
-    def _derive_additions(self, amended: DataFrame, days: list[date]) -> dict[str, Table]:
+    def _balance_before(self, day: date) -> DataFrame:
         last_day = max(self.merged_days, default=None)
         if last_day is None:
-            balance = self.layer.read(OPENING_SHARE)
-        elif last_day < days[0]:
-            balance = self.layer.read(DAILY_SHARE).where(f"extract_date = {literal(last_day)}")
-        else:
-            raise ValueError(f"the extract of {days[0]} comes after that of {last_day} was merged")
-
-        version = ("po_line_id", "extract_date", "struct(contract_id, amount) AS line")
-        replaced = self.current().join(amended, "po_line_id", "semi").selectExpr(*version, "false AS is_new")
-        signed_lines = (
-            replaced.union(amended.selectExpr(*version, "true"))
-            .selectExpr("*", "lag(line) OVER (PARTITION BY po_line_id ORDER BY extract_date) AS previous")
+            return self.layer.read(OPENING_SHARE)
+        if last_day > day:
+            raise ValueError(f"the extract of {day} comes after that of {last_day} was merged")
+        return self.layer.read(DAILY_SHARE).where(F.col("extract_date") == last_day)
+
+    def _movements(self, amended: DataFrame) -> DataFrame:
+        """Each amendment with `weight` 1, and on the same day the version that it replaces with -1."""
+        stored = self.layer.read(BASE).union(self.layer.read(AMENDMENTS)).join(amended, "po_line_id", "semi")
+        line = F.struct("contract_id", "amount")
+        previous = F.lag(line).over(Window.partitionBy("po_line_id").orderBy("extract_date"))
+        return (
+            amended.withColumn("is_new", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .withColumns({"line": line, "previous": previous})
             .where("is_new")
             .selectExpr("extract_date", "stack(2, line, 1, previous, -1) AS (line, weight)")
             .where("line IS NOT NULL")
             .select("extract_date", "line.*", "weight")
         )
-        days_affected = f"filter({array_of(days)}, day -> extract_date IS NULL OR day >= extract_date)"
-        daily = (
-            balance.union(self._movements(signed_lines))
-            .selectExpr(f"explode({days_affected}) AS extract_date", "* EXCEPT (extract_date)")
+
+    def _totals(self, weighted_lines: DataFrame) -> DataFrame:
+        """Totals per day and flag of lines that count `weight` times. `valued_lines` tells 0 from no value."""
+        return (
+            flag_lines(weighted_lines, self.raw_contracts)
             .groupBy("extract_date", "contract_flag")
             .agg(
-                *exprs(
-                    "sum(line_count) AS line_count",
-                    "sum(valued_lines) AS valued_lines",
-                    f"{money_total('amount')} AS amount",
-                )
+                F.sum("weight").alias("line_count"),
+                sum_if(F.isnotnull("amount"), "weight").alias("valued_lines"),
+                money_total(F.col("amount") * F.col("weight")).alias("amount"),
             )
-            .where("line_count > 0")
         )
-        return {DAILY_SHARE: self.layer.write(DAILY_SHARE, daily)}

@@ -1,4 +1,4 @@
-"""The warehouse's steps, each runnable on its own over a folder of raw Parquet tables.
+"""The warehouse's steps, each runnable on its own over the tables in `data_dir`.
 
 A job that stores tables puts them into the warehouse at `out_dir`, or into scratch space if none
 is given, and returns what it stored.
@@ -6,51 +6,37 @@ is given, and returns what it stored.
 
 from __future__ import annotations
 
-import logging
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACTS, DEPARTMENTS, ENTITIES, LINES, RECEIPTS, SUPPLIERS, Entity
-from tallyard.plans import history, incremental, marts
-from tallyard.plans.cleaning import (
-    RULES_WITH_DEFAULTS,
-    STANDARD_RULES,
-    CleaningRules,
-    publish_cleaned,
-    read_cleaned,
-    read_line_copies,
-)
-from tallyard.plans.refresh import MART_CONTROLS, measure_tables
-from tallyard.plans.staging import load_drops
+from tallyard.plans import controls, history, incremental, marts, staging
+from tallyard.plans.cleaning import RULES_WITH_DEFAULTS, STANDARD_RULES, CleaningRules, publish_cleaned
+from tallyard.plans.inputs import Inputs, open_inputs
 from tallyard.sources.csv_extracts import extract_path, read_csv, write_extracts
-from tallyard.sources.landed_files import write_records
-from tallyard.sources.scratch import scratch_path
-from tallyard.sources.tables import read_all_raw, read_landed_files, read_line_updates, read_raw
-from tallyard.sources.warehouse import Layer, Warehouse
-
-log = logging.getLogger(__name__)
+from tallyard.sources.tables import read_landed_files, read_line_updates
+from tallyard.storage.scratch import scratch_path
+from tallyard.storage.warehouse import Layer, Warehouse
 
 
 def load_landed_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each drop of landed CSV files into staging and report the outcome per entity."""
-    return load_drops(Layer.at(spark, out_dir, "stg"), read_landed_files(spark, data_dir))
+    return staging.load_drops(Layer.at(spark, out_dir, "stg"), read_landed_files(spark, data_dir))
 
 
 def scan_line_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read all landed order-line files into raw text columns, refusing and reporting broken ones."""
-    layer = Layer.at(spark, out_dir, "scanned")
-    table, refusal = write_records(layer, read_landed_files(spark, data_dir), LINES, "file_id")
-    if refusal:
-        log.warning("Refused %s", refusal)
-    layer.commit({LINES.name: table})
-    return layer.read(LINES.name)
+    files = read_landed_files(spark, data_dir).where(F.col("entity") == LINES.name)
+    with Layer.at(spark, out_dir, "scanned_line_files").draft() as draft:
+        written = draft.replace_all(staging.traced_tables(files, [LINES]))
+    staging.report_refused(written[staging.FILE_LOG])
+    return written[LINES.name].drop("drop_date")
 
 
 def export_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five raw tables as CSV extracts, and return the order lines as they read back."""
-    folder = out_dir or scratch_path(spark, "export")
-    write_extracts(spark, read_all_raw(spark, data_dir), folder)
+    tables, folder = open_inputs(spark, data_dir), out_dir or scratch_path(spark, "export")
+    write_extracts(spark, {entity: tables.raw(entity) for entity in ENTITIES}, folder)
     return read_csv(spark, extract_path(folder, LINES), LINES)
 
 
@@ -58,7 +44,7 @@ def _clean_one(
     spark: SparkSession, data_dir: str, out_dir: str | None, entity: Entity, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     layer = Layer.at(spark, out_dir, "dds")
-    publish_cleaned(layer, partial(read_raw, spark, data_dir), [entity], rules)
+    publish_cleaned(layer, open_inputs(spark, data_dir).raw, [entity], rules)
     return layer.read(entity.name)
 
 
@@ -95,116 +81,105 @@ def clean_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def clean_all_with_defaults(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the cleaned layer with one row per line and defaults filled in, and count what that marks."""
     warehouse = Warehouse(spark, out_dir)
-    publish_cleaned(warehouse.dds, partial(read_raw, spark, data_dir), ENTITIES, RULES_WITH_DEFAULTS)
-    marks = {
-        CONTRACTS.name: "int(agreed_lead_time_days = 0)",
-        LINES.name: "int(contract_flag = 'in_contract')",
-        RECEIPTS.name: "int(NOT is_rejected)",
-    }
-    marked = f"IF(table_name IN {tuple(marks)}, coalesce(CAST(control_total AS BIGINT), 0), NULL) AS marked_count"
-    return measure_tables(warehouse, {"dds": marks}).selectExpr("table_name", "row_count", marked)
+    publish_cleaned(warehouse.dds, open_inputs(spark, data_dir).raw, ENTITIES, RULES_WITH_DEFAULTS)
+    return controls.marked_rows(warehouse)
 
 
 def build_all_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the cleaned tables, publish all six marts from them, and report totals that must agree."""
     warehouse = Warehouse(spark, out_dir)
-    sources = [SUPPLIERS, DEPARTMENTS, LINES, RECEIPTS]
-    publish_cleaned(warehouse.dds, partial(read_raw, spark, data_dir), sources)
+    publish_cleaned(warehouse.dds, open_inputs(spark, data_dir).raw, [SUPPLIERS, DEPARTMENTS, LINES, RECEIPTS])
     marts.build_marts(warehouse)
-    return measure_tables(warehouse, MART_CONTROLS).select("table_name", "row_count", "control_total")
+    return controls.mart_totals(warehouse)
 
 
-def _with_supplier_name(figures: DataFrame, data_dir: str) -> DataFrame:
-    return marts.with_name(figures, read_cleaned(figures.sparkSession, data_dir, SUPPLIERS, "supplier_name"))
+def _replace_mart(mart: marts.Mart, rows: DataFrame, out_dir: str | None) -> DataFrame:
+    layer = Layer.at(rows.sparkSession, out_dir, "dm")
+    layer.store(mart.name, rows)
+    return mart.read(layer)
 
 
-def _replace_mart(name: str, mart: DataFrame, out_dir: str | None) -> DataFrame:
-    layer = Layer.at(mart.sparkSession, out_dir, "dm")
-    layer.publish(replace={name: mart})
-    return marts.read_mart(layer, name)
+def _with_supplier_name(figures: DataFrame, tables: Inputs) -> DataFrame:
+    return marts.with_name(figures, tables.cleaned(SUPPLIERS, through="supplier_name"))
 
 
 def supplier_delay_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Which suppliers miss promised dates most often, and by how many days."""
+    """Show which suppliers miss promised dates most often, and by how many days."""
+    tables = open_inputs(spark, data_dir)
     figures = marts.supplier_delay(
-        read_line_copies(spark, data_dir, "promised_delivery_date"),
-        read_cleaned(spark, data_dir, RECEIPTS, "receipt_date"),
+        tables.line_copies(through="promised_delivery_date"), tables.cleaned(RECEIPTS, through="receipt_date")
     )
-    return _replace_mart(marts.DELAY, _with_supplier_name(figures, data_dir), out_dir)
+    return _replace_mart(marts.DELAY, _with_supplier_name(figures, tables), out_dir)
 
 
 def supplier_rejects_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Which suppliers have the largest share of their goods rejected."""
+    """Show which suppliers have the largest share of their goods rejected."""
+    tables = open_inputs(spark, data_dir)
     quantities = marts.supplied_quantities(
-        read_line_copies(spark, data_dir, "contract_id"), read_cleaned(spark, data_dir, RECEIPTS, "qty_rejected")
+        tables.line_copies(through="contract_id"), tables.cleaned(RECEIPTS, through="qty_rejected")
     )
-    return _replace_mart(marts.REJECTS, _with_supplier_name(marts.supplier_rejects(quantities), data_dir), out_dir)
+    return _replace_mart(marts.REJECTS, _with_supplier_name(marts.supplier_rejects(quantities), tables), out_dir)
 
 
 def reject_reasons_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """How each supplier's rejected quantity divides among the reasons."""
-    quantities = marts.supplied_quantities(
-        read_line_copies(spark, data_dir, "contract_id"), read_cleaned(spark, data_dir, RECEIPTS), "reject_reason"
-    )
-    figures = marts.supplier_reject_reasons(quantities)
-    return _replace_mart(marts.REJECT_REASONS, _with_supplier_name(figures, data_dir), out_dir)
+    """Show how each supplier's rejected quantity divides among the reasons."""
+    tables = open_inputs(spark, data_dir)
+    lines, receipts = tables.line_copies(through="contract_id"), tables.cleaned(RECEIPTS)
+    figures = marts.supplier_reject_reasons(marts.supplied_quantities(lines, receipts, by_reason=True))
+    return _replace_mart(marts.REJECT_REASONS, _with_supplier_name(figures, tables), out_dir)
 
 
 def contract_share_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """How all spend divides among in-force, expired and missing contracts."""
-    figures = marts.contract_share(read_line_copies(spark, data_dir, "amount"))
+    """Show how all spend divides among in-force, expired and missing contracts."""
+    figures = marts.contract_share(open_inputs(spark, data_dir).line_copies(through="amount"))
     return _replace_mart(marts.CONTRACT_SHARE, figures, out_dir)
 
 
 def no_contract_suppliers_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Which suppliers are bought from without a contract, and for what share of their spend."""
-    figures = marts.no_contract_spend(read_line_copies(spark, data_dir, "amount"), "supplier_id")
-    return _replace_mart(marts.NO_CONTRACT_SUPPLIERS, _with_supplier_name(figures, data_dir), out_dir)
+    """Show which suppliers are bought from without a contract, and for what share of their spend."""
+    tables = open_inputs(spark, data_dir)
+    figures = marts.no_contract_spend(tables.line_copies(through="amount"), "supplier_id")
+    return _replace_mart(marts.NO_CONTRACT_SUPPLIERS, _with_supplier_name(figures, tables), out_dir)
 
 
 def no_contract_departments_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Which departments buy without a contract, and for what share of their spend."""
-    figures = marts.no_contract_spend(read_line_copies(spark, data_dir, "amount"), "dept_id")
-    named = marts.with_name(figures, read_cleaned(spark, data_dir, DEPARTMENTS, "dept_name"))
+    """Show which departments buy without a contract, and for what share of their spend."""
+    tables = open_inputs(spark, data_dir)
+    figures = marts.no_contract_spend(tables.line_copies(through="amount"), "dept_id")
+    named = marts.with_name(figures, tables.cleaned(DEPARTMENTS, through="dept_name"))
     return _replace_mart(marts.NO_CONTRACT_DEPARTMENTS, named, out_dir)
 
 
 def worst_supplier_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each supplier stands, worst first, on delays, rejects and off-contract spend."""
-    lines = read_line_copies(spark, data_dir, "promised_delivery_date")
-    receipts = read_cleaned(spark, data_dir, RECEIPTS, "qty_rejected")
-    return marts.worst_first_positions(
-        {
-            marts.DELAY: marts.supplier_delay(lines, receipts),
-            marts.REJECTS: marts.supplier_rejects(marts.supplied_quantities(lines, receipts)),
-            marts.NO_CONTRACT_SUPPLIERS: marts.no_contract_spend(lines, "supplier_id"),
-        }
-    )
+    """Give each supplier its place, worst first, on delays, rejects and off-contract spend."""
+    tables = open_inputs(spark, data_dir)
+    lines = tables.line_copies(through="promised_delivery_date")
+    return marts.supplier_positions(lines, tables.cleaned(RECEIPTS, through="qty_rejected"))
 
 
 def upsert_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the daily extracts that are new to the stored order lines, and return all lines."""
     store = incremental.LineStore(Layer.at(spark, out_dir, "current_lines"))
-    store.initialize(read_cleaned(spark, data_dir, LINES))
+    store.initialize(open_inputs(spark, data_dir).cleaned(LINES))
     store.merge(read_line_updates(spark, data_dir))
     return store.current()
 
 
 def line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which order lines the daily extracts add or change, and how amounts and promises move."""
-    return incremental.change_log(read_cleaned(spark, data_dir, LINES), read_line_updates(spark, data_dir))
+    """Report which order lines the daily extracts add or change, and how amounts and promises move."""
+    return incremental.change_log(open_inputs(spark, data_dir).cleaned(LINES), read_line_updates(spark, data_dir))
 
 
 def daily_contract_share(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Carry the contract-share mart forward through the daily extracts, from their lines alone."""
-    layer = Layer.at(spark, out_dir, "current_contract_share")
-    store = incremental.ContractShareStore(layer, read_raw(spark, data_dir, CONTRACTS))
-    store.initialize(read_cleaned(spark, data_dir, LINES))
+    tables = open_inputs(spark, data_dir)
+    store = incremental.ContractShareStore(Layer.at(spark, out_dir, "current_contract_share"), tables.raw(CONTRACTS))
+    store.initialize(tables.cleaned(LINES, through="amount"))
     store.merge(read_line_updates(spark, data_dir))
     return store.history()
 
 
 def supplier_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the periods in which each supplier's name, status and payment terms held."""
-    versions = history.supplier_history(read_raw(spark, data_dir, SUPPLIERS))
+    versions = history.supplier_history(open_inputs(spark, data_dir).raw(SUPPLIERS))
     return Layer.at(spark, out_dir, "history").store("supplier_history", versions)

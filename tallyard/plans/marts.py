@@ -1,77 +1,94 @@
 """The six marts: who delivers late, whose goods are rejected and why, and who buys off contract.
 
-`lines` are rows of the cleaned layer with their `contract_flag`. Where they have a `copies` column,
-each stands for that many equal rows. Receipts are reduced before they meet the lines and names are
-added after the last aggregation, so no join sees a hot line or a hot supplier.
+`lines` are cleaned order lines. Where they have a `copies` column, each stands for that many equal
+rows. Receipts are reduced before they meet the lines and names are added after the last
+aggregation, so no join sees a hot line or a hot supplier.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.entities import DEPARTMENTS, LINES, REASON_NOT_GIVEN, RECEIPTS, SUPPLIERS
-from tallyard.functions.measures import days_late, mean, money_total, percent
-from tallyard.functions.sql import exprs
-from tallyard.operators.running import with_sums_before
-from tallyard.sources.scratch import materialize
-from tallyard.sources.warehouse import Layer, Warehouse
-
-DELAY = "dm_q1_supplier_delay"
-REJECTS = "dm_q2_supplier_rejects"
-REJECT_REASONS = "dm_q2_supplier_reject_reasons"
-CONTRACT_SHARE = "dm_q3_contract_share"
-NO_CONTRACT_SUPPLIERS = "dm_q3_no_contract_suppliers"
-NO_CONTRACT_DEPARTMENTS = "dm_q3_no_contract_depts"
-
-# For each mart: the measures that put the worst rows first, and the key that settles ties.
-ORDER = {
-    DELAY: (("delayed_share_pct", "avg_delay_days"), ("supplier_id",)),
-    REJECTS: (("reject_share_pct", "qty_received_total"), ("supplier_id",)),
-    REJECT_REASONS: (("qty_rejected_total",), ("supplier_id", "reject_reason")),
-    CONTRACT_SHARE: ((), ("contract_flag",)),
-    NO_CONTRACT_SUPPLIERS: (("no_contract_share_pct", "amount_no_contract"), ("supplier_id",)),
-    NO_CONTRACT_DEPARTMENTS: (("no_contract_share_pct", "amount_no_contract"), ("dept_id",)),
-}
+from tallyard.functions.measures import days_late, mean, money_total, percent, sum_if
+from tallyard.operators.joins import lookup
+from tallyard.operators.running import SplitWindow
+from tallyard.plans.cleaning import NO_CONTRACT
+from tallyard.storage.concurrency import run_together
+from tallyard.storage.scratch import materialize
+from tallyard.storage.warehouse import Layer, Warehouse
+
+
+def _worst_first(measures: Sequence[str], key: Sequence[str]) -> list[Column]:
+    """Highest first, an unknown measure counting as the worst of all. The key settles ties."""
+    return [*map(F.desc_nulls_first, measures), *map(F.asc_nulls_last, key)]
+
+
+@dataclass(frozen=True)
+class Mart:
+    """A mart's table name, its key, and the measures whose highest values are the worst."""
+
+    name: str
+    key: tuple[str, ...]
+    worst_by: tuple[str, ...] = ()
+
+    def read(self, layer: Layer) -> DataFrame:
+        """The stored mart in its order. Parquet folders keep no order, so it is applied on reading."""
+        return layer.read(self.name).orderBy(*_worst_first(self.worst_by, self.key))
+
+
+DELAY = Mart("dm_q1_supplier_delay", ("supplier_id",), ("delayed_share_pct", "avg_delay_days"))
+REJECTS = Mart("dm_q2_supplier_rejects", ("supplier_id",), ("reject_share_pct", "qty_received_total"))
+REJECT_REASONS = Mart("dm_q2_supplier_reject_reasons", ("supplier_id", "reject_reason"), ("qty_rejected_total",))
+CONTRACT_SHARE = Mart("dm_q3_contract_share", ("contract_flag",))
+_OFF_CONTRACT_MEASURES = ("no_contract_share_pct", "amount_no_contract")
+NO_CONTRACT_SUPPLIERS = Mart("dm_q3_no_contract_suppliers", ("supplier_id",), _OFF_CONTRACT_MEASURES)
+NO_CONTRACT_DEPARTMENTS = Mart("dm_q3_no_contract_depts", ("dept_id",), _OFF_CONTRACT_MEASURES)
+MARTS = (DELAY, REJECTS, REJECT_REASONS, CONTRACT_SHARE, NO_CONTRACT_SUPPLIERS, NO_CONTRACT_DEPARTMENTS)
 
 _NAME_OF = {"supplier_id": "supplier_name", "dept_id": "dept_name"}
 
 
-def _weighted(lines: DataFrame) -> DataFrame:
-    return lines if "copies" in lines.columns else lines.selectExpr("*", "1L AS copies")
+def _copies(lines: DataFrame) -> Column:
+    return F.col("copies") if "copies" in lines.columns else F.lit(1)
+
+
+def _weighted(measure: str, lines: DataFrame) -> Column:
+    return F.col(measure) * F.col("copies") if "copies" in lines.columns else F.col(measure)
 
 
 def with_name(figures: DataFrame, directory: DataFrame) -> DataFrame:
     """Put the supplier's or department's name after its id, the first column. Unknown ids stay."""
     key, *measures = figures.columns
-    return figures.join(directory.select(key, _NAME_OF[key]), key, "left").selectExpr(key, _NAME_OF[key], *measures)
+    return lookup(figures, directory.select(key, _NAME_OF[key]), key).select(key, _NAME_OF[key], *measures)
 
 
 def last_receipts(receipts: DataFrame) -> DataFrame:
     """Each line that has a receipt, with the date of the latest."""
-    return receipts.groupBy("po_line_id").agg(F.expr("max(receipt_date) AS last_receipt_date"))
+    return receipts.groupBy("po_line_id").agg(F.max("receipt_date").alias("last_receipt_date"))
 
 
 def delay_figures(delays: DataFrame) -> DataFrame:
-    """Summarise rows of `supplier_id`, `delay_days` and `copies` per supplier."""
+    """Summarise lines that have a `delay_days` per supplier."""
     return (
         delays.groupBy("supplier_id")
         .agg(
-            *exprs(
-                "sum(copies) AS lines_total",
-                "sum(IF(delay_days > 0, copies, 0)) AS lines_delayed",
-                "sum(delay_days * copies) AS days_total",
-                "max(delay_days) AS max_delay_days",
-            )
+            F.sum(_copies(delays)).alias("lines_total"),
+            sum_if(F.col("delay_days") > 0, _copies(delays)).alias("lines_delayed"),
+            F.sum(_weighted("delay_days", delays)).alias("days_total"),
+            F.max("delay_days").alias("max_delay_days"),
         )
-        .selectExpr(
+        .select(
             "supplier_id",
             "lines_total",
             "lines_delayed",
-            f"{percent('lines_delayed', 'lines_total')} AS delayed_share_pct",
-            f"{mean('days_total', 'lines_total')} AS avg_delay_days",
+            percent("lines_delayed", "lines_total").alias("delayed_share_pct"),
+            mean("days_total", "lines_total").alias("avg_delay_days"),
             "max_delay_days",
         )
     )
@@ -82,63 +99,58 @@ def supplier_delay(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
     Lines without a receipt are left out, and lines on time count towards the mean.
     """
-    delivered = _weighted(lines).join(last_receipts(receipts), "po_line_id")
-    delay = days_late("last_receipt_date", "promised_delivery_date")
-    return delay_figures(delivered.selectExpr("supplier_id", "copies", f"{delay} AS delay_days"))
+    delivered = lines.join(last_receipts(receipts), "po_line_id")
+    return delay_figures(delivered.withColumn("delay_days", days_late("last_receipt_date", "promised_delivery_date")))
 
 
-def supplied_quantities(lines: DataFrame, receipts: DataFrame, *by: str) -> DataFrame:
-    """Quantities received and rejected per line and the receipt columns `by`, with the line's supplier."""
-    per_line = receipts.groupBy("po_line_id", *by).agg(
-        *exprs("sum(qty_received) AS received", "sum(qty_rejected) AS rejected")
-    )
+def supplied_quantities(lines: DataFrame, receipts: DataFrame, *, by_reason: bool = False) -> DataFrame:
+    """`qty_received` and `qty_rejected` per supplier, and per `reject_reason` if asked, across units of measure."""
+    reason = ["reject_reason"] if by_reason else []
+    quantities = ("qty_received", "qty_rejected")
+    per_line = receipts.groupBy("po_line_id", *reason).agg(*(F.sum(name).alias(name) for name in quantities))
+    # Reasons are free text, so a line can still have any number of them.
+    supplied = lookup(per_line, lines, "po_line_id", "inner") if by_reason else lines.join(per_line, "po_line_id")
     return (
-        _weighted(lines)
-        .join(per_line, "po_line_id")
-        .selectExpr("supplier_id", *by, "received * copies AS qty_received", "rejected * copies AS qty_rejected")
+        supplied.fillna(REASON_NOT_GIVEN, reason)
+        .groupBy("supplier_id", *reason)
+        .agg(*(F.sum(_weighted(name, lines)).alias(name) for name in quantities))
     )
 
 
 def supplier_rejects(quantities: DataFrame) -> DataFrame:
-    """Each supplier's rejected share of the `supplied_quantities`, summed across units of measure."""
+    """Each supplier's rejected share of its `supplied_quantities`."""
     return (
         quantities.groupBy("supplier_id")
-        .agg(*exprs("sum(qty_received) AS qty_received_total", "sum(qty_rejected) AS qty_rejected_total"))
-        .selectExpr("*", f"{percent('qty_rejected_total', 'qty_received_total')} AS reject_share_pct")
+        .agg(F.sum("qty_received").alias("qty_received_total"), F.sum("qty_rejected").alias("qty_rejected_total"))
+        .withColumn("reject_share_pct", percent("qty_rejected_total", "qty_received_total"))
     )
 
 
-def supplier_reject_reasons(quantities: DataFrame) -> DataFrame:
+def supplier_reject_reasons(quantities_by_reason: DataFrame) -> DataFrame:
     """Rejected quantity per supplier and reason. Receipts without a reason share one label."""
-    reason = F.expr(f"coalesce(reject_reason, '{REASON_NOT_GIVEN}') AS reject_reason")
-    return quantities.groupBy("supplier_id", reason).agg(F.expr("sum(qty_rejected) AS qty_rejected_total"))
+    return quantities_by_reason.select("supplier_id", "reject_reason", F.col("qty_rejected").alias("qty_rejected_total"))
 
 
 def contract_share(lines: DataFrame) -> DataFrame:
-    """Spend per contract flag and its share of all spend. The window sees three rows at most."""
+    """Spend per `contract_flag` and its share of all spend. The window sees three rows at most."""
     return (
-        _weighted(lines)
-        .groupBy("contract_flag")
-        .agg(F.expr(f"{money_total('amount * copies')} AS amount_total"))
-        .selectExpr("*", "sum(amount_total) OVER () AS grand_total")
-        .selectExpr("contract_flag", "amount_total", f"{percent('amount_total', 'grand_total')} AS share_pct")
+        lines.groupBy("contract_flag")
+        .agg(money_total(_weighted("amount", lines)).alias("amount_total"))
+        .withColumn("share_pct", percent("amount_total", F.sum("amount_total").over(Window.partitionBy())))
     )
 
 
 def no_contract_spend(lines: DataFrame, key: str) -> DataFrame:
     """Those values of `key` that have spend without any contract, and its share of their spend."""
-    off_contract = "IF(contract_flag = 'no_contract', amount * copies, NULL)"
+    spend = _weighted("amount", lines)
     return (
-        _weighted(lines)
-        .groupBy(key)
+        lines.groupBy(key)
         .agg(
-            *exprs(
-                f"{money_total(off_contract)} AS amount_no_contract",
-                f"{money_total('amount * copies')} AS amount_total",
-            )
+            money_total(F.when(F.col("contract_flag") == NO_CONTRACT, spend)).alias("amount_no_contract"),
+            money_total(spend).alias("amount_total"),
         )
         .where("amount_no_contract > 0")
-        .selectExpr("*", f"{percent('amount_no_contract', 'amount_total')} AS no_contract_share_pct")
+        .withColumn("no_contract_share_pct", percent("amount_no_contract", "amount_total"))
     )
 
 
@@ -147,42 +159,48 @@ def build_marts(warehouse: Warehouse, notes: Mapping | None = None) -> None:
     lines, receipts, suppliers, departments = (
         warehouse.dds.read(entity.name) for entity in (LINES, RECEIPTS, SUPPLIERS, DEPARTMENTS)
     )
-    # Both reject marts come from this one join of the two large tables.
-    quantities = materialize(
-        supplied_quantities(lines, receipts, "reject_reason")
-        .groupBy("supplier_id", "reject_reason")
-        .agg(*exprs("sum(qty_received) AS qty_received", "sum(qty_rejected) AS qty_rejected"))
-    )
-    marts = {
-        DELAY: with_name(supplier_delay(lines, receipts), suppliers),
-        REJECTS: with_name(supplier_rejects(quantities), suppliers),
-        REJECT_REASONS: with_name(supplier_reject_reasons(quantities), suppliers),
-        CONTRACT_SHARE: contract_share(lines),
-        NO_CONTRACT_SUPPLIERS: with_name(no_contract_spend(lines, "supplier_id"), suppliers),
-        NO_CONTRACT_DEPARTMENTS: with_name(no_contract_spend(lines, "dept_id"), departments),
-    }
-    warehouse.dm.publish(replace=marts, notes=notes)
-
-
-def _worst_first(measures: tuple[str, ...], key: tuple[str, ...]) -> list[Column]:
-    return [*map(F.desc_nulls_first, measures), *map(F.asc_nulls_last, key)]
-
 
-def read_mart(layer: Layer, name: str) -> DataFrame:
-    """A stored mart in its order. Parquet folders keep no order, so it is applied on reading."""
-    return layer.read(name).orderBy(*_worst_first(*ORDER[name]))
+    def reject_marts() -> dict[str, DataFrame]:
+        # Both come from this one join of the two large tables.
+        quantities = materialize(supplied_quantities(lines, receipts, by_reason=True))
+        return {
+            REJECTS.name: with_name(supplier_rejects(quantities), suppliers),
+            REJECT_REASONS.name: with_name(supplier_reject_reasons(quantities), suppliers),
+        }
+
+    def other_marts() -> dict[str, DataFrame]:
+        return {
+            DELAY.name: with_name(supplier_delay(lines, receipts), suppliers),
+            CONTRACT_SHARE.name: contract_share(lines),
+            NO_CONTRACT_SUPPLIERS.name: with_name(no_contract_spend(lines, "supplier_id"), suppliers),
+            NO_CONTRACT_DEPARTMENTS.name: with_name(no_contract_spend(lines, "dept_id"), departments),
+        }
+
+    with warehouse.dm.draft(notes) as draft:
+        run_together(
+            warehouse.spark,
+            {"rejects": lambda: draft.replace_all(reject_marts()), "others": lambda: draft.replace_all(other_marts())},
+        )
 
 
-def worst_first_positions(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """Each supplier's place, from 1, in each of the given marts that have one row per supplier."""
-    ranked = None
-    for name, mart in marts.items():
-        share, volume = ORDER[name][0]
-        rows = mart.selectExpr(
-            f"'{name}' AS mart", "supplier_id", f"{share} AS share", f"CAST({volume} AS DECIMAL(28,2)) AS volume"
-        )
-        ranked = rows if ranked is None else ranked.union(rows)
-    order = _worst_first(("share", "volume"), ("supplier_id",))
-    return with_sums_before(ranked, {"ahead": "1"}, order, by=["mart"]).selectExpr(
-        "mart", "supplier_id", "ahead + 1 AS position"
+def supplier_positions(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Each supplier's place, from 1, in the delay, reject and off-contract marts."""
+    line_columns = ("po_line_id", "supplier_id", "amount", "promised_delivery_date", "contract_flag", "copies")
+    per_line = receipts.groupBy("po_line_id").agg(
+        F.max("receipt_date").alias("receipt_date"),
+        F.sum("qty_received").alias("qty_received"),
+        F.sum("qty_rejected").alias("qty_rejected"),
     )
+    # The three marts share one cleaning of each large table.
+    shared = {"lines": partial(materialize, lines.select(*line_columns)), "receipts": partial(materialize, per_line)}
+    lines, receipts = run_together(lines.sparkSession, shared).values()
+    figures = {
+        DELAY: supplier_delay(lines, receipts),
+        REJECTS: supplier_rejects(supplied_quantities(lines, receipts)),
+        NO_CONTRACT_SUPPLIERS: no_contract_spend(lines, "supplier_id"),
+    }
+    standings = [rows.select(F.lit(mart.name), "supplier_id", *mart.worst_by) for mart, rows in figures.items()]
+    ranking = SplitWindow(by=["mart"], order=_worst_first(("share", "volume"), ("supplier_id",)))
+    blocks = ranking.cut(reduce(DataFrame.union, standings).toDF("mart", "supplier_id", "share", "volume"))
+    ranked = ranking.sum_before(blocks, ahead=F.lit(1))
+    return ranked.select("mart", "supplier_id", (F.col("ahead") + 1).alias("position"))

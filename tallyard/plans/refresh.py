@@ -6,48 +6,17 @@ the run that built it. A stopped run can therefore be resumed from the warehouse
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
-
-from tallyard.entities import LINES, RECEIPTS
-from tallyard.functions.measures import money_total
-from tallyard.functions.sql import exprs
-from tallyard.plans import marts
 from tallyard.plans.cleaning import STANDARD_RULES, CleaningRules, build_cleaned_layer
+from tallyard.plans.marts import build_marts
 from tallyard.plans.staging import load_folder
-from tallyard.sources.tables import local_table
-from tallyard.sources.warehouse import Layer, Warehouse
-
-# The column that is summed to check each table after a refresh.
-REFRESH_CONTROLS = {
-    "stg": {},
-    "dds": {LINES.name: "amount", RECEIPTS.name: "qty_received"},
-    "dm": {
-        marts.DELAY: "lines_delayed",
-        marts.REJECTS: "qty_rejected_total",
-        marts.REJECT_REASONS: "qty_rejected_total",
-        marts.CONTRACT_SHARE: "amount_total",
-        marts.NO_CONTRACT_SUPPLIERS: "amount_total",
-        marts.NO_CONTRACT_DEPARTMENTS: "amount_total",
-    },
-}
-
-# The columns that show whether the marts agree with each other and with the cleaned layer.
-MART_CONTROLS = {
-    "dm": {
-        **REFRESH_CONTROLS["dm"],
-        marts.DELAY: "lines_total",
-        marts.NO_CONTRACT_SUPPLIERS: "amount_no_contract",
-        marts.NO_CONTRACT_DEPARTMENTS: "amount_no_contract",
-    }
-}
+from tallyard.storage.warehouse import Layer, Warehouse
 
-
-def _run_log(warehouse: Warehouse) -> Layer:
-    return Layer.at(warehouse.spark, warehouse.root, "runs")
+log = logging.getLogger(__name__)
 
 
 def refresh(
@@ -67,9 +36,8 @@ def refresh(
         raise ValueError(f"stop_after must be one of {', '.join(warehouse.layers)}")
     run_log = _run_log(warehouse)
     source = {"folder": str(folder), "delimiter": delimiter, "encoding": encoding}
-    run = {"run": run_log.notes.get("run", 0) + 1, "attempt": 1, "source": source, "rules": asdict(rules)}
-    run_log.commit({}, run)
-    _finish_steps(warehouse, run, stop_after)
+    run_log.commit({}, {"run": run_log.notes.get("run", 0) + 1, "attempt": 1, "source": source, "rules": asdict(rules)})
+    _finish_steps(warehouse, run_log.notes, stop_after)
 
 
 def resume(warehouse: Warehouse) -> None:
@@ -81,39 +49,19 @@ def resume(warehouse: Warehouse) -> None:
     _finish_steps(warehouse, run_log.notes, "dm")
 
 
+def _run_log(warehouse: Warehouse) -> Layer:
+    return Layer.at(warehouse.spark, warehouse.root, "runs")
+
+
 def _finish_steps(warehouse: Warehouse, run: Mapping, stop_after: str) -> None:
     steps = {
         "stg": partial(load_folder, warehouse.stg, **run["source"]),
         "dds": partial(build_cleaned_layer, warehouse, CleaningRules(**run["rules"])),
-        "dm": partial(marts.build_marts, warehouse),
+        "dm": partial(build_marts, warehouse),
     }
     for layer, step in steps.items():
         if warehouse.layers[layer].notes.get("run") != run["run"]:
             step(notes={"run": run["run"], "attempt": run["attempt"]})
+            log.info("Run %d, attempt %d, published %s", run["run"], run["attempt"], layer)
         if layer == stop_after:
             break
-
-
-def measure_tables(warehouse: Warehouse, controls: Mapping[str, Mapping[str, str]] = REFRESH_CONTROLS) -> DataFrame:
-    """Read back every table of the layers named in `controls`.
-
-    Gives its `row_count`, the `control_total` of its control column if it has one, and the
-    `attempt` of the refresh that wrote it.
-    """
-    layers = {name: warehouse.layers[name] for name in controls}
-    stored = [(name, table) for name, layer in layers.items() for table in layer.tables]
-    # One row per table up front keeps empty tables in the report.
-    headings = local_table(
-        warehouse.spark,
-        [(name, table, 0, None, layers[name].notes.get("attempt")) for name, table in stored],
-        "layer string, table_name string, counted int, control decimal(28,2), attempt int",
-    )
-    contents = [
-        layers[name].read(table).selectExpr(f"'{name}'", f"'{table}'", "1", controls[name].get(table, "NULL"), "NULL")
-        for name, table in stored
-    ]
-    return (
-        reduce(DataFrame.union, contents, headings)
-        .groupBy("layer", "table_name")
-        .agg(*exprs("sum(counted) AS row_count", f"{money_total('control')} AS control_total", "max(attempt) AS attempt"))
-    )

@@ -2,68 +2,82 @@
 
 A load takes the entities in order. An extract replaces its table's rows (`loaded`). A missing one
 leaves them alone (`skipped`). A broken one leaves its table empty (`failed`) and stops the load, so
-that the later tables keep their rows (`not_run`).
+that the later tables keep their rows (`not_run`). Extracts are written side by side; it is their
+publication that follows this order.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyard.entities import ENTITIES, Entity
 from tallyard.errors import BrokenFileError
-from tallyard.functions.sql import literal
-from tallyard.sources.concurrency import run_together
 from tallyard.sources.csv_extracts import extract_path, read_csv
-from tallyard.sources.landed_files import write_records
-from tallyard.sources.tables import local_table
-from tallyard.sources.warehouse import Layer, Table
+from tallyard.sources.landed_files import inspect_files, is_sound, read_records
+from tallyard.sources.tables import LANDED_FILES_SCHEMA
+from tallyard.storage.concurrency import run_together
+from tallyard.storage.scratch import local_table
+from tallyard.storage.warehouse import Layer, Table
 
 log = logging.getLogger(__name__)
 
-# What reading an extract gave: its written rows, the reason it is broken, or None if there is none.
-Extract = Table | BrokenFileError | None
+LOADED, SKIPPED, FAILED, NOT_RUN = "loaded", "skipped", "failed", "not_run"
 
-
-@dataclass(frozen=True)
-class LoadResult:
-    outcomes: dict[str, str]
-    error: BrokenFileError | None
+# Staging that remembers where its rows came from: every file seen, and the records of the sound ones.
+FILE_LOG = "file_log"
+TRACED_SCHEMAS = {
+    FILE_LOG: f"{LANDED_FILES_SCHEMA}, verdict string",
+    **{entity.name: f"file_id bigint, drop_date date, {entity.raw_schema}" for entity in ENTITIES},
+}
 
 
 def create_staging_tables(staging: Layer) -> None:
+    """Publish those of the five staging tables that do not exist yet, empty."""
     staging.create_missing({entity.name: entity.raw_schema for entity in ENTITIES})
 
 
-def _publish(staging: Layer, extracts: Mapping[Entity, Extract], notes: Mapping | None = None) -> LoadResult:
-    """Decide each entity's outcome in load order and commit. `notes` are stored only if none failed."""
-    outcomes, tables, error = {}, {}, None
+def _outcomes(is_loadable: Mapping[str, bool]) -> dict[Entity, str]:
+    """What a load does with each entity, given whether each extract that is present can be loaded."""
+    outcomes = {}
     for entity in ENTITIES:
-        extract = extracts.get(entity)
-        if error:
-            outcomes[entity.name] = "not_run"
-        elif extract is None:
-            log.warning("There is no extract of %s; its staged rows stay", entity.name)
-            outcomes[entity.name] = "skipped"
-        elif isinstance(extract, BrokenFileError):
-            log.error("The load stops at %s: %s", entity.name, extract)
-            outcomes[entity.name], tables[entity.name], error = "failed", Table(entity.raw_schema), extract
+        if FAILED in outcomes.values():
+            outcomes[entity] = NOT_RUN
+        elif entity.name not in is_loadable:
+            outcomes[entity] = SKIPPED
         else:
-            outcomes[entity.name], tables[entity.name] = "loaded", extract
-    staging.commit(tables, None if error else notes)
-    return LoadResult(outcomes, error)
+            outcomes[entity] = LOADED if is_loadable[entity.name] else FAILED
+    return outcomes
+
+
+def _publish(
+    staging: Layer, outcomes: Mapping[Entity, str], written: Mapping[Entity, Table], notes: Mapping | None = None
+) -> None:
+    """Commit one load. `notes` mark a finished step, so they are stored only if no extract failed."""
+    tables = {}
+    for entity, outcome in outcomes.items():
+        if outcome == LOADED:
+            tables[entity.name] = written[entity]
+        elif outcome == SKIPPED:
+            log.warning("There is no extract of %s; its staged rows stay", entity.name)
+        elif outcome == FAILED:
+            log.error("The extract of %s is broken; its table is emptied and the load stops", entity.name)
+            tables[entity.name], notes = Table(entity.raw_schema), None
+    staging.commit(tables, notes)
 
 
 def load_folder(
     staging: Layer, folder: str, delimiter: str = ",", encoding: str = "utf-8", notes: Mapping | None = None
-) -> dict[str, str]:
+) -> dict[Entity, str]:
     """Load the extracts in `folder` and return each entity's outcome, or raise `BrokenFileError`."""
 
-    def write(entity: Entity) -> Extract:
+    def write(entity: Entity) -> Table | BrokenFileError | None:
         try:
             rows = read_csv(staging.spark, extract_path(folder, entity), entity, delimiter, encoding)
             return staging.write(entity.name, rows)
@@ -73,36 +87,55 @@ def load_folder(
             return error
 
     create_staging_tables(staging)
-    extracts = run_together(staging.spark, {entity: partial(write, entity) for entity in ENTITIES})
-    result = _publish(staging, extracts, notes)
-    if result.error:
-        raise result.error
-    return result.outcomes
+    results = run_together(staging.spark, {entity: partial(write, entity) for entity in ENTITIES})
+    written = {entity: result for entity, result in results.items() if isinstance(result, Table)}
+    outcomes = _outcomes({entity.name: entity in written for entity in ENTITIES if results[entity] is not None})
+    _publish(staging, outcomes, written, notes)
+    for entity, outcome in outcomes.items():
+        if outcome == FAILED:
+            raise BrokenFileError(f"cannot load {extract_path(folder, entity)}: {results[entity]}") from results[entity]
+    return outcomes
 
 
 def load_drops(staging: Layer, files: DataFrame) -> DataFrame:
     """Run one load per `drop_date` of landed files, oldest first, and report each outcome.
 
-    An entity's files in a drop form its extract. A broken file stops its own drop only. All
-    extracts are written side by side; it is their publication that follows the order of the drops.
+    An entity's files in a drop form its extract. A broken file stops its own drop only.
     """
 
-    def write(extract: DataFrame, entity: Entity) -> Extract:
-        table, refusal = write_records(staging, extract, entity)
-        return refusal or table
+    def write(day: date, entity: Entity) -> Table:
+        return staging.write(entity.name, read_records(files.where(F.col("drop_date") == day), entity))
+
+    extracts = defaultdict(dict)
+    for day, name, sound in inspect_files(files).groupBy("drop_date", "entity").agg(F.every(is_sound())).collect():
+        extracts[day][name] = sound
+    loads = {day: _outcomes(extracts[day]) for day in sorted(extracts)}
+    loadable = [(day, entity) for day in loads for entity in ENTITIES if loads[day][entity] == LOADED]
 
     create_staging_tables(staging)
-    landed = {tuple(row) for row in files.select("drop_date", "entity").distinct().collect()}
-    days = sorted({day for day, _ in landed})
-    writes = {
-        (day, entity): partial(write, files.where(f"drop_date = {literal(day)}"), entity)
-        for day in days
-        for entity in ENTITIES
-        if (day, entity.name) in landed
-    }
-    extracts = run_together(staging.spark, writes)
+    written = run_together(staging.spark, {extract: partial(write, *extract) for extract in loadable})
     report = []
-    for day in days:
-        result = _publish(staging, {entity: extracts.get((day, entity)) for entity in ENTITIES})
-        report += [(day, name, outcome, staging.tables[name].rows) for name, outcome in result.outcomes.items()]
+    for day, outcomes in loads.items():
+        _publish(staging, outcomes, {entity: table for (drop, entity), table in written.items() if drop == day})
+        report += [(day, entity.name, outcomes[entity], staging.row_count(entity.name)) for entity in ENTITIES]
     return local_table(staging.spark, report, "drop_date date, entity string, outcome string, rows_after bigint")
+
+
+def traced_tables(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> dict[str, DataFrame]:
+    """Landed files as rows for the tables in `TRACED_SCHEMAS`, taking or refusing each file on its own.
+
+    A broken file gives no record at all. The log keeps its bytes in quarantine, for someone to repair.
+    """
+    inspected = inspect_files(files)
+    sound = inspected.where(is_sound())
+    return {
+        FILE_LOG: inspected.withColumn("content", F.when(~is_sound(), F.col("content"))).select(*files.columns, "verdict"),
+        **{entity.name: read_records(sound, entity, "file_id", "drop_date") for entity in entities},
+    }
+
+
+def report_refused(file_log: DataFrame) -> None:
+    """Warn about the broken files in some rows of the file log."""
+    refused = file_log.where(~is_sound()).groupBy("verdict").agg(F.count("*"), F.min("file_id"))
+    for verdict, count, first in refused.collect():
+        log.warning("Refused %d file(s) as %s, starting with file %d", count, verdict, first)

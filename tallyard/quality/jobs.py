@@ -1,4 +1,4 @@
-"""The audits, each runnable over a folder of raw Parquet tables."""
+"""The audits, each runnable over the tables in `data_dir`."""
 
 from __future__ import annotations
 
@@ -6,19 +6,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.entities import CONTRACTS, LINES, RECEIPTS
-from tallyard.plans.cleaning import read_cleaned
+from tallyard.entities import CONTRACTS, ENTITIES, LINES, RECEIPTS
+from tallyard.plans.inputs import open_inputs
 from tallyard.quality import quarantine, record_audits, staging_audits
 from tallyard.sources.landed_files import inspect_files
-from tallyard.sources.tables import read_all_raw, read_landed_files, read_line_updates, read_raw
-from tallyard.sources.warehouse import Layer
+from tallyard.sources.tables import read_landed_files, read_line_updates
+from tallyard.storage.warehouse import Layer
 
 
 def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every landed CSV file whether it would load, and if not, why."""
-    return inspect_files(read_landed_files(spark, data_dir)).selectExpr(
-        "file_id", "entity", "verdict", "record_count", "ragged_count", "header_matches"
-    )
+    inspected = inspect_files(read_landed_files(spark, data_dir))
+    return inspected.select("file_id", "entity", "verdict", "record_count", "ragged_count", "header_matches")
 
 
 def quarantine_line_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,37 +29,38 @@ def quarantine_line_updates(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the business keys that repeat in staging, and the columns in which their rows disagree."""
-    audits = [staging_audits.repeated_keys(raw, entity) for entity, raw in read_all_raw(spark, data_dir).items()]
-    return reduce(DataFrame.union, audits)
+    tables = open_inputs(spark, data_dir)
+    return reduce(DataFrame.union, (staging_audits.repeated_keys(tables.raw(entity), entity) for entity in ENTITIES))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls, blanks, padding, distinct values and the commonest value of every staging column."""
-    return staging_audits.column_profile(read_all_raw(spark, data_dir))
+    tables = open_inputs(spark, data_dir)
+    return staging_audits.column_profile({entity: tables.raw(entity) for entity in ENTITIES})
 
 
 def dominant_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which suppliers, contracts, departments and items hold 1% or more of the raw lines."""
     columns = ["supplier_id", "contract_id", "dept_id", "item_id"]
-    return staging_audits.frequent_values(read_raw(spark, data_dir, LINES), columns)
+    return staging_audits.frequent_values(open_inputs(spark, data_dir).raw(LINES), columns)
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the supplier, contract, department and line ids that are referred to but do not exist."""
-    return record_audits.orphan_references(read_all_raw(spark, data_dir))
+def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the supplier, contract, department and line ids that records point to but that do not exist."""
+    return record_audits.dangling_links(open_inputs(spark, data_dir))
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines, contracts and receipts that contradict themselves or each other."""
+    tables = open_inputs(spark, data_dir)
     return record_audits.rule_violations(
-        read_cleaned(spark, data_dir, LINES),
-        read_cleaned(spark, data_dir, RECEIPTS, "qty_rejected"),
-        read_cleaned(spark, data_dir, CONTRACTS, "end_date"),
+        tables.cleaned(LINES),
+        tables.cleaned(RECEIPTS, through="qty_rejected"),
+        tables.cleaned(CONTRACTS, through="end_date"),
     )
 
 
 def contract_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by how much repeated contract rows overstate each supplier's lines and spend."""
-    return record_audits.contract_fanout(
-        read_cleaned(spark, data_dir, LINES, "amount"), read_raw(spark, data_dir, CONTRACTS)
-    )
+    tables = open_inputs(spark, data_dir)
+    return record_audits.contract_fanout(tables.cleaned(LINES, through="amount"), tables.raw(CONTRACTS))

@@ -2,35 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyard.entities import Entity
-from tallyard.functions.parsing import is_malformed
-from tallyard.sources.warehouse import Layer
+from tallyard.functions.parsing import has_malformed_value, is_malformed
+from tallyard.storage.warehouse import Layer
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
-def has_malformed_value(entity: Entity, columns: Sequence[str] | None = None) -> str:
-    """SQL for whether a raw row has a malformed date or number in `columns`, by default in any."""
-    tests = [is_malformed(name, entity.kinds[name]) for name in entity.typed_columns if not columns or name in columns]
-    return f"({' OR '.join(tests) or 'false'})"
-
-
 def split_malformed(layer: Layer, raw: DataFrame, entity: Entity) -> None:
     """Publish every raw row, unchanged, in exactly one of the tables `ACCEPTED` and `QUARANTINED`."""
     is_bad = has_malformed_value(entity)
-    layer.publish(replace={ACCEPTED: raw.where(f"NOT {is_bad}"), QUARANTINED: raw.where(is_bad)})
+    with layer.draft() as draft:
+        draft.replace_all({ACCEPTED: raw.where(~is_bad), QUARANTINED: raw.where(is_bad)})
 
 
 def malformed_cells(raw: DataFrame, entity: Entity, *identifiers: str) -> DataFrame:
     """One row per malformed value: its row's `identifiers`, its `column_name` and its `raw_value`."""
-    columns = entity.typed_columns
-    cells = ", ".join(f"'{name}', {name}, {is_malformed(name, entity.kinds[name])}" for name in columns)
-    return (
-        raw.selectExpr(*identifiers, f"stack({len(columns)}, {cells}) AS (column_name, raw_value, is_bad)")
-        .where("is_bad")
-        .drop("is_bad")
-    )
+    faults = {name: F.when(is_malformed(name, entity.kinds[name]), F.col(name)) for name in entity.typed_columns}
+    cells = raw.withColumns(faults).unpivot(identifiers, list(faults), "column_name", "raw_value")
+    return cells.dropna(subset="raw_value")

@@ -1,4 +1,4 @@
-"""Audits of the cleaned records: dangling references, broken rules and multiplied lines."""
+"""Audits of the cleaned records: dangling links, broken rules and multiplied lines."""
 
 from __future__ import annotations
 
@@ -6,94 +6,83 @@ from collections.abc import Mapping
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACTS, DEPARTMENTS, LINE_CANCELLED, LINES, RECEIPTS, SUPPLIERS, Entity
+from tallyard.functions.columns import labels_where, record, rows_of
 from tallyard.functions.measures import money_total
-from tallyard.functions.sql import exprs
 from tallyard.operators.joins import lookup
-from tallyard.plans.cleaning import cleaned, contract_copies
+from tallyard.plans.inputs import Inputs
 
-# For each entity, the entities it refers to, in column order. A reference has the name of its target's key.
-REFERENCES = {CONTRACTS: (SUPPLIERS,), LINES: (SUPPLIERS, CONTRACTS, DEPARTMENTS), RECEIPTS: (LINES,)}
+# For each entity, the entities it links to, in column order. A link has the name of its target's key.
+LINKS = {CONTRACTS: (SUPPLIERS,), LINES: (SUPPLIERS, CONTRACTS, DEPARTMENTS), RECEIPTS: (LINES,)}
 
-_LOOSE_KEY = f"translate(trim(key), '{ascii_lowercase}', '{ascii_uppercase}') AS loose_key"
 
-
-def orphan_references(raw: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Each value that cleaned records refer to and no record has as its key.
+def dangling_links(tables: Inputs) -> DataFrame:
+    """Each value that cleaned records link to and no record has as its key.
 
     `near_match` tells whether some key differs from it only in padding or in the case of ASCII
-    letters. References are counted by value before they are looked up, so hot ones cost nothing.
+    letters. Links and keys are counted by value before they meet, so hot ones cost nothing.
     """
 
-    def references(child: Entity) -> DataFrame:
-        parents = REFERENCES[child]
-        links = ", ".join(f"'{child.name}.{parent.key}', '{parent.name}', {parent.key}" for parent in parents)
-        rows = cleaned(raw[child], child, through=parents[-1].key)
-        return rows.selectExpr(f"stack({len(parents)}, {links}) AS (link, parent, key)")
-
-    def keys(parent: Entity) -> DataFrame:
-        return raw[parent].selectExpr(f"'{parent.name}' AS parent", f"{parent.key} AS key")
-
-    known = reduce(DataFrame.union, map(keys, (SUPPLIERS, CONTRACTS, DEPARTMENTS, LINES)))
-    known = known.where("key IS NOT NULL").distinct()
-    loosely_known = known.selectExpr("parent", _LOOSE_KEY).distinct().selectExpr("*", "true AS near_match")
-    orphans = (
-        reduce(DataFrame.union, map(references, REFERENCES))
-        .where("key IS NOT NULL")
-        .groupBy("link", "parent", "key")
-        .agg(F.expr("count(*) AS row_count"))
-        .join(known, ["parent", "key"], "anti")
-        .selectExpr("*", _LOOSE_KEY)
-    )
-    return orphans.join(loosely_known, ["parent", "loose_key"], "left").selectExpr(
-        "link", "key AS missing_key", "row_count", "near_match IS NOT NULL AS near_match"
-    )
+    def links_from(child: Entity) -> DataFrame:
+        links = [record(parent=p.name, key=F.col(p.key), link=f"{child.name}.{p.key}") for p in LINKS[child]]
+        return tables.cleaned(child, through=LINKS[child][-1].key).select(rows_of(*links))
 
+    def keys_of(parent: Entity) -> DataFrame:
+        return tables.raw(parent).select(F.lit(parent.name), parent.key, F.lit(None))
 
-def _broken(records: DataFrame, key: str, rules: Mapping[str, str]) -> DataFrame:
-    verdicts = ", ".join(f"'{rule}', {is_broken}" for rule, is_broken in rules.items())
+    parents = dict.fromkeys(parent for targets in LINKS.values() for parent in targets)
+    spellings = Window.partitionBy("parent", F.translate(F.trim("key"), ascii_lowercase, ascii_uppercase))
+    has_key = F.bool_or(F.isnull("link"))
     return (
-        records.selectExpr(f"stack({len(rules)}, {verdicts}) AS (rule, is_broken)", f"{key} AS record_key")
-        .where("is_broken")
-        .drop("is_broken")
+        reduce(DataFrame.union, [*map(links_from, LINKS), *map(keys_of, parents)])
+        .dropna(subset="key")
+        .groupBy("parent", "key", "link")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("is_known", has_key.over(spellings.orderBy("key").rangeBetween(0, 0)))
+        .withColumn("near_match", has_key.over(spellings))
+        .where("NOT is_known")
+        .select("link", F.col("key").alias("missing_key"), "row_count", "near_match")
     )
 
 
+def _broken(records: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
+    return records.select(F.explode(labels_where(rules)).alias("rule"), F.col(key).alias("record_key"))
+
+
 def rule_violations(lines: DataFrame, receipts: DataFrame, contracts: DataFrame) -> DataFrame:
     """One row per record and consistency rule that it breaks. Unknown values break no rule."""
-    owners = contracts.selectExpr("contract_id", "supplier_id AS contract_owner")
-    ordered = lines.selectExpr("po_line_id", "po_id AS line_po_id", "po_date", "po_status")
     line_rules = {
-        "amount_mismatch": "amount <> qty_ordered * unit_price",
-        "foreign_contract": "supplier_id <> contract_owner",
+        "amount_mismatch": F.col("amount") != F.col("qty_ordered") * F.col("unit_price"),
+        "foreign_contract": F.col("supplier_id") != F.col("contract_owner"),
     }
+    contract_rules = {"ends_before_start": F.col("end_date") < F.col("start_date")}
     receipt_rules = {
-        "quantity_mismatch": "bigint(qty_accepted) + qty_rejected <> qty_received",
-        "before_order": "receipt_date < po_date",
-        "cancelled_line": f"po_status = '{LINE_CANCELLED}'",
-        "wrong_order": "po_id <> line_po_id",
+        "quantity_mismatch": F.col("qty_accepted").cast("bigint") + F.col("qty_rejected") != F.col("qty_received"),
+        "before_order": F.col("receipt_date") < F.col("po_date"),
+        "cancelled_line": F.col("po_status") == LINE_CANCELLED,
+        "wrong_order": F.col("po_id") != F.col("line_po_id"),
     }
+    owners = contracts.select("contract_id", F.col("supplier_id").alias("contract_owner"))
+    ordered = lines.select("po_line_id", F.col("po_id").alias("line_po_id"), "po_date", "po_status")
     return (
         _broken(lookup(lines, owners, "contract_id"), "po_line_id", line_rules)
-        .union(_broken(contracts, "contract_id", {"ends_before_start": "end_date < start_date"}))
+        .union(_broken(contracts, "contract_id", contract_rules))
         .union(_broken(lookup(receipts, ordered, "po_line_id"), "receipt_id", receipt_rules))
     )
 
 
 def contract_fanout(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
     """Per supplier, the rows and the spend that repeated contract rows add to the marts."""
-    repeated = contract_copies(raw_contracts).where("contract_rows > 1")
+    repeated = raw_contracts.groupBy("contract_id").agg((F.count("*") - 1).alias("extra")).where("extra > 0")
     return (
         lookup(lines, repeated, "contract_id", "inner")
         .groupBy("supplier_id")
         .agg(
-            *exprs(
-                "count(*) AS lines_multiplied",
-                "sum(contract_rows - 1) AS extra_rows",
-                f"{money_total('amount * (contract_rows - 1)')} AS amount_overstated",
-            )
+            F.count("*").alias("lines_multiplied"),
+            F.sum("extra").alias("extra_rows"),
+            money_total(F.col("amount") * F.col("extra")).alias("amount_overstated"),
         )
     )

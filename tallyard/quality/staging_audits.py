@@ -5,12 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.entities import Entity
-from tallyard.functions.sql import array_of, exprs, labels_where
-from tallyard.sources.tables import local_table
+from tallyard.functions.columns import best_by, labels_where, record, rows_of
+from tallyard.functions.measures import sum_if
+from tallyard.operators.joins import lookup
+from tallyard.storage.scratch import local_table
+
+
+def _differs(column: str) -> Column:
+    """An aggregate for whether a group has two different values, null being a value of its own."""
+    return F.expr(f"min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*))")
 
 
 def repeated_keys(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -20,23 +27,12 @@ def repeated_keys(raw: DataFrame, entity: Entity) -> DataFrame:
     whole, which spreads a hot key over its variants.
     """
     repeated = raw.groupBy(entity.key).count().where("count > 1").drop("count")
-    differs = {
-        column: f"min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*))"
-        for column in entity.columns
-        if column != entity.key
-    }
-    return (
-        lookup(raw, repeated, entity.key, "semi", match_nulls=True)
-        .groupBy(*exprs(*entity.columns))
-        .count()
-        .groupBy(*exprs(f"'{entity.name}' AS table_name", f"{entity.key} AS key_value"))
-        .agg(
-            *exprs(
-                "sum(count) AS row_count",
-                "count(*) AS variant_count",
-                f"array_join({labels_where(differs)}, ',') AS differing_columns",
-            )
-        )
+    variants = lookup(raw, repeated, entity.key, "semi", match_nulls=True).groupBy(*entity.columns).count()
+    differing = labels_where({column: _differs(column) for column in entity.columns if column != entity.key})
+    return variants.groupBy(F.lit(entity.name).alias("table_name"), F.col(entity.key).alias("key_value")).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("variant_count"),
+        F.array_join(differing, ",").alias("differing_columns"),
     )
 
 
@@ -46,44 +42,39 @@ def column_profile(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     Each table is scanned once. Cells are counted by value before the shuffle, and travel with a
     small column number in place of their table's and column's names.
     """
-    columns = [(entity.name, column) for entity in tables for column in entity.columns]
     spark = next(iter(tables.values())).sparkSession
+    names = [(entity.name, column) for entity in tables for column in entity.columns]
 
     def cells(entity: Entity) -> DataFrame:
-        first = columns.index((entity.name, entity.columns[0]))
-        return (
-            tables[entity]
-            .selectExpr(f"posexplode(array({', '.join(entity.columns)})) AS (position, value)")
-            .selectExpr(f"position + {first}", "value", "1")
-        )
+        first = names.index((entity.name, entity.columns[0]))
+        exploded = tables[entity].select(F.posexplode(F.array(*entity.columns)).alias("column_no", "value"))
+        return exploded.withColumn("column_no", F.col("column_no") + first)
 
-    # A weightless cell per column keeps the columns of empty tables in the result.
-    headings = local_table(spark, [(n, None, 0) for n in range(len(columns))], "column_no int, value string, n int")
-    table_names, column_names = zip(*columns)
-    return (
-        reduce(DataFrame.union, map(cells, tables), headings)
+    value, trimmed = F.col("value"), F.trim("value")
+    uses = F.when(value.isNotNull(), F.col("count"))
+    profiles = (
+        reduce(DataFrame.union, map(cells, tables))
         .groupBy("column_no", "value")
-        .agg(F.expr("sum(n) AS n"))
+        .count()
         .groupBy("column_no")
         .agg(
-            *exprs(
-                "sum(n) AS row_count",
-                "sum(IF(value IS NULL, n, 0)) AS null_count",
-                "sum(IF(trim(value) = '', n, 0)) AS blank_count",
-                "sum(IF(trim(value) NOT IN ('', value), n, 0)) AS padded_count",
-                "count(value) AS distinct_count",
-                "max(length(value)) AS max_length",
-                "min(IF(value IS NULL, NULL, struct(-n AS negated_count, value))) AS top",
-            )
-        )
-        .selectExpr(
-            f"{array_of(table_names)}[column_no] AS table_name",
-            f"{array_of(column_names)}[column_no] AS column_name",
-            "* EXCEPT (column_no, top)",
-            "top.value AS top_value",
-            "-top.negated_count AS top_count",
+            F.sum("count").alias("row_count"),
+            sum_if(value.isNull(), "count").alias("null_count"),
+            sum_if(trimmed == "", "count").alias("blank_count"),
+            sum_if((trimmed != "") & (trimmed != value), "count").alias("padded_count"),
+            F.count(value).alias("distinct_count"),
+            F.max(F.length(value)).alias("max_length"),
+            best_by(value, F.coalesce(uses, F.lit(0))).alias("top_value"),
+            F.max(uses).alias("top_count"),
         )
     )
+    numbered = [(column_no, *name) for column_no, name in enumerate(names)]
+    return (
+        local_table(spark, numbered, "column_no int, table_name string, column_name string")
+        .join(profiles, "column_no", "left")
+        .fillna(0, ["row_count", "null_count", "blank_count", "padded_count", "distinct_count"])
+        .drop("column_no")
+    )
 
 
 def frequent_values(raw: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -92,12 +83,12 @@ def frequent_values(raw: DataFrame, columns: Sequence[str], share: float = 0.01)
     One pass fills a fixed-size frequent-items sketch per column. Its counts are off by less than a
     quarter of `share`, so no such value is missed and none under half of `share` is reported.
     """
-    tracked, listed = round(20 / share), round(2 / share)
-    sketches = ", ".join(f"'{column}', approx_top_k({column}, {listed}, {tracked})" for column in columns)
+    listed, tracked = F.lit(round(2 / share)), F.lit(round(20 / share))
+    sketches = [F.call_function("approx_top_k", F.col(column), listed, tracked).alias(column) for column in columns]
     return (
-        raw.selectExpr("count(*) AS row_count", f"map({sketches}) AS commonest")
-        .selectExpr("row_count", "explode(commonest) AS (column_name, items)")
-        .selectExpr("row_count", "column_name", "inline(items) AS (key_value, row_estimate)")
-        .where(f"key_value IS NOT NULL AND row_estimate >= {0.75 * share} * row_count")
+        raw.agg(F.count("*").alias("row_count"), *sketches)
+        .select("row_count", rows_of(*(record(column_name=column, items=F.col(column)) for column in columns)))
+        .select("row_count", "column_name", F.inline("items").alias("key_value", "row_estimate"))
+        .where(F.isnotnull("key_value") & (F.col("row_estimate") >= F.col("row_count") * (0.75 * share)))
         .drop("row_count")
     )

@@ -2,35 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.entities import SUPPLIER_BLOCKED
-from tallyard.functions.measures import money_total, month_of
-from tallyard.functions.sql import all_present, exprs
+from tallyard.functions.columns import best_by
+from tallyard.functions.measures import money_total, month_of, or_zero
 from tallyard.operators.joins import lookup, lookup_as_of
 from tallyard.plans.history import daily_supplier_records
-from tallyard.sources.scratch import materialize
+from tallyard.storage.scratch import materialize
 
-# Stands in for a missing end date; it follows every date that has a four-digit year.
-_NEVER = "DATE '+10000-01-01'"
 
-_HAS_TERM = f"{all_present('contract_id', 'supplier_id')} AND start_date <= coalesce(end_date, {_NEVER})"
+def _with_a_term(contracts: DataFrame) -> DataFrame:
+    """The contracts that belong to a supplier and cover at least one day."""
+    return contracts.dropna(subset=["contract_id", "supplier_id"]).where("start_date <= coalesce(end_date, start_date)")
 
 
 def with_cover_verdict(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     """Add `verdict`: `covered`, or the first reason why the cited contract did not cover the line."""
-    terms = contracts.selectExpr("contract_id", "struct(supplier_id, start_date, end_date) AS cited")
-    return lookup(lines, terms, "contract_id").selectExpr(
-        *lines.columns,
-        """CASE WHEN contract_id IS NULL THEN 'no_contract'
-                WHEN cited IS NULL THEN 'unknown_contract'
-                WHEN (supplier_id = cited.supplier_id) IS NOT TRUE THEN 'other_supplier'
-                WHEN po_date IS NULL THEN 'undated'
-                WHEN po_date < cited.start_date THEN 'before_start'
-                WHEN po_date > cited.end_date THEN 'after_end'
-                ELSE 'covered' END AS verdict""",
+    terms = contracts.select("contract_id", F.struct("supplier_id", "start_date", "end_date").alias("cited"))
+    ordered = F.col("po_date")
+    verdict = (
+        F.when(F.isnull("contract_id"), "no_contract")
+        .when(F.isnull("cited"), "unknown_contract")
+        .when(F.expr("(supplier_id = cited.supplier_id) IS NOT TRUE"), "other_supplier")
+        .when(F.isnull(ordered), "undated")
+        .when(ordered < F.col("cited.start_date"), "before_start")
+        .when(ordered > F.col("cited.end_date"), "after_end")
+        .otherwise("covered")
     )
+    return lookup(lines, terms, "contract_id").withColumn("verdict", verdict).drop("cited")
 
 
 def compliance_by_department(lines: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -38,45 +39,50 @@ def compliance_by_department(lines: DataFrame, contracts: DataFrame) -> DataFram
     return (
         with_cover_verdict(lines, contracts)
         .groupBy("dept_id", "verdict")
-        .agg(*exprs("count(*) AS line_count", f"{money_total('coalesce(amount, 0)')} AS amount_total"))
+        .agg(F.count("*").alias("line_count"), or_zero(money_total("amount")).alias("amount_total"))
     )
 
 
 def avoidable_off_contract(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     """Lines without a contract although their supplier had one for that category on the order date.
 
-    Lines and contracts never meet directly. Contracts are cut into months and equal pieces merged,
-    which leaves at most 496 pieces per supplier, category and month however many contracts there
-    are. Those are matched with the distinct order days, and each line looks up its day's answer.
+    The contract suggested is the one that started last. Lines and contracts never meet directly.
+    Contracts are cut into months and equal pieces merged, which leaves at most 496 pieces per
+    supplier, category and month however many contracts there are. Those are matched with the
+    distinct order days, and each line looks up its day's answer.
     """
     scope = ["supplier_id", "category"]
     uncovered = materialize(
-        lines.where(f"contract_id IS NULL AND {all_present(*scope, 'po_date')}").selectExpr(
-            "po_line_id", "dept_id", "amount", "po_date", *scope
-        )
+        lines.where("contract_id IS NULL")
+        .dropna(subset=[*scope, "po_date"])
+        .select("po_line_id", "dept_id", "amount", "po_date", *scope)
     )
-    days = uncovered.selectExpr(*scope, f"{month_of('po_date')} AS month", "po_date").distinct()
-    seasons = uncovered.groupBy(*scope).agg(*exprs("min(po_date) AS first_order", "max(po_date) AS last_order"))
+    seasons = uncovered.groupBy(*scope).agg(F.min("po_date").alias("first_order"), F.max("po_date").alias("last_order"))
     pieces = (
-        lookup(contracts.where(_HAS_TERM), seasons, scope, "inner")
-        .selectExpr(
-            *scope,
-            "struct(-unix_date(start_date) AS age, contract_id) AS candidate",
-            "greatest(start_date, first_order) AS since",
-            "least(end_date, last_order) AS until",
-        )
+        lookup(_with_a_term(contracts), seasons, scope, "inner")
+        .withColumns({"since": F.greatest("start_date", "first_order"), "until": F.least("end_date", "last_order")})
         .where("since <= until")
-        .selectExpr("*", f"explode(sequence({month_of('since')}, until, INTERVAL 1 MONTH)) AS month")
-        .groupBy(*exprs(*scope, "month", "greatest(since, month) AS since", "least(until, last_day(month)) AS until"))
-        .agg(*exprs("count(*) AS contracts", "min(candidate) AS candidate"))
+        .withColumn("month", F.explode(F.sequence(month_of("since"), "until", F.expr("INTERVAL 1 MONTH"))))
+        .withColumns({"since": F.greatest("since", "month"), "until": F.least("until", F.last_day("month"))})
+        .groupBy(*scope, "month", "since", "until")
+        .agg(
+            F.count("*").alias("contracts"),
+            best_by("contract_id", F.unix_date("start_date")).alias("contract_id"),
+            F.max("start_date").alias("start_date"),
+        )
     )
     answers = (
-        days.join(pieces, [*scope, "month"])
+        uncovered.select(*scope, month_of("po_date").alias("month"), "po_date")
+        .distinct()
+        .join(pieces, [*scope, "month"])
         .where("po_date BETWEEN since AND until")
         .groupBy(*scope, "po_date")
-        .agg(*exprs("sum(contracts) AS fitting_count", "min(candidate).contract_id AS suggested_contract_id"))
+        .agg(
+            F.sum("contracts").alias("fitting_count"),
+            best_by("contract_id", F.unix_date("start_date")).alias("suggested_contract_id"),
+        )
     )
-    return lookup(uncovered, answers, [*scope, "po_date"], "inner").selectExpr(
+    return lookup(uncovered, answers, [*scope, "po_date"], "inner").select(
         "po_line_id", "supplier_id", "dept_id", "amount", "fitting_count", "suggested_contract_id"
     )
 
@@ -86,34 +92,37 @@ def coverage_periods(contracts: DataFrame) -> DataFrame:
 
     Contracts that start on the same day are merged first, which bounds a supplier's window by the calendar.
     """
-    by_start = "PARTITION BY supplier_id ORDER BY start_date"
+    # Stands in for a missing end date; it follows every date that has a four-digit year.
+    never = F.expr("DATE '+10000-01-01'")
+    by_start = Window.partitionBy("supplier_id").orderBy("start_date")
+    reach = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens_run = F.expr("reach IS NULL OR datediff(start_date, reach) > 1")
+    next_run = F.lead("covered_from").over(Window.partitionBy("supplier_id").orderBy("covered_from"))
     return (
-        contracts.where(_HAS_TERM)
+        _with_a_term(contracts)
         .groupBy("supplier_id", "start_date")
-        .agg(*exprs("count(*) AS contracts", f"max(coalesce(end_date, {_NEVER})) AS end_date"))
-        .selectExpr("*", f"max(end_date) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach")
-        .selectExpr("*", f"max(IF(start_date <= reach + 1, NULL, start_date)) OVER ({by_start}) AS covered_from")
+        .agg(F.count("*").alias("contracts"), F.max(F.coalesce("end_date", never)).alias("end_date"))
+        .withColumn("reach", reach)
+        .withColumn("covered_from", F.max(F.when(opens_run, F.col("start_date"))).over(by_start))
         .groupBy("supplier_id", "covered_from")
-        .agg(*exprs(f"nullif(max(end_date), {_NEVER}) AS covered_to", "sum(contracts) AS contract_count"))
-        .withColumn(
-            "gap_days",
-            F.expr("datediff(lead(covered_from) OVER (PARTITION BY supplier_id ORDER BY covered_from), covered_to) - 1"),
-        )
+        .agg(F.max("end_date").alias("covered_to"), F.sum("contracts").alias("contract_count"))
+        .withColumn("covered_to", F.nullif("covered_to", never))
+        .withColumn("gap_days", F.datediff(next_run, "covered_to") - 1)
     )
 
 
 def blocked_supplier_orders(lines: DataFrame, raw_suppliers: DataFrame) -> DataFrame:
     """Lines ordered on a day when their supplier's latest record said that it was blocked."""
-    records = daily_supplier_records(raw_suppliers).selectExpr(
-        "supplier_id", "valid_from AS status_date", f"status = '{SUPPLIER_BLOCKED}' AS is_blocked"
-    )
-    first_blocks = records.where("is_blocked").groupBy("supplier_id").agg(F.expr("min(status_date) AS first_block"))
-    columns = ["po_line_id", "supplier_id", "po_date", "buyer", "amount"]
+    is_blocked = F.col("status") == SUPPLIER_BLOCKED
+    records = daily_supplier_records(raw_suppliers).select("supplier_id", "status", "valid_from")
+    first_blocks = records.where(is_blocked).groupBy("supplier_id").agg(F.min("valid_from").alias("first_block"))
     suspects = materialize(
-        lookup(lines, first_blocks, "supplier_id", "inner").where("po_date >= first_block").selectExpr(*columns)
+        lookup(lines, first_blocks, "supplier_id", "inner")
+        .where("po_date >= first_block")
+        .select("po_line_id", "supplier_id", "po_date", "buyer", "amount")
     )
     return (
-        lookup_as_of(suspects, records, "supplier_id", "po_date", "status_date")
-        .where("is_blocked")
-        .selectExpr(*columns, "status_date")
+        lookup_as_of(suspects, records, "supplier_id", "po_date", "valid_from")
+        .where(is_blocked)
+        .select(*suspects.columns, F.col("valid_from").alias("status_date"))
     )

@@ -1,4 +1,4 @@
-"""How completely and how punctually order lines are delivered.
+"""How completely order lines are delivered, and what is still outstanding.
 
 Receipts are always reduced per line, or per line and day, before they are joined or windowed, so a
 line with any number of receipts is at most a calendar's worth of rows.
@@ -8,35 +8,33 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.entities import LINE_OPEN
-from tallyard.functions.measures import NOT_CANCELLED, days_late, mean, month_of, percent
-from tallyard.functions.sql import all_present, exprs, literal
-from tallyard.plans.marts import last_receipts
-
-
-def _daily_receipts(receipts: DataFrame) -> DataFrame:
-    return receipts.groupBy("po_line_id", "receipt_date").agg(
-        *exprs(
-            "count(*) AS receipts",
-            "sum(qty_received) AS received",
-            "sum(qty_accepted) AS accepted",
-            "sum(qty_rejected) AS rejected",
-        )
-    )
+from tallyard.functions.columns import record, rows_of
+from tallyard.functions.measures import TOTAL_TYPE, VALUE_TYPE, days_late, is_not_cancelled, or_zero, percent, sum_if
 
 
-def _per_line(lines: DataFrame, receipts: DataFrame, *aggregates: str) -> DataFrame:
-    """Add aggregates over each line's daily receipts, which also have a `received_so_far`."""
-    dated_quantity = "IF(receipt_date IS NULL, NULL, received)"
-    so_far = f"sum({dated_quantity}) OVER (PARTITION BY po_line_id ORDER BY receipt_date ROWS UNBOUNDED PRECEDING)"
-    days = _daily_receipts(receipts).selectExpr("*", f"{so_far} AS received_so_far")
-    return lines.join(days, "po_line_id", "left").groupBy(*exprs(*lines.columns)).agg(*exprs(*aggregates))
+def _per_line(lines: DataFrame, receipts: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add aggregates over each line's receipts, which are summed by day and have a `received_so_far`."""
+    so_far = Window.partitionBy("po_line_id").orderBy(F.asc_nulls_last("receipt_date"))
+    days = (
+        receipts.groupBy("po_line_id", "receipt_date")
+        .agg(
+            F.count("*").alias("receipts"),
+            F.sum("qty_received").alias("received"),
+            F.sum("qty_accepted").alias("accepted"),
+            F.sum("qty_rejected").alias("rejected"),
+        )
+        .withColumn("received_so_far", F.sum("received").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    return lines.join(days, "po_line_id", "left").groupBy(*lines.columns).agg(*aggregates)
 
 
-_COMPLETED = "min(IF(qty_ordered > 0 AND received_so_far >= qty_ordered, receipt_date, NULL)) AS completed_date"
+def _completed_date() -> Column:
+    is_complete = F.expr("qty_ordered > 0 AND received_so_far >= qty_ordered")
+    return F.min(F.when(is_complete, F.col("receipt_date"))).alias("completed_date")
 
 
 def line_facts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -44,28 +42,18 @@ def line_facts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
     `delay_days` is that of the delay mart, and null for a line without receipts.
     """
-    return _per_line(
-        lines.selectExpr("po_line_id", "supplier_id", "qty_ordered", "promised_delivery_date"),
+    facts = _per_line(
+        lines.select("po_line_id", "supplier_id", "qty_ordered", "promised_delivery_date"),
         receipts,
-        "coalesce(sum(receipts), 0) AS receipt_count",
-        "coalesce(sum(received), 0) AS qty_received",
-        "coalesce(sum(rejected), 0) AS qty_rejected",
-        "min(receipt_date) AS first_receipt_date",
-        "max(receipt_date) AS last_receipt_date",
-        _COMPLETED,
-    ).selectExpr(
-        "* EXCEPT (promised_delivery_date)",
-        f"IF(receipt_count > 0, {days_late('last_receipt_date', 'promised_delivery_date')}, NULL) AS delay_days",
-    )
-
-
-def with_delay(lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The lines that have a promise and a dated receipt, with `last_receipt_date` and `delay_days`."""
-    return (
-        lines.join(last_receipts(receipts), "po_line_id")
-        .where(all_present("promised_delivery_date", "last_receipt_date"))
-        .selectExpr("*", f"{days_late('last_receipt_date', 'promised_delivery_date')} AS delay_days")
+        or_zero(F.sum("receipts")).alias("receipt_count"),
+        or_zero(F.sum("received")).alias("qty_received"),
+        or_zero(F.sum("rejected")).alias("qty_rejected"),
+        F.min("receipt_date").alias("first_receipt_date"),
+        F.max("receipt_date").alias("last_receipt_date"),
+        _completed_date(),
     )
+    delay = F.when(F.col("receipt_count") > 0, days_late("last_receipt_date", "promised_delivery_date"))
+    return facts.withColumn("delay_days", delay).drop("promised_delivery_date")
 
 
 def on_time_in_full(lines: DataFrame, receipts: DataFrame, as_of: date) -> DataFrame:
@@ -73,114 +61,42 @@ def on_time_in_full(lines: DataFrame, receipts: DataFrame, as_of: date) -> DataF
 
     Unlike in the delay mart, a line that never arrived counts, as a failure.
     """
-    due = lines.where(f"qty_ordered > 0 AND promised_delivery_date <= {literal(as_of)} AND {NOT_CANCELLED}")
+    promise, quantity = F.col("promised_delivery_date"), F.col("qty_ordered")
+    due = lines.where((quantity > 0) & (promise <= as_of) & is_not_cancelled())
     return (
         _per_line(
-            due.selectExpr("po_line_id", "po_id", "supplier_id", "qty_ordered", "promised_delivery_date"),
+            due.select("po_line_id", "po_id", "supplier_id", quantity, promise),
             receipts,
-            "sum(IF(receipt_date <= promised_delivery_date, accepted, NULL)) AS accepted_in_time",
+            sum_if(F.col("receipt_date") <= promise, "accepted").alias("accepted_in_time"),
         )
         .groupBy("supplier_id", "po_id")
-        .agg(*exprs("count(*) AS due", "count_if(accepted_in_time >= qty_ordered) AS passed"))
+        .agg(F.count("*").alias("due"), F.count_if(F.col("accepted_in_time") >= quantity).alias("passed"))
         .groupBy("supplier_id")
         .agg(
-            *exprs(
-                "sum(due) AS lines_due",
-                "sum(passed) AS lines_passed",
-                "count(po_id) AS orders_due",
-                "count_if(po_id IS NOT NULL AND passed = due) AS orders_passed",
-            )
+            F.sum("due").alias("lines_due"),
+            F.sum("passed").alias("lines_passed"),
+            F.count("po_id").alias("orders_due"),
+            F.count_if(F.expr("po_id IS NOT NULL AND passed = due")).alias("orders_passed"),
         )
-        .selectExpr("*", f"{percent('lines_passed', 'lines_due')} AS passed_share_pct")
+        .withColumn("passed_share_pct", percent("lines_passed", "lines_due"))
     )
 
 
 def overdue_lines(lines: DataFrame, receipts: DataFrame, as_of: date) -> DataFrame:
     """Open lines that were promised before `as_of` and were still short on that day."""
-    today = literal(as_of)
-    arrived = receipts.where(f"receipt_date <= {today}").groupBy("po_line_id").agg(F.expr("sum(qty_received) AS arrived"))
+    arrived = receipts.where(F.col("receipt_date") <= as_of).groupBy("po_line_id").agg(F.sum("qty_received").alias("arrived"))
     return (
-        lines.where(f"po_status = '{LINE_OPEN}' AND promised_delivery_date < {today}")
+        lines.where((F.col("po_status") == LINE_OPEN) & (F.col("promised_delivery_date") < as_of))
         .join(arrived, "po_line_id", "left")
-        .selectExpr("*", "qty_ordered - coalesce(arrived, 0) AS qty_outstanding")
+        .withColumn("qty_outstanding", F.col("qty_ordered") - or_zero("arrived"))
         .where("qty_outstanding > 0")
-        .selectExpr(
+        .select(
             "po_line_id",
             "supplier_id",
             "dept_id",
-            f"datediff({today}, promised_delivery_date) AS days_overdue",
+            F.datediff(F.lit(as_of), "promised_delivery_date").alias("days_overdue"),
             "qty_outstanding",
-            "CAST(qty_outstanding * unit_price AS DECIMAL(38,2)) AS value_outstanding",
-        )
-    )
-
-
-def delay_trend(lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Each supplier's late share by month of promise, over a rolling quarter, and against the month before."""
-    months = "PARTITION BY supplier_id ORDER BY 12 * year(promise_month) + month(promise_month)"
-    quarter = f"OVER ({months} RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)"
-    month_before = f"OVER ({months} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    return (
-        with_delay(lines.where("supplier_id IS NOT NULL"), receipts)
-        .groupBy("supplier_id", F.expr(f"{month_of('promised_delivery_date')} AS promise_month"))
-        .agg(*exprs("count(*) AS lines_total", "count_if(delay_days > 0) AS lines_delayed"))
-        .selectExpr("*", f"{percent('lines_delayed', 'lines_total')} AS delayed_share_pct")
-        .selectExpr(
-            "*",
-            f"sum(lines_total) {quarter} AS quarter_total",
-            f"sum(lines_delayed) {quarter} AS quarter_delayed",
-            f"max(delayed_share_pct) {month_before} AS previous_pct",
-        )
-        .selectExpr(
-            "* EXCEPT (quarter_total, quarter_delayed, previous_pct)",
-            f"{percent('quarter_delayed', 'quarter_total')} AS rolling_share_pct",
-            "CAST(delayed_share_pct - previous_pct AS DECIMAL(18,2)) AS change_points",
-        )
-    )
-
-
-def delay_percentiles(lines: DataFrame, receipts: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Exact nearest-rank percentiles of each supplier's positive delays, from a histogram by day."""
-    ranks = [f"min(IF(100 * up_to >= {p} * total, delay_days, NULL)) AS p{p}_days" for p in percentiles]
-    return (
-        with_delay(lines, receipts)
-        .where("delay_days > 0")
-        .groupBy("supplier_id", "delay_days")
-        .count()
-        .selectExpr(
-            "*",
-            "sum(count) OVER (PARTITION BY supplier_id ORDER BY delay_days) AS up_to",
-            "sum(count) OVER (PARTITION BY supplier_id) AS total",
-        )
-        .groupBy("supplier_id")
-        .agg(*exprs("sum(count) AS lines_delayed", *ranks, "max(delay_days) AS max_days"))
-    )
-
-
-def lead_time_adherence(contracts: DataFrame, lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Each contract's agreed lead time against the days from order to last receipt of its lines."""
-    lead_times = (
-        lines.join(last_receipts(receipts), "po_line_id")
-        .selectExpr("contract_id", "datediff(last_receipt_date, po_date) AS lead_days")
-        .where("lead_days >= 0")
-        .groupBy("contract_id", "lead_days")
-        .count()
-    )
-    return (
-        contracts.where("contract_id IS NOT NULL")
-        .join(lead_times, "contract_id", "left")
-        .groupBy("contract_id", "supplier_id", "agreed_lead_time_days")
-        .agg(
-            *exprs(
-                "coalesce(sum(count), 0) AS lines_delivered",
-                "sum(IF(lead_days > agreed_lead_time_days, count, 0)) AS slower",
-                "sum(lead_days * count) AS days_total",
-            )
-        )
-        .selectExpr(
-            "* EXCEPT (slower, days_total)",
-            "IF(agreed_lead_time_days IS NULL, NULL, slower) AS lines_over",
-            f"{mean('days_total', 'lines_delivered')} AS avg_lead_days",
+            (F.col("qty_outstanding") * F.col("unit_price")).cast(VALUE_TYPE).alias("value_outstanding"),
         )
     )
 
@@ -191,41 +107,42 @@ def daily_backlog(lines: DataFrame, receipts: DataFrame, first_day: date, last_d
     A line adds a few dated steps to its department instead of a row for each day that it is open.
     The running sum of the steps then holds until the next one.
     """
-    first, last = literal(first_day), literal(last_day)
-    ordered = lines.where(f"po_date IS NOT NULL AND qty_ordered > 0 AND {NOT_CANCELLED}").selectExpr(
+    ordered = lines.where(F.isnotnull("po_date") & (F.col("qty_ordered") > 0) & is_not_cancelled()).select(
         "po_line_id",
         "dept_id",
         "po_date",
         "qty_ordered",
-        "coalesce(amount, 0.00) AS amount",
-        "IF(promised_delivery_date < po_date, po_date, promised_delivery_date + 1) AS overdue_from",
+        or_zero("amount").alias("amount"),
+        F.expr("IF(promised_delivery_date < po_date, po_date, promised_delivery_date + 1)").alias("overdue_from"),
     )
 
-    def end_of(start: str) -> str:
-        return f"IF({start} <= completed_date, completed_date, IF({start} > completed_date, {start}, NULL))"
-
-    # The first step changes nothing; it starts every department's calendar on the first day.
-    steps = f"""stack(5,
-        {first}, 0, 0,
-        po_date, 1, 0,
-        {end_of("po_date")}, -1, 0,
-        overdue_from, 0, 1,
-        {end_of("overdue_from")}, 0, -1
-    ) AS (day, opened, turned_overdue)"""
-    by_day = "OVER (PARTITION BY dept_id ORDER BY day)"
+    def end_of(start: str) -> Column:
+        return F.when(F.isnotnull(start) & F.isnotnull("completed_date"), F.greatest(start, "completed_date"))
+
+    steps = rows_of(
+        # This step changes nothing; it starts every department's calendar on the first day.
+        record(day=F.lit(first_day), open=0, overdue=0),
+        record(day=F.col("po_date"), open=1, overdue=0),
+        record(day=end_of("po_date"), open=-1, overdue=0),
+        record(day=F.col("overdue_from"), open=0, overdue=1),
+        record(day=end_of("overdue_from"), open=0, overdue=-1),
+    )
+    by_day = Window.partitionBy("dept_id").orderBy("day")
+    balances = {
+        "open_lines": F.sum("open").over(by_day),
+        "open_amount": F.sum("amount").over(by_day).cast(TOTAL_TYPE),
+        "overdue_lines": F.sum("overdue").over(by_day),
+    }
     return (
-        _per_line(ordered, receipts, _COMPLETED)
-        .selectExpr("dept_id", "amount", steps)
-        .where(f"day <= {last}")
-        .groupBy("dept_id", F.expr(f"greatest(day, {first}) AS day"))
-        .agg(*exprs("sum(opened) AS opened", "sum(opened * amount) AS added", "sum(turned_overdue) AS turned_overdue"))
-        .selectExpr(
-            "dept_id",
-            "day",
-            f"coalesce(lead(day) {by_day} - 1, {last}) AS until",
-            f"sum(opened) {by_day} AS open_lines",
-            f"CAST(sum(added) {by_day} AS DECIMAL(28,2)) AS open_amount",
-            f"sum(turned_overdue) {by_day} AS overdue_lines",
+        _per_line(ordered, receipts, _completed_date())
+        .select("dept_id", "amount", steps)
+        .where(F.col("day") <= last_day)
+        .groupBy("dept_id", F.greatest("day", F.lit(first_day)).alias("day"))
+        .agg(
+            F.sum("open").alias("open"),
+            F.sum(F.col("open") * F.col("amount")).alias("amount"),
+            F.sum("overdue").alias("overdue"),
         )
-        .selectExpr("dept_id", "explode(sequence(day, until)) AS backlog_date", "* EXCEPT (dept_id, day, until)")
+        .withColumns({**balances, "until": F.coalesce(F.lead("day").over(by_day) - 1, F.lit(last_day))})
+        .select("dept_id", F.explode(F.sequence("day", "until")).alias("backlog_date"), *balances)
     )

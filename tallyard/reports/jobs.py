@@ -1,4 +1,4 @@
-"""The reports, each runnable over a folder of raw Parquet tables, which it cleans on the way.
+"""The reports, each runnable over the tables in `data_dir`: a warehouse, or a folder of raw Parquet tables.
 
 A job that stores a table puts it into the warehouse at `out_dir`, or into scratch space.
 """
@@ -10,10 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.entities import CONTRACTS, DEPARTMENTS, LINES, RECEIPTS, SUPPLIERS
-from tallyard.plans.cleaning import read_cleaned
-from tallyard.reports import compliance, deliveries, prices, rejects, scorecard, spend
-from tallyard.sources.tables import read_raw
-from tallyard.sources.warehouse import Layer
+from tallyard.plans.inputs import open_inputs
+from tallyard.reports import compliance, delays, deliveries, estimates, prices, rejects, scorecard, spend
+from tallyard.storage.warehouse import Layer
 
 # The reporting period that applies unless a job is given other dates.
 PERIOD_START = date(2024, 1, 1)
@@ -22,141 +21,143 @@ PERIOD_END = date(2025, 12, 31)
 
 def line_delivery_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each order line's deliveries, completion date and delay."""
+    tables = open_inputs(spark, data_dir)
     facts = deliveries.line_facts(
-        read_cleaned(spark, data_dir, LINES, "promised_delivery_date"),
-        read_cleaned(spark, data_dir, RECEIPTS, "qty_rejected"),
+        tables.cleaned(LINES, through="promised_delivery_date"), tables.cleaned(RECEIPTS, through="qty_rejected")
     )
     return Layer.at(spark, out_dir, "facts").store("line_delivery_facts", facts)
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each supplier's spend, lateness, rejects and off-contract share side by side."""
+    tables = open_inputs(spark, data_dir)
     return scorecard.supplier_scorecard(
-        read_cleaned(spark, data_dir, LINES, "promised_delivery_date"),
-        read_cleaned(spark, data_dir, RECEIPTS, "qty_rejected"),
-        read_cleaned(spark, data_dir, SUPPLIERS, "status"),
+        tables.cleaned(LINES, through="promised_delivery_date"),
+        tables.cleaned(RECEIPTS, through="qty_rejected"),
+        tables.cleaned(SUPPLIERS, through="status"),
     )
 
 
 def on_time_in_full(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
     """Rate suppliers on the lines and whole orders that they delivered on time and in full."""
-    return deliveries.on_time_in_full(
-        read_cleaned(spark, data_dir, LINES), read_cleaned(spark, data_dir, RECEIPTS, "qty_rejected"), as_of
-    )
+    tables = open_inputs(spark, data_dir)
+    return deliveries.on_time_in_full(tables.cleaned(LINES), tables.cleaned(RECEIPTS, through="qty_rejected"), as_of)
 
 
 def overdue_lines(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
     """List the open lines that are past their promised date and still short."""
-    return deliveries.overdue_lines(
-        read_cleaned(spark, data_dir, LINES), read_cleaned(spark, data_dir, RECEIPTS, "qty_received"), as_of
-    )
+    tables = open_inputs(spark, data_dir)
+    return deliveries.overdue_lines(tables.cleaned(LINES), tables.cleaned(RECEIPTS, through="qty_received"), as_of)
+
+
+def daily_backlog(
+    spark: SparkSession, data_dir: str, since: date = PERIOD_START, as_of: date = PERIOD_END
+) -> DataFrame:
+    """Reconstruct each department's undelivered lines and their value for every day."""
+    tables = open_inputs(spark, data_dir)
+    receipts = tables.cleaned(RECEIPTS, through="qty_rejected")
+    return deliveries.daily_backlog(tables.cleaned(LINES), receipts, since, as_of)
 
 
 def delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each supplier's late share from month to month."""
-    return deliveries.delay_trend(
-        read_cleaned(spark, data_dir, LINES, "promised_delivery_date"),
-        read_cleaned(spark, data_dir, RECEIPTS, "receipt_date"),
+    tables = open_inputs(spark, data_dir)
+    return delays.delay_trend(
+        tables.cleaned(LINES, through="promised_delivery_date"), tables.cleaned(RECEIPTS, through="receipt_date")
     )
 
 
 def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long each supplier's delays run, by exact median and tail percentiles."""
-    return deliveries.delay_percentiles(
-        read_cleaned(spark, data_dir, LINES, "promised_delivery_date"),
-        read_cleaned(spark, data_dir, RECEIPTS, "receipt_date"),
+    tables = open_inputs(spark, data_dir)
+    return delays.delay_percentiles(
+        tables.cleaned(LINES, through="promised_delivery_date"), tables.cleaned(RECEIPTS, through="receipt_date")
     )
 
 
 def lead_time_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each contract's agreed lead time with those delivered under it."""
-    return deliveries.lead_time_adherence(
-        read_cleaned(spark, data_dir, CONTRACTS, "agreed_lead_time_days"),
-        read_cleaned(spark, data_dir, LINES, "contract_id"),
-        read_cleaned(spark, data_dir, RECEIPTS, "receipt_date"),
-    )
-
-
-def daily_backlog(spark: SparkSession, data_dir: str, since: date = PERIOD_START, as_of: date = PERIOD_END) -> DataFrame:
-    """Reconstruct each department's undelivered lines and their value for every day."""
-    return deliveries.daily_backlog(
-        read_cleaned(spark, data_dir, LINES), read_cleaned(spark, data_dir, RECEIPTS, "qty_rejected"), since, as_of
+    tables = open_inputs(spark, data_dir)
+    return delays.lead_time_adherence(
+        tables.cleaned(CONTRACTS, through="agreed_lead_time_days"),
+        tables.cleaned(LINES, through="contract_id"),
+        tables.cleaned(RECEIPTS, through="receipt_date"),
     )
 
 
 def top_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each supplier's three main reject reasons and how much they explain."""
-    return rejects.top_reasons(
-        read_cleaned(spark, data_dir, LINES, "supplier_id"), read_cleaned(spark, data_dir, RECEIPTS)
-    )
+    tables = open_inputs(spark, data_dir)
+    return rejects.top_reasons(tables.cleaned(LINES, through="supplier_id"), tables.cleaned(RECEIPTS))
 
 
 def reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the months in which a supplier's rejects break its own three-sigma limit."""
+    tables = open_inputs(spark, data_dir)
     return rejects.rate_alerts(
-        read_cleaned(spark, data_dir, LINES, "supplier_id"), read_cleaned(spark, data_dir, RECEIPTS, "qty_rejected")
+        tables.cleaned(LINES, through="supplier_id"), tables.cleaned(RECEIPTS, through="qty_rejected")
     )
 
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total spend by month, plant, department and buyer, with subtotals."""
-    return spend.spend_rollup(
-        read_cleaned(spark, data_dir, LINES, "amount"), read_cleaned(spark, data_dir, DEPARTMENTS, "plant")
-    )
+    tables = open_inputs(spark, data_dir)
+    return spend.spend_rollup(tables.cleaned(LINES, through="amount"), tables.cleaned(DEPARTMENTS, through="plant"))
 
 
 def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split suppliers into the few that hold most of the spend and the long tail."""
-    return spend.abc_classes(read_cleaned(spark, data_dir, LINES, "amount"))
+    return spend.abc_classes(open_inputs(spark, data_dir).cleaned(LINES, through="amount"))
 
 
 def supply_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which items depend on one or a few suppliers."""
-    return spend.supply_concentration(read_cleaned(spark, data_dir, LINES, "amount"))
+    return spend.supply_concentration(open_inputs(spark, data_dir).cleaned(LINES, through="amount"))
 
 
 def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme line amounts per category, for setting approval limits."""
-    return spend.amount_quantiles(read_cleaned(spark, data_dir, LINES, "amount"))
+    return estimates.amount_quantiles(open_inputs(spark, data_dir).cleaned(LINES, through="amount"))
 
 
 def department_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store monthly sketches per department, and estimate distinct orders, suppliers and items from them."""
-    sketches = spend.monthly_activity_sketches(read_cleaned(spark, data_dir, LINES, "item_id"))
-    return spend.activity_estimates(Layer.at(spark, out_dir, "facts").store("monthly_activity_sketches", sketches))
+    sketches = estimates.monthly_activity_sketches(open_inputs(spark, data_dir).cleaned(LINES, through="item_id"))
+    return estimates.activity_estimates(Layer.at(spark, out_dir, "sketches").store("monthly_activity", sketches))
 
 
 def contract_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each department's spend by whether the cited contract covered it on the order date."""
+    tables = open_inputs(spark, data_dir)
     return compliance.compliance_by_department(
-        read_cleaned(spark, data_dir, LINES, "amount"), read_cleaned(spark, data_dir, CONTRACTS, "end_date")
+        tables.cleaned(LINES, through="amount"), tables.cleaned(CONTRACTS, through="end_date")
     )
 
 
 def avoidable_off_contract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find off-contract lines for which a fitting contract existed, and suggest it."""
+    tables = open_inputs(spark, data_dir)
     return compliance.avoidable_off_contract(
-        read_cleaned(spark, data_dir, LINES, "amount"), read_cleaned(spark, data_dir, CONTRACTS, "end_date")
+        tables.cleaned(LINES, through="amount"), tables.cleaned(CONTRACTS, through="end_date")
     )
 
 
 def contract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each supplier's contracts into unbroken periods of cover, and show the gaps."""
-    return compliance.coverage_periods(read_cleaned(spark, data_dir, CONTRACTS, "end_date"))
+    return compliance.coverage_periods(open_inputs(spark, data_dir).cleaned(CONTRACTS, through="end_date"))
 
 
 def blocked_supplier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order lines placed while their supplier was blocked."""
-    return compliance.blocked_supplier_orders(
-        read_cleaned(spark, data_dir, LINES, "amount"), read_raw(spark, data_dir, SUPPLIERS)
-    )
+    tables = open_inputs(spark, data_dir)
+    return compliance.blocked_supplier_orders(tables.cleaned(LINES, through="amount"), tables.raw(SUPPLIERS))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lines priced far from their item's median, with the money at stake."""
-    return prices.price_outliers(read_cleaned(spark, data_dir, LINES, "unit_price"))
+    return prices.price_outliers(open_inputs(spark, data_dir).cleaned(LINES, through="unit_price"))
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure purchase price inflation per category with a chained monthly index."""
-    return prices.category_price_index(read_cleaned(spark, data_dir, LINES, "unit_price"))
+    return prices.category_price_index(open_inputs(spark, data_dir).cleaned(LINES, through="unit_price"))

@@ -2,35 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.measures import month_of
-from tallyard.functions.sql import all_present, exprs
+from tallyard.functions.measures import VALUE_TYPE, month_of
 from tallyard.operators.joins import lookup
 from tallyard.operators.medians import lower_medians
-from tallyard.sources.scratch import materialize
+from tallyard.storage.scratch import materialize
 
 
 def price_outliers(lines: DataFrame, factor: int = 2, min_lines: int = 5) -> DataFrame:
     """Lines priced over `factor` times, or under one `factor`-th of, their item's exact median price."""
-    priced = materialize(
-        lines.where("item_id IS NOT NULL AND unit_price > 0").selectExpr(
-            "po_line_id", "item_id", "supplier_id", "unit_price", "qty_ordered"
-        )
-    )
-    medians = lower_medians(priced, "item_id", "unit_price").where(f"value_count >= {min_lines}")
+    price, median = F.col("unit_price"), F.col("median")
+    identity = ("po_line_id", "item_id", "supplier_id")
+    priced = materialize(lines.where("item_id IS NOT NULL AND unit_price > 0").select(*identity, price, "qty_ordered"))
+    medians = lower_medians(priced, "item_id", "unit_price").where(F.col("value_count") >= min_lines)
+    excess = ((price - median) * F.col("qty_ordered")).cast(VALUE_TYPE)
     return (
         lookup(priced, medians, "item_id", "inner")
-        .where(f"unit_price > {factor} * median OR {factor} * unit_price < median")
-        .selectExpr(
-            "po_line_id",
-            "item_id",
-            "supplier_id",
-            "unit_price",
-            "median AS median_price",
-            "CAST((unit_price - median) * qty_ordered AS DECIMAL(38,2)) AS excess_amount",
-        )
+        .where((price > median * factor) | (price * factor < median))
+        .select(*identity, price, median.alias("median_price"), excess.alias("excess_amount"))
     )
 
 
@@ -39,19 +30,23 @@ def category_price_index(lines: DataFrame) -> DataFrame:
 
     A month's link prices the previous month's quantities of the items bought in both months.
     """
-    by_month = "OVER (PARTITION BY category, item_id ORDER BY order_month)"
-    previous = f"lag(struct(price, quantity)) {by_month}"
+    item_months = Window.partitionBy("category", "item_id").orderBy("order_month")
+    follows_on = F.lag("order_month").over(item_months) == F.add_months("order_month", -1)
+    repriced = F.col("spend") / F.col("quantity") * F.col("before.quantity")
+    chained = F.product("price_link").over(Window.partitionBy("category").orderBy("order_month"))
     return (
-        lines.where(f"{all_present('category', 'item_id', 'po_date')} AND unit_price > 0 AND qty_ordered > 0")
-        .groupBy("category", "item_id", F.expr(f"{month_of('po_date')} AS order_month"))
-        .agg(*exprs("sum(qty_ordered) AS quantity", "double(sum(unit_price * qty_ordered)) / sum(qty_ordered) AS price"))
-        .selectExpr("*", f"IF(lag(order_month) {by_month} = add_months(order_month, -1), {previous}, NULL) AS before")
+        lines.dropna(subset=["category", "item_id", "po_date"])
+        .where("unit_price > 0 AND qty_ordered > 0")
+        .groupBy("category", "item_id", month_of("po_date").alias("order_month"))
+        .agg(
+            F.sum("qty_ordered").alias("quantity"),
+            F.sum(F.col("unit_price") * F.col("qty_ordered")).cast("double").alias("spend"),
+        )
+        .withColumn("before", F.when(follows_on, F.lag(F.struct("spend", "quantity")).over(item_months)))
         .groupBy("category", "order_month")
         .agg(
-            *exprs(
-                "count(before) AS matched_items",
-                "coalesce(sum(price * before.quantity) / sum(before.price * before.quantity), 1) AS price_link",
-            )
+            F.count("before").alias("matched_items"),
+            F.coalesce(F.sum(repriced) / F.sum("before.spend"), F.lit(1.0)).alias("price_link"),
         )
-        .selectExpr("*", "100 * exp(sum(ln(price_link)) OVER (PARTITION BY category ORDER BY order_month)) AS price_index")
+        .withColumn("price_index", chained * 100)
     )

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import month_of, percent
-from tallyard.functions.sql import all_present, exprs
 from tallyard.operators.dedup import top_per_key
 from tallyard.operators.joins import lookup
 from tallyard.plans.marts import supplied_quantities, supplier_reject_reasons
@@ -17,15 +16,15 @@ def top_reasons(lines: DataFrame, receipts: DataFrame, count: int = 3) -> DataFr
 
     Reasons can be free text, so a supplier's total is aggregated apart rather than in a window.
     """
-    reasons = supplier_reject_reasons(supplied_quantities(lines, receipts.where("qty_rejected > 0"), "reject_reason"))
-    totals = reasons.groupBy("supplier_id").agg(F.expr("sum(qty_rejected_total) AS all_reasons"))
-    top = top_per_key(reasons, ["supplier_id"], ["qty_rejected_total DESC", "reject_reason"], count, "position")
-    return lookup(top, totals, "supplier_id", match_nulls=True).selectExpr(
+    reasons = supplier_reject_reasons(supplied_quantities(lines, receipts.where("qty_rejected > 0"), by_reason=True))
+    totals = reasons.groupBy("supplier_id").agg(F.sum("qty_rejected_total").alias("all_reasons"))
+    top = top_per_key(reasons, ["supplier_id"], [F.desc("qty_rejected_total"), "reject_reason"], count)
+    return lookup(top, totals, "supplier_id", match_nulls=True).select(
         "supplier_id",
         "position",
         "reject_reason",
         "qty_rejected_total",
-        f"{percent('qty_rejected_total', 'all_reasons')} AS share_pct",
+        percent("qty_rejected_total", "all_reasons").alias("share_pct"),
     )
 
 
@@ -36,31 +35,29 @@ def rate_alerts(lines: DataFrame, receipts: DataFrame, sigmas: int = 3, min_rece
     multiplied out into whole numbers, so a month right at the limit is not decided by rounding.
     """
     per_line = (
-        receipts.where(all_present("receipt_date", "qty_rejected"))
-        .groupBy("po_line_id", F.expr(f"{month_of('receipt_date')} AS receipt_month"))
-        .agg(*exprs("count(*) AS receipts", "count_if(qty_rejected > 0) AS rejected"))
+        receipts.dropna(subset=["receipt_date", "qty_rejected"])
+        .groupBy("po_line_id", month_of("receipt_date").alias("receipt_month"))
+        .agg(F.count("*").alias("receipts"), F.count_if(F.col("qty_rejected") > 0).alias("rejected"))
     )
-
-    def whole(column: str) -> str:
-        return f"CAST({column} AS DECIMAL(19,0))"
-
-    excess = f"{whole('rejected_count')} * all_receipts - {whole('all_rejected')} * receipt_count"
-    spread = f"{sigmas**2} * {whole('receipt_count')} * all_rejected * (all_receipts - all_rejected)"
-    return (
-        lines.where("supplier_id IS NOT NULL")
+    months = (
+        lines.dropna(subset="supplier_id")
         .join(per_line, "po_line_id")
         .groupBy("supplier_id", "receipt_month")
-        .agg(*exprs("sum(receipts) AS receipt_count", "sum(rejected) AS rejected_count"))
-        .selectExpr(
-            "*",
-            "sum(receipt_count) OVER (PARTITION BY supplier_id) AS all_receipts",
-            "sum(rejected_count) OVER (PARTITION BY supplier_id) AS all_rejected",
-        )
-        .selectExpr("*", f"{excess} AS excess", "all_rejected / all_receipts AS usual_share")
-        # A square too large for a decimal is certainly above the spread.
-        .where(f"receipt_count >= {min_receipts} AND excess > 0 AND (try_multiply(excess, excess) > {spread}) IS NOT FALSE")
-        .selectExpr(
-            "* EXCEPT (all_receipts, all_rejected, excess)",
-            f"usual_share + {sigmas} * sqrt(usual_share * (1 - usual_share) / receipt_count) AS upper_limit",
-        )
+        .agg(F.sum("receipts").alias("receipt_count"), F.sum("rejected").alias("rejected_count"))
+    )
+    supplier = Window.partitionBy("supplier_id")
+    overall = {"all_receipts": F.sum("receipt_count").over(supplier), "all_rejected": F.sum("rejected_count").over(supplier)}
+    count, rejected, all_receipts, all_rejected = (
+        F.col(name).cast("decimal(19,0)") for name in ("receipt_count", "rejected_count", *overall)
+    )
+    excess = rejected * all_receipts - all_rejected * count
+    spread = count * all_rejected * (all_receipts - all_rejected) * sigmas**2
+    # A square too large for a decimal is certainly above the spread.
+    is_beyond_limit = (excess > 0) & F.coalesce(F.try_multiply(excess, excess) > spread, F.lit(True))
+    usual = F.col("all_rejected") / F.col("all_receipts")
+    limit = usual + F.sqrt(usual * (1 - usual) / F.col("receipt_count")) * sigmas
+    return (
+        months.withColumns(overall)
+        .where((count >= min_receipts) & is_beyond_limit)
+        .select(*months.columns, usual.alias("usual_share"), limit.alias("upper_limit"))
     )

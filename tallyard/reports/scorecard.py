@@ -3,46 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyard.functions.measures import money_total, percent
-from tallyard.functions.sql import exprs
+from tallyard.functions.measures import VALUE_TYPE, money_total, percent, sum_if
 
 
 def supplier_scorecard(lines: DataFrame, receipts: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Orders, spend, late share, reject share, off-contract share and the value of what was rejected."""
     deliveries = receipts.groupBy("po_line_id").agg(
-        *exprs(
-            "count(*) AS receipt_count",
-            "max(receipt_date) AS last_receipt_date",
-            "sum(qty_received) AS received",
-            "sum(qty_rejected) AS rejected",
-        )
+        F.count("*").alias("receipt_count"),
+        F.max("receipt_date").alias("last_receipt_date"),
+        F.sum("qty_received").alias("received"),
+        F.sum("qty_rejected").alias("rejected"),
     )
     return (
         lines.join(deliveries, "po_line_id", "left")
         .groupBy("supplier_id")
         .agg(
-            *exprs(
-                "count(DISTINCT po_id) AS order_count",
-                f"{money_total('amount')} AS amount_total",
-                "count(receipt_count) AS delivered",
-                "count_if(last_receipt_date > promised_delivery_date) AS delayed",
-                "sum(received) AS received",
-                "sum(rejected) AS rejected",
-                "coalesce(sum(IF(contract_id IS NULL, amount, NULL)), 0) AS off_contract",
-                "CAST(sum(rejected * unit_price) AS DECIMAL(38,2)) AS rejected_value",
-            )
+            F.count_distinct("po_id").alias("order_count"),
+            money_total("amount").alias("amount_total"),
+            F.count("receipt_count").alias("delivered"),
+            F.count_if(F.col("last_receipt_date") > F.col("promised_delivery_date")).alias("delayed"),
+            F.sum("received").alias("received"),
+            F.sum("rejected").alias("rejected"),
+            sum_if(F.isnull("contract_id"), "amount").alias("off_contract"),
+            F.sum(F.col("rejected") * F.col("unit_price")).cast(VALUE_TYPE).alias("rejected_value"),
         )
         .join(suppliers, "supplier_id", "left")
-        .selectExpr(
+        .select(
             "supplier_id",
             "supplier_name",
             "status",
             "order_count",
             "amount_total",
-            f"{percent('delayed', 'delivered')} AS delayed_share_pct",
-            f"{percent('rejected', 'received')} AS reject_share_pct",
-            f"{percent('off_contract', 'amount_total')} AS no_contract_share_pct",
+            percent("delayed", "delivered").alias("delayed_share_pct"),
+            percent("rejected", "received").alias("reject_share_pct"),
+            percent("off_contract", "amount_total").alias("no_contract_share_pct"),
             "rejected_value",
         )
     )

@@ -5,65 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.measures import money_total, month_of, percent
-from tallyard.functions.sql import all_present, array_of, exprs
+from tallyard.functions.columns import best_by
+from tallyard.functions.measures import money_total, month_of, or_zero, percent, sum_if
 from tallyard.operators.joins import lookup
-from tallyard.operators.running import in_blocks, with_preceding
+from tallyard.operators.running import SplitWindow
 
 HIERARCHY = ("order_month", "plant", "dept_id", "buyer")
 
-# The ids that are counted approximately, by the name of their estimate.
-COUNTED_IDS = {"order": "po_id", "supplier": "supplier_id", "item": "item_id"}
-
-# 2^14 registers give a HyperLogLog sketch a standard error of 0.8%.
-SKETCH_BITS = 14
-
 
 def spend_rollup(lines: DataFrame, departments: DataFrame) -> DataFrame:
     """Lines, spend and off-contract spend at every `depth` of the hierarchy; depth 0 is the total.
 
     The lines are aggregated first, so the lookup and the five-fold expansion see only the finest groups.
     """
-    finest = lines.groupBy(F.expr(f"{month_of('po_date')} AS order_month"), "dept_id", "buyer").agg(
-        *exprs("count(*) AS lines", "sum(amount) AS spend", "sum(IF(contract_id IS NULL, amount, NULL)) AS off_contract")
+    finest = lines.groupBy(month_of("po_date").alias("order_month"), "dept_id", "buyer").agg(
+        F.count("*").alias("lines"),
+        or_zero(F.sum("amount")).alias("spend"),
+        sum_if(F.isnull("contract_id"), "amount").alias("off_contract"),
     )
     return (
         lookup(finest, departments.select("dept_id", "plant"), "dept_id")
         .rollup(*HIERARCHY)
         .agg(
-            *exprs(
-                f"{len(HIERARCHY)} - bit_count(grouping_id()) AS depth",
-                "sum(lines) AS line_count",
-                f"{money_total('coalesce(spend, 0)')} AS amount_total",
-                f"{money_total('coalesce(off_contract, 0)')} AS amount_no_contract",
-            )
+            (len(HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.sum("lines").alias("line_count"),
+            money_total("spend").alias("amount_total"),
+            money_total("off_contract").alias("amount_no_contract"),
         )
-        .selectExpr("depth", "* EXCEPT (depth)")
+        .select("depth", *HIERARCHY, "line_count", "amount_total", "amount_no_contract")
     )
 
 
 def abc_classes(lines: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
     """Rank the suppliers with positive spend and class them by the share of spend ranked above them."""
-    order = [F.desc("amount_total"), "supplier_id"]
-    spend = in_blocks(
-        lines.where("supplier_id IS NOT NULL")
+    ranking = SplitWindow(order=[F.desc("amount_total"), "supplier_id"])
+    spend = ranking.cut(
+        lines.dropna(subset="supplier_id")
         .groupBy("supplier_id")
-        .agg(F.expr(f"{money_total('amount')} AS amount_total"))
-        .where("amount_total > 0"),
-        by=[],
-        order=order,
+        .agg(money_total("amount").alias("amount_total"))
+        .where("amount_total > 0")
+    )
+    spent_ahead, grand_total = F.col("spent_ahead"), F.col("grand_total")
+    abc_class = (
+        F.when(spent_ahead * 100 < grand_total * a_pct, "A")
+        .when(spent_ahead * 100 < grand_total * b_pct, "B")
+        .otherwise("C")
     )
     return (
-        with_preceding(spend, "sum", {"ahead": "1", "spent_ahead": "amount_total"}, by=[], order=order)
-        .withColumn("grand_total", spend.selectExpr(money_total("amount_total")).scalar())
-        .selectExpr(
+        ranking.sum_before(spend, ahead=F.lit(1), spent_ahead="amount_total")
+        .withColumn("grand_total", spend.agg(money_total("amount_total")).scalar())
+        .select(
             "supplier_id",
             "amount_total",
-            "ahead + 1 AS position",
-            f"{percent('spent_ahead + amount_total', 'grand_total')} AS cumulative_share_pct",
-            f"""CASE WHEN 100 * spent_ahead < {a_pct} * grand_total THEN 'A'
-                     WHEN 100 * spent_ahead < {b_pct} * grand_total THEN 'B'
-                     ELSE 'C' END AS abc_class""",
+            (F.col("ahead") + 1).alias("position"),
+            percent(spent_ahead + F.col("amount_total"), grand_total).alias("cumulative_share_pct"),
+            abc_class.alias("abc_class"),
         )
     )
 
@@ -71,60 +67,16 @@ def abc_classes(lines: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame
 def supply_concentration(lines: DataFrame) -> DataFrame:
     """How each item's spend divides among suppliers: the largest, and the Herfindahl index of all."""
     return (
-        lines.where(f"{all_present('item_id', 'supplier_id')} AND amount > 0")
+        lines.dropna(subset=["item_id", "supplier_id"])
+        .where("amount > 0")
         .groupBy("item_id", "supplier_id")
-        .agg(F.expr("sum(amount) AS spend"))
+        .agg(F.sum("amount").alias("spend"))
         .groupBy("item_id")
         .agg(
-            *exprs(
-                "count(*) AS supplier_count",
-                f"{money_total('spend')} AS amount_total",
-                "min(struct(-spend, supplier_id)).supplier_id AS top_supplier_id",
-                "max(spend) AS top_spend",
-                "sum(pow(spend, 2)) AS squares",
-            )
-        )
-        .selectExpr(
-            "* EXCEPT (top_spend, squares)",
-            f"{percent('top_spend', 'amount_total')} AS top_share_pct",
-            "squares / pow(amount_total, 2) AS concentration",
+            F.count("*").alias("supplier_count"),
+            money_total("spend").alias("amount_total"),
+            best_by("supplier_id", "spend").alias("top_supplier_id"),
+            percent(F.max("spend"), F.sum("spend")).alias("top_share_pct"),
+            (F.sum(F.pow("spend", 2)) / F.pow(F.sum("spend"), 2)).alias("concentration"),
         )
     )
-
-
-def amount_quantiles(lines: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99), accuracy: int = 10_000) -> DataFrame:
-    """Typical and extreme line amounts per category, on and off contract, to within 1/`accuracy` in rank."""
-    fractions = array_of(p / 100 for p in percentiles)
-    return (
-        lines.where("amount IS NOT NULL")
-        .groupBy("category", F.expr("contract_id IS NOT NULL AS has_contract"))
-        .agg(*exprs("count(*) AS line_count", f"percentile_approx(amount, {fractions}, {accuracy}) AS amounts"))
-        .selectExpr("* EXCEPT (amounts)", *(f"amounts[{n}] AS p{p}_amount" for n, p in enumerate(percentiles)))
-    )
-
-
-def monthly_activity_sketches(lines: DataFrame) -> DataFrame:
-    """Per department and month, the line count and a mergeable sketch of each of the `COUNTED_IDS`."""
-    # Ids are hashed first because the sketch would pass over the empty string.
-    sketches = [
-        f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS}) AS {name}_sketch"
-        for name, column in COUNTED_IDS.items()
-    ]
-    return (
-        lines.where(all_present("dept_id", "po_date"))
-        .groupBy("dept_id", F.expr(f"{month_of('po_date')} AS order_month"))
-        .agg(*exprs("count(*) AS line_count", *sketches))
-    )
-
-
-def activity_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct counts from the monthly sketches, and over all months where `order_month` is null."""
-    overall = sketches.groupBy("dept_id").agg(
-        *exprs("sum(line_count) AS line_count", *(f"hll_union_agg({n}_sketch) AS {n}_sketch" for n in COUNTED_IDS))
-    )
-    return sketches.unionByName(overall, allowMissingColumns=True).selectExpr(
-        "dept_id",
-        "order_month",
-        "line_count",
-        *(f"hll_sketch_estimate({name}_sketch) AS {name}_estimate" for name in COUNTED_IDS),
-    )

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""A Spark session with the settings that the jobs are designed for. They also run in any other session."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Jobs and stream batches repeat the same stages; these two let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

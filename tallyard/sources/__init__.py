@@ -1 +1 @@
-"""Reading and writing: raw tables, CSV files, the warehouse's layers and scratch space."""
+"""The forms in which extracts arrive and leave: CSV folders, landed CSV files and Parquet tables."""

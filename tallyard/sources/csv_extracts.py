@@ -1,6 +1,10 @@
 """CSV extracts on a file system.
 
 An entity's extract is `<folder>/<entity>.csv`: one file, or a folder of files that each have a header.
+
+Spark's CSV source does the reading, with two additions. It passes over undecodable bytes, blank
+records and an unclosed quote, so a quick scan of the lines looks for those first. And it cannot
+split a file whose values may hold line breaks, so very large files are read line by line instead.
 """
 
 from __future__ import annotations
@@ -8,109 +12,143 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.entities import Entity
 from tallyard.errors import BrokenFileError
-from tallyard.functions.sql import exprs, literal
-from tallyard.operators.running import BLOCK, with_preceding
+from tallyard.operators.running import BLOCK, SplitWindow
 from tallyard.sources import csv_format
-from tallyard.sources.concurrency import run_together
-from tallyard.sources.files import FileSystem
-from tallyard.sources.scratch import materialize
+from tallyard.sources.csv_format import RECORD_END, Encoding
+from tallyard.storage.concurrency import run_together
+from tallyard.storage.files import FileSystem
+from tallyard.storage.scratch import materialize
 
 # A file up to this size is read by one task, without a shuffle. Larger ones are split.
-WHOLE_FILE_BYTES = 64 << 20
+WHOLE_FILE_BYTES = 1 << 30
 
-# About 50 MB of order lines, the widest entity.
-RECORDS_PER_FILE = 200_000
+# About 300 MB of order lines, the widest entity.
+RECORDS_PER_FILE = 1_000_000
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
-_ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+_ROWS_PER_PARTITION_ID = 1 << 33
 
 
 def extract_path(folder: str, entity: Entity) -> str:
     return f"{folder}/{entity.name}.csv"
 
 
-def _refuse(problem: str) -> str:
-    return BrokenFileError.raised_in_sql("file", literal(f" {problem}"))
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    entity: Entity,
+    delimiter: str = ",",
+    encoding: str = "utf-8",
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """Read a file, or a folder of files, into the entity's text columns by position.
 
+    Each file's first record is skipped, whatever it says, and no value is altered. A missing path
+    raises `FileNotFoundError`. A broken file raises `BrokenFileError` at once, or fails the action
+    that reads its columns.
+    """
+    options, codec, files = csv_format.reader_options(delimiter), Encoding(encoding), FileSystem(spark, path)
+    if not files.exists(path):
+        raise FileNotFoundError(path)
+    text = spark.read.text(path, lineSep="\n")
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    if not _check_small_files(_lines(text.where(is_small), codec), codec):
+        return _read_by_lines(text, entity, delimiter, codec)
+    whole_files = spark.read.options(**options).csv(
+        path, entity.raw_schema, header=True, multiLine=True, lineSep="\n", encoding=codec.spark_charset
+    )
+    rows = _without_carriage_return(whole_files.where(is_small))
+    if not codec.is_utf8:
+        rows = rows.withColumns({column: codec.restore(F.col(column)) for column in entity.columns})
+    if files.size(path) <= whole_file_bytes or text.where(~is_small).isEmpty():
+        return rows
+    return rows.union(_read_by_lines(text.where(~is_small), entity, delimiter, codec))
 
-def _decoded_or_refused(content: str, encoding: str) -> str:
-    return f"coalesce({csv_format.decoded(content, encoding)}, {_refuse(f'is not valid {encoding}')})"
 
+def _without_carriage_return(rows: DataFrame) -> DataFrame:
+    """Take the CR of a CRLF record end off an unquoted last field.
 
-def _records_of_whole_files(files: DataFrame, encoding: str) -> DataFrame:
-    balanced = f"{csv_format.quote_count('text')} % 2 = 0"
-    records = f"IF({balanced}, {csv_format.split_records('text')}, {_refuse('ends inside quotes')})"
-    return (
-        files.selectExpr("path AS file", f"{_decoded_or_refused('content', encoding)} AS text")
-        .selectExpr("file", f"posexplode({records}) AS (record_no, record)")
-        .where("record_no > 0")
-        .select("file", "record")
+    Only when records are taken to end in LF does Spark leave line breaks inside values alone.
+    """
+    last = F.col(rows.columns[-1])
+    bare = F.when(~last.endswith("\r"), last).when(last != "\r", F.left(last, F.length(last) - 1))
+    return rows.withColumn(rows.columns[-1], bare)
+
+
+def _lines(text: DataFrame, codec: Encoding) -> DataFrame:
+    """Each `line`, null if undecodable, with its place in its file and whether it opens or closes quotes."""
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias(BLOCK),
+        F.monotonically_increasing_id().alias("line_no"),
+        codec.decode(F.col("value").cast("binary")).alias("line"),
+        F.col("value").isin("", "\r").alias("is_blank"),
+        csv_format.has_odd_quotes("value").cast("int").alias("toggles"),
+    )
+
+
+def _fault(codec: Encoding, has_blank_record: Column) -> Column:
+    """An aggregate over a file's lines that describes what is wrong with it, if anything."""
+    problem = (
+        F.when(F.bool_or(F.isnull("line")), f" is not valid {codec.name}")
+        .when(F.sum("toggles") % 2 == 1, " ends inside quotes")
+        .when(has_blank_record, " has a blank record")
     )
+    return F.concat("file", problem).alias("fault")
 
 
-def _records_of_split_files(lines: DataFrame, encoding: str) -> DataFrame:
-    """Put records together from lines that different tasks have read.
+def _check_small_files(lines: DataFrame, codec: Encoding) -> bool:
+    """Raise the faults that Spark's reader would pass over, and say whether it can read the files exactly.
 
-    A line ends a record if the file holds an even number of quotes up to the end of that line.
+    It cannot if a record's last value itself ends in CR. Only the few telling lines are shuffled.
     """
-    lines = materialize(
-        lines.selectExpr("_metadata.file_path AS file", f"_metadata.file_block_start AS {BLOCK}", "value")
-        .selectExpr("file", BLOCK, f"{_decoded_or_refused('CAST(value AS BINARY)', encoding)} AS line")
-        .selectExpr("*", "monotonically_increasing_id() AS line_no", f"{csv_format.quote_count('line')} AS quotes")
-    )
-    in_file_order = {"by": ["file"], "order": ["line_no"]}
-    lines = with_preceding(lines, "sum", {"quotes_before": "quotes"}, **in_file_order).selectExpr(
-        "*", "quotes_before % 2 = 0 AS opens", "(quotes_before + quotes) % 2 = 0 AS closes"
-    )
-    lines = with_preceding(lines, "sum", {"record_no": "CAST(closes AS INT)"}, **in_file_order).where("record_no > 0")
-    rejoined = rf"array_join(sort_array(collect_list(struct({BLOCK}, line_no, line))).line, '\n')"
-    long_records = (
-        lines.where("NOT (opens AND closes)")
-        .groupBy("file", "record_no")
-        .agg(F.expr(f"IF(any(closes), {rejoined}, {_refuse('ends inside quotes')}) AS line"))
-    )
-    return (
-        lines.where("opens AND closes")
-        .select("file", "line")
-        .union(long_records.select("file", "line"))
-        .selectExpr("file", r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record")
+    outside_quotes = F.sum("toggles").over(Window.partitionBy("file").orderBy(BLOCK, "line_no")) % 2 == 0
+    ends_in_quoted_cr = F.col("line").endswith('\r"') | F.col("line").endswith('\r"\r')
+    fault, is_ambiguous = (
+        lines.where(F.expr("line IS NULL OR is_blank OR toggles = 1") | ends_in_quoted_cr)
+        .withColumn("is_blank_record", F.col("is_blank") & outside_quotes)
+        .groupBy("file")
+        .agg(_fault(codec, F.bool_or("is_blank_record")), F.bool_or(ends_in_quoted_cr).alias("is_ambiguous"))
+        .agg(F.min("fault"), F.bool_or("is_ambiguous"))
+        .first()
     )
+    if fault:
+        raise BrokenFileError(fault)
+    return not is_ambiguous
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    entity: Entity,
-    delimiter: str = ",",
-    encoding: str = "utf-8",
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Read a file, or a folder of files, into the entity's text columns by position.
+def _read_by_lines(text: DataFrame, entity: Entity, delimiter: str, codec: Encoding) -> DataFrame:
+    """Put each record together from lines that different tasks have read, and parse it.
 
-    Each file's first record is skipped, whatever it says, and no value is altered. A missing path
-    raises `FileNotFoundError`. A broken file fails the action that reads it.
+    The lines that toggle quoting pair up as the first and last lines of records with line breaks.
+    Any other line that is not between such a pair is a record by itself.
     """
-    separator = literal(csv_format.check_delimiter(delimiter))
-    file_system = FileSystem(spark, path)
-    if not file_system.exists(path):
-        raise FileNotFoundError(path)
-    files = spark.read.format("binaryFile").load(path)
-    records = _records_of_whole_files(files.where(f"length <= {whole_file_bytes}"), encoding)
-    if file_system.size(path) > whole_file_bytes and not files.where(f"length > {whole_file_bytes}").isEmpty():
-        lines = spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {whole_file_bytes}")
-        records = records.union(_records_of_split_files(lines, encoding))
-    width = len(entity.columns)
-    # The width is checked inside a generator, which stays in the plan when columns are pruned.
-    checked = f"IF(size(fields) = {width}, array(fields), {_refuse(f'has a record without {width} fields')})"
+    lines = materialize(_lines(text, codec))
+    # Checked up front, because an unclosed quote would make the rest of its file one record.
+    (fault,) = lines.groupBy("file").agg(_fault(codec, has_blank_record=F.lit(False))).agg(F.min("fault")).first()
+    if fault:
+        raise BrokenFileError(fault)
+    in_file = SplitWindow(by=["file"], order=["line_no"])
+    lines = in_file.sum_before(lines, lines_before=F.lit(1), toggles_before="toggles")
+    stands_alone = F.expr("toggles = 0 AND toggles_before % 2 = 0")
+    not_blank = F.when(F.col("is_blank"), BrokenFileError.as_column("%s has a blank record", "file")).otherwise(F.col("line"))
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("lines_before", "line")))["line"], "\n")
+    long_records = (
+        lines.where(~stands_alone)
+        .groupBy("file", F.expr("toggles_before DIV 2"))
+        .agg(F.min("lines_before").alias("lines_before"), rejoined.alias("record"))
+    )
     return (
-        records.selectExpr("file", f"{csv_format.split_fields('record', separator)} AS fields")
-        .selectExpr(f"explode({checked}) AS fields")
-        .selectExpr(*csv_format.bind_fields("fields", entity.columns))
+        long_records.select("lines_before", "record")
+        .union(lines.where(stands_alone).select("lines_before", not_blank))
+        .where("lines_before > 0")
+        .select(csv_format.parse_record(F.regexp_replace("record", r"\r\z", ""), entity, delimiter).alias("fields"))
+        .select("fields.*")
     )
 
 
@@ -124,22 +162,23 @@ def write_csv(
 ) -> None:
     """Replace `path` with a folder of UTF-8 files, each with a header and CRLF record ends.
 
-    The empty string reads back as null unless `quote_empty` is set.
+    The empty string reads back as null unless `quote_empty` is set. Records go through the text
+    sink because the CSV sink would also turn the line feeds inside values into CRLF.
     """
-    header = csv_format.check_delimiter(delimiter).join(entity.columns) + csv_format.RECORD_END
-    opening = f"IF({_ROW_IN_PARTITION} % {records_per_file} = 0, {literal(header)}, '')"
-    record = csv_format.join_fields(entity.columns, delimiter, quote_empty)
+    record = csv_format.format_record(entity, delimiter, quote_empty)
+    header = delimiter.join(entity.columns) + RECORD_END
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID % records_per_file == 0
     written = Observation()
     (
-        rows.selectExpr(*(f"CAST({column} AS STRING) AS {column}" for column in entity.columns))
-        .observe(written, *exprs("count(*) AS records"))
-        .selectExpr(f"concat({opening}, {record}) AS value")
+        # Observing first also keeps the rows of a local table from being numbered before they are partitioned.
+        rows.observe(written, F.count("*").alias("records"))
+        .select(F.concat(F.when(opens_file, header).otherwise(""), record))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", records_per_file)
-        .text(path, lineSep=csv_format.RECORD_END)
+        .text(path, lineSep=RECORD_END)
     )
     if not written.get["records"]:
-        FileSystem(rows.sparkSession, path).create_text(f"{path}/header.txt", header)
+        rows.select(*entity.columns).limit(0).write.csv(path, "overwrite", sep=delimiter, header=True, lineSep=RECORD_END)
 
 
 def write_extracts(

@@ -1,95 +1,92 @@
-"""The extracts' CSV dialect, as SQL expressions.
+"""The extracts' CSV dialect, and the options that make Spark keep to it.
 
 Records end in CRLF or LF. Between double quotes, delimiters and line breaks are data and a doubled
 quote is one quote. An unquoted empty field is null, and a quoted one is the empty string.
-
-Spark's CSV source cannot keep to this. Its reader skips blank records, replaces undecodable bytes,
-accepts a file that ends inside quotes, and gives a file with quoted line breaks to a single task.
-Its writer rewrites line breaks inside values. The expressions here run in the JVM all the same.
 """
 
 from __future__ import annotations
 
 import codecs
-from collections.abc import Sequence
 
-from tallyard.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyard.entities import Entity
+from tallyard.functions.columns import ColumnOrName
 
 RECORD_END = "\r\n"
 
-# Possessive repeats keep the regex engine from recursing, however long a value is.
-_RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))*+)(?:\r?\n|\z)'
+# Spark reads a quoted empty field as null unless some other text is declared to stand for null.
+_TEXT_THAT_NEVER_OCCURS = "\x01null:5d1c0b6e-7f43-4a8e-9c27-e0b94a3f61d8\x01"
 
 
-def check_delimiter(delimiter: str) -> str:
-    if len(delimiter) != 1 or delimiter.isalnum() or delimiter in '"\r\n':
+def _dialect(delimiter: str) -> dict[str, str]:
+    if len(delimiter) != 1 or not delimiter.isascii() or delimiter in '"\\\r\n':
         raise ValueError(f"{delimiter!r} cannot separate CSV fields")
-    return delimiter
+    return {"sep": delimiter, "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _code_page(encoding: str) -> dict[int, str]:
-    """The character for each byte that a single-byte encoding defines."""
-    characters = {}
-    for byte in range(256):
-        try:
-            characters[byte] = codecs.getincrementaldecoder(encoding)().decode(bytes([byte]))
-        except UnicodeDecodeError:
-            continue
-    if not all(characters.values()) or any(characters.get(byte) != chr(byte) for byte in range(128)):
-        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
-    return characters
+def reader_options(delimiter: str) -> dict[str, str]:
+    """Options under which no value is altered and a record of the wrong width is an error."""
+    return {**_dialect(delimiter), "nullValue": _TEXT_THAT_NEVER_OCCURS, "mode": "FAILFAST"}
 
 
-def decoded(content: str, encoding: str) -> str:
-    """The bytes in `content` as text, or null if they are not valid in `encoding`."""
-    if codecs.lookup(encoding).name in ("utf-8", "utf-8-sig"):
-        return f"try_validate_utf8(CAST({content} AS STRING))"
-    # Spark decodes only a few charsets, so the bytes are read as Latin-1 and then mapped.
-    page = _code_page(encoding)
-    upper = [byte for byte in page if byte >= 128]
-    latin, native = literal("".join(map(chr, upper))), literal("".join(page[byte] for byte in upper))
-    undefined = [f"contains({content}, X'{byte:02X}')" for byte in range(256) if byte not in page]
-    text = f"translate(decode({content}, 'ISO-8859-1'), {latin}, {native})"
-    return f"IF({' OR '.join(undefined) or 'false'}, NULL, {text})"
+def parse_record(record: ColumnOrName, entity: Entity, delimiter: str) -> Column:
+    """A record's fields as a struct of the entity's text columns, bound by position."""
+    return F.from_csv(record, entity.raw_schema, reader_options(delimiter))
 
 
-def quote_count(text: str) -> str:
-    return f"""(octet_length({text}) - octet_length(replace({text}, '"')))"""
+def format_record(entity: Entity, delimiter: str, quote_empty: bool) -> Column:
+    """A row as one record, without its line end. Unless `quote_empty` is set, '' is written like null."""
+    return F.to_csv(F.struct(*entity.columns), {**_dialect(delimiter), "emptyValue": '""' if quote_empty else ""})
 
 
-def split_records(text: str) -> str:
-    """The records of a text whose quotes are balanced, without their line ends."""
-    return f"regexp_extract_all({text}, {literal(_RECORD)}, 1)"
+def has_odd_quotes(text: ColumnOrName) -> Column:
+    """Whether reading `text` leads from outside a quoted field to inside one, or the reverse."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
-def split_fields(record: str, delimiter: str) -> str:
-    """A record's fields as they are written, quotes included. `delimiter` is SQL too."""
-    pattern = rf"""concat('((?:[^"\\', {delimiter}, ']++|"[^"]*+")*+)\\', {delimiter})"""
-    quoted = f"regexp_extract_all(concat({record}, {delimiter}), {pattern}, 1)"
-    return rf"""IF(contains({record}, '"'), {quoted}, split({record}, concat('\\', {delimiter}), -1))"""
+class Encoding:
+    """UTF-8, or a single-byte extension of ASCII such as windows-1251.
 
+    Spark knows only a few charsets and replaces the bytes that it cannot decode. A single-byte
+    encoding is therefore read as Latin-1 and mapped afterwards, and validity is checked apart.
+    """
 
-def field_value(field: str) -> str:
-    """The value that a written field stands for."""
-    # Two quoted runs that touch have a doubled quote between them.
-    unquoted = f"""regexp_replace({field}, '"([^"]*+)"(?=("?))', '$1$2')"""
-    return f"""CASE WHEN contains({field}, '"') THEN {unquoted} WHEN {field} <> '' THEN {field} END"""
+    def __init__(self, name: str):
+        self.name = name
+        self.is_utf8 = codecs.lookup(name).name in ("utf-8", "utf-8-sig")
+        self.spark_charset = "UTF-8" if self.is_utf8 else "ISO-8859-1"
+        self._characters = {} if self.is_utf8 else _code_page(name)
 
+    def is_valid(self, content: Column) -> Column:
+        """Whether the bytes in `content` decode."""
+        if self.is_utf8:
+            return F.is_valid_utf8(content.cast("string"))
+        undefined = "".join(rf"\x{byte:02x}" for byte in range(256) if byte not in self._characters)
+        return ~F.decode(content, self.spark_charset).rlike(f"[{undefined}]") if undefined else F.lit(True)
 
-def bind_fields(fields: str, columns: Sequence[str]) -> list[str]:
-    """Select expressions that give the array `fields` its column names by position."""
-    return [f"{field_value(f'{fields}[{position}]')} AS {column}" for position, column in enumerate(columns)]
+    def restore(self, text: Column) -> Column:
+        """The true characters of a text that was read as `spark_charset`."""
+        if self.is_utf8:
+            return text
+        upper = {chr(byte): character for byte, character in self._characters.items() if byte >= 128}
+        return F.translate(text, "".join(upper), "".join(upper.values()))
 
+    def decode(self, content: Column) -> Column:
+        """The bytes in `content` as text, or null if they are not valid."""
+        text = content.cast("string") if self.is_utf8 else F.decode(content, self.spark_charset)
+        return F.when(self.is_valid(content), self.restore(text))
 
-def join_fields(columns: Sequence[str], delimiter: str, quote_empty: bool) -> str:
-    """One record, without its line end. Unless `quote_empty` is set, '' is written like null."""
 
-    def written(column: str) -> str:
-        text = f"CAST({column} AS STRING)"
-        reasons = [f"contains({text}, {literal(character)})" for character in (delimiter, '"', "\r", "\n")]
-        if quote_empty:
-            reasons.append(f"{text} = ''")
-        quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
-        return f"IF({' OR '.join(reasons)}, {quoted}, coalesce({text}, ''))"
-
-    return f"concat_ws({literal(delimiter)}, {', '.join(map(written, columns))})"
+def _code_page(encoding: str) -> dict[int, str]:
+    """The character for each byte that a single-byte encoding defines."""
+    characters = {}
+    for byte in range(256):
+        try:
+            characters[byte] = codecs.getincrementaldecoder(encoding)().decode(bytes([byte]))
+        except UnicodeError:
+            continue
+    if not all(characters.values()) or any(characters.get(byte) != chr(byte) for byte in range(128)):
+        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
+    return characters

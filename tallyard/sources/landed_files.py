@@ -5,18 +5,37 @@ A file is judged and split where it is read, so none of this shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyard.entities import ENTITIES, Entity
-from tallyard.errors import BrokenFileError
-from tallyard.functions.sql import array_of, exprs
-from tallyard.sources import csv_format
-from tallyard.sources.warehouse import Layer, Table
+from tallyard.functions.columns import switch
+from tallyard.sources.csv_format import Encoding, parse_record
 
-# The encodings in which files land. A file that names another one counts as undecodable.
+# The settings with which files land.
 ENCODINGS = ("utf-8", "windows-1251")
+DELIMITERS = (",", ";")
 
-IS_SOUND = "verdict IN ('ok', 'empty')"
+# The verdicts under which a file can be loaded.
+SOUND_VERDICTS = ("ok", "empty")
+
+# A record and its line end. Possessive repeats keep the regex engine from recursing on long values.
+_RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))*+)(?:\r?\n|\z)'
+
+
+def is_sound() -> Column:
+    """Whether an inspected file can be loaded."""
+    return F.col("verdict").isin(*SOUND_VERDICTS)
+
+
+def _text() -> Column:
+    return switch("encoding", {name: Encoding(name).decode(F.col("content")) for name in ENCODINGS})
+
+
+def _outline(text: Column) -> Column:
+    """A text reduced to one string per record, which holds its delimiters and any quote left open."""
+    content = F.concat(F.lit(r'"[^"]*+"|[^"\n'), "delimiter", F.lit(r"]++|\n\z"))
+    return F.split(F.regexp_replace(text, content, F.lit("")), "\n")
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -24,60 +43,45 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
     `verdict` is the first that applies of `bad_encoding`, `open_quote`, `ragged` (a data record has
     the wrong number of fields), `empty` and `ok`. `record_count`, `ragged_count` and `header_matches`
-    are null under the first two. `records` holds the fields of the data records, still quoted.
+    are null under the first two.
     """
-    text = " ".join(f"WHEN '{name}' THEN {csv_format.decoded('content', name)}" for name in ENCODINGS)
-    names = " ".join(f"WHEN '{entity.name}' THEN {array_of(entity.columns)}" for entity in ENTITIES)
-    split = f"transform({csv_format.split_records('text')}, r -> {csv_format.split_fields('r', 'delimiter')})"
-    findings = f"""named_struct(
-        'decodes', text IS NOT NULL,
-        'all_records', IF({csv_format.quote_count("text")} % 2 = 0, {split}, NULL))"""
-    header = f"transform(get(all_records, 0), f -> {csv_format.field_value('f')})"
+    text, delimiter = F.col("text"), F.col("delimiter")
+    names = switch("entity", {entity.name: F.lit(" ".join(entity.columns)) for entity in ENTITIES})
+    full_outline = F.repeat(delimiter, F.regexp_count(names, F.lit(" ")))
+    bare_or_quoted = F.replace(F.regexp_replace(names, r"\w+", '(?:$0|"$0")'), F.lit(" "), delimiter)
+    header_matches = F.regexp_like(text, F.concat(F.lit("^"), bare_or_quoted, F.lit(r"(?:\r?\n|\z)")))
+    is_readable = ~F.array_join("outline", "").contains('"')
+    verdict = (
+        F.when(F.isnull(text), "bad_encoding")
+        .when(F.isnull("records"), "open_quote")
+        .when(F.col("ragged_count") > 0, "ragged")
+        .when(F.col("record_count") == 0, "empty")
+        .otherwise("ok")
+    )
     return (
-        files.selectExpr("*", f"CASE encoding {text} END AS text", f"CASE entity {names} END AS names")
-        # A filter cannot be pushed through a generator, so no file is split twice.
-        .selectExpr(*files.columns, "names", f"inline(array({findings}))")
-        .selectExpr("*", "filter(all_records, (r, position) -> position > 0) AS records")
-        .selectExpr(
-            "*",
-            "CAST(array_size(records) AS BIGINT) AS record_count",
-            "CAST(array_size(filter(records, r -> size(r) <> size(names))) AS BIGINT) AS ragged_count",
-        )
-        .selectExpr(
-            *files.columns,
-            """CASE WHEN NOT decodes THEN 'bad_encoding'
-                    WHEN records IS NULL THEN 'open_quote'
-                    WHEN ragged_count > 0 THEN 'ragged'
-                    WHEN record_count = 0 THEN 'empty'
-                    ELSE 'ok' END AS verdict""",
-            "record_count",
-            "ragged_count",
-            f"IF(records IS NULL, NULL, {header} <=> names) AS header_matches",
-            "records",
+        files.withColumn("text", _text())
+        # A filter on the verdict cannot be pushed through a generator, so no file is outlined twice.
+        .withColumn("outline", F.explode(F.array(_outline(text))))
+        .withColumn("records", F.when(is_readable, F.slice("outline", 2, F.array_size("outline"))))
+        .withColumns(
+            {
+                "record_count": F.array_size("records").cast("bigint"),
+                "ragged_count": F.array_size(F.array_remove("records", full_outline)).cast("bigint"),
+                "header_matches": F.when(F.isnotnull("records"), header_matches),
+            }
         )
+        .select(*files.columns, verdict.alias("verdict"), "record_count", "ragged_count", "header_matches")
     )
 
 
-def write_records(
-    layer: Layer, files: DataFrame, entity: Entity, *file_columns: str
-) -> tuple[Table, BrokenFileError | None]:
-    """Write, without committing, one row per data record of the entity's sound files.
-
-    `file_columns` may name `file_id` and `drop_date`. A broken file gives no row at all. If there
-    are any, the error that describes them is returned for the caller to report or raise.
-    """
-    refused = Observation()
-    records = (
-        inspect_files(files.where(f"entity = '{entity.name}'"))
-        .selectExpr("file_id", "drop_date", "verdict", "records")
-        .observe(
-            refused,
-            *exprs(f"count_if(NOT {IS_SOUND}) AS files", f"min(IF({IS_SOUND}, NULL, file_id)) AS first_file_id"),
-        )
-        .selectExpr(*file_columns, f"explode(IF({IS_SOUND}, records, NULL)) AS fields")
-        .selectExpr(*file_columns, *csv_format.bind_fields("fields", entity.columns))
+def read_records(sound_files: DataFrame, entity: Entity, *file_columns: str) -> DataFrame:
+    """One row per data record of the entity's files: the given columns of its file, then its raw fields."""
+    fields = switch("delimiter", {delimiter: parse_record("record", entity, delimiter) for delimiter in DELIMITERS})
+    records = F.posexplode(F.regexp_extract_all(_text(), F.lit(_RECORD))).alias("record_no", "record")
+    return (
+        sound_files.where(F.col("entity") == entity.name)
+        .select(*file_columns, "delimiter", records)
+        .where("record_no > 0")
+        .select(*file_columns, fields.alias("fields"))
+        .select(*file_columns, "fields.*")
     )
-    table = layer.write(entity.name, records)
-    count, first = refused.get["files"], refused.get["first_file_id"]
-    problem = f"{count} broken {entity.name} file(s), starting with file {first}"
-    return table, BrokenFileError(problem) if count else None

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyard.entities import ENTITIES, LINES, Entity
 
 LANDED_FILES = "csv_files"
-LANDED_FILES_SCHEMA = (
-    "file_id bigint, drop_date date, entity string, delimiter string, encoding string, content binary"
-)
+LANDED_FILES_SCHEMA = "file_id bigint, drop_date date, entity string, delimiter string, encoding string, content binary"
 LINE_UPDATES = "po_line_updates"
 LINE_UPDATES_SCHEMA = f"{LINES.raw_schema}, extract_date date"
 
+# A stream works off a backlog in batches of this size per core.
 STREAM_BYTES_PER_CORE = 128 << 20
 
 
@@ -25,8 +19,15 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
+def _stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    # A stream refuses the plain path of a single file, but takes a glob for a file or a folder.
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """An entity's staged rows: all text, repeats and dirt included."""
+    """An entity's raw rows: all text, repeats and dirt included."""
     return _read(spark, data_dir, entity.name, entity.raw_schema)
 
 
@@ -44,20 +45,11 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, LANDED_FILES, LANDED_FILES_SCHEMA)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """A table as a stream of the files that are added to it. A backlog is taken in batches that fit the cluster."""
-    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    # A stream refuses the plain path of a single file, but takes a glob for a file or a folder.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-
-
 def stream_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return stream_table(spark, data_dir, entity.name, entity.raw_schema)
+    """`read_raw` as a stream of the Parquet files that are added to the table."""
+    return _stream(spark, data_dir, entity.name, entity.raw_schema)
 
 
-def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
-    """A handful of Python rows, such as a run's status, as a table that needs no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_landed_files` as a stream of the Parquet files that are added to the table."""
+    return _stream(spark, data_dir, LANDED_FILES, LANDED_FILES_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,21 +32,15 @@ class FileSystem:
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
-        stream = self._hadoop.open(self._path(path))
-        try:
+        with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._hadoop.create(draft, False)
-        try:
+        unfinished = self._path(f"{path}.{uuid4().hex}.unfinished")
+        with closing(self._hadoop.create(unfinished, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
+        if self.exists(path) or not self._hadoop.rename(unfinished, self._path(path)):
             raise FileExistsError(path)
 
     def create_temporary_folder(self, parent: str, prefix: str) -> str:

@@ -2,66 +2,44 @@
 
 from __future__ import annotations
 
-import logging
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyard.entities import ENTITIES, RECEIPTS, Entity
-from tallyard.functions.sql import exprs
+from tallyard.entities import ENTITIES, RECEIPTS
+from tallyard.functions.measures import VALUE_TYPE
 from tallyard.operators.joins import lookup
 from tallyard.plans.cleaning import typed
-from tallyard.sources.concurrency import run_together
-from tallyard.sources.landed_files import IS_SOUND, inspect_files, write_records
-from tallyard.sources.tables import LANDED_FILES_SCHEMA
-from tallyard.sources.warehouse import Layer, Table
-from tallyard.streaming.runner import Update
-
-log = logging.getLogger(__name__)
-
-ARRIVED_FILES, REFUSED_FILES = "arrived_files", "refused_files"
-INGEST_SCHEMAS = {
-    ARRIVED_FILES: "file_id bigint, drop_date date, entity string",
-    REFUSED_FILES: f"{LANDED_FILES_SCHEMA}, verdict string",
-    **{entity.name: f"file_id bigint, drop_date date, {entity.raw_schema}" for entity in ENTITIES},
-}
+from tallyard.plans.staging import FILE_LOG, report_refused, traced_tables
+from tallyard.sources.landed_files import is_sound
+from tallyard.storage.scratch import cached
+from tallyard.storage.warehouse import Draft, Layer
 
 REJECT_FEED = "rejected_receipts"
 REJECT_FEED_SCHEMA = (
     "receipt_id string, po_line_id string, receipt_date date, qty_rejected int, reject_reason string, "
-    "supplier_id string, rejected_value decimal(38,2)"
+    f"supplier_id string, rejected_value {VALUE_TYPE}"
 )
 
 
-def ingest_files(layer: Layer, files: DataFrame) -> Update:
-    """Append the records of sound files to their staging tables, and keep broken files with their verdict."""
-
-    def stage(entity: Entity) -> Table:
-        table, refusal = write_records(layer, files, entity, "file_id", "drop_date")
-        if refusal:
-            log.warning("Set aside %s", refusal)
-        return table
-
-    refused = inspect_files(files).where(f"NOT {IS_SOUND}").selectExpr(*files.columns, "verdict")
-    writes = {
-        ARRIVED_FILES: partial(layer.write, ARRIVED_FILES, files.select("file_id", "drop_date", "entity")),
-        REFUSED_FILES: partial(layer.write, REFUSED_FILES, refused),
-        **{entity.name: partial(stage, entity) for entity in ENTITIES},
-    }
-    return Update({name: layer.extended(name, table) for name, table in run_together(layer.spark, writes).items()})
+def ingest_files(draft: Draft, files: DataFrame) -> None:
+    """Append the records of sound files to their staging tables, and quarantine broken files in the log."""
+    report_refused(draft.append_all(traced_tables(files))[FILE_LOG])
 
 
 def ingest_summary(layer: Layer) -> DataFrame:
     """Per drop and entity, the files loaded and refused and the rows now in staging."""
-    counted = [
-        layer.read(ARRIVED_FILES).selectExpr("drop_date", "entity", "1 AS arrived", "0 AS refused", "0 AS staged"),
-        layer.read(REFUSED_FILES).selectExpr("drop_date", "entity", "0", "1", "0"),
-        *(layer.read(entity.name).selectExpr("drop_date", f"'{entity.name}'", "0", "0", "1") for entity in ENTITIES),
-    ]
+    files = layer.read(FILE_LOG).select("drop_date", "entity", is_sound().alias("is_loaded"))
+    records = [layer.read(entity.name).select("drop_date", F.lit(entity.name), F.lit(None)) for entity in ENTITIES]
     return (
-        reduce(DataFrame.union, counted)
+        reduce(DataFrame.union, records, files)
         .groupBy("drop_date", "entity")
-        .agg(*exprs("sum(arrived - refused) AS files_loaded", "sum(refused) AS files_refused", "sum(staged) AS rows_staged"))
+        .agg(
+            F.count_if("is_loaded").alias("files_loaded"),
+            F.count_if(~F.col("is_loaded")).alias("files_refused"),
+            F.count_if(F.isnull("is_loaded")).alias("rows_staged"),
+        )
     )
 
 
@@ -78,9 +56,11 @@ def new_rejections(raw_receipts: DataFrame) -> DataFrame:
     )
 
 
-def feed_rejections(layer: Layer, rejections: DataFrame, lines: DataFrame) -> Update:
+def feed_rejections(draft: Draft, rejections: DataFrame, lines: DataFrame) -> None:
     """Append rejections to the feed, with their line's supplier and their value at its price."""
-    valued = lookup(rejections, lines.select("po_line_id", "supplier_id", "unit_price"), "po_line_id").selectExpr(
-        *rejections.columns, "supplier_id", "CAST(qty_rejected * unit_price AS DECIMAL(38,2)) AS rejected_value"
-    )
-    return Update({REJECT_FEED: layer.extended(REJECT_FEED, layer.write(REJECT_FEED, valued))})
+    value = (F.col("qty_rejected") * F.col("unit_price")).cast(VALUE_TYPE).alias("rejected_value")
+    with cached(rejections):
+        # A small batch picks its lines out during the scan, instead of having them all shuffled.
+        concerned = lines.join(rejections.select("po_line_id").distinct(), "po_line_id", "semi")
+        valued = lookup(rejections, concerned, "po_line_id").select(*rejections.columns, "supplier_id", value)
+        draft.append(REJECT_FEED, valued)

@@ -1,7 +1,8 @@
 """The streams, each reading a folder of raw Parquet tables to which files keep being added.
 
 A job takes in what has arrived since it last ran with the same `out_dir`, stops, and returns its
-stored result. To keep one running instead, pass its batch step to `runner.start` with a trigger.
+stored result. Given an interval in `every`, such as "1 minute", it keeps running instead. Tables
+that a job does not stream are taken to stay the same for the life of its `out_dir`.
 """
 
 from __future__ import annotations
@@ -11,73 +12,87 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.entities import CONTRACTS, LINES, RECEIPTS, SUPPLIERS
-from tallyard.plans.cleaning import read_cleaned, read_line_copies, typed
-from tallyard.sources.scratch import materialize
-from tallyard.sources.tables import LANDED_FILES, LANDED_FILES_SCHEMA, read_raw, stream_raw, stream_table
-from tallyard.sources.warehouse import Layer
-from tallyard.streaming import feeds, live_marts
+from tallyard.plans.inputs import RawTables
+from tallyard.plans.staging import TRACED_SCHEMAS
+from tallyard.sources.tables import read_raw, stream_landed_files, stream_raw
+from tallyard.storage.scratch import materialize
+from tallyard.storage.warehouse import Layer
+from tallyard.streaming import feeds, live_marts, runner
 from tallyard.streaming.ledger import Ledger
-from tallyard.streaming.runner import catch_up
 
+SUPPLIER_LEDGER = Ledger(SUPPLIERS, tuple(SUPPLIERS.columns))
 
-def ingest_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def ingest_landed_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load CSV files into staging as they land, each exactly once, setting broken ones aside."""
     layer = Layer.at(spark, out_dir, "live_staging")
-    layer.create_missing(feeds.INGEST_SCHEMAS)
-    catch_up(stream_table(spark, data_dir, LANDED_FILES, LANDED_FILES_SCHEMA), layer, feeds.ingest_files)
+    layer.create_missing(TRACED_SCHEMAS)
+    runner.run(stream_landed_files(spark, data_dir), layer, feeds.ingest_files, every)
     return feeds.ingest_summary(layer)
 
 
-def rejected_receipts_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rejected_receipts_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Tell quality staff of each rejected delivery once, with its supplier and value."""
     layer = Layer.at(spark, out_dir, "live_reject_feed")
     layer.create_missing({feeds.REJECT_FEED: feeds.REJECT_FEED_SCHEMA})
-    lines = read_cleaned(spark, data_dir, LINES, "unit_price").select("po_line_id", "supplier_id", "unit_price")
-    step = partial(feeds.feed_rejections, lines=materialize(lines))
-    catch_up(feeds.new_rejections(stream_raw(spark, data_dir, RECEIPTS)), layer, step)
+    lines = RawTables(spark, data_dir).cleaned(LINES, through="unit_price")
+    step = partial(feeds.feed_rejections, lines=materialize(lines.select("po_line_id", "supplier_id", "unit_price")))
+    runner.run(feeds.new_rejections(stream_raw(spark, data_dir, RECEIPTS)), layer, step, every)
     return layer.read(feeds.REJECT_FEED)
 
 
-def live_suppliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def live_suppliers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each supplier's newest record from versions that arrive in any order.
 
-    Batches are merged into the stored raw winners. The cleaned table is published once the stream
-    has caught up, so that only a final winner can fail on a malformed date.
+    Each batch is merged into the stored `SUPPLIER_LEDGER`, whose records are the cleaned table.
+    They are typed as they are read, so only a final winner can fail on a malformed date.
     """
     layer = Layer.at(spark, out_dir, "live_suppliers")
-    winners = Ledger(SUPPLIERS, tuple(SUPPLIERS.columns))
-    catch_up(stream_raw(spark, data_dir, SUPPLIERS), layer, lambda store, batch: winners.post(store, batch)[1])
-    return layer.store(SUPPLIERS.name, typed(winners.counting(winners.entries(layer)), SUPPLIERS))
+    runner.run(stream_raw(spark, data_dir, SUPPLIERS), layer, SUPPLIER_LEDGER.post, every)
+    SUPPLIER_LEDGER.verify(layer)
+    return SUPPLIER_LEDGER.records(layer)
 
 
-def live_supplier_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def live_supplier_rejects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the supplier reject mart current as receipts arrive, are resent or are corrected."""
-    layer = Layer.at(spark, out_dir, "live_supplier_rejects")
+    layer, tables = Layer.at(spark, out_dir, "live_supplier_rejects"), RawTables(spark, data_dir)
     layer.create_missing(live_marts.REJECT_SCHEMAS)
-    lines = read_line_copies(spark, data_dir, "contract_id").select("po_line_id", "supplier_id", "copies")
-    names = read_cleaned(spark, data_dir, SUPPLIERS, "supplier_name").select("supplier_id", "supplier_name")
-    step = partial(live_marts.update_supplier_rejects, line_copies=materialize(lines), suppliers=materialize(names))
-    catch_up(stream_raw(spark, data_dir, RECEIPTS), layer, step)
+    lines = materialize(tables.line_copies(through="contract_id").select("po_line_id", "supplier_id", "copies"))
+    names = materialize(tables.cleaned(SUPPLIERS, through="supplier_name").select("supplier_id", "supplier_name"))
+    step = partial(live_marts.update_supplier_rejects, lines=lines, suppliers=names)
+    runner.run(stream_raw(spark, data_dir, RECEIPTS), layer, step, every)
     live_marts.REJECT_RECEIPTS.verify(layer)
     return layer.read(live_marts.SUPPLIER_REJECTS)
 
 
-def live_supplier_delay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def live_supplier_delay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep supplier delay figures current while both order lines and receipts arrive, in any order."""
     layer = Layer.at(spark, out_dir, "live_supplier_delay")
     layer.create_missing(live_marts.DELAY_SCHEMAS)
     both = live_marts.lines_and_receipts(stream_raw(spark, data_dir, LINES), stream_raw(spark, data_dir, RECEIPTS))
-    catch_up(both, layer, live_marts.update_supplier_delay)
+    runner.run(both, layer, live_marts.update_supplier_delay, every)
     live_marts.DELAY_LINES.verify(layer)
     live_marts.DELAY_RECEIPTS.verify(layer)
     return layer.read(live_marts.SUPPLIER_DELAY)
 
 
-def live_weekly_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def live_weekly_spend(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep weekly spend by contract flag current as order lines arrive, late ones included."""
     layer = Layer.at(spark, out_dir, "live_weekly_spend")
     layer.create_missing(live_marts.SPEND_SCHEMAS)
     step = partial(live_marts.update_weekly_spend, raw_contracts=read_raw(spark, data_dir, CONTRACTS))
-    catch_up(stream_raw(spark, data_dir, LINES), layer, step)
+    runner.run(stream_raw(spark, data_dir, LINES), layer, step, every)
     live_marts.SPEND_LINES.verify(layer)
     return layer.read(live_marts.WEEKLY_SPEND)

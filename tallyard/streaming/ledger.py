@@ -11,17 +11,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tallyard.entities import Entity
 from tallyard.errors import MalformedValueError
-from tallyard.functions.sql import exprs
+from tallyard.functions.measures import sum_if
+from tallyard.functions.parsing import has_malformed_value
 from tallyard.operators.dedup import deduplicate, precedence, top_per_key
 from tallyard.operators.joins import lookup
 from tallyard.plans.cleaning import typed
-from tallyard.quality.quarantine import has_malformed_value
-from tallyard.sources.scratch import materialize
-from tallyard.sources.warehouse import Layer, Table
-from tallyard.streaming.runner import Update
+from tallyard.storage.scratch import cached
+from tallyard.storage.warehouse import Draft, Layer, Table
 
 
 @dataclass(frozen=True)
@@ -40,35 +40,24 @@ class Ledger:
         return self.entity.columns_through(max(self.needed, key=self.entity.columns.index))
 
     def entries(self, layer: Layer) -> DataFrame:
-        """The committed raw entries."""
-        schema = ", ".join([*(f"{column} string" for column in self.columns), "weight int"])
-        return layer.scan(layer.tables.get(self.name, Table(schema)))
-
-    def counting(self, entries: DataFrame) -> DataFrame:
-        """The raw record that counts for each key. It beat all that counted before it."""
-        return deduplicate(entries.where("weight > 0").drop("weight"), self.entity)
-
-    def post(self, layer: Layer, batch: DataFrame) -> tuple[DataFrame, Update]:
-        """Write the entries that a batch of raw records causes; return them, typed, and the update to commit.
+        """The committed entries, typed.
 
         A malformed value reads as null for now, because its record may yet be displaced. See `verify`.
         """
-        entries = deduplicate(batch.selectExpr(*self.columns), self.entity).selectExpr("*", "1 AS weight")
-        if self.name in layer.tables:
-            # Once stored, a small batch is known to be small, and the ledger is not shuffled to meet it.
-            challengers = materialize(entries)
-            contested = lookup(self.entries(layer), challengers.select(self.entity.key), self.entity.key, "semi", True)
-            holders = self.counting(contested).selectExpr("*", "-1 AS weight")
-            # A holder wins a tie, so a resent record changes nothing.
-            order = [*precedence(self.entity, self.columns), "weight"]
-            contest = top_per_key(challengers.union(holders), [self.entity.key], order, 2, "place")
-            entries = contest.where("(place = 1) = (weight = 1)").drop("place")
-        seen = Observation()
-        malformed = f"coalesce(sum(IF({has_malformed_value(self.entity, self.needed)}, weight, 0)), 0) AS malformed"
-        written = layer.write(self.name, entries.observe(seen, *exprs(malformed)))
-        notes = {self._malformed_note: layer.notes.get(self._malformed_note, 0) + seen.get["malformed"]}
-        update = Update({self.name: layer.extended(self.name, written)}, notes)
-        return typed(layer.scan(written), self.entity, strict=False), update
+        return typed(self._raw_entries(layer), self.entity, strict=False)
+
+    def records(self, layer: Layer) -> DataFrame:
+        """The cleaned record that counts for each key. A malformed value fails the job."""
+        return typed(self._holders(self._raw_entries(layer)), self.entity)
+
+    def post(self, draft: Draft, batch: DataFrame) -> DataFrame:
+        """Append the entries that a batch of raw records causes, and return them as `entries` would."""
+        challengers = deduplicate(batch.select(*self.columns), self.entity).withColumn("weight", F.lit(1))
+        if not draft.layer.row_count(self.name):
+            return self._append(draft, challengers)
+        # Once cached, a small batch is known to be small, and the ledger is not shuffled to meet it.
+        with cached(challengers):
+            return self._append(draft, self._contest(challengers, self._raw_entries(draft.layer)))
 
     def verify(self, layer: Layer) -> None:
         """Raise `MalformedValueError` if a record that counts now is malformed in a needed column."""
@@ -78,3 +67,27 @@ class Ledger:
     @property
     def _malformed_note(self) -> str:
         return f"malformed_{self.entity.name}"
+
+    def _raw_entries(self, layer: Layer) -> DataFrame:
+        schema = ", ".join([*(f"{column} string" for column in self.columns), "weight int"])
+        return layer.scan(layer.tables.get(self.name, Table(schema)))
+
+    def _holders(self, entries: DataFrame) -> DataFrame:
+        """The raw record that counts for each key. It beat all that counted before it."""
+        return deduplicate(entries.where("weight > 0").drop("weight"), self.entity)
+
+    def _contest(self, challengers: DataFrame, entries: DataFrame) -> DataFrame:
+        """The challengers that win, and with weight -1 the holders that they displace."""
+        key = self.entity.key
+        contested = lookup(entries, challengers.select(key), key, "semi", match_nulls=True)
+        holders = self._holders(contested).withColumn("weight", F.lit(-1))
+        # A holder wins a tie, so a resent record changes nothing.
+        ranked = top_per_key(challengers.union(holders), [key], [*precedence(self.entity, self.columns), "weight"], 2)
+        return ranked.where("(position = 1) = (weight = 1)").drop("position")
+
+    def _append(self, draft: Draft, entries: DataFrame) -> DataFrame:
+        seen = Observation()
+        malformed = sum_if(has_malformed_value(self.entity, self.needed), "weight").alias("malformed")
+        written = draft.append(self.name, entries.observe(seen, malformed))
+        draft.notes[self._malformed_note] = draft.layer.notes.get(self._malformed_note, 0) + seen.get["malformed"]
+        return typed(written, self.entity, strict=False)

@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.entities import LINES, RECEIPTS
-from tallyard.functions.measures import days_late, percent, week_of
-from tallyard.functions.sql import exprs
+from tallyard.functions.measures import days_late, or_zero, sum_if, week_of
 from tallyard.operators.joins import lookup
-from tallyard.plans.cleaning import flag_lines, typed
-from tallyard.plans.marts import delay_figures, with_name
-from tallyard.sources.concurrency import run_together
-from tallyard.sources.warehouse import Layer, Table
+from tallyard.plans import marts
+from tallyard.plans.cleaning import flag_lines
+from tallyard.storage.concurrency import run_together
+from tallyard.storage.warehouse import Draft
 from tallyard.streaming.ledger import Ledger
-from tallyard.streaming.runner import Update
 
 WEEKLY_SPEND = "weekly_contract_spend"
 SPEND_LINES = Ledger(LINES, ("po_date", "contract_id", "amount"))
@@ -31,8 +29,8 @@ REJECT_TOTALS, SUPPLIER_REJECTS = "supplier_reject_totals", "supplier_rejects"
 REJECT_RECEIPTS = Ledger(RECEIPTS, ("po_line_id", "qty_received", "qty_rejected"))
 REJECT_SCHEMAS = {
     REJECT_TOTALS: (
-        "supplier_id string, receipts bigint, received_values bigint, received bigint, "
-        "rejected_values bigint, rejected bigint"
+        "supplier_id string, receipts bigint, qty_received bigint, qty_rejected bigint, "
+        "qty_received_values bigint, qty_rejected_values bigint"
     ),
     SUPPLIER_REJECTS: (
         "supplier_id string, supplier_name string, qty_received_total bigint, qty_rejected_total bigint, "
@@ -51,113 +49,91 @@ DELAY_SCHEMAS = {
 }
 
 
-def _add_to(layer: Layer, name: str, movements: DataFrame, keys: Sequence[str]) -> Table:
-    """Write the stored totals plus `movements`. The first total counts members; a group left with none goes."""
-    stored = layer.read(name)
-    totals = [(column, spark_type) for column, spark_type in stored.dtypes if column not in keys]
-    return layer.write(
-        name,
-        stored.unionByName(movements)
-        .groupBy(*keys)
-        .agg(*exprs(*(f"CAST(coalesce(sum({column}), 0) AS {spark_type}) AS {column}" for column, spark_type in totals)))
-        .where(f"{totals[0][0]} > 0"),
-    )
+def _add_to(draft: Draft, name: str, movements: DataFrame, keys: Sequence[str], members: str) -> DataFrame:
+    """Replace a table of totals by itself plus `movements`. A group whose count of `members` is 0 goes."""
+    stored = draft.layer.read(name)
+    totals = [or_zero(F.sum(total)).cast(kind).alias(total) for total, kind in stored.dtypes if total not in keys]
+    return draft.replace(name, stored.unionByName(movements).groupBy(*keys).agg(*totals).where(F.col(members) > 0))
 
 
-def update_weekly_spend(layer: Layer, raw_lines: DataFrame, raw_contracts: DataFrame) -> Update:
+def update_weekly_spend(draft: Draft, raw_lines: DataFrame, raw_contracts: DataFrame) -> None:
     """Lines and spend per order week and contract flag. A late line corrects the week that it belongs to."""
-    entries, posted = SPEND_LINES.post(layer, raw_lines)
-    movements = flag_lines(entries.where("po_date IS NOT NULL"), raw_contracts).selectExpr(
-        f"{week_of('po_date')} AS week_start", "contract_flag", "weight AS line_count", "weight * amount AS amount_total"
+    entries = SPEND_LINES.post(draft, raw_lines).dropna(subset="po_date")
+    movements = flag_lines(entries, raw_contracts).select(
+        week_of("po_date").alias("week_start"),
+        "contract_flag",
+        F.col("weight").alias("line_count"),
+        (F.col("weight") * F.col("amount")).alias("amount_total"),
     )
-    weekly = _add_to(layer, WEEKLY_SPEND, movements, ["week_start", "contract_flag"])
-    return Update({**posted.tables, WEEKLY_SPEND: weekly}, posted.notes)
+    _add_to(draft, WEEKLY_SPEND, movements, ["week_start", "contract_flag"], members="line_count")
 
 
-def update_supplier_rejects(layer: Layer, raw_receipts: DataFrame, line_copies: DataFrame, suppliers: DataFrame) -> Update:
-    """The reject mart. A corrected receipt is taken back from its old line's supplier."""
-    entries, posted = REJECT_RECEIPTS.post(layer, raw_receipts)
+def update_supplier_rejects(draft: Draft, raw_receipts: DataFrame, lines: DataFrame, suppliers: DataFrame) -> None:
+    """The reject mart, over `lines` with their `copies`. A corrected receipt is taken back from its old supplier."""
+    quantities, weight = ("qty_received", "qty_rejected"), F.col("weight").cast("bigint")
     sums = {
-        "receipts": "weight",
-        "received_values": "IF(qty_received IS NULL, 0, weight)",
-        "received": "bigint(weight) * qty_received",
-        "rejected_values": "IF(qty_rejected IS NULL, 0, weight)",
-        "rejected": "bigint(weight) * qty_rejected",
+        "receipts": F.sum(weight),
+        **{quantity: F.sum(weight * F.col(quantity)) for quantity in quantities},
+        **{f"{quantity}_values": sum_if(F.isnotnull(quantity), weight) for quantity in quantities},
     }
     movements = (
-        entries.groupBy("po_line_id")
-        .agg(*exprs(*(f"sum({value}) AS {name}" for name, value in sums.items())))
-        .join(line_copies, "po_line_id")
-        .selectExpr("supplier_id", *(f"copies * {name} AS {name}" for name in sums))
+        REJECT_RECEIPTS.post(draft, raw_receipts)
+        .groupBy("po_line_id")
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .join(lines, "po_line_id")
+        .select("supplier_id", *((F.col(name) * F.col("copies")).alias(name) for name in sums))
     )
-    totals = _add_to(layer, REJECT_TOTALS, movements, ["supplier_id"])
-    figures = (
-        layer.scan(totals)
-        .selectExpr(
-            "supplier_id",
-            "IF(received_values > 0, received, NULL) AS qty_received_total",
-            "IF(rejected_values > 0, rejected, NULL) AS qty_rejected_total",
-        )
-        .selectExpr("*", f"{percent('qty_rejected_total', 'qty_received_total')} AS reject_share_pct")
+    totals = _add_to(draft, REJECT_TOTALS, movements, ["supplier_id"], members="receipts").withColumns(
+        {quantity: F.when(F.col(f"{quantity}_values") > 0, F.col(quantity)) for quantity in quantities}
     )
-    mart = layer.write(SUPPLIER_REJECTS, with_name(figures, suppliers))
-    return Update({**posted.tables, REJECT_TOTALS: totals, SUPPLIER_REJECTS: mart}, posted.notes)
+    draft.replace(SUPPLIER_REJECTS, marts.with_name(marts.supplier_rejects(totals), suppliers))
 
 
 def lines_and_receipts(raw_lines: DataFrame, raw_receipts: DataFrame) -> DataFrame:
     """Both streams as one, each row holding either a `line` or a `receipt`, so that they share batches."""
-    return raw_lines.selectExpr("struct(*) AS line").unionByName(
-        raw_receipts.selectExpr("struct(*) AS receipt"), allowMissingColumns=True
-    )
+    lines, receipts = raw_lines.select(F.struct("*").alias("line")), raw_receipts.select(F.struct("*").alias("receipt"))
+    return lines.unionByName(receipts, allowMissingColumns=True)
 
 
-def _delivery_events(lines: DataFrame, receipts: DataFrame, is_new: str) -> DataFrame:
-    common = ("po_line_id", "weight", f"{is_new} AS is_new")
-    promises = lines.selectExpr(*common, "true AS is_promise", "supplier_id", "promised_delivery_date AS day")
-    return promises.union(receipts.selectExpr(*common, "false", "NULL", "receipt_date")).where("po_line_id IS NOT NULL")
+def _delivery_events(lines: DataFrame, receipts: DataFrame, is_new: bool) -> DataFrame:
+    """The entries of both ledgers as one table of promises and arrivals, each with its `day`."""
+    promises = lines.select("po_line_id", "weight", F.lit(True), "supplier_id", "promised_delivery_date")
+    arrivals = receipts.select("po_line_id", "weight", F.lit(False), F.lit(None), "receipt_date")
+    events = promises.union(arrivals).toDF("po_line_id", "weight", "is_promise", "supplier_id", "day")
+    return events.dropna(subset="po_line_id").withColumn("is_new", F.lit(is_new))
 
 
 def _delay_movements(events: DataFrame) -> DataFrame:
     """From all events of some lines: -1 for each line's delay before the new events, and +1 for that after."""
+    is_promise, day = F.col("is_promise"), F.col("day")
     return (
-        events.groupBy("po_line_id", "is_promise", "supplier_id", "day")
-        .agg(*exprs("sum(IF(is_new, 0, weight)) AS before", "sum(weight) AS after"))
-        .selectExpr("*", "stack(2, -1L, before, 1L, after) AS (copies, standing)")
+        events.groupBy("po_line_id", is_promise, "supplier_id", day)
+        .agg(sum_if(~F.col("is_new"), "weight").alias("before"), F.sum("weight").alias("after"))
+        .selectExpr("*", "stack(2, -1, before, 1, after) AS (copies, standing)")
         .where("standing > 0")
         .groupBy("po_line_id", "copies")
         .agg(
-            *exprs(
-                "any(is_promise) AND any(NOT is_promise) AS is_delivered",
-                "max(supplier_id) AS supplier_id",
-                f"{days_late('max(IF(is_promise, NULL, day))', 'max(IF(is_promise, day, NULL))')} AS delay_days",
-            )
+            (F.bool_or(is_promise) & F.bool_or(~is_promise)).alias("is_delivered"),
+            F.max("supplier_id").alias("supplier_id"),
+            days_late(F.max(F.when(~is_promise, day)), F.max(F.when(is_promise, day))).alias("delay_days"),
         )
         .where("is_delivered")
         .select("supplier_id", "delay_days", "copies")
     )
 
 
-def update_supplier_delay(layer: Layer, batch: DataFrame) -> Update:
+def update_supplier_delay(draft: Draft, batch: DataFrame) -> None:
     """Delay figures from `lines_and_receipts`. A receipt waits in its ledger until its line comes.
 
     Only the lines that a batch touches are worked out again. Delays are kept as a histogram, since
     a maximum cannot be taken back from a single number.
     """
     posts = {
-        side: partial(ledger.post, layer, batch.where(f"{side} IS NOT NULL").select(f"{side}.*"))
+        side: partial(ledger.post, draft, batch.dropna(subset=side).select(f"{side}.*"))
         for side, ledger in (("line", DELAY_LINES), ("receipt", DELAY_RECEIPTS))
     }
-    (lines, lines_posted), (receipts, receipts_posted) = run_together(layer.spark, posts).values()
-    new = _delivery_events(lines, receipts, "true")
-    earlier = _delivery_events(
-        typed(DELAY_LINES.entries(layer), LINES, strict=False),
-        typed(DELAY_RECEIPTS.entries(layer), RECEIPTS, strict=False),
-        "false",
-    )
+    new = _delivery_events(*run_together(draft.layer.spark, posts).values(), is_new=True)
+    earlier = _delivery_events(DELAY_LINES.entries(draft.layer), DELAY_RECEIPTS.entries(draft.layer), is_new=False)
     events = new.union(lookup(earlier, new.select("po_line_id").distinct(), "po_line_id", "semi"))
-    histogram = _add_to(layer, DELAY_HISTOGRAM, _delay_movements(events), ["supplier_id", "delay_days"])
-    figures = layer.write(SUPPLIER_DELAY, delay_figures(layer.scan(histogram)).drop("delayed_share_pct"))
-    return Update(
-        {**lines_posted.tables, **receipts_posted.tables, DELAY_HISTOGRAM: histogram, SUPPLIER_DELAY: figures},
-        {**lines_posted.notes, **receipts_posted.notes},
-    )
+    histogram = _add_to(draft, DELAY_HISTOGRAM, _delay_movements(events), ["supplier_id", "delay_days"], members="copies")
+    draft.replace(SUPPLIER_DELAY, marts.delay_figures(histogram).drop("delayed_share_pct"))

@@ -2,48 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.errors import data_errors
-from tallyard.sources.warehouse import Layer, Table
+from tallyard.errors import DataError, data_errors
+from tallyard.storage.scratch import local_table
+from tallyard.storage.warehouse import Draft, Layer
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+# Writes what one batch changes.
+BatchStep = Callable[[Draft, DataFrame], object]
 
 
-class Update(NamedTuple):
-    """What a batch changes in a layer: written tables, and notes to go with them."""
-
-    tables: Mapping[str, Table]
-    notes: Mapping | None = None
-
-
-BatchStep = Callable[[Layer, DataFrame], Update]
-
-
-def start(stream: DataFrame, layer: Layer, step: BatchStep, **trigger: str | bool) -> StreamingQuery:
+def start(stream: DataFrame, layer: Layer, step: BatchStep, every: str | None = None) -> StreamingQuery:
     """Commit what `step` makes of each batch, resuming where an earlier query on this layer stopped.
 
+    The query stops once it has caught up, unless `every` names an interval such as "1 minute".
     Spark repeats the last batch if it stopped before recording it. A batch's number is committed
-    with its tables, so a repeat is recognised and skipped.
+    with its tables, so a repeat is recognised and changes nothing.
     """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= layer.notes.get("batch_no", -1):
+            # A stream's own state moves on only as its rows are read.
+            batch.write.format("noop").mode("append").save()
             return
-        # A stateful stream turns adaptive execution off, but the joins within a batch need it for hot keys.
-        batch.sparkSession.conf.set(_ADAPTIVE, layer.spark.conf.get(_ADAPTIVE))
-        tables, notes = step(layer, batch)
-        layer.commit(tables, {**(notes or {}), "batch_no": batch_no})
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{layer.path}/_checkpoint")
-    return (writer.trigger(**trigger) if trigger else writer).start()
-
-
-def catch_up(stream: DataFrame, layer: Layer, step: BatchStep) -> None:
-    """Apply everything that has arrived so far, and stop."""
-    with data_errors():
-        start(stream, layer, step, availableNow=True).awaitTermination()
+        # A stateful stream's session has adaptive execution off, which the step's joins need for hot keys.
+        in_own_session = local_table(layer.spark, [], batch.schema.simpleString()).union(batch)
+        with layer.draft({"batch_no": batch_no}) as draft:
+            step(draft, in_own_session)
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{layer.path}/_checkpoint").start()
+
+
+def run(stream: DataFrame, layer: Layer, step: BatchStep, every: str | None = None) -> None:
+    """`start` a query and wait for its end. A `DataError` in a step is raised as itself."""
+    faults = []
+
+    def watched(draft: Draft, batch: DataFrame) -> None:
+        try:
+            with data_errors():
+                step(draft, batch)
+        except DataError as fault:
+            faults.append(fault)
+            raise
+
+    try:
+        start(stream, layer, watched, every).awaitTermination()
+    finally:
+        if faults:
+            raise faults[0]

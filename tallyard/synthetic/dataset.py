@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACTS, DEPARTMENTS, LINES, RECEIPTS, SUPPLIERS, Entity
-from tallyard.functions.measures import NOT_CANCELLED
+from tallyard.functions.measures import is_not_cancelled
 from tallyard.operators.joins import lookup
-from tallyard.operators.running import BLOCK, with_preceding
-from tallyard.sources.concurrency import run_together
+from tallyard.operators.running import BLOCK, SplitWindow
 from tallyard.sources.csv_extracts import extract_path, read_csv, write_extracts
-from tallyard.sources.scratch import materialize
+from tallyard.storage.concurrency import run_together
+from tallyard.storage.scratch import materialize
 from tallyard.synthetic import deliveries, orders, parties
-from tallyard.synthetic.scenario import Scenario, block_rows, serial_id
+from tallyard.synthetic.scenario import DEFAULT_SCENARIO, Scenario, block_of, serial_id
 from tallyard.synthetic.vocabulary import WAREHOUSES
 
+# Besides its key, the columns of each extract that `check_dataset` looks at.
+_CHECKED_COLUMNS = {
+    SUPPLIERS: (),
+    DEPARTMENTS: (),
+    CONTRACTS: ("supplier_id",),
+    LINES: ("supplier_id", "dept_id", "contract_id", "po_status"),
+    RECEIPTS: ("po_line_id",),
+}
+
 
 @dataclass(frozen=True)
 class Sizes:
@@ -30,10 +40,12 @@ class Sizes:
     receipts: int = 120_000
 
     def __post_init__(self) -> None:
-        if min(vars(self).values()) < 0:
+        if min(astuple(self)) < 0:
             raise ValueError("sizes cannot be negative")
-        if (self.contracts or self.lines) and not self.suppliers or self.lines and not self.departments:
-            raise ValueError("contracts need a supplier, and order lines a supplier and a department")
+        if (self.contracts or self.lines) and not self.suppliers:
+            raise ValueError("contracts and order lines need a supplier")
+        if self.lines and not self.departments:
+            raise ValueError("order lines need a department")
 
 
 def _receipts(lines: DataFrame, sizes: Sizes, scenario: Scenario) -> DataFrame:
@@ -42,19 +54,20 @@ def _receipts(lines: DataFrame, sizes: Sizes, scenario: Scenario) -> DataFrame:
             raise ValueError(f"{sizes.receipts} receipts are not one or two for each of {deliverable} uncancelled lines")
         return sizes.receipts - deliverable
 
-    blocks = deliveries.with_lots(lines.where(NOT_CANCELLED), split_count, scenario).selectExpr(
-        "*", f"line_no DIV {block_rows(lines.sparkSession, sizes.lines)} AS {BLOCK}"
+    blocks = deliveries.with_lots(lines.where(is_not_cancelled()), split_count, scenario).withColumn(
+        BLOCK, block_of(lines.sparkSession, "line_no", sizes.lines)
     )
-    counted = with_preceding(blocks, "sum", {"lots_before": "lots"}, by=[], order=["line_no"])
-    arrivals = deliveries.receipts(counted, scenario).selectExpr(
-        "*",
-        f"{serial_id('RCPT', 'lots_before + lot_no', 9)} AS receipt_id",
-        f"{scenario.draws('receipt', 'line_no, lot_no').one_of('warehouse', WAREHOUSES)} AS warehouse",
+    counted = SplitWindow(order=["line_no"]).sum_before(blocks, lots_before="lots")
+    arrivals = deliveries.receipts(counted, scenario).withColumns(
+        {
+            "receipt_id": serial_id("RCPT", F.col("lots_before") + F.col("lot_no"), 9),
+            "warehouse": scenario.draws("receipt", "line_no", "lot_no").one_of("warehouse", WAREHOUSES),
+        }
     )
     return deliveries.with_inspection(arrivals, scenario)
 
 
-def generate(spark: SparkSession, sizes: Sizes, scenario: Scenario) -> dict[Entity, DataFrame]:
+def generate(spark: SparkSession, sizes: Sizes, scenario: Scenario = DEFAULT_SCENARIO) -> dict[Entity, DataFrame]:
     """The five tables with exactly their extracts' columns, so without the suppliers' hidden profile.
 
     Raises `ValueError` unless there are one to two receipts per uncancelled line.
@@ -64,11 +77,8 @@ def generate(spark: SparkSession, sizes: Sizes, scenario: Scenario) -> dict[Enti
     contracts = parties.contracts(spark, sizes.contracts, choice, scenario)
     headers = choice.assign(orders.order_layout(spark, sizes.lines, scenario), orders.supplier_ticket(scenario))
     headers = orders.with_header(orders.with_terms(headers, contracts, scenario), scenario)
-    lines = materialize(
-        orders.with_promises(orders.order_lines(headers, scenario), sizes.departments, scenario).selectExpr(
-            *LINES.columns, "line_no", "is_unreliable", "is_late"
-        )
-    )
+    lines = orders.with_promises(orders.order_lines(headers, scenario), sizes.departments, scenario)
+    lines = materialize(lines.select(*LINES.columns, "line_no", "is_unreliable", "is_late"))
     tables = {
         SUPPLIERS: suppliers,
         CONTRACTS: contracts,
@@ -76,50 +86,44 @@ def generate(spark: SparkSession, sizes: Sizes, scenario: Scenario) -> dict[Enti
         LINES: lines,
         RECEIPTS: _receipts(lines, sizes, scenario),
     }
-    return {entity: rows.selectExpr(*entity.columns) for entity, rows in tables.items()}
+    return {entity: rows.select(*entity.columns) for entity, rows in tables.items()}
 
 
-def write_dataset(spark: SparkSession, folder: str, sizes: Sizes = Sizes(), scenario: Scenario = Scenario()) -> None:
+def write_dataset(spark: SparkSession, folder: str, sizes: Sizes, scenario: Scenario = DEFAULT_SCENARIO) -> None:
     """Generate the five extracts and write them into `folder`. Nothing is written if `sizes` are impossible."""
     write_extracts(spark, generate(spark, sizes, scenario), folder)
 
 
+def _require(rows: DataFrame, targets: DataFrame, *keys: str, unless: Column | bool = False) -> DataFrame:
+    """Set `is_broken` in the rows whose `keys` are not among those of `targets`."""
+    found = targets.select(*keys).distinct().withColumn("found", F.lit(True))
+    is_broken = F.col("is_broken") | (F.isnull("found") & ~F.lit(unless))
+    return lookup(rows, found, keys).withColumn("is_broken", is_broken).drop("found")
+
+
 def check_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the extracts back and count each one's rows, distinct keys and rows with a broken reference.
+    """Read the extracts back and count each one's rows, distinct keys and rows with a broken link.
 
-    A reference is broken if its target is missing, is another supplier's contract, or is a cancelled line.
+    A link is broken if its target is missing, is another supplier's contract, or is a cancelled line.
     """
 
-    def keys_of(entity: Entity, *columns: str) -> DataFrame:
-        return materialize(read_csv(spark, extract_path(folder, entity), entity).selectExpr(entity.key, *columns))
+    def read(entity: Entity) -> DataFrame:
+        rows = read_csv(spark, extract_path(folder, entity), entity).select(entity.key, *_CHECKED_COLUMNS[entity])
+        return materialize(rows).withColumn("is_broken", F.lit(False))
 
-    references = {
-        SUPPLIERS: (),
-        DEPARTMENTS: (),
-        CONTRACTS: ("supplier_id",),
-        LINES: ("supplier_id", "dept_id", "contract_id", "po_status"),
-        RECEIPTS: ("po_line_id",),
+    tables = run_together(spark, {entity: partial(read, entity) for entity in _CHECKED_COLUMNS})
+    lines = _require(_require(tables[LINES], tables[SUPPLIERS], "supplier_id"), tables[DEPARTMENTS], "dept_id")
+    checked = tables | {
+        CONTRACTS: _require(tables[CONTRACTS], tables[SUPPLIERS], "supplier_id"),
+        LINES: _require(lines, tables[CONTRACTS], "contract_id", "supplier_id", unless=F.isnull("contract_id")),
+        RECEIPTS: _require(tables[RECEIPTS], tables[LINES].where(is_not_cancelled()), "po_line_id"),
     }
-    tables = run_together(spark, {entity: partial(keys_of, entity, *columns) for entity, columns in references.items()})
-
-    def resolve(rows: DataFrame, targets: DataFrame, *keys: str, unless: str = "false") -> DataFrame:
-        found = targets.select(*keys).distinct().selectExpr("*", "true AS found")
-        return lookup(rows, found, keys).selectExpr(
-            "* EXCEPT (found, is_broken)", f"is_broken OR (found IS NULL AND NOT ({unless})) AS is_broken"
-        )
-
-    checked = {entity: rows.selectExpr("*", "false AS is_broken") for entity, rows in tables.items()}
-    checked[CONTRACTS] = resolve(checked[CONTRACTS], tables[SUPPLIERS], "supplier_id")
-    checked[LINES] = resolve(checked[LINES], tables[SUPPLIERS], "supplier_id")
-    checked[LINES] = resolve(checked[LINES], tables[DEPARTMENTS], "dept_id")
-    checked[LINES] = resolve(checked[LINES], tables[CONTRACTS], "contract_id", "supplier_id", unless="contract_id IS NULL")
-    checked[RECEIPTS] = resolve(checked[RECEIPTS], tables[LINES].where(NOT_CANCELLED), "po_line_id")
     counts = [
-        rows.selectExpr(
-            f"'{entity.name}' AS table_name",
-            "count(*) AS row_count",
-            f"count(DISTINCT {entity.key}) AS distinct_keys",
-            "count_if(is_broken) AS broken_references",
+        rows.agg(
+            F.lit(entity.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(entity.key).alias("distinct_keys"),
+            F.count_if("is_broken").alias("broken_references"),
         )
         for entity, rows in checked.items()
     ]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyard.operators.sampling import exact_sample
 from tallyard.synthetic import vocabulary as words
+from tallyard.synthetic.parties import by_reliability
 from tallyard.synthetic.scenario import Scenario
 
 # Ranges of days: how early a punctual line comes, how late a late one by kind of supplier, and how
@@ -26,7 +28,7 @@ UNRELIABLE_DEFECTS = {(0.0, 0.02): 55, (0.02, 0.07): 35, (0.07, 0.15): 10}
 def with_lots(lines: DataFrame, split_count: Callable[[int], int], scenario: Scenario) -> DataFrame:
     """Add `lots`: 2 for exactly `split_count(number of lines)` random lines, and 1 for the others."""
     is_split = exact_sample(lines, scenario.draws("delivery", "po_line_id").ticket("split"), split_count)
-    return lines.selectExpr("*", f"IF({is_split}, 2, 1) AS lots")
+    return lines.withColumn("lots", F.when(is_split, 2).otherwise(1))
 
 
 def receipts(lines: DataFrame, scenario: Scenario) -> DataFrame:
@@ -36,14 +38,17 @@ def receipts(lines: DataFrame, scenario: Scenario) -> DataFrame:
     nothing arrives before the day after the order.
     """
     draw = scenario.draws("delivery", "po_line_id")
-    late_days = f"IF(is_unreliable, {draw.integer('late', *UNRELIABLE_LATE_DAYS)}, {draw.integer('late', *RELIABLE_LATE_DAYS)})"
-    last_day = f"promised_delivery_date + IF(is_late, {late_days}, -{draw.integer('early', *EARLY_DAYS)})"
-    head_start = f"IF(lot_no < lots, {draw.integer('sooner', *FIRST_LOT_DAYS)}, 0)"
-    first_lot = f"IF(lots = 1, 0, greatest(int(qty_ordered * {draw.uniform('share', *FIRST_LOT_SHARE)}), 1))"
-    return lines.selectExpr("*", "explode(sequence(1, lots)) AS lot_no").selectExpr(
-        "*",
-        f"greatest({last_day} - {head_start}, po_date + 1) AS receipt_date",
-        f"IF(lot_no < lots, {first_lot}, qty_ordered - {first_lot}) AS qty_received",
+    late_days = by_reliability(draw.integer("late", *UNRELIABLE_LATE_DAYS), draw.integer("late", *RELIABLE_LATE_DAYS))
+    slip = F.when(F.col("is_late"), late_days).otherwise(-draw.integer("early", *EARLY_DAYS))
+    is_advance_lot = F.col("lot_no") < F.col("lots")
+    head_start = F.when(is_advance_lot, draw.integer("sooner", *FIRST_LOT_DAYS)).otherwise(0)
+    quantity = F.col("qty_ordered")
+    advance = F.greatest((quantity * draw.uniform("share", *FIRST_LOT_SHARE)).cast("int"), F.lit(1))
+    return lines.withColumn("lot_no", F.explode(F.sequence(F.lit(1), "lots"))).withColumns(
+        {
+            "receipt_date": F.greatest(F.date_add("promised_delivery_date", slip - head_start), F.date_add("po_date", 1)),
+            "qty_received": F.when(is_advance_lot, advance).otherwise(quantity - advance * (F.col("lots") - 1)),
+        }
     )
 
 
@@ -51,13 +56,14 @@ def with_inspection(arrivals: DataFrame, scenario: Scenario) -> DataFrame:
     """Split each receipt's `qty_received` into accepted and rejected, worse where `is_unreliable`."""
     draw = scenario.draws("inspection", "receipt_id")
 
-    def defect_rate(bands: Mapping[tuple[float, float], int]) -> str:
-        return draw.mixture("band", {draw.uniform("rate", *band): weight for band, weight in bands.items()})
+    def defect_rate(bands: Mapping[tuple[float, float], int]) -> Column:
+        return draw.mixture("band", [draw.uniform("rate", *band) for band in bands], list(bands.values()))
 
-    rate = f"IF(is_unreliable, {defect_rate(UNRELIABLE_DEFECTS)}, {defect_rate(RELIABLE_DEFECTS)})"
-    return arrivals.selectExpr("*", f"int(rint(qty_received * {rate})) AS qty_rejected").selectExpr(
+    received, rejected = F.col("qty_received"), F.col("qty_rejected")
+    rate = by_reliability(defect_rate(UNRELIABLE_DEFECTS), defect_rate(RELIABLE_DEFECTS))
+    return arrivals.withColumn("qty_rejected", F.rint(received * rate).cast("int")).select(
         *arrivals.columns,
-        "qty_received - qty_rejected AS qty_accepted",
-        "qty_rejected",
-        f"IF(qty_rejected > 0, {draw.one_of('reason', words.REJECT_REASONS)}, NULL) AS reject_reason",
+        (received - rejected).alias("qty_accepted"),
+        rejected,
+        F.when(rejected > 0, draw.one_of("reason", words.REJECT_REASONS)).alias("reject_reason"),
     )

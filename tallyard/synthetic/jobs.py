@@ -1,4 +1,4 @@
-"""Synthetic stand-ins for a folder of raw Parquet tables, taking their size or their keys from it."""
+"""Synthetic stand-ins for the tables in `data_dir`, which take their size or their keys from them."""
 
 from __future__ import annotations
 
@@ -6,60 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACTS, LINES, RECEIPTS, SUPPLIERS
-from tallyard.functions.measures import NOT_CANCELLED
-from tallyard.functions.sql import all_present
+from tallyard.functions.measures import is_not_cancelled
 from tallyard.operators.joins import lookup
 from tallyard.operators.sampling import WeightedChoice, exact_sample, mark_one_per_group
-from tallyard.plans.cleaning import read_cleaned
-from tallyard.sources.scratch import materialize, scratch_path
-from tallyard.sources.tables import read_raw
+from tallyard.plans.inputs import open_inputs
+from tallyard.storage.scratch import materialize, scratch_path
 from tallyard.synthetic import dataset, deliveries, orders, parties
-from tallyard.synthetic.scenario import Scenario
-
-DEFAULT_SCENARIO = Scenario()
+from tallyard.synthetic.scenario import DEFAULT_SCENARIO, Scenario
 
 
 def synthetic_extracts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scenario: Scenario = DEFAULT_SCENARIO
 ) -> DataFrame:
-    """Write five related CSV extracts as large as the real tables, and check their keys and references."""
-    suppliers, contracts, lines = (read_raw(spark, data_dir, entity).count() for entity in (SUPPLIERS, CONTRACTS, LINES))
+    """Write five related CSV extracts as large as the real tables, and check their keys and links."""
+    tables, folder = open_inputs(spark, data_dir), out_dir or scratch_path(spark, "extracts")
+    suppliers, contracts, lines = (tables.raw(entity).count() for entity in (SUPPLIERS, CONTRACTS, LINES))
     sizes = dataset.Sizes(suppliers=suppliers, contracts=contracts, lines=lines, receipts=lines * 6 // 5)
-    folder = out_dir or scratch_path(spark, "extracts")
     dataset.write_dataset(spark, folder, sizes, scenario)
     return dataset.check_dataset(spark, folder)
 
 
 def synthetic_suppliers(spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
     """Make one supplier, with its hidden reliability and order weight, per real supplier record."""
-    return parties.suppliers(spark, read_raw(spark, data_dir, SUPPLIERS).count(), scenario)
+    return parties.suppliers(spark, open_inputs(spark, data_dir).raw(SUPPLIERS).count(), scenario)
 
 
 def synthetic_contracts(spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
     """Make one contract per real contract record, spread unevenly over the real suppliers."""
-    suppliers = read_cleaned(spark, data_dir, SUPPLIERS, "payment_terms").where("supplier_id IS NOT NULL")
+    tables = open_inputs(spark, data_dir)
+    suppliers = tables.cleaned(SUPPLIERS, through="payment_terms").dropna(subset="supplier_id")
     owners = parties.supplier_choice(parties.with_order_weight(suppliers, scenario), "payment_terms")
-    count = read_raw(spark, data_dir, CONTRACTS).count()
-    return parties.contracts(spark, count, owners, scenario).drop("contract_no", "category")
+    return parties.contracts(spark, tables.raw(CONTRACTS).count(), owners, scenario).drop("contract_no", "category")
 
 
 def synthetic_orders(spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
     """Give each real order a new date, a random contract of its supplier or none, and a chance of delay."""
-    placed = materialize(
-        read_cleaned(spark, data_dir, LINES, "supplier_id")
-        .where(all_present("po_id", "supplier_id"))
-        .groupBy("po_id")
-        .agg(F.expr("min(supplier_id) AS supplier_id"))
-    )
-    placed = parties.mark_unreliable(placed, scenario).selectExpr("*", f"{parties.TYPICAL_LATE_RATE} AS late_order_rate")
-    headers = orders.with_header(orders.with_terms(placed, read_cleaned(spark, data_dir, CONTRACTS), scenario), scenario)
-    return headers.selectExpr("po_id", "supplier_id", "is_unreliable", "po_date", "contract_id", "is_delayed")
+    tables = open_inputs(spark, data_dir)
+    lines = tables.cleaned(LINES, through="supplier_id").dropna(subset=["po_id", "supplier_id"])
+    placed = materialize(lines.groupBy("po_id").agg(F.min("supplier_id").alias("supplier_id")))
+    placed = parties.mark_unreliable(placed, scenario).withColumn("late_order_rate", parties.typical_late_rate())
+    headers = orders.with_header(orders.with_terms(placed, tables.cleaned(CONTRACTS), scenario), scenario)
+    return headers.select("po_id", "supplier_id", "is_unreliable", "po_date", "contract_id", "is_delayed")
 
 
 def synthetic_lines(spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
     """Make as many consecutively numbered order lines as there are real ones, grouped into orders."""
-    layout = orders.order_layout(spark, read_raw(spark, data_dir, LINES).count(), scenario)
-    return orders.order_lines(orders.with_header(layout, scenario), scenario).selectExpr(
+    layout = orders.order_layout(spark, open_inputs(spark, data_dir).raw(LINES).count(), scenario)
+    return orders.order_lines(orders.with_header(layout, scenario), scenario).select(
         "po_id",
         "po_line_id",
         "po_date",
@@ -75,40 +68,40 @@ def synthetic_lines(spark: SparkSession, data_dir: str, scenario: Scenario = DEF
 
 def synthetic_receipts(spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
     """Deliver every real, uncancelled order line anew: some late, and exactly a fifth in two lots."""
-    dated = ("po_line_id", "po_date", "promised_delivery_date")
-    lines = materialize(
-        read_cleaned(spark, data_dir, LINES)
-        .where(f"{all_present(*dated)} AND qty_ordered > 0 AND {NOT_CANCELLED}")
-        .selectExpr(*dated, "supplier_id", "qty_ordered")
-    )
-    is_late = scenario.draws("delivery", "po_line_id").chance("is late", parties.TYPICAL_LATE_RATE)
-    lines = parties.mark_unreliable(lines, scenario).selectExpr("*", f"{is_late} AS is_late")
-    return deliveries.receipts(deliveries.with_lots(lines, lambda count: count // 5, scenario), scenario).selectExpr(
-        "po_line_id", "lot_no", "is_unreliable", "is_late", "receipt_date", "qty_received"
-    )
+    required = ["po_line_id", "po_date", "promised_delivery_date"]
+    lines = open_inputs(spark, data_dir).cleaned(LINES).dropna(subset=required)
+    lines = lines.where((F.col("qty_ordered") > 0) & is_not_cancelled())
+    lines = materialize(lines.select(*required, "supplier_id", "qty_ordered"))
+    is_late = scenario.draws("delivery", "po_line_id").chance("is late", parties.typical_late_rate())
+    lines = parties.mark_unreliable(lines, scenario).withColumn("is_late", is_late)
+    receipts = deliveries.receipts(deliveries.with_lots(lines, lambda count: count // 5, scenario), scenario)
+    return receipts.select("po_line_id", "lot_no", "is_unreliable", "is_late", "receipt_date", "qty_received")
 
 
 def synthetic_inspections(spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
     """Inspect every real delivery anew, with more defects from a random fifth of the suppliers."""
-    receipts = read_cleaned(spark, data_dir, RECEIPTS, "qty_received").where("receipt_id IS NOT NULL AND qty_received >= 0")
-    lines = read_cleaned(spark, data_dir, LINES, "supplier_id").where("supplier_id IS NOT NULL")
-    arrivals = materialize(lookup(receipts, lines, "po_line_id", "inner").select("receipt_id", "supplier_id", "qty_received"))
-    marked = parties.mark_unreliable(arrivals, scenario)
-    return deliveries.with_inspection(marked.select("receipt_id", "supplier_id", "is_unreliable", "qty_received"), scenario)
+    tables = open_inputs(spark, data_dir)
+    receipts = tables.cleaned(RECEIPTS, through="qty_received").where("receipt_id IS NOT NULL AND qty_received >= 0")
+    lines = tables.cleaned(LINES, through="supplier_id").select("po_line_id", "supplier_id").dropna()
+    arrivals = lookup(receipts, lines, "po_line_id", "inner").select("receipt_id", "supplier_id", "qty_received")
+    marked = parties.mark_unreliable(materialize(arrivals), scenario)
+    return deliveries.with_inspection(
+        marked.select("receipt_id", "supplier_id", "is_unreliable", "qty_received"), scenario
+    )
 
 
 def redraw_order_suppliers(spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
     """Give every real order a random supplier, each as likely as its number of contract records."""
-    weights = read_raw(spark, data_dir, CONTRACTS).where("supplier_id IS NOT NULL").groupBy("supplier_id").count()
-    placed = read_raw(spark, data_dir, LINES).where("po_id IS NOT NULL").select("po_id").distinct()
+    tables = open_inputs(spark, data_dir)
+    weights = tables.raw(CONTRACTS).dropna(subset="supplier_id").groupBy("supplier_id").count()
+    placed = tables.raw(LINES).select("po_id").dropna().distinct()
     return WeightedChoice(weights, "supplier_id", "count").assign(placed, orders.supplier_ticket(scenario))
 
 
 def sample_lines(spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT_SCENARIO) -> DataFrame:
     """Mark exactly a random fifth of all order lines and, independently, one random line of each order."""
-    lines = materialize(read_cleaned(spark, data_dir, LINES, "po_line_id").where(all_present("po_id", "po_line_id")))
+    lines = materialize(open_inputs(spark, data_dir).cleaned(LINES, through="po_line_id").dropna())
     draw = scenario.draws("sample", "po_line_id")
     in_sample = exact_sample(lines, draw.ticket("overall"), lambda count: round(count / 5))
-    return mark_one_per_group(lines, "po_id", "po_line_id", draw.ticket("in order"), "picked_in_order").selectExpr(
-        "po_line_id", "po_id", f"{in_sample} AS in_sample", "picked_in_order"
-    )
+    marked = mark_one_per_group(lines, "po_id", "po_line_id", draw.ticket("in order"), "picked_in_order")
+    return marked.select("po_line_id", "po_id", in_sample.alias("in_sample"), "picked_in_order")

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACT_IN_FORCE, LINE_CANCELLED, LINE_CLOSED, LINE_OPEN
-from tallyard.functions.sql import all_present, array_of, exprs
+from tallyard.functions.measures import AMOUNT_TYPE
 from tallyard.operators.joins import lookup
-from tallyard.operators.running import BLOCK, in_blocks, with_preceding
+from tallyard.operators.running import BLOCK, SplitWindow
+from tallyard.storage.scratch import local_table
 from tallyard.synthetic import vocabulary as words
-from tallyard.synthetic.scenario import Scenario, block_rows, numbered, serial_id
+from tallyard.synthetic.parties import by_reliability
+from tallyard.synthetic.scenario import Scenario, block_of, numbered, serial_id
 
 # Weights of the number of lines in an order, and of a line's status.
 LINES_PER_ORDER = {1: 55, 2: 22, 3: 12, 4: 7, 5: 4}
 LINE_STATUSES = {LINE_OPEN: 20, LINE_CLOSED: 75, LINE_CANCELLED: 5}
 
-# The chance that an order cites no contract, and otherwise a lapsed one, by supplier.
-NO_CONTRACT_CHANCE = "IF(is_unreliable, 0.075, 0.05)"
-LAPSED_CONTRACT_CHANCE = "IF(is_unreliable, 0.156, 0.12)"
+# The chance that an order cites no contract, and otherwise a lapsed one: unreliable suppliers, then others.
+NO_CONTRACT_CHANCE = (0.075, 0.05)
+LAPSED_CONTRACT_CHANCE = (0.156, 0.12)
 
 # Quantities are log-normal: mu, sigma, least and greatest. Goods sold by weight or length come in bulk.
 BULK_UNITS = ("кг", "м")
-BULK_QUANTITY = (5, 1.2, 10, 10_000)
+BULK_QUANTITY = (5.0, 1.2, 10, 10_000)
 PIECE_QUANTITY = (2.5, 1.0, 1, 500)
 
 # Days from the order to the requested date, lead times without a contract, and the slack of a promise.
@@ -29,22 +34,25 @@ REQUESTED_DAYS = (7, 35)
 UNAGREED_LEAD_DAYS = (10, 14, 21, 30, 45)
 PROMISE_SLACK_DAYS = (-2, 10)
 
+# The chance that a delayed order has a second late line, if it has a second line.
+SECOND_LATE_LINE_CHANCE = 1 / 3
+
 
 def order_layout(spark: SparkSession, line_count: int, scenario: Scenario) -> DataFrame:
     """Consecutive orders, with `lines_before` and `line_count`, that have exactly `line_count` lines in all."""
     size = scenario.draws("layout", "n").weighted("lines", LINES_PER_ORDER)
+    room = line_count - F.col("lines_before")
     # There cannot be more orders than lines; those beyond the total are dropped, and the last is cut.
-    sized = numbered(spark, line_count).selectExpr("n", f"{size} AS size", f"n DIV {block_rows(spark, line_count)} AS {BLOCK}")
+    sized = numbered(spark, line_count).withColumns({"size": size, BLOCK: block_of(spark, "n", line_count)})
     return (
-        with_preceding(sized, "sum", {"lines_before": "size"}, by=[], order=["n"])
-        .where(f"lines_before < {line_count}")
-        .selectExpr(
-            f"{serial_id('PO', 'n', 7)} AS po_id", "lines_before", f"int(least(size, {line_count} - lines_before)) AS line_count"
-        )
+        SplitWindow(order=["n"])
+        .sum_before(sized, lines_before="size")
+        .where(room > 0)
+        .select(serial_id("PO", "n", 7).alias("po_id"), "lines_before", F.least("size", room).alias("line_count"))
     )
 
 
-def supplier_ticket(scenario: Scenario) -> str:
+def supplier_ticket(scenario: Scenario) -> Column:
     """The ticket with which an order draws its supplier."""
     return scenario.draws("order", "po_id").ticket("supplier")
 
@@ -52,11 +60,12 @@ def supplier_ticket(scenario: Scenario) -> str:
 def with_header(orders: DataFrame, scenario: Scenario) -> DataFrame:
     """Give each `po_id` its date, site and buyer."""
     draw = scenario.draws("order", "po_id")
-    return orders.selectExpr(
-        "*",
-        f"{scenario.past_day(draw, 'date')} AS po_date",
-        f"{draw.one_of('site', words.SITES)} AS site",
-        f"{draw.one_of('buyer', words.BUYERS)} AS buyer",
+    return orders.withColumns(
+        {
+            "po_date": scenario.past_day(draw, "date"),
+            "site": draw.one_of("site", words.SITES),
+            "buyer": draw.one_of("buyer", words.BUYERS),
+        }
     )
 
 
@@ -67,69 +76,79 @@ def with_terms(orders: DataFrame, contracts: DataFrame, scenario: Scenario) -> D
     numbered, lapsed ones first; an order draws a number and finds its contract by an equi-join.
     """
     draw = scenario.draws("order", "po_id")
-    numbering = {"by": ["supplier_id"], "order": ["is_in_force", "contract_id"]}
-    pool = in_blocks(
-        contracts.where(all_present("contract_id", "supplier_id")).selectExpr(
-            "supplier_id", "contract_id", "agreed_lead_time_days", f"status <=> '{CONTRACT_IN_FORCE}' AS is_in_force"
-        ),
-        **numbering,
+    numbering = SplitWindow(by=["supplier_id"], order=["is_in_force", "contract_id"])
+    pool = numbering.cut(
+        contracts.dropna(subset=["contract_id", "supplier_id"])
+        .withColumn("is_in_force", F.equal_null("status", F.lit(CONTRACT_IN_FORCE)))
+        .select("supplier_id", "contract_id", "agreed_lead_time_days", "is_in_force")
     )
-    pool_sizes = pool.groupBy("supplier_id").agg(*exprs("count_if(NOT is_in_force) AS lapsed", "count_if(is_in_force) AS live"))
-    slot = f"""CASE WHEN lapsed IS NULL OR {draw.chance("no contract", NO_CONTRACT_CHANCE)} THEN NULL
-                    WHEN live = 0 OR (lapsed > 0 AND {draw.chance("lapsed", LAPSED_CONTRACT_CHANCE)})
-                        THEN {draw.below("contract", "lapsed")}
-                    ELSE lapsed + {draw.below("contract", "live")} END"""
-    drawn = lookup(orders, pool_sizes, "supplier_id").selectExpr(*orders.columns, f"{slot} AS slot")
-    return lookup(drawn, with_preceding(pool, "sum", {"slot": "1"}, **numbering), ["supplier_id", "slot"]).selectExpr(
-        *orders.columns, "contract_id", "agreed_lead_time_days", f"{draw.chance('delayed', 'late_order_rate')} AS is_delayed"
+    pool_sizes = pool.groupBy("supplier_id").agg(
+        F.count_if(~F.col("is_in_force")).alias("lapsed"), F.count_if("is_in_force").alias("live")
+    )
+    lapsed, live = F.col("lapsed"), F.col("live")
+    takes_none = lapsed.isNull() | draw.chance("no contract", by_reliability(*NO_CONTRACT_CHANCE))
+    takes_lapsed = (live == 0) | ((lapsed > 0) & draw.chance("lapsed", by_reliability(*LAPSED_CONTRACT_CHANCE)))
+    slot = F.when(takes_lapsed, draw.below("contract", lapsed)).otherwise(lapsed + draw.below("contract", live))
+    drawn = lookup(orders, pool_sizes, "supplier_id").withColumn("slot", F.when(~takes_none, slot))
+    return lookup(drawn, numbering.sum_before(pool, slot=F.lit(1)), ["supplier_id", "slot"]).select(
+        *orders.columns,
+        "contract_id",
+        "agreed_lead_time_days",
+        draw.chance("delayed", F.col("late_order_rate")).alias("is_delayed"),
+    )
+
+
+def _catalogue(spark: SparkSession) -> DataFrame:
+    """The fixed list of items, each with its price band and the distribution of its quantities."""
+    items = [
+        (n, words.CATEGORIES.index(item.category), *item, *(BULK_QUANTITY if item.uom in BULK_UNITS else PIECE_QUANTITY))
+        for n, item in enumerate(words.ITEMS, start=1)
+    ]
+    return local_table(
+        spark,
+        items,
+        "item_no int, category_no int, item_name string, category string, uom string, "
+        "lowest_price int, highest_price int, mu double, sigma double, least_qty int, greatest_qty int",
     )
 
 
 def order_lines(orders: DataFrame, scenario: Scenario) -> DataFrame:
     """Expand laid-out orders into their lines, which keep the order's columns."""
     draw = scenario.draws("line", "line_no")
-
-    def of_item(field: str) -> str:
-        return f"{array_of(getattr(item, field) for item in words.ITEMS)}[item_no]"
-
-    def quantity(mu: float, sigma: float, least: int, greatest: int) -> str:
-        return f"int(least(greatest({draw.log_normal('quantity', mu, sigma)}, {least}), {greatest}))"
-
-    cents = draw.integer("price", f"100 * {of_item('lowest_price')}", f"100 * {of_item('highest_price')}")
-    is_bulk = f"array_contains({array_of(BULK_UNITS)}, {of_item('uom')})"
+    line_numbers = F.expr("sequence(lines_before + 1, lines_before + line_count)")
+    quantity = draw.log_normal("quantity", F.col("mu"), F.col("sigma"))
+    cents = draw.integer("price", F.col("lowest_price") * 100, F.col("highest_price") * 100)
     return (
-        orders.selectExpr("*", "posexplode(sequence(lines_before + 1, lines_before + line_count)) AS (place, line_no)")
-        .selectExpr("*", f"{draw.integer('item', 0, len(words.ITEMS) - 1)} AS item_no")
-        .selectExpr(
-            "*",
-            f"{serial_id('POL', 'line_no', 9)} AS po_line_id",
-            f"{serial_id('ART', 'item_no + 1', 6)} AS item_id",
-            f"{of_item('name')} AS item_name",
-            f"{of_item('category')} AS category",
-            f"{of_item('uom')} AS uom",
-            f"IF({is_bulk}, {quantity(*BULK_QUANTITY)}, {quantity(*PIECE_QUANTITY)}) AS qty_ordered",
-            f"CAST({cents} * 0.01 AS DECIMAL(18,2)) AS unit_price",
-            f"po_date + {draw.integer('requested', *REQUESTED_DAYS)} AS requested_delivery_date",
-            f"{draw.weighted('status', LINE_STATUSES)} AS po_status",
+        orders.select("*", F.posexplode(line_numbers).alias("place", "line_no"))
+        .withColumn("item_no", draw.integer("item", 1, len(words.ITEMS)))
+        .join(F.broadcast(_catalogue(orders.sparkSession)), "item_no")
+        .withColumns(
+            {
+                "po_line_id": serial_id("POL", "line_no", 9),
+                "item_id": serial_id("ART", "item_no", 6),
+                "qty_ordered": F.least(F.greatest(quantity, "least_qty"), "greatest_qty").cast("int"),
+                "unit_price": (cents * Decimal("0.01")).cast(AMOUNT_TYPE),
+                "requested_delivery_date": F.date_add("po_date", draw.integer("requested", *REQUESTED_DAYS)),
+                "po_status": draw.weighted("status", LINE_STATUSES),
+            }
         )
-        .selectExpr("*", "CAST(qty_ordered * unit_price AS DECIMAL(18,2)) AS amount")
+        .withColumn("amount", (F.col("qty_ordered") * F.col("unit_price")).cast(AMOUNT_TYPE))
     )
 
 
 def with_promises(lines: DataFrame, department_count: int, scenario: Scenario) -> DataFrame:
-    """Give each line the department that buys its category, its promised date, and whether it `is_late`.
-
-    A delayed order has one late line or, a third of the time, two.
-    """
+    """Give each line the department that buys its category, its promised date, and whether it `is_late`."""
     draw, order_draw = scenario.draws("line", "line_no"), scenario.draws("order", "po_id")
-    department_no = f"(array_position({array_of(words.CATEGORIES)}, category) - 1) % {department_count} + 1"
-    lead_days = f"coalesce(agreed_lead_time_days, {draw.one_of('lead time', UNAGREED_LEAD_DAYS)})"
-    first_late = order_draw.below("late line", "line_count")
-    second_late = f"({first_late} + 1 + {order_draw.below('second late line', 'greatest(line_count - 1, 1)')}) % line_count"
-    has_two = f"{order_draw.below('two late lines', 3)} = 0"
-    return lines.selectExpr(
-        "*",
-        f"{serial_id('DEP', department_no, 3)} AS dept_id",
-        f"po_date + {lead_days} + {draw.integer('slack', *PROMISE_SLACK_DAYS)} AS promised_delivery_date",
-        f"is_delayed AND (place = {first_late} OR ({has_two} AND place = {second_late})) AS is_late",
+    lead_days = F.coalesce("agreed_lead_time_days", draw.one_of("lead time", UNAGREED_LEAD_DAYS))
+    line_count = F.col("line_count")
+    # Counting the order's lines from a random one, that line is late and perhaps one of the others.
+    turn = F.pmod(F.col("place") - order_draw.below("late line", line_count), line_count)
+    second = order_draw.integer("second late line", 1, F.greatest(line_count - 1, F.lit(1)))
+    is_picked = (turn == 0) | ((turn == second) & order_draw.chance("two late lines", SECOND_LATE_LINE_CHANCE))
+    return lines.withColumns(
+        {
+            "dept_id": serial_id("DEP", F.col("category_no") % department_count + 1, 3),
+            "promised_delivery_date": F.date_add("po_date", lead_days + draw.integer("slack", *PROMISE_SLACK_DAYS)),
+            "is_late": F.col("is_delayed") & is_picked,
+        }
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from statistics import fmean
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACT_EXPIRED, CONTRACT_IN_FORCE, DEPARTMENT_ACTIVE, SUPPLIER_ACTIVE, SUPPLIER_BLOCKED
-from tallyard.functions.sql import array_of
+from tallyard.functions.draws import Draws
 from tallyard.operators.sampling import WeightedChoice, exact_sample
 from tallyard.synthetic import vocabulary as words
 from tallyard.synthetic.scenario import Scenario, numbered, serial_id
@@ -18,108 +21,113 @@ RELIABLE_LATE_RATE = (0.005, 0.015)
 BLOCKED_SHARE = 0.05
 ORDER_WEIGHT_SHAPE = 1.16
 
-# Contracts: currency weights, agreed lead times, the range of a term in days, and the share in force.
+# The least age in days of a supplier and of a contract.
+MIN_SUPPLIER_AGE = 60
+MIN_CONTRACT_AGE = 120
+
+# Contracts: currency weights, agreed lead times and the share in force. Then, in days, the length of
+# a term, the least that a running one has left and the most, and how long ago a lapsed one ended.
 CURRENCIES = {"RUB": 60, "USD": 20, "CNY": 20}
 AGREED_LEAD_DAYS = (7, 10, 14, 21, 30, 45)
-TERM_DAYS = (180, 540)
 IN_FORCE_SHARE = 0.82
-
-TYPICAL_LATE_RATE = f"IF(is_unreliable, {sum(UNRELIABLE_LATE_RATE) / 2}D, {sum(RELIABLE_LATE_RATE) / 2}D)"
+TERM_DAYS = (180, 540)
+DAYS_LEFT = (30, 360)
+MAX_DAYS_LEFT = 365
+DAYS_SINCE_END = (1, 360)
 
 
 def departments(spark: SparkSession, count: int, scenario: Scenario) -> DataFrame:
+    """Departments that are all in force: a few with proper names, then numbered ones."""
     draw = scenario.draws("department", "n")
-    name = f"try_element_at({array_of(words.DEPARTMENT_NAMES)}, int(n))"
-    return numbered(spark, count).selectExpr(
-        f"{serial_id('DEP', 'n', 3)} AS dept_id",
-        f"coalesce({name}, concat('{words.FURTHER_DEPARTMENT_NAME} ', n)) AS dept_name",
-        f"{draw.one_of('plant', words.SITES)} AS plant",
-        "concat('CC-', 1000 + n) AS cost_center",
-        f"{draw.one_of('manager', words.MANAGERS)} AS manager",
-        f"'{DEPARTMENT_ACTIVE}' AS status",
+    proper_name = F.try_element_at(F.lit(list(words.DEPARTMENT_NAMES)), F.col("n").cast("int"))
+    return numbered(spark, count).select(
+        serial_id("DEP", "n", 3).alias("dept_id"),
+        F.coalesce(proper_name, F.format_string(words.NUMBERED_DEPARTMENT, "n")).alias("dept_name"),
+        draw.one_of("plant", words.SITES).alias("plant"),
+        serial_id(words.COST_CENTER_PREFIX, "n", 4).alias("cost_center"),
+        draw.one_of("manager", words.MANAGERS).alias("manager"),
+        F.lit(DEPARTMENT_ACTIVE).alias("status"),
     )
 
 
+def by_reliability(unreliable: Column | float, reliable: Column | float) -> Column:
+    """One value for the rows marked `is_unreliable`, and another for the rest."""
+    return F.when(F.col("is_unreliable"), unreliable).otherwise(reliable)
+
+
+def typical_late_rate() -> Column:
+    return by_reliability(fmean(UNRELIABLE_LATE_RATE), fmean(RELIABLE_LATE_RATE))
+
+
 def mark_unreliable(rows: DataFrame, scenario: Scenario) -> DataFrame:
     """Add `is_unreliable`, true for all rows of an exact random share of the suppliers that occur.
 
     `rows` are read a few times, so they should be stored or cheap to compute.
     """
     ticket = scenario.draws("supplier", "supplier_id").ticket("unreliable")
-    distinct = rows.where("supplier_id IS NOT NULL").select("supplier_id").distinct()
+    distinct = rows.select("supplier_id").dropna().distinct()
     chosen = exact_sample(distinct, ticket, lambda count: round(count * UNRELIABLE_SHARE))
-    return rows.selectExpr("*", f"supplier_id IS NOT NULL AND {chosen} AS is_unreliable")
+    return rows.withColumn("is_unreliable", F.isnotnull("supplier_id") & chosen)
 
 
 def with_order_weight(suppliers: DataFrame, scenario: Scenario) -> DataFrame:
     weight = scenario.draws("supplier", "supplier_id").pareto("weight", ORDER_WEIGHT_SHAPE)
-    return suppliers.selectExpr("*", f"{weight} AS order_weight")
+    return suppliers.withColumn("order_weight", weight)
+
+
+def _firm_name(draw: Draws) -> Column:
+    syllables = [draw.one_of(f"syllable {place}", words.NAME_SYLLABLES) for place in range(words.SYLLABLES_PER_NAME)]
+    name = F.initcap(F.concat(*syllables, draw.one_of("ending", words.NAME_ENDINGS)))
+    return F.concat(draw.one_of("form", words.LEGAL_FORMS), F.lit(' "'), name, F.lit('"'))
 
 
 def suppliers(spark: SparkSession, count: int, scenario: Scenario) -> DataFrame:
     """Supplier records, followed by their hidden `is_unreliable`, `late_order_rate` and `order_weight`."""
     draw = scenario.draws("supplier", "supplier_id")
-    name_parts = [
-        draw.one_of("form", words.LEGAL_FORMS),
-        "' \"'",
-        draw.one_of("first syllable", [syllable.capitalize() for syllable in words.NAME_SYLLABLES]),
-        *(draw.one_of(f"syllable {position}", words.NAME_SYLLABLES) for position in range(2, 6)),
-        draw.one_of("ending", words.NAME_ENDINGS),
-        "'\"'",
-    ]
-    late_rates = (draw.uniform("late rate", *bounds) for bounds in (UNRELIABLE_LATE_RATE, RELIABLE_LATE_RATE))
-    ids = numbered(spark, count).selectExpr(f"{serial_id('SUP', 'n', 5)} AS supplier_id")
-    records = (
-        mark_unreliable(ids, scenario)
-        .selectExpr("*", f"{scenario.past_day(draw, 'created', min_age=60)} AS created_at")
-        .selectExpr(
-            "supplier_id",
-            f"concat({', '.join(name_parts)}) AS supplier_name",
-            f"{draw.digits('inn', 10)} AS inn",
-            f"{draw.digits('kpp', 9)} AS kpp",
-            f"{draw.digits('ogrn', 13)} AS ogrn",
-            f"{draw.one_of('region', words.REGIONS)} AS region",
-            f"{draw.one_of('city', words.CITIES)} AS city",
-            f"IF({draw.chance('blocked', BLOCKED_SHARE)}, '{SUPPLIER_BLOCKED}', '{SUPPLIER_ACTIVE}') AS status",
-            f"{draw.one_of('terms', words.PAYMENT_TERMS)} AS payment_terms",
-            "created_at",
-            f"created_at + {draw.integer('updated', 0, f'datediff({scenario.today}, created_at)')} AS updated_at",
-            "is_unreliable",
-            f"IF(is_unreliable, {', '.join(late_rates)}) AS late_order_rate",
-        )
+    created = scenario.past_day(draw, "created", MIN_SUPPLIER_AGE)
+    late_rate = by_reliability(draw.uniform("late", *UNRELIABLE_LATE_RATE), draw.uniform("late", *RELIABLE_LATE_RATE))
+    ids = numbered(spark, count).select(serial_id("SUP", "n", 5).alias("supplier_id"))
+    records = mark_unreliable(ids, scenario).select(
+        "supplier_id",
+        _firm_name(draw).alias("supplier_name"),
+        draw.digits("inn", 10).alias("inn"),
+        draw.digits("kpp", 9).alias("kpp"),
+        draw.digits("ogrn", 13).alias("ogrn"),
+        draw.one_of("region", words.REGIONS).alias("region"),
+        draw.one_of("city", words.CITIES).alias("city"),
+        F.when(draw.chance("blocked", BLOCKED_SHARE), SUPPLIER_BLOCKED).otherwise(SUPPLIER_ACTIVE).alias("status"),
+        draw.one_of("terms", words.PAYMENT_TERMS).alias("payment_terms"),
+        created.alias("created_at"),
+        F.date_add(created, draw.integer("updated", 0, F.datediff(scenario.today, created))).alias("updated_at"),
+        "is_unreliable",
+        late_rate.alias("late_order_rate"),
     )
     return with_order_weight(records, scenario)
 
 
 def supplier_choice(suppliers: DataFrame, *columns: str) -> WeightedChoice:
     """Draws a `supplier_id`, with the given columns, in proportion to `order_weight` to three places."""
-    weighted = suppliers.selectExpr("supplier_id", *columns, "bigint(round(1000 * order_weight)) AS weight")
-    return WeightedChoice(weighted, "supplier_id", "weight")
+    weight = F.round(F.col("order_weight") * 1000).cast("bigint").alias("weight")
+    return WeightedChoice(suppliers.select("supplier_id", *columns, weight), "supplier_id", "weight")
 
 
 def contracts(spark: SparkSession, count: int, owners: WeightedChoice, scenario: Scenario) -> DataFrame:
     """Contracts on their supplier's `payment_terms`, with end dates that agree with their status."""
     draw, today = scenario.draws("contract", "n"), scenario.today
-    still_running = f"least(greatest(term_end, {today} + {draw.integer('left', 30, 360)}), {today} + 365)"
-    already_over = f"least(term_end, {today} - {draw.integer('ago', 1, 360)})"
-    return (
-        owners.assign(numbered(spark, count), draw.ticket("supplier"))
-        .selectExpr("*", f"{scenario.past_day(draw, 'start', min_age=120)} AS start_date")
-        .selectExpr(
-            "*",
-            f"start_date + {draw.integer('term', *TERM_DAYS)} AS term_end",
-            f"{draw.chance('in force', IN_FORCE_SHARE)} AS is_in_force",
-        )
-        .selectExpr(
-            f"{serial_id('CTR', 'n', 6)} AS contract_id",
-            "supplier_id",
-            f"concat('П-', year(start_date), '/', {draw.digits('number', 5)}) AS contract_no",
-            f"{draw.one_of('category', words.CATEGORIES)} AS category",
-            f"{draw.weighted('currency', CURRENCIES)} AS currency",
-            f"{draw.one_of('lead time', AGREED_LEAD_DAYS)} AS agreed_lead_time_days",
-            "payment_terms",
-            "start_date",
-            f"IF(is_in_force, {still_running}, {already_over}) AS end_date",
-            f"IF(is_in_force, '{CONTRACT_IN_FORCE}', '{CONTRACT_EXPIRED}') AS status",
-        )
+    start = scenario.past_day(draw, "start", MIN_CONTRACT_AGE)
+    term_end = start + draw.integer("term", *TERM_DAYS)
+    is_in_force = draw.chance("in force", IN_FORCE_SHARE)
+    still_running = F.least(F.greatest(term_end, today + draw.integer("left", *DAYS_LEFT)), today + MAX_DAYS_LEFT)
+    already_over = F.least(term_end, today - draw.integer("ago", *DAYS_SINCE_END))
+    return owners.assign(numbered(spark, count), draw.ticket("supplier")).select(
+        serial_id("CTR", "n", 6).alias("contract_id"),
+        "supplier_id",
+        F.format_string(words.CONTRACT_NUMBER, F.year(start), draw.digits("number", 5)).alias("contract_no"),
+        draw.one_of("category", words.CATEGORIES).alias("category"),
+        draw.weighted("currency", CURRENCIES).alias("currency"),
+        draw.one_of("lead time", AGREED_LEAD_DAYS).alias("agreed_lead_time_days"),
+        "payment_terms",
+        start.alias("start_date"),
+        F.when(is_in_force, still_running).otherwise(already_over).alias("end_date"),
+        F.when(is_in_force, CONTRACT_IN_FORCE).otherwise(CONTRACT_EXPIRED).alias("status"),
     )

@@ -1,17 +1,19 @@
-"""The settings that all synthetic tables share."""
+"""The settings and the numbering that all synthetic tables share."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyard.functions.columns import ColumnOrName, as_column
 from tallyard.functions.draws import Draws
-from tallyard.functions.sql import literal
 
 # Rows per task, and per block of a running count, unless that would make more than `MAX_BLOCKS`.
-BLOCK_ROWS = 200_000
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 10_000, 200_000
 MAX_BLOCKS = 100_000
 
 
@@ -24,29 +26,37 @@ class Scenario:
     months: int = 24
 
     @property
-    def today(self) -> str:
-        return literal(self.as_of)
+    def today(self) -> Column:
+        return F.lit(self.as_of)
 
-    def draws(self, subject: str, identity: str) -> Draws:
+    def draws(self, subject: str, *identity: str) -> Draws:
         return Draws(self.seed, subject, identity)
 
-    def past_day(self, draw: Draws, label: str, min_age: int = 0) -> str:
+    def past_day(self, draw: Draws, label: str, min_age: int = 0) -> Column:
         """A uniform day of the history, at least `min_age` days old if the history is that long."""
         days = 30 * self.months
-        return f"({self.today} - {draw.integer(label, min(min_age, days), days)})"
+        return F.date_sub(self.today, draw.integer(label, min(min_age, days), days))
 
 
-def block_rows(spark: SparkSession, count: int) -> int:
-    """How many of `count` consecutive rows to give to one task."""
-    per_core = -(-count // spark.sparkContext.defaultParallelism)
-    return max(min(BLOCK_ROWS, per_core), -(-count // MAX_BLOCKS), 10_000)
+DEFAULT_SCENARIO = Scenario()
+
+
+def _block_rows(spark: SparkSession, count: int) -> int:
+    per_core = math.ceil(count / spark.sparkContext.defaultParallelism)
+    return max(MIN_BLOCK_ROWS, min(MAX_BLOCK_ROWS, per_core), math.ceil(count / MAX_BLOCKS))
 
 
 def numbered(spark: SparkSession, count: int) -> DataFrame:
     """The numbers `n` from 1 to `count`."""
-    return spark.range(1, count + 1, numPartitions=max(-(-count // block_rows(spark, count)), 1)).toDF("n")
+    return spark.range(1, count + 1, numPartitions=max(math.ceil(count / _block_rows(spark, count)), 1)).toDF("n")
+
+
+def block_of(spark: SparkSession, number: str, count: int) -> Column:
+    """The block of a `SplitWindow` for a row whose `number` is one of 1 to `count`."""
+    return F.floor(F.col(number) / _block_rows(spark, count))
 
 
-def serial_id(prefix: str, number: str, width: int) -> str:
-    """SQL for an id such as `SUP-00042`, which grows beyond `width` digits when it has to."""
-    return f"concat('{prefix}-', lpad(string({number}), greatest({width}, length(string({number}))), '0'))"
+def serial_id(prefix: str, number: ColumnOrName, width: int) -> Column:
+    """An id such as `SUP-00042`, which grows beyond `width` digits when it has to."""
+    digits = as_column(number).cast("string")
+    return F.concat(F.lit(f"{prefix}-"), F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0"))

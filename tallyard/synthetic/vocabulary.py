@@ -6,10 +6,12 @@ from typing import NamedTuple
 
 LEGAL_FORMS = ("ООО", "АО", "ПАО", "ЗАО", "НПО")
 NAME_SYLLABLES = ("ба", "ве", "ги", "до", "зу", "ка", "ле", "ми", "но", "ру", "са", "те", "фи", "цо", "шу")
+SYLLABLES_PER_NAME = 5
 NAME_ENDINGS = ("маш", "лит", "пласт", "прибор", "опт")
 REGIONS = ("Верхнеозёрский край", "Заболотная область", "Лукоморский округ", "Старогорская область", "Тихорецкий край")
 CITIES = ("Белоярь", "Дальнереченка", "Кремнегорск", "Новолесье", "Озёрный Яр", "Светлодол", "Усть-Каменка")
 PAYMENT_TERMS = ("Аванс 30%", "Полный аванс", "По факту приёмки", "Через 20 дней", "Через 60 дней")
+CONTRACT_NUMBER = "П-%d/%s"
 
 SITES = ("Северная площадка", "Южная площадка", "Опытный завод")
 DEPARTMENT_NAMES = (
@@ -22,7 +24,8 @@ DEPARTMENT_NAMES = (
     "Хозяйственный отдел",
     "Транспортный цех",
 )
-FURTHER_DEPARTMENT_NAME = "Участок"
+NUMBERED_DEPARTMENT = "Участок %d"
+COST_CENTER_PREFIX = "МВЗ"
 MANAGERS = ("Ветлугин О.Д.", "Громцева И.Л.", "Долгих Н.Т.", "Ельцов Б.Ю.", "Журавель Т.С.")
 BUYERS = ("Зимогоров Л.Е.", "Ирисова В.К.", "Кедрин Г.А.", "Лучко М.Ф.", "Мятлева Ю.Р.", "Невзоров Э.П.")
 WAREHOUSES = ("Центральный терминал", "Тёплый ангар", "Открытая площадка", "Цеховая кладовая")

@@ -136,19 +136,21 @@ def _read_by_lines(text: DataFrame, entity: Entity, delimiter: str, codec: Encod
     in_file = SplitWindow(by=["file"], order=["line_no"])
     lines = in_file.sum_before(lines, lines_before=F.lit(1), toggles_before="toggles")
     stands_alone = F.expr("toggles = 0 AND toggles_before % 2 = 0")
-    not_blank = F.when(F.col("is_blank"), BrokenFileError.as_column("%s has a blank record", "file")).otherwise(F.col("line"))
     rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("lines_before", "line")))["line"], "\n")
     long_records = (
         lines.where(~stands_alone)
         .groupBy("file", F.expr("toggles_before DIV 2"))
         .agg(F.min("lines_before").alias("lines_before"), rejoined.alias("record"))
     )
+    width = len(entity.columns)
+    ragged = BrokenFileError.as_column(f"%s has a record without {width} fields after line %s", "file", "lines_before")
     return (
-        long_records.select("lines_before", "record")
-        .union(lines.where(stands_alone).select("lines_before", not_blank))
+        long_records.select("file", "lines_before", "record")
+        .union(lines.where(stands_alone).select("file", "lines_before", "line"))
         .where("lines_before > 0")
-        .select(csv_format.parse_record(F.regexp_replace("record", r"\r\z", ""), entity, delimiter).alias("fields"))
-        .select("fields.*")
+        .withColumn("fields", csv_format.split_record(F.regexp_replace("record", r"\r\z", ""), F.lit(delimiter)))
+        .withColumn("fields", F.when(F.size("fields") == width, F.col("fields")).otherwise(ragged))
+        .select(*csv_format.bind_by_position("fields", entity))
     )
 
 

@@ -21,7 +21,7 @@ _TEXT_THAT_NEVER_OCCURS = "\x01null:5d1c0b6e-7f43-4a8e-9c27-e0b94a3f61d8\x01"
 
 
 def _dialect(delimiter: str) -> dict[str, str]:
-    if len(delimiter) != 1 or not delimiter.isascii() or delimiter in '"\\\r\n':
+    if len(delimiter) != 1 or not delimiter.isascii() or delimiter.isalnum() or delimiter in '"\\\r\n':
         raise ValueError(f"{delimiter!r} cannot separate CSV fields")
     return {"sep": delimiter, "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -31,9 +31,27 @@ def reader_options(delimiter: str) -> dict[str, str]:
     return {**_dialect(delimiter), "nullValue": _TEXT_THAT_NEVER_OCCURS, "mode": "FAILFAST"}
 
 
-def parse_record(record: ColumnOrName, entity: Entity, delimiter: str) -> Column:
-    """A record's fields as a struct of the entity's text columns, bound by position."""
-    return F.from_csv(record, entity.raw_schema, reader_options(delimiter))
+def split_record(record: Column, delimiter: Column) -> Column:
+    """The values of a record whose quotes are balanced, as an array.
+
+    `from_csv` will not do: it takes one fixed delimiter, ends a record at U+FFFF, and does not
+    always agree with a count of the quotes on where a field ends.
+    """
+    escaped = F.concat(F.lit("\\"), delimiter)
+    field = F.concat(F.lit('((?:[^"'), escaped, F.lit(']++|"[^"]*+")*+)'), escaped)
+    with_quotes = F.when(record.contains('"'), F.regexp_extract_all(F.concat(record, delimiter), field))
+    return F.transform(with_quotes.otherwise(F.split(record, escaped)), _value)
+
+
+def _value(field: Column) -> Column:
+    # Two quoted runs that touch have a doubled quote between them.
+    unquoted = F.regexp_replace(field, '"([^"]*+)"(?=("?))', "$1$2")
+    return F.when(field.contains('"'), unquoted).when(field != "", field)
+
+
+def bind_by_position(values: str, entity: Entity) -> list[Column]:
+    """The elements of the array column `values` as the entity's raw columns."""
+    return [F.get(values, position).alias(column) for position, column in enumerate(entity.columns)]
 
 
 def format_record(entity: Entity, delimiter: str, quote_empty: bool) -> Column:

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyard.entities import ENTITIES, Entity
 from tallyard.functions.columns import switch
-from tallyard.sources.csv_format import Encoding, parse_record
+from tallyard.sources.csv_format import Encoding, bind_by_position, split_record
 
-# The settings with which files land.
+# The encodings in which files land. A file that names another one counts as undecodable.
 ENCODINGS = ("utf-8", "windows-1251")
-DELIMITERS = (",", ";")
 
 # The verdicts under which a file can be loaded.
 SOUND_VERDICTS = ("ok", "empty")
@@ -76,12 +75,11 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 def read_records(sound_files: DataFrame, entity: Entity, *file_columns: str) -> DataFrame:
     """One row per data record of the entity's files: the given columns of its file, then its raw fields."""
-    fields = switch("delimiter", {delimiter: parse_record("record", entity, delimiter) for delimiter in DELIMITERS})
     records = F.posexplode(F.regexp_extract_all(_text(), F.lit(_RECORD))).alias("record_no", "record")
     return (
         sound_files.where(F.col("entity") == entity.name)
         .select(*file_columns, "delimiter", records)
         .where("record_no > 0")
-        .select(*file_columns, fields.alias("fields"))
-        .select(*file_columns, "fields.*")
+        .withColumn("fields", split_record(F.col("record"), F.col("delimiter")))
+        .select(*file_columns, *bind_by_position("fields", entity))
     )

@@ -50,7 +50,6 @@ def test_risks_beat_the_average_and_rank_as_well_as_a_track_record(spark, large_
     past, scored = truth[~truth.is_scored].dropna(subset="outcome"), scored.dropna(subset="outcome")
     risk, by_supplier = scored.iloc[:, 2], past.groupby("supplier_id").outcome
     track_record = scored.supplier_id.map((by_supplier.sum() + 1) / (by_supplier.size() + 10)).fillna(0.1)
-    print(job.__name__, ((risk - scored.outcome) ** 2).mean() / ((past.outcome.mean() - scored.outcome) ** 2).mean(), area_under_roc(risk, scored.outcome), area_under_roc(track_record, scored.outcome))
     assert ((risk - scored.outcome) ** 2).mean() < ((past.outcome.mean() - scored.outcome) ** 2).mean()
     assert area_under_roc(risk, scored.outcome) >= area_under_roc(track_record, scored.outcome) - 0.02
 
@@ -62,7 +61,6 @@ def test_lead_times_beat_the_promise(spark, large_sample_dir):
     assert (scored.promised_days == scored.promise).all() and (scored.predicted_days >= 0).all()
     scored = scored[scored.lead_days.between(0, 180)]
     errors = scored[["predicted_days", "promised_days"]].sub(scored.lead_days, axis=0).pow(2).mean()
-    print("lead", errors.predicted_days / errors.promised_days)
     assert errors.predicted_days <= 0.97 * errors.promised_days
 
 
@@ -126,7 +124,6 @@ def test_segments_are_tight_and_settled(spark, large_sample_dir):
     distances = ((points.values[:, None] - centres.values) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3]
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.98
-    print("segments", len(points), distances[range(len(points)), found.segment].sum() / ((points - points.mean()) ** 2).sum().sum())
     assert distances[range(len(points)), found.segment].sum() <= 0.45 * ((points - points.mean()) ** 2).sum().sum()
 
 
@@ -138,7 +135,6 @@ def test_the_forecast_beats_repeating_the_last_quarter(spark, large_sample_dir):
     actual = lines.value_counts().to_dict()
     assert list(found.actual_lines) == [actual.get(key, 0) for key in zip(found.category, found.week_start)]
     repeated = found.category.map(past[past.week >= "2025-06-30"].category.value_counts() / 13).fillna(0)
-    print("forecast", found.actual_lines.sum(), (found.forecast_lines - found.actual_lines).abs().sum() / (repeated - found.actual_lines).abs().sum())
     assert (found.forecast_lines - found.actual_lines).abs().sum() < (repeated - found.actual_lines).abs().sum()
 
 
@@ -160,7 +156,6 @@ def test_missing_categories_are_those_of_the_same_item_elsewhere(spark, large_sa
     assert len(found) == (lines.category.isna() & lines.item_name.notna()).sum() and found.category.isna().all()
     usual = lines.value_counts(["item_id", "category"]).reset_index().drop_duplicates("item_id")
     judged = found.drop(columns="category").merge(usual)
-    print("categories", len(judged), (judged.predicted_category == judged.category).mean())
     assert (judged.predicted_category == judged.category).mean() >= 0.85
 
 

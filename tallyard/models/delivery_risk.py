@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyard.models.regression import predict_outcome
 from tallyard.operators.joins import lookup
-from tallyard.plans.marts import last_receipts
+from tallyard.plans.marts import line_receipts
 
 # Lines promised this close to the cut-off are not trained on, since only the punctual ones have arrived.
 SETTLING_TIME = timedelta(days=14)
@@ -22,6 +22,9 @@ SETTLING_TIME = timedelta(days=14)
 # Longer lead times are taken for mistyped dates and are not trained on.
 MAX_LEAD_DAYS = 180
 
+# In training, a delivery is at most this early or late, so that one accident does not mark a supplier.
+MAX_SLIP_DAYS = 30
+
 
 def _purchase_traits(quantity: str, day: str) -> dict[str, Column]:
     angle = F.dayofyear(day) * (math.tau / 365.25)
@@ -47,7 +50,7 @@ def _lines_as_known_on(lines: DataFrame, receipts: DataFrame, cutoff: date, outc
     is_settled = is_past & (F.col("promised_delivery_date") < cutoff - SETTLING_TIME)
     return (
         lines.dropna(subset=["po_line_id", "po_date", "promised_delivery_date"])
-        .join(last_receipts(receipts.where(F.col("receipt_date") < cutoff)), "po_line_id", "left")
+        .join(line_receipts(receipts.where(F.col("receipt_date") < cutoff)), "po_line_id", "left")
         .withColumns(
             {
                 "promised_days": F.datediff("promised_delivery_date", "po_date"),
@@ -70,7 +73,8 @@ def late_delivery_risk(lines: DataFrame, receipts: DataFrame, cutoff: date) -> D
 def lead_times(lines: DataFrame, receipts: DataFrame, cutoff: date) -> DataFrame:
     """For each line ordered from `cutoff` on, the promised days to delivery and the days to expect."""
     promised, slip = F.col("promised_days"), F.col("slip_days")
-    rows = _lines_as_known_on(lines, receipts, cutoff, F.when((promised + slip).between(0, MAX_LEAD_DAYS), slip))
+    tempered = F.least(F.greatest(slip, F.lit(-MAX_SLIP_DAYS)), F.lit(MAX_SLIP_DAYS))
+    rows = _lines_as_known_on(lines, receipts, cutoff, F.when((promised + slip).between(0, MAX_LEAD_DAYS), tempered))
     predicted = predict_outcome(rows, _line_traits(), ["po_line_id", "promised_days"], "gaussian")
     expected = F.greatest(promised + F.col("prediction"), F.lit(0.0))
     return predicted.select("po_line_id", promised, expected.alias("predicted_days"))

@@ -3,7 +3,8 @@
 One category's weeks are too noisy to show a yearly pattern, so the pattern is taken from all of
 them together. A week's forecast is the smoothed total of the same week last year, times the ratio
 of the category's recent lines to the total of those same weeks last year. That ratio carries both
-the category's share and the growth since then.
+the category's share and the growth since then. Where last year had few lines, or none, the
+forecast leans on the category's plain recent average instead.
 """
 
 from __future__ import annotations
@@ -20,28 +21,32 @@ from tallyard.storage.scratch import materialize
 
 WEEKS_PER_YEAR = 52
 
-# The recent weeks that set a category's level, with and without a year of history before them.
+# The recent weeks that are compared with last year's, and those that make up the plain average.
 LEVEL_WEEKS = 26
-FLAT_LEVEL_WEEKS = 13
+AVERAGE_WEEKS = 13
 
 # The weeks on either side that smooth last year's pattern.
 SMOOTHING_WEEKS = 3
 
+# With this many lines a week behind it, last year's pattern counts as much as the plain average.
+HALF_TRUST_LINES = 100
 
-def _weekly_multipliers(totals: Mapping[int, int], horizon: int) -> tuple[int, list[float]]:
-    """How many recent weeks to sum, and what to multiply that sum by for each forecast week.
+
+def _yearly_pattern(totals: Mapping[int, int], horizon: int) -> tuple[list[float], float]:
+    """Each forecast week's lines per line of the `LEVEL_WEEKS`, and how far to trust that, from 0 to 1.
 
     `totals` are all categories' lines by week, counted from the first forecast week as 0.
     """
     year_ago = [totals.get(week - WEEKS_PER_YEAR, 0) for week in range(-LEVEL_WEEKS, 0)]
     if not all(year_ago):
-        return FLAT_LEVEL_WEEKS, [1 / FLAT_LEVEL_WEEKS] * horizon
+        return [0.0] * horizon, 0.0
 
     def usual(week: int) -> float:
         around = sorted(totals.get(week + shift, 0) for shift in range(-SMOOTHING_WEEKS, SMOOTHING_WEEKS + 1))
         return fmean(around[1:-1])
 
-    return LEVEL_WEEKS, [usual(week - WEEKS_PER_YEAR) / sum(year_ago) for week in range(horizon)]
+    trust = fmean(year_ago) / (fmean(year_ago) + HALF_TRUST_LINES)
+    return [usual(week - WEEKS_PER_YEAR) / sum(year_ago) for week in range(horizon)], trust
 
 
 def category_forecast(lines: DataFrame, first_week: date, horizon: int = 13) -> DataFrame:
@@ -56,16 +61,20 @@ def category_forecast(lines: DataFrame, first_week: date, horizon: int = 13) ->
     )
     history = weekly.where(week < 0)
     totals = history.where(week >= -WEEKS_PER_YEAR - LEVEL_WEEKS).groupBy(week).sum("lines")
-    level_weeks, multipliers = _weekly_multipliers(dict(totals.collect()), horizon)
+    pattern, trust = _yearly_pattern(dict(totals.collect()), horizon)
+    forecast = F.col("level") * F.col("pattern") * trust + F.col("average") * (1 - trust)
     return (
         history.groupBy("category")
-        .agg(sum_if(week >= -level_weeks, "lines").alias("level"))
-        .select("*", F.posexplode(F.lit(multipliers)).alias("week", "multiplier"))
+        .agg(
+            sum_if(week >= -LEVEL_WEEKS, "lines").alias("level"),
+            (sum_if(week >= -AVERAGE_WEEKS, "lines") / AVERAGE_WEEKS).alias("average"),
+        )
+        .select("*", F.posexplode(F.lit(pattern)).alias("week", "pattern"))
         .join(weekly, ["category", "week"], "left")
         .select(
             "category",
             F.date_add(F.lit(first_week), week * 7).alias("week_start"),
             or_zero("lines").alias("actual_lines"),
-            (F.col("level") * F.col("multiplier")).alias("forecast_lines"),
+            forecast.alias("forecast_lines"),
         )
     )

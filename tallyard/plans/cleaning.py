@@ -89,10 +89,7 @@ def flag_lines(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
 
 
 def flag_line_copies(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
-    """Flag each line by every staged row of its contract: one row per line and flag, counted in `copies`.
-
-    The marts take `copies` as a weight, so a much repeated contract costs them nothing extra.
-    """
+    """Flag each line by every staged row of its contract: one row per line and flag, counted in `copies`."""
     by_status = raw_contracts.groupBy("contract_id", _is_in_force().alias("is_in_force")).count()
     return (
         lookup(lines, by_status, "contract_id")

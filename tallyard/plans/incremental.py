@@ -159,15 +159,8 @@ class ContractShareStore(LineStore):
     def _on_merge(self, draft: Draft, amended: DataFrame, days: list[date]) -> None:
         entries = self._balance_before(days[0]).union(self._totals(self._movements(amended)))
         since = F.coalesce("extract_date", F.lit(days[0]))
-        daily = (
-            entries.withColumn("day", F.explode(F.filter(F.lit(days), lambda day: day >= since)))
-            .groupBy(F.col("day").alias("extract_date"), "contract_flag")
-            .agg(
-                F.sum("line_count").alias("line_count"),
-                F.sum("valued_lines").alias("valued_lines"),
-                money_total("amount").alias("amount"),
-            )
-        )
+        spread_over_days = entries.withColumn("day", F.explode(F.filter(F.lit(days), lambda day: day >= since)))
+        daily = _balances(spread_over_days.withColumn("extract_date", F.col("day")))
         draft.append(DAILY_SHARE, daily.where("line_count > 0"))
 
     def _balance_before(self, day: date) -> DataFrame:
@@ -194,13 +187,19 @@ class ContractShareStore(LineStore):
         )
 
     def _totals(self, weighted_lines: DataFrame) -> DataFrame:
-        """Totals per day and flag of lines that count `weight` times. `valued_lines` tells 0 from no value."""
-        return (
-            flag_lines(weighted_lines, self.raw_contracts)
-            .groupBy("extract_date", "contract_flag")
-            .agg(
-                F.sum("weight").alias("line_count"),
-                sum_if(F.isnotnull("amount"), "weight").alias("valued_lines"),
-                money_total(F.col("amount") * F.col("weight")).alias("amount"),
-            )
+        """The `_balances` of lines that count `weight` times. They are summed per contract before they are flagged."""
+        per_contract = weighted_lines.groupBy("extract_date", "contract_id").agg(
+            F.sum("weight").alias("line_count"),
+            sum_if(F.isnotnull("amount"), "weight").alias("valued_lines"),
+            F.sum(F.col("amount") * F.col("weight")).alias("amount"),
         )
+        return _balances(flag_lines(per_contract, self.raw_contracts))
+
+
+def _balances(entries: DataFrame) -> DataFrame:
+    """Lines and their amount per day and flag. `valued_lines` tells an amount of 0 from no amount."""
+    return entries.groupBy("extract_date", "contract_flag").agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("valued_lines").alias("valued_lines"),
+        money_total("amount").alias("amount"),
+    )

@@ -8,10 +8,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACTS, LINES, Entity
 from tallyard.plans import cleaning
+from tallyard.plans.counting import CountedLines
 from tallyard.sources.tables import read_raw
 from tallyard.storage.warehouse import Warehouse
 
@@ -28,8 +28,8 @@ class Inputs(ABC):
         """One typed record per business key, with the entity's columns up to `through`."""
 
     @abstractmethod
-    def line_copies(self, through: str | None = None) -> DataFrame:
-        """Cleaned lines as the marts count them: each row has a `contract_flag` and counts `copies` times."""
+    def counted_lines(self, through: str | None = None) -> CountedLines:
+        """Cleaned lines as the marts count them."""
 
 
 class RawTables(Inputs):
@@ -44,8 +44,8 @@ class RawTables(Inputs):
     def cleaned(self, entity: Entity, through: str | None = None) -> DataFrame:
         return cleaning.cleaned(self.raw(entity), entity, through)
 
-    def line_copies(self, through: str | None = None) -> DataFrame:
-        return cleaning.flag_line_copies(self.cleaned(LINES, through), self.raw(CONTRACTS))
+    def counted_lines(self, through: str | None = None) -> CountedLines:
+        return CountedLines(self.cleaned(LINES, through), self.raw(CONTRACTS))
 
 
 class StoredLayers(Inputs):
@@ -62,9 +62,8 @@ class StoredLayers(Inputs):
         # The copies of a multiplied line differ only in their flag, so any one of them will do.
         return rows.dropDuplicates([entity.key]) if entity is LINES else rows
 
-    def line_copies(self, through: str | None = None) -> DataFrame:
-        lines = self.warehouse.dds.read(LINES.name)
-        return lines.select(*LINES.columns_through(through), "contract_flag", F.lit(1).cast("bigint").alias("copies"))
+    def counted_lines(self, through: str | None = None) -> CountedLines:
+        return CountedLines(self.warehouse.dds.read(LINES.name).select(*LINES.columns_through(through), "contract_flag"))
 
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:

@@ -107,7 +107,7 @@ def supplier_delay_mart(spark: SparkSession, data_dir: str, out_dir: str | None
     """Show which suppliers miss promised dates most often, and by how many days."""
     tables = open_inputs(spark, data_dir)
     figures = marts.supplier_delay(
-        tables.line_copies(through="promised_delivery_date"), tables.cleaned(RECEIPTS, through="receipt_date")
+        tables.counted_lines(through="promised_delivery_date"), tables.cleaned(RECEIPTS, through="receipt_date")
     )
     return _replace_mart(marts.DELAY, _with_supplier_name(figures, tables), out_dir)
 
@@ -115,37 +115,36 @@ def supplier_delay_mart(spark: SparkSession, data_dir: str, out_dir: str | None
 def supplier_rejects_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show which suppliers have the largest share of their goods rejected."""
     tables = open_inputs(spark, data_dir)
-    quantities = marts.supplied_quantities(
-        tables.line_copies(through="contract_id"), tables.cleaned(RECEIPTS, through="qty_rejected")
+    figures = marts.supplier_rejects(
+        tables.counted_lines(through="contract_id"), tables.cleaned(RECEIPTS, through="qty_rejected")
     )
-    return _replace_mart(marts.REJECTS, _with_supplier_name(marts.supplier_rejects(quantities), tables), out_dir)
+    return _replace_mart(marts.REJECTS, _with_supplier_name(figures, tables), out_dir)
 
 
 def reject_reasons_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how each supplier's rejected quantity divides among the reasons."""
     tables = open_inputs(spark, data_dir)
-    lines, receipts = tables.line_copies(through="contract_id"), tables.cleaned(RECEIPTS)
-    figures = marts.supplier_reject_reasons(marts.supplied_quantities(lines, receipts, by_reason=True))
+    figures = marts.supplier_reject_reasons(tables.counted_lines(through="contract_id"), tables.cleaned(RECEIPTS))
     return _replace_mart(marts.REJECT_REASONS, _with_supplier_name(figures, tables), out_dir)
 
 
 def contract_share_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how all spend divides among in-force, expired and missing contracts."""
-    figures = marts.contract_share(open_inputs(spark, data_dir).line_copies(through="amount"))
+    figures = marts.contract_share(open_inputs(spark, data_dir).counted_lines(through="amount"))
     return _replace_mart(marts.CONTRACT_SHARE, figures, out_dir)
 
 
 def no_contract_suppliers_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show which suppliers are bought from without a contract, and for what share of their spend."""
     tables = open_inputs(spark, data_dir)
-    figures = marts.no_contract_spend(tables.line_copies(through="amount"), "supplier_id")
+    figures = marts.no_contract_spend(tables.counted_lines(through="amount"), "supplier_id")
     return _replace_mart(marts.NO_CONTRACT_SUPPLIERS, _with_supplier_name(figures, tables), out_dir)
 
 
 def no_contract_departments_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show which departments buy without a contract, and for what share of their spend."""
     tables = open_inputs(spark, data_dir)
-    figures = marts.no_contract_spend(tables.line_copies(through="amount"), "dept_id")
+    figures = marts.no_contract_spend(tables.counted_lines(through="amount"), "dept_id")
     named = marts.with_name(figures, tables.cleaned(DEPARTMENTS, through="dept_name"))
     return _replace_mart(marts.NO_CONTRACT_DEPARTMENTS, named, out_dir)
 
@@ -153,7 +152,7 @@ def no_contract_departments_mart(spark: SparkSession, data_dir: str, out_dir: st
 def worst_supplier_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each supplier its place, worst first, on delays, rejects and off-contract spend."""
     tables = open_inputs(spark, data_dir)
-    lines = tables.line_copies(through="promised_delivery_date")
+    lines = tables.counted_lines(through="promised_delivery_date")
     return marts.supplier_positions(lines, tables.cleaned(RECEIPTS, through="qty_rejected"))
 
 

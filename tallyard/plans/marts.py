@@ -1,25 +1,23 @@
 """The six marts: who delivers late, whose goods are rejected and why, and who buys off contract.
 
-`lines` are cleaned order lines. Where they have a `copies` column, each stands for that many equal
-rows. Receipts are reduced before they meet the lines and names are added after the last
-aggregation, so no join sees a hot line or a hot supplier.
+Receipts are reduced before they meet the lines, lines are summed before they meet the contracts,
+and names are added after the last aggregation. So no join sees a hot line, contract or supplier.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.entities import DEPARTMENTS, LINES, REASON_NOT_GIVEN, RECEIPTS, SUPPLIERS
-from tallyard.functions.measures import days_late, mean, money_total, percent, sum_if
+from tallyard.functions.measures import TOTAL_TYPE, days_late, mean, percent
 from tallyard.operators.joins import lookup
 from tallyard.operators.running import SplitWindow
-from tallyard.plans.cleaning import NO_CONTRACT
-from tallyard.storage.concurrency import run_together
+from tallyard.plans.counting import CountedLines, Measures
 from tallyard.storage.scratch import materialize
 from tallyard.storage.warehouse import Layer, Warehouse
 
@@ -54,150 +52,136 @@ MARTS = (DELAY, REJECTS, REJECT_REASONS, CONTRACT_SHARE, NO_CONTRACT_SUPPLIERS,
 _NAME_OF = {"supplier_id": "supplier_name", "dept_id": "dept_name"}
 
 
-def _copies(lines: DataFrame) -> Column:
-    return F.col("copies") if "copies" in lines.columns else F.lit(1)
+def delay_measures(delay_days: Column) -> Measures:
+    """What the delay mart needs of lines with the given delay. Where that is null, a line does not count."""
+    counts = {"lines_total": delay_days >= 0, "lines_delayed": delay_days > 0}
+    sums = {name: holds.cast("int") for name, holds in counts.items()}
+    return Measures({**sums, "days_total": delay_days}, maxima={"max_delay_days": delay_days})
 
 
-def _weighted(measure: str, lines: DataFrame) -> Column:
-    return F.col(measure) * F.col("copies") if "copies" in lines.columns else F.col(measure)
+def _quantity_measures() -> Measures:
+    return Measures({"qty_received_total": F.col("qty_received"), "qty_rejected_total": F.col("qty_rejected")})
 
 
-def with_name(figures: DataFrame, directory: DataFrame) -> DataFrame:
-    """Put the supplier's or department's name after its id, the first column. Unknown ids stay."""
-    key, *measures = figures.columns
-    return lookup(figures, directory.select(key, _NAME_OF[key]), key).select(key, _NAME_OF[key], *measures)
+def _spend_measures() -> Measures:
+    amount = F.col("amount")
+    return Measures({"amount_no_contract": F.when(F.isnull("contract_id"), amount), "amount_total": amount})
 
 
-def last_receipts(receipts: DataFrame) -> DataFrame:
-    """Each line that has a receipt, with the date of the latest."""
-    return receipts.groupBy("po_line_id").agg(F.max("receipt_date").alias("last_receipt_date"))
+def line_receipts(receipts: DataFrame, *by: str) -> DataFrame:
+    """Each line's `receipt_count` and, as far as `receipts` has them, `last_receipt_date` and summed quantities."""
+    summaries = {
+        "receipt_date": F.max("receipt_date").alias("last_receipt_date"),
+        "qty_received": F.sum("qty_received").alias("qty_received"),
+        "qty_rejected": F.sum("qty_rejected").alias("qty_rejected"),
+    }
+    available = [summary for column, summary in summaries.items() if column in receipts.columns]
+    return receipts.groupBy("po_line_id", *by).agg(F.count("*").alias("receipt_count"), *available)
 
 
-def delay_figures(delays: DataFrame) -> DataFrame:
-    """Summarise lines that have a `delay_days` per supplier."""
-    return (
-        delays.groupBy("supplier_id")
-        .agg(
-            F.sum(_copies(delays)).alias("lines_total"),
-            sum_if(F.col("delay_days") > 0, _copies(delays)).alias("lines_delayed"),
-            F.sum(_weighted("delay_days", delays)).alias("days_total"),
-            F.max("delay_days").alias("max_delay_days"),
-        )
-        .select(
-            "supplier_id",
-            "lines_total",
-            "lines_delayed",
-            percent("lines_delayed", "lines_total").alias("delayed_share_pct"),
-            mean("days_total", "lines_total").alias("avg_delay_days"),
-            "max_delay_days",
-        )
+def line_delay() -> Column:
+    """Days from the promise to the last of a line's `line_receipts`, at least 0; null without receipts."""
+    return F.when(F.col("receipt_count") > 0, days_late("last_receipt_date", "promised_delivery_date"))
+
+
+def delay_figures(totals: DataFrame) -> DataFrame:
+    """The delay mart's columns from each supplier's totals of the `delay_measures`."""
+    return totals.select(
+        "supplier_id",
+        "lines_total",
+        "lines_delayed",
+        percent("lines_delayed", "lines_total").alias("delayed_share_pct"),
+        mean("days_total", "lines_total").alias("avg_delay_days"),
+        "max_delay_days",
     )
 
 
-def supplier_delay(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+def reject_figures(totals: DataFrame) -> DataFrame:
+    """The reject mart's columns from each supplier's `qty_received_total` and `qty_rejected_total`."""
+    share = percent("qty_rejected_total", "qty_received_total").alias("reject_share_pct")
+    return totals.select("supplier_id", "qty_received_total", "qty_rejected_total", share)
+
+
+def _no_contract_figures(totals: DataFrame, key: str) -> DataFrame:
+    amounts = [F.col(name).cast(TOTAL_TYPE) for name in ("amount_no_contract", "amount_total")]
+    return totals.where("amount_no_contract > 0").select(key, *amounts, percent(*amounts).alias("no_contract_share_pct"))
+
+
+def with_name(figures: DataFrame, directory: DataFrame) -> DataFrame:
+    """Put the supplier's or department's name after its id, the first column. Unknown ids stay."""
+    key, *measures = figures.columns
+    return lookup(figures, directory.select(key, _NAME_OF[key]), key).select(key, _NAME_OF[key], *measures)
+
+
+def supplier_delay(lines: CountedLines, receipts: DataFrame) -> DataFrame:
     """How often, and by how many days, each supplier's last delivery of a line missed the promise.
 
     Lines without a receipt are left out, and lines on time count towards the mean.
     """
-    delivered = lines.join(last_receipts(receipts), "po_line_id")
-    return delay_figures(delivered.withColumn("delay_days", days_late("last_receipt_date", "promised_delivery_date")))
+    delivered = lines.extended(lines.rows.join(line_receipts(receipts), "po_line_id"))
+    return delay_figures(delivered.total(["supplier_id"], delay_measures(line_delay())))
 
 
-def supplied_quantities(lines: DataFrame, receipts: DataFrame, *, by_reason: bool = False) -> DataFrame:
-    """`qty_received` and `qty_rejected` per supplier, and per `reject_reason` if asked, across units of measure."""
-    reason = ["reject_reason"] if by_reason else []
-    quantities = ("qty_received", "qty_rejected")
-    per_line = receipts.groupBy("po_line_id", *reason).agg(*(F.sum(name).alias(name) for name in quantities))
-    # Reasons are free text, so a line can still have any number of them.
-    supplied = lookup(per_line, lines, "po_line_id", "inner") if by_reason else lines.join(per_line, "po_line_id")
-    return (
-        supplied.fillna(REASON_NOT_GIVEN, reason)
-        .groupBy("supplier_id", *reason)
-        .agg(*(F.sum(_weighted(name, lines)).alias(name) for name in quantities))
-    )
+def supplier_rejects(lines: CountedLines, receipts: DataFrame) -> DataFrame:
+    """Each supplier's rejected share of the quantity received, summed across units of measure."""
+    delivered = lines.extended(lines.rows.join(line_receipts(receipts), "po_line_id"))
+    return reject_figures(delivered.total(["supplier_id"], _quantity_measures()))
 
 
-def supplier_rejects(quantities: DataFrame) -> DataFrame:
-    """Each supplier's rejected share of its `supplied_quantities`."""
-    return (
-        quantities.groupBy("supplier_id")
-        .agg(F.sum("qty_received").alias("qty_received_total"), F.sum("qty_rejected").alias("qty_rejected_total"))
-        .withColumn("reject_share_pct", percent("qty_rejected_total", "qty_received_total"))
-    )
+def _quantities_by_reason(lines: CountedLines, receipts: DataFrame) -> DataFrame:
+    per_reason = line_receipts(receipts.fillna({"reject_reason": REASON_NOT_GIVEN}), "reject_reason")
+    # Reasons are free text, so a line can still have any number of them.
+    delivered = lines.extended(lookup(per_reason, lines.rows, "po_line_id", "inner"))
+    return delivered.total(["supplier_id", "reject_reason"], _quantity_measures())
 
 
-def supplier_reject_reasons(quantities_by_reason: DataFrame) -> DataFrame:
+def supplier_reject_reasons(lines: CountedLines, receipts: DataFrame) -> DataFrame:
     """Rejected quantity per supplier and reason. Receipts without a reason share one label."""
-    return quantities_by_reason.select("supplier_id", "reject_reason", F.col("qty_rejected").alias("qty_rejected_total"))
+    return _quantities_by_reason(lines, receipts).drop("qty_received_total")
 
 
-def contract_share(lines: DataFrame) -> DataFrame:
+def contract_share(lines: CountedLines) -> DataFrame:
     """Spend per `contract_flag` and its share of all spend. The window sees three rows at most."""
-    return (
-        lines.groupBy("contract_flag")
-        .agg(money_total(_weighted("amount", lines)).alias("amount_total"))
-        .withColumn("share_pct", percent("amount_total", F.sum("amount_total").over(Window.partitionBy())))
-    )
+    spend = F.col("amount_total").cast(TOTAL_TYPE)
+    share = percent(spend, F.sum(spend).over(Window.partitionBy())).alias("share_pct")
+    return lines.total(["contract_flag"], _spend_measures()).select("contract_flag", spend, share)
 
 
-def no_contract_spend(lines: DataFrame, key: str) -> DataFrame:
+def no_contract_spend(lines: CountedLines, key: str) -> DataFrame:
     """Those values of `key` that have spend without any contract, and its share of their spend."""
-    spend = _weighted("amount", lines)
-    return (
-        lines.groupBy(key)
-        .agg(
-            money_total(F.when(F.col("contract_flag") == NO_CONTRACT, spend)).alias("amount_no_contract"),
-            money_total(spend).alias("amount_total"),
-        )
-        .where("amount_no_contract > 0")
-        .withColumn("no_contract_share_pct", percent("amount_no_contract", "amount_total"))
-    )
+    return _no_contract_figures(lines.total([key], _spend_measures()), key)
 
 
 def build_marts(warehouse: Warehouse, notes: Mapping | None = None) -> None:
     """Replace all six marts from the stored cleaned layer, or none of them if one fails."""
-    lines, receipts, suppliers, departments = (
-        warehouse.dds.read(entity.name) for entity in (LINES, RECEIPTS, SUPPLIERS, DEPARTMENTS)
-    )
-
-    def reject_marts() -> dict[str, DataFrame]:
-        # Both come from this one join of the two large tables.
-        quantities = materialize(supplied_quantities(lines, receipts, by_reason=True))
-        return {
-            REJECTS.name: with_name(supplier_rejects(quantities), suppliers),
-            REJECT_REASONS.name: with_name(supplier_reject_reasons(quantities), suppliers),
-        }
-
-    def other_marts() -> dict[str, DataFrame]:
-        return {
-            DELAY.name: with_name(supplier_delay(lines, receipts), suppliers),
-            CONTRACT_SHARE.name: contract_share(lines),
-            NO_CONTRACT_SUPPLIERS.name: with_name(no_contract_spend(lines, "supplier_id"), suppliers),
-            NO_CONTRACT_DEPARTMENTS.name: with_name(no_contract_spend(lines, "dept_id"), departments),
-        }
-
+    lines = CountedLines(warehouse.dds.read(LINES.name))
+    receipts, suppliers, departments = (warehouse.dds.read(e.name) for e in (RECEIPTS, SUPPLIERS, DEPARTMENTS))
+    # Both reject marts come from this one join of the two large tables.
+    by_reason = materialize(_quantities_by_reason(lines, receipts))
+    rejects = reject_figures(_quantity_measures().of_subtotals().total(by_reason, ["supplier_id"]))
     with warehouse.dm.draft(notes) as draft:
-        run_together(
-            warehouse.spark,
-            {"rejects": lambda: draft.replace_all(reject_marts()), "others": lambda: draft.replace_all(other_marts())},
+        draft.replace_all(
+            {
+                DELAY.name: with_name(supplier_delay(lines, receipts), suppliers),
+                REJECTS.name: with_name(rejects, suppliers),
+                REJECT_REASONS.name: with_name(by_reason.drop("qty_received_total"), suppliers),
+                CONTRACT_SHARE.name: contract_share(lines),
+                NO_CONTRACT_SUPPLIERS.name: with_name(no_contract_spend(lines, "supplier_id"), suppliers),
+                NO_CONTRACT_DEPARTMENTS.name: with_name(no_contract_spend(lines, "dept_id"), departments),
+            }
         )
 
 
-def supplier_positions(lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Each supplier's place, from 1, in the delay, reject and off-contract marts."""
-    line_columns = ("po_line_id", "supplier_id", "amount", "promised_delivery_date", "contract_flag", "copies")
-    per_line = receipts.groupBy("po_line_id").agg(
-        F.max("receipt_date").alias("receipt_date"),
-        F.sum("qty_received").alias("qty_received"),
-        F.sum("qty_rejected").alias("qty_rejected"),
-    )
-    # The three marts share one cleaning of each large table.
-    shared = {"lines": partial(materialize, lines.select(*line_columns)), "receipts": partial(materialize, per_line)}
-    lines, receipts = run_together(lines.sparkSession, shared).values()
+def supplier_positions(lines: CountedLines, receipts: DataFrame) -> DataFrame:
+    """Each supplier's place, from 1, in the delay, reject and off-contract marts. One pass serves all three."""
+    measures = delay_measures(line_delay()) | _quantity_measures() | _spend_measures()
+    with_receipts = lines.extended(lines.rows.join(line_receipts(receipts), "po_line_id", "left"))
+    totals = materialize(with_receipts.total(["supplier_id"], measures))
+    delivering = totals.where("lines_total > 0")
     figures = {
-        DELAY: supplier_delay(lines, receipts),
-        REJECTS: supplier_rejects(supplied_quantities(lines, receipts)),
-        NO_CONTRACT_SUPPLIERS: no_contract_spend(lines, "supplier_id"),
+        DELAY: delay_figures(delivering),
+        REJECTS: reject_figures(delivering),
+        NO_CONTRACT_SUPPLIERS: _no_contract_figures(totals, "supplier_id"),
     }
     standings = [rows.select(F.lit(mart.name), "supplier_id", *mart.worst_by) for mart, rows in figures.items()]
     ranking = SplitWindow(by=["mart"], order=_worst_first(("share", "volume"), ("supplier_id",)))

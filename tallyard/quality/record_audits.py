@@ -77,12 +77,13 @@ def rule_violations(lines: DataFrame, receipts: DataFrame, contracts: DataFrame)
 def contract_fanout(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
     """Per supplier, the rows and the spend that repeated contract rows add to the marts."""
     repeated = raw_contracts.groupBy("contract_id").agg((F.count("*") - 1).alias("extra")).where("extra > 0")
+    cited = lines.groupBy("contract_id", "supplier_id").agg(F.count("*").alias("lines"), F.sum("amount").alias("spend"))
     return (
-        lookup(lines, repeated, "contract_id", "inner")
+        lookup(cited, repeated, "contract_id", "inner")
         .groupBy("supplier_id")
         .agg(
-            F.count("*").alias("lines_multiplied"),
-            F.sum("extra").alias("extra_rows"),
-            money_total(F.col("amount") * F.col("extra")).alias("amount_overstated"),
+            F.sum("lines").alias("lines_multiplied"),
+            F.sum(F.col("lines") * F.col("extra")).alias("extra_rows"),
+            money_total(F.col("spend") * F.col("extra")).alias("amount_overstated"),
         )
     )

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.measures import days_late, mean, month_of, or_zero, percent, sum_if
-from tallyard.plans.marts import last_receipts
+from tallyard.functions.measures import mean, month_of, or_zero, percent, sum_if
+from tallyard.plans.marts import line_delay, line_receipts
 
 
 def with_delay(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """The lines that have a promise and a dated receipt, with `last_receipt_date` and `delay_days`."""
     return (
-        lines.join(last_receipts(receipts), "po_line_id")
+        lines.join(line_receipts(receipts), "po_line_id")
         .dropna(subset=["promised_delivery_date", "last_receipt_date"])
-        .withColumn("delay_days", days_late("last_receipt_date", "promised_delivery_date"))
+        .withColumn("delay_days", line_delay())
     )
 
 
@@ -64,7 +64,7 @@ def lead_time_adherence(contracts: DataFrame, lines: DataFrame, receipts: DataFr
     """Each contract's agreed lead time against the days from order to last receipt of its lines."""
     agreed, lead_days = F.col("agreed_lead_time_days"), F.col("lead_days")
     histogram = (
-        lines.join(last_receipts(receipts), "po_line_id")
+        lines.join(line_receipts(receipts), "po_line_id")
         .groupBy("contract_id", F.datediff("last_receipt_date", "po_date").alias("lead_days"))
         .count()
         .where(lead_days >= 0)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyard.entities import LINE_OPEN
 from tallyard.functions.columns import record, rows_of
-from tallyard.functions.measures import TOTAL_TYPE, VALUE_TYPE, days_late, is_not_cancelled, or_zero, percent, sum_if
+from tallyard.functions.measures import TOTAL_TYPE, VALUE_TYPE, is_not_cancelled, or_zero, percent, sum_if
+from tallyard.plans.marts import line_delay, line_receipts
 
 
 def _per_line(lines: DataFrame, receipts: DataFrame, *aggregates: Column) -> DataFrame:
@@ -52,8 +53,7 @@ def line_facts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
         F.max("receipt_date").alias("last_receipt_date"),
         _completed_date(),
     )
-    delay = F.when(F.col("receipt_count") > 0, days_late("last_receipt_date", "promised_delivery_date"))
-    return facts.withColumn("delay_days", delay).drop("promised_delivery_date")
+    return facts.withColumn("delay_days", line_delay()).drop("promised_delivery_date")
 
 
 def on_time_in_full(lines: DataFrame, receipts: DataFrame, as_of: date) -> DataFrame:
@@ -84,11 +84,10 @@ def on_time_in_full(lines: DataFrame, receipts: DataFrame, as_of: date) -> DataF
 
 def overdue_lines(lines: DataFrame, receipts: DataFrame, as_of: date) -> DataFrame:
     """Open lines that were promised before `as_of` and were still short on that day."""
-    arrived = receipts.where(F.col("receipt_date") <= as_of).groupBy("po_line_id").agg(F.sum("qty_received").alias("arrived"))
     return (
         lines.where((F.col("po_status") == LINE_OPEN) & (F.col("promised_delivery_date") < as_of))
-        .join(arrived, "po_line_id", "left")
-        .withColumn("qty_outstanding", F.col("qty_ordered") - or_zero("arrived"))
+        .join(line_receipts(receipts.where(F.col("receipt_date") <= as_of)), "po_line_id", "left")
+        .withColumn("qty_outstanding", F.col("qty_ordered") - or_zero("qty_received"))
         .where("qty_outstanding > 0")
         .select(
             "po_line_id",

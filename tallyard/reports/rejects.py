@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyard.functions.measures import month_of, percent
 from tallyard.operators.dedup import top_per_key
 from tallyard.operators.joins import lookup
-from tallyard.plans.marts import supplied_quantities, supplier_reject_reasons
+from tallyard.plans.counting import CountedLines
+from tallyard.plans.marts import supplier_reject_reasons
 
 
 def top_reasons(lines: DataFrame, receipts: DataFrame, count: int = 3) -> DataFrame:
@@ -16,7 +17,7 @@ def top_reasons(lines: DataFrame, receipts: DataFrame, count: int = 3) -> DataFr
 
     Reasons can be free text, so a supplier's total is aggregated apart rather than in a window.
     """
-    reasons = supplier_reject_reasons(supplied_quantities(lines, receipts.where("qty_rejected > 0"), by_reason=True))
+    reasons = supplier_reject_reasons(CountedLines(lines), receipts.where("qty_rejected > 0"))
     totals = reasons.groupBy("supplier_id").agg(F.sum("qty_rejected_total").alias("all_reasons"))
     top = top_per_key(reasons, ["supplier_id"], [F.desc("qty_rejected_total"), "reject_reason"], count)
     return lookup(top, totals, "supplier_id", match_nulls=True).select(

@@ -6,28 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import VALUE_TYPE, money_total, percent, sum_if
+from tallyard.plans.marts import line_delay, line_receipts
 
 
 def supplier_scorecard(lines: DataFrame, receipts: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Orders, spend, late share, reject share, off-contract share and the value of what was rejected."""
-    deliveries = receipts.groupBy("po_line_id").agg(
-        F.count("*").alias("receipt_count"),
-        F.max("receipt_date").alias("last_receipt_date"),
-        F.sum("qty_received").alias("received"),
-        F.sum("qty_rejected").alias("rejected"),
-    )
     return (
-        lines.join(deliveries, "po_line_id", "left")
+        lines.join(line_receipts(receipts), "po_line_id", "left")
         .groupBy("supplier_id")
         .agg(
             F.count_distinct("po_id").alias("order_count"),
             money_total("amount").alias("amount_total"),
             F.count("receipt_count").alias("delivered"),
-            F.count_if(F.col("last_receipt_date") > F.col("promised_delivery_date")).alias("delayed"),
-            F.sum("received").alias("received"),
-            F.sum("rejected").alias("rejected"),
+            F.count_if(line_delay() > 0).alias("delayed"),
+            F.sum("qty_received").alias("received"),
+            F.sum("qty_rejected").alias("rejected"),
             sum_if(F.isnull("contract_id"), "amount").alias("off_contract"),
-            F.sum(F.col("rejected") * F.col("unit_price")).cast(VALUE_TYPE).alias("rejected_value"),
+            F.sum(F.col("qty_rejected") * F.col("unit_price")).cast(VALUE_TYPE).alias("rejected_value"),
         )
         .join(suppliers, "supplier_id", "left")
         .select(

@@ -1,4 +1,4 @@
-"""Batch steps that pass arriving records on: landed files to staging, rejected deliveries to a feed."""
+"""Batch steps that pass arriving records on: files to staging, suppliers to their table, rejects to a feed."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.entities import ENTITIES, RECEIPTS
+from tallyard.entities import ENTITIES, RECEIPTS, SUPPLIERS
 from tallyard.functions.measures import VALUE_TYPE
 from tallyard.operators.joins import lookup
 from tallyard.plans.cleaning import typed
@@ -15,6 +15,13 @@ from tallyard.plans.staging import FILE_LOG, report_refused, traced_tables
 from tallyard.sources.landed_files import is_sound
 from tallyard.storage.scratch import cached
 from tallyard.storage.warehouse import Draft, Layer
+from tallyard.streaming.ledger import Ledger
+
+SUPPLIER_VERSIONS = Ledger(SUPPLIERS, tuple(SUPPLIERS.columns))
+SUPPLIERS_SCHEMA = (
+    "supplier_id string, supplier_name string, inn string, kpp string, ogrn string, region string, city string, "
+    "status string, payment_terms string, created_at date, updated_at date"
+)
 
 REJECT_FEED = "rejected_receipts"
 REJECT_FEED_SCHEMA = (
@@ -43,6 +50,14 @@ def ingest_summary(layer: Layer) -> DataFrame:
     )
 
 
+def merge_suppliers(draft: Draft, raw_suppliers: DataFrame) -> None:
+    """Merge into the cleaned supplier table those records that beat all seen before them."""
+    winners = SUPPLIER_VERSIONS.post(draft, raw_suppliers).where("weight > 0").drop("weight")
+    stored = draft.layer.read(SUPPLIERS.name)
+    untouched = lookup(stored, winners.select(SUPPLIERS.key), SUPPLIERS.key, "anti", match_nulls=True)
+    draft.replace(SUPPLIERS.name, untouched.union(winners).hint("rebalance"))
+
+
 def new_rejections(raw_receipts: DataFrame) -> DataFrame:
     """The stream's deliveries with rejects, each the first time it is seen. A correction is seen anew.
 

@@ -12,15 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.entities import CONTRACTS, LINES, RECEIPTS, SUPPLIERS
+from tallyard.plans.cleaning import flag_line_copies
 from tallyard.plans.inputs import RawTables
 from tallyard.plans.staging import TRACED_SCHEMAS
 from tallyard.sources.tables import read_raw, stream_landed_files, stream_raw
 from tallyard.storage.scratch import materialize
 from tallyard.storage.warehouse import Layer
 from tallyard.streaming import feeds, live_marts, runner
-from tallyard.streaming.ledger import Ledger
-
-SUPPLIER_LEDGER = Ledger(SUPPLIERS, tuple(SUPPLIERS.columns))
 
 
 def ingest_landed_files(
@@ -48,15 +46,12 @@ def rejected_receipts_feed(
 def live_suppliers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each supplier's newest record from versions that arrive in any order.
-
-    Each batch is merged into the stored `SUPPLIER_LEDGER`, whose records are the cleaned table.
-    They are typed as they are read, so only a final winner can fail on a malformed date.
-    """
+    """Keep the cleaned supplier table current from versions that arrive in any order."""
     layer = Layer.at(spark, out_dir, "live_suppliers")
-    runner.run(stream_raw(spark, data_dir, SUPPLIERS), layer, SUPPLIER_LEDGER.post, every)
-    SUPPLIER_LEDGER.verify(layer)
-    return SUPPLIER_LEDGER.records(layer)
+    layer.create_missing({SUPPLIERS.name: feeds.SUPPLIERS_SCHEMA})
+    runner.run(stream_raw(spark, data_dir, SUPPLIERS), layer, feeds.merge_suppliers, every)
+    feeds.SUPPLIER_VERSIONS.verify(layer)
+    return layer.read(SUPPLIERS.name)
 
 
 def live_supplier_rejects(
@@ -65,7 +60,8 @@ def live_supplier_rejects(
     """Keep the supplier reject mart current as receipts arrive, are resent or are corrected."""
     layer, tables = Layer.at(spark, out_dir, "live_supplier_rejects"), RawTables(spark, data_dir)
     layer.create_missing(live_marts.REJECT_SCHEMAS)
-    lines = materialize(tables.line_copies(through="contract_id").select("po_line_id", "supplier_id", "copies"))
+    lines = flag_line_copies(tables.cleaned(LINES, through="contract_id"), tables.raw(CONTRACTS))
+    lines = materialize(lines.select("po_line_id", "supplier_id", "copies"))
     names = materialize(tables.cleaned(SUPPLIERS, through="supplier_name").select("supplier_id", "supplier_name"))
     step = partial(live_marts.update_supplier_rejects, lines=lines, suppliers=names)
     runner.run(stream_raw(spark, data_dir, RECEIPTS), layer, step, every)

@@ -46,10 +46,6 @@ class Ledger:
         """
         return typed(self._raw_entries(layer), self.entity, strict=False)
 
-    def records(self, layer: Layer) -> DataFrame:
-        """The cleaned record that counts for each key. A malformed value fails the job."""
-        return typed(self._holders(self._raw_entries(layer)), self.entity)
-
     def post(self, draft: Draft, batch: DataFrame) -> DataFrame:
         """Append the entries that a batch of raw records causes, and return them as `entries` would."""
         challengers = deduplicate(batch.select(*self.columns), self.entity).withColumn("weight", F.lit(1))

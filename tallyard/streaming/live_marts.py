@@ -42,7 +42,7 @@ DELAY_HISTOGRAM, SUPPLIER_DELAY = "supplier_delay_histogram", "supplier_delay"
 DELAY_LINES = Ledger(LINES, ("supplier_id", "promised_delivery_date"))
 DELAY_RECEIPTS = Ledger(RECEIPTS, ("po_line_id", "receipt_date"))
 DELAY_SCHEMAS = {
-    DELAY_HISTOGRAM: "supplier_id string, delay_days int, copies bigint",
+    DELAY_HISTOGRAM: "supplier_id string, delay_days int, lines bigint",
     SUPPLIER_DELAY: (
         "supplier_id string, lines_total bigint, lines_delayed bigint, avg_delay_days decimal(18,2), max_delay_days int"
     ),
@@ -84,9 +84,9 @@ def update_supplier_rejects(draft: Draft, raw_receipts: DataFrame, lines: DataFr
         .select("supplier_id", *((F.col(name) * F.col("copies")).alias(name) for name in sums))
     )
     totals = _add_to(draft, REJECT_TOTALS, movements, ["supplier_id"], members="receipts").withColumns(
-        {quantity: F.when(F.col(f"{quantity}_values") > 0, F.col(quantity)) for quantity in quantities}
+        {f"{quantity}_total": F.when(F.col(f"{quantity}_values") > 0, F.col(quantity)) for quantity in quantities}
     )
-    draft.replace(SUPPLIER_REJECTS, marts.with_name(marts.supplier_rejects(totals), suppliers))
+    draft.replace(SUPPLIER_REJECTS, marts.with_name(marts.reject_figures(totals), suppliers))
 
 
 def lines_and_receipts(raw_lines: DataFrame, raw_receipts: DataFrame) -> DataFrame:
@@ -109,16 +109,16 @@ def _delay_movements(events: DataFrame) -> DataFrame:
     return (
         events.groupBy("po_line_id", is_promise, "supplier_id", day)
         .agg(sum_if(~F.col("is_new"), "weight").alias("before"), F.sum("weight").alias("after"))
-        .selectExpr("*", "stack(2, -1, before, 1, after) AS (copies, standing)")
+        .selectExpr("*", "stack(2, -1, before, 1, after) AS (lines, standing)")
         .where("standing > 0")
-        .groupBy("po_line_id", "copies")
+        .groupBy("po_line_id", "lines")
         .agg(
             (F.bool_or(is_promise) & F.bool_or(~is_promise)).alias("is_delivered"),
             F.max("supplier_id").alias("supplier_id"),
             days_late(F.max(F.when(~is_promise, day)), F.max(F.when(is_promise, day))).alias("delay_days"),
         )
         .where("is_delivered")
-        .select("supplier_id", "delay_days", "copies")
+        .select("supplier_id", "delay_days", "lines")
     )
 
 
@@ -135,5 +135,6 @@ def update_supplier_delay(draft: Draft, batch: DataFrame) -> None:
     new = _delivery_events(*run_together(draft.layer.spark, posts).values(), is_new=True)
     earlier = _delivery_events(DELAY_LINES.entries(draft.layer), DELAY_RECEIPTS.entries(draft.layer), is_new=False)
     events = new.union(lookup(earlier, new.select("po_line_id").distinct(), "po_line_id", "semi"))
-    histogram = _add_to(draft, DELAY_HISTOGRAM, _delay_movements(events), ["supplier_id", "delay_days"], members="copies")
-    draft.replace(SUPPLIER_DELAY, marts.delay_figures(histogram).drop("delayed_share_pct"))
+    histogram = _add_to(draft, DELAY_HISTOGRAM, _delay_movements(events), ["supplier_id", "delay_days"], "lines")
+    totals = marts.delay_measures(F.col("delay_days")).weighted("lines").total(histogram, ["supplier_id"])
+    draft.replace(SUPPLIER_DELAY, marts.delay_figures(totals).drop("delayed_share_pct"))

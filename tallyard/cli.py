@@ -26,6 +26,7 @@ JOB_OPTIONS = {
     "since": (date.fromisoformat, "the first day reported"),
     "as_of": (date.fromisoformat, "the last day reported"),
     "cutoff": (date.fromisoformat, "a model learns from what precedes this day and predicts from it on"),
+    "approval_limit": (int, "the order value from which approval is needed"),
     "every": (str, "keep a stream running, with a batch per interval such as '1 minute'"),
 }
 

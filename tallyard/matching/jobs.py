@@ -8,6 +8,9 @@ from tallyard.entities import LINES, SUPPLIERS
 from tallyard.matching import identities, names, orders, portfolios
 from tallyard.plans.inputs import open_inputs
 
+# The order value from which approval is needed, unless a job is given another.
+APPROVAL_LIMIT = 100_000
+
 
 def supplier_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join supplier ids that share tax or register numbers into firms, and total each firm's spend."""
@@ -30,6 +33,11 @@ def repeated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.repeated_purchases(open_inputs(spark, data_dir).cleaned(LINES))
 
 
+def split_purchases(spark: SparkSession, data_dir: str, approval_limit: int = APPROVAL_LIMIT) -> DataFrame:
+    """Find purchases that look cut into several orders to stay under the approval limit."""
+    return orders.split_purchases(open_inputs(spark, data_dir).cleaned(LINES), approval_limit)
+
+
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of items that are often in the same order, as candidates for one contract."""
     return orders.items_bought_together(open_inputs(spark, data_dir).cleaned(LINES, through="item_id"))

@@ -1,11 +1,11 @@
-"""Patterns across orders: purchases made twice, and items that are bought together."""
+"""Patterns across orders: purchases made twice or in pieces, and items that are bought together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.measures import is_not_cancelled
+from tallyard.functions.measures import TOTAL_TYPE, is_not_cancelled
 from tallyard.operators.joins import lookup
 from tallyard.operators.pairs import Side, join_in_tiles
 from tallyard.operators.running import SplitWindow
@@ -44,9 +44,39 @@ def repeated_purchases(lines: DataFrame, max_days: int = 7) -> DataFrame:
     ).where(F.col("days_apart") <= max_days)
 
 
+def split_purchases(lines: DataFrame, approval_limit: int, days: int = 3) -> DataFrame:
+    """Runs of orders that each stay under `approval_limit` but together reach it, as if to avoid approval.
+
+    The orders of a run share supplier, department and buyer, and lie within `days` consecutive
+    days. There is one row for each day on which such a run ends.
+    """
+    parties = ["supplier_id", "dept_id", "buyer"]
+    run = Window.partitionBy(*parties).orderBy(F.unix_date("po_date")).rangeBetween(1 - days, Window.currentRow)
+    return (
+        lines.where(is_not_cancelled())
+        .dropna(subset=[*parties, "po_id", "po_date"])
+        .groupBy(*parties, "po_id")
+        .agg(F.min("po_date").alias("po_date"), F.sum("amount").alias("spend"))
+        .where((F.col("spend") > 0) & (F.col("spend") < approval_limit))
+        # One row per day bounds each window by the calendar.
+        .groupBy(*parties, "po_date")
+        .agg(F.count("*").alias("orders"), F.sum("spend").alias("spend"))
+        .select(
+            *parties,
+            F.min("po_date").over(run).alias("first_date"),
+            F.col("po_date").alias("last_date"),
+            F.sum("orders").over(run).alias("order_count"),
+            F.sum("spend").over(run).cast(TOTAL_TYPE).alias("amount_total"),
+        )
+        .where(F.col("amount_total") >= approval_limit)
+    )
+
+
 def _count_pairs(entries: DataFrame) -> DataFrame:
     """In how many orders each two items meet, from rows of `po_id`, `item_id` and `order_size`."""
-    left, right = (Side(entries.withColumnRenamed("item_id", item), item, "order_size") for item in ("item_a", "item_b"))
+    left, right = (
+        Side(entries.withColumnRenamed("item_id", item), item, "order_size") for item in ("item_a", "item_b")
+    )
     return join_in_tiles(left, right, ["po_id"]).where("item_a < item_b").groupBy("item_a", "item_b").count()
 
 
@@ -63,12 +93,11 @@ def items_bought_together(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     )
     largest = [order.po_id for order in sizes.orderBy(F.desc("order_size"), "po_id").take(min_orders - 1)]
     is_largest = F.col("po_id").isin(largest)
-    items = (
+    items = materialize(
         contents.groupBy("item_id")
         .agg(F.count("*").alias("orders"), F.collect_list(F.when(is_largest, F.col("po_id"))).alias("largest"))
         .where(F.col("orders") >= min_orders)
     )
-    items = materialize(items)
     entries = lookup(lookup(contents.where(~is_largest), items, "item_id", "semi"), sizes, "po_id", "inner")
     pairs = _count_pairs(entries.where("order_size > 1"))
     for side in "ab":
@@ -77,5 +106,6 @@ def items_bought_together(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     return (
         pairs.withColumn("orders_both", F.col("count") + F.size(F.array_intersect("largest_a", "largest_b")))
         .where(F.col("orders_both") >= min_orders)
-        .select("item_a", "item_b", "orders_both", "orders_a", "orders_b", (F.col("orders_both") / expected).alias("lift"))
+        .select("item_a", "item_b", "orders_both", "orders_a", "orders_b")
+        .withColumn("lift", F.col("orders_both") / expected)
     )

@@ -48,6 +48,8 @@ DEGREES_OF_FREEDOM = 4
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
+_ROUNDING_NOISE = 1e-9
+
 
 def _number_surprise(number: Number, quartiles: Column) -> Column:
     spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(number.least_spread))
@@ -62,7 +64,8 @@ def _rare_choices(lines: DataFrame, choice: Choice, name: str) -> DataFrame:
     log_count = F.log("count")
     typical = counts.groupBy(choice.peers).agg((F.sum(log_count * F.col("count")) / F.sum("count")).alias("typical"))
     surprise = F.col("typical") - log_count
-    return lookup(counts, typical, choice.peers, "inner").where(surprise > 1e-9).select(*choice, surprise.alias(name))
+    compared = lookup(counts, typical, choice.peers, match_nulls=True)
+    return compared.where(surprise > _ROUNDING_NOISE).select(*choice, surprise.alias(name))
 
 
 def anomaly_scores(lines: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -37,11 +37,11 @@ def missing_categories(lines: DataFrame) -> DataFrame:
     """
     is_missing = F.isnull("category")
     # Lines that need a category keep their identity; the others shrink to one row per description.
+    identity = [F.when(is_missing, F.col(column)).alias(column) for column in ("po_line_id", "item_name")]
     described = materialize(
         lines.dropna(subset="item_name")
-        .groupBy("item_name", "uom", "category", F.when(is_missing, F.col("po_line_id")).alias("po_line_id"))
+        .groupBy(F.lower("item_name").alias("name"), "uom", "category", *identity)
         .agg(F.log1p(F.count("*")).alias("weight"))
-        .withColumn("name", F.lower("item_name"))
     )
     known, unknown = described.where(~is_missing), described.where(is_missing)
     counts, overall = materialize_measured(

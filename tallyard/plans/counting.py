@@ -48,7 +48,7 @@ class CountedLines:
     raw_contracts: DataFrame | None = None
 
     def extended(self, rows: DataFrame) -> CountedLines:
-        """These lines after a join, to be counted in the same way."""
+        """These lines with further columns, to be counted in the same way."""
         return CountedLines(rows, self.raw_contracts)
 
     def total(self, keys: Sequence[str], measures: Measures) -> DataFrame:

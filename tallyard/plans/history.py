@@ -15,7 +15,8 @@ TRACKED = ("supplier_name", "status", "payment_terms")
 
 def daily_supplier_records(raw_suppliers: DataFrame) -> DataFrame:
     """The tracked values of one record per supplier and day, which is given as `valid_from`."""
-    dated = raw_suppliers.dropna(subset=["supplier_id", "updated_at"]).withColumn("valid_from", parse("updated_at", DATE))
+    dated = raw_suppliers.dropna(subset=["supplier_id", "updated_at"])
+    dated = dated.withColumn("valid_from", parse("updated_at", DATE))
     daily = first_per_key(dated, ["supplier_id", "valid_from"], least_first(SUPPLIERS.columns))
     return typed(daily.select("supplier_id", "valid_from", *TRACKED), SUPPLIERS)
 

@@ -63,7 +63,8 @@ class StoredLayers(Inputs):
         return rows.dropDuplicates([entity.key]) if entity is LINES else rows
 
     def counted_lines(self, through: str | None = None) -> CountedLines:
-        return CountedLines(self.warehouse.dds.read(LINES.name).select(*LINES.columns_through(through), "contract_flag"))
+        lines = self.warehouse.dds.read(LINES.name)
+        return CountedLines(lines.select(*LINES.columns_through(through), "contract_flag"))
 
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:

@@ -104,7 +104,8 @@ def reject_figures(totals: DataFrame) -> DataFrame:
 
 def _no_contract_figures(totals: DataFrame, key: str) -> DataFrame:
     amounts = [F.col(name).cast(TOTAL_TYPE) for name in ("amount_no_contract", "amount_total")]
-    return totals.where("amount_no_contract > 0").select(key, *amounts, percent(*amounts).alias("no_contract_share_pct"))
+    share = percent(*amounts).alias("no_contract_share_pct")
+    return totals.where("amount_no_contract > 0").select(key, *amounts, share)
 
 
 def with_name(figures: DataFrame, directory: DataFrame) -> DataFrame:

@@ -127,9 +127,9 @@ def traced_tables(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> di
     A broken file gives no record at all. The log keeps its bytes in quarantine, for someone to repair.
     """
     inspected = inspect_files(files)
-    sound = inspected.where(is_sound())
+    sound, quarantined = inspected.where(is_sound()), F.when(~is_sound(), F.col("content"))
     return {
-        FILE_LOG: inspected.withColumn("content", F.when(~is_sound(), F.col("content"))).select(*files.columns, "verdict"),
+        FILE_LOG: inspected.withColumn("content", quarantined).select(*files.columns, "verdict"),
         **{entity.name: read_records(sound, entity, "file_id", "drop_date") for entity in entities},
     }
 

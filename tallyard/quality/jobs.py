@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.entities import CONTRACTS, ENTITIES, LINES, RECEIPTS
 from tallyard.plans.inputs import open_inputs
-from tallyard.quality import quarantine, record_audits, staging_audits
+from tallyard.quality import quarantine, reconciliation, record_audits, staging_audits
 from tallyard.sources.landed_files import inspect_files
 from tallyard.sources.tables import read_landed_files, read_line_updates
 from tallyard.storage.warehouse import Layer
@@ -64,3 +64,11 @@ def contract_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by how much repeated contract rows overstate each supplier's lines and spend."""
     tables = open_inputs(spark, data_dir)
     return record_audits.contract_fanout(tables.cleaned(LINES, through="amount"), tables.raw(CONTRACTS))
+
+
+def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account, month by month, for the difference between the staged spend and that in the marts."""
+    tables = open_inputs(spark, data_dir)
+    return reconciliation.spend_bridge(
+        tables.raw(LINES), tables.cleaned(LINES, through="amount"), tables.counted_lines(through="amount")
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.entities import SUPPLIER_BLOCKED
 from tallyard.functions.columns import best_by
-from tallyard.functions.measures import money_total, month_of, or_zero
+from tallyard.functions.measures import is_not_cancelled, money_total, month_of, or_zero
 from tallyard.operators.joins import lookup, lookup_as_of
 from tallyard.plans.history import daily_supplier_records
 from tallyard.storage.scratch import materialize
@@ -111,6 +113,37 @@ def coverage_periods(contracts: DataFrame) -> DataFrame:
     )
 
 
+def contracts_to_renew(contracts: DataFrame, lines: DataFrame, as_of: date, notice_days: int = 90) -> DataFrame:
+    """The running contracts that end within `notice_days` and that no other contract of their kind outlasts.
+
+    Contracts are of a kind if they share supplier and category, a missing category being one of its
+    own. `recent_lines` and `recent_amount` show what is at stake: the uncancelled lines ordered
+    under the contract in the 365 days up to `as_of`.
+    """
+    kind, end = ["supplier_id", "category"], F.col("end_date")
+    terms = _with_a_term(contracts)
+    last_ends = terms.groupBy(*kind).agg(F.max(end).alias("last_end"), F.bool_or(end.isNull()).alias("is_endless"))
+    is_due = (F.col("start_date") <= as_of) & end.between(as_of, as_of + timedelta(days=notice_days))
+    recent = (
+        lines.where(F.datediff(F.lit(as_of), "po_date").between(0, 364) & is_not_cancelled())
+        .groupBy("contract_id")
+        .agg(F.count("*").alias("lines"), money_total("amount").alias("spend"))
+    )
+    return (
+        lookup(terms.where(is_due), last_ends, kind, match_nulls=True)
+        .where("end_date = last_end AND NOT is_endless")
+        .join(recent, "contract_id", "left")
+        .select(
+            "contract_id",
+            *kind,
+            end,
+            F.datediff(end, F.lit(as_of)).alias("days_left"),
+            or_zero("lines").alias("recent_lines"),
+            or_zero("spend").alias("recent_amount"),
+        )
+    )
+
+
 def blocked_supplier_orders(lines: DataFrame, raw_suppliers: DataFrame) -> DataFrame:
     """Lines ordered on a day when their supplier's latest record said that it was blocked."""
     is_blocked = F.col("status") == SUPPLIER_BLOCKED

@@ -147,6 +147,12 @@ def contract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.coverage_periods(open_inputs(spark, data_dir).cleaned(CONTRACTS, through="end_date"))
 
 
+def contracts_to_renew(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+    """List the contracts whose end, within ninety days, would leave their purchases without cover."""
+    tables = open_inputs(spark, data_dir)
+    return compliance.contracts_to_renew(tables.cleaned(CONTRACTS, through="end_date"), tables.cleaned(LINES), as_of)
+
+
 def blocked_supplier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order lines placed while their supplier was blocked."""
     tables = open_inputs(spark, data_dir)

@@ -47,7 +47,10 @@ def rate_alerts(lines: DataFrame, receipts: DataFrame, sigmas: int = 3, min_rece
         .agg(F.sum("receipts").alias("receipt_count"), F.sum("rejected").alias("rejected_count"))
     )
     supplier = Window.partitionBy("supplier_id")
-    overall = {"all_receipts": F.sum("receipt_count").over(supplier), "all_rejected": F.sum("rejected_count").over(supplier)}
+    overall = {
+        "all_receipts": F.sum("receipt_count").over(supplier),
+        "all_rejected": F.sum("rejected_count").over(supplier),
+    }
     count, rejected, all_receipts, all_rejected = (
         F.col(name).cast("decimal(19,0)") for name in ("receipt_count", "rejected_count", *overall)
     )

@@ -22,7 +22,7 @@ from tallyard.sources import csv_format
 from tallyard.sources.csv_format import RECORD_END, Encoding
 from tallyard.storage.concurrency import run_together
 from tallyard.storage.files import FileSystem
-from tallyard.storage.scratch import materialize
+from tallyard.storage.scratch import local_table, materialize
 
 # A file up to this size is read by one task, without a shuffle. Larger ones are split.
 WHOLE_FILE_BYTES = 1 << 30
@@ -105,21 +105,23 @@ def _fault(codec: Encoding, has_blank_record: Column) -> Column:
 def _check_small_files(lines: DataFrame, codec: Encoding) -> bool:
     """Raise the faults that Spark's reader would pass over, and say whether it can read the files exactly.
 
-    It cannot if a record's last value itself ends in CR. Only the few telling lines are shuffled.
+    It cannot if a value holds a NUL or a record's last value ends in CR. Only the few telling lines
+    are shuffled.
     """
     outside_quotes = F.sum("toggles").over(Window.partitionBy("file").orderBy(BLOCK, "line_no")) % 2 == 0
-    ends_in_quoted_cr = F.col("line").endswith('\r"') | F.col("line").endswith('\r"\r')
-    fault, is_ambiguous = (
-        lines.where(F.expr("line IS NULL OR is_blank OR toggles = 1") | ends_in_quoted_cr)
+    line = F.col("line")
+    would_be_altered = line.contains("\x00") | line.endswith('\r"') | line.endswith('\r"\r')
+    fault, is_altered = (
+        lines.where(F.expr("line IS NULL OR is_blank OR toggles = 1") | would_be_altered)
         .withColumn("is_blank_record", F.col("is_blank") & outside_quotes)
         .groupBy("file")
-        .agg(_fault(codec, F.bool_or("is_blank_record")), F.bool_or(ends_in_quoted_cr).alias("is_ambiguous"))
-        .agg(F.min("fault"), F.bool_or("is_ambiguous"))
+        .agg(_fault(codec, F.bool_or("is_blank_record")), F.bool_or(would_be_altered).alias("is_altered"))
+        .agg(F.min("fault"), F.bool_or("is_altered"))
         .first()
     )
     if fault:
         raise BrokenFileError(fault)
-    return not is_ambiguous
+    return not is_altered
 
 
 def _read_by_lines(text: DataFrame, entity: Entity, delimiter: str, codec: Encoding) -> DataFrame:
@@ -180,7 +182,8 @@ def write_csv(
         .text(path, lineSep=RECORD_END)
     )
     if not written.get["records"]:
-        rows.select(*entity.columns).limit(0).write.csv(path, "overwrite", sep=delimiter, header=True, lineSep=RECORD_END)
+        no_rows = local_table(rows.sparkSession, [], entity.raw_schema)
+        no_rows.write.csv(path, "overwrite", sep=delimiter, header=True, lineSep=RECORD_END)
 
 
 def write_extracts(

@@ -7,12 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.errors import DataError, data_errors
+from tallyard.errors import data_errors
 from tallyard.storage.scratch import local_table
 from tallyard.storage.warehouse import Draft, Layer
 
 # Writes what one batch changes.
-BatchStep = Callable[[Draft, DataFrame], object]
+BatchStep = Callable[[Draft, DataFrame], None]
 
 
 def start(stream: DataFrame, layer: Layer, step: BatchStep, every: str | None = None) -> StreamingQuery:
@@ -40,18 +40,5 @@ def start(stream: DataFrame, layer: Layer, step: BatchStep, every: str | None =
 
 def run(stream: DataFrame, layer: Layer, step: BatchStep, every: str | None = None) -> None:
     """`start` a query and wait for its end. A `DataError` in a step is raised as itself."""
-    faults = []
-
-    def watched(draft: Draft, batch: DataFrame) -> None:
-        try:
-            with data_errors():
-                step(draft, batch)
-        except DataError as fault:
-            faults.append(fault)
-            raise
-
-    try:
-        start(stream, layer, watched, every).awaitTermination()
-    finally:
-        if faults:
-            raise faults[0]
+    with data_errors():
+        start(stream, layer, step, every).awaitTermination()

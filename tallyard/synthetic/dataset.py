@@ -49,14 +49,13 @@ class Sizes:
 
 
 def _receipts(lines: DataFrame, sizes: Sizes, scenario: Scenario) -> DataFrame:
-    def split_count(deliverable: int) -> int:
-        if not deliverable <= sizes.receipts <= 2 * deliverable:
-            raise ValueError(f"{sizes.receipts} receipts are not one or two for each of {deliverable} uncancelled lines")
-        return sizes.receipts - deliverable
+    def split_count(count: int) -> int:
+        if not count <= sizes.receipts <= 2 * count:
+            raise ValueError(f"{sizes.receipts} receipts are not one or two for each of {count} uncancelled lines")
+        return sizes.receipts - count
 
-    blocks = deliveries.with_lots(lines.where(is_not_cancelled()), split_count, scenario).withColumn(
-        BLOCK, block_of(lines.sparkSession, "line_no", sizes.lines)
-    )
+    deliverable = deliveries.with_lots(lines.where(is_not_cancelled()), split_count, scenario)
+    blocks = deliverable.withColumn(BLOCK, block_of("line_no", sizes.lines))
     counted = SplitWindow(order=["line_no"]).sum_before(blocks, lots_before="lots")
     arrivals = deliveries.receipts(counted, scenario).withColumns(
         {

@@ -42,11 +42,12 @@ def receipts(lines: DataFrame, scenario: Scenario) -> DataFrame:
     slip = F.when(F.col("is_late"), late_days).otherwise(-draw.integer("early", *EARLY_DAYS))
     is_advance_lot = F.col("lot_no") < F.col("lots")
     head_start = F.when(is_advance_lot, draw.integer("sooner", *FIRST_LOT_DAYS)).otherwise(0)
+    arrival = F.date_add("promised_delivery_date", slip - head_start)
     quantity = F.col("qty_ordered")
     advance = F.greatest((quantity * draw.uniform("share", *FIRST_LOT_SHARE)).cast("int"), F.lit(1))
     return lines.withColumn("lot_no", F.explode(F.sequence(F.lit(1), "lots"))).withColumns(
         {
-            "receipt_date": F.greatest(F.date_add("promised_delivery_date", slip - head_start), F.date_add("po_date", 1)),
+            "receipt_date": F.greatest(arrival, F.date_add("po_date", 1)),
             "qty_received": F.when(is_advance_lot, advance).otherwise(quantity - advance * (F.col("lots") - 1)),
         }
     )

@@ -25,9 +25,9 @@ NO_CONTRACT_CHANCE = (0.075, 0.05)
 LAPSED_CONTRACT_CHANCE = (0.156, 0.12)
 
 # Quantities are log-normal: mu, sigma, least and greatest. Goods sold by weight or length come in bulk.
-BULK_UNITS = ("кг", "м")
 BULK_QUANTITY = (5.0, 1.2, 10, 10_000)
 PIECE_QUANTITY = (2.5, 1.0, 1, 500)
+QUANTITY_BY_UNIT = {"кг": BULK_QUANTITY, "м": BULK_QUANTITY}
 
 # Days from the order to the requested date, lead times without a contract, and the slack of a promise.
 REQUESTED_DAYS = (7, 35)
@@ -43,7 +43,7 @@ def order_layout(spark: SparkSession, line_count: int, scenario: Scenario) -> Da
     size = scenario.draws("layout", "n").weighted("lines", LINES_PER_ORDER)
     room = line_count - F.col("lines_before")
     # There cannot be more orders than lines; those beyond the total are dropped, and the last is cut.
-    sized = numbered(spark, line_count).withColumns({"size": size, BLOCK: block_of(spark, "n", line_count)})
+    sized = numbered(spark, line_count).withColumns({"size": size, BLOCK: block_of("n", line_count)})
     return (
         SplitWindow(order=["n"])
         .sum_before(sized, lines_before="size")
@@ -101,7 +101,7 @@ def with_terms(orders: DataFrame, contracts: DataFrame, scenario: Scenario) -> D
 def _catalogue(spark: SparkSession) -> DataFrame:
     """The fixed list of items, each with its price band and the distribution of its quantities."""
     items = [
-        (n, words.CATEGORIES.index(item.category), *item, *(BULK_QUANTITY if item.uom in BULK_UNITS else PIECE_QUANTITY))
+        (n, words.CATEGORIES.index(item.category), *item, *QUANTITY_BY_UNIT.get(item.uom, PIECE_QUANTITY))
         for n, item in enumerate(words.ITEMS, start=1)
     ]
     return local_table(

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import ColumnOrName, as_column
 from tallyard.functions.draws import Draws
 
-# Rows per task, and per block of a running count, unless that would make more than `MAX_BLOCKS`.
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 10_000, 200_000
-MAX_BLOCKS = 100_000
+# A task generates between this few and this many rows.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 2_000_000
+
+# A running count uses many small blocks, which spread evenly over tasks, but never more than `MAX_BLOCKS`.
+MIN_BLOCK_ROWS = 2_000
+MAX_BLOCKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -41,19 +44,15 @@ class Scenario:
 DEFAULT_SCENARIO = Scenario()
 
 
-def _block_rows(spark: SparkSession, count: int) -> int:
-    per_core = math.ceil(count / spark.sparkContext.defaultParallelism)
-    return max(MIN_BLOCK_ROWS, min(MAX_BLOCK_ROWS, per_core), math.ceil(count / MAX_BLOCKS))
-
-
 def numbered(spark: SparkSession, count: int) -> DataFrame:
     """The numbers `n` from 1 to `count`."""
-    return spark.range(1, count + 1, numPartitions=max(math.ceil(count / _block_rows(spark, count)), 1)).toDF("n")
+    task_rows = min(max(count / spark.sparkContext.defaultParallelism, MIN_TASK_ROWS), MAX_TASK_ROWS)
+    return spark.range(1, count + 1, numPartitions=max(round(count / task_rows), 1)).toDF("n")
 
 
-def block_of(spark: SparkSession, number: str, count: int) -> Column:
+def block_of(number: str, count: int) -> Column:
     """The block of a `SplitWindow` for a row whose `number` is one of 1 to `count`."""
-    return F.floor(F.col(number) / _block_rows(spark, count))
+    return F.floor(F.col(number) / max(MIN_BLOCK_ROWS, math.ceil(count / MAX_BLOCKS)))
 
 
 def serial_id(prefix: str, number: ColumnOrName, width: int) -> Column:

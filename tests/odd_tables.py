@@ -12,7 +12,9 @@ from tests import plain_csv
 
 # Deliberately awkward text, made up for the tests.
 AWKWARD = ['Кран 1/2", "латунь"', "два\nряда\n\nи ещё", "конец\r\nстроки", "\tтаб\xa0", "точка;запятая", "\\", '"']
-NAMES = ["ООО «Ромашка»", "ромашка, АО", "Ромашки", "Рамашка", "Ромашкаа", "РОМ-АШКА", "ЗАО Лютик", "Аометалл", "Металл"]
+NAMES = ["ООО «Ромашка»", "ромашка, АО", "Ромашки", "Рамашка", "Ромашкаа", "РОМ-АШКА"]
+NAMES += ["ЗАО Лютик", "Аометалл", "Металл"]
+BUSY_SPELLS = {date(2023, 12, 20): 1, date(2025, 5, 25): 4, date(2025, 9, 20): 2, date(2025, 12, 15): 2}
 CATEGORIES = ["Тара", "Смазки", "Литьё"]
 MALFORMED = {
     "po_date": ["31.12.2025", "2025-02-30", "2025", "", "2025-01-05 junk", "0000-01-01"],
@@ -35,8 +37,8 @@ class Dice(random.Random):
         return self.choices([f"{value}", None, f" {value} "], [88, 6, 6])[0]
 
     def day(self):
-        start = self.choices([date(2023, 12, 20), date(2025, 5, 25), date(2025, 9, 20), date(2025, 12, 15)], [1, 4, 2, 2])
-        day = start[0] + timedelta(days=self.choice([self.randrange(9), self.randrange(45)]))
+        (start,) = self.choices(list(BUSY_SPELLS), BUSY_SPELLS.values())
+        day = start + timedelta(days=self.choice([self.randrange(9), self.randrange(45)]))
         spellings = [f"{day}", f"{day.year}-{day.month}-{day.day}", f" {day} ", None, "0001-01-01", "9999-12-31"]
         return self.choices(spellings, [75, 12, 5, 6, 1, 1])[0]
 
@@ -85,12 +87,12 @@ def _line(dice):
         "uom": dice.text("шт", "кг"),
         "qty_ordered": dice.number(*[1, 2, 10] * 9, 0, -3, 2147483647),
         "unit_price": dice.number(*[10, 10.01, 20, 20.01, 4.99, 5] * 4, 0, -1, "0.005", "+07.125", 123456789.5),
-        "amount": dice.number(*[10, 20, 100, 33.33] * 4, 0, -250, "-0.005", 98765432101.99),
+        "amount": dice.number(*[10, 20, 100, 33.33, 50_000] * 4, 0, -250, "-0.005", 98765432101.99),
         "requested_delivery_date": dice.day(),
         "promised_delivery_date": dice.day(),
         "po_status": dice.text("Открыт", "Открыт", "Закрыт", "Отменён"),
     }
-    same_purchase = {"supplier_id": "S-0", "dept_id": "D-0", "item_id": "I-0", "qty_ordered": "2", "unit_price": "10.00"}
+    same_purchase = {"supplier_id": "S-0", "dept_id": "D-0", "item_id": "I-0", "qty_ordered": "2", "unit_price": "10.0"}
     return line | same_purchase if dice.random() < 0.2 else line
 
 
@@ -121,7 +123,8 @@ def _landed_file(dice, file_id, tables):
     entity = dice.choice(ENTITIES)
     delimiter, encoding = dice.choice(",;"), dice.choice(["utf-8", "windows-1251"])
     header = dice.choices([entity.columns, entity.columns[::-1], ["one\ncolumn"]], [6, 1, 1])[0]
-    records = [[row.get(name) for name in entity.columns] for row in dice.sample(tables[entity.name], dice.randrange(6))]
+    sampled = dice.sample(tables[entity.name], dice.randrange(6))
+    records = [[row.get(name) for name in entity.columns] for row in sampled]
     content = plain_csv.render([header, *records], delimiter, dice.choice(["\r\n", "\n"])).encode(encoding)
     # Deliberately corrupted files, made up for the tests, among sound ones.
     damaged = [content + tail for tail in (b"\r\n", b"\n", b"a", b'"open', b"\x98", b"a;" * 30 + b"a," * 30)]

@@ -1,6 +1,7 @@
 """Reading and writing CSV extracts without altering a value, whether or not a file is split."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -18,8 +19,8 @@ from tests.support import bag, query, rows
 PAIRS = Entity("pairs", "a", {"a": TEXT, "b": TEXT})
 
 # Deliberately awkward values, made up for the tests.
-AWKWARD = [None, "", " ", " 007 ", '"', '""', 'Кран 1/2"', "a,b;c", "\\", '\\"', "#", "\t", "x\ny", "\n\n", "\r", "\r\n"]
-AWKWARD += ['one\n"two","three"\nfour,five\n', "длинно " * 3000]
+AWKWARD = [None, "", " ", " 007 ", '"', '""', 'Кран 1/2"', "a,b;c", "\\", '\\"', "#", "\t"]
+AWKWARD += ["x\ny", "\n\n", "\r", "\r\n", 'one\n"two","three"\nfour,five\n', "длинно " * 3000]
 RECORDS = [(a, b) for a in AWKWARD for b in AWKWARD]
 
 
@@ -30,7 +31,8 @@ def read(request, spark, settings):
 
     def read_path(path, **options):
         with data_errors():
-            return Counter(map(tuple, read_csv(spark, str(path), PAIRS, whole_file_bytes=request.param, **options).collect()))
+            table = read_csv(spark, str(path), PAIRS, whole_file_bytes=request.param, **options)
+            return Counter(map(tuple, table.collect()))
 
     return read_path
 
@@ -99,6 +101,14 @@ def test_an_empty_table_replaces_an_export_with_a_header(spark, tmp_path):
     assert written_files(tmp_path / "out") == ["a,b\r\n"]
 
 
+@pytest.mark.parametrize("alphabet", ['",\n \\#\x01\x85\ufeff\uffffя', '",\n\r\x00я'], ids=["usual", "CR and NUL"])
+def test_every_short_string_of_special_characters_survives_a_round_trip(spark, tmp_path, alphabet):
+    strings = ["".join(letters) for length in range(5) for letters in product(alphabet, repeat=length)]
+    records, path = list(zip([None, *strings], [*strings, None])), str(tmp_path / "pairs.csv")
+    write_csv(local_table(spark, records, PAIRS.raw_schema), path, PAIRS, quote_empty=True)
+    assert bag(read_csv(spark, path, PAIRS)) == Counter(records)
+
+
 values = st.none() | st.text('",;\r\n \\#\x00\x01\x85\u2028\ufeff\uffffя😀', max_size=6) | st.text(max_size=6)
 
 

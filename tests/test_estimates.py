@@ -46,6 +46,6 @@ def test_distinct_counts_are_close_per_month_and_overall(spark, folder):
 def test_frequent_keys_include_all_heavy_values_and_no_light_one(spark, folder):
     lines = query_frame(folder, "SELECT supplier_id, contract_id, dept_id, item_id FROM po_lines")
     shares = (lines.melt().value_counts() / len(lines)).to_dict()
-    found = {(column, value): estimate / len(lines) for column, value, estimate in rows(dominant_line_keys(spark, folder))}
+    found = {(column, value): count / len(lines) for column, value, count in rows(dominant_line_keys(spark, folder))}
     assert {key for key, share in shares.items() if share >= 0.01} <= found.keys()
     assert all(shares[key] >= 0.005 and abs(shares[key] - estimate) <= 0.005 for key, estimate in found.items())

@@ -24,7 +24,8 @@ def lines_folder(tmp_path, columns, records):
 
 
 def names_folder(tmp_path, names):
-    return write_tables(tmp_path, {"suppliers": [{"supplier_id": i, "supplier_name": name} for i, name in names.items()]})
+    suppliers = [{"supplier_id": supplier, "supplier_name": name} for supplier, name in names.items()]
+    return write_tables(tmp_path, {"suppliers": suppliers})
 
 
 def test_every_pair_one_edit_apart_is_found(spark, tmp_path):

@@ -39,7 +39,9 @@ def area_under_roc(scores, outcomes):
 
 
 @pytest.mark.parametrize(
-    ("job", "statement"), [(jobs.late_delivery_risk, LINE_OUTCOMES), (jobs.reject_risk, RECEIPT_OUTCOMES)], ids=["late", "reject"]
+    ("job", "statement"),
+    [(jobs.late_delivery_risk, LINE_OUTCOMES), (jobs.reject_risk, RECEIPT_OUTCOMES)],
+    ids=["late", "reject"],
 )
 def test_risks_beat_the_average_and_rank_as_well_as_a_track_record(spark, large_sample_dir, job, statement):
     truth, predicted = query_frame(large_sample_dir, statement), frame(job(spark, large_sample_dir))
@@ -64,7 +66,9 @@ def test_lead_times_beat_the_promise(spark, large_sample_dir):
     assert errors.predicted_days <= 0.97 * errors.promised_days
 
 
-@pytest.mark.parametrize("model", [delivery_risk.late_delivery_risk, delivery_risk.lead_times, delivery_risk.reject_risk])
+@pytest.mark.parametrize(
+    "model", [delivery_risk.late_delivery_risk, delivery_risk.lead_times, delivery_risk.reject_risk]
+)
 def test_later_outcomes_do_not_reach_a_prediction(spark, sample_dir, model):
     tables = RawTables(spark, sample_dir)
     lines, receipts = tables.cleaned(LINES), tables.cleaned(RECEIPTS)
@@ -80,8 +84,8 @@ def test_later_outcomes_do_not_reach_a_prediction(spark, sample_dir, model):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_price_effects_are_those_of_the_exact_ridge_solution(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    lines = query_frame(folder, "SELECT supplier_id, item_id, ln(unit_price) AS y FROM typed_lines WHERE unit_price > 0")
-    lines = lines.dropna()
+    log_prices = "SELECT supplier_id, item_id, ln(unit_price) AS y FROM typed_lines WHERE unit_price > 0"
+    lines = query_frame(folder, log_prices).dropna()
     suppliers = pd.get_dummies(lines.supplier_id, dtype=float)
     design = np.hstack([suppliers, pd.get_dummies(lines.item_id, dtype=float)])
     ridge = np.diag(10.0 * (np.arange(design.shape[1]) < suppliers.shape[1]))
@@ -146,7 +150,8 @@ def test_the_forecast_ignores_later_lines(spark, sample_dir):
 
 def test_a_short_history_is_carried_forward_flat(spark, tmp_path):
     days = [date(2025, 9, 28) - timedelta(days=age) for age in range(91)]
-    folder = write_tables(tmp_path, {"po_lines": numbered_lines({"category": "A", "po_date": f"{day}"} for day in days)})
+    lines = numbered_lines({"category": "A", "po_date": f"{day}"} for day in days)
+    folder = write_tables(tmp_path, {"po_lines": lines})
     assert list(frame(jobs.category_demand(spark, folder)).forecast_lines) == pytest.approx([7] * 13)
 
 
@@ -169,14 +174,14 @@ def test_categories_ignore_case_and_fall_back_to_the_commonest(spark, tmp_path):
 
 def test_only_reliable_active_unused_sellers_of_needed_items_are_recommended(spark, tmp_path):
     sellers = {"used": "bolt", "good": "bolt", "late": "bolt", "blocked": "bolt", "other trade": "paint"}
-    records = [{"dept_id": "D2", "supplier_id": name, "item_id": item} for name, item in sellers.items() for _ in range(6)]
+    records = [{"dept_id": "D2", "supplier_id": name, "item_id": item} for name, item in sellers.items()] * 6
+    arrival = dict.fromkeys(sellers, "2025-01-09") | {"late": "2025-01-20"}
     lines = numbered_lines(
         record | {"promised_delivery_date": "2025-01-10"}
         for record in [*records, {"dept_id": "D1", "supplier_id": "used", "item_id": "bolt"}]
     )
     receipts = [
-        {**line, "receipt_id": line["po_line_id"], "receipt_date": f"2025-01-{20 if line['supplier_id'] == 'late' else 9}"}
-        for line in lines
+        {**line, "receipt_id": line["po_line_id"], "receipt_date": arrival[line["supplier_id"]]} for line in lines
     ]
     suppliers = [{"supplier_id": s, "status": "Заблокирован" if s == "blocked" else "Действующий"} for s in sellers]
     folder = write_tables(tmp_path, {"po_lines": lines, "receipts_qc": receipts, "suppliers": suppliers})
@@ -185,7 +190,8 @@ def test_only_reliable_active_unused_sellers_of_needed_items_are_recommended(spa
 
 
 def test_planted_oddities_get_the_highest_scores_and_the_right_reasons(spark, tmp_path):
-    usual = {"item_id": "I", "supplier_id": "S", "dept_id": "D", "buyer": "B", "contract_id": "K", "po_date": "2025-1-1"}
+    usual = {"item_id": "I", "supplier_id": "S", "dept_id": "D", "buyer": "B"}
+    usual |= {"contract_id": "K", "po_date": "2025-01-01"}
     lines = numbered_lines(usual | {"unit_price": f"{100 + n % 9}", "qty_ordered": f"{8 + n % 5}"} for n in range(200))
     planted = {
         "price": {"unit_price": "1040"},

@@ -23,7 +23,7 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 def skewed_keys(count):
     dice = random.Random(count)
-    return [dice.choice(["hot", "hot", None, "", f"k{dice.randrange(30)}", f"k{dice.randrange(300)}"]) for _ in range(count)]
+    return [dice.choice(["hot", "hot", None, "", f"k{n % 30}", f"k{n % 300}"]) for n in range(count)]
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
@@ -51,7 +51,8 @@ def test_lookup_tells_null_from_the_empty_key(spark, match_nulls, null_label):
 
 
 def test_lookup_as_of_takes_the_version_of_the_day(spark):
-    versions = local_table(spark, [("a", 2, "old"), ("a", 5, None), ("a", None, "never")], "key string, since int, v string")
+    history = [("a", 2, "old"), ("a", 5, None), ("a", None, "never")]
+    versions = local_table(spark, history, "key string, since int, v string")
     asked = local_table(spark, [("a", day) for day in (1, 2, 4, 4, 5, None)] + [("b", 9)], "key string, day int")
     found = lookup_as_of(asked, versions, "key", "day", "since").select("day", "since", "v")
     assert bag(found) == Counter([(2, 2, "old"), (4, 2, "old"), (4, 2, "old"), (5, 5, None)])
@@ -120,7 +121,9 @@ def test_exact_sample_refuses_what_it_cannot_give(spark):
         exact_sample(spark.range(10), F.xxhash64(F.lit(1)), lambda count: count // 2)
 
 
-@pytest.mark.parametrize("weights", [{"a": 1, "b": 2, "c": 0, "d": 4}, {"whale": 900, **{f"k{n}": 1 for n in range(99)}}])
+@pytest.mark.parametrize(
+    "weights", [{"a": 1, "b": 2, "c": 0, "d": 4}, {"whale": 900, **{f"k{n}": 1 for n in range(99)}}]
+)
 def test_weighted_choice_follows_the_weights(spark, weights):
     choice = WeightedChoice(local_table(spark, list(weights.items()), "key string, weight bigint"), "key", "weight")
     drawn = [key for _, key in rows(choice.assign(spark.range(60_000), F.xxhash64("id")))]

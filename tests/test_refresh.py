@@ -85,7 +85,8 @@ def test_a_malformed_value_leaves_the_last_good_layers(spark, built, warehouse,
 def test_a_failed_cleaning_can_be_reported_instead_of_raised(warehouse, tmp_path):
     attempt_cleaning(warehouse, run_no=1)
     refresh(warehouse, write_extracts(tmp_path / "extracts", po_lines=BAD_DATE), stop_after="stg")
-    assert rows(attempt_cleaning(warehouse, run_no=2).where("table_name = 'po_lines'")) == [(2, "po_lines", False, 8, 1)]
+    report = attempt_cleaning(warehouse, run_no=2)
+    assert rows(report.where("table_name = 'po_lines'")) == [(2, "po_lines", False, 8, 1)]
 
 
 @pytest.mark.parametrize(("stop_after", "attempts"), [("stg", [1, 2, 2]), ("dds", [1, 1, 2])])

@@ -98,14 +98,16 @@ def test_lines(spark, large_sample_dir):
     assert_frequencies(made.po_status, {"Открыт": 20, "Закрыт": 75, "Отменён": 5})
     assert (made.amount == made.qty_ordered * made.unit_price).all()
     is_bulk = made.uom.isin(["кг", "м"])
-    for chosen, logarithm, limits in [(is_bulk, NormalDist(5, 1.2), (10, 10_000)), (~is_bulk, NormalDist(2.5), (1, 500))]:
+    kinds = [(is_bulk, NormalDist(5, 1.2), (10, 10_000)), (~is_bulk, NormalDist(2.5), (1, 500))]
+    for chosen, logarithm, limits in kinds:
         assert made.qty_ordered[chosen].between(*limits).all()
         for bound in (11, 100, 400):
             assert_chance(made.qty_ordered[chosen] < bound, logarithm.cdf(np.log(bound)))
 
 
 def test_receipts(spark, large_sample_dir):
-    lines = query_frame(large_sample_dir, "FROM typed_lines WHERE qty_ordered > 0 AND po_status IS DISTINCT FROM 'Отменён'")
+    deliverable = "FROM typed_lines WHERE qty_ordered > 0 AND po_status IS DISTINCT FROM 'Отменён'"
+    lines = query_frame(large_sample_dir, deliverable)
     lines = lines.dropna(subset=["po_line_id", "po_date", "promised_delivery_date"])
     made = frame(jobs.synthetic_receipts(spark, large_sample_dir)).merge(lines, how="left").sort_values("lot_no")
     per_line = made.groupby("po_line_id")
@@ -164,14 +166,16 @@ def test_sample_has_a_fifth_of_all_lines_and_one_of_each_order(spark, sample_dir
 def test_rows_do_not_depend_on_how_the_work_is_divided(spark, odd_dir, settings, monkeypatch, job):
     together = bag(job(spark, odd_dir).selectExpr("to_json(struct(*))"))
     settings({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(scenario, "MIN_BLOCK_ROWS", 1)
+    monkeypatch.setattr(scenario, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(scenario, "MIN_BLOCK_ROWS", 7)
     assert together and bag(job(spark, odd_dir).selectExpr("to_json(struct(*))")) == together
 
 
 def test_a_dataset_is_repeatable_and_follows_its_scenario(spark, monkeypatch):
     sizes, short = Sizes(20, 3, 50, 900, 1100), Scenario(seed=1, as_of=date(2030, 6, 30), months=1)
     tables = generate(spark, sizes, short)
-    monkeypatch.setattr(scenario, "MIN_BLOCK_ROWS", 1)
+    monkeypatch.setattr(scenario, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(scenario, "MIN_BLOCK_ROWS", 7)
     assert all(bag(again) == bag(tables[entity]) for entity, again in generate(spark, sizes, short).items())
     lines, receipts = frame(tables[LINES]), frame(tables[RECEIPTS])
     assert lines.po_date.between("2030-05-31", "2030-06-30").all()

@@ -131,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with data_errors():
             args.handler(args)
-    except (ValueError, LookupError) as error:
+    except (ValueError, LookupError, FileExistsError) as error:
         print(f"tallyard: {error}", file=sys.stderr)
         return 1
     return 0

@@ -31,7 +31,7 @@ HALF_LIFE_DAYS = 120
 # With fewer training rows than this, every row is given the average outcome.
 MIN_TRAINING_ROWS = 50
 
-# The ridge penalty, which is that of a standard normal prior on each coefficient.
+# A ridge penalty that weighs as much as this many rows keeps a constant or decisive trait harmless.
 PENALTY = 1.0
 
 

@@ -49,9 +49,9 @@ def avoidable_off_contract(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     """Lines without a contract although their supplier had one for that category on the order date.
 
     The contract suggested is the one that started last. Lines and contracts never meet directly.
-    Contracts are cut into months and equal pieces merged, which leaves at most 496 pieces per
-    supplier, category and month however many contracts there are. Those are matched with the
-    distinct order days, and each line looks up its day's answer.
+    Contracts are cut into the months that have such lines, and equal pieces are merged. That leaves
+    at most 496 pieces per supplier, category and month, however many contracts there are. They are
+    matched with the distinct order days, and each line looks up its day's answer.
     """
     scope = ["supplier_id", "category"]
     uncovered = materialize(
@@ -59,13 +59,11 @@ def avoidable_off_contract(lines: DataFrame, contracts: DataFrame) -> DataFrame:
         .dropna(subset=[*scope, "po_date"])
         .select("po_line_id", "dept_id", "amount", "po_date", *scope)
     )
-    seasons = uncovered.groupBy(*scope).agg(F.min("po_date").alias("first_order"), F.max("po_date").alias("last_order"))
+    days = uncovered.select(*scope, month_of("po_date").alias("month"), "po_date").distinct()
     pieces = (
-        lookup(_with_a_term(contracts), seasons, scope, "inner")
-        .withColumns({"since": F.greatest("start_date", "first_order"), "until": F.least("end_date", "last_order")})
+        lookup(_with_a_term(contracts), days.drop("po_date").distinct(), scope, "inner")
+        .withColumns({"since": F.greatest("start_date", "month"), "until": F.least("end_date", F.last_day("month"))})
         .where("since <= until")
-        .withColumn("month", F.explode(F.sequence(month_of("since"), "until", F.expr("INTERVAL 1 MONTH"))))
-        .withColumns({"since": F.greatest("since", "month"), "until": F.least("until", F.last_day("month"))})
         .groupBy(*scope, "month", "since", "until")
         .agg(
             F.count("*").alias("contracts"),
@@ -74,9 +72,7 @@ def avoidable_off_contract(lines: DataFrame, contracts: DataFrame) -> DataFrame:
         )
     )
     answers = (
-        uncovered.select(*scope, month_of("po_date").alias("month"), "po_date")
-        .distinct()
-        .join(pieces, [*scope, "month"])
+        days.join(pieces, [*scope, "month"])
         .where("po_date BETWEEN since AND until")
         .groupBy(*scope, "po_date")
         .agg(

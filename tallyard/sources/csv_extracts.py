@@ -156,6 +156,11 @@ def _read_by_lines(text: DataFrame, entity: Entity, delimiter: str, codec: Encod
     )
 
 
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    if not FileSystem(spark, path).holds_only_spark_output(path):
+        raise FileExistsError(f"{path} is not an earlier export, and is left as it is")
+
+
 def write_csv(
     rows: DataFrame,
     path: str,
@@ -164,11 +169,13 @@ def write_csv(
     quote_empty: bool = False,
     records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
-    """Replace `path` with a folder of UTF-8 files, each with a header and CRLF record ends.
+    """Write a folder of UTF-8 files, each with a header and CRLF record ends.
 
-    The empty string reads back as null unless `quote_empty` is set. Records go through the text
-    sink because the CSV sink would also turn the line feeds inside values into CRLF.
+    An earlier export at `path` is replaced; anything else there raises `FileExistsError`. The empty
+    string reads back as null unless `quote_empty` is set. Records go through the text sink because
+    the CSV sink would also turn the line feeds inside values into CRLF.
     """
+    _check_replaceable(rows.sparkSession, path)
     record = csv_format.format_record(entity, delimiter, quote_empty)
     header = delimiter.join(entity.columns) + RECORD_END
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID % records_per_file == 0
@@ -189,7 +196,9 @@ def write_csv(
 def write_extracts(
     spark: SparkSession, tables: Mapping[Entity, DataFrame], folder: str, quote_empty: bool = False
 ) -> None:
-    """Write each table as its entity's extract in `folder`, replacing an earlier one."""
+    """Write each table as its entity's extract in `folder`, replacing an earlier export."""
+    for entity in tables:
+        _check_replaceable(spark, extract_path(folder, entity))
     writes = {
         entity: partial(write_csv, rows, extract_path(folder, entity), entity, quote_empty=quote_empty)
         for entity, rows in tables.items()

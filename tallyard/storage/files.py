@@ -18,6 +18,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def holds_only_spark_output(self, path: str) -> bool:
+        """Whether `path` is absent, or a folder of nothing but part files and Spark's own markers."""
+        everything, parts = (self._hadoop.globStatus(self._path(f"{path}/{name}")) for name in ("[^_.]*", "part-*"))
+        return not self._hadoop.isFile(self._path(path)) and len(everything or []) == len(parts or [])
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files under a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()

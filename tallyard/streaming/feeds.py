@@ -55,7 +55,7 @@ def merge_suppliers(draft: Draft, raw_suppliers: DataFrame) -> None:
     winners = SUPPLIER_VERSIONS.post(draft, raw_suppliers).where("weight > 0").drop("weight")
     stored = draft.layer.read(SUPPLIERS.name)
     untouched = lookup(stored, winners.select(SUPPLIERS.key), SUPPLIERS.key, "anti", match_nulls=True)
-    draft.replace(SUPPLIERS.name, untouched.union(winners).hint("rebalance"))
+    draft.replace(SUPPLIERS.name, untouched.union(winners))
 
 
 def new_rejections(raw_receipts: DataFrame) -> DataFrame:

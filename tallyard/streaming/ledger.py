@@ -2,8 +2,8 @@
 
 A ledger is an append-only table of raw records with a `weight`: +1 when a record starts to count and
 -1 when another displaces it. A total is kept current by adding each batch's weighted entries. Keys
-can never be forgotten, so they are kept in Parquet rather than in a state store; a batch scans the
-ledger for its own keys and writes only what changed.
+can never be forgotten, so they are kept in Parquet rather than in a state store. A batch scans the
+ledger's key column, reads in full just the files that hold its keys, and writes only what changed.
 """
 
 from __future__ import annotations
@@ -24,6 +24,17 @@ from tallyard.storage.scratch import cached
 from tallyard.storage.warehouse import Draft, Layer, Table
 
 
+def _rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a Parquet table that have one of `keys`. Only the names of the files concerned are collected."""
+
+    def matching(rows: DataFrame) -> DataFrame:
+        return lookup(rows, keys, keys.columns, "semi", match_nulls=True)
+
+    file = F.col("_metadata.file_name")
+    files = matching(stored.select(*keys.columns, file)).select("file_name").distinct().collect()
+    return matching(stored.where(file.isin([name for (name,) in files])))
+
+
 @dataclass(frozen=True)
 class Ledger:
     """The counting records of `entity`, as far as a job that reads the columns `needed` can tell them apart."""
@@ -68,15 +79,12 @@ class Ledger:
         schema = ", ".join([*(f"{column} string" for column in self.columns), "weight int"])
         return layer.scan(layer.tables.get(self.name, Table(schema)))
 
-    def _holders(self, entries: DataFrame) -> DataFrame:
-        """The raw record that counts for each key. It beat all that counted before it."""
-        return deduplicate(entries.where("weight > 0").drop("weight"), self.entity)
-
     def _contest(self, challengers: DataFrame, entries: DataFrame) -> DataFrame:
         """The challengers that win, and with weight -1 the holders that they displace."""
         key = self.entity.key
-        contested = lookup(entries, challengers.select(key), key, "semi", match_nulls=True)
-        holders = self._holders(contested).withColumn("weight", F.lit(-1))
+        contested = _rows_with_keys(entries.where("weight > 0"), challengers.select(key))
+        # The record that counts for a key has beaten all that counted before it.
+        holders = deduplicate(contested, self.entity).withColumn("weight", F.lit(-1))
         # A holder wins a tie, so a resent record changes nothing.
         ranked = top_per_key(challengers.union(holders), [key], [*precedence(self.entity, self.columns), "weight"], 2)
         return ranked.where("(position = 1) = (weight = 1)").drop("position")

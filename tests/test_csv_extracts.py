@@ -101,6 +101,14 @@ def test_an_empty_table_replaces_an_export_with_a_header(spark, tmp_path):
     assert written_files(tmp_path / "out") == ["a,b\r\n"]
 
 
+@pytest.mark.parametrize("target", ["by hand.csv", "."])
+def test_an_export_does_not_replace_other_files(spark, tmp_path, target):
+    (tmp_path / "by hand.csv").write_text("a,b\n")
+    with pytest.raises(FileExistsError):
+        write_csv(local_table(spark, RECORDS, PAIRS.raw_schema), str(tmp_path / target), PAIRS)
+    assert (tmp_path / "by hand.csv").read_text() == "a,b\n"
+
+
 @pytest.mark.parametrize("alphabet", ['",\n \\#\x01\x85\ufeff\uffffя', '",\n\r\x00я'], ids=["usual", "CR and NUL"])
 def test_every_short_string_of_special_characters_survives_a_round_trip(spark, tmp_path, alphabet):
     strings = ["".join(letters) for length in range(5) for letters in product(alphabet, repeat=length)]

@@ -55,9 +55,9 @@ def _resume(args: Namespace) -> None:
 
 
 def _sql(args: Namespace) -> None:
-    """Query a warehouse's tables, such as dds_po_lines or dm_q1_supplier_delay, in Spark SQL."""
+    """Query a warehouse's tables, such as dds.po_lines or dm.dm_q1_supplier_delay, in Spark SQL."""
     spark = build_session()
-    Warehouse(spark, args.warehouse).create_views()
+    Warehouse(spark, args.warehouse).register()
     spark.sql(args.query).show(args.rows, truncate=False)
 
 

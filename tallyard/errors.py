@@ -33,10 +33,11 @@ class BrokenFileError(DataError):
     """A CSV file does not decode, ends inside quotes or has a record of the wrong width."""
 
 
-_TAGS = {
-    MalformedValueError.__name__: MalformedValueError,
-    BrokenFileError.__name__: BrokenFileError,
-    "MALFORMED_CSV_RECORD": BrokenFileError,
+# How each fault starts in a failure's report. A bare tag would also be found in a plan that the report quotes.
+_SIGNS = {
+    f"[USER_RAISED_EXCEPTION] [{MalformedValueError.__name__}]": MalformedValueError,
+    f"[USER_RAISED_EXCEPTION] [{BrokenFileError.__name__}]": BrokenFileError,
+    "[MALFORMED_CSV_RECORD]": BrokenFileError,
 }
 
 
@@ -47,7 +48,7 @@ def data_errors() -> Iterator[None]:
         yield
     except (PySparkException, Py4JJavaError) as failure:
         report = str(failure)
-        for tag, error in _TAGS.items():
-            if found := re.search(rf"\[{tag}\] (.*?)(?: SQLSTATE|$)", report, re.MULTILINE):
+        for sign, error in _SIGNS.items():
+            if found := re.search(rf"{re.escape(sign)} (.*?)(?: SQLSTATE|$)", report, re.MULTILINE):
                 raise error(found.group(1)) from failure
         raise

@@ -15,12 +15,28 @@ from tallyard.storage.scratch import materialize_measured
 # A supplier's record starts from this many imaginary deliveries of average quality.
 PRIOR_DELIVERIES = 10
 
+# A department's needs drift, so its own mix of categories is blended with this much of the company's.
+COMPANY_SHARE = 0.5
 
-def _shares(purchases: DataFrame, whole: str, part: str, name: str) -> DataFrame:
-    """The fraction, called `name`, of each `whole`'s lines that falls to each `part`."""
-    parts = purchases.dropna(subset=[whole, part]).groupBy(whole, part).agg(F.sum("lines").alias("lines"))
-    wholes = parts.groupBy(whole).agg(F.sum("lines").alias("all_lines"))
-    return lookup(parts, wholes, whole).select(whole, part, (F.col("lines") / F.col("all_lines")).alias(name))
+
+def _shares(purchases: DataFrame, whole: str, part: str) -> DataFrame:
+    """The `share` of each `whole`'s orders, `all_orders` in number, that falls to each `part`."""
+    parts = purchases.dropna(subset=[whole, part]).groupBy(whole, part).agg(F.sum("orders").alias("orders"))
+    wholes = parts.groupBy(whole).agg(F.sum("orders").alias("all_orders"))
+    return lookup(parts, wholes, whole).withColumn("share", F.col("orders") / F.col("all_orders")).drop("orders")
+
+
+def _reliable(purchases: DataFrame, suppliers: DataFrame, average: float, min_deliveries: int) -> DataFrame:
+    """The active suppliers whose share of flawless deliveries is at least `average`."""
+    delivered, flawless = F.col("delivered"), F.col("flawless")
+    reliability = (flawless + PRIOR_DELIVERIES * average) / (delivered + PRIOR_DELIVERIES)
+    return (
+        purchases.groupBy("supplier_id")
+        .agg(F.sum(delivered).alias("delivered"), F.sum(flawless).alias("flawless"))
+        .where((delivered >= min_deliveries) & (F.try_divide(flawless, delivered) >= average))
+        .join(suppliers.where(F.col("status") == SUPPLIER_ACTIVE), "supplier_id")
+        .select("supplier_id", "supplier_name", reliability.alias("reliability"))
+    )
 
 
 def alternative_suppliers(
@@ -28,41 +44,32 @@ def alternative_suppliers(
 ) -> DataFrame:
     """Each department's best `count` suppliers among the active, reliable ones that it has never used.
 
-    `affinity` is the chance of reaching the supplier by picking one of the department's lines and
-    then anybody's line for the same item. `reliability` is the smoothed share of the supplier's
-    deliveries that were on time and without rejects; it must be at least the average. `score` is
-    their product. `demand_covered` is the share of the department's lines whose item the supplier sells.
+    `affinity` is the supplier's share of the orders in the categories that the department buys,
+    weighted by its need for them. `reliability` is the smoothed share of the supplier's deliveries
+    that were on time and without rejects. `score` is their product. `demand_covered` is the share
+    of the department's orders in categories that the supplier sells.
     """
     purchases, overall = materialize_measured(
         with_outcomes(lines, receipts)
-        .groupBy("dept_id", "supplier_id", "item_id")
+        .groupBy("dept_id", "supplier_id", "category")
         .agg(
-            F.count("*").alias("lines"),
+            F.greatest(F.count_distinct("po_id"), F.lit(1)).alias("orders"),
             F.count_if("is_delivered").alias("delivered"),
             F.count_if(F.expr("is_delivered AND NOT is_late AND NOT has_rejects")).alias("flawless"),
         ),
+        orders=F.sum("orders"),
         average=or_zero(F.try_divide(F.sum("flawless"), F.sum("delivered"))),
     )
-    delivered, flawless = F.col("delivered"), F.col("flawless")
-    reliability = (flawless + PRIOR_DELIVERIES * overall["average"]) / (delivered + PRIOR_DELIVERIES)
-    reliable = (
-        purchases.groupBy("supplier_id")
-        .agg(F.sum(delivered).alias("delivered"), F.sum(flawless).alias("flawless"))
-        .where((delivered >= min_deliveries) & (F.try_divide(flawless, delivered) >= overall["average"]))
-        .join(suppliers.where(F.col("status") == SUPPLIER_ACTIVE), "supplier_id")
-        .select("supplier_id", "supplier_name", reliability.alias("reliability"))
-    )
-    supply = lookup(_shares(purchases, "item_id", "supplier_id", "supply"), reliable, "supplier_id", "inner")
-    # Each offer meets at most one row per department.
+    reliable = _reliable(purchases, suppliers, overall["average"], min_deliveries)
+    supply = lookup(_shares(purchases, "category", "supplier_id"), reliable, "supplier_id", "inner")
+    demand = _shares(purchases, "dept_id", "category").select("dept_id", "category", F.col("share").alias("demand"))
+    need = F.col("demand") * (1 - COMPANY_SHARE) + F.col("all_orders") / F.lit(overall["orders"]) * COMPANY_SHARE
     candidates = (
-        lookup(supply, _shares(purchases, "dept_id", "item_id", "demand"), "item_id", "inner")
+        # Each seller of a category meets at most one row per department.
+        lookup(supply, demand, "category", "inner")
         .groupBy("dept_id", "supplier_id", "supplier_name", "reliability")
-        .agg(
-            F.count("*").alias("shared_items"),
-            F.sum("demand").alias("demand_covered"),
-            F.sum(F.col("demand") * F.col("supply")).alias("affinity"),
-        )
-        .join(purchases.select("dept_id", "supplier_id").distinct(), ["dept_id", "supplier_id"], "anti")
+        .agg(F.sum("demand").alias("demand_covered"), F.sum(need * F.col("share")).alias("affinity"))
+        .join(purchases, ["dept_id", "supplier_id"], "anti")
         .withColumn("score", F.col("affinity") * F.col("reliability"))
     )
     # Single precision keeps the order of summation from deciding ties.

@@ -15,6 +15,9 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 

@@ -117,6 +117,18 @@ class Layer:
         ]
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
+    def register(self, database: str) -> None:
+        """Put a view `<database>.<table>` of each table, as published now, into the session's catalog."""
+        path = self._files.absolute(self.path)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": path})
+        for name, table in self.tables.items():
+            if table.folders:
+                folders = ",".join(folder.removeprefix(f"{name}/") for folder in table.folders)
+                rows = f"SELECT * FROM parquet.`{path}/{name}/{{{folders}}}`"
+            else:
+                rows = f"SELECT inline(CAST(array() AS array<{self.read(name).schema.simpleString()}>))"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows}")
+
 
 @dataclass
 class Draft:
@@ -174,8 +186,7 @@ class Warehouse:
         log = f"{root}/stg/{_LOG_FOLDER}"
         return FileSystem(spark, log).exists(log)
 
-    def create_views(self) -> None:
-        """Let this session's SQL reach the tables, as published now: `stg_po_lines`, `dds_po_lines`, `dm_q1_…`."""
-        for prefix, layer in self.layers.items():
-            for name in layer.tables:
-                layer.read(name).createOrReplaceTempView(f"{prefix}_{name.removeprefix(f'{prefix}_')}")
+    def register(self) -> None:
+        """Let SQL reach every table as published now, as in `SELECT * FROM dm.dm_q1_supplier_delay`."""
+        for name, layer in self.layers.items():
+            layer.register(name)

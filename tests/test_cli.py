@@ -16,7 +16,7 @@ def test_generate_refresh_resume_query_and_report(spark, tmp_path, capsys):
     assert main(["resume", warehouse]) == 0
     assert "dm_q3_no_contract_depts" in capsys.readouterr().out
 
-    counts = "SELECT (SELECT count(*) FROM dds_po_lines) || '/' || count(*) AS counts FROM dm_q3_contract_share"
+    counts = "SELECT (SELECT count(*) FROM dds.po_lines) || '/' || count(*) AS counts FROM dm.dm_q3_contract_share"
     assert main(["sql", warehouse, counts]) == 0
     assert "777/3" in capsys.readouterr().out
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyard.entities import DATE, INT, KEY, MONEY, TEXT
@@ -61,6 +62,11 @@ def test_malformed_values_are_recognised_and_fail(spark, settings, kind, ansi):
         values.select(parse("raw", kind)).collect()
 
 
+def test_another_failure_is_not_taken_for_a_malformed_value(spark):
+    with pytest.raises(AnalysisException), data_errors():
+        column_of(spark, ["1"]).select(parse("raw", INT)).select("no_such_column")
+
+
 def rounded(ratio):
     return Decimal(math.floor(abs(ratio) * 100 + Fraction(1, 2))).scaleb(-2) * (-1 if ratio < 0 else 1)
 

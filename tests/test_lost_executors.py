@@ -1,0 +1,52 @@
+"""Results and recorded row counts stay the same when finished stages have to be run again."""
+
+import threading
+from contextlib import contextmanager
+
+import pytest
+
+from tallyard.plans import jobs as plans
+from tallyard.reports import jobs as reports
+from tallyard.storage.warehouse import Layer
+from tallyard.synthetic import jobs as synthetic
+from tests.support import bag
+
+pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Make Spark forget the output of each shuffle once, as if the executors holding it had gone."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    first = spark.sparkContext._jsc.sc().newShuffleId()
+    lost, finished = set(), threading.Event()
+
+    def lose():
+        while not finished.is_set():
+            for shuffle in set(range(first, max(lost, default=first) + 8)) - lost:
+                if tracker.getNumAvailableOutputs(shuffle) > 0:
+                    tracker.unregisterAllMapAndMergeOutput(shuffle)
+                    lost.add(shuffle)
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+    assert lost
+
+
+@pytest.mark.parametrize("job", [reports.abc_classes, plans.daily_contract_share, synthetic.synthetic_orders])
+def test_results_survive(spark, odd_dir, job):
+    with losing_shuffle_output(spark):
+        troubled = bag(job(spark, odd_dir))
+    assert troubled == bag(job(spark, odd_dir))
+
+
+def test_stored_rows_are_neither_lost_nor_counted_twice(spark, odd_dir, tmp_path):
+    with losing_shuffle_output(spark):
+        stored = plans.clean_lines(spark, odd_dir, str(tmp_path))
+    recorded = Layer.at(spark, str(tmp_path), "dds").row_count("po_lines")
+    assert recorded == stored.count() == plans.clean_lines(spark, odd_dir).count()

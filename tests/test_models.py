@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.entities import LINES, RECEIPTS
-from tallyard.models import delivery_risk, demand, jobs
+from tallyard.entities import CONTRACTS, LINES, RECEIPTS, SUPPLIERS
+from tallyard.models import anomalies, delivery_risk, demand, jobs, recommendations
 from tallyard.plans.inputs import RawTables
 from tallyard.registry import jobs_of
 from tests.support import assert_same_table, frame, query_frame, rows, write_tables
@@ -172,13 +172,13 @@ def test_categories_ignore_case_and_fall_back_to_the_commonest(spark, tmp_path):
     assert dict(rows(found.drop("po_line_id"))) == asked
 
 
-def test_only_reliable_active_unused_sellers_of_needed_items_are_recommended(spark, tmp_path):
-    sellers = {"used": "bolt", "good": "bolt", "late": "bolt", "blocked": "bolt", "other trade": "paint"}
-    records = [{"dept_id": "D2", "supplier_id": name, "item_id": item} for name, item in sellers.items()] * 6
+def test_only_reliable_active_unused_sellers_of_needed_goods_are_recommended(spark, tmp_path):
+    sellers = {"used": "bolts", "good": "bolts", "late": "bolts", "blocked": "bolts", "other trade": "paint"}
+    records = [{"dept_id": "D2", "supplier_id": name, "category": sold} for name, sold in sellers.items()] * 6
     arrival = dict.fromkeys(sellers, "2025-01-09") | {"late": "2025-01-20"}
     lines = numbered_lines(
         record | {"promised_delivery_date": "2025-01-10"}
-        for record in [*records, {"dept_id": "D1", "supplier_id": "used", "item_id": "bolt"}]
+        for record in [*records, {"dept_id": "D1", "supplier_id": "used", "category": "bolts"}]
     )
     receipts = [
         {**line, "receipt_id": line["po_line_id"], "receipt_date": arrival[line["supplier_id"]]} for line in lines
@@ -189,6 +189,33 @@ def test_only_reliable_active_unused_sellers_of_needed_items_are_recommended(spa
     assert rows(found.select("dept_id", "position", "supplier_id", "demand_covered")) == [("D1", 1, "good", 1.0)]
 
 
+def test_recommendations_foresee_new_suppliers_better_than_popularity_does(spark, large_sample_dir):
+    tables, split = RawTables(spark, large_sample_dir), "2024-07-01"
+    earlier = tables.cleaned(LINES).where(F.col("po_date") < split)
+    found = frame(recommendations.alternative_suppliers(earlier, tables.cleaned(RECEIPTS), tables.cleaned(SUPPLIERS)))
+    dealings = query_frame(
+        large_sample_dir,
+        f"SELECT dept_id, supplier_id, count(*) FILTER (po_date < '{split}') AS earlier FROM typed_lines GROUP BY ALL",
+    ).dropna()
+    old, new = dealings[dealings.earlier > 0], dealings[dealings.earlier == 0]
+    assert found.merge(old).empty and found.groupby("dept_id").size().max() == 10
+
+    by_popularity = old.groupby("supplier_id").earlier.sum().sort_values(ascending=False).index
+    popular = pd.DataFrame(
+        {"dept_id": department, "supplier_id": supplier}
+        for department, used in old.groupby("dept_id").supplier_id
+        for supplier in by_popularity.difference(used, sort=False)[:10]
+    )
+    assert len(found.merge(new)) / len(found) > len(popular.merge(new)) / len(popular)
+
+
+def test_mistyped_prices_among_realistic_lines_stand_out(spark, sample_dir):
+    tables, is_mistyped = RawTables(spark, sample_dir), F.col("po_line_id").endswith("77")
+    lines = tables.cleaned(LINES).withColumn("unit_price", F.col("unit_price") * F.when(is_mistyped, 10).otherwise(1))
+    scores = frame(anomalies.anomaly_scores(lines, tables.cleaned(CONTRACTS)).withColumn("planted", is_mistyped))
+    assert area_under_roc(scores.anomaly_score, scores.planted.eq(True)) > 0.9
+
+
 def test_planted_oddities_get_the_highest_scores_and_the_right_reasons(spark, tmp_path):
     usual = {"item_id": "I", "supplier_id": "S", "dept_id": "D", "buyer": "B"}
     usual |= {"contract_id": "K", "po_date": "2025-01-01"}

@@ -51,6 +51,15 @@ def test_many_appends_end_up_in_few_folders(spark, tmp_path, monkeypatch):
     assert sorted(rows(layer.read("a"))) == [(n,) for n in range(6)]
 
 
+def test_registered_tables_can_be_queried_in_sql(spark, tmp_path):
+    layer = Layer(spark, tmp_path)
+    with layer.draft() as draft:
+        draft.replace_all({"grown": spark.range(2), "bare": spark.range(0)})
+        draft.append("grown", spark.range(3))
+    layer.register("registered")
+    assert [spark.sql(f"SELECT id FROM registered.{name}").count() for name in ("grown", "bare")] == [5, 0]
+
+
 def test_misuse_is_refused(spark, tmp_path):
     layer, stale = Layer(spark, tmp_path), Layer(spark, tmp_path)
     layer.store("a", spark.range(1))

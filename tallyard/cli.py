@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from tallyard.errors import data_errors
 from tallyard.plans.cleaning import CleaningRules
 from tallyard.plans.controls import refresh_totals
@@ -131,7 +133,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with data_errors():
             args.handler(args)
-    except (ValueError, LookupError, FileExistsError) as error:
+    except (ValueError, LookupError, FileExistsError, AnalysisException) as error:
         print(f"tallyard: {error}", file=sys.stderr)
         return 1
     return 0

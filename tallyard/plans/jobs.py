@@ -13,7 +13,9 @@ from tallyard.entities import CONTRACTS, DEPARTMENTS, ENTITIES, LINES, RECEIPTS,
 from tallyard.plans import controls, history, incremental, marts, staging
 from tallyard.plans.cleaning import RULES_WITH_DEFAULTS, STANDARD_RULES, CleaningRules, publish_cleaned
 from tallyard.plans.inputs import Inputs, open_inputs
-from tallyard.sources.csv_extracts import extract_path, read_csv, write_extracts
+from tallyard.sources.csv_format import extract_path
+from tallyard.sources.csv_reader import read_csv
+from tallyard.sources.csv_writer import write_extracts
 from tallyard.sources.tables import read_landed_files, read_line_updates
 from tallyard.storage.scratch import scratch_path
 from tallyard.storage.warehouse import Layer, Warehouse

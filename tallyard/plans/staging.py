@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyard.entities import ENTITIES, Entity
 from tallyard.errors import BrokenFileError
-from tallyard.sources.csv_extracts import extract_path, read_csv
+from tallyard.sources.csv_format import extract_path
+from tallyard.sources.csv_reader import read_csv
 from tallyard.sources.landed_files import inspect_files, is_sound, read_records
 from tallyard.sources.tables import LANDED_FILES_SCHEMA
 from tallyard.storage.concurrency import run_together

@@ -20,6 +20,11 @@ RECORD_END = "\r\n"
 _TEXT_THAT_NEVER_OCCURS = "\x01null:5d1c0b6e-7f43-4a8e-9c27-e0b94a3f61d8\x01"
 
 
+def extract_path(folder: str, entity: Entity) -> str:
+    """Where an entity's extract lies: one file, or a folder of files that each have a header."""
+    return f"{folder}/{entity.name}.csv"
+
+
 def _dialect(delimiter: str) -> dict[str, str]:
     if len(delimiter) != 1 or not delimiter.isascii() or delimiter.isalnum() or delimiter in '"\\\r\n':
         raise ValueError(f"{delimiter!r} cannot separate CSV fields")

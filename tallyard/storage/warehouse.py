@@ -122,12 +122,9 @@ class Layer:
         path = self._files.absolute(self.path)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": path})
         for name, table in self.tables.items():
-            if table.folders:
-                folders = ",".join(folder.removeprefix(f"{name}/") for folder in table.folders)
-                rows = f"SELECT * FROM parquet.`{path}/{name}/{{{folders}}}`"
-            else:
-                rows = f"SELECT inline(CAST(array() AS array<{self.read(name).schema.simpleString()}>))"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows}")
+            rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}/{folder}`" for folder in table.folders)
+            no_rows = f"SELECT inline(CAST(array() AS array<struct<{table.schema}>>))"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows or no_rows}")
 
 
 @dataclass

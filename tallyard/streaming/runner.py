@@ -28,7 +28,7 @@ def start(stream: DataFrame, layer: Layer, step: BatchStep, every: str | None =
             # A stream's own state moves on only as its rows are read.
             batch.write.format("noop").mode("append").save()
             return
-        # A stateful stream's session has adaptive execution off, which the step's joins need for hot keys.
+        # A stream's session can have adaptive execution off, which the step's joins need for hot keys.
         in_own_session = local_table(layer.spark, [], batch.schema.simpleString()).union(batch)
         with layer.draft({"batch_no": batch_no}) as draft:
             step(draft, in_own_session)

@@ -12,7 +12,9 @@ from tallyard.entities import CONTRACTS, DEPARTMENTS, LINES, RECEIPTS, SUPPLIERS
 from tallyard.functions.measures import is_not_cancelled
 from tallyard.operators.joins import lookup
 from tallyard.operators.running import BLOCK, SplitWindow
-from tallyard.sources.csv_extracts import extract_path, read_csv, write_extracts
+from tallyard.sources.csv_format import extract_path
+from tallyard.sources.csv_reader import read_csv
+from tallyard.sources.csv_writer import write_extracts
 from tallyard.storage.concurrency import run_together
 from tallyard.storage.scratch import materialize
 from tallyard.synthetic import deliveries, orders, parties

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from tallyard.entities import ENTITIES, LINES, TEXT, Entity
 from tallyard.errors import BrokenFileError, data_errors
 from tallyard.plans.jobs import export_extracts
-from tallyard.sources.csv_extracts import WHOLE_FILE_BYTES, read_csv, write_csv
+from tallyard.sources.csv_reader import WHOLE_FILE_BYTES, read_csv
+from tallyard.sources.csv_writer import write_csv
 from tallyard.storage.scratch import local_table
 from tests import plain_csv
 from tests.support import bag, query, rows

@@ -8,7 +8,7 @@ from tallyard.plans import jobs as plans
 from tallyard.plans.refresh import refresh
 from tallyard.quality import jobs as quality
 from tallyard.reports import jobs as reports
-from tallyard.sources.csv_extracts import write_extracts
+from tallyard.sources.csv_writer import write_extracts
 from tallyard.sources.tables import read_all_raw
 from tallyard.storage.warehouse import Warehouse
 from tests.support import assert_same_table, query, write_tables

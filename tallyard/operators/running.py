@@ -27,8 +27,9 @@ _STRICTLY_EARLIER = (Window.unboundedPreceding, -1)
 class SplitWindow:
     """The rows of each group `by`, in an `order` that has no ties.
 
-    It works on rows whose column `BLOCK` numbers consecutive ranges of that order. `cut` adds the
-    column; rows that are already numbered can derive it from their number instead.
+    It works on rows whose column `BLOCK` numbers consecutive ranges of that order. `cut` makes one
+    block per shuffle partition. Rows that are already numbered can derive it from their number
+    instead, as long as there are no more blocks than a job could have tasks.
     """
 
     order: Sequence[ColumnOrName]
@@ -64,7 +65,7 @@ class SplitWindow:
             .dropna(how="all", subset=list(carried_as.values()))
         )
         local = blocks.withColumns({name: aggregate(value).over(earlier_rows) for name, value in values.items()})
-        # Only a block's first group can have earlier blocks, so the broadcast holds at most one row per task.
+        # Only a block's first group can have earlier blocks, so the broadcast holds at most one row per block.
         return (
             lookup(local, F.broadcast(carried), block, match_nulls=True)
             .withColumns({name: combine(carried_as[name], name) for name in values})

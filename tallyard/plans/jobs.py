@@ -97,7 +97,7 @@ def build_all_marts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _replace_mart(mart: marts.Mart, rows: DataFrame, out_dir: str | None) -> DataFrame:
     layer = Layer.at(rows.sparkSession, out_dir, "dm")
-    layer.store(mart.name, rows)
+    layer.store(mart.name, mart.in_file_order(rows))
     return mart.read(layer)
 
 

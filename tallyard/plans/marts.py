@@ -35,8 +35,12 @@ class Mart:
     key: tuple[str, ...]
     worst_by: tuple[str, ...] = ()
 
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Sort each file, so that a mart which fits into one is in order for any reader."""
+        return rows.sortWithinPartitions(*_worst_first(self.worst_by, self.key))
+
     def read(self, layer: Layer) -> DataFrame:
-        """The stored mart in its order. Parquet folders keep no order, so it is applied on reading."""
+        """The stored mart in its order. A folder's files have no order, so it is applied on reading."""
         return layer.read(self.name).orderBy(*_worst_first(self.worst_by, self.key))
 
 
@@ -160,17 +164,16 @@ def build_marts(warehouse: Warehouse, notes: Mapping | None = None) -> None:
     # Both reject marts come from this one join of the two large tables.
     by_reason = materialize(_quantities_by_reason(lines, receipts))
     rejects = reject_figures(_quantity_measures().of_subtotals().total(by_reason, ["supplier_id"]))
+    contents = {
+        DELAY: with_name(supplier_delay(lines, receipts), suppliers),
+        REJECTS: with_name(rejects, suppliers),
+        REJECT_REASONS: with_name(by_reason.drop("qty_received_total"), suppliers),
+        CONTRACT_SHARE: contract_share(lines),
+        NO_CONTRACT_SUPPLIERS: with_name(no_contract_spend(lines, "supplier_id"), suppliers),
+        NO_CONTRACT_DEPARTMENTS: with_name(no_contract_spend(lines, "dept_id"), departments),
+    }
     with warehouse.dm.draft(notes) as draft:
-        draft.replace_all(
-            {
-                DELAY.name: with_name(supplier_delay(lines, receipts), suppliers),
-                REJECTS.name: with_name(rejects, suppliers),
-                REJECT_REASONS.name: with_name(by_reason.drop("qty_received_total"), suppliers),
-                CONTRACT_SHARE.name: contract_share(lines),
-                NO_CONTRACT_SUPPLIERS.name: with_name(no_contract_spend(lines, "supplier_id"), suppliers),
-                NO_CONTRACT_DEPARTMENTS.name: with_name(no_contract_spend(lines, "dept_id"), departments),
-            }
-        )
+        draft.replace_all({mart.name: mart.in_file_order(contents[mart]) for mart in MARTS})
 
 
 def supplier_positions(lines: CountedLines, receipts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tallyard.functions.columns import labels_where, record, rows_of
 from tallyard.functions.measures import money_total
 from tallyard.operators.joins import lookup
 from tallyard.plans.inputs import Inputs
+from tallyard.storage.scratch import materialize
 
 # For each entity, the entities it links to, in column order. A link has the name of its target's key.
 LINKS = {CONTRACTS: (SUPPLIERS,), LINES: (SUPPLIERS, CONTRACTS, DEPARTMENTS), RECEIPTS: (LINES,)}
@@ -65,6 +66,9 @@ def rule_violations(lines: DataFrame, receipts: DataFrame, contracts: DataFrame)
         "cancelled_line": F.col("po_status") == LINE_CANCELLED,
         "wrong_order": F.col("po_id") != F.col("line_po_id"),
     }
+    # Lines are judged and also looked up, which must not clean them twice.
+    judged = ("po_line_id", "contract_id", "supplier_id", "qty_ordered", "unit_price", "amount")
+    lines = materialize(lines.select(*judged, "po_id", "po_date", "po_status"))
     owners = contracts.select("contract_id", F.col("supplier_id").alias("contract_owner"))
     ordered = lines.select("po_line_id", F.col("po_id").alias("line_po_id"), "po_date", "po_status")
     return (

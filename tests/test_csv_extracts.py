@@ -121,7 +121,7 @@ def test_every_short_string_of_special_characters_survives_a_round_trip(spark, t
 values = st.none() | st.text('",;\r\n \\#\x00\x01\x85\u2028\ufeff\uffffя😀', max_size=6) | st.text(max_size=6)
 
 
-@hypothesis_settings(max_examples=4, deadline=None, database=None, phases=["generate"])
+@hypothesis_settings(max_examples=4, deadline=None, derandomize=True, phases=["generate"])
 @given(st.lists(st.tuples(values, values), min_size=200, max_size=300))
 def test_any_text_survives_a_round_trip(spark, tmp_path_factory, records):
     path = str(tmp_path_factory.mktemp("trip") / "pairs.csv")

@@ -74,7 +74,7 @@ def rounded(ratio):
 cents = st.one_of(st.integers(-300, 300), st.integers(-(10**13), 10**13))
 
 
-@hypothesis_settings(max_examples=8, deadline=None, database=None)
+@hypothesis_settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(cents, cents), min_size=100, max_size=200))
 @example([(20100, 20000), (-20100, 20000), (49_999_999_999, 10**15), (1, 20000), (-1, 20000), (5, 0)])
 def test_ratios_are_exact_and_rounded_once(spark, pairs):

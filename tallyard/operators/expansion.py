@@ -1,13 +1,33 @@
-"""Turning one row into many without building one huge array or leaving it all to one task."""
+"""Sharing out rows that are about to multiply or grow, so that the work is not left to one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The most rows that a single row is turned into at a time.
 RUN_LENGTH = 4096
 
+# A task that generates or formats rows is given between this few and this many.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 2_000_000
+
+
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share `row_count` rows: one per core, unless that makes them too small or too large."""
+    task_rows = min(max(row_count / spark.sparkContext.defaultParallelism, MIN_TASK_ROWS), MAX_TASK_ROWS)
+    return max(round(row_count / task_rows), 1)
+
+
+def on_all_cores(stored: DataFrame, key: str) -> DataFrame:
+    """Repartition a stored table if it lies in so few Parquet row groups that most cores would stand idle."""
+    spark = stored.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(stored.inputFiles()) >= cores:
+        return stored
+    busy, row_count = stored.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.sum("count")).first()
+    wanted = min(task_count(spark, row_count or 0), cores)
+    return stored.repartition(wanted, key) if wanted > 2 * busy else stored
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition rows that are about to multiply. Adaptive execution would merge them by their present size."""

@@ -15,7 +15,7 @@ from tallyard.plans.cleaning import RULES_WITH_DEFAULTS, STANDARD_RULES, Cleanin
 from tallyard.plans.inputs import Inputs, open_inputs
 from tallyard.sources.csv_format import extract_path
 from tallyard.sources.csv_reader import read_csv
-from tallyard.sources.csv_writer import write_extracts
+from tallyard.sources.csv_writer import export_tables
 from tallyard.sources.tables import read_landed_files, read_line_updates
 from tallyard.storage.scratch import scratch_path
 from tallyard.storage.warehouse import Layer, Warehouse
@@ -38,7 +38,7 @@ def scan_line_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def export_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five raw tables as CSV extracts, and return the order lines as they read back."""
     tables, folder = open_inputs(spark, data_dir), out_dir or scratch_path(spark, "export")
-    write_extracts(spark, {entity: tables.raw(entity) for entity in ENTITIES}, folder)
+    export_tables(spark, {entity: tables.raw(entity) for entity in ENTITIES}, folder)
     return read_csv(spark, extract_path(folder, LINES), LINES)
 
 

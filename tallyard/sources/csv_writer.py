@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.entities import Entity
+from tallyard.operators.expansion import on_all_cores
 from tallyard.sources.csv_format import RECORD_END, extract_path, format_record
 from tallyard.storage.concurrency import run_together
 from tallyard.storage.files import FileSystem
@@ -69,3 +70,11 @@ def write_extracts(
         for entity, rows in tables.items()
     }
     run_together(spark, writes)
+
+
+def export_tables(
+    spark: SparkSession, stored: Mapping[Entity, DataFrame], folder: str, quote_empty: bool = False
+) -> None:
+    """`write_extracts` for tables read straight from Parquet, which can be small and yet slow to format."""
+    spreading = {entity: partial(on_all_cores, rows, entity.key) for entity, rows in stored.items()}
+    write_extracts(spark, run_together(spark, spreading), folder, quote_empty)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACTS, DEPARTMENTS, LINES, RECEIPTS, SUPPLIERS, Entity
 from tallyard.functions.measures import is_not_cancelled
+from tallyard.operators.expansion import task_count
 from tallyard.operators.joins import lookup
 from tallyard.operators.running import BLOCK, SplitWindow
 from tallyard.sources.csv_format import extract_path
@@ -77,7 +78,9 @@ def generate(spark: SparkSession, sizes: Sizes, scenario: Scenario = DEFAULT_SCE
     choice = parties.supplier_choice(suppliers, "payment_terms", "is_unreliable", "late_order_rate")
     contracts = parties.contracts(spark, sizes.contracts, choice, scenario)
     headers = choice.assign(orders.order_layout(spark, sizes.lines, scenario), orders.supplier_ticket(scenario))
-    headers = orders.with_header(orders.with_terms(headers, contracts, scenario), scenario)
+    # Orders are shared out while they are still narrow; their lines are many times as large.
+    headers = orders.with_terms(headers, contracts, scenario).repartition(task_count(spark, sizes.lines), "po_id")
+    headers = orders.with_header(headers, scenario)
     lines = orders.with_promises(orders.order_lines(headers, scenario), sizes.departments, scenario)
     lines = materialize(lines.select(*LINES.columns, "line_no", "is_unreliable", "is_late"))
     tables = {

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName, as_column
 from tallyard.functions.draws import Draws
-
-# A task generates between this few and this many rows.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 2_000_000
+from tallyard.operators.expansion import task_count
 
 # A running count uses many small blocks, which spread evenly over tasks, but never more than `MAX_BLOCKS`.
 MIN_BLOCK_ROWS = 2_000
@@ -46,8 +44,7 @@ DEFAULT_SCENARIO = Scenario()
 
 def numbered(spark: SparkSession, count: int) -> DataFrame:
     """The numbers `n` from 1 to `count`."""
-    task_rows = min(max(count / spark.sparkContext.defaultParallelism, MIN_TASK_ROWS), MAX_TASK_ROWS)
-    return spark.range(1, count + 1, numPartitions=max(round(count / task_rows), 1)).toDF("n")
+    return spark.range(1, count + 1, numPartitions=task_count(spark, count)).toDF("n")
 
 
 def block_of(number: str, count: int) -> Column:

@@ -15,7 +15,7 @@ from tallyard.operators.medians import lower_medians
 from tallyard.operators.pairs import Side, join_in_tiles
 from tallyard.operators.running import BLOCK, SplitWindow
 from tallyard.operators.sampling import WeightedChoice, exact_sample
-from tallyard.storage.scratch import local_table
+from tallyard.storage.scratch import local_table, materialize
 from tests.support import assert_frequencies, bag, rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -99,6 +99,14 @@ def test_rows_are_repeated_exactly_at_the_edges_of_a_run(spark):
     assert bag(repeated) == {(n,): n for n in times}
 
 
+def test_only_a_table_that_would_idle_most_cores_is_repartitioned(spark):
+    cores = spark.sparkContext.defaultParallelism
+    in_one_file, in_many = (materialize(spark.range(100_000, numPartitions=files)) for files in (1, cores))
+    assert expansion.on_all_cores(in_many, "id") is in_many
+    rows_per_task = bag(expansion.on_all_cores(in_one_file, "id").select(F.spark_partition_id()))
+    assert rows_per_task.total() == 100_000 and len(rows_per_task) >= min(cores, 10) / 2
+
+
 def test_components_join_long_chains_and_hubs(spark):
     chain = random.Random(3).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(1000, 1100)), (7000, 7000), (8000, None)]

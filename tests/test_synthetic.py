@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tallyard.entities import CONTRACTS, DEPARTMENTS, LINES, RECEIPTS
+from tallyard.operators import expansion
 from tallyard.plans import marts
 from tallyard.plans.refresh import refresh
 from tallyard.registry import jobs_of
@@ -166,7 +167,7 @@ def test_sample_has_a_fifth_of_all_lines_and_one_of_each_order(spark, sample_dir
 def test_rows_do_not_depend_on_how_the_work_is_divided(spark, odd_dir, settings, monkeypatch, job):
     together = bag(job(spark, odd_dir).selectExpr("to_json(struct(*))"))
     settings({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(scenario, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(expansion, "MIN_TASK_ROWS", 1)
     monkeypatch.setattr(scenario, "MIN_BLOCK_ROWS", 7)
     assert together and bag(job(spark, odd_dir).selectExpr("to_json(struct(*))")) == together
 
@@ -174,7 +175,7 @@ def test_rows_do_not_depend_on_how_the_work_is_divided(spark, odd_dir, settings,
 def test_a_dataset_is_repeatable_and_follows_its_scenario(spark, monkeypatch):
     sizes, short = Sizes(20, 3, 50, 900, 1100), Scenario(seed=1, as_of=date(2030, 6, 30), months=1)
     tables = generate(spark, sizes, short)
-    monkeypatch.setattr(scenario, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(expansion, "MIN_TASK_ROWS", 1)
     monkeypatch.setattr(scenario, "MIN_BLOCK_ROWS", 7)
     assert all(bag(again) == bag(tables[entity]) for entity, again in generate(spark, sizes, short).items())
     lines, receipts = frame(tables[LINES]), frame(tables[RECEIPTS])

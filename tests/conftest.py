@@ -6,7 +6,7 @@ import pytest
 
 from tallyard.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import AS_ON_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,13 +15,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs spend their time on planning and warming up, not on rows.
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.sql.shuffle.partitions": "8",
+            # These three cut the fixed cost of thousands of tiny jobs.
             "spark.sql.ui.explainMode": "simple",
             "spark.shuffle.sort.bypassMergeThreshold": "1",
-            "spark.sql.shuffle.partitions": "8",
             "spark.buffer.pageSize": "2m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -66,5 +64,4 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Makes small tables behave like large ones: nothing is broadcast and no partitions are merged."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(AS_ON_A_CLUSTER)

@@ -1,10 +1,12 @@
 """Every job that SQL can state agrees with DuckDB, and every job copes with empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyard.crosscheck import STATEMENTS, sql_for
 from tallyard.registry import all_jobs
-from tests.support import assert_same_table, query, write_tables
+from tests.support import AS_ON_A_CLUSTER, assert_same_table, query, write_tables
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in STATEMENTS]
@@ -13,28 +15,36 @@ STATED = [name for name in JOBS if name in STATEMENTS]
 ROWS_WITHOUT_DATA = {"clean_all_with_defaults": 5, "build_all_marts": 6, "column_profile": 54, "synthetic_extracts": 5}
 
 
-def assert_agrees(spark, name, folder):
-    expected = query(folder, sql_for(JOBS[name]))
-    assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, folder).drop("load_dttm"), expected)
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir, tmp_path_factory):
+    return {"realistic": sample_dir, "odd": odd_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"), {})}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_agrees_on_realistic_tables(spark, sample_dir, name):
-    assert_agrees(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result for each selected test. Small jobs leave most cores idle, so a few run at a time."""
+    large_scale = spark.newSession()
+    for option, value in AS_ON_A_CLUSTER.items():
+        large_scale.conf.set(option, value)
 
+    def run(name, tables):
+        return JOBS[name](large_scale if tables == "odd" else spark, folders[tables]).drop("load_dttm").toArrow()
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", STATED)
-def test_job_agrees_on_odd_tables(spark, odd_dir, name):
-    assert_agrees(spark, name, odd_dir)
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {}, files=1)
+@pytest.mark.parametrize("tables", ["realistic", "odd"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_agrees_with_duckdb(results, folders, name, tables):
+    expected = query(folders[tables], sql_for(JOBS[name]))
+    assert expected.num_rows > 0
+    assert_same_table(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_job_runs_without_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)

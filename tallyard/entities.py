@@ -60,6 +60,7 @@ class Entity:
 
     @property
     def raw_schema(self) -> str:
+        """The all-text schema of the entity's staging table."""
         return ", ".join(f"{column} string" for column in self.kinds)
 
     def columns_through(self, last: str | None) -> list[str]:

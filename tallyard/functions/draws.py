@@ -33,6 +33,7 @@ class Draws:
         return (F.shiftrightunsigned(self.ticket(label), 12) + 0.5) * 2.0**-52
 
     def uniform(self, label: str, low: float | Column, high: float | Column) -> Column:
+        """A uniform double between `low` and `high`."""
         return self.fraction(label) * (high - low) + low
 
     def below(self, label: str, bound: int | Column) -> Column:
@@ -44,9 +45,11 @@ class Draws:
         return (self.below(label, high - low + 1) + low).cast("int")
 
     def chance(self, label: str, probability: float | Column) -> Column:
+        """True with the given probability."""
         return self.fraction(label) < probability
 
     def one_of(self, label: str, values: Sequence[str | int | Column]) -> Column:
+        """One of `values`, all equally likely."""
         return F.get(F.lit(list(values)), self.below(label, len(values)).cast("int"))
 
     def mixture(self, label: str, values: Sequence[str | int | Column], weights: Sequence[int]) -> Column:

@@ -102,10 +102,10 @@ def items_bought_together(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     pairs = _count_pairs(entries.where("order_size > 1"))
     for side in "ab":
         pairs = lookup(pairs, items.toDF(f"item_{side}", f"orders_{side}", f"largest_{side}"), f"item_{side}")
-    expected = F.col("orders_a").cast("double") * F.col("orders_b") / max(totals["orders"], 1)
+    lift = F.col("orders_both") * float(totals["orders"]) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (
         pairs.withColumn("orders_both", F.col("count") + F.size(F.array_intersect("largest_a", "largest_b")))
         .where(F.col("orders_both") >= min_orders)
         .select("item_a", "item_b", "orders_both", "orders_a", "orders_b")
-        .withColumn("lift", F.col("orders_both") / expected)
+        .withColumn("lift", lift)
     )

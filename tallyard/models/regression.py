@@ -35,8 +35,8 @@ MIN_TRAINING_ROWS = 50
 PENALTY = 1.0
 
 
-def _with_track_record(examples: DataFrame, key: str, average: float) -> DataFrame:
-    """Add the key's smoothed mean outcome, overall in `<key>_usual` and weighted by age in `<key>_recent`."""
+def _track_records(examples: DataFrame, key: str, average: float) -> DataFrame:
+    """Per key and fold, the other folds' smoothed mean outcome: `<key>_usual`, and by age `<key>_recent`."""
     freshness = F.when(F.isnotnull("outcome"), F.pow(0.5, F.col("age_days") / HALF_LIFE_DAYS))
     sums = {
         "rows": F.count("outcome"),
@@ -47,13 +47,12 @@ def _with_track_record(examples: DataFrame, key: str, average: float) -> DataFra
     prior = PRIOR_ROWS[key]
     usual = (F.col("total") + prior * average) / (F.col("rows") + prior)
     recent = (F.col("recent_total") + usual * prior) / (F.col("recent_rows") + prior)
-    records = (
+    return (
         examples.groupBy(key, "fold")
         .agg(*(or_zero(value).alias(name) for name, value in sums.items()))
         .withColumns({name: F.sum(name).over(Window.partitionBy(key)) - F.col(name) for name in sums})
         .select(key, "fold", usual.alias(f"{key}_usual"), recent.alias(f"{key}_recent"))
     )
-    return lookup(examples, records, [key, "fold"], match_nulls=True)
 
 
 def predict_outcome(
@@ -61,11 +60,11 @@ def predict_outcome(
 ) -> DataFrame:
     """Learn from the rows that have an `outcome`, and give the `kept` columns of the others a `prediction`.
 
-    `rows` also need `supplier_id`, `category`, `po_id`, `po_line_id` and the `age_days` of the outcome.
+    `kept` must identify a row. `rows` also need `supplier_id`, `category` and the `age_days` of the outcome.
     """
     is_known = F.isnotnull("outcome")
-    # An order's lines share their fate, so they share a fold. Rows to predict get a fold of their own.
-    fold = F.when(is_known, F.pmod(F.hash(F.coalesce("po_id", "po_line_id")), FOLDS)).otherwise(FOLDS)
+    # Rows to predict get a fold of their own, so that their track records draw on every outcome.
+    fold = F.when(is_known, F.pmod(F.xxhash64(*kept), FOLDS)).otherwise(FOLDS)
     examples, known = materialize_measured(
         rows.withColumns({**traits, "fold": fold, "outcome": F.col("outcome").cast("double")}).select(
             *dict.fromkeys([*kept, *PRIOR_ROWS]), *traits, "fold", "outcome", "age_days"
@@ -80,8 +79,9 @@ def predict_outcome(
     def link(mean: str) -> Column:
         return F.log(F.col(mean) / (1 - F.col(mean))) if family == "binomial" else F.col(mean)
 
-    for key in PRIOR_ROWS:
-        examples = _with_track_record(examples, key, known["average"])
+    track_records = {key: _track_records(examples, key, known["average"]) for key in PRIOR_ROWS}
+    for key, table in track_records.items():
+        examples = lookup(examples, table, [key, "fold"], match_nulls=True)
     records = {
         "supplier_level": link("supplier_id_usual"),
         "supplier_drift": link("supplier_id_recent") - link("supplier_id_usual"),

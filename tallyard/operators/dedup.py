@@ -22,10 +22,12 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of each key in the given order."""
     return top_per_key(rows, keys, order, 1).drop("position")
 
 
 def least_first(columns: Sequence[str]) -> list[Column]:
+    """The order that compares rows column by column, nulls last."""
     return [F.asc_nulls_last(column) for column in columns]
 
 

@@ -23,6 +23,7 @@ class Side(NamedTuple):
 
     @property
     def slices(self) -> Column:
+        """Into how many slices this side of a row's group is cut."""
         return F.ceil(F.col(self.group_size) / TILE_ROWS)
 
 

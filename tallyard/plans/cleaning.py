@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 # The values of an order line's `contract_flag`.
 IN_CONTRACT, EXPIRED, NO_CONTRACT = "in_contract", "expired", "no_contract"
 
+# The note in which a cleaned layer says whether an order line can occur more than once.
+LINES_MULTIPLIED = "lines_multiplied"
+
 # Gives an entity's raw rows.
 StagedTables = Callable[[Entity], DataFrame]
 
@@ -129,6 +132,8 @@ def publish_cleaned(
     def write(entity: Entity) -> Table:
         return layer.write(entity.name, detail_table(entity, staged, rules, load_time))
 
+    if LINES in entities:
+        notes = {**(notes or {}), LINES_MULTIPLIED: rules.multiply_lines}
     layer.commit(run_together(layer.spark, {entity.name: partial(write, entity) for entity in entities}), notes)
 
 

@@ -22,6 +22,7 @@ class Measures:
         return Measures({**self.sums, **other.sums}, {**self.maxima, **other.maxima})
 
     def total(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The measures of `rows` per `keys`."""
         return rows.groupBy(*keys).agg(
             *(F.sum(value).alias(name) for name, value in self.sums.items()),
             *(F.max(value).alias(name) for name, value in self.maxima.items()),

@@ -76,6 +76,7 @@ class LineStore:
 
     @property
     def merged_days(self) -> list[date]:
+        """The days whose extracts have been applied, oldest first."""
         return [date.fromisoformat(day) for day in self.layer.notes["merged_days"]]
 
     def initialize(self, lines: DataFrame) -> None:

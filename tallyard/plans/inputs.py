@@ -59,8 +59,10 @@ class StoredLayers(Inputs):
 
     def cleaned(self, entity: Entity, through: str | None = None) -> DataFrame:
         rows = self.warehouse.dds.read(entity.name).select(*entity.columns_through(through))
-        # The copies of a multiplied line differ only in their flag, so any one of them will do.
-        return rows.dropDuplicates([entity.key]) if entity is LINES else rows
+        if entity is LINES and self.warehouse.dds.notes[cleaning.LINES_MULTIPLIED]:
+            # The copies of a multiplied line differ only in their flag, so any one of them will do.
+            return rows.dropDuplicates([entity.key])
+        return rows
 
     def counted_lines(self, through: str | None = None) -> CountedLines:
         lines = self.warehouse.dds.read(LINES.name)

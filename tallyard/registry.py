@@ -25,4 +25,5 @@ def jobs_of(package: str) -> dict[str, Job]:
 
 
 def all_jobs() -> dict[str, Job]:
+    """The jobs of every package."""
     return {name: job for package in PACKAGES for name, job in jobs_of(package).items()}

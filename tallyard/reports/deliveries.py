@@ -106,6 +106,8 @@ def daily_backlog(lines: DataFrame, receipts: DataFrame, first_day: date, last_d
     A line adds a few dated steps to its department instead of a row for each day that it is open.
     The running sum of the steps then holds until the next one.
     """
+    if first_day > last_day:
+        raise ValueError(f"the period from {first_day} to {last_day} ends before it starts")
     ordered = lines.where(F.isnotnull("po_date") & (F.col("qty_ordered") > 0) & is_not_cancelled()).select(
         "po_line_id",
         "dept_id",

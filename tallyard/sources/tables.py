@@ -32,6 +32,7 @@ def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 
 def read_all_raw(spark: SparkSession, data_dir: str) -> dict[Entity, DataFrame]:
+    """The raw rows of all five entities."""
     return {entity: read_raw(spark, data_dir, entity) for entity in ENTITIES}
 
 

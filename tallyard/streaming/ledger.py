@@ -8,6 +8,7 @@ ledger's key column, reads in full just the files that hold its keys, and writes
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -23,6 +24,8 @@ from tallyard.plans.cleaning import typed
 from tallyard.storage.scratch import cached
 from tallyard.storage.warehouse import Draft, Layer, Table
 
+log = logging.getLogger(__name__)
+
 
 def _rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a Parquet table that have one of `keys`. Only the names of the files concerned are collected."""
@@ -48,6 +51,7 @@ class Ledger:
 
     @property
     def columns(self) -> list[str]:
+        """The raw columns that are stored: the needed ones, and all that take precedence over them."""
         return self.entity.columns_through(max(self.needed, key=self.entity.columns.index))
 
     def entries(self, layer: Layer) -> DataFrame:
@@ -93,5 +97,8 @@ class Ledger:
         seen = Observation()
         malformed = sum_if(has_malformed_value(self.entity, self.needed), "weight").alias("malformed")
         written = draft.append(self.name, entries.observe(seen, malformed))
-        draft.notes[self._malformed_note] = draft.layer.notes.get(self._malformed_note, 0) + seen.get["malformed"]
+        count = draft.layer.notes.get(self._malformed_note, 0) + seen.get["malformed"]
+        if count:
+            log.warning("%d counting record(s) of %s have a malformed value, read as null", count, self.entity.name)
+        draft.notes[self._malformed_note] = count
         return typed(written, self.entity, strict=False)

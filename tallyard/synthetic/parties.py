@@ -56,6 +56,7 @@ def by_reliability(unreliable: Column | float, reliable: Column | float) -> Colu
 
 
 def typical_late_rate() -> Column:
+    """The mean share of late orders for a row's kind of supplier."""
     return by_reliability(fmean(UNRELIABLE_LATE_RATE), fmean(RELIABLE_LATE_RATE))
 
 
@@ -71,6 +72,7 @@ def mark_unreliable(rows: DataFrame, scenario: Scenario) -> DataFrame:
 
 
 def with_order_weight(suppliers: DataFrame, scenario: Scenario) -> DataFrame:
+    """Add the heavy-tailed `order_weight` by which a supplier attracts contracts and orders."""
     weight = scenario.draws("supplier", "supplier_id").pareto("weight", ORDER_WEIGHT_SHAPE)
     return suppliers.withColumn("order_weight", weight)
 

@@ -10,7 +10,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_generate_refresh_resume_query_and_report(spark, tmp_path, capsys):
-    extracts, warehouse, report = (str(tmp_path / name) for name in ("extracts", "warehouse", "report"))
+    extracts, warehouse, report = (str(tmp_path / name) for name in ("my extracts", "my warehouse", "report"))
     assert main(["generate", extracts, "--suppliers=9", "--contracts=20", "--lines=777", "--receipts=900"]) == 0
     assert main(["refresh", extracts, warehouse, "--stop-after=stg", "--count-lines-once"]) == 0
     assert main(["resume", warehouse]) == 0
@@ -36,3 +36,10 @@ def test_faults_of_the_data_or_the_arguments_are_explained(tmp_path, capsys):
     assert "suppliers.csv ends inside quotes" in capsys.readouterr().err
     assert main(["run", "abc_classes", extracts, "--as-of=2025-01-01"]) == 1
     assert "does not take as_of" in capsys.readouterr().err
+
+
+def test_a_missing_table_and_a_reversed_period_are_explained(odd_dir, tmp_path, capsys):
+    assert main(["run", "abc_classes", str(tmp_path)]) == 1
+    assert "po_lines.parquet" in capsys.readouterr().err
+    assert main(["run", "daily_backlog", odd_dir, "--as-of=2023-01-01"]) == 1
+    assert "ends before it starts" in capsys.readouterr().err

@@ -4,11 +4,12 @@ import shutil
 
 import pytest
 
-from tallyard.entities import ENTITIES
+from tallyard.entities import ENTITIES, LINES
 from tallyard.errors import BrokenFileError, MalformedValueError
 from tallyard.plans import marts
 from tallyard.plans.cleaning import RULES_WITH_DEFAULTS, attempt_cleaning, build_cleaned_layer
 from tallyard.plans.controls import refresh_totals
+from tallyard.plans.inputs import open_inputs
 from tallyard.plans.refresh import refresh, resume
 from tallyard.storage.warehouse import Warehouse
 from tests.support import bag, rows
@@ -121,3 +122,4 @@ def test_the_second_form_counts_lines_once_and_fills_defaults(warehouse):
     assert rows(lines.where("po_line_id = '5'").select("contract_flag")) == [("in_contract",)]
     assert rows(contracts.where("contract_id = 'K2'").select("agreed_lead_time_days")) == [(0,)]
     assert rows(receipts.where("receipt_id = 'R4'").select("qty_rejected", "is_rejected")) == [(None, False)]
+    assert open_inputs(warehouse.spark, warehouse.root).cleaned(LINES).sameSemantics(lines.select(*LINES.columns))

@@ -56,7 +56,7 @@ def test_shuffled_batches_with_crashes_end_in_the_batch_result(spark, odd_dir, t
 
 
 def test_a_receipt_waits_for_its_line_and_a_correction_takes_its_delay_back(spark, tmp_path):
-    folder, out = write_tables(tmp_path / "in", {}), str(tmp_path / "out")
+    folder, out = write_tables(tmp_path / "coming in", {}), str(tmp_path / "going out")
 
     def after(table, **record):
         add_file(folder, table, [record])
@@ -68,10 +68,11 @@ def test_a_receipt_waits_for_its_line_and_a_correction_takes_its_delay_back(spar
     assert after("receipts_qc", receipt_id="R", po_line_id="L1", receipt_date="2025-01-03") == []
 
 
-def test_a_malformed_record_fails_the_job_only_while_it_counts(spark, tmp_path):
+def test_a_malformed_record_fails_the_job_only_while_it_counts(spark, tmp_path, caplog):
     folder = write_tables(tmp_path / "in", {"suppliers": [{"supplier_id": "S", "updated_at": "2025-02-30"}]})
     with pytest.raises(MalformedValueError):
         jobs.live_suppliers(spark, folder, str(tmp_path / "out"))
+    assert "1 counting record(s) of suppliers" in caplog.text
     add_file(folder, "suppliers", [{"supplier_id": "S", "supplier_name": " New ", "updated_at": "2025-03-01"}])
     assert rows(jobs.live_suppliers(spark, folder, str(tmp_path / "out")).select("supplier_name")) == [("New",)]
 

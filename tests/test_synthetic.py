@@ -218,5 +218,16 @@ def test_impossible_receipt_counts_are_refused_before_writing(spark, tmp_path, r
     assert not list(tmp_path.iterdir())
 
 
+def test_the_smallest_dataset_needs_no_contract(spark):
+    sizes = Sizes(suppliers=1, departments=1, contracts=0, lines=1, receipts=2)
+    assert [table.count() for table in generate(spark, sizes).values()] == [1, 0, 1, 1, 2]
+
+
+@pytest.mark.parametrize("sizes", [{"lines": -1}, {"suppliers": 0}, {"departments": 0}])
+def test_impossible_sizes_are_refused(sizes):
+    with pytest.raises(ValueError):
+        Sizes(**sizes)
+
+
 def test_ids_outgrow_their_width(spark):
     assert rows(spark.range(99, 101).select(serial_id("X", "id", 2))) == [("X-99",), ("X-100",)]

@@ -14,6 +14,9 @@ LINE_UPDATES_SCHEMA = f"{LINES.raw_schema}, extract_date date"
 # A stream works off a backlog in batches of this size per core.
 STREAM_BYTES_PER_CORE = 128 << 20
 
+# Left to itself, a stream would ignore a file whose timestamp is a week older than the newest one's.
+_ANY_FILE_AGE = "36500d"
+
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
@@ -21,9 +24,9 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
     # A stream refuses the plain path of a single file, but takes a glob for a file or a folder.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

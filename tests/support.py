@@ -29,12 +29,12 @@ SCHEMAS[LANDED_FILES] = pa.schema(
 
 
 def add_file(folder, name, records):
-    """Add one Parquet file of dict records to a raw table. Columns that a record lacks are null."""
+    """Add one Parquet file of dict records to a raw table and return its path. Columns that a record lacks are null."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     # A running stream must not see the file before it is whole.
     pq.write_table(pa.Table.from_pylist(records, SCHEMAS[name]), table / "_arriving")
-    (table / "_arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
+    return (table / "_arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder, tables, files=3):

@@ -1,5 +1,6 @@
 """Neither the order of arrival, nor batch boundaries, nor a crash changes what a stream stores."""
 
+import os
 import random
 from functools import partial
 
@@ -68,6 +69,15 @@ def test_a_receipt_waits_for_its_line_and_a_correction_takes_its_delay_back(spar
     assert after("receipts_qc", receipt_id="R", po_line_id="L1", receipt_date="2025-01-03") == []
 
 
+def test_a_file_with_an_old_timestamp_is_still_taken_in(spark, tmp_path):
+    folder, out = write_tables(tmp_path / "in", {"suppliers": [{"supplier_id": "new"}]}), str(tmp_path / "out")
+    jobs.live_suppliers(spark, folder, out)
+    restored = add_file(folder, "suppliers", [{"supplier_id": "from the archive"}])
+    a_year_ago = restored.stat().st_mtime - 365 * 24 * 3600
+    os.utime(restored, (a_year_ago, a_year_ago))
+    assert jobs.live_suppliers(spark, folder, out).count() == 2
+
+
 def test_a_malformed_record_fails_the_job_only_while_it_counts(spark, tmp_path, caplog):
     folder = write_tables(tmp_path / "in", {"suppliers": [{"supplier_id": "S", "updated_at": "2025-02-30"}]})
     with pytest.raises(MalformedValueError):

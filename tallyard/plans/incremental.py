@@ -7,6 +7,7 @@ large as its extract, not as the history. The amendments are folded in once they
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -22,12 +23,17 @@ from tallyard.plans.cleaning import flag_lines, typed
 from tallyard.sources.tables import LINE_UPDATES_SCHEMA
 from tallyard.storage.warehouse import Draft, Layer, Table
 
+log = logging.getLogger(__name__)
+
 BASE, AMENDMENTS, QUARANTINE = "po_lines", "po_line_amendments", "po_line_quarantine"
 OPENING_SHARE, DAILY_SHARE = "opening_contract_share", "daily_contract_share"
 
 # A merge folds the amendments into the stored lines once there are this many per stored line.
 COMPACT_AT = 0.25
 
+# The note that holds the number of rows in each merged extract, by its day.
+_MERGED = "merged_extracts"
+
 
 def _is_usable() -> Column:
     return F.isnotnull("po_line_id") & ~has_malformed_value(LINES)
@@ -77,13 +83,13 @@ class LineStore:
     @property
     def merged_days(self) -> list[date]:
         """The days whose extracts have been applied, oldest first."""
-        return [date.fromisoformat(day) for day in self.layer.notes["merged_days"]]
+        return sorted(map(date.fromisoformat, self.layer.notes[_MERGED]))
 
     def initialize(self, lines: DataFrame) -> None:
         """Store the cleaned lines to start from, unless the layer already has them."""
         if BASE in self.layer.tables:
             return
-        with self.layer.draft({"merged_days": []}) as draft:
+        with self.layer.draft({_MERGED: {}}) as draft:
             base = draft.replace(BASE, lines.select(*self.columns, F.lit(None).cast("date").alias("extract_date")))
             draft.tables |= {AMENDMENTS: Table(draft.tables[BASE].schema), QUARANTINE: Table(LINE_UPDATES_SCHEMA)}
             self._on_initialize(draft, base)
@@ -99,14 +105,15 @@ class LineStore:
     def merge(self, updates: DataFrame) -> None:
         """Apply, in one step, those extracts in `updates` whose day has not been merged before.
 
-        An extract must come whole. Its rows without a key or with a malformed value are quarantined.
+        An extract must come whole; one that has since changed in size is reported, not merged again.
+        Rows without a key or with a malformed value are quarantined.
         """
-        merged = self.merged_days
-        days = sorted({day for (day,) in updates.select("extract_date").distinct().collect()} - set(merged))
-        if not days:
+        sizes = self._unmerged_sizes(updates)
+        if not sizes:
             return
+        days = sorted(map(date.fromisoformat, sizes))
         fresh = updates.where(F.col("extract_date").isin(days))
-        with self.layer.draft({"merged_days": [day.isoformat() for day in sorted(merged + days)]}) as draft:
+        with self.layer.draft({_MERGED: self.layer.notes[_MERGED] | sizes}) as draft:
             written = draft.append_all(
                 {
                     AMENDMENTS: amendments(fresh).select(*self.columns, "extract_date"),
@@ -122,6 +129,15 @@ class LineStore:
         base = self.layer.write(BASE, self.current())
         self.layer.commit({BASE: base, AMENDMENTS: Table(base.schema)})
 
+    def _unmerged_sizes(self, updates: DataFrame) -> dict[str, int]:
+        """The number of rows in each extract that is new to the store, by its day."""
+        merged = self.layer.notes[_MERGED]
+        sizes = {day.isoformat(): size for day, size in updates.groupBy("extract_date").count().collect()}
+        for day in sorted(sizes.keys() & merged.keys()):
+            if sizes[day] != merged[day]:
+                log.warning("The extract of %s was merged with %d rows and now has %d", day, merged[day], sizes[day])
+        return {day: size for day, size in sizes.items() if day not in merged}
+
     def _on_initialize(self, draft: Draft, lines: DataFrame) -> None:
         """Lets a subclass publish further tables together with the first lines."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.errors import data_errors
+from tallyard.storage.files import FileSystem
 from tallyard.storage.scratch import local_table
 from tallyard.storage.warehouse import Draft, Layer
 
@@ -22,6 +23,9 @@ def start(stream: DataFrame, layer: Layer, step: BatchStep, every: str | None =
     Spark repeats the last batch if it stopped before recording it. A batch's number is committed
     with its tables, so a repeat is recognised and changes nothing.
     """
+    checkpoint = f"{layer.path}/_checkpoint"
+    if "batch_no" in layer.notes and not FileSystem(layer.spark, checkpoint).exists(checkpoint):
+        raise LookupError(f"{checkpoint} is gone, and without it new batches would be taken for repeats")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= layer.notes.get("batch_no", -1):
@@ -34,8 +38,7 @@ def start(stream: DataFrame, layer: Layer, step: BatchStep, every: str | None =
             step(draft, in_own_session)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{layer.path}/_checkpoint").start()
+    return stream.writeStream.foreachBatch(apply).trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
 def run(stream: DataFrame, layer: Layer, step: BatchStep, every: str | None = None) -> None:

@@ -49,6 +49,16 @@ def test_a_merge_does_not_rewrite_the_stored_lines(spark, odd_dir, extract, tmp_
     assert (store.layer.tables[incremental.BASE], store.merged_days) == (base, [date(2026, 1, 1)])
 
 
+def test_an_extract_that_has_grown_since_its_merge_is_reported(spark, odd_dir, extract, tmp_path, caplog):
+    store = LineStore(Layer(spark, tmp_path))
+    store.initialize(RawTables(spark, odd_dir).cleaned(LINES))
+    store.merge(extract(1))
+    version = store.layer.version
+    store.merge(extract(1).union(extract(1)))
+    assert store.layer.version == version
+    assert "extract of 2026-01-01 was merged with" in caplog.text
+
+
 def test_contract_share_moves_day_by_day_like_a_rebuild(spark, odd_dir, extract, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "COMPACT_AT", 0.07)
     tables = RawTables(spark, odd_dir)

@@ -78,6 +78,12 @@ def test_a_file_with_an_old_timestamp_is_still_taken_in(spark, tmp_path):
     assert jobs.live_suppliers(spark, folder, out).count() == 2
 
 
+def test_a_stream_does_not_start_again_without_its_checkpoint(spark, odd_dir, tmp_path):
+    Layer.at(spark, str(tmp_path), "live_suppliers").commit({}, {"batch_no": 3})
+    with pytest.raises(LookupError, match="_checkpoint is gone"):
+        jobs.live_suppliers(spark, odd_dir, str(tmp_path))
+
+
 def test_a_malformed_record_fails_the_job_only_while_it_counts(spark, tmp_path, caplog):
     folder = write_tables(tmp_path / "in", {"suppliers": [{"supplier_id": "S", "updated_at": "2025-02-30"}]})
     with pytest.raises(MalformedValueError):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import lookup
-from tallyard.storage.scratch import materialize
+from tallyard.storage.scratch import materialize, release
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -41,10 +41,11 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("other")
     )
+    edges = materialize(edges.distinct())
     while True:
-        edges = materialize(edges.distinct())
         nodes = _neighbourhoods(_both_ways(edges))
         # Every component is a star once only its least node has more than one edge.
         if not nodes.where("component < node AND degree > 1").count():
             return nodes.select("node", "component")
-        edges = _small_star(_large_star(edges))
+        replaced, edges = edges, materialize(_small_star(_large_star(edges)).distinct())
+        release(replaced)

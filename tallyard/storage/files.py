@@ -57,3 +57,7 @@ class FileSystem:
         self._hadoop.mkdirs(self._path(folder))
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
+
+    def remove_folder(self, folder: str) -> None:
+        """Remove a folder that this process has made, with its content."""
+        self._hadoop.delete(self._path(folder), True)

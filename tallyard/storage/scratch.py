@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # This process's own folder within each shared folder that it has used.
 _own_folders: dict[str, str] = {}
 
+# The folder that `materialize` made for each of its results.
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a session on one machine may leave it unnamed."""
@@ -55,7 +59,9 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     measured = write_measured(rows, path, **measures)
-    return spark.read.schema(rows.schema).parquet(path), measured
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[stored] = path
+    return stored, measured
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,6 +73,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
+def release(*steps: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for step in steps:
+        if path := _step_folders.pop(step, None):
+            FileSystem(step.sparkSession, path).remove_folder(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors, with their lineage and their measured size, for the length of a block."""

@@ -39,9 +39,17 @@ MART_CONTROLS = {
 }
 
 
-def _measure(warehouse: Warehouse, controls: Mapping[str, Mapping[str, ColumnOrName]]) -> DataFrame:
+def _measure(
+    warehouse: Warehouse, controls: Mapping[str, Mapping[str, ColumnOrName]], sql_prefix: str | None = None
+) -> DataFrame:
     """Count every table of the layers in `controls`, and sum its control column, in one aggregation."""
     layers = warehouse.layers
+
+    def read(layer: str, table: str) -> DataFrame:
+        if sql_prefix is None:
+            return layers[layer].read(table)
+        return warehouse.spark.table(f"{sql_prefix}{layer}.{table}")
+
     stored = [(name, table) for name in controls for table in layers[name].tables]
     # One row per table up front keeps empty tables in the report.
     headings = local_table(
@@ -51,7 +59,7 @@ def _measure(warehouse: Warehouse, controls: Mapping[str, Mapping[str, ColumnOrN
     )
     one, nothing = F.lit(1), F.lit(None)
     contents = [
-        layers[name].read(table).select(F.lit(name), F.lit(table), one, controls[name].get(table, nothing), nothing)
+        read(name, table).select(F.lit(name), F.lit(table), one, controls[name].get(table, nothing), nothing)
         for name, table in stored
     ]
     return (
@@ -65,9 +73,12 @@ def _measure(warehouse: Warehouse, controls: Mapping[str, Mapping[str, ColumnOrN
     )
 
 
-def refresh_totals(warehouse: Warehouse) -> DataFrame:
-    """Every stored table's `row_count` and `control_total`, and the `attempt` of the refresh that wrote it."""
-    return _measure(warehouse, REFRESH_CONTROLS)
+def refresh_totals(warehouse: Warehouse, sql_prefix: str | None = None) -> DataFrame:
+    """Every stored table's `row_count` and `control_total`, and the `attempt` of the refresh that wrote it.
+
+    Given the `sql_prefix` under which the warehouse was registered, the tables are read by their SQL names.
+    """
+    return _measure(warehouse, REFRESH_CONTROLS, sql_prefix)
 
 
 def mart_totals(warehouse: Warehouse) -> DataFrame:

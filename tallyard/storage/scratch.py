@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -44,13 +44,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folders[parent]}/{purpose}-{uuid4().hex}"
 
 
-def write_measured(rows: DataFrame, path: str, /, **measures: Column) -> dict[str, Any]:
-    """Write `rows` as Parquet and return the named aggregates, computed in the same pass."""
+def write_measured(rows: DataFrame, path: str, options: Mapping | None = None, /, **measures: Column) -> dict[str, Any]:
+    """Write `rows` as Parquet, with the writer's `options`, and return the named aggregates of the same pass."""
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     with data_errors():
-        rows.write.parquet(path)
+        rows.write.save(path, "parquet", **(options or {}))
     return observation.get if measures else {}
 
 

@@ -5,14 +5,15 @@ every write goes to a new folder instead, and one small JSON file then names the
 up the layer. Until that file appears, readers see the previous tables. The same file carries notes,
 such as the last stream batch applied, so progress is recorded in the same step as the data.
 
-Nothing is ever deleted; `Layer.unused_folders` lists what a retention job may remove. A layer
-takes one writer at a time.
+Replaced folders stay until `Layer.free_replaced` is called, and that removes only what this process
+wrote; `Layer.unused_folders` lists the rest for a retention job. A layer takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+import logging
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -25,18 +26,44 @@ from tallyard.storage.concurrency import run_together
 from tallyard.storage.files import FileSystem
 from tallyard.storage.scratch import local_table, scratch_path, write_measured
 
+log = logging.getLogger(__name__)
+
+# The note that says, by table name, why a table is deliberately not being brought up to date.
+HELD_BACK = "held_back"
+
 # When appends have left a table in more folders than this, the smaller half are rewritten as one.
 MAX_FOLDERS = 64
 
+# Parquet can skip a page by its least and greatest value, so a sorted table is written in short pages.
+SORTED_PAGE_ROWS = 2000
+
 _LOG_FOLDER = "_published"
+_DATABASES_FOLDER = "_databases"
+_PART = "part"
+
+# The table folders that this process has made.
+_made: set[str] = set()
 
 
 @dataclass(frozen=True)
 class Table:
-    """Written rows: their schema, and how many lie in each folder, named relative to the layer."""
+    """Written rows: their schema, and how many lie in each folder, named relative to the layer.
+
+    If `sorted_by` names a column, every file is in its order, and filters on it skip most of a file.
+    """
 
     schema: str
     folders: dict[str, int] = field(default_factory=dict)
+    sorted_by: str | None = None
+
+    def parts(self, numbers: Iterable[int]) -> Table:
+        """Some of the parts that `Layer.write_parts` made."""
+        endings = tuple(f"/{_PART}={number}" for number in numbers)
+        return Table(self.schema, {folder: rows for folder, rows in self.folders.items() if folder.endswith(endings)})
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{column} {spark_type}" for column, spark_type in rows.dtypes)
 
 
 class Layer:
@@ -57,9 +84,11 @@ class Layer:
         return cls(spark, f"{root}/{name}" if root else scratch_path(spark, name))
 
     def read(self, name: str) -> DataFrame:
-        """A published table. Raises `LookupError` if there is none of that name."""
+        """A published table, with a warning if it is `HELD_BACK`. Raises `LookupError` if there is none."""
         if name not in self.tables:
             raise LookupError(f"no table {name} is published in {self.path}")
+        if reason := self.notes.get(HELD_BACK, {}).get(name):
+            log.warning("%s in %s shows its last good state: %s", name, self.path, reason)
         return self.scan(self.tables[name])
 
     def row_count(self, name: str) -> int:
@@ -72,22 +101,35 @@ class Layer:
             return local_table(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).parquet(*(f"{self.path}/{folder}" for folder in table.folders))
 
-    def write(self, name: str, rows: DataFrame) -> Table:
+    def write(self, name: str, rows: DataFrame, sorted_by: str | None = None) -> Table:
         """Write rows that nobody sees until they are committed."""
-        folder = f"{name}/{uuid4().hex}"
-        count = write_measured(rows, f"{self.path}/{folder}", rows=F.count("*"))["rows"]
-        schema = ", ".join(f"{column} {spark_type}" for column, spark_type in rows.dtypes)
-        return Table(schema, {folder: count} if count else {})
+        folder, options = f"{name}/{uuid4().hex}", {}
+        if sorted_by:
+            rows, options = rows.sortWithinPartitions(sorted_by), {"parquet.page.row.count.limit": SORTED_PAGE_ROWS}
+        count = write_measured(rows, f"{self.path}/{folder}", options, rows=F.count("*"))["rows"]
+        _made.add(f"{self.path}/{folder}")
+        return Table(_schema_of(rows), {folder: count} if count else {}, sorted_by)
+
+    def write_parts(self, name: str, rows: DataFrame, part: str, numbers: Iterable[int]) -> Table:
+        """`write` all columns but `part` in one pass, with a folder for each of the `numbers` that it holds."""
+        parent, rows = f"{name}/{uuid4().hex}", rows.withColumnRenamed(part, _PART)
+        measures = {f"{parent}/{_PART}={number}": F.count_if(F.col(_PART) == number) for number in numbers}
+        counts = write_measured(rows, f"{self.path}/{parent}", {"partitionBy": _PART}, **measures)
+        _made.update(f"{self.path}/{folder}" for folder in (parent, *counts))
+        return Table(_schema_of(rows.drop(_PART)), {folder: count for folder, count in counts.items() if count})
 
     def commit(self, tables: Mapping[str, Table], notes: Mapping | None = None) -> None:
         """Switch to the given tables and notes in one step, keeping those that are not named.
 
         Raises `FileExistsError` if someone else has committed since the layer was opened.
         """
+        changed = list(tables)
         version, tables, notes = self.version + 1, {**self.tables, **tables}, {**self.notes, **(notes or {})}
         state = {"version": version, "tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes}
         self._files.create_text(f"{self.path}/{_LOG_FOLDER}/{version:012d}.json", json.dumps(state, indent=1))
         self.version, self.tables, self.notes = version, tables, notes
+        for database in filter(self._is_shown_by, self._files.names(f"{self.path}/{_DATABASES_FOLDER}/*")):
+            self._renew_views(database, changed)
 
     @contextmanager
     def draft(self, notes: Mapping | None = None) -> Iterator[Draft]:
@@ -108,20 +150,51 @@ class Layer:
             self.commit(missing)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced tables, and of writes that failed or are still running."""
-        used = {folder for table in self.tables.values() for folder in table.folders}
-        found = [
-            f"{table}/{folder}"
-            for table in self._files.names(f"{self.path}/[^_]*")
-            for folder in self._files.names(f"{self.path}/{table}/*")
-        ]
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
-
-    def register(self, database: str) -> None:
-        """Put a view `<database>.<table>` of each table, as published now, into the session's catalog."""
+        """Folders of replaced tables and parts, and of writes that failed or are still running."""
+        used = {folder for table in Layer(self.spark, self.path).tables.values() for folder in table.folders}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for folder in (f"{parent}/{name}" for name in self._files.names(f"{self.path}/{parent}/[^_]*")):
+                if any(other.startswith(f"{folder}/") for other in used):
+                    yield from unused_in(folder)
+                elif folder not in used:
+                    yield f"{self.path}/{folder}"
+
+        return [folder for table in self._files.names(f"{self.path}/[^_]*") for folder in unused_in(table)]
+
+    def free_replaced(self) -> list[str]:
+        """Remove those `unused_folders` that this process wrote, and return them.
+
+        Call it between writes, once nothing reads the replaced rows any more.
+        """
+        unused = set(self.unused_folders())
+        freed = sorted(folder for folder in _made if folder in unused)
+        for folder in freed:
+            self._files.remove_folder(folder)
+        _made.difference_update(freed)
+        return freed
+
+    def register(self, database: str, *, follow: bool = True) -> None:
+        """Put a view `<database>.<table>` of each table into the session's catalog.
+
+        With `follow`, the name is noted in the layer, and every later commit by a session with the same
+        catalog renews the views. A database shows the layer that was registered under its name last.
+        """
+        location = {"path": self._files.absolute(self.path)}
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", location)
+        self.spark.sql(f"COMMENT ON DATABASE {database} IS :path", location)
+        if follow and not self._files.exists(marker := f"{self.path}/{_DATABASES_FOLDER}/{database}"):
+            self._files.create_text(marker, "")
+        self._renew_views(database, self.tables)
+
+    def _is_shown_by(self, database: str) -> bool:
+        catalog, path = self.spark.catalog, self._files.absolute(self.path)
+        return catalog.databaseExists(database) and catalog.getDatabase(database).description == path
+
+    def _renew_views(self, database: str, names: Iterable[str]) -> None:
         path = self._files.absolute(self.path)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": path})
-        for name, table in self.tables.items():
+        for name in names:
+            table = self.tables[name]
             rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}/{folder}`" for folder in table.folders)
             no_rows = f"SELECT inline(CAST(array() AS array<struct<{table.schema}>>))"
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows or no_rows}")
@@ -135,18 +208,26 @@ class Draft:
     tables: dict[str, Table] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    def table(self, name: str) -> Table:
+        """A table as it will be once the draft is committed."""
+        return self.tables.get(name) or self.layer.tables[name]
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of `table`."""
+        return self.layer.scan(self.table(name))
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole of a table, and return them as written."""
         self.tables[name] = self.layer.write(name, rows)
         return self.layer.scan(self.tables[name])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, sorted_by: str | None = None) -> DataFrame:
         """Add `rows` to a table, which is created if need be, and return them as written."""
-        added = self.layer.write(name, rows)
+        added = self.layer.write(name, rows, sorted_by)
         current = self.tables.get(name) or self.layer.tables.get(name) or Table(added.schema)
         if current.schema != added.schema:
             raise ValueError(f"cannot append ({added.schema}) to {name} ({current.schema})")
-        self.tables[name] = self._in_few_folders(name, Table(added.schema, current.folders | added.folders))
+        self.tables[name] = self._in_few_folders(name, Table(added.schema, current.folders | added.folders, sorted_by))
         return self.layer.scan(added)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -162,8 +243,9 @@ class Draft:
             return table
         by_size = sorted(table.folders.items(), key=lambda folder: folder[1], reverse=True)
         large, small = dict(by_size[: MAX_FOLDERS // 2]), dict(by_size[MAX_FOLDERS // 2 :])
-        merged = self.layer.write(name, self.layer.scan(Table(table.schema, small)).hint("rebalance"))
-        return Table(table.schema, large | merged.folders)
+        rows, key = self.layer.scan(Table(table.schema, small)), table.sorted_by
+        merged = self.layer.write(name, rows.repartitionByRange(key) if key else rows.hint("rebalance"), key)
+        return Table(table.schema, large | merged.folders, key)
 
 
 class Warehouse:
@@ -183,7 +265,14 @@ class Warehouse:
         log = f"{root}/stg/{_LOG_FOLDER}"
         return FileSystem(spark, log).exists(log)
 
-    def register(self) -> None:
-        """Let SQL reach every table as published now, as in `SELECT * FROM dm.dm_q1_supplier_delay`."""
+    def register(self, prefix: str = "", *, follow: bool = True) -> None:
+        """Give every table a name that follows each refresh, as in `SELECT * FROM dm.dm_q1_supplier_delay`.
+
+        A `prefix` to the three database names keeps several warehouses apart.
+        """
         for name, layer in self.layers.items():
-            layer.register(name)
+            layer.register(prefix + name, follow=follow)
+
+    def free_replaced(self) -> list[str]:
+        """Remove the replaced tables that this process wrote, in all layers, and return their folders."""
+        return [folder for layer in self.layers.values() for folder in layer.free_replaced()]

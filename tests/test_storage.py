@@ -1,14 +1,16 @@
 """Publishing tables together, and the use of shared scratch space."""
 
 import threading
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tallyard.errors import MalformedValueError
+from tallyard.operators.components import connected_components
 from tallyard.storage import warehouse
 from tallyard.storage.concurrency import run_together
-from tallyard.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from tallyard.storage.scratch import CHECKPOINT_SETTING, materialize, release, shared_folder
 from tallyard.storage.warehouse import Layer
 from tests.support import rows
 
@@ -60,6 +62,45 @@ def test_registered_tables_can_be_queried_in_sql(spark, tmp_path):
     assert [spark.sql(f"SELECT id FROM registered.{name}").count() for name in ("grown", "bare")] == [5, 0]
 
 
+def test_a_name_follows_the_layer_that_was_registered_last(spark, tmp_path):
+    def shown_after_storing(folder, count):
+        Layer(spark, tmp_path / folder).store("a", spark.range(count))
+        return spark.table("following.a").count()
+
+    Layer(spark, tmp_path / "old one").register("following")
+    assert [shown_after_storing("old one", count) for count in (1, 2)] == [1, 2]
+    Layer(spark, tmp_path / "new one").register("following")
+    assert [shown_after_storing("new one", 3), shown_after_storing("old one", 4)] == [3, 3]
+
+
+def test_freeing_removes_only_replaced_folders_that_were_written_here(spark, tmp_path):
+    layer = Layer(spark, tmp_path)
+    parts = layer.write_parts("parted", spark.range(4).selectExpr("id", "id % 2 AS half"), "half", [0, 1])
+    layer.commit({"parted": parts, "kept": layer.write("kept", spark.range(1)), "a": layer.write("a", spark.range(1))})
+    replaced = [f"{tmp_path}/{folder}" for folder in (*layer.tables["a"].folders, *parts.parts([0]).folders)]
+    Layer(spark, tmp_path).commit({"parted": parts.parts([1]), "a": layer.write("a", spark.range(3))})
+    (tmp_path / "a" / "by hand").mkdir()
+
+    assert (layer.free_replaced(), layer.free_replaced()) == (replaced, [])
+    assert layer.unused_folders() == [f"{tmp_path}/a/by hand"]
+    assert [Layer(spark, tmp_path).read(name).count() for name in ("kept", "parted", "a")] == [1, 2, 3]
+
+
+def test_only_intermediate_results_can_be_released(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "input"))
+    given, step = spark.read.parquet(str(tmp_path / "input")), materialize(spark.range(1))
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (given, step)]
+    release(given, step)
+    assert [file.exists() for file in files] == [True, False]
+
+
+def test_an_iteration_keeps_only_its_last_step(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.glob("*/step-*"))
+    assert connected_components(spark.range(20).selectExpr("id", "id + 1 AS next"), "id", "next").count() == 21
+    assert len(set(shared.glob("*/step-*")) - before) == 1
+
+
 def test_misuse_is_refused(spark, tmp_path):
     layer, stale = Layer(spark, tmp_path), Layer(spark, tmp_path)
     layer.store("a", spark.range(1))

@@ -1,13 +1,12 @@
-"""The extracts' CSV dialect, and the options that make Spark keep to it.
+"""The extracts' CSV dialect: the one parser for its records, and the way they are written.
 
 Records end in CRLF or LF. Between double quotes, delimiters and line breaks are data and a doubled
-quote is one quote. An unquoted empty field is null, and a quoted one is the empty string.
+quote is one quote; quotes may open anywhere in a field. An unquoted empty field is null, and a quoted
+one is the empty string.
 """
 
 from __future__ import annotations
 
-import codecs
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,24 +15,15 @@ from tallyard.functions.columns import ColumnOrName
 
 RECORD_END = "\r\n"
 
-# Spark reads a quoted empty field as null unless some other text is declared to stand for null.
-_TEXT_THAT_NEVER_OCCURS = "\x01null:5d1c0b6e-7f43-4a8e-9c27-e0b94a3f61d8\x01"
-
 
 def extract_path(folder: str, entity: Entity) -> str:
     """Where an entity's extract lies: one file, or a folder of files that each have a header."""
     return f"{folder}/{entity.name}.csv"
 
 
-def _dialect(delimiter: str) -> dict[str, str]:
+def check_delimiter(delimiter: str) -> None:
     if len(delimiter) != 1 or not delimiter.isascii() or delimiter.isalnum() or delimiter in '"\\\r\n':
         raise ValueError(f"{delimiter!r} cannot separate CSV fields")
-    return {"sep": delimiter, "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
-def reader_options(delimiter: str) -> dict[str, str]:
-    """Options under which no value is altered and a record of the wrong width is an error."""
-    return {**_dialect(delimiter), "nullValue": _TEXT_THAT_NEVER_OCCURS, "mode": "FAILFAST"}
 
 
 def split_record(record: Column, delimiter: Column) -> Column:
@@ -61,55 +51,17 @@ def bind_by_position(values: str, entity: Entity) -> list[Column]:
 
 def format_record(entity: Entity, delimiter: str, quote_empty: bool) -> Column:
     """A row as one record, without its line end. Unless `quote_empty` is set, '' is written like null."""
-    return F.to_csv(F.struct(*entity.columns), {**_dialect(delimiter), "emptyValue": '""' if quote_empty else ""})
+    check_delimiter(delimiter)
+    options = {"sep": delimiter, "escape": '"', "emptyValue": '""' if quote_empty else ""}
+    untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return F.to_csv(F.struct(*entity.columns), options | untrimmed)
 
 
-def has_odd_quotes(text: ColumnOrName) -> Column:
-    """Whether reading `text` leads from outside a quoted field to inside one, or the reverse."""
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+def occurrences(text: ColumnOrName, character: str) -> Column:
+    """How often an ASCII character occurs in `text`."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
-class Encoding:
-    """UTF-8, or a single-byte extension of ASCII such as windows-1251.
-
-    Spark knows only a few charsets and replaces the bytes that it cannot decode. A single-byte
-    encoding is therefore read as Latin-1 and mapped afterwards, and validity is checked apart.
-    """
-
-    def __init__(self, name: str):
-        self.name = name
-        self.is_utf8 = codecs.lookup(name).name in ("utf-8", "utf-8-sig")
-        self.spark_charset = "UTF-8" if self.is_utf8 else "ISO-8859-1"
-        self._characters = {} if self.is_utf8 else _code_page(name)
-
-    def is_valid(self, content: Column) -> Column:
-        """Whether the bytes in `content` decode."""
-        if self.is_utf8:
-            return F.is_valid_utf8(content.cast("string"))
-        undefined = "".join(rf"\x{byte:02x}" for byte in range(256) if byte not in self._characters)
-        return ~F.decode(content, self.spark_charset).rlike(f"[{undefined}]") if undefined else F.lit(True)
-
-    def restore(self, text: Column) -> Column:
-        """The true characters of a text that was read as `spark_charset`."""
-        if self.is_utf8:
-            return text
-        upper = {chr(byte): character for byte, character in self._characters.items() if byte >= 128}
-        return F.translate(text, "".join(upper), "".join(upper.values()))
-
-    def decode(self, content: Column) -> Column:
-        """The bytes in `content` as text, or null if they are not valid."""
-        text = content.cast("string") if self.is_utf8 else F.decode(content, self.spark_charset)
-        return F.when(self.is_valid(content), self.restore(text))
-
-
-def _code_page(encoding: str) -> dict[int, str]:
-    """The character for each byte that a single-byte encoding defines."""
-    characters = {}
-    for byte in range(256):
-        try:
-            characters[byte] = codecs.getincrementaldecoder(encoding)().decode(bytes([byte]))
-        except UnicodeError:
-            continue
-    if not all(characters.values()) or any(characters.get(byte) != chr(byte) for byte in range(128)):
-        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
-    return characters
+def has_odd_quotes(text: ColumnOrName) -> Column:
+    """Whether reading `text` leads from outside a quoted field to inside one, or the reverse."""
+    return occurrences(text, '"') % 2 == 1

@@ -1,8 +1,8 @@
-"""Reading CSV files strictly, at any size.
+"""Reading CSV files strictly, with one parser at every size.
 
-Spark's CSV source does the reading, with two additions. It passes over undecodable bytes, blank
-records and an unclosed quote, so a quick scan of the lines looks for those first. And it cannot
-split a file whose values may hold line breaks, so very large files are read line by line instead.
+Files are read as lines, in splits. Nearly every line is a whole record and is parsed where it is
+read. A first scan holds back the few others, such as headers and the parts of a value with line
+breaks; only those are stored, shuffled and put together again.
 """
 
 from __future__ import annotations
@@ -12,22 +12,16 @@ from pyspark.sql import functions as F
 
 from tallyard.entities import Entity
 from tallyard.errors import BrokenFileError
+from tallyard.operators.joins import lookup
 from tallyard.operators.running import BLOCK, SplitWindow
 from tallyard.sources import csv_format
+from tallyard.sources.encodings import Encoding
 from tallyard.storage.files import FileSystem
 from tallyard.storage.scratch import materialize
 
-# A file up to this size is read by one task, without a shuffle. Larger ones are split.
-WHOLE_FILE_BYTES = 512 << 20
-
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    entity: Entity,
-    delimiter: str = ",",
-    encoding: str = "utf-8",
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, path: str, entity: Entity, delimiter: str = ",", encoding: str = "utf-8"
 ) -> DataFrame:
     """Read a file, or a folder of files, into the entity's text columns by position.
 
@@ -35,125 +29,107 @@ def read_csv(
     raises `FileNotFoundError`. A broken file raises `BrokenFileError` at once, or fails the action
     that reads its columns.
     """
-    file_system = FileSystem(spark, path)
-    if not file_system.exists(path):
+    csv_format.check_delimiter(delimiter)
+    codec, width = Encoding(encoding), len(entity.columns)
+    if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(path)
-    source = _CsvSource(spark, path, entity, delimiter, encoding)
-    small = F.col("_metadata.file_size") <= whole_file_bytes
-    rows = source.read_whole(small) if source.can_read_whole(small) else source.read_by_lines(small)
-    if file_system.size(path) > whole_file_bytes and not source.text.where(~small).isEmpty():
-        rows = rows.union(source.read_by_lines(~small))
-    return rows
+    try:
+        records = _data_records(_split_lines(spark, path, codec), delimiter, width, encoding)
+    except BrokenFileError:
+        if not codec.is_wide:
+            raise
+        # Halves of two wide characters can pass for a line end, and files can differ in their byte order.
+        records = _data_records(_whole_file_lines(spark, path, codec), delimiter, width, encoding)
+
+    ragged = BrokenFileError.as_column("%s has a record of the wrong width: <%s>", "file", F.left("line", F.lit(80)))
+    return (
+        records.withColumn("fields", csv_format.split_record(_without_final_cr(F.col("line")), F.lit(delimiter)))
+        .withColumn("fields", F.when(F.size("fields") == width, F.col("fields")).otherwise(ragged))
+        .select(*csv_format.bind_by_position("fields", entity))
+    )
 
 
 def _without_final_cr(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
-class _CsvSource:
-    """The files under a path. Each method works on those whose metadata meet the condition `files`."""
-
-    def __init__(self, spark: SparkSession, path: str, entity: Entity, delimiter: str, encoding: str):
-        self.spark, self.path, self.entity, self.delimiter = spark, path, entity, delimiter
-        self.options = csv_format.reader_options(delimiter)
-        self.encoding = csv_format.Encoding(encoding)
-        self.text = spark.read.text(path, lineSep="\n")
-
-    def can_read_whole(self, files: Column) -> bool:
-        """Raise the faults that `read_whole` would pass over, and say whether it reads the files exactly.
-
-        It does not if a value holds a NUL or a record's last value ends in CR. Only the few telling
-        lines are shuffled.
-        """
-        line = F.col("line")
-        would_be_altered = line.contains("\x00") | line.endswith('\r"') | line.endswith('\r"\r')
-        outside_quotes = F.sum("toggles").over(Window.partitionBy("file").orderBy(BLOCK, "line_no")) % 2 == 0
-        is_blank = line.isin("", "\r")
-        fault, is_altered = (
-            self._lines(files)
-            .where(line.isNull() | (F.col("toggles") == 1) | is_blank | would_be_altered)
-            .withColumn("is_blank_record", is_blank & outside_quotes)
-            .groupBy("file")
-            .agg(self._fault(F.bool_or("is_blank_record")), F.bool_or(would_be_altered).alias("is_altered"))
-            .agg(F.min("fault"), F.bool_or("is_altered"))
-            .first()
-        )
-        if fault:
-            raise BrokenFileError(fault)
-        return not is_altered
-
-    def read_whole(self, files: Column) -> DataFrame:
-        """Read each file in one task.
-
-        Spark leaves line breaks inside values alone only if records are taken to end in LF. The CR
-        of a CRLF then stays on an unquoted last field, that of the header too, and is taken off.
-        """
-        *leading, last = self.entity.columns
-        first_line = self.text.select(F.col("value").endswith("\r").alias("has_cr")).first()
-        last_heading = last + ("\r" if first_line and first_line.has_cr else "")
-        schema = ", ".join(f"`{heading}` string" for heading in (*leading, last_heading))
-        value = F.col(last_heading)
-        rows = (
-            self.spark.read.options(**self.options)
-            .csv(self.path, schema, header=True, multiLine=True, lineSep="\n", encoding=self.encoding.spark_charset)
-            .where(files)
-            .select(*leading, F.when(value != "\r", _without_final_cr(value)).alias(last))
-        )
-        if self.encoding.is_utf8:
-            return rows
-        return rows.withColumns({column: self.encoding.restore(F.col(column)) for column in rows.columns})
-
-    def read_by_lines(self, files: Column) -> DataFrame:
-        """Read the files in splits of any size, at the price of a shuffle."""
-        width = len(self.entity.columns)
-        fields = csv_format.split_record(_without_final_cr(F.col("record")), F.lit(self.delimiter))
-        ragged = BrokenFileError.as_column("%s has a record of the wrong width after line %s", "file", "lines_before")
-        return (
-            self._records(files)
-            .where("lines_before > 0")
-            .withColumn("fields", fields)
-            .withColumn("fields", F.when(F.size("fields") == width, F.col("fields")).otherwise(ragged))
-            .select(*csv_format.bind_by_position("fields", self.entity))
-        )
-
-    def _records(self, files: Column) -> DataFrame:
-        """Put each `record` together from lines that different tasks have read.
-
-        The lines that toggle quoting pair up as the first and last lines of records with line breaks.
-        Any other line that is not between such a pair is a record by itself.
-        """
-        lines = materialize(self._lines(files))
-        # Checked up front, because an unclosed quote would make the rest of its file one record.
-        (fault,) = lines.groupBy("file").agg(self._fault(has_blank_record=F.lit(False))).agg(F.min("fault")).first()
-        if fault:
-            raise BrokenFileError(fault)
-        in_file = SplitWindow(by=["file"], order=["line_no"])
-        lines = in_file.sum_before(lines, lines_before=F.lit(1), toggles_before="toggles")
-        stands_alone = F.expr("toggles = 0 AND toggles_before % 2 = 0")
-        rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("lines_before", "line")))["line"], "\n")
-        return (
-            lines.where(~stands_alone)
-            .groupBy("file", F.expr("toggles_before DIV 2"))
-            .agg(F.min("lines_before").alias("lines_before"), rejoined.alias("record"))
-            .select("file", "lines_before", "record")
-            .union(lines.where(stands_alone).select("file", "lines_before", "line"))
-        )
-
-    def _lines(self, files: Column) -> DataFrame:
-        """Each `line`, null if undecodable, with its place in its file and whether it opens or closes quotes."""
-        return self.text.where(files).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias(BLOCK),
-            F.monotonically_increasing_id().alias("line_no"),
-            self.encoding.decode(F.col("value").cast("binary")).alias("line"),
-            csv_format.has_odd_quotes("value").cast("int").alias("toggles"),
-        )
-
-    def _fault(self, has_blank_record: Column) -> Column:
-        """An aggregate over a file's lines that describes what is wrong with it, if anything."""
-        problem = (
-            F.when(F.bool_or(F.isnull("line")), f" is not valid {self.encoding.name}")
-            .when(F.sum("toggles") % 2 == 1, " ends inside quotes")
-            .when(has_blank_record, " has a blank record")
+    all_but_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return F.when(text.endswith("\r"), all_but_last).otherwise(text)
+
+
+def _split_lines(spark: SparkSession, path: str, encoding: Encoding) -> DataFrame:
+    """Each `line`, null if undecodable, with its `file`, its split as `BLOCK` and a `line_no` that counts up there."""
+    if encoding.is_wide and (start := spark.read.text(path).select(F.col("value").cast("binary")).first()):
+        encoding = encoding.in_byte_order_of(bytes(start[0]))
+    return spark.read.text(path, lineSep=encoding.line_end).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias(BLOCK),
+        F.monotonically_increasing_id().alias("line_no"),
+        encoding.decode(F.col("value").cast("binary")).alias("line"),
+    )
+
+
+def _whole_file_lines(spark: SparkSession, path: str, encoding: Encoding) -> DataFrame:
+    """The same as `_split_lines`, from files that are decoded before they are cut."""
+    files = spark.read.format("binaryFile").load(path).select("path", encoding.decode(F.col("content")).alias("text"))
+    lines = F.posexplode_outer(F.split(F.regexp_replace("text", r"\n\z", ""), "\n")).alias("line_no", "line")
+    return files.select(F.col("path").alias("file"), F.lit(0).alias(BLOCK), lines)
+
+
+def _data_records(lines: DataFrame, delimiter: str, width: int, encoding: str) -> DataFrame:
+    """Each record after its `file`'s first as one `line`, in which line breaks may remain."""
+    line, some_header = F.col("line"), lines.select("line").first()
+    looks_whole = ~csv_format.has_odd_quotes(line) & (csv_format.occurrences(line, delimiter) >= width - 1)
+    is_held = ~F.equal_null(looks_whole & (line != (some_header and some_header.line)), F.lit(True))
+    held = _placed(lines, is_held)
+    findings = _file_findings(held, encoding)
+    # Checked up front, because an unclosed quote would make the rest of its file one record.
+    fault, any_tangled = findings.agg(F.min("fault"), F.bool_or("is_tangled")).first()
+    if fault:
+        raise BrokenFileError(fault)
+    if any_tangled:
+        lines = lookup(lines, materialize(findings.where("is_tangled").drop("fault")), "file")
+        is_held |= F.isnotnull("is_tangled")
+        held = _placed(lines, is_held)
+
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("place", line)))["line"], "\n")
+    records = held.where("is_held").groupBy("file", "record").agg(F.min("place").alias("place"), rejoined.alias("line"))
+    return lines.where(~is_held).select("file", line).union(records.where("place > 0").select("file", line))
+
+
+def _placed(lines: DataFrame, is_held: Column) -> DataFrame:
+    """The held lines, each with its `place` in its file and a number for its `record`.
+
+    A split's other lines are counted in one further row. The lines that toggle quoting pair up as the
+    first and last lines of a record, and a line that is not between such a pair is a record by itself.
+    """
+    own = F.when(is_held, F.struct("line_no", "line")).alias("own")
+    counted = lines.groupBy("file", BLOCK, own).agg(F.min("line_no").alias("line_no"), F.count("*").alias("lines"))
+    split = Window.partitionBy("file", BLOCK)
+    following = F.lead("line_no").over(split.orderBy("line_no"))
+    stored = materialize(
+        counted.select(
+            "file",
+            BLOCK,
+            "line_no",
+            "own.line",
+            F.isnotnull("own").alias("is_held"),
+            F.when(csv_format.has_odd_quotes("own.line"), 1).otherwise(0).alias("toggles"),
+            F.coalesce(following, F.min("line_no").over(split) + F.sum("lines").over(split)).alias("next_no"),
         )
-        return F.concat("file", problem).alias("fault")
+    )
+    in_file = SplitWindow(by=["file"], order=["line_no"])
+    placed = in_file.sum_before(stored, place=F.col("next_no") - F.col("line_no"), toggled="toggles")
+    return placed.withColumn("record", F.expr("IF(toggles = 0 AND toggled % 2 = 0, -1 - place, toggled DIV 2)"))
+
+
+def _file_findings(placed: DataFrame, encoding: str) -> DataFrame:
+    """Each file's `fault`, if any, and whether it `is_tangled`: a header or part of a value passed for a record."""
+    records = placed.groupBy("file", "record", "is_held").agg(
+        F.min("place").alias("first"),
+        (F.max("place") - F.min("place") >= F.count("*")).alias("has_gap"),
+        F.bool_or(F.isnull("line")).alias("has_null"),
+        F.sum("toggles").alias("toggles"),
+    )
+    undecodable, unclosed = F.expr("bool_or(is_held AND has_null)"), F.sum("toggles") % 2 == 1
+    problem = F.when(undecodable, f" is not valid {encoding}").when(unclosed, " ends inside quotes")
+    return records.groupBy("file").agg(
+        F.concat("file", problem).alias("fault"), F.expr("bool_or(IF(is_held, has_gap, first = 0))").alias("is_tangled")
+    )

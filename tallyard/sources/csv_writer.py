@@ -21,6 +21,9 @@ RECORDS_PER_FILE = 1_000_000
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _ROWS_PER_PARTITION_ID = 1 << 33
 
+# For each encoding that can be written: Spark's name for it, and the mark that a file starts with.
+_CHARSETS = {"utf-8": ("UTF-8", ""), "utf-16": ("UTF-16LE", "\ufeff")}
+
 
 def _check_replaceable(spark: SparkSession, path: str) -> None:
     if not FileSystem(spark, path).holds_only_spark_output(path):
@@ -34,8 +37,9 @@ def write_csv(
     delimiter: str = ",",
     quote_empty: bool = False,
     records_per_file: int = RECORDS_PER_FILE,
+    encoding: str = "utf-8",
 ) -> None:
-    """Write a folder of UTF-8 files, each with a header and CRLF record ends.
+    """Write a folder of `utf-8` or `utf-16` files, each with a header and CRLF record ends.
 
     An earlier export at `path` is replaced; anything else there raises `FileExistsError`. The empty
     string reads back as null unless `quote_empty` is set. Records go through the text sink because
@@ -43,20 +47,22 @@ def write_csv(
     """
     _check_replaceable(rows.sparkSession, path)
     record = format_record(entity, delimiter, quote_empty)
-    header = delimiter.join(entity.columns) + RECORD_END
+    charset, mark = _CHARSETS[encoding]
+    header = mark + delimiter.join(entity.columns) + RECORD_END
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID % records_per_file == 0
+    line = F.concat(F.when(opens_file, header).otherwise(""), record)
     written = Observation()
     (
         # Observing first also keeps the rows of a local table from being numbered before they are partitioned.
         rows.observe(written, F.count("*").alias("records"))
-        .select(F.concat(F.when(opens_file, header).otherwise(""), record))
+        .select(line if encoding == "utf-8" else F.encode(line, charset).cast("string"))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", records_per_file)
-        .text(path, lineSep=RECORD_END)
+        .text(path, lineSep=RECORD_END.encode(charset).decode())
     )
     if not written.get["records"]:
         no_rows = local_table(rows.sparkSession, [], entity.raw_schema)
-        no_rows.write.csv(path, "overwrite", sep=delimiter, header=True, lineSep=RECORD_END)
+        no_rows.write.csv(path, "overwrite", sep=delimiter, header=True, lineSep=RECORD_END, encoding=encoding)
 
 
 def write_extracts(

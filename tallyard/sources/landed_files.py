@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyard.entities import ENTITIES, Entity
 from tallyard.functions.columns import switch
-from tallyard.sources.csv_format import Encoding, bind_by_position, split_record
+from tallyard.sources.csv_format import bind_by_position, split_record
+from tallyard.sources.encodings import Encoding
 
 # The encodings in which files land. A file that names another one counts as undecodable.
 ENCODINGS = ("utf-8", "windows-1251")

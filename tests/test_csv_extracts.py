@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from tallyard.entities import ENTITIES, LINES, TEXT, Entity
 from tallyard.errors import BrokenFileError, data_errors
 from tallyard.plans.jobs import export_extracts
-from tallyard.sources.csv_reader import WHOLE_FILE_BYTES, read_csv
+from tallyard.sources.csv_reader import read_csv
 from tallyard.sources.csv_writer import write_csv
+from tallyard.sources.landed_files import read_records
 from tallyard.storage.scratch import local_table
 from tests import plain_csv
 from tests.support import bag, query, rows
@@ -25,14 +26,14 @@ AWKWARD += ["x\ny", "\n\n", "\r", "\r\n", 'one\n"two","three"\nfour,five\n', "д
 RECORDS = [(a, b) for a in AWKWARD for b in AWKWARD]
 
 
-@pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
+@pytest.fixture(params=["128m", "100k"], ids=["whole", "split"])
 def read(request, spark, settings):
     """Reads a path as `PAIRS`, once with a task per file and once in many splits."""
-    settings({"spark.sql.files.maxPartitionBytes": "100k"})
+    settings({"spark.sql.files.maxPartitionBytes": request.param})
 
     def read_path(path, **options):
         with data_errors():
-            table = read_csv(spark, str(path), PAIRS, whole_file_bytes=request.param, **options)
+            table = read_csv(spark, str(path), PAIRS, **options)
             return Counter(map(tuple, table.collect()))
 
     return read_path
@@ -42,12 +43,14 @@ def written_files(folder):
     return [path.read_bytes().decode() for path in sorted(folder.glob("part-*")) if path.stat().st_size]
 
 
-@pytest.mark.parametrize("records", [RECORDS, [(a, b) for a, b in RECORDS if b != "\r"]], ids=["all", "no final CR"])
-@pytest.mark.parametrize(("delimiter", "encoding", "end"), [(",", "utf-8", "\r\n"), (";", "windows-1251", "\n")])
-def test_values_are_read_by_position_and_unaltered(read, tmp_path, delimiter, encoding, end, records):
-    text = plain_csv.render([("any\nheader",), *records], delimiter, end)
+@pytest.mark.parametrize(
+    ("delimiter", "encoding", "end"),
+    [(",", "utf-8", "\r\n"), (";", "windows-1251", "\n"), (",", "utf-16", "\r\n"), ("|", "shift_jis", "\n")],
+)
+def test_values_are_read_by_position_and_unaltered(read, tmp_path, delimiter, encoding, end):
+    text = plain_csv.render([("any\nheader",), *RECORDS], delimiter, end)
     (tmp_path / "pairs.csv").write_bytes(text.removesuffix(end).encode(encoding))
-    assert read(tmp_path / "pairs.csv", delimiter=delimiter, encoding=encoding) == Counter(records)
+    assert read(tmp_path / "pairs.csv", delimiter=delimiter, encoding=encoding) == Counter(RECORDS)
 
 
 def test_each_file_of_a_folder_has_its_own_header(read, tmp_path):
@@ -56,11 +59,38 @@ def test_each_file_of_a_folder_has_its_own_header(read, tmp_path):
     assert read(tmp_path) == {("1", "2"): 2, ("3", "4"): 1}
 
 
-def test_small_and_large_files_are_read_together(spark, tmp_path):
-    (tmp_path / "small").write_text("a,b\n1,2\n")
-    (tmp_path / "large").write_text('a,b\n3,"' + "line\n" * 20 + '"\n4,5\n')
-    table = read_csv(spark, str(tmp_path), PAIRS, whole_file_bytes=20)
-    assert bag(table) == Counter([("1", "2"), ("3", "line\n" * 20), ("4", "5")])
+def test_files_may_differ_in_their_headers_and_repeat_them_as_data(read, tmp_path):
+    (tmp_path / "one").write_text("a,b\n1,2\na,b\n")
+    (tmp_path / "other").write_text('x,y\n3,"' + "line\n" * 20 + '"\nx,y\na,b\n')
+    assert read(tmp_path) == Counter([("1", "2"), ("3", "line\n" * 20), ("x", "y"), ("a", "b"), ("a", "b")])
+
+
+@pytest.mark.parametrize("other_rows", ["", "nul\x00,x\n", "filler,x\n" * 30_000], ids=["alone", "NUL", "large"])
+def test_quotes_inside_a_field_read_the_same_from_any_file(spark, read, tmp_path, other_rows):
+    values = {'OOO "Alfa"': "OOO Alfa", 'OOO "Alfa, Beta"': "OOO Alfa, Beta", '"Alfa" x': "Alfa x", '"Alfa" ': "Alfa "}
+    content = ("a,b\n" + "".join(f"{field},name\n" for field in values) + other_rows).encode()
+    (tmp_path / "pairs.csv").write_bytes(content)
+    schema = "entity string, delimiter string, encoding string, content binary"
+    landed = bag(read_records(local_table(spark, [(PAIRS.name, ",", "utf-8", content)], schema), PAIRS))
+    assert read(tmp_path / "pairs.csv") == landed
+    assert [name for name, kind in landed if kind == "name"] == list(values.values())
+
+
+def test_only_the_lines_of_unusual_records_are_stored(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
+    (tmp_path / "pairs.csv").write_text("a,b\n" + "plain,x\n" * 10_000 + '"two\nlines",x\n' + '"quoted",x\n' * 10_000)
+    table = read_csv(spark, str(tmp_path / "pairs.csv"), PAIRS)
+    assert bag(table.select("a")) == {("plain",): 10_000, ("two\nlines",): 1, ("quoted",): 10_000}
+    stored = spark.read.parquet(*(file for file in table.inputFiles() if file.endswith(".parquet")))
+    assert sorted(rows(stored.select("line").dropna())) == [('"two',), ("a,b",), ('lines",x',)]
+
+
+@pytest.mark.parametrize("orders", [["le"], ["be"], ["le", "be"]])
+@pytest.mark.parametrize("value", ["plain 😀", "\u0100\u0a05\u0100"], ids=["plain", "false line ends"])
+def test_utf16_is_read_in_either_byte_order(spark, tmp_path, orders, value):
+    for order in orders:
+        (tmp_path / order).write_bytes(f"\ufeffa,b\r\n{value},\ufeff\r\n".encode(f"utf-16-{order}"))
+    assert bag(read_csv(spark, str(tmp_path), PAIRS, encoding="utf-16")) == {(value, "\ufeff"): len(orders)}
 
 
 # Deliberately corrupted records, made up for the test.
@@ -82,8 +112,8 @@ def test_missing_paths_and_impossible_settings_are_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path / "absent.csv"), PAIRS)
     with pytest.raises(ValueError, match="cannot separate"):
         read_csv(spark, str(tmp_path), PAIRS, delimiter='"')
-    with pytest.raises(ValueError, match="single-byte"):
-        read_csv(spark, str(tmp_path), PAIRS, encoding="utf-16")
+    with pytest.raises(ValueError, match="does not end its lines"):
+        read_csv(spark, str(tmp_path), PAIRS, encoding="cp500")
 
 
 def test_every_written_file_is_standard_csv_with_a_header(spark, tmp_path):
@@ -125,10 +155,9 @@ values = st.none() | st.text('",;\r\n \\#\x00\x01\x85\u2028\ufeff\uffffя😀',
 @given(st.lists(st.tuples(values, values), min_size=200, max_size=300))
 def test_any_text_survives_a_round_trip(spark, tmp_path_factory, records):
     path = str(tmp_path_factory.mktemp("trip") / "pairs.csv")
-    without_final_cr = [(a, b and b.rstrip("\r")) for a, b in records]
-    for written, whole_file_bytes in [(records, 0), (without_final_cr, WHOLE_FILE_BYTES)]:
-        write_csv(local_table(spark, written, PAIRS.raw_schema), path, PAIRS, quote_empty=True)
-        assert bag(read_csv(spark, path, PAIRS, whole_file_bytes=whole_file_bytes)) == Counter(written)
+    for encoding in ("utf-8", "utf-16"):
+        write_csv(local_table(spark, records, PAIRS.raw_schema), path, PAIRS, quote_empty=True, encoding=encoding)
+        assert bag(read_csv(spark, path, PAIRS, encoding=encoding)) == Counter(records)
 
 
 def test_export_reads_back_as_the_input_without_empty_strings(spark, odd_dir, tmp_path):

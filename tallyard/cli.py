@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 
 from tallyard.errors import data_errors
+from tallyard.functions.parsing import STANDARD_FORMATS, Formats
 from tallyard.plans.cleaning import CleaningRules
 from tallyard.plans.controls import refresh_totals
 from tallyard.plans.refresh import refresh, resume
@@ -44,7 +45,8 @@ def _generate(args: Namespace) -> None:
 def _refresh(args: Namespace) -> None:
     """Rebuild staging, the cleaned layer and the marts from a folder of CSV extracts."""
     warehouse = Warehouse(build_session(), args.warehouse)
-    rules = CleaningRules(multiply_lines=not args.count_lines_once, fill_defaults=args.fill_defaults)
+    formats = Formats(**{name: getattr(args, name) for name in asdict(STANDARD_FORMATS)})
+    rules = CleaningRules(multiply_lines=not args.count_lines_once, fill_defaults=args.fill_defaults, formats=formats)
     refresh(warehouse, args.extracts, args.delimiter, args.encoding, rules, args.stop_after)
     refresh_totals(warehouse).orderBy("layer", "table_name").show(truncate=False)
 
@@ -59,7 +61,7 @@ def _resume(args: Namespace) -> None:
 def _sql(args: Namespace) -> None:
     """Query a warehouse's tables, such as dds.po_lines or dm.dm_q1_supplier_delay, in Spark SQL."""
     spark = build_session()
-    Warehouse(spark, args.warehouse).register()
+    Warehouse(spark, args.warehouse).register(follow=False)
     spark.sql(args.query).show(args.rows, truncate=False)
 
 
@@ -105,6 +107,8 @@ def _parser() -> ArgumentParser:
     refreshing = command(_refresh, "extracts", "warehouse")
     refreshing.add_argument("--delimiter", default=",")
     refreshing.add_argument("--encoding", default="utf-8")
+    for name, default in asdict(STANDARD_FORMATS).items():
+        refreshing.add_argument(f"--{name.replace('_', '-')}", default=default, help="(default: '%(default)s')")
     refreshing.add_argument("--count-lines-once", action="store_true", help="repeated contracts multiply no line")
     refreshing.add_argument("--fill-defaults", action="store_true", help="fill missing lead times and reject flags")
     refreshing.add_argument("--stop-after", choices=("stg", "dds", "dm"), default="dm")

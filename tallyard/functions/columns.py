@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,3 +38,8 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
 def best_by(value: ColumnOrName, score: ColumnOrName) -> Column:
     """An aggregate for the `value` with the highest `score`. Unlike in `max_by`, ties go to the least value."""
     return F.min(record(rank=-as_column(score), value=as_column(value)))["value"]
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that tells collections of rows apart, whatever their order. Those of two parts add up."""
+    return F.coalesce(F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(38,0)")), F.lit(0))

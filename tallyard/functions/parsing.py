@@ -8,21 +8,51 @@ depends on the session's ANSI setting.
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Collection
+from dataclasses import dataclass
 from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyard.entities import DATE, INT, KEY, MONEY, TEXT, Entity, Kind
+from tallyard.entities import DATE, INT, KEY, TEXT, Entity, Kind
 from tallyard.errors import MalformedValueError
 
-# For each typed kind: its Spark type, and the spelling accepted between optional spaces.
-FORMATS = {
-    DATE: ("date", "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"),
-    INT: ("int", "[+-]?[0-9]+"),
-    MONEY: ("decimal(18,2)", "[+-]?[0-9]+(?:[.][0-9]+)?"),
+# What the letters of a date format stand for.
+_DATE_FIELDS = {
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "dd": "(?<day>[0-9]{2})",
+    "d": "(?<day>[0-9]{1,2})",
 }
+_CASTABLE_DATES = ("yyyy-M-d", "yyyy-MM-dd")
+
+
+@dataclass(frozen=True)
+class Formats:
+    """How an extract spells dates and numbers, and the type that money is read as.
+
+    `dates` are formats of `yyyy`, `MM` or `M`, and `dd` or `d`, separated by `|`; the first that fits
+    counts. Any one of `decimal_marks` may start a fraction, and one of `group_marks` may stand between
+    two digits. Money is rounded to its type, halves away from zero, and must fit.
+    """
+
+    dates: str = "yyyy-M-d"
+    decimal_marks: str = "."
+    group_marks: str = ""
+    money_type: str = "decimal(18,2)"
+
+    def __post_init__(self):
+        for spelling in self.dates.split("|"):
+            if sorted(field[0] for field in re.findall("|".join(_DATE_FIELDS), spelling)) != ["M", "d", "y"]:
+                raise ValueError(f"{spelling} does not have exactly one year, month and day")
+        if not self.decimal_marks or set(self.decimal_marks) & set(self.group_marks):
+            raise ValueError("there must be a decimal mark, and none may also be a group mark")
+
+
+STANDARD_FORMATS = Formats()
 
 
 def clean_text(column: str) -> Column:
@@ -31,30 +61,51 @@ def clean_text(column: str) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
+def _whole(spelling: str) -> str:
+    return rf"^ *{spelling} *\z"
+
+
+def _date(raw: Column, spelling: str) -> Column:
+    pattern = _whole(re.sub("|".join(_DATE_FIELDS), lambda field: _DATE_FIELDS[field[0]], re.escape(spelling)))
+    castable = raw if spelling in _CASTABLE_DATES else F.regexp_replace(raw, pattern, "${year}-${month}-${day}")
+    return F.when(raw.rlike(pattern), castable.try_cast("date"))
+
+
+def _number(raw: Column, kind: Kind, formats: Formats) -> Column:
+    if formats.group_marks:
+        raw = F.regexp_replace(raw, f"(?<=[0-9])[{re.escape(formats.group_marks)}](?=[0-9])", "")
+    if kind is INT:
+        return F.when(raw.rlike(_whole("[+-]?[0-9]+")), raw.try_cast("int"))
+    marks = formats.decimal_marks
+    castable = raw if marks == "." else F.translate(raw, marks, "." * len(marks))
+    spelling = f"[+-]?[0-9]+(?:[{re.escape(marks)}][0-9]+)?"
+    return F.when(raw.rlike(_whole(spelling)), castable.try_cast(formats.money_type))
+
+
 @cache
-def parse_or_null(column: str, kind: Kind) -> Column:
+def parse_or_null(column: str, kind: Kind, formats: Formats = STANDARD_FORMATS) -> Column:
     """The cleaned value, or null if it is malformed."""
     if kind is KEY:
         return F.col(column)
     if kind is TEXT:
         return clean_text(column)
-    spark_type, spelling = FORMATS[kind]
-    raw = F.col(column)
-    return F.when(raw.rlike(rf"^ *{spelling} *\z"), raw.try_cast(spark_type))
+    if kind is DATE:
+        return F.coalesce(*(_date(F.col(column), spelling) for spelling in formats.dates.split("|")))
+    return _number(F.col(column), kind, formats)
 
 
 @cache
-def parse(column: str, kind: Kind) -> Column:
+def parse(column: str, kind: Kind, formats: Formats = STANDARD_FORMATS) -> Column:
     """The cleaned value. A malformed one, the empty string included, fails the job."""
-    if kind not in FORMATS:
+    if kind in (KEY, TEXT):
         return parse_or_null(column, kind)
     failure = MalformedValueError.as_column(f"{column} is not a valid {kind.value}: <%s>", column)
-    return F.when(F.isnotnull(column), F.coalesce(parse_or_null(column, kind), failure))
+    return F.when(F.isnotnull(column), F.coalesce(parse_or_null(column, kind, formats), failure))
 
 
-def is_malformed(column: str, kind: Kind) -> Column:
+def is_malformed(column: str, kind: Kind, formats: Formats = STANDARD_FORMATS) -> Column:
     """Whether `parse` would fail. Never null."""
-    return F.isnotnull(column) & F.isnull(parse_or_null(column, kind))
+    return F.isnotnull(column) & F.isnull(parse_or_null(column, kind, formats))
 
 
 def has_malformed_value(entity: Entity, columns: Collection[str] | None = None) -> Column:

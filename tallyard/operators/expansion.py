@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The most rows that a single row is turned into at a time.
 RUN_LENGTH = 4096
 
+# Rows that multiply no more than this stay in the task that has them.
+COPIES_IN_PLACE = 64
+
 # A task that generates or formats rows is given between this few and this many.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 2_000_000
 
@@ -36,14 +39,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """One row per whole number `name` from `first` through `last`. Long ranges are shared out in runs."""
-    runs = spread(rows.withColumn("_run", F.explode(F.sequence(first, last, F.lit(RUN_LENGTH)))), "_run")
+    runs = rows.withColumn("_run", F.explode(F.sequence(first, last, F.lit(RUN_LENGTH))))
     run_end = F.least(F.col("_run") + (RUN_LENGTH - 1), last)
-    return runs.withColumn(name, F.explode(F.sequence("_run", run_end))).drop("_run")
+    return spread(runs, *runs.columns).withColumn(name, F.explode(F.sequence("_run", run_end))).drop("_run")
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its positive column `times` says. Only much repeated rows are shuffled."""
+def repeat_rows(rows: DataFrame, times: str, at_most: int | None = None) -> DataFrame:
+    """Each row as often as its positive column `times` says. A known, small bound `at_most` spares the shuffle."""
     count, one = F.col(times), F.lit(1).cast("bigint")
-    few = rows.where(count <= RUN_LENGTH).withColumn("_copy", F.explode(F.sequence(one, count)))
-    many = explode_range(rows.where(count > RUN_LENGTH), one, count, "_copy")
-    return few.union(many).drop(times, "_copy")
+    if at_most is not None and at_most <= COPIES_IN_PLACE:
+        return rows.withColumn("_copy", F.explode(F.sequence(one, count))).drop(times, "_copy")
+    return explode_range(rows, one, count, "_copy").drop(times, "_copy")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyard.entities import CONTRACT_IN_FORCE, CONTRACTS, ENTITIES, LINES, RECEIPTS, Entity
 from tallyard.errors import MalformedValueError
 from tallyard.functions.measures import or_zero
-from tallyard.functions.parsing import parse, parse_or_null
+from tallyard.functions.parsing import STANDARD_FORMATS, Formats, parse, parse_or_null
 from tallyard.operators.dedup import deduplicate
 from tallyard.operators.expansion import repeat_rows
 from tallyard.operators.joins import lookup
@@ -40,7 +40,7 @@ StagedTables = Callable[[Entity], DataFrame]
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """The choices in which the two forms of the cleaned layer differ.
+    """The choices in which forms of the cleaned layer differ, and the `formats` of the extracts.
 
     With `multiply_lines`, an order line appears once for every staged row of its contract, so a
     contract that is listed twice doubles its spend. With `fill_defaults`, an unknown lead time is 0
@@ -49,19 +49,25 @@ class CleaningRules:
 
     multiply_lines: bool = True
     fill_defaults: bool = False
+    formats: Formats = STANDARD_FORMATS
+
+    @classmethod
+    def from_dict(cls, fields: Mapping) -> CleaningRules:
+        """The rules that `dataclasses.asdict` turned into `fields`."""
+        return cls(**{**fields, "formats": Formats(**fields.get("formats", {}))})
 
 
 STANDARD_RULES = CleaningRules()
 RULES_WITH_DEFAULTS = CleaningRules(multiply_lines=False, fill_defaults=True)
 
 
-def typed(raw: DataFrame, entity: Entity, *, strict: bool = True) -> DataFrame:
+def typed(raw: DataFrame, entity: Entity, formats: Formats = STANDARD_FORMATS, *, strict: bool = True) -> DataFrame:
     """Read the entity's columns by their kinds, leaving other columns alone.
 
     A malformed value fails the job, or becomes null if `strict` is off.
     """
-    read = parse if strict else parse_or_null
-    return raw.withColumns({name: read(name, entity.kinds[name]) for name in raw.columns if name in entity.kinds})
+    read, kinds = parse if strict else parse_or_null, entity.kinds
+    return raw.withColumns({name: read(name, kinds[name], formats) for name in raw.columns if name in kinds})
 
 
 def cleaned(raw: DataFrame, entity: Entity, through: str | None = None) -> DataFrame:
@@ -81,13 +87,18 @@ def _contract_flag() -> Column:
     return F.when(F.isnull("contract_id"), NO_CONTRACT).when(F.col("is_in_force"), IN_CONTRACT).otherwise(EXPIRED)
 
 
+def contracts_in_force(raw_contracts: DataFrame) -> DataFrame:
+    """Each `contract_id` of which any staged row is in force."""
+    return raw_contracts.where(_is_in_force()).select("contract_id").distinct()
+
+
 def flag_lines(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
     """Add `contract_flag`, keeping one row per line.
 
     It is `no_contract` without a contract id, `in_contract` if any staged row of that contract is in
     force, and otherwise `expired`, unknown contracts included. Contract dates and owner are ignored.
     """
-    in_force = raw_contracts.where(_is_in_force()).select("contract_id", F.lit(True).alias("is_in_force")).distinct()
+    in_force = contracts_in_force(raw_contracts).withColumn("is_in_force", F.lit(True))
     return lookup(lines, in_force, "contract_id").withColumn("contract_flag", _contract_flag()).drop("is_in_force")
 
 
@@ -103,9 +114,11 @@ def flag_line_copies(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
 
 def detail_table(entity: Entity, staged: StagedTables, rules: CleaningRules, load_time: datetime) -> DataFrame:
     """An entity's table in the cleaned layer: its cleaned records, their flags and the load time."""
-    rows = cleaned(staged(entity), entity)
+    rows = typed(deduplicate(staged(entity).select(*entity.columns), entity), entity, rules.formats)
     if entity is LINES and rules.multiply_lines:
-        rows = repeat_rows(flag_line_copies(rows, staged(CONTRACTS)), "copies")
+        per_contract = staged(CONTRACTS).where(F.trim("contract_id") != "").groupBy("contract_id").count()
+        (most_copies,) = per_contract.agg(or_zero(F.max("count"))).first()
+        rows = repeat_rows(flag_line_copies(rows, staged(CONTRACTS)), "copies", max(most_copies, 1))
     elif entity is LINES:
         rows = flag_lines(rows, staged(CONTRACTS))
     elif entity is RECEIPTS:

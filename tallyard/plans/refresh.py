@@ -56,7 +56,7 @@ def _run_log(warehouse: Warehouse) -> Layer:
 def _finish_steps(warehouse: Warehouse, run: Mapping, stop_after: str) -> None:
     steps = {
         "stg": partial(load_folder, warehouse.stg, **run["source"]),
-        "dds": partial(build_cleaned_layer, warehouse, CleaningRules(**run["rules"])),
+        "dds": partial(build_cleaned_layer, warehouse, CleaningRules.from_dict(run["rules"])),
         "dm": partial(build_marts, warehouse),
     }
     for layer, step in steps.items():

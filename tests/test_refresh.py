@@ -1,13 +1,17 @@
 """The full refresh on the worked example: its results, its failures and its restarts."""
 
 import shutil
+from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallyard.entities import ENTITIES, LINES
 from tallyard.errors import BrokenFileError, MalformedValueError
+from tallyard.functions.parsing import Formats
 from tallyard.plans import marts
-from tallyard.plans.cleaning import RULES_WITH_DEFAULTS, attempt_cleaning, build_cleaned_layer
+from tallyard.plans.cleaning import RULES_WITH_DEFAULTS, CleaningRules, attempt_cleaning, build_cleaned_layer
 from tallyard.plans.controls import refresh_totals
 from tallyard.plans.inputs import open_inputs
 from tallyard.plans.refresh import refresh, resume
@@ -123,3 +127,29 @@ def test_the_second_form_counts_lines_once_and_fills_defaults(warehouse):
     assert rows(contracts.where("contract_id = 'K2'").select("agreed_lead_time_days")) == [(0,)]
     assert rows(receipts.where("receipt_id = 'R4'").select("qty_rejected", "is_rejected")) == [(None, False)]
     assert open_inputs(warehouse.spark, warehouse.root).cleaned(LINES).sameSemantics(lines.select(*LINES.columns))
+
+
+def test_sql_names_follow_a_refresh_and_replaced_tables_can_be_freed(spark, tmp_path):
+    def spend():
+        return spark.sql("SELECT sum(amount_total) FROM followed_dm.dm_q3_contract_share").first()[0]
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    refresh(warehouse, write_extracts(tmp_path / "first"))
+    warehouse.register("followed_")
+    assert spend() != 7
+    one_line = "header\nP1,L1" + "," * 13 + "7,,,"
+    refresh(Warehouse(spark, warehouse.root), write_extracts(tmp_path / "second", suppliers=None, po_lines=one_line))
+    assert spend() == 7
+    assert warehouse.free_replaced() and not warehouse.free_replaced()
+    layers = Warehouse(spark, warehouse.root).layers.values()
+    current = {Path(one.path, folder) for one in layers for table in one.tables.values() for folder in table.folders}
+    assert {marker.parent for marker in Path(warehouse.root).glob("*/*/*/_SUCCESS")} == current
+    assert (spend(), spark.table("followed_stg.suppliers").count()) == (7, 6)
+
+
+def test_a_resumed_refresh_keeps_its_date_and_money_formats(warehouse, tmp_path):
+    rules = CleaningRules(formats=Formats("yyyy-M-d|d/M/yyyy", decimal_marks=",", money_type="decimal(20,4)"))
+    one_line = "header\nP1,L1,7/3/2025" + "," * 12 + '"0,12345",,,'
+    refresh(warehouse, write_extracts(tmp_path / "extracts", po_lines=one_line), rules=rules, stop_after="stg")
+    resume(warehouse)
+    assert rows(warehouse.dds.read(LINES.name).select("po_date", "amount")) == [(date(2025, 3, 7), Decimal("0.1235"))]

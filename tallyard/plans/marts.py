@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from tallyard.functions.measures import TOTAL_TYPE, days_late, mean, percent
 from tallyard.operators.joins import lookup
 from tallyard.operators.running import SplitWindow
 from tallyard.plans.counting import CountedLines, Measures
-from tallyard.storage.scratch import materialize
+from tallyard.storage.concurrency import run_together
+from tallyard.storage.scratch import materialize, release
 from tallyard.storage.warehouse import Layer, Warehouse
 
 
@@ -72,15 +73,19 @@ def _spend_measures() -> Measures:
     return Measures({"amount_no_contract": F.when(F.isnull("contract_id"), amount), "amount_total": amount})
 
 
-def line_receipts(receipts: DataFrame, *by: str) -> DataFrame:
-    """Each line's `receipt_count` and, as far as `receipts` has them, `last_receipt_date` and summed quantities."""
+def _receipt_summaries(receipts: DataFrame) -> list[Column]:
     summaries = {
         "receipt_date": F.max("receipt_date").alias("last_receipt_date"),
         "qty_received": F.sum("qty_received").alias("qty_received"),
         "qty_rejected": F.sum("qty_rejected").alias("qty_rejected"),
     }
     available = [summary for column, summary in summaries.items() if column in receipts.columns]
-    return receipts.groupBy("po_line_id", *by).agg(F.count("*").alias("receipt_count"), *available)
+    return [F.count("*").alias("receipt_count"), *available]
+
+
+def line_receipts(receipts: DataFrame, *by: str) -> DataFrame:
+    """Each line's `receipt_count` and, as far as `receipts` has them, `last_receipt_date` and summed quantities."""
+    return receipts.groupBy("po_line_id", *by).agg(*_receipt_summaries(receipts))
 
 
 def line_delay() -> Column:
@@ -106,6 +111,13 @@ def reject_figures(totals: DataFrame) -> DataFrame:
     return totals.select("supplier_id", "qty_received_total", "qty_rejected_total", share)
 
 
+def _share_figures(totals: DataFrame) -> DataFrame:
+    """The contract-share mart from the totals per flag. The window sees three rows at most."""
+    spend = F.col("amount_total").cast(TOTAL_TYPE)
+    share = percent(spend, F.sum(spend).over(Window.partitionBy())).alias("share_pct")
+    return totals.select("contract_flag", spend, share)
+
+
 def _no_contract_figures(totals: DataFrame, key: str) -> DataFrame:
     amounts = [F.col(name).cast(TOTAL_TYPE) for name in ("amount_no_contract", "amount_total")]
     share = percent(*amounts).alias("no_contract_share_pct")
@@ -133,23 +145,17 @@ def supplier_rejects(lines: CountedLines, receipts: DataFrame) -> DataFrame:
     return reject_figures(delivered.total(["supplier_id"], _quantity_measures()))
 
 
-def _quantities_by_reason(lines: CountedLines, receipts: DataFrame) -> DataFrame:
+def supplier_reject_reasons(lines: CountedLines, receipts: DataFrame) -> DataFrame:
+    """Rejected quantity per supplier and reason. Receipts without a reason share one label."""
     per_reason = line_receipts(receipts.fillna({"reject_reason": REASON_NOT_GIVEN}), "reject_reason")
     # Reasons are free text, so a line can still have any number of them.
     delivered = lines.extended(lookup(per_reason, lines.rows, "po_line_id", "inner"))
-    return delivered.total(["supplier_id", "reject_reason"], _quantity_measures())
-
-
-def supplier_reject_reasons(lines: CountedLines, receipts: DataFrame) -> DataFrame:
-    """Rejected quantity per supplier and reason. Receipts without a reason share one label."""
-    return _quantities_by_reason(lines, receipts).drop("qty_received_total")
+    return delivered.total(["supplier_id", "reject_reason"], _quantity_measures()).drop("qty_received_total")
 
 
 def contract_share(lines: CountedLines) -> DataFrame:
-    """Spend per `contract_flag` and its share of all spend. The window sees three rows at most."""
-    spend = F.col("amount_total").cast(TOTAL_TYPE)
-    share = percent(spend, F.sum(spend).over(Window.partitionBy())).alias("share_pct")
-    return lines.total(["contract_flag"], _spend_measures()).select("contract_flag", spend, share)
+    """Spend per `contract_flag` and its share of all spend."""
+    return _share_figures(lines.total(["contract_flag"], _spend_measures()))
 
 
 def no_contract_spend(lines: CountedLines, key: str) -> DataFrame:
@@ -157,23 +163,40 @@ def no_contract_spend(lines: CountedLines, key: str) -> DataFrame:
     return _no_contract_figures(lines.total([key], _spend_measures()), key)
 
 
+def _delivery_subtotals(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Quantities per supplier and reason, and under a null reason the supplier's quantities and delays in all."""
+    per_reason, per_line = ["po_line_id", "reject_reason"], ["po_line_id"]
+    grouped = receipts.fillna({"reject_reason": REASON_NOT_GIVEN}).groupingSets([per_reason, per_line], *per_reason)
+    delivered = lookup(grouped.agg(*_receipt_summaries(receipts)), lines, "po_line_id", "inner")
+    return (_quantity_measures() | delay_measures(line_delay())).total(delivered, ["supplier_id", "reject_reason"])
+
+
 def build_marts(warehouse: Warehouse, notes: Mapping | None = None) -> None:
-    """Replace all six marts from the stored cleaned layer, or none of them if one fails."""
-    lines = CountedLines(warehouse.dds.read(LINES.name))
-    receipts, suppliers, departments = (warehouse.dds.read(e.name) for e in (RECEIPTS, SUPPLIERS, DEPARTMENTS))
-    # Both reject marts come from this one join of the two large tables.
-    by_reason = materialize(_quantities_by_reason(lines, receipts))
-    rejects = reject_figures(_quantity_measures().of_subtotals().total(by_reason, ["supplier_id"]))
+    """Replace all six marts from the stored cleaned layer, or none of them if one fails.
+
+    One join of the two large tables serves the first three, and one aggregate of the lines the others.
+    """
+    entities = (LINES, RECEIPTS, SUPPLIERS, DEPARTMENTS)
+    lines, receipts, suppliers, departments = (warehouse.dds.read(entity.name) for entity in entities)
+    subtotals = [
+        _delivery_subtotals(lines, receipts),
+        _spend_measures().total(lines, ["supplier_id", "dept_id", "contract_flag"]),
+    ]
+    storing = {number: partial(materialize, rows) for number, rows in enumerate(subtotals)}
+    deliveries, spend = run_together(warehouse.spark, storing).values()
+    in_all, spend_by = deliveries.where("reject_reason IS NULL"), partial(_spend_measures().of_subtotals().total, spend)
+    by_reason = deliveries.dropna(subset="reject_reason").select(*REJECT_REASONS.key, "qty_rejected_total")
     contents = {
-        DELAY: with_name(supplier_delay(lines, receipts), suppliers),
-        REJECTS: with_name(rejects, suppliers),
-        REJECT_REASONS: with_name(by_reason.drop("qty_received_total"), suppliers),
-        CONTRACT_SHARE: contract_share(lines),
-        NO_CONTRACT_SUPPLIERS: with_name(no_contract_spend(lines, "supplier_id"), suppliers),
-        NO_CONTRACT_DEPARTMENTS: with_name(no_contract_spend(lines, "dept_id"), departments),
+        DELAY: with_name(delay_figures(in_all), suppliers),
+        REJECTS: with_name(reject_figures(in_all), suppliers),
+        REJECT_REASONS: with_name(by_reason, suppliers),
+        CONTRACT_SHARE: _share_figures(spend_by(["contract_flag"])),
+        NO_CONTRACT_SUPPLIERS: with_name(_no_contract_figures(spend_by(["supplier_id"]), "supplier_id"), suppliers),
+        NO_CONTRACT_DEPARTMENTS: with_name(_no_contract_figures(spend_by(["dept_id"]), "dept_id"), departments),
     }
     with warehouse.dm.draft(notes) as draft:
         draft.replace_all({mart.name: mart.in_file_order(contents[mart]) for mart in MARTS})
+    release(deliveries, spend)
 
 
 def supplier_positions(lines: CountedLines, receipts: DataFrame) -> DataFrame:

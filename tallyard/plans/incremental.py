@@ -3,6 +3,9 @@
 The cleaned lines are stored once. Merging an extract appends its lines to a table of amendments,
 and reading lays the newest amendment of each line over the stored one. A day's writes are thus as
 large as its extract, not as the history. The amendments are folded in once they have piled up.
+
+The lines that the store started from and the raw extracts are kept as well. When a merged day turns
+out to have changed, the extracts are laid over those lines afresh, so the result is that of a rebuild.
 """
 
 from __future__ import annotations
@@ -15,24 +18,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.entities import LINES
-from tallyard.functions.columns import labels_where
+from tallyard.functions.columns import checksum, labels_where
 from tallyard.functions.measures import TOTAL_TYPE, money_total, or_zero, percent, sum_if
 from tallyard.functions.parsing import has_malformed_value
 from tallyard.operators.dedup import first_per_key, least_first
-from tallyard.plans.cleaning import flag_lines, typed
+from tallyard.plans.cleaning import contracts_in_force, flag_lines, typed
 from tallyard.sources.tables import LINE_UPDATES_SCHEMA
+from tallyard.storage.scratch import materialize
 from tallyard.storage.warehouse import Draft, Layer, Table
 
 log = logging.getLogger(__name__)
 
 BASE, AMENDMENTS, QUARANTINE = "po_lines", "po_line_amendments", "po_line_quarantine"
+OPENING, EXTRACTS = "opening_po_lines", "po_line_extracts"
 OPENING_SHARE, DAILY_SHARE = "opening_contract_share", "daily_contract_share"
 
 # A merge folds the amendments into the stored lines once there are this many per stored line.
 COMPACT_AT = 0.25
 
-# The note that holds the number of rows in each merged extract, by its day.
-_MERGED = "merged_extracts"
+# The notes that hold the checksums of each merged day's parts, and that of the contracts in force.
+_MERGED, _CONTRACTS = "merged_parts", "contracts_in_force"
 
 
 def _is_usable() -> Column:
@@ -90,9 +95,8 @@ class LineStore:
         if BASE in self.layer.tables:
             return
         with self.layer.draft({_MERGED: {}}) as draft:
-            base = draft.replace(BASE, lines.select(*self.columns, F.lit(None).cast("date").alias("extract_date")))
-            draft.tables |= {AMENDMENTS: Table(draft.tables[BASE].schema), QUARANTINE: Table(LINE_UPDATES_SCHEMA)}
-            self._on_initialize(draft, base)
+            draft.replace(OPENING, lines.select(*self.columns, F.lit(None).cast("date").alias("extract_date")))
+            self._rewind(draft)
 
     def current(self) -> DataFrame:
         """One row per line: the stored one, unless a later extract has amended it."""
@@ -102,25 +106,34 @@ class LineStore:
         rivals = base.dropna(subset="extract_date").join(amended, "po_line_id", "semi")
         return untouched.union(_newest(amended.unionByName(rivals)))
 
-    def merge(self, updates: DataFrame) -> None:
-        """Apply, in one step, those extracts in `updates` whose day has not been merged before.
+    def merge(self, updates: DataFrame, *, supplement: bool = False) -> None:
+        """Apply, in one step, those extracts in `updates` that are new or have changed since their merge.
 
-        An extract must come whole; one that has since changed in size is reported, not merged again.
-        Rows without a key or with a malformed value are quarantined.
+        A day's rows are its whole extract and replace any earlier version of it. As a `supplement`,
+        they are added to what that day already has. Either way, a replay changes nothing. Rows without
+        a key or with a malformed value are quarantined.
         """
-        sizes = self._unmerged_sizes(updates)
-        if not sizes:
+        parts = {date.fromisoformat(day): sums for day, sums in self.layer.notes[_MERGED].items()}
+        arrived = {
+            day: int(total)
+            for day, total in updates.groupBy("extract_date").agg(checksum(LINES.columns)).collect()
+            if day not in parts or total not in (*parts[day], sum(parts[day]))
+        }
+        restates = self._must_restate(list(arrived))
+        if not arrived and not restates:
             return
-        days = sorted(map(date.fromisoformat, sizes))
-        fresh = updates.where(F.col("extract_date").isin(days))
-        with self.layer.draft({_MERGED: self.layer.notes[_MERGED] | sizes}) as draft:
-            written = draft.append_all(
-                {
-                    AMENDMENTS: amendments(fresh).select(*self.columns, "extract_date"),
-                    QUARANTINE: fresh.where(~_is_usable()),
-                }
-            )
-            self._on_merge(draft, written[AMENDMENTS], days)
+        parts |= {day: [*(parts.get(day, []) if supplement else []), total] for day, total in arrived.items()}
+        has_arrived, stored = F.col("extract_date").isin(list(arrived)), self.layer.read(EXTRACTS)
+        rows = updates.where(has_arrived).select(*stored.columns)
+        with self.layer.draft({_MERGED: {day.isoformat(): sums for day, sums in parts.items()}}) as draft:
+            if restates:
+                log.info("What was merged into %s has changed, so its extracts are applied afresh", self.layer.path)
+                rows = rows.union(stored if supplement else stored.where(~has_arrived))
+                self._rewind(draft)
+            amended = amendments(rows).select(*self.columns, "extract_date")
+            written = draft.append_all({EXTRACTS: rows, AMENDMENTS: amended, QUARANTINE: rows.where(~_is_usable())})
+            if days := sorted(parts if restates else arrived):
+                self._on_merge(draft, written[AMENDMENTS], days)
         if self.layer.row_count(AMENDMENTS) > COMPACT_AT * self.layer.row_count(BASE):
             self.compact()
 
@@ -129,17 +142,14 @@ class LineStore:
         base = self.layer.write(BASE, self.current())
         self.layer.commit({BASE: base, AMENDMENTS: Table(base.schema)})
 
-    def _unmerged_sizes(self, updates: DataFrame) -> dict[str, int]:
-        """The number of rows in each extract that is new to the store, by its day."""
-        merged = self.layer.notes[_MERGED]
-        sizes = {day.isoformat(): size for day, size in updates.groupBy("extract_date").count().collect()}
-        for day in sorted(sizes.keys() & merged.keys()):
-            if sizes[day] != merged[day]:
-                log.warning("The extract of %s was merged with %d rows and now has %d", day, merged[day], sizes[day])
-        return {day: size for day, size in sizes.items() if day not in merged}
+    def _must_restate(self, arrived: list[date]) -> bool:
+        """Whether the extracts of these days cannot simply be laid over what is stored."""
+        return not set(arrived).isdisjoint(self.merged_days)
 
-    def _on_initialize(self, draft: Draft, lines: DataFrame) -> None:
-        """Lets a subclass publish further tables together with the first lines."""
+    def _rewind(self, draft: Draft) -> None:
+        """Put all tables into their state before any extract. The opening lines are shared, not copied."""
+        opening, no_updates = draft.table(OPENING), Table(LINE_UPDATES_SCHEMA)
+        draft.tables |= {BASE: opening, AMENDMENTS: Table(opening.schema), EXTRACTS: no_updates, QUARANTINE: no_updates}
 
     def _on_merge(self, draft: Draft, amended: DataFrame, days: list[date]) -> None:
         """Lets a subclass publish further rows together with the amendments of `days`."""
@@ -149,15 +159,16 @@ class ContractShareStore(LineStore):
     """The contract-share mart as it stood after each extract, and as much of each line as that needs.
 
     An amended line is taken out of its old flag's totals and put into its new flag's, so only the
-    amended lines are aggregated. Extracts must come in date order, as later days build on earlier
-    ones, and the contracts must stay those that the store was started with.
+    amended lines are aggregated. Later days build on earlier ones, and all on the contracts in force.
+    So an extract that comes out of turn, or a change in those contracts, has every day restated.
     """
 
     columns = ("po_line_id", "contract_id", "amount")
 
     def __init__(self, layer: Layer, raw_contracts: DataFrame):
         super().__init__(layer)
-        self.raw_contracts = raw_contracts
+        self.raw_contracts = materialize(raw_contracts.select("contract_id", "status"))
+        self._in_force = int(contracts_in_force(self.raw_contracts).agg(checksum(["contract_id"])).first()[0])
 
     def history(self) -> DataFrame:
         """Lines, spend and share of spend per `extract_date` and contract flag."""
@@ -169,28 +180,32 @@ class ContractShareStore(LineStore):
             .drop("valued_lines", "amount")
         )
 
-    def _on_initialize(self, draft: Draft, lines: DataFrame) -> None:
-        draft.replace(OPENING_SHARE, self._totals(lines.withColumn("weight", F.lit(1))))
-        draft.tables[DAILY_SHARE] = Table(draft.tables[OPENING_SHARE].schema)
+    def _must_restate(self, arrived: list[date]) -> bool:
+        out_of_turn = min(arrived, default=date.max) <= max(self.merged_days, default=date.min)
+        return out_of_turn or self.layer.notes[_CONTRACTS] != self._in_force
+
+    def _rewind(self, draft: Draft) -> None:
+        super()._rewind(draft)
+        if self.layer.notes.get(_CONTRACTS) != self._in_force:
+            draft.replace(OPENING_SHARE, self._totals(draft.read(OPENING).withColumn("weight", F.lit(1))))
+            draft.notes[_CONTRACTS] = self._in_force
+        draft.tables[DAILY_SHARE] = Table(draft.table(OPENING_SHARE).schema)
 
     def _on_merge(self, draft: Draft, amended: DataFrame, days: list[date]) -> None:
-        entries = self._balance_before(days[0]).union(self._totals(self._movements(amended)))
+        if last_day := max((day for day in self.merged_days if day < days[0]), default=None):
+            balance = draft.read(DAILY_SHARE).where(F.col("extract_date") == last_day)
+            earlier = draft.read(BASE).union(self.layer.read(AMENDMENTS))
+        else:
+            balance, earlier = draft.read(OPENING_SHARE), draft.read(OPENING)
+        entries = balance.union(self._totals(self._movements(amended, earlier)))
         since = F.coalesce("extract_date", F.lit(days[0]))
         spread_over_days = entries.withColumn("day", F.explode(F.filter(F.lit(days), lambda day: day >= since)))
         daily = _balances(spread_over_days.withColumn("extract_date", F.col("day")))
         draft.append(DAILY_SHARE, daily.where("line_count > 0"))
 
-    def _balance_before(self, day: date) -> DataFrame:
-        last_day = max(self.merged_days, default=None)
-        if last_day is None:
-            return self.layer.read(OPENING_SHARE)
-        if last_day > day:
-            raise ValueError(f"the extract of {day} comes after that of {last_day} was merged")
-        return self.layer.read(DAILY_SHARE).where(F.col("extract_date") == last_day)
-
-    def _movements(self, amended: DataFrame) -> DataFrame:
+    def _movements(self, amended: DataFrame, earlier: DataFrame) -> DataFrame:
         """Each amendment with `weight` 1, and on the same day the version that it replaces with -1."""
-        stored = self.layer.read(BASE).union(self.layer.read(AMENDMENTS)).join(amended, "po_line_id", "semi")
+        stored = earlier.join(amended, "po_line_id", "semi")
         line = F.struct("contract_id", "amount")
         previous = F.lag(line).over(Window.partitionBy("po_line_id").orderBy("extract_date"))
         return (

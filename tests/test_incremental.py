@@ -1,6 +1,7 @@
-"""Daily extracts give the same result one at a time, out of turn or replayed as all at once."""
+"""Daily extracts give the same result one at a time, out of turn, corrected or replayed as all at once."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallyard.quality.jobs import quarantine_line_updates
 from tallyard.quality.quarantine import ACCEPTED, QUARANTINED
 from tallyard.sources.tables import read_line_updates
 from tallyard.storage.warehouse import Layer
-from tests.support import assert_same_table, query
+from tests.support import assert_same_table, query, rows, write_tables
 
 
 @pytest.fixture
@@ -49,36 +50,57 @@ def test_a_merge_does_not_rewrite_the_stored_lines(spark, odd_dir, extract, tmp_
     assert (store.layer.tables[incremental.BASE], store.merged_days) == (base, [date(2026, 1, 1)])
 
 
-def test_an_extract_that_has_grown_since_its_merge_is_reported(spark, odd_dir, extract, tmp_path, caplog):
-    store = LineStore(Layer(spark, tmp_path))
-    store.initialize(RawTables(spark, odd_dir).cleaned(LINES))
-    store.merge(extract(1))
-    version = store.layer.version
-    store.merge(extract(1).union(extract(1)))
-    assert store.layer.version == version
-    assert "extract of 2026-01-01 was merged with" in caplog.text
+def line(key, amount, day=None, contract=None):
+    return {"po_line_id": key, "amount": amount, "contract_id": contract, "extract_date": day and date(2026, 1, day)}
+
+
+STORED = {"po_lines": [line("L1", "1", contract="C")], "contracts": [{"contract_id": "C", "status": "Истёк"}]}
+SENT = [line("L1", "50", 1, "C"), line("L2", "2", 1), line("L2", "x", 1), line("L4", "4", 2)]
+CHANGES = {
+    "second part": {"po_line_updates": [*SENT, line("L3", "3", 1), line("L2", "1", 1), line("L1", "60", 1, "C")]},
+    "corrected day": {"po_line_updates": [line("L3", "3", 1), line("L2", "9", 1), line("L5", "5", 1), SENT[-1]]},
+    "changed contract": {
+        "contracts": [{"contract_id": "C", "status": "Действует"}],
+        "po_line_updates": [*SENT, line("L1", "100", 3, "C")],
+    },
+}
+
+
+@pytest.mark.parametrize("change", CHANGES)
+@pytest.mark.parametrize("job", [jobs.upsert_lines, jobs.daily_contract_share])
+def test_a_second_run_over_changed_input_equals_a_rebuild(spark, tmp_path, job, change):
+    out, changed = tmp_path / "out", write_tables(tmp_path / "changed", STORED | CHANGES[change])
+    job(spark, write_tables(tmp_path / "sent", STORED | {"po_line_updates": SENT}), str(out))
+    assert_same_table(job(spark, changed, str(out)), query(changed, sql_for(job)))
+    files = sorted(out.rglob("*"))
+    job(spark, changed, str(out))
+    assert sorted(out.rglob("*")) == files
+
+
+def test_a_supplement_adds_to_its_day_once(spark, tmp_path):
+    store = LineStore(Layer(spark, tmp_path / "out"))
+    store.initialize(RawTables(spark, write_tables(tmp_path / "stored", STORED)).cleaned(LINES))
+    first, second = (
+        read_line_updates(spark, write_tables(tmp_path / name, {"po_line_updates": records}))
+        for name, records in {"first": SENT[:2], "second": [line("L2", "3", 1), line("L3", "3", 1), SENT[2]]}.items()
+    )
+    for part in (first, second, second):
+        store.merge(part, supplement=True)
+    store.merge(first.union(second))
+    assert dict(rows(store.current().select("po_line_id", "amount"))) == {"L1": Decimal(50), "L2": 2, "L3": 3}
+    assert store.layer.row_count(incremental.QUARANTINE) == 1
 
 
 def test_contract_share_moves_day_by_day_like_a_rebuild(spark, odd_dir, extract, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "COMPACT_AT", 0.07)
     tables = RawTables(spark, odd_dir)
-    for days in ([1], [1, 2], [3], [2], [4]):
+    for days in ([2], [1, 2], [3], [2], [4]):
         store = ContractShareStore(Layer(spark, tmp_path), tables.raw(CONTRACTS))
         store.initialize(tables.cleaned(LINES))
         store.merge(extract(*days))
     assert_same_table(store.history(), query(odd_dir, sql_for(jobs.daily_contract_share)))
 
 
-def test_contract_share_refuses_an_extract_from_before_the_last(spark, odd_dir, extract, tmp_path):
-    tables = RawTables(spark, odd_dir)
-    store = ContractShareStore(Layer(spark, tmp_path), tables.raw(CONTRACTS))
-    store.initialize(tables.cleaned(LINES))
-    store.merge(extract(2))
-    with pytest.raises(ValueError, match="2026-01-01"):
-        store.merge(extract(1))
-    assert store.merged_days == [date(2026, 1, 2)]
-
-
 def test_screening_stores_every_row_unchanged_on_one_side(spark, odd_dir, tmp_path):
     quarantine_line_updates(spark, odd_dir, str(tmp_path))
     layer = Layer.at(spark, str(tmp_path), "screened_line_updates")

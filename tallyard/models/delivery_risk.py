@@ -7,7 +7,7 @@ prediction. Nor is `po_status` used, which would give away how a line ended.
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,9 @@ from tallyard.models.regression import predict_outcome
 from tallyard.operators.joins import lookup
 from tallyard.plans.marts import line_receipts
 
-# Lines promised this close to the cut-off are not trained on, since only the punctual ones have arrived.
-SETTLING_TIME = timedelta(days=14)
-
-# Longer lead times are taken for mistyped dates and are not trained on.
-MAX_LEAD_DAYS = 180
-
-# In training, a delivery is at most this early or late, so that one accident does not mark a supplier.
-MAX_SLIP_DAYS = 30
+# Of the lines promised shortly before the cut-off, the late ones have not all arrived. That bias is a trait
+# of its own, which fades over about this many days and which the lines to predict do not have.
+SETTLING_DAYS = 7
 
 
 def _purchase_traits(quantity: str, day: str) -> dict[str, Column]:
@@ -38,16 +33,16 @@ def _purchase_traits(quantity: str, day: str) -> dict[str, Column]:
 
 def _line_traits() -> dict[str, Column]:
     tightness = F.exp(F.greatest("promised_days", F.lit(0)) / -7)
-    return {**_purchase_traits("qty_ordered", "promised_delivery_date"), "tightness": tightness}
+    unsettled = F.when(F.isnull("outcome"), 0.0).otherwise(F.exp(F.greatest("days_due", F.lit(0)) / -SETTLING_DAYS))
+    return {**_purchase_traits("qty_ordered", "promised_delivery_date"), "tightness": tightness, "unsettled": unsettled}
 
 
 def _lines_as_known_on(lines: DataFrame, receipts: DataFrame, cutoff: date, outcome: Column) -> DataFrame:
-    """The lines ordered from `cutoff` on, and those earlier ones whose `outcome` was settled by then.
+    """The lines ordered from `cutoff` on, and with their `outcome` all earlier ones that had a receipt by then.
 
     `outcome` can use `promised_days` and `slip_days`, the days from the promise to the last receipt.
     """
     is_past = F.col("po_date") < cutoff
-    is_settled = is_past & (F.col("promised_delivery_date") < cutoff - SETTLING_TIME)
     return (
         lines.dropna(subset=["po_line_id", "po_date", "promised_delivery_date"])
         .join(line_receipts(receipts.where(F.col("receipt_date") < cutoff)), "po_line_id", "left")
@@ -56,9 +51,10 @@ def _lines_as_known_on(lines: DataFrame, receipts: DataFrame, cutoff: date, outc
                 "promised_days": F.datediff("promised_delivery_date", "po_date"),
                 "slip_days": F.datediff("last_receipt_date", "promised_delivery_date"),
                 "age_days": F.datediff(F.lit(cutoff), "po_date"),
+                "days_due": F.datediff(F.lit(cutoff), "promised_delivery_date"),
             }
         )
-        .withColumn("outcome", F.when(is_settled, outcome))
+        .withColumn("outcome", F.when(is_past, outcome))
         .where(F.isnotnull("outcome") | ~is_past)
     )
 
@@ -70,12 +66,15 @@ def late_delivery_risk(lines: DataFrame, receipts: DataFrame, cutoff: date) -> D
     return predicted.withColumnRenamed("prediction", "late_probability")
 
 
-def lead_times(lines: DataFrame, receipts: DataFrame, cutoff: date) -> DataFrame:
-    """For each line ordered from `cutoff` on, the promised days to delivery and the days to expect."""
+def lead_times(lines: DataFrame, receipts: DataFrame, cutoff: date, robust_days: float = 30.0) -> DataFrame:
+    """For each line ordered from `cutoff` on, the promised days to delivery and the days to expect.
+
+    Lines have the weights of a pseudo-Huber loss around the promise. A slip far beyond `robust_days`,
+    be it an accident or a mistyped year, therefore pulls no harder than one of about that length.
+    """
     promised, slip = F.col("promised_days"), F.col("slip_days")
-    tempered = F.least(F.greatest(slip, F.lit(-MAX_SLIP_DAYS)), F.lit(MAX_SLIP_DAYS))
-    rows = _lines_as_known_on(lines, receipts, cutoff, F.when((promised + slip).between(0, MAX_LEAD_DAYS), tempered))
-    predicted = predict_outcome(rows, _line_traits(), ["po_line_id", "promised_days"], "gaussian")
+    rows, weight = _lines_as_known_on(lines, receipts, cutoff, slip), 1 / F.hypot(slip / robust_days, F.lit(1))
+    predicted = predict_outcome(rows, _line_traits(), ["po_line_id", "promised_days"], "gaussian", weight)
     expected = F.greatest(promised + F.col("prediction"), F.lit(0.0))
     return predicted.select("po_line_id", promised, expected.alias("predicted_days"))
 

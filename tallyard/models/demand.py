@@ -35,18 +35,20 @@ HALF_TRUST_LINES = 100
 def _yearly_pattern(totals: Mapping[int, int], horizon: int) -> tuple[list[float], float]:
     """Each forecast week's lines per line of the `LEVEL_WEEKS`, and how far to trust that, from 0 to 1.
 
-    `totals` are all categories' lines by week, counted from the first forecast week as 0.
+    `totals` are all categories' lines by week, counted from the first forecast week as 0. An empty week
+    a year ago, as before the records begin, lowers the trust instead of passing for growth since then.
     """
     year_ago = [totals.get(week - WEEKS_PER_YEAR, 0) for week in range(-LEVEL_WEEKS, 0)]
-    if not all(year_ago):
+    if not any(year_ago):
         return [0.0] * horizon, 0.0
 
     def usual(week: int) -> float:
         around = sorted(totals.get(week + shift, 0) for shift in range(-SMOOTHING_WEEKS, SMOOTHING_WEEKS + 1))
         return fmean(around[1:-1])
 
-    trust = fmean(year_ago) / (fmean(year_ago) + HALF_TRUST_LINES)
-    return [usual(week - WEEKS_PER_YEAR) / sum(year_ago) for week in range(horizon)], trust
+    covered = fmean(map(bool, year_ago))
+    trust = covered * fmean(year_ago) / (fmean(year_ago) + HALF_TRUST_LINES)
+    return [usual(week - WEEKS_PER_YEAR) * covered / sum(year_ago) for week in range(horizon)], trust
 
 
 def category_forecast(lines: DataFrame, first_week: date, horizon: int = 13) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.measures import or_zero
 from tallyard.operators.joins import lookup
-from tallyard.storage.scratch import materialize, materialize_measured
+from tallyard.storage.scratch import materialize, materialize_measured, release
 
 MAX_ITERATIONS = 1000
 
@@ -77,7 +77,7 @@ def supplier_price_effects(lines: DataFrame, penalty: float = 10.0, tolerance: f
         F.sum("premium").alias("residual"),
         *(F.lit(0.0).alias(name) for name in ("direction", "response", "effect")),
     )
-    last_norm = last_step = None
+    last_norm, last_step, stored = None, None, state
     for _ in range(MAX_ITERATIONS):
         state, sums = materialize_measured(
             _with_product(state, cells, penalty),
@@ -85,7 +85,10 @@ def supplier_price_effects(lines: DataFrame, penalty: float = 10.0, tolerance: f
             norm=F.sum(F.col("residual") * F.col("guess")),
             curvature=F.sum(F.col("product") * F.col("guess")),
         )
+        release(stored)
+        stored = state
         if sums["worst"] <= tolerance * penalty:
+            release(cells)
             return state.select("supplier_id", "line_count", F.exp("effect").alias("price_factor"))
         norm, curvature, momentum = sums["norm"], sums["curvature"], 0.0
         if last_norm:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.measures import or_zero
 from tallyard.operators.joins import lookup
-from tallyard.storage.scratch import materialize, materialize_measured
+from tallyard.storage.scratch import materialize_measured, release
 
 # A training row's track record leaves out its own fold, or the model would learn to read the answer from it.
 FOLDS = 10
@@ -28,19 +28,17 @@ PRIOR_ROWS = {"supplier_id": 15, "category": 100}
 # In a recent track record, an outcome counts half after this many days.
 HALF_LIFE_DAYS = 120
 
-# With fewer training rows than this, every row is given the average outcome.
-MIN_TRAINING_ROWS = 50
-
 # A ridge penalty that weighs as much as this many rows keeps a constant or decisive trait harmless.
 PENALTY = 1.0
 
 
 def _track_records(examples: DataFrame, key: str, average: float) -> DataFrame:
     """Per key and fold, the other folds' smoothed mean outcome: `<key>_usual`, and by age `<key>_recent`."""
-    freshness = F.when(F.isnotnull("outcome"), F.pow(0.5, F.col("age_days") / HALF_LIFE_DAYS))
+    weight = F.col("weight")
+    freshness = weight * F.pow(0.5, F.col("age_days") / HALF_LIFE_DAYS)
     sums = {
-        "rows": F.count("outcome"),
-        "total": F.sum("outcome"),
+        "rows": F.sum(weight),
+        "total": F.sum(weight * F.col("outcome")),
         "recent_rows": F.sum(freshness),
         "recent_total": F.sum(freshness * F.col("outcome")),
     }
@@ -56,40 +54,52 @@ def _track_records(examples: DataFrame, key: str, average: float) -> DataFrame:
 
 
 def predict_outcome(
-    rows: DataFrame, traits: Mapping[str, Column], kept: Sequence[str], family: Literal["binomial", "gaussian"]
+    rows: DataFrame,
+    traits: Mapping[str, Column],
+    kept: Sequence[str],
+    family: Literal["binomial", "gaussian"],
+    weight: Column | float = 1.0,
 ) -> DataFrame:
-    """Learn from the rows that have an `outcome`, and give the `kept` columns of the others a `prediction`.
+    """Learn from all rows that have an `outcome`, and give the `kept` columns of the others a `prediction`.
 
     `kept` must identify a row. `rows` also need `supplier_id`, `category` and the `age_days` of the outcome.
+    Each counts by its `weight`. The fewer they are, the closer the penalty keeps predictions to their average.
     """
     is_known = F.isnotnull("outcome")
     # Rows to predict get a fold of their own, so that their track records draw on every outcome.
     fold = F.when(is_known, F.pmod(F.xxhash64(*kept), FOLDS)).otherwise(FOLDS)
-    examples, known = materialize_measured(
-        rows.withColumns({**traits, "fold": fold, "outcome": F.col("outcome").cast("double")}).select(
-            *dict.fromkeys([*kept, *PRIOR_ROWS]), *traits, "fold", "outcome", "age_days"
-        ),
+    labels = {"fold": fold, "outcome": F.col("outcome").cast("double"), "weight": F.when(is_known, weight)}
+    labelled, known = materialize_measured(
+        rows.withColumns(traits | labels).select(*dict.fromkeys([*kept, *PRIOR_ROWS]), *traits, *labels, "age_days"),
         rows=F.count("outcome"),
-        average=or_zero(F.avg("outcome")),
+        average=or_zero(F.sum(F.col("weight") * F.col("outcome")) / F.sum("weight")),
         variance=F.var_pop("outcome"),
     )
-    if known["rows"] < MIN_TRAINING_ROWS or not known["variance"]:
-        return examples.where(~is_known).select(*kept, F.lit(known["average"]).alias("prediction"))
+    # Where the outcomes or all the features are constant, the average is the exact fit.
+    average = labelled.where(~is_known).select(*kept, F.lit(known["average"]).alias("prediction"))
+    if not known["variance"]:
+        return average
 
     def link(mean: str) -> Column:
         return F.log(F.col(mean) / (1 - F.col(mean))) if family == "binomial" else F.col(mean)
 
-    track_records = {key: _track_records(examples, key, known["average"]) for key in PRIOR_ROWS}
-    for key, table in track_records.items():
-        examples = lookup(examples, table, [key, "fold"], match_nulls=True)
+    examples = labelled
+    for key in PRIOR_ROWS:
+        examples = lookup(examples, _track_records(labelled, key, known["average"]), [key, "fold"], match_nulls=True)
     records = {
         "supplier_level": link("supplier_id_usual"),
         "supplier_drift": link("supplier_id_recent") - link("supplier_id_usual"),
         "category_level": link("category_usual"),
     }
-    features = [*records, *traits]
-    examples = materialize(examples.withColumns(records).select(*kept, "outcome", *features))
-    learner = GeneralizedLinearRegression(family=family, labelCol="outcome", regParam=PENALTY / known["rows"], tol=1e-3)
+    spreads = {name: F.stddev_pop(F.when(is_known, F.col(name))) for name in (*records, *traits)}
+    examples, spread = materialize_measured(examples.withColumns(records).select(*kept, *labels, *spreads), **spreads)
+    # The solver would take the rounding noise of a constant feature for variance, and then not move at all.
+    if not (features := [name for name in spreads if spread[name] > 1e-6]):
+        return average
+    release(labelled)
+    learner = GeneralizedLinearRegression(
+        family=family, labelCol="outcome", weightCol="weight", regParam=PENALTY / known["rows"], tol=1e-3
+    )
     model = learner.fit(examples.where(is_known).withColumn("features", array_to_vector(F.array(*features))))
     score = sum((F.col(name) * weight for name, weight in zip(features, model.coefficients.tolist())), model.intercept)
     prediction = 1 / (1 + F.exp(-score)) if family == "binomial" else score

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACTS, LINES, RECEIPTS, SUPPLIERS
-from tallyard.models import anomalies, delivery_risk, demand, jobs, recommendations
+from tallyard.models import anomalies, delivery_risk, demand, jobs, recommendations, regression
 from tallyard.plans.inputs import RawTables
 from tallyard.registry import jobs_of
 from tests.support import assert_same_table, frame, query_frame, rows, write_tables
@@ -81,6 +81,47 @@ def test_later_outcomes_do_not_reach_a_prediction(spark, sample_dir, model):
     assert_same_table(blinded, model(lines, receipts, jobs.RISK_CUTOFF))
 
 
+@pytest.mark.parametrize("job", [jobs.late_delivery_risk, jobs.lead_times])
+def test_every_earlier_line_with_a_receipt_is_trained_on(spark, odd_dir, monkeypatch, job):
+    trained_on, fit = [], regression.GeneralizedLinearRegression.fit
+
+    def watched_fit(learner, examples):
+        trained_on.extend(frame(examples.where("weight > 0").select("outcome")).outcome)
+        return fit(learner, examples)
+
+    monkeypatch.setattr(regression.GeneralizedLinearRegression, "fit", watched_fit)
+    job(spark, odd_dir)
+    past = query_frame(odd_dir, LINE_OUTCOMES).query("not is_scored").dropna(subset="outcome")
+    assert sorted(trained_on) == sorted(past.lead_days - past.promise if job is jobs.lead_times else past.outcome)
+
+
+def test_predictions_grow_smoothly_with_the_evidence(spark, tmp_path):
+    def risks(count):
+        past = {"po_date": "2025-01-01", "promised_delivery_date": "2025-01-10"}
+        new = {"po_date": "2026-01-01", "promised_delivery_date": "2026-01-10"}
+        lines = [past | {"supplier_id": ("late", "punctual")[n % 2]} for n in range(count)]
+        lines = numbered_lines([*lines, new | {"supplier_id": "late"}, new | {"supplier_id": "punctual"}])
+        days = ("2025-01-20", "2025-01-09")
+        receipts = [{"receipt_id": f"R{n}", "po_line_id": f"L{n}", "receipt_date": days[n % 2]} for n in range(count)]
+        folder = write_tables(tmp_path / str(count), {"po_lines": lines, "receipts_qc": receipts})
+        return list(frame(jobs.late_delivery_risk(spark, folder)).sort_values("supplier_id").late_probability)
+
+    assert all(0.3 < risk < 0.7 for risk in risks(2))
+    late, punctual = risks(49)
+    assert late > 0.75 and punctual < 0.25 and risks(50) == pytest.approx([late, punctual], abs=0.03)
+
+
+def test_one_empty_week_a_year_ago_barely_moves_the_forecast(spark):
+    first_week = jobs.FIRST_FORECAST_WEEK
+    weeks = spark.range(-100, 0).selectExpr("int(id) AS week", "explode(sequence(1, IF(pmod(id, 52) < 20, 900, 300)))")
+    lines = weeks.withColumns({"category": F.lit("c"), "po_date": F.date_add(F.lit(first_week), F.col("week") * 7)})
+    whole, gapped = (
+        frame(demand.category_forecast(table, first_week)).forecast_lines.sum()
+        for table in (lines, lines.where("week != -60"))
+    )
+    assert whole > 2 * 13 * 300 and gapped == pytest.approx(whole, rel=0.04)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_price_effects_are_those_of_the_exact_ridge_solution(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most ranges of keys in a filter that is pushed into a scan.
+KEY_RANGES = 32
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", *, match_nulls: bool = False
@@ -27,10 +32,24 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `stored` rows that have one of the values in the single column of `keys`, null included.
+
+    `keys` is read more than once. Its values are summed up in a few ranges, which Spark hands to the
+    scan. Of files sorted by that column, only the pages that overlap a range are then read.
+    """
+    (key,) = keys.columns
+    parts = keys.dropna().repartitionByRange(KEY_RANGES, key).groupBy(F.spark_partition_id())
+    in_range = [F.col(key).between(first, last) for _, first, last in parts.agg(F.min(key), F.max(key)).collect()]
+    return lookup(stored.where(reduce(or_, in_range, F.isnull(key))), keys, key, "semi", match_nulls=True)
+
+
+def lookup_as_of(
+    rows: DataFrame, versions: DataFrame, key: str, day: str, valid_from: str, how: str = "inner"
+) -> DataFrame:
     """Join each row to its key's version with the latest `valid_from` on or before the row's `day`.
 
-    `versions` has one row per key and `valid_from`. Rows without such a version are left out.
+    `versions` has one row per key and `valid_from`. Rows without such a version need a `left` join.
     Versions are carried forward over the distinct days that are asked for, so a key's share of
     the sorting is bounded by the calendar, however many rows it has.
     """
@@ -45,4 +64,4 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, valid
         .where("_change IS NULL AND _version IS NOT NULL")
         .select(key, day, "_version.*")
     )
-    return lookup(rows, answers, [key, day], "inner")
+    return lookup(rows, answers, [key, day], how)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -24,7 +25,7 @@ from tallyard.sources.csv_reader import read_csv
 from tallyard.sources.landed_files import inspect_files, is_sound, read_records
 from tallyard.sources.tables import LANDED_FILES_SCHEMA
 from tallyard.storage.concurrency import run_together
-from tallyard.storage.scratch import local_table
+from tallyard.storage.scratch import local_table, materialize, release
 from tallyard.storage.warehouse import Layer, Table
 
 log = logging.getLogger(__name__)
@@ -101,38 +102,46 @@ def load_folder(
 def load_drops(staging: Layer, files: DataFrame) -> DataFrame:
     """Run one load per `drop_date` of landed files, oldest first, and report each outcome.
 
-    An entity's files in a drop form its extract. A broken file stops its own drop only.
+    An entity's files in a drop form its extract. A broken file stops its own drop only. However many
+    drops there are, the files are scanned once to judge them and once per entity to parse them.
     """
 
-    def write(day: date, entity: Entity) -> Table:
-        return staging.write(entity.name, read_records(files.where(F.col("drop_date") == day), entity))
+    def write(entity: Entity, days: list[date]) -> dict[date, Table]:
+        records = read_records(files.where(F.col("drop_date").isin(days)), entity, "drop_date")
+        numbers = {day: number for number, day in enumerate(days, 1)}
+        numbered = records.withColumn("drop_date", F.array_position(F.lit(days), F.col("drop_date")))
+        table = staging.write_parts(entity.name, numbered, "drop_date", numbers.values())
+        return {day: table.parts([number]) for day, number in numbers.items()}
 
     extracts = defaultdict(dict)
     for day, name, sound in inspect_files(files).groupBy("drop_date", "entity").agg(F.every(is_sound())).collect():
         extracts[day][name] = sound
     loads = {day: _outcomes(extracts[day]) for day in sorted(extracts)}
-    loadable = [(day, entity) for day in loads for entity in ENTITIES if loads[day][entity] == LOADED]
+    loadable = {entity: [day for day in loads if loads[day][entity] == LOADED] for entity in ENTITIES}
 
     create_staging_tables(staging)
-    written = run_together(staging.spark, {extract: partial(write, *extract) for extract in loadable})
+    written = run_together(staging.spark, {e: partial(write, e, days) for e, days in loadable.items() if days})
     report = []
     for day, outcomes in loads.items():
-        _publish(staging, outcomes, {entity: table for (drop, entity), table in written.items() if drop == day})
+        _publish(staging, outcomes, {entity: tables[day] for entity, tables in written.items() if day in tables})
         report += [(day, entity.name, outcomes[entity], staging.row_count(entity.name)) for entity in ENTITIES]
     return local_table(staging.spark, report, "drop_date date, entity string, outcome string, rows_after bigint")
 
 
-def traced_tables(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> dict[str, DataFrame]:
+@contextmanager
+def traced_tables(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Iterator[dict[str, DataFrame]]:
     """Landed files as rows for the tables in `TRACED_SCHEMAS`, taking or refusing each file on its own.
 
     A broken file gives no record at all. The log keeps its bytes in quarantine, for someone to repair.
+    The files are judged once, and their verdicts are stored for the length of the block.
     """
-    inspected = inspect_files(files)
+    inspected = materialize(inspect_files(files).select(*files.columns, "verdict"))
     sound, quarantined = inspected.where(is_sound()), F.when(~is_sound(), F.col("content"))
-    return {
-        FILE_LOG: inspected.withColumn("content", quarantined).select(*files.columns, "verdict"),
+    yield {
+        FILE_LOG: inspected.withColumn("content", quarantined),
         **{entity.name: read_records(sound, entity, "file_id", "drop_date") for entity in entities},
     }
+    release(inspected)
 
 
 def report_refused(file_log: DataFrame) -> None:

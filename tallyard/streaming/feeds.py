@@ -14,8 +14,8 @@ from tallyard.plans.cleaning import typed
 from tallyard.plans.staging import FILE_LOG, report_refused, traced_tables
 from tallyard.sources.landed_files import is_sound
 from tallyard.storage.scratch import cached
-from tallyard.storage.warehouse import Draft, Layer
-from tallyard.streaming.ledger import Ledger
+from tallyard.storage.warehouse import Draft, Layer, Table
+from tallyard.streaming.ledger import Ledger, publish
 
 SUPPLIER_VERSIONS = Ledger(SUPPLIERS, tuple(SUPPLIERS.columns))
 SUPPLIERS_SCHEMA = (
@@ -23,6 +23,10 @@ SUPPLIERS_SCHEMA = (
     "status string, payment_terms string, created_at date, updated_at date"
 )
 
+# The supplier table as of the last batch, whether or not it could be published, in parts by a hash of the id.
+MERGED_SUPPLIERS = "merged_suppliers"
+SUPPLIER_PARTS = 32
+
 REJECT_FEED = "rejected_receipts"
 REJECT_FEED_SCHEMA = (
     "receipt_id string, po_line_id string, receipt_date date, qty_rejected int, reject_reason string, "
@@ -32,7 +36,8 @@ REJECT_FEED_SCHEMA = (
 
 def ingest_files(draft: Draft, files: DataFrame) -> None:
     """Append the records of sound files to their staging tables, and quarantine broken files in the log."""
-    report_refused(draft.append_all(traced_tables(files))[FILE_LOG])
+    with traced_tables(files) as tables:
+        report_refused(draft.append_all(tables)[FILE_LOG])
 
 
 def ingest_summary(layer: Layer) -> DataFrame:
@@ -50,12 +55,23 @@ def ingest_summary(layer: Layer) -> DataFrame:
     )
 
 
-def merge_suppliers(draft: Draft, raw_suppliers: DataFrame) -> None:
-    """Merge into the cleaned supplier table those records that beat all seen before them."""
+def merge_suppliers(draft: Draft, raw_suppliers: DataFrame, parts: int = SUPPLIER_PARTS) -> None:
+    """Merge into the cleaned supplier table those records that beat all seen before them.
+
+    Only the parts that hold a winner are rewritten. The first batch fixes the number of `parts`.
+    """
+    parts = draft.notes["supplier_parts"] = draft.layer.notes.get("supplier_parts", parts)
+    part = F.pmod(F.xxhash64(SUPPLIERS.key), parts).alias("part")
     winners = SUPPLIER_VERSIONS.post(draft, raw_suppliers).where("weight > 0").drop("weight")
-    stored = draft.layer.read(SUPPLIERS.name)
-    untouched = lookup(stored, winners.select(SUPPLIERS.key), SUPPLIERS.key, "anti", match_nulls=True)
-    draft.replace(SUPPLIERS.name, untouched.union(winners))
+    numbers = [row.part for row in winners.select(part).distinct().collect()]
+    table = draft.layer.tables.get(MERGED_SUPPLIERS, Table(SUPPLIERS_SCHEMA))
+    touched = table.parts(numbers)
+    others = lookup(draft.layer.scan(touched), winners.select(SUPPLIERS.key), SUPPLIERS.key, "anti", match_nulls=True)
+    rows = others.union(winners).select("*", part).hint("rebalance", "part")
+    untouched = {folder: count for folder, count in table.folders.items() if folder not in touched.folders}
+    rewritten = draft.layer.write_parts(MERGED_SUPPLIERS, rows, "part", numbers)
+    draft.tables[MERGED_SUPPLIERS] = Table(table.schema, untouched | rewritten.folders)
+    publish(draft, SUPPLIERS.name, draft.tables[MERGED_SUPPLIERS])
 
 
 def new_rejections(raw_receipts: DataFrame) -> DataFrame:

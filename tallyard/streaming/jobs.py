@@ -1,8 +1,9 @@
 """The streams, each reading a folder of raw Parquet tables to which files keep being added.
 
 A job takes in what has arrived since it last ran with the same `out_dir`, stops, and returns its
-stored result. Given an interval in `every`, such as "1 minute", it keeps running instead. Tables
-that a job does not stream are taken to stay the same for the life of its `out_dir`.
+stored result. Given an interval in `every`, such as "1 minute", it keeps running instead. A job that
+keeps totals refuses to go on if the tables that it does not stream have changed. While a malformed
+record counts, its last good result stays published, and a job that stops raises `MalformedValueError`.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tallyard.sources.tables import read_raw, stream_landed_files, stream_raw
 from tallyard.storage.scratch import materialize
 from tallyard.storage.warehouse import Layer
 from tallyard.streaming import feeds, live_marts, runner
+from tallyard.streaming.ledger import read_current
 
 
 def ingest_landed_files(
@@ -50,8 +52,7 @@ def live_suppliers(
     layer = Layer.at(spark, out_dir, "live_suppliers")
     layer.create_missing({SUPPLIERS.name: feeds.SUPPLIERS_SCHEMA})
     runner.run(stream_raw(spark, data_dir, SUPPLIERS), layer, feeds.merge_suppliers, every)
-    feeds.SUPPLIER_VERSIONS.verify(layer)
-    return layer.read(SUPPLIERS.name)
+    return read_current(layer, SUPPLIERS.name)
 
 
 def live_supplier_rejects(
@@ -61,12 +62,11 @@ def live_supplier_rejects(
     layer, tables = Layer.at(spark, out_dir, "live_supplier_rejects"), RawTables(spark, data_dir)
     layer.create_missing(live_marts.REJECT_SCHEMAS)
     lines = flag_line_copies(tables.cleaned(LINES, through="contract_id"), tables.raw(CONTRACTS))
-    lines = materialize(lines.select("po_line_id", "supplier_id", "copies"))
+    lines = runner.pin(layer, "lines", lines.select(LINES.key, "supplier_id", "copies").sortWithinPartitions(LINES.key))
     names = materialize(tables.cleaned(SUPPLIERS, through="supplier_name").select("supplier_id", "supplier_name"))
     step = partial(live_marts.update_supplier_rejects, lines=lines, suppliers=names)
     runner.run(stream_raw(spark, data_dir, RECEIPTS), layer, step, every)
-    live_marts.REJECT_RECEIPTS.verify(layer)
-    return layer.read(live_marts.SUPPLIER_REJECTS)
+    return read_current(layer, live_marts.SUPPLIER_REJECTS)
 
 
 def live_supplier_delay(
@@ -77,9 +77,7 @@ def live_supplier_delay(
     layer.create_missing(live_marts.DELAY_SCHEMAS)
     both = live_marts.lines_and_receipts(stream_raw(spark, data_dir, LINES), stream_raw(spark, data_dir, RECEIPTS))
     runner.run(both, layer, live_marts.update_supplier_delay, every)
-    live_marts.DELAY_LINES.verify(layer)
-    live_marts.DELAY_RECEIPTS.verify(layer)
-    return layer.read(live_marts.SUPPLIER_DELAY)
+    return read_current(layer, live_marts.SUPPLIER_DELAY)
 
 
 def live_weekly_spend(
@@ -88,7 +86,7 @@ def live_weekly_spend(
     """Keep weekly spend by contract flag current as order lines arrive, late ones included."""
     layer = Layer.at(spark, out_dir, "live_weekly_spend")
     layer.create_missing(live_marts.SPEND_SCHEMAS)
-    step = partial(live_marts.update_weekly_spend, raw_contracts=read_raw(spark, data_dir, CONTRACTS))
+    contracts = runner.pin(layer, "contracts", read_raw(spark, data_dir, CONTRACTS).select("contract_id", "status"))
+    step = partial(live_marts.update_weekly_spend, raw_contracts=contracts)
     runner.run(stream_raw(spark, data_dir, LINES), layer, step, every)
-    live_marts.SPEND_LINES.verify(layer)
-    return layer.read(live_marts.WEEKLY_SPEND)
+    return read_current(layer, live_marts.WEEKLY_SPEND)

@@ -2,13 +2,17 @@
 
 A ledger is an append-only table of raw records with a `weight`: +1 when a record starts to count and
 -1 when another displaces it. A total is kept current by adding each batch's weighted entries. Keys
-can never be forgotten, so they are kept in Parquet rather than in a state store. A batch scans the
-ledger's key column, reads in full just the files that hold its keys, and writes only what changed.
+can never be forgotten, so they are kept in Parquet rather than in a state store. The files are sorted by
+key, so a batch reads just the pages around its own keys, and it writes only what changed.
+
+A malformed record may yet be displaced, so it does not stop the bookkeeping, where its value is null.
+But as long as it counts, nothing is published from that bookkeeping.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -19,23 +23,36 @@ from tallyard.errors import MalformedValueError
 from tallyard.functions.measures import sum_if
 from tallyard.functions.parsing import has_malformed_value
 from tallyard.operators.dedup import deduplicate, precedence, top_per_key
-from tallyard.operators.joins import lookup
+from tallyard.operators.joins import rows_with_keys
 from tallyard.plans.cleaning import typed
 from tallyard.storage.scratch import cached
-from tallyard.storage.warehouse import Draft, Layer, Table
+from tallyard.storage.warehouse import HELD_BACK, Draft, Layer, Table
 
 log = logging.getLogger(__name__)
 
+# How the notes begin that count, per entity, the counting records with a malformed value.
+_MALFORMED = "malformed_"
+
+
+def _fault(notes: Mapping) -> str:
+    counts = {name.removeprefix(_MALFORMED): count for name, count in notes.items() if name.startswith(_MALFORMED)}
+    return "; ".join(f"{n} counting record(s) of {entity} have a malformed value" for entity, n in counts.items() if n)
 
-def _rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a Parquet table that have one of `keys`. Only the names of the files concerned are collected."""
 
-    def matching(rows: DataFrame) -> DataFrame:
-        return lookup(rows, keys, keys.columns, "semi", match_nulls=True)
+def publish(draft: Draft, name: str, result: DataFrame | Table) -> None:
+    """Make `result` the table that readers see, unless a malformed record counts; then note why it is held back."""
+    if fault := _fault(draft.layer.notes | draft.notes):
+        log.error("%s keeps its last good state: %s", name, fault)
+    else:
+        draft.tables[name] = result if isinstance(result, Table) else draft.layer.write(name, result)
+    draft.notes[HELD_BACK] = {name: fault} if fault else {}
 
-    file = F.col("_metadata.file_name")
-    files = matching(stored.select(*keys.columns, file)).select("file_name").distinct().collect()
-    return matching(stored.where(file.isin([name for (name,) in files])))
+
+def read_current(layer: Layer, name: str) -> DataFrame:
+    """A published table. Raises `MalformedValueError` if it is being held back."""
+    if fault := _fault(layer.notes):
+        raise MalformedValueError(fault)
+    return layer.read(name)
 
 
 @dataclass(frozen=True)
@@ -54,39 +71,19 @@ class Ledger:
         """The raw columns that are stored: the needed ones, and all that take precedence over them."""
         return self.entity.columns_through(max(self.needed, key=self.entity.columns.index))
 
-    def entries(self, layer: Layer) -> DataFrame:
-        """The committed entries, typed.
-
-        A malformed value reads as null for now, because its record may yet be displaced. See `verify`.
-        """
-        return typed(self._raw_entries(layer), self.entity, strict=False)
-
     def post(self, draft: Draft, batch: DataFrame) -> DataFrame:
-        """Append the entries that a batch of raw records causes, and return them as `entries` would."""
+        """Append the entries that a batch of raw records causes, and return them typed."""
         challengers = deduplicate(batch.select(*self.columns), self.entity).withColumn("weight", F.lit(1))
         if not draft.layer.row_count(self.name):
             return self._append(draft, challengers)
         # Once cached, a small batch is known to be small, and the ledger is not shuffled to meet it.
         with cached(challengers):
-            return self._append(draft, self._contest(challengers, self._raw_entries(draft.layer)))
-
-    def verify(self, layer: Layer) -> None:
-        """Raise `MalformedValueError` if a record that counts now is malformed in a needed column."""
-        if count := layer.notes.get(self._malformed_note):
-            raise MalformedValueError(f"{count} counting record(s) of {self.entity.name} have a malformed value")
-
-    @property
-    def _malformed_note(self) -> str:
-        return f"malformed_{self.entity.name}"
-
-    def _raw_entries(self, layer: Layer) -> DataFrame:
-        schema = ", ".join([*(f"{column} string" for column in self.columns), "weight int"])
-        return layer.scan(layer.tables.get(self.name, Table(schema)))
+            return self._append(draft, self._contest(challengers, draft.layer.read(self.name)))
 
     def _contest(self, challengers: DataFrame, entries: DataFrame) -> DataFrame:
         """The challengers that win, and with weight -1 the holders that they displace."""
         key = self.entity.key
-        contested = _rows_with_keys(entries.where("weight > 0"), challengers.select(key))
+        contested = rows_with_keys(entries.where("weight > 0"), challengers.select(key))
         # The record that counts for a key has beaten all that counted before it.
         holders = deduplicate(contested, self.entity).withColumn("weight", F.lit(-1))
         # A holder wins a tie, so a resent record changes nothing.
@@ -96,9 +93,7 @@ class Ledger:
     def _append(self, draft: Draft, entries: DataFrame) -> DataFrame:
         seen = Observation()
         malformed = sum_if(has_malformed_value(self.entity, self.needed), "weight").alias("malformed")
-        written = draft.append(self.name, entries.observe(seen, malformed))
-        count = draft.layer.notes.get(self._malformed_note, 0) + seen.get["malformed"]
-        if count:
-            log.warning("%d counting record(s) of %s have a malformed value, read as null", count, self.entity.name)
-        draft.notes[self._malformed_note] = count
+        written = draft.append(self.name, entries.observe(seen, malformed), sorted_by=self.entity.key)
+        note = _MALFORMED + self.entity.name
+        draft.notes[note] = draft.layer.notes.get(note, 0) + seen.get["malformed"]
         return typed(written, self.entity, strict=False)

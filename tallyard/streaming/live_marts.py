@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from tallyard.entities import LINES, RECEIPTS
 from tallyard.functions.measures import days_late, or_zero, sum_if, week_of
-from tallyard.operators.joins import lookup
+from tallyard.operators.joins import rows_with_keys
 from tallyard.plans import marts
 from tallyard.plans.cleaning import flag_lines
 from tallyard.storage.concurrency import run_together
 from tallyard.storage.warehouse import Draft
-from tallyard.streaming.ledger import Ledger
+from tallyard.streaming.ledger import Ledger, publish
 
-WEEKLY_SPEND = "weekly_contract_spend"
+SPEND_TOTALS, WEEKLY_SPEND = "weekly_spend_totals", "weekly_contract_spend"
 SPEND_LINES = Ledger(LINES, ("po_date", "contract_id", "amount"))
-SPEND_SCHEMAS = {WEEKLY_SPEND: "week_start date, contract_flag string, line_count bigint, amount_total decimal(28,2)"}
+SPEND_SCHEMAS = dict.fromkeys(
+    [SPEND_TOTALS, WEEKLY_SPEND], "week_start date, contract_flag string, line_count bigint, amount_total decimal(28,2)"
+)
 
 REJECT_TOTALS, SUPPLIER_REJECTS = "supplier_reject_totals", "supplier_rejects"
 REJECT_RECEIPTS = Ledger(RECEIPTS, ("po_line_id", "qty_received", "qty_rejected"))
@@ -38,7 +40,7 @@ REJECT_SCHEMAS = {
     ),
 }
 
-DELAY_HISTOGRAM, SUPPLIER_DELAY = "supplier_delay_histogram", "supplier_delay"
+DELIVERY_EVENTS, DELAY_HISTOGRAM, SUPPLIER_DELAY = "delivery_events", "supplier_delay_histogram", "supplier_delay"
 DELAY_LINES = Ledger(LINES, ("supplier_id", "promised_delivery_date"))
 DELAY_RECEIPTS = Ledger(RECEIPTS, ("po_line_id", "receipt_date"))
 DELAY_SCHEMAS = {
@@ -65,7 +67,8 @@ def update_weekly_spend(draft: Draft, raw_lines: DataFrame, raw_contracts: DataF
         F.col("weight").alias("line_count"),
         (F.col("weight") * F.col("amount")).alias("amount_total"),
     )
-    _add_to(draft, WEEKLY_SPEND, movements, ["week_start", "contract_flag"], members="line_count")
+    _add_to(draft, SPEND_TOTALS, movements, ["week_start", "contract_flag"], members="line_count")
+    publish(draft, WEEKLY_SPEND, draft.table(SPEND_TOTALS))
 
 
 def update_supplier_rejects(draft: Draft, raw_receipts: DataFrame, lines: DataFrame, suppliers: DataFrame) -> None:
@@ -76,9 +79,11 @@ def update_supplier_rejects(draft: Draft, raw_receipts: DataFrame, lines: DataFr
         **{quantity: F.sum(weight * F.col(quantity)) for quantity in quantities},
         **{f"{quantity}_values": sum_if(F.isnotnull(quantity), weight) for quantity in quantities},
     }
+    entries = REJECT_RECEIPTS.post(draft, raw_receipts)
+    if draft.layer.row_count(REJECT_RECEIPTS.name):
+        lines = rows_with_keys(lines, entries.select("po_line_id").distinct())
     movements = (
-        REJECT_RECEIPTS.post(draft, raw_receipts)
-        .groupBy("po_line_id")
+        entries.groupBy("po_line_id")
         .agg(*(value.alias(name) for name, value in sums.items()))
         .join(lines, "po_line_id")
         .select("supplier_id", *((F.col(name) * F.col("copies")).alias(name) for name in sums))
@@ -86,7 +91,7 @@ def update_supplier_rejects(draft: Draft, raw_receipts: DataFrame, lines: DataFr
     totals = _add_to(draft, REJECT_TOTALS, movements, ["supplier_id"], members="receipts").withColumns(
         {f"{quantity}_total": F.when(F.col(f"{quantity}_values") > 0, F.col(quantity)) for quantity in quantities}
     )
-    draft.replace(SUPPLIER_REJECTS, marts.with_name(marts.reject_figures(totals), suppliers))
+    publish(draft, SUPPLIER_REJECTS, marts.with_name(marts.reject_figures(totals), suppliers))
 
 
 def lines_and_receipts(raw_lines: DataFrame, raw_receipts: DataFrame) -> DataFrame:
@@ -95,12 +100,12 @@ def lines_and_receipts(raw_lines: DataFrame, raw_receipts: DataFrame) -> DataFra
     return lines.unionByName(receipts, allowMissingColumns=True)
 
 
-def _delivery_events(lines: DataFrame, receipts: DataFrame, is_new: bool) -> DataFrame:
+def _delivery_events(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """The entries of both ledgers as one table of promises and arrivals, each with its `day`."""
     promises = lines.select("po_line_id", "weight", F.lit(True), "supplier_id", "promised_delivery_date")
     arrivals = receipts.select("po_line_id", "weight", F.lit(False), F.lit(None), "receipt_date")
     events = promises.union(arrivals).toDF("po_line_id", "weight", "is_promise", "supplier_id", "day")
-    return events.dropna(subset="po_line_id").withColumn("is_new", F.lit(is_new))
+    return events.dropna(subset="po_line_id")
 
 
 def _delay_movements(events: DataFrame) -> DataFrame:
@@ -125,16 +130,19 @@ def _delay_movements(events: DataFrame) -> DataFrame:
 def update_supplier_delay(draft: Draft, batch: DataFrame) -> None:
     """Delay figures from `lines_and_receipts`. A receipt waits in its ledger until its line comes.
 
-    Only the lines that a batch touches are worked out again. Delays are kept as a histogram, since
-    a maximum cannot be taken back from a single number.
+    Only the lines that a batch touches are worked out again, from their events, which are kept in the
+    order of the lines. Delays are kept as a histogram, since a maximum cannot be taken back from a number.
     """
     posts = {
         side: partial(ledger.post, draft, batch.dropna(subset=side).select(f"{side}.*"))
         for side, ledger in (("line", DELAY_LINES), ("receipt", DELAY_RECEIPTS))
     }
-    new = _delivery_events(*run_together(draft.layer.spark, posts).values(), is_new=True)
-    earlier = _delivery_events(DELAY_LINES.entries(draft.layer), DELAY_RECEIPTS.entries(draft.layer), is_new=False)
-    events = new.union(lookup(earlier, new.select("po_line_id").distinct(), "po_line_id", "semi"))
+    entries = run_together(draft.layer.spark, posts).values()
+    new = draft.append(DELIVERY_EVENTS, _delivery_events(*entries), sorted_by="po_line_id")
+    events = new.withColumn("is_new", F.lit(True))
+    if draft.layer.row_count(DELIVERY_EVENTS):
+        earlier = rows_with_keys(draft.layer.read(DELIVERY_EVENTS), new.select("po_line_id").distinct())
+        events = events.union(earlier.withColumn("is_new", F.lit(False)))
     histogram = _add_to(draft, DELAY_HISTOGRAM, _delay_movements(events), ["supplier_id", "delay_days"], "lines")
     totals = marts.delay_measures(F.col("delay_days")).weighted("lines").total(histogram, ["supplier_id"])
-    draft.replace(SUPPLIER_DELAY, marts.delay_figures(totals).drop("delayed_share_pct"))
+    publish(draft, SUPPLIER_DELAY, marts.delay_figures(totals).drop("delayed_share_pct"))

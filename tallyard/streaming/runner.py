@@ -8,14 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.errors import data_errors
+from tallyard.functions.columns import checksum
 from tallyard.storage.files import FileSystem
-from tallyard.storage.scratch import local_table
+from tallyard.storage.scratch import local_table, materialize_measured
 from tallyard.storage.warehouse import Draft, Layer
 
 # Writes what one batch changes.
 BatchStep = Callable[[Draft, DataFrame], None]
 
 
+def pin(layer: Layer, name: str, rows: DataFrame) -> DataFrame:
+    """A snapshot of a table that a stream joins to. Raises `ValueError` if an earlier run saw other rows.
+
+    What was booked against the old rows could not be taken back against the new ones.
+    """
+    snapshot, measured = materialize_measured(rows, checksum=checksum(rows.columns))
+    note, found = f"checksum_of_{name}", int(measured["checksum"])
+    if note not in layer.notes or "batch_no" not in layer.notes:
+        layer.commit({}, {note: found})
+    if layer.notes[note] != found:
+        raise ValueError(f"the {name} have changed since the stream in {layer.path} began; start it in a new folder")
+    return snapshot
+
+
 def start(stream: DataFrame, layer: Layer, step: BatchStep, every: str | None = None) -> StreamingQuery:
     """Commit what `step` makes of each batch, resuming where an earlier query on this layer stopped.
 

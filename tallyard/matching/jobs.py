@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.entities import LINES, SUPPLIERS
 from tallyard.matching import identities, names, orders, portfolios
 from tallyard.plans.inputs import open_inputs
-
-# The order value from which approval is needed, unless a job is given another.
-APPROVAL_LIMIT = 100_000
+from tallyard.sources.tables import read_approval_limits
 
 
 def supplier_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +31,10 @@ def repeated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.repeated_purchases(open_inputs(spark, data_dir).cleaned(LINES))
 
 
-def split_purchases(spark: SparkSession, data_dir: str, approval_limit: int = APPROVAL_LIMIT) -> DataFrame:
-    """Find purchases that look cut into several orders to stay under the approval limit."""
-    return orders.split_purchases(open_inputs(spark, data_dir).cleaned(LINES), approval_limit)
+def split_purchases(spark: SparkSession, data_dir: str, approval_limit: int | None = None) -> DataFrame:
+    """Find purchases that look cut into several orders to stay under their department's limit, or the one given."""
+    limits = read_approval_limits(spark, data_dir) if approval_limit is None else approval_limit
+    return orders.split_purchases(open_inputs(spark, data_dir).cleaned(LINES), limits)
 
 
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,19 +59,33 @@ def _close_spellings(spellings: DataFrame) -> DataFrame:
     if cutting one place from the longer gives the shorter. The size of the alphabet, not that of
     the table, limits how many distinct cores can share a shortened form.
     """
-    shortened = _shortened_forms(spellings)
+    forms, anywhere = _shortened_forms(spellings), F.lit(-1)
+    own_place = F.coalesce("cut", anywhere)
+    # Cutting any letter of a run gives the same form, and a whole core needs to meet that only once.
+    offered = (
+        forms.withColumn("place", F.explode(F.array(own_place, anywhere)))
+        .groupBy("spelling", "holders", "remainder", "place")
+        .agg(F.min("cut").alias("cut"))
+    )
     is_shared = F.expr("cut_a IS NULL AND spelling_a = spelling_b AND holders_a > 1")
     is_insertion = F.expr("cut_a IS NULL AND cut_b IS NOT NULL")
     is_replacement = F.expr("cut_a = cut_b AND spelling_a < spelling_b")
     return (
-        _suffixed(shortened, "a")
-        .join(_suffixed(shortened, "b").hint("merge"), F.col("remainder_a") == F.col("remainder_b"))
+        _suffixed(forms.withColumn("place", own_place), "a")
+        .join(_suffixed(offered, "b").hint("merge"), F.expr("remainder_a = remainder_b AND place_a = place_b"))
         .where(is_shared | is_insertion | is_replacement)
-        .select("spelling_a", "spelling_b", "holders_a", "holders_b")
-        .distinct()
+        .select("spelling_a", "spelling_b", "holders_a", "holders_b", "cut_a", "cut_b")
     )
 
 
+def _side(named: DataFrame, close: DataFrame, side: str) -> Side:
+    """The suppliers of one side of the `close` pairs, each with the shortened `form` by which it matched."""
+    core, cut = F.col(f"core_{side}"), F.col(f"cut_{side}")
+    rows = lookup(_suffixed(named, side), close, f"spelling_{side}", "inner")
+    rows = rows.withColumn(f"form_{side}", F.coalesce(F.overlay(core, F.lit(""), cut + 1, 1), core))
+    return Side(rows.drop(core, "cut_a", "cut_b"), f"supplier_{side}", f"holders_{side}")
+
+
 def near_names(suppliers: DataFrame) -> DataFrame:
     """All pairs of suppliers whose name cores are equal or one insertion, deletion or replacement apart.
 
@@ -84,19 +98,15 @@ def near_names(suppliers: DataFrame) -> DataFrame:
         .withColumn("spelling", F.unhex(F.sha2("core", 224)))
     )
     close = materialize(_close_spellings(named.groupBy("spelling", "core").agg(F.count("*").alias("holders"))))
-    left, right = (
-        Side(lookup(_suffixed(named, side), close, f"spelling_{side}", "inner"), f"supplier_{side}", f"holders_{side}")
-        for side in "ab"
-    )
     return (
-        join_in_tiles(left, right, ["spelling_a", "spelling_b"])
+        join_in_tiles(_side(named, close, "a"), _side(named, close, "b"), ["spelling_a", "spelling_b"])
+        # The forms differ only if their hashes collided.
+        .where("form_a = form_b")
         .where("spelling_a <> spelling_b OR supplier_a < supplier_b")
         .select(
             F.least("supplier_a", "supplier_b").alias("supplier_a"),
             F.greatest("supplier_a", "supplier_b").alias("supplier_b"),
-            F.levenshtein("core_a", "core_b", 1).alias("distance"),
+            F.expr("int(spelling_a <> spelling_b)").alias("distance"),
             F.expr("(inn_a = inn_b) IS TRUE").alias("same_inn"),
         )
-        # Beyond the threshold, which only colliding hashes can be, the distance is -1.
-        .where("distance >= 0")
     )

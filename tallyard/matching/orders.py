@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.measures import TOTAL_TYPE, is_not_cancelled
-from tallyard.operators.joins import lookup
+from tallyard.functions.measures import TOTAL_TYPE, is_not_cancelled, money_total
+from tallyard.operators.dedup import first_per_key
+from tallyard.operators.joins import lookup, lookup_as_of
 from tallyard.operators.pairs import Side, join_in_tiles
 from tallyard.operators.running import SplitWindow
 from tallyard.storage.scratch import materialize, materialize_measured
@@ -14,6 +15,9 @@ from tallyard.storage.scratch import materialize, materialize_measured
 # Two lines that agree in these columns are the same purchase.
 PURCHASE = ("supplier_id", "dept_id", "item_id", "qty_ordered", "unit_price")
 
+# The orders of a split purchase agree in these columns.
+PARTIES = ("supplier_id", "dept_id", "buyer")
+
 
 def repeated_purchases(lines: DataFrame, max_days: int = 7) -> DataFrame:
     """Lines that repeat a purchase from another order within `max_days`, each with the latest such line.
@@ -44,32 +48,54 @@ def repeated_purchases(lines: DataFrame, max_days: int = 7) -> DataFrame:
     ).where(F.col("days_apart") <= max_days)
 
 
-def split_purchases(lines: DataFrame, approval_limit: int, days: int = 3) -> DataFrame:
-    """Runs of orders that each stay under `approval_limit` but together reach it, as if to avoid approval.
+def _orders_under_limit(lines: DataFrame, limits: DataFrame | int) -> DataFrame:
+    orders = (
+        lines.where(is_not_cancelled())
+        .dropna(subset=[*PARTIES, "po_id", "po_date"])
+        .groupBy(*PARTIES, "po_id")
+        .agg(F.min("po_date").alias("po_date"), money_total("amount").alias("order_amount"))
+        .where("order_amount > 0")
+    )
+    if isinstance(limits, DataFrame):
+        entered_last = first_per_key(limits.dropna(), ["dept_id", "valid_from"], [F.desc("limit_id")])
+        orders = lookup_as_of(materialize(orders), entered_last, "dept_id", "po_date", "valid_from")
+    else:
+        orders = orders.withColumn("limit_amount", F.lit(limits).cast("bigint"))
+    return orders.where("order_amount < limit_amount").drop("limit_id", "valid_from")
+
 
-    The orders of a run share supplier, department and buyer, and lie within `days` consecutive
-    days. There is one row for each day on which such a run ends.
+def split_purchases(lines: DataFrame, limits: DataFrame | int, days: int = 3) -> DataFrame:
+    """Orders that each stay under the approval limit but together reach it, as if to avoid approval.
+
+    `limits` is one limit for all, or each department's `limit_amount` from `valid_from` on; of several
+    for one day the greatest `limit_id` holds, and orders without a limit are not judged. Two or more
+    orders of one supplier, department and buyer are suspect if they lie within `days` consecutive days
+    and reach the limit of the last. Suspect groups that share an order form one run. Each order of a
+    run is listed once, with the run's `first_date`, `last_date`, `order_count` and `amount_total`.
     """
-    parties = ["supplier_id", "dept_id", "buyer"]
-    run = Window.partitionBy(*parties).orderBy(F.unix_date("po_date")).rangeBetween(1 - days, Window.currentRow)
-    return (
-        lines.where(is_not_cancelled())
-        .dropna(subset=[*parties, "po_id", "po_date"])
-        .groupBy(*parties, "po_id")
-        .agg(F.min("po_date").alias("po_date"), F.sum("amount").alias("spend"))
-        .where((F.col("spend") > 0) & (F.col("spend") < approval_limit))
+    orders = materialize(_orders_under_limit(lines, limits))
+    day, by_day = F.col("po_date"), Window.partitionBy(*PARTIES).orderBy(F.unix_date("po_date"))
+    before, after = by_day.rangeBetween(1 - days, 0), by_day.rangeBetween(0, days - 1)
+    run = Window.partitionBy(*PARTIES, "first_date")
+    is_suspect = (F.sum("spend").over(before) >= F.col("limit_amount")) & (F.sum("orders").over(before) > 1)
+    run_days = (
         # One row per day bounds each window by the calendar.
-        .groupBy(*parties, "po_date")
-        .agg(F.count("*").alias("orders"), F.sum("spend").alias("spend"))
+        orders.groupBy(*PARTIES, day, "limit_amount")
+        .agg(F.count("*").alias("orders"), F.sum("order_amount").alias("spend"))
+        .withColumn("group_start", F.when(is_suspect, F.min(day).over(before)))
+        .withColumn("covered_from", F.min("group_start").over(after))
+        .where(F.col("covered_from") <= day)
+        .withColumn("first_date", F.max(F.when(F.col("covered_from") == day, day)).over(by_day))
         .select(
-            *parties,
-            F.min("po_date").over(run).alias("first_date"),
-            F.col("po_date").alias("last_date"),
+            *PARTIES,
+            day,
+            "first_date",
+            F.max(day).over(run).alias("last_date"),
             F.sum("orders").over(run).alias("order_count"),
             F.sum("spend").over(run).cast(TOTAL_TYPE).alias("amount_total"),
         )
-        .where(F.col("amount_total") >= approval_limit)
     )
+    return lookup(orders, run_days, [*PARTIES, "po_date"], "inner")
 
 
 def _count_pairs(entries: DataFrame) -> DataFrame:

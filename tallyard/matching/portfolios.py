@@ -51,11 +51,20 @@ def _candidate_pairs(offers: DataFrame, threshold: Fraction) -> DataFrame:
         .where("(smaller_size, smaller) < (larger_size, larger)")
         .withColumn("both_sizes", F.col("smaller_size") + F.col("larger_size"))
         .where(_reaches(F.least("smaller_remaining", "larger_remaining"), overlap, F.col("both_sizes")))
-        .select("smaller", "larger", "both_sizes")
+        .select("smaller", "larger", "smaller_size", "both_sizes")
         .distinct()
     )
 
 
+def _items_to_look_up(offers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each candidate pair with each item of its smaller portfolio, in tiles, since either may be many."""
+    candidates = materialize(candidates)
+    sizes = candidates.groupBy("smaller", "smaller_size").agg(F.count("*").alias("partners"))
+    items = Side(lookup(offers.toDF("smaller", "item_id"), sizes, "smaller", "inner"), "item_id", "smaller_size")
+    pairs = Side(lookup(candidates.drop("smaller_size"), sizes, "smaller"), "larger", "partners")
+    return join_in_tiles(items, pairs, ["smaller"])
+
+
 def similar_portfolios(lines: DataFrame, threshold: Fraction = Fraction(1, 2), min_items: int = 5) -> DataFrame:
     """Every pair of suppliers whose sets of items have a Jaccard similarity of at least `threshold`."""
     offers = materialize(lines.select("supplier_id", "item_id").dropna().distinct())
@@ -65,7 +74,7 @@ def similar_portfolios(lines: DataFrame, threshold: Fraction = Fraction(1, 2), m
     union = F.col("both_sizes") - shared
     return (
         # Portfolios stay as rows: each item of the smaller one is looked up in the larger one.
-        lookup(offers.toDF("smaller", "item_id"), candidates, "smaller", "inner")
+        _items_to_look_up(offers, candidates)
         .join(offers.toDF("larger", "item_id"), ["larger", "item_id"], "semi")
         .groupBy("smaller", "larger", "both_sizes")
         .agg(F.count("*").alias("shared_items"))

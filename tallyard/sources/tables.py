@@ -10,6 +10,8 @@ LANDED_FILES = "csv_files"
 LANDED_FILES_SCHEMA = "file_id bigint, drop_date date, entity string, delimiter string, encoding string, content binary"
 LINE_UPDATES = "po_line_updates"
 LINE_UPDATES_SCHEMA = f"{LINES.raw_schema}, extract_date date"
+APPROVAL_LIMITS = "approval_limits"
+APPROVAL_LIMITS_SCHEMA = "limit_id bigint, dept_id string, valid_from date, limit_amount bigint"
 
 # A stream works off a backlog in batches of this size per core.
 STREAM_BYTES_PER_CORE = 128 << 20
@@ -44,6 +46,11 @@ def read_line_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, LINE_UPDATES, LINE_UPDATES_SCHEMA)
 
 
+def read_approval_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order value from which a department needs a higher approval, from a day until its next limit."""
+    return _read(spark, data_dir, APPROVAL_LIMITS, APPROVAL_LIMITS_SCHEMA)
+
+
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV files as they landed: one row per file, with its bytes and the settings to read it by."""
     return _read(spark, data_dir, LANDED_FILES, LANDED_FILES_SCHEMA)

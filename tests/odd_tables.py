@@ -139,6 +139,15 @@ def _landed_file(dice, file_id, tables):
     }
 
 
+def _approval_limit(dice, limit_id):
+    return {
+        "limit_id": limit_id,
+        "dept_id": dice.key("D", 3),
+        "valid_from": dice.choice([None, date(2024, 1, 1), date(2025, 5, 28), date(2025, 9, 20), date(2026, 6, 1)]),
+        "limit_amount": dice.choice([None, 0, 100, 120, 120, 100_000, 100_000]),
+    }
+
+
 def odd_tables(seed=7):
     dice = Dice(seed)
     tables = {
@@ -152,4 +161,5 @@ def odd_tables(seed=7):
         records += dice.sample(records, len(records) // 10)
     tables["po_line_updates"] = [_line_update(dice, tables["po_lines"]) for _ in range(300)]
     tables["csv_files"] = [_landed_file(dice, file_id, tables) for file_id in range(100)]
+    tables["approval_limits"] = [_approval_limit(dice, limit_id) for limit_id in range(25)]
     return tables

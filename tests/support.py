@@ -11,13 +11,16 @@ import pytest
 
 from tallyard.crosscheck import standalone
 from tallyard.entities import ENTITIES, LINES
-from tallyard.sources.tables import LANDED_FILES, LINE_UPDATES
+from tallyard.sources.tables import APPROVAL_LIMITS, LANDED_FILES, LINE_UPDATES
 
 # Makes small tables behave like large ones: nothing is broadcast and no partitions are merged.
 AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": False}
 
 SCHEMAS = {entity.name: pa.schema(dict.fromkeys(entity.columns, pa.string())) for entity in ENTITIES}
 SCHEMAS[LINE_UPDATES] = SCHEMAS[LINES.name].append(pa.field("extract_date", pa.date32()))
+SCHEMAS[APPROVAL_LIMITS] = pa.schema(
+    {"limit_id": pa.int64(), "dept_id": pa.string(), "valid_from": pa.date32(), "limit_amount": pa.int64()}
+)
 SCHEMAS[LANDED_FILES] = pa.schema(
     {
         "file_id": pa.int64(),

@@ -3,14 +3,20 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.entities import LINES, RECEIPTS
+from tallyard.entities import ENTITIES, LINES, RECEIPTS
+from tallyard.matching.names import near_names
+from tallyard.operators.expansion import repeat_rows
 from tallyard.operators.joins import lookup
-from tallyard.plans import marts
+from tallyard.plans import marts, staging
+from tallyard.plans.cleaning import STANDARD_RULES, detail_table
 from tallyard.plans.inputs import RawTables
+from tallyard.plans.jobs import load_landed_drops
+from tallyard.storage.scratch import local_table
 from tests.support import bag
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -57,3 +63,31 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_grouped_by_it(spark, se
     joined = lookup(rows, rows.groupBy("key").count(), "key").where("id <> count")
     rows_per_task = bag(joined.select(F.spark_partition_id()))
     assert rows_per_task.total() == 90_000 and max(rows_per_task.values()) < 15_000
+
+
+def test_much_repeated_rows_are_shared_among_the_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    repeated = repeat_rows(spark.range(2000, numPartitions=1).withColumn("copies", F.lit(4200)), "copies")
+    rows_per_task = [row["count"] for row in repeated.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 8_400_000 and max(rows_per_task) < 840_000
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_cleaned_lines_are_deduplicated_once(spark, request, tables):
+    staged = RawTables(spark, request.getfixturevalue(tables)).raw
+    lines = detail_table(LINES, staged, STANDARD_RULES, datetime(2026, 1, 1))
+    assert plan_of(lines).count("Window [row_number") == 1 and "po_id" not in shuffles(lines)
+
+
+def test_landed_files_are_parsed_once_per_entity_however_many_drops_there_are(spark, odd_dir, monkeypatch):
+    scans, read_records = [], staging.read_records
+    monkeypatch.setattr(staging, "read_records", lambda *args: scans.append(args[1]) or read_records(*args))
+    assert load_landed_drops(spark, odd_dir).where("outcome = 'loaded'").count() > 2 * len(ENTITIES)
+    assert len(scans) == len(set(scans))
+
+
+def test_a_long_run_of_one_letter_is_not_paired_with_itself(spark):
+    # Pairing the places of these runs would take over ten billion steps.
+    suppliers = [("A", "я" * 100_000, None), ("B", "я" * 100_001, None)]
+    found = near_names(local_table(spark, suppliers, "supplier_id string, supplier_name string, inn string"))
+    assert bag(found) == {("A", "B", 1, False): 1}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACTS, DEPARTMENTS, ENTITIES, LINES, RECEIPTS, SUPPLIERS, Entity
-from tallyard.plans import controls, history, incremental, marts, staging
+from tallyard.plans import controls, history, incremental, marts, staging, star
 from tallyard.plans.cleaning import RULES_WITH_DEFAULTS, STANDARD_RULES, CleaningRules, publish_cleaned
 from tallyard.plans.inputs import Inputs, open_inputs
 from tallyard.sources.csv_format import extract_path
@@ -29,8 +29,8 @@ def load_landed_drops(spark: SparkSession, data_dir: str, out_dir: str | None =
 def scan_line_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read all landed order-line files into raw text columns, refusing and reporting broken ones."""
     files = read_landed_files(spark, data_dir).where(F.col("entity") == LINES.name)
-    with Layer.at(spark, out_dir, "scanned_line_files").draft() as draft:
-        written = draft.replace_all(staging.traced_tables(files, [LINES]))
+    with Layer.at(spark, out_dir, "scanned_line_files").draft() as draft, staging.traced_tables(files, [LINES]) as rows:
+        written = draft.replace_all(rows)
     staging.report_refused(written[staging.FILE_LOG])
     return written[LINES.name].drop("drop_date")
 
@@ -159,7 +159,7 @@ def worst_supplier_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the daily extracts that are new to the stored order lines, and return all lines."""
+    """Merge new and changed daily extracts into the stored order lines, and return all lines."""
     store = incremental.LineStore(Layer.at(spark, out_dir, "current_lines"))
     store.initialize(open_inputs(spark, data_dir).cleaned(LINES))
     store.merge(read_line_updates(spark, data_dir))
@@ -184,3 +184,11 @@ def supplier_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the periods in which each supplier's name, status and payment terms held."""
     versions = history.supplier_history(open_inputs(spark, data_dir).raw(SUPPLIERS))
     return Layer.at(spark, out_dir, "history").store("supplier_history", versions)
+
+
+def purchase_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish order lines for dashboards as facts with supplier, department and item dimensions."""
+    tables, layer = open_inputs(spark, data_dir), Layer.at(spark, out_dir, "star")
+    versions = history.supplier_history(tables.raw(SUPPLIERS))
+    star.publish_star(layer, tables.cleaned(LINES, through="amount"), versions, tables.cleaned(DEPARTMENTS))
+    return star.named_purchases(layer)

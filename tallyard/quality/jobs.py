@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.entities import CONTRACTS, ENTITIES, LINES, RECEIPTS
+from tallyard.functions.parsing import Formats, has_malformed_value
 from tallyard.plans.inputs import open_inputs
 from tallyard.quality import quarantine, reconciliation, record_audits, staging_audits
 from tallyard.sources.landed_files import inspect_files
@@ -27,6 +28,15 @@ def quarantine_line_updates(spark: SparkSession, data_dir: str, out_dir: str | N
     return quarantine.malformed_cells(layer.read(quarantine.QUARANTINED), LINES, "po_line_id", "extract_date")
 
 
+def recover_line_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, formats: Formats = quarantine.LOCAL_FORMATS
+) -> DataFrame:
+    """Win back the daily extracts' bad rows by reading them with local date and number formats."""
+    set_aside = read_line_updates(spark, data_dir).where(has_malformed_value(LINES))
+    outcomes = quarantine.recover(Layer.at(spark, out_dir, "recovered_line_updates"), set_aside, LINES, formats)
+    return outcomes.select("po_line_id", "extract_date", *LINES.typed_columns, "malformed_count", "released")
+
+
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the business keys that repeat in staging, and the columns in which their rows disagree."""
     tables = open_inputs(spark, data_dir)

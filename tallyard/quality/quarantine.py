@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.entities import Entity
-from tallyard.functions.parsing import has_malformed_value, is_malformed
+from tallyard.functions.parsing import Formats, has_malformed_value, is_malformed
+from tallyard.plans.cleaning import typed
 from tallyard.storage.warehouse import Layer
 
-ACCEPTED, QUARANTINED = "accepted", "quarantined"
+ACCEPTED, QUARANTINED, RELEASED = "accepted", "quarantined", "released"
+
+# Dates and numbers as they are also typed locally (31.12.2025 and 1 250,50), and room for larger amounts.
+LOCAL_FORMATS = Formats(dates="yyyy-M-d|dd.MM.yyyy", decimal_marks=".,", group_marks=" ", money_type="decimal(38,6)")
 
 
 def split_malformed(layer: Layer, raw: DataFrame, entity: Entity) -> None:
@@ -24,3 +28,23 @@ def malformed_cells(raw: DataFrame, entity: Entity, *identifiers: str) -> DataFr
     faults = {name: F.when(is_malformed(name, entity.kinds[name]), F.col(name)) for name in entity.typed_columns}
     cells = raw.withColumns(faults).unpivot(identifiers, list(faults), "column_name", "raw_value")
     return cells.dropna(subset="raw_value")
+
+
+def _malformed_count(entity: Entity, formats: Formats) -> Column:
+    return sum(is_malformed(name, entity.kinds[name], formats).cast("int") for name in entity.typed_columns)
+
+
+def recover(layer: Layer, quarantined: DataFrame, entity: Entity, formats: Formats) -> DataFrame:
+    """Read quarantined rows again by wider `formats`, and publish each in exactly one of two tables.
+
+    Rows that now read whole are `RELEASED`, cleaned and typed. The others stay `QUARANTINED`, unchanged.
+    All are returned typed, with null for what is still malformed, a `malformed_count` and `released`.
+    """
+    count = _malformed_count(entity, formats)
+    with layer.draft() as draft:
+        stored = draft.replace_all(
+            {RELEASED: typed(quarantined.where(count == 0), entity, formats), QUARANTINED: quarantined.where(count > 0)}
+        )
+    remaining = typed(stored[QUARANTINED].withColumn("malformed_count", count), entity, formats, strict=False)
+    outcomes = stored[RELEASED].withColumn("malformed_count", F.lit(0)).union(remaining)
+    return outcomes.withColumn("released", F.col("malformed_count") == 0)

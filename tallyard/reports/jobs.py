@@ -105,6 +105,12 @@ def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.spend_rollup(tables.cleaned(LINES, through="amount"), tables.cleaned(DEPARTMENTS, through="plant"))
 
 
+def spend_changes(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+    """Explain each category's change in spend since the year before by prices, quantities and its mix of items."""
+    lines = open_inputs(spark, data_dir).cleaned(LINES, through="amount")
+    return spend.spend_changes(lines, as_of.year - 1, as_of.year)
+
+
 def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split suppliers into the few that hold most of the spend and the long tail."""
     return spend.abc_classes(open_inputs(spark, data_dir).cleaned(LINES, through="amount"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import best_by
-from tallyard.functions.measures import money_total, month_of, or_zero, percent, sum_if
+from tallyard.functions.measures import TOTAL_TYPE, VALUE_TYPE, money_total, month_of, or_zero, percent, sum_if
 from tallyard.operators.joins import lookup
 from tallyard.operators.running import SplitWindow
 
@@ -80,3 +82,47 @@ def supply_concentration(lines: DataFrame) -> DataFrame:
             (F.sum(F.pow("spend", 2)) / F.pow(F.sum("spend"), 2)).alias("concentration"),
         )
     )
+
+
+def spend_changes(lines: DataFrame, year_before: int, year_after: int) -> DataFrame:
+    """Each category's change in spend between two years, split into prices, quantities, new and dropped items.
+
+    An item's price effect is its later spend less what its later quantity would have cost at its earlier
+    average price, rounded once. Lines need an item and a positive quantity and amount.
+    """
+    years = {"before": year_before, "after": year_after}
+    items = (
+        lines.where(F.year("po_date").isin(*years.values()) & F.isnotnull("item_id"))
+        .where("qty_ordered > 0 AND amount > 0")
+        .groupBy("category", "item_id")
+        .agg(
+            *(
+                F.sum(F.when(F.year("po_date") == year, F.col(value))).alias(f"{value}_{period}")
+                for value in ("amount", "qty_ordered")
+                for period, year in years.items()
+            )
+        )
+    )
+    before, after = F.col("amount_before"), F.col("amount_after")
+    # In whole cents, so that the only rounding is the last one.
+    excess = _cents(after) * F.col("qty_ordered_before") - _cents(before) * F.col("qty_ordered_after")
+    price_effect = (_rounded_quotient(excess, F.col("qty_ordered_before")) * Decimal("0.01")).cast(VALUE_TYPE)
+    return items.groupBy("category").agg(
+        or_zero(F.sum(before)).cast(TOTAL_TYPE).alias("amount_before"),
+        or_zero(F.sum(after)).cast(TOTAL_TYPE).alias("amount_after"),
+        or_zero(F.sum(price_effect)).cast(VALUE_TYPE).alias("price_effect"),
+        or_zero(F.sum(after - before - price_effect)).cast(VALUE_TYPE).alias("quantity_effect"),
+        sum_if(before.isNull(), after).cast(TOTAL_TYPE).alias("new_items_amount"),
+        sum_if(after.isNull(), before).cast(TOTAL_TYPE).alias("dropped_items_amount"),
+    )
+
+
+def _cents(amount: Column) -> Column:
+    return (amount * 100).cast("decimal(28,0)")
+
+
+def _rounded_quotient(dividend: Column, divisor: Column) -> Column:
+    """A whole decimal over a positive whole number, halves away from zero. `div` would overflow a bigint."""
+    remainder = dividend % divisor
+    away = F.when(2 * remainder >= divisor, 1).when(-2 * remainder >= divisor, -1).otherwise(0)
+    return ((dividend - remainder) / divisor).cast("decimal(32,0)") + away

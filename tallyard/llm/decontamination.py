@@ -51,7 +51,8 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     item_windows = store(items.mapInArrow(partial(_windows, window_words), "item_id string, window string").distinct())
     tokens, measured = store_measured(
-        _tokens(item_windows.select("window").distinct(), shingle_words, min_percent or 100), widths=F.collect_set("width")
+        _tokens(item_windows.select("window").distinct(), shingle_words, min_percent or 100),
+        widths=F.collect_set("width"),
     )
     # A window that is shorter than a shingle is one narrower shingle, and so reaches no further than that.
     reaches = {width: window_words - width if width == shingle_words else 0 for width in measured["widths"] or [1]}
@@ -160,7 +161,8 @@ class _Scanner:
         text, token, nearby, position, first, end = columns[:, np.argsort(columns[0], kind="stable")].copy("C")
         context = words.phrases(words.bounds[text] + first, words.bounds[text] + end)
         probes = struct_of(token=token, position=position, nearby=nearby, first=first, context=context)
-        return struct_of(n_words=words.counts, probes=to_lists(probes, np.searchsorted(text, np.arange(len(texts) + 1))))
+        probe_bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+        return struct_of(n_words=words.counts, probes=to_lists(probes, probe_bounds))
 
 
 def _hits(probes: DataFrame, prefixes: DataFrame, *, verbatim: bool) -> DataFrame:

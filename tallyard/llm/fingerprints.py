@@ -52,7 +52,8 @@ def _common(one: Column, other: Column) -> Column:
 
 def resemblance(one: Column, other: Column) -> Column:
     """The Jaccard similarity of two texts, estimated from their sketches. Equal sketches, even empty ones, give 1."""
-    return F.coalesce(F.try_divide(_common(one, other), F.size(F.array_union(one["hashes"], other["hashes"]))), F.lit(1))
+    union = F.size(F.array_union(one["hashes"], other["hashes"]))
+    return F.coalesce(F.try_divide(_common(one, other), union), F.lit(1))
 
 
 def containment(part: Column, whole: Column) -> Column:
@@ -60,7 +61,9 @@ def containment(part: Column, whole: Column) -> Column:
     return F.try_divide(_common(part, whole), F.size(part["hashes"]))
 
 
-def merge_sketches(docs: DataFrame, by: Sequence[str] = (), fingerprinter: Fingerprinter = Fingerprinter()) -> DataFrame:
+def merge_sketches(
+    docs: DataFrame, by: Sequence[str] = (), fingerprinter: Fingerprinter = Fingerprinter()
+) -> DataFrame:
     """The sketch of all the texts of each group, as one row per `hash`, so that a group may be of any size.
 
     Two such tables merge by a union without repeats.
@@ -78,4 +81,6 @@ def containment_in(docs: DataFrame, merged: DataFrame, fingerprinter: Fingerprin
     hashes = rows.select("row", F.explode("hashes").alias("hash"))
     found = lookup(hashes, merged.select("hash").distinct(), "hash", "left_semi").groupBy("row").count()
     share = F.try_divide(F.coalesce("count", F.lit(0)), F.size("hashes"))
-    return rows.join(found, "row", "left").select("doc_id", F.size("hashes").alias("n_hashes"), share.alias("containment"))
+    return rows.join(found, "row", "left").select(
+        "doc_id", F.size("hashes").alias("n_hashes"), share.alias("containment")
+    )

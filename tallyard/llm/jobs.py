@@ -53,7 +53,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     docs, pattern_kinds = read_table(spark, data_dir, "documents"), KINDS[:-1]
     model = train_randomness_model(samples_from_corpus(docs))

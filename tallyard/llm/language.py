@@ -95,7 +95,9 @@ class LanguageModel:
         score = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         language = pa.array(self.languages).take(evidence.argmax(axis=1))
-        return struct_of(language=pc.if_else(has_letter, language, UNDETERMINED), score=pc.if_else(has_letter, score, 0))
+        return struct_of(
+            language=pc.if_else(has_letter, language, UNDETERMINED), score=pc.if_else(has_letter, score, 0)
+        )
 
 
 def train_language_model(
@@ -154,5 +156,5 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, with all their columns, that `model` gives one of `languages` (by default any) with `min_score`."""
     judged = docs.select(F.struct("*").alias("row"), model.identify("text").alias("found"))
-    wanted = [language for language in (model.languages if languages is None else languages) if language != UNDETERMINED]
+    wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     return judged.where(F.col("found.language").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")

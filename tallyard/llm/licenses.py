@@ -129,11 +129,14 @@ def _retrieve(keyed: DataFrame, pieces: DataFrame, banding: Banding, bands: int)
     """The `region` of words, from word `first`, around each window that collides with a piece of a `template`."""
     held = {f"held_{step}": banding.shingle(F.col("window") + step) for step in range(banding.window_shingles)}
     starts = F.sequence(F.lit(0), F.size("words"), F.lit(banding.piece_shingles))
-    windows = keyed.select("doc_id", "text_key", _words("text")).withColumn("window", F.explode(starts)).withColumns(held)
+    worded = keyed.select("doc_id", "text_key", _words("text"))
+    windows = worded.withColumn("window", F.explode(starts)).withColumns(held)
     parts = [f"part_{step}" for step in range(banding.piece_shingles)]
     collisions = banding.keyed(windows, list(held), bands).join(F.broadcast(banding.keyed(pieces, parts, bands)), "key")
 
-    shared = sum(((F.col("size") > step) & F.col(part).isin(*map(F.col, held))).cast("int") for step, part in enumerate(parts))
+    shared = sum(
+        ((F.col("size") > step) & F.col(part).isin(*map(F.col, held))).cast("int") for step, part in enumerate(parts)
+    )
     earliest = F.col("window") - F.col("offset")
     first = F.greatest(earliest - F.col("leeway"), F.lit(0))
     end = earliest + banding.window_shingles - F.col("size") + F.col("template_words") + F.col("leeway")

@@ -87,7 +87,13 @@ class MaskedModel:
 
 
 def train_masked_model(
-    docs: DataFrame, *, shards: int = 4, epochs: int = 1, rate: float = 0.02, lexicon_words: int = 1 << 20, seed: int = 0
+    docs: DataFrame,
+    *,
+    shards: int = 4,
+    epochs: int = 1,
+    rate: float = 0.02,
+    lexicon_words: int = 1 << 20,
+    seed: int = 0,
 ) -> MaskedModel:
     """Count every word of every text, and train on every one of them `epochs` times.
 
@@ -104,7 +110,8 @@ def train_masked_model(
     for turn in range(shards * epochs):
         train = partial(_train_copy, parameters, lexicon, rate * (1 - turn / (shards * epochs)))
         shard = texts.where(F.pmod(F.xxhash64("text"), shards) == turn % shards)
-        copies = shard.mapInArrow(train, "tokens long, parameters array<float>").select("tokens", F.posexplode("parameters"))
+        trained = shard.mapInArrow(train, "tokens long, parameters array<float>")
+        copies = trained.select("tokens", F.posexplode("parameters"))
         mean = (F.sum(F.col("tokens") * F.col("col").cast("double")) / F.sum("tokens")).alias("mean")
         if len(averaged := copies.groupBy("pos").agg(mean).toArrow()):
             parameters = averaged.sort_by("pos")["mean"].to_numpy().astype(np.float32)

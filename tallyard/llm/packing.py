@@ -108,4 +108,5 @@ def _pack_pool(pool: pa.Table, capacity: Capacity) -> pa.Table:
     keys = pa.table({name: rows.field(name) for name in ("length", "doc_id", "piece")})
     rows = rows.take(pc.sort_indices(keys, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]))
     sequences, offsets = best_fit(rows.field("length").to_numpy(), capacity)
-    return pa.table({"row": rows, "sequence_id": sequences + (pool["pool"][0].as_py() << _POOL_SHIFT), "offset": offsets})
+    first_id = pool["pool"][0].as_py() << _POOL_SHIFT
+    return pa.table({"row": rows, "sequence_id": first_id + sequences, "offset": offsets})

@@ -88,7 +88,8 @@ def forward(parameters: np.ndarray, features: np.ndarray, bounds: np.ndarray) ->
 def loss_gradient(parameters: np.ndarray, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The gradient of the bags' mean cross-entropy."""
     gradient = np.empty_like(parameters)
-    net, by, bag, run = named(parameters, SHAPES), named(gradient, SHAPES), owners(bounds), forward(parameters, features, bounds)
+    net, by, bag = named(parameters, SHAPES), named(gradient, SHAPES), owners(bounds)
+    run = forward(parameters, features, bounds)
     error = (run.score - labels) / len(labels)
     by.output[:], by.output_bias[:] = error @ run.pooled, error.sum()
     share = error[bag] * run.weight

@@ -165,7 +165,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, spans = Words.of(docs["text"], VERBATIM), docs["spans"].flatten()
         offsets = np.repeat(words.bounds[:-1], docs["spans"].value_lengths().fill_null(0))
         opened, closed = (
-            np.bincount(offsets + spans.field(edge).to_numpy(), minlength=len(words.starts)) for edge in ("start", "end")
+            np.bincount(offsets + spans.field(edge).to_numpy(), minlength=len(words.starts))
+            for edge in ("start", "end")
         )
         removed = np.cumsum(opened - closed)[:-1] > 0
         kept = words.only(~removed)

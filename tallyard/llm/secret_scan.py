@@ -66,7 +66,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     steps = samples.select("is_random", F.explode(_steps(F.split("token", ""), F.concat)).alias("step"))
     counts = steps.where(F.translate("step", _ALPHABET, "") == "").groupBy("is_random", "step").count().collect()
     random, ordinary = (
-        _transitions(Counter({step: count for label, step, count in counts if label == wanted})) for wanted in (True, False)
+        _transitions(Counter({step: count for label, step, count in counts if label == wanted}))
+        for wanted in (True, False)
     )
     return RandomnessModel(tuple(round(_PER_BIT * math.log2(one / other)) for one, other in zip(random, ordinary)))
 
@@ -116,7 +117,8 @@ def secret_spans(text: Column | str, model: RandomnessModel, *, min_bits: float
     """
     text = F.coalesce(text, F.lit(""))
     assigned = F.filter(
-        matches(text, ASSIGNMENT), lambda found: F.length(F.regexp_extract(found["value"], ASSIGNMENT, 2)) >= MIN_ASSIGNED
+        matches(text, ASSIGNMENT),
+        lambda found: F.length(F.regexp_extract(found["value"], ASSIGNMENT, 2)) >= MIN_ASSIGNED,
     )
     random = F.filter(matches(text, CANDIDATE), lambda found: model.bits(found["value"]) >= min_bits)
 

@@ -23,7 +23,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(folded: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(folded, lambda last, at: F.when(at < reach, last).otherwise(combine(folded[at - reach], last)))
+        return F.transform(
+            folded, lambda last, at: F.when(at < reach, last).otherwise(combine(folded[at - reach], last))
+        )
 
     def fold(bound: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen)
@@ -63,7 +65,9 @@ def replaced(text: Column, spans: Column, replacement: str) -> Column:
 
     def rebuild(characters: Column, cuts: Column) -> Column:
         starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], F.size(characters))
-        kept = F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(characters, start + 1, end - start), ""))
+        kept = F.zip_with(
+            starts, ends, lambda start, end: F.array_join(F.slice(characters, start + 1, end - start), "")
+        )
         return F.array_join(kept, replacement)
 
     def cut(cuts: Column) -> Column:

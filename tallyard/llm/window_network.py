@@ -62,7 +62,9 @@ def _forward(net: SimpleNamespace, neighbours: np.ndarray, targets: np.ndarray)
     seen = net.embedding.take(neighbours, axis=0).reshape(len(targets), -1)
     hidden = np.maximum(net.hidden @ seen.T + net.hidden_bias, 0)
     stretches = [slice(*ends) for ends in pairwise(np.searchsorted(targets, np.arange(GROUPS + 1) * MEMBERS))]
-    members = np.hstack([net.member[group] @ hidden[:, at] + net.member_bias[group] for group, at in enumerate(stretches)])
+    members = np.hstack(
+        [net.member[group] @ hidden[:, at] + net.member_bias[group] for group, at in enumerate(stretches)]
+    )
     groups = net.group @ hidden + net.group_bias
     return SimpleNamespace(
         seen=seen, hidden=hidden, stretches=stretches, groups=_softmax(groups), members=_softmax(members)

@@ -21,7 +21,7 @@ ODD_ROWS = [
     (9003, " \t\r\n "),
     (9004, "one"),
     (9005, "12345 !?"),
-    (9006, "ÄÖ 漢字 🙂 non breaking nul\x00 İ"),
+    (9006, "ÄÖ 漢字 🙂 non\xa0breaking nul\x00 İ"),
     (9007, "x" * 50_000),
     (9008, "again " * 400),
     (9009, " ".join(prose("very long", 200_000))),

@@ -32,16 +32,22 @@ def every_place(table, min_percent):
         if min_percent is None:
             return window == stretch
         width = min(len(window), 3)
-        wanted, present = ({tuple(run[at : at + width]) for at in range(len(run) - width + 1)} for run in (window, stretch))
+        wanted, present = (
+            {tuple(run[at : at + width]) for at in range(len(run) - width + 1)} for run in (window, stretch)
+        )
         return 100 * len(wanted & present) >= min_percent * len(wanted)
 
     items = [(item_id, words_of(text)) for item_id, text in ITEMS]
-    windows = [(item_id, words[at : at + 10]) for item_id, words in items if words for at in range(max(len(words) - 9, 1))]
+    windows = [
+        (item_id, words[at : at + 10]) for item_id, words in items if words for at in range(max(len(words) - 9, 1))
+    ]
     for doc_id, text in table:
         words, places, ids = words_of(text), set(), set()
         vocabulary = set(words)
         for item_id, window in windows:
-            for at in range(max(len(words) - len(window) + 1, 1) if 2 * sum(w in vocabulary for w in window) > len(window) else 0):
+            if vocabulary.isdisjoint(window):
+                continue
+            for at in range(max(len(words) - len(window) + 1, 1)):
                 if hits(window, stretch := words[at : at + len(window)]):
                     places.update(range(at, at + len(stretch)))
                     ids.add(item_id)
@@ -51,11 +57,16 @@ def every_place(table, min_percent):
 @pytest.mark.parametrize(("min_percent", "cells"), [(None, 1 << 20), (None, 1), (60, 1 << 20)])
 def test_hits_equal_trying_every_place(spark, as_on_a_cluster, min_percent, cells):
     draw = random.Random(0)
-    quoting = [prose(at, at % 3) + LONG[at % 25 : at % 25 + draw.randint(6, 14)] + prose(-at, at % 2) for at in range(80)]
+    quoting = [
+        prose(at, at % 3) + LONG[at % 25 : at % 25 + draw.randint(6, 14)] + prose(-at, at % 2) for at in range(80)
+    ]
     altered = [LONG[:at] + ["changed"] + LONG[at + 1 :] for at in range(0, 30, 4)]
-    others = [SHORT, SHORT[:5], SHORT[3:] + SHORT[:5], ", ".join(LONG).upper(), "a lone, LONE two words", "An item without ID."]
+    others = [SHORT, SHORT[:5], SHORT[3:] + SHORT[:5], ", ".join(LONG).upper()]
+    others += ["a lone, LONE two words", "An item without ID."]
     table = [*numbered([*quoting, *altered, *others, "second text of an id", "alone"]), *ODD_ROWS]
-    found = find_contamination(documents(spark, table), benchmark(spark, ITEMS), min_percent=min_percent, filter_cells=cells)
+    found = find_contamination(
+        documents(spark, table), benchmark(spark, ITEMS), min_percent=min_percent, filter_cells=cells
+    )
     spelled_out = [
         (doc_id, n_words, [at for span in spans for at in range(span["start"], span["end"])], n_hit, item_ids)
         for doc_id, n_words, spans, n_hit, item_ids in rows(found.drop("text_key"))

@@ -15,7 +15,11 @@ def shingle_set(text):
 @pytest.mark.parametrize(("scale", "tolerance"), [(1, 1e-12), (32, 0.08)])
 def test_estimates_hold_for_very_unequal_texts(spark, scale, tolerance):
     book = prose("book", 100_000)
-    pairs = [(book[:quoted] + prose("own", 2000 - quoted), whole) for quoted in (0, 700, 2000) for whole in (book, book[:2000])]
+    pairs = [
+        (book[:quoted] + prose("own", 2000 - quoted), whole)
+        for quoted in (0, 700, 2000)
+        for whole in (book, book[:2000])
+    ]
     pairs = [(" ".join(part), " ".join(whole)) for part, whole in pairs]
     docs = documents(spark, numbered(part for part, _ in pairs), whole=[whole for _, whole in pairs])
     sketches = [Fingerprinter(scale=scale).sketch(column) for column in ("text", "whole")]
@@ -27,7 +31,9 @@ def test_estimates_hold_for_very_unequal_texts(spark, scale, tolerance):
 
 def test_a_sketch_is_every_hash_below_the_threshold(spark):
     docs = documents(spark, [*ODD_ROWS, (1, "ONE\n")])
-    sketches = rows(docs.select("text", Fingerprinter(scale=1).sketch("text"), Fingerprinter().sketch("text").alias("few")))
+    sketches = rows(
+        docs.select("text", Fingerprinter(scale=1).sketch("text"), Fingerprinter().sketch("text").alias("few"))
+    )
     for text, full, scaled in sketches:
         assert scaled["hashes"] == [value for value in full["hashes"] if 0 <= value < 2**59]
         assert scaled["fingerprint"] == "".join(f"{value:016x}" for value in scaled["hashes"])
@@ -40,7 +46,9 @@ def test_sketches_merge_into_that_of_a_corpus(spark, as_on_a_cluster):
     corpus = documents(spark, numbered(texts[:5]))
     merged = merge_sketches(corpus)
     assert bag(merged) == bag(merge_sketches(corpus, ["doc_id"]).select("hash").distinct())
-    queries = documents(spark, [*numbered([texts[0], texts[1][:500] + texts[4][:500] + texts[5], texts[5]]), (None, None)])
+    queries = documents(
+        spark, [*numbered([texts[0], texts[1][:500] + texts[4][:500] + texts[5], texts[5]]), (None, None)]
+    )
     found = rows(containment_in(queries, merged).orderBy(F.asc_nulls_last("doc_id")).select("containment"))
     assert found == [(1,), (pytest.approx(0.5, abs=0.08),), (0,), (None,)]
 

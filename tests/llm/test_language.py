@@ -16,7 +16,9 @@ ALPHABETS = {"early": "abcdefghijklm", "late": "nopqrstuvwxyz", "cyrillic": "а
 def model(spark):
     langs = ["early"] * 200 + ["late"] * 20 + ["cyrillic"] * 3
     texts = numbered(prose(number, 40, ALPHABETS[lang]) for number, lang in enumerate(langs))
-    labelled = documents(spark, [*texts, *ODD_ROWS, (1, None), (2, "42")], lang=[*langs, *[None] * len(ODD_ROWS), "a", "b"])
+    labelled = documents(
+        spark, [*texts, *ODD_ROWS, (1, None), (2, "42")], lang=[*langs, *[None] * len(ODD_ROWS), "a", "b"]
+    )
     return train_language_model(labelled, sample_bytes=30_000)
 
 
@@ -32,7 +34,9 @@ def test_held_out_accuracy(spark, sample_dir):
 
 def test_the_kernel_counts_shared_ngrams():
     texts = ["the cat sat", "the hat", "", "sat the the"]
-    sets = [{f" {text} "[at : at + n] for n in range(1, MAX_ORDER + 1) for at in range(len(text) + 3 - n)} for text in texts]
+    sets = [
+        {f" {text} "[at : at + n] for n in range(1, MAX_ORDER + 1) for at in range(len(text) + 3 - n)} for text in texts
+    ]
     [(_, _, present)] = presence_blocks(pa.array(texts))
     assert np.array_equal(present @ present.T, [[len(one & other) for other in sets] for one in sets])
 
@@ -50,7 +54,9 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_rejected_rows_go(spark, model):
-    docs = documents(spark, [*numbered(prose("kept", 30, letters) for letters in ALPHABETS.values()), (3, "1 2"), (4, None)])
+    docs = documents(
+        spark, [*numbered(prose("kept", 30, letters) for letters in ALPHABETS.values()), (3, "1 2"), (4, None)]
+    )
     assert bag(keep_languages(docs, model)) == bag(docs.where("doc_id < 3"))
     assert bag(keep_languages(docs, model, ["late"])) == bag(docs.where("doc_id = 1"))
 

@@ -15,7 +15,9 @@ from tests.support import frame, rows
 
 def test_every_template_is_found_at_every_alignment(spark, as_on_a_cluster):
     planted = [(name, text, before) for name, texts in TEMPLATES.items() for text in texts for before in range(5)]
-    table = numbered([*prose(text, before), text.upper(), *prose(name, before % 2 * 20)] for name, text, before in planted)
+    table = numbered(
+        [*prose(text, before), text.upper(), *prose(name, before % 2 * 20)] for name, text, before in planted
+    )
     scan = scan_licenses(documents(spark, [*table, *ODD_ROWS]))
     found = rows(scan)
     assert len(found) == len(table) + len(ODD_ROWS)

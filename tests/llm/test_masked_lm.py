@@ -28,7 +28,8 @@ def test_a_word_sees_both_sides_of_its_own_text_but_not_itself():
 
 def test_word_order_is_learned(spark):
     cycle, draw = prose("cycle", 60) * 3, random.Random(0)
-    model = train_masked_model(documents(spark, numbered(cycle[n % 60 : n % 60 + 50 + n // 60] for n in range(3000))), epochs=2)
+    corpus = documents(spark, numbered(cycle[n % 60 : n % 60 + 50 + n // 60] for n in range(3000)))
+    model = train_masked_model(corpus, epochs=2)
     scores = frame(model.score(documents(spark, numbered([cycle[5:45], draw.sample(cycle[5:45], 40)]))))
     ordered, shuffled = scores.sort_values("doc_id").perplexity
     assert ordered < 2 and shuffled > 60
@@ -50,4 +51,7 @@ def test_odd_rows_are_scored_whatever_was_learned(spark, table):
     counts = [(doc_id, len((text or "").encode().split())) for doc_id, text in ODD_ROWS]
     assert sorted((row[:2] for row in found), key=repr) == sorted(counts, key=repr)
     for _, n_tokens, log_likelihood, perplexity in found:
-        assert -np.inf < log_likelihood < 0 and perplexity > 1 if n_tokens else (log_likelihood, perplexity) == (0, None)
+        if n_tokens:
+            assert -np.inf < log_likelihood < 0 and perplexity > 1
+        else:
+            assert (log_likelihood, perplexity) == (0, None)

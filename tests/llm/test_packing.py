@@ -19,7 +19,8 @@ from tallyard.llm.tokenizing import DEFAULT_VOCABULARY, Encoder, tokenize_pieces
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 from tests.support import frame, rows
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "\x00", "a", "The", "'s", "'", "12", "é", "—", "漢", "🙂", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", ".", ",", "!?"]
+FRAGMENTS += ["a", "The", "'s", "'", "12", "é", "—", "漢", "🙂", "<|endoftext|>"]
 
 
 def vocabulary(name=DEFAULT_VOCABULARY):
@@ -45,7 +46,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark, as_on_a_cluster, m
     table = [*numbered([*(prose(number, number) for number in range(150)), " a" * 127, " a" * 128]), *ODD_ROWS]
     placed = pack(tokenize_pieces(documents(spark, table), max_tokens=128), Capacity(tokens=128, documents=4))
     sequences = {row[0]: row[1:] for row in rows(assemble(placed))}
-    assert all(len(ids) <= 4 * 128 and len(doc_ids) <= 4 and offsets[0] == 0 for ids, doc_ids, offsets in sequences.values())
+    for ids, doc_ids, offsets in sequences.values():
+        assert len(ids) <= 4 * 128 and len(doc_ids) <= 4 and offsets[0] == 0
 
     found = Counter(
         (doc_id, piece, start, sequences[sequence][0][4 * offset : 4 * (offset + length)])

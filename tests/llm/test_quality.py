@@ -24,8 +24,10 @@ def test_attention_finds_the_one_bad_passage(spark):
         return [f"{word}$$$" if at in spoiled else word for at, word in enumerate(words)]
 
     docs = documents(spark, [*numbered(map(text, range(360))), *ODD_ROWS])
-    known = [(number, int(number % 3 > 0)) for number in range(300)] + [(None, 1), (1, None), (9001, 0), (9001, 1), (777, 0)]
-    model = train_quality_model(docs, local_table(spark, known, "doc_id long, quality int"), max_documents=250, steps=300)
+    known = [(number, int(number % 3 > 0)) for number in range(300)]
+    known += [(None, 1), (1, None), (9001, 0), (9001, 1), (777, 0)]
+    labels = local_table(spark, known, "doc_id long, quality int")
+    model = train_quality_model(docs, labels, max_documents=250, steps=300)
     found = rows(docs.select("doc_id", model.assess("text").alias("found")).select("doc_id", "found.*"))
     assert len(found) == docs.count() and all(0 <= score <= 1 for _, score, _ in found)
     for doc_id, score, attention in (row for row in found if row[0] in range(300, 360)):

@@ -30,7 +30,7 @@ def test_removal_equals_counting_every_window(spark, as_on_a_cluster, monkeypatc
     monkeypatch.setattr(repeated_spans, "BLOCK_BYTES", 100_000)
     draw, source = random.Random(width), prose("source", 2000)
     quotes = [(draw.randrange(1900), draw.randint(width - 1, width + 30)) for _ in range(60)]
-    quoting = [prose(at, draw.randint(0, 3)) + source[at : at + length] + prose(-at, draw.randint(0, 3)) for at, length in quotes]
+    quoting = [prose(at, at % 3) + source[at : at + length] + prose(-at, length % 3) for at, length in quotes]
     tangled = [draw.choices(["a", "A"], k=draw.randint(0, 60)) for _ in range(100)]
     refrain, too_short = prose("refrain", width), prose("too short", width - 1)
     within = [[*refrain, "between", *refrain], ["x", *too_short, "y", *too_short], too_short, too_short]

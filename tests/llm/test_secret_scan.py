@@ -36,10 +36,12 @@ def model(spark, sample_dir):
 
 
 def test_pattern_spans_and_redaction(spark, model):
-    parts = ["token", "Api_Key", "SECRET", "ſecret", " ", ":", "=", "'", "AKIA", "ABCDEFG", "0123abcd", "🙂", "\n", "zQ7xK9"]
+    parts = ["token", "Api_Key", "SECRET", "ſecret", " ", ":", "=", "'"]
+    parts += ["AKIA", "ABCDEFG", "0123abcd", "🙂", "\n", "zQ7xK9"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(300)]
-    texts += ["token: secret: abcdefghijklmnop", "passwd=elevenchars", "passwd=twelve_chars", "0123456789abcdef " * 5000]
+    texts += ["token: secret: abcdefghijklmnop", "passwd=elevenchars", "passwd=twelve_chars"]
+    texts += ["0123456789abcdef " * 5000]
     scanned = documents(spark, [*numbered(texts), *ODD_ROWS]).select(
         "text", secret_spans("text", model).alias("spans"), redact_secrets("text", model, marker="\1").alias("redacted")
     )
@@ -47,7 +49,8 @@ def test_pattern_spans_and_redaction(spark, model):
     for text, spans, redacted in rows(scanned):
         assert [span for span in spans if span["kind"] != "random"] == pattern_spans(text)
         hidden = {at for span in spans for at in range(span["start"], span["end"])}
-        assert redacted == (text and re.sub("\1+", "\1", "".join("\1" if at in hidden else c for at, c in enumerate(text))))
+        blanked = "".join("\1" if at in hidden else character for at, character in enumerate(text or ""))
+        assert redacted == (text and re.sub("\1+", "\1", blanked))
         kinds.update(span["kind"] for span in spans)
     assert kinds == {*PATTERNS, "random"}
 

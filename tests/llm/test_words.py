@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tallyard.llm.arrays import distinct, even_parts, portions, shingles
 from tallyard.llm.words import ALPHANUMERIC, LOWER_CASE, VERBATIM, Words
 
-TEXTS = st.lists(st.none() | st.text("aAbZ9 \t\n\x0b\x00_.é 漢🙂", max_size=40), max_size=6)
+TEXTS = st.lists(st.none() | st.text("aAbZ9 \t\n\x0b\x00_.é\xa0漢🙂", max_size=40), max_size=6)
 RULES = {VERBATIM: r"[^\x20\x09-\x0D]+", LOWER_CASE: r"[^\x20\x09-\x0D]+", ALPHANUMERIC: r"[0-9a-z\x80-\U0010ffff]+"}
 
 

@@ -1,8 +1,8 @@
 """A quality classifier by attention-based multiple-instance learning (Ilse, Tomczak and Welling, 2018).
 
-A document is a bag of passages, and only the bag has a label. Every passage is encoded, gated
-attention decides how much each one counts, and their weighted mean is scored. So a page of junk in a
-long text can decide its score, although no passage was ever labelled.
+A document is a bag of passages, and only the bag has a label. Every passage is encoded from its style
+and its words, gated attention decides how much each one counts, and their weighted mean is scored. So
+a page of junk in a long text can decide its score, although no passage was ever labelled.
 """
 
 from __future__ import annotations
@@ -24,14 +24,19 @@ from tallyard.storage.scratch import release
 
 PASSAGE_WORDS = 64
 
-# A passage is described by its shares of each ASCII character (and of all others together), of word
-# lengths, of hashed words, and of shingles of these widths that its document repeats; and by its length.
-_CHARACTERS, _WORD_LENGTHS, _WORD_BUCKETS, _REPEAT_WIDTHS = 129, 16, 64, (1, 2, 4)
-FEATURES = _CHARACTERS + _WORD_LENGTHS + _WORD_BUCKETS + len(_REPEAT_WIDTHS) + 1
+# A passage's style is its shares of each ASCII character (and of all others together), of word lengths,
+# and of shingles of these widths that its document repeats; and its length.
+_CHARACTERS, _WORD_LENGTHS, _REPEAT_WIDTHS = 129, 16, (1, 2, 4)
+_STYLE = _CHARACTERS + _WORD_LENGTHS + len(_REPEAT_WIDTHS) + 1
+
+# Its words are hashed to rows of an embedding. Row 0 fills the places that a short passage leaves.
+_VOCABULARY, _EMBEDDING = 1 << 14, 4
+PASSAGE = np.dtype([("style", np.float16, _STYLE), ("words", np.uint16, PASSAGE_WORDS)])
 
 _HIDDEN, _ATTENTION = 32, 16
 SHAPES = {
-    "encoder": (_HIDDEN, FEATURES),
+    "embedding": (_EMBEDDING, _VOCABULARY),
+    "encoder": (_HIDDEN, _STYLE + _EMBEDDING),
     "encoder_bias": (_HIDDEN,),
     "content": (_ATTENTION, _HIDDEN),
     "gate": (_ATTENTION, _HIDDEN),
@@ -41,10 +46,11 @@ SHAPES = {
 }
 
 _BAGS_PER_STEP = 64
+_WORD_PENALTY = 30.0
 
 
-def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One row per passage, with the bags' bounds. A text without words is one empty passage."""
+def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every `PASSAGE`, with the bags' bounds. A text without words is one empty passage."""
     words = Words.of(texts, VERBATIM)
     text, sizes = even_parts(words.counts, PASSAGE_WORDS)
     hashes, word_bounds = words.hashes(), bounds_of(sizes)
@@ -56,11 +62,13 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     columns = [
         shares(np.minimum(words.content, _CHARACTERS - 1), words.starts[word_bounds], _CHARACTERS),
         shares(np.minimum(words.lengths, _WORD_LENGTHS) - 1, word_bounds, _WORD_LENGTHS),
-        shares((hashes % _WORD_BUCKETS).view(np.int64), word_bounds, _WORD_BUCKETS),
         *(shares(_repeated(hashes, words.bounds, width), word_bounds, 2)[:, 1:] for width in _REPEAT_WIDTHS),
         sizes[:, None] / PASSAGE_WORDS,
     ]
-    return np.sqrt(np.hstack(columns), dtype=np.float32), np.searchsorted(text, np.arange(len(texts) + 1))
+    passages = np.zeros(len(sizes), PASSAGE)
+    passages["style"] = np.sqrt(np.hstack(columns), dtype=np.float32)
+    passages["words"][owners(word_bounds), ranges(0, sizes)] = 1 + hashes % (_VOCABULARY - 1)
+    return passages, np.searchsorted(text, np.arange(len(texts) + 1))
 
 
 def _repeated(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
@@ -72,9 +80,12 @@ def _repeated(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
     return repeated
 
 
-def forward(parameters: np.ndarray, features: np.ndarray, bounds: np.ndarray) -> SimpleNamespace:
+def forward(parameters: np.ndarray, passages: np.ndarray, bounds: np.ndarray) -> SimpleNamespace:
     """Each bag's `score` and each passage's `weight`, with the steps between."""
     net, bag = named(parameters, SHAPES), owners(bounds)
+    words = passages["words"].astype(np.intp)
+    wording = [values[words].sum(axis=1) / PASSAGE_WORDS**0.5 for values in net.embedding]
+    features = np.column_stack([passages["style"], *wording])
     encoded = np.tanh(features @ net.encoder.T + net.encoder_bias)
     content, gate = np.tanh(encoded @ net.content.T), sigmoid(encoded @ net.gate.T)
     salience = (content * gate) @ net.attention
@@ -82,14 +93,15 @@ def forward(parameters: np.ndarray, features: np.ndarray, bounds: np.ndarray) ->
     weight /= np.add.reduceat(weight, bounds[:-1])[bag]
     pooled = np.add.reduceat(weight[:, None] * encoded, bounds[:-1])
     score = sigmoid(pooled @ net.output + net.output_bias)
-    return SimpleNamespace(encoded=encoded, content=content, gate=gate, weight=weight, pooled=pooled, score=score)
+    steps = {"words": words, "features": features, "encoded": encoded, "content": content, "gate": gate}
+    return SimpleNamespace(**steps, weight=weight, pooled=pooled, score=score)
 
 
-def loss_gradient(parameters: np.ndarray, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def loss_gradient(parameters: np.ndarray, passages: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The gradient of the bags' mean cross-entropy."""
     gradient = np.empty_like(parameters)
     net, by, bag = named(parameters, SHAPES), named(gradient, SHAPES), owners(bounds)
-    run = forward(parameters, features, bounds)
+    run = forward(parameters, passages, bounds)
     error = (run.score - labels) / len(labels)
     by.output[:], by.output_bias[:] = error @ run.pooled, error.sum()
     share = error[bag] * run.weight
@@ -99,7 +111,9 @@ def loss_gradient(parameters: np.ndarray, features: np.ndarray, bounds: np.ndarr
     content, gate = gated * (1 - run.content**2), gated * run.content * (1 - run.gate)
     by.content[:], by.gate[:] = content.T @ run.encoded, gate.T @ run.encoded
     encoded = (np.outer(share, net.output) + content @ net.content + gate @ net.gate) * (1 - run.encoded**2)
-    by.encoder[:], by.encoder_bias[:] = encoded.T @ features, encoded.sum(axis=0)
+    by.encoder[:], by.encoder_bias[:] = encoded.T @ run.features, encoded.sum(axis=0)
+    for values, errors in zip(by.embedding, (encoded @ net.encoder[:, _STYLE:]).T / PASSAGE_WORDS**0.5):
+        values[:] = np.bincount(run.words.ravel(), np.repeat(errors, PASSAGE_WORDS), _VOCABULARY)
     return gradient
 
 
@@ -110,13 +124,14 @@ class QualityModel:
     def assess(self, text: Column | str) -> Column:
         """A text's `score`, the probability of label 1, and the `attention` on each of its passages.
 
-        A null text is scored as an empty one. A model that had nothing to learn from scores 0.5.
+        Every passage counts, however long the text, and equal texts get equal scores. A null text is scored
+        as an empty one. A model that had nothing to learn from scores 0.5.
         """
         return text_function(self._assess, "score double, attention array<double>")(text)
 
     def _assess(self, texts: pa.Array) -> pa.Array:
-        features, bounds = passage_features(texts)
-        run = forward(self.parameters.astype(float), features, bounds)
+        passages, bounds = describe_passages(texts)
+        run = forward(self.parameters.astype(float), passages, bounds)
         return struct_of(score=run.score.round(9), attention=to_lists(run.weight, bounds))
 
 
@@ -139,23 +154,29 @@ def train_quality_model(
     table = _training_bags(docs, labels, max_documents, max_passages)
     if not len(table):
         return QualityModel(np.zeros_like(initial(SHAPES, seed)))
-    values, value_bounds = from_binary(table["features"], np.float16)
-    features, bounds = values.reshape(-1, FEATURES), value_bounds // FEATURES
-    targets, sizes = table["quality"].to_numpy().astype(np.float32), np.diff(bounds)
-
-    parameters, random = initial(SHAPES, seed), np.random.default_rng(seed)
+    passages, bounds = from_binary(table["passages"], PASSAGE)
+    targets = table["quality"].to_numpy().astype(np.float32)
+    return QualityModel(_fit(passages, bounds, targets, steps, rate, decay, seed))
+
+
+def _fit(
+    passages: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int, rate: float, decay: float, seed: int
+) -> np.ndarray:
+    parameters, random, sizes = initial(SHAPES, seed), np.random.default_rng(seed), np.diff(bounds)
+    # With few documents, the embedding could learn each one by heart unless it is held down.
+    decays = np.full_like(parameters, decay)
+    named(decays, SHAPES).embedding[:] = _WORD_PENALTY / len(labels)
     optimizer = Adam(parameters)
     for step in range(steps):
-        bags = random.choice(len(targets), min(_BAGS_PER_STEP, len(targets)), replace=False)
-        passages = features[ranges(bounds[bags], sizes[bags])].astype(np.float32)
-        gradient = loss_gradient(parameters, passages, bounds_of(sizes[bags]), targets[bags])
-        optimizer.step(gradient + decay * parameters, rate * (1 - step / steps))
-    return QualityModel(parameters)
+        bags = random.choice(len(labels), min(_BAGS_PER_STEP, len(labels)), replace=False)
+        drawn = passages[ranges(bounds[bags], sizes[bags])]
+        gradient = loss_gradient(parameters, drawn, bounds_of(sizes[bags]), labels[bags])
+        optimizer.step(gradient + decays * parameters, rate * (1 - step / steps))
+    return parameters
 
 
-def _packed_features(texts: pa.Array) -> pa.Array:
-    features, bounds = passage_features(texts)
-    return to_binary(features.astype(np.float16).ravel(), bounds * FEATURES)
+def _packed_passages(texts: pa.Array) -> pa.Array:
+    return to_binary(*describe_passages(texts))
 
 
 def _training_bags(docs: DataFrame, labels: DataFrame, max_documents: int, max_passages: int) -> pa.Table:
@@ -165,7 +186,7 @@ def _training_bags(docs: DataFrame, labels: DataFrame, max_documents: int, max_p
     drawn = known.withColumns({"label": F.lit(""), "draw": Draws(0, "quality", ("doc_id",)).fraction("draw")})
     chosen = within_budget(drawn.where(F.col("draw") * measured["count"] < max_documents), F.lit(1), max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
-    bags = texts.select("label", "draw", "quality", text_function(_packed_features, "binary")("text").alias("features"))
-    table = within_budget(bags, F.octet_length("features") / (2 * FEATURES), max_passages).toArrow()
+    bags = texts.select("label", "draw", "quality", text_function(_packed_passages, "binary")("text").alias("passages"))
+    table = within_budget(bags, F.octet_length("passages") / PASSAGE.itemsize, max_passages).toArrow()
     release(known)
     return table

@@ -1,12 +1,16 @@
 """The quality classifier by held-out accuracy, and its gradient against finite differences."""
 
+import random
+from itertools import permutations
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyard.llm.jobs import quality_scores
 from tallyard.llm.learning import initial
-from tallyard.llm.quality import FEATURES, PASSAGE_WORDS, SHAPES, forward, loss_gradient, train_quality_model
+from tallyard.llm.quality import PASSAGE_WORDS, SHAPES, describe_passages, forward, loss_gradient, train_quality_model
 from tallyard.storage.scratch import local_table
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, stored
 from tests.support import frame, rows
@@ -35,17 +39,24 @@ def test_attention_finds_the_one_bad_passage(spark):
         assert doc_id % 3 or np.argmax(attention) == doc_id % 10
 
 
+def test_labels_that_follow_certain_words_are_learned(spark):
+    vocabulary, draw = ["".join(letters) for letters in permutations("abcde")], random.Random(0)
+    docs = documents(spark, numbered(draw.choices(vocabulary[number % 2 * 10 :], k=100) for number in range(2200)))
+    model = train_quality_model(docs, docs.where("doc_id < 2000").selectExpr("doc_id", "doc_id % 2 AS quality"))
+    found = rows(docs.where("doc_id >= 2000").select("doc_id", model.assess("text")["score"]))
+    assert sum(round(score) == doc_id % 2 for doc_id, score in found) >= 190
+
+
 def test_the_gradient_is_that_of_the_loss():
-    random = np.random.default_rng(0)
-    parameters, features = initial(SHAPES, 0).astype(float), random.random((9, FEATURES))
-    bounds, labels = np.array([0, 1, 4, 9]), np.array([1.0, 0.0, 1.0])
+    parameters, labels = initial(SHAPES, 0).astype(float), np.array([1.0, 0.0, 1.0])
+    passages, bounds = describe_passages(pa.array([" ".join(prose(count, count)) for count in (0, 150, 300)]))
 
     def loss(at):
-        return -np.log(np.abs(1 - labels - forward(at, features, bounds).score)).mean()
+        return -np.log(np.abs(1 - labels - forward(at, passages, bounds).score)).mean()
 
-    for nudge in random.normal(0, 1e-6, (5, len(parameters))):
+    for nudge in np.random.default_rng(0).normal(0, 1e-6, (5, len(parameters))):
         measured = (loss(parameters + nudge) - loss(parameters - nudge)) / 2
-        assert loss_gradient(parameters, features, bounds, labels) @ nudge == pytest.approx(measured, rel=1e-5)
+        assert loss_gradient(parameters, passages, bounds, labels) @ nudge == pytest.approx(measured, rel=1e-5)
 
 
 def test_nothing_to_learn_from(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.documents import store, text_function
 from tallyard.llm.sketching import Sketcher, bands_needed
 from tallyard.operators.components import connected_components
+from tallyard.operators.dedup import first_per_key
 from tallyard.operators.joins import lookup
 from tallyard.operators.pairs import Side, join_in_tiles
 from tallyard.storage.scratch import release
@@ -29,7 +30,8 @@ def near_duplicate_groups(
     are enough bands to miss at most `miss_rate` of the links that lie exactly on the threshold.
 
     A null or blank text has no shingles and no links; nor has a row with a null id any links. Both are
-    kept. Rows that share an id are one document, which has the links of all their texts.
+    kept. Rows that share an id are one document, which has the links of all their texts. An empty table
+    gives no rows; other columns are ignored.
     """
     sketcher = Sketcher(shingle_words, bands_needed(min_percent / 100, rows_per_band, miss_rate), rows_per_band)
     summary = text_function(sketcher.summaries, "n_shingles long, digest binary, buckets array<long>")
@@ -50,12 +52,13 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns. Of repeated rows one stays."""
-    dropped = near_duplicate_groups(docs, **options).where("NOT kept").select("doc_id").distinct()
+    rows_per_id = near_duplicate_groups(docs, **options).groupBy("doc_id", "kept").count()
+    exceptions = store(rows_per_id.where("NOT kept OR count > 1"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    # The limit on the window drops repeats before the shuffle.
-    first = Window.partitionBy("doc_id", F.sha2("row.text", 256)).orderBy(F.xxhash64(F.to_json("row")))
-    unique = rows.withColumn("copy", F.row_number().over(first)).where("copy = 1")
-    return lookup(unique, dropped, "doc_id", "left_anti").select("row.*")
+    single = lookup(rows, exceptions, "doc_id", "left_anti", match_nulls=True)
+    repeated = lookup(rows, store(exceptions.where("kept")), "doc_id", "left_semi", match_nulls=True)
+    once = first_per_key(repeated, ["doc_id", F.sha2("row.text", 256)], [F.xxhash64(F.to_json("row"))])
+    return single.union(once).select("row.*")
 
 
 def _links(docs: DataFrame, nodes: DataFrame, sketcher: Sketcher, min_percent: int) -> DataFrame:

@@ -46,7 +46,8 @@ def find_contamination(
 
     Spans are (`start`, `end`) in words, `item_ids` are distinct, sorted strings, and `text_key` is the
     `xxhash64` of the text. A null text, of a document or an item, has no words. An item without an id
-    hits but is not listed. Repeated rows, and rows without an id, each get their own result.
+    hits but is not listed. Repeated rows, and rows without an id, each get their own result. An empty
+    benchmark hits nothing and an empty corpus gives no rows; other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     item_windows = store(items.mapInArrow(partial(_windows, window_words), "item_id string, window string").distinct())

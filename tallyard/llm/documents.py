@@ -1,7 +1,8 @@
 """What the corpus operators share on the Spark side.
 
 A table of documents has a whole-number `doc_id` and a string `text`. Either may be null, rows may
-repeat, and other columns are never read unless an operator says so.
+repeat, and other columns are never read unless an operator says so, whatever their names. Texts are
+processed whole however long they are; a task needs memory for some fifty times its longest one.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.decontamination import find_contamination
 from tallyard.llm.documents import read_table
+from tallyard.llm.fingerprints import Fingerprinter
 from tallyard.llm.language import train_language_model
 from tallyard.llm.licenses import scan_licenses
 from tallyard.llm.masked_lm import train_masked_model
@@ -86,6 +87,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's sketch, by which it can be compared with a text or a corpus of any size."""
+    sketch = Fingerprinter().sketch("text").alias("sketch")
+    return read_table(spark, data_dir, "documents").select("doc_id", sketch).select("doc_id", "sketch.*")
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -106,7 +106,7 @@ def train_language_model(
     """Learn from `text` and `lang`, ignoring rows with a null or without a letter.
 
     The fit uses whole texts of at most `sample_bytes` in all, shared equally among the languages, as
-    are the `landmarks`. A repeated text counts once.
+    are the `landmarks`. A repeated text counts once, and an empty table gives a model that knows no language.
     """
     usable = labelled.select(F.col("lang").alias("label"), "text").where(F.col("text").rlike(r"\p{L}"))
     sample = store(sample_texts(usable, sample_bytes))

@@ -70,7 +70,7 @@ class MaskedModel:
 
         Tokens are runs between ASCII white space; one that the corpus lacks counts as seen once. A null
         or blank text has a log-likelihood of 0 and a null perplexity. Repeated rows, and rows without
-        an id, each get their own result.
+        an id, each get their own result. An empty table gives no rows; other columns are ignored.
         """
         score = text_function(partial(_score, self.parameters, self.lexicon), "n long, total double, rare array<long>")
         scored = docs.select("doc_id", score("text").alias("score"))
@@ -99,7 +99,8 @@ def train_masked_model(
 
     The documents are hashed into `shards`. For one shard after the other, each task trains a copy of
     the network on its own rows and the copies are averaged (McDonald, Hall and Mann, 2010). At most
-    `lexicon_words` counts travel with the tasks; the others are joined, with the same result.
+    `lexicon_words` counts travel with the tasks; the others are joined, with the same result. Null texts
+    are empty, repeated rows count as often as they occur, and an empty table leaves the network untrained.
     """
     texts = docs.select("text")
     counted = texts.mapInArrow(_count_words, "word long, count long")

@@ -113,7 +113,8 @@ def secret_spans(text: Column | str, model: RandomnessModel, *, min_bits: float
     """The secrets in a text as (`start`, `end`, `kind`) in code points, by start and then in the order of `KINDS`.
 
     Each pattern is matched on its own, so their spans may overlap. A token is `random` if it is at least
-    `min_bits` likelier under the random chain and lies in no other span. A null text has no secrets.
+    `min_bits` likelier under the random chain and lies in no other span. The whole text is scanned, and a
+    null or empty one has no secrets.
     """
     text = F.coalesce(text, F.lit(""))
     assigned = F.filter(

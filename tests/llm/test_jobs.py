@@ -1,4 +1,4 @@
-"""The corpus jobs that SQL can state agree with DuckDB."""
+"""The corpus jobs that SQL can state agree with DuckDB, and all run from the command line."""
 
 import duckdb
 import pyarrow.parquet as pq
@@ -6,6 +6,7 @@ import pytest
 
 from tallyard.crosscheck import sql_for
 from tallyard.llm import jobs
+from tallyard.llm.__main__ import main
 from tests.support import assert_same_table
 
 
@@ -16,3 +17,8 @@ def test_job_agrees_with_duckdb(spark, sample_dir, job):
             connection.register(name, pq.read_table(f"{sample_dir}/{name}.parquet"))
         expected = connection.sql(sql_for(job)).to_arrow_table()
     assert_same_table(job(spark, sample_dir), expected)
+
+
+def test_a_job_is_saved_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["document_fingerprints", sample_dir, "--save", str(tmp_path / "out")])
+    assert pq.read_table(tmp_path / "out").num_rows == pq.read_table(f"{sample_dir}/documents.parquet").num_rows

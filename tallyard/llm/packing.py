@@ -38,7 +38,7 @@ class Capacity:
     tokens: int = 2048
     documents: int = 256
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
+    weights: tuple[float, float, float] = (1.0, 0.25, 0.25)
 
     @property
     def limits(self) -> np.ndarray:
@@ -75,7 +75,8 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with `doc_id`, `piece` and a `length` that is not null.
 
     Offsets run without gaps from 0. Every row is placed once, so repeated rows are placed as often as
-    they occur. Ties go to the lesser id. Other columns are carried along; those two are replaced.
+    they occur. Ties go to the lesser id. Other columns are carried along; those two are replaced. An
+    empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # Stored row numbers spread even equal rows, and stay the same if a task has to run again.

@@ -2,7 +2,9 @@
 
     spark-submit corpus_pipeline.py <folder with documents.parquet and benchmark.parquet> <new output folder>
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All
+but the last return the documents' own columns, whatever further ones they have. Texts of any length
+are read whole, and an empty table passes through every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -24,28 +26,37 @@ from tallyard.storage.scratch import release
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are tagged with, and drop those that are not clearly in one."""
+    """Learn the languages that the documents are tagged with, and drop those that are not clearly in one.
+
+    Null and letterless texts go. A null or wrong `lang` plays no part in a document's own verdict.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike.
+
+    The least id stays, and of repeated rows one. A row without an id or without words is in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker, and bring `n_chars` up to date."""
+    """Replace every secret by a marker, and bring `n_chars` up to date. No row goes, and a null stays null."""
     model = train_randomness_model(samples_from_corpus(docs))
     return docs.withColumn("text", redact_secrets("text", model)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens.
+
+    Every row is a document, and a null text is just its end token.
+    """
     return pack(tokenize_pieces(docs))
 
 

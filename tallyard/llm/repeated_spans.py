@@ -33,7 +33,8 @@ from tallyard.operators.expansion import spread
 from tallyard.operators.joins import lookup
 from tallyard.storage.scratch import release
 
-# Distinct texts are dealt into blocks of about this size. A block reports each way through a node once.
+# Distinct texts are dealt into blocks of about this size. A block reports at most two ways through a
+# node, which is all that it takes to make a junction, so no common passage swamps a bucket.
 BLOCK_BYTES = 4 << 20
 
 # A visit to a node is eight bytes: the upper half of the node's hash, then a hash of the words on either
@@ -51,7 +52,7 @@ def remove_repeated_spans(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     that also start anywhere else in the input, the same document included, so no copy is spared.
     Spans are (`start`, `end`) in words from 0, with the end excluded; they neither touch nor overlap.
     Kept words are joined by single spaces. A null text has no words. Every row is a document, whatever
-    its id, so repeated rows remove each other.
+    its id, so repeated rows remove each other. An empty table gives no rows; other columns are ignored.
     """
     if min_words < 2:
         raise ValueError("a span has at least two words")
@@ -97,7 +98,7 @@ def _portions(texts: pa.ListScalar) -> Iterator[pa.Array]:
 
 
 def _visits(edge_words: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct visits of each block, packed into one row per bucket."""
+    """Up to two distinct visits per node and block, packed into one row per bucket."""
     for block, texts in (row for batch in batches for row in zip(batch["block"], batch["texts"])):
         found = [_visits_of(Words.of(portion, VERBATIM), edge_words, buckets) for portion in _portions(texts)]
         if not found:
@@ -106,6 +107,8 @@ def _visits(edge_words: int, buckets: int, batches: Iterator[pa.RecordBatch]) ->
         order = np.argsort(visits)
         order = order[np.argsort(bucket[order].astype(np.min_scalar_type(buckets)), kind="stable")]
         order = order[is_new(visits[order]) | is_new(bucket[order])]
+        first_way = is_new(visits[order] >> _HALF) | is_new(bucket[order])
+        order = order[first_way | np.roll(first_way, 1)]
         bucket, visits = bucket[order], visits[order]
         firsts = np.flatnonzero(is_new(bucket))
         packed = to_binary(visits, np.append(firsts, len(visits)))

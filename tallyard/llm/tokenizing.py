@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -23,8 +24,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Within this much text, each distinct word is encoded once.
 SHARED_BYTES = 32 << 20
 
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BE_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+# The bytes with which a white-space character can begin in UTF-8, or a special token, which ends a text as well.
+_MAY_BE_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
 
 _WORDS_PER_CALL = 64
 
@@ -94,7 +95,7 @@ class Encoder:
 def _cuts_at_spaces(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     plain = [
-        token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+        re.fullmatch(r"<[\w|/]+>", token["content"], re.ASCII) and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     ]
     affixes = [definition["model"].get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix")]
@@ -112,6 +113,8 @@ def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, each with its leading space, and their bounds. An unused empty word ends them."""
     content, bounds = from_binary(texts)
     is_cut = _starts_word(content)
+    # What follows a text's last byte belongs to the next text and says nothing about that byte.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(content, np.append(cuts, len(content))), np.searchsorted(cuts, bounds)

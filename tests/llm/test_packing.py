@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -34,6 +34,7 @@ def encoders(request):
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@example(texts=["\n\n", ".", "a\n\n<|endoftext|>"])
 def test_sharing_words_does_not_change_the_ids(encoders, texts):
     encoder, plain = encoders
     [(_, ids, bounds)] = encoder.encode(pa.array(texts, pa.string()))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.draws import Draws
 from tallyard.llm.arrays import portions
-from tallyard.storage.scratch import materialize_measured
+from tallyard.storage.scratch import materialize_measured, release
 
 # Tasks work on about this much text at a time, or on one longer document, which bounds their memory.
 PORTION_BYTES = 1 << 20
@@ -91,27 +91,31 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def within_budget(drawn: DataFrame, size: Column, budget: int) -> DataFrame:
-    """Of each `label`, the rows with the least `draw` whose sizes add up to at most `budget`.
+    """Of each `label`, the least values of `draw` whose rows' sizes add up to at most `budget`.
 
-    A label's rows pass through one task, so `drawn` must already be thinned to about that size.
+    A label's draws pass through one task, so `drawn` must already be thinned to about that size.
     """
-    so_far = Window.partitionBy("label").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    spent = drawn.where(size <= budget).withColumn("spent", F.sum(size).over(so_far))
-    return spent.where(F.col("spent") <= budget).drop("spent")
+    sizes = drawn.groupBy("label", "draw").agg(F.sum(size).alias("size")).where(F.col("size") <= budget)
+    spent = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
+    return sizes.select("label", "draw", spent.alias("spent")).where(F.col("spent") <= budget).drop("spent")
 
 
 def sample_texts(labelled: DataFrame, budget: int) -> DataFrame:
-    """Distinct whole (`label`, `text`) of at most `budget` bytes, shared equally among the labels.
+    """Store distinct whole (`label`, `text`) of at most `budget` bytes, shared equally among the labels.
 
-    Texts are picked by their hash, which is returned as `draw`, so partitioning plays no part.
+    Texts are picked by their hash, which is returned as `draw`, so neither partitioning nor copies play a part.
     """
+    drawn = labelled.select("label", "text").dropna().withColumn("draw", Draws(0, "sample", ("text",)).fraction("draw"))
     size = F.octet_length("text").cast("long") + ROW_BYTES
-    labelled = labelled.select("label", "text").dropna()
-    totals = labelled.groupBy("label").agg(F.sum(size)).take(MAX_LABELS + 1)
+    sizes = store(drawn.select("label", "draw", size.alias("size")).distinct())
+    totals = sizes.groupBy("label").agg(F.sum("size")).take(MAX_LABELS + 1)
     if len(totals) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} labels")
     each = budget // max(len(totals), 1)
-    shares = F.create_map(*(F.lit(part) for label, total in totals for part in (label, each / total)))
-    drawn = labelled.withColumn("draw", Draws(0, "sample", ("text",)).fraction("draw"))
-    thinned = drawn.where(F.col("draw") < shares.cast("map<string, double>")[F.col("label")])
-    return within_budget(thinned.distinct(), size, each)
+    shares = F.create_map(*(F.lit(part) for label, total in totals for part in (label, 4 * each / total)))
+    thinned = sizes.where(F.col("draw") < shares.cast("map<string, double>")[F.col("label")])
+    # The budget admits at most one draw per `ROW_BYTES`.
+    chosen = F.broadcast(within_budget(thinned, F.col("size"), each))
+    sample = store(drawn.join(chosen, ["label", "draw"], "semi").distinct())
+    release(sizes)
+    return sample

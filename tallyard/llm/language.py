@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import bounds_of, even_parts
-from tallyard.llm.documents import in_portions, sample_texts, store, struct_of, text_function
-from tallyard.llm.words import ALPHANUMERIC, Words, code_points
+from tallyard.llm.documents import in_portions, sample_texts, struct_of, text_function
+from tallyard.llm.words import ALPHANUMERIC, SPACE, Words, code_points
 from tallyard.storage.scratch import release
 
 UNDETERMINED = "und"
@@ -41,10 +41,14 @@ _PASSAGES_PER_PRODUCT = 128
 _TRAINING_TASKS = 8
 
 
-def presence_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For a few passages at a time: their texts' numbers, their lengths, and which features each contains."""
+def plain_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' words in lower case, between single spaces, as code points with their bounds."""
     plain = Words.of(pc.utf8_lower(texts), ALPHANUMERIC).texts()
-    characters, bounds = code_points(pc.binary_join_element_wise(" ", plain, " ", ""))
+    return code_points(pc.binary_join_element_wise(" ", plain, " ", ""))
+
+
+def presence_blocks(characters: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few passages at a time: their texts' numbers, their lengths, and which features each contains."""
     text, lengths = even_parts(np.diff(bounds), PASSAGE_CHARACTERS)
     extended, hashes = np.pad(characters, (0, MAX_ORDER)), np.zeros_like(characters)
     features = np.empty((MAX_ORDER, len(characters)), np.uint16)
@@ -72,27 +76,33 @@ class LanguageModel:
     """`weights` is the product of the landmarks' features and their coefficients, up to a common factor.
 
     Multiplying a passage by it is the same as weighing its kernel values with all the landmarks.
+    `alphabet` holds the characters seen in training.
     """
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    alphabet: np.ndarray
 
     def identify(self, text: Column | str) -> Column:
         """A text's likeliest `language`, and as `score` that language's share of the positive evidence.
 
         A null or letterless text is `und` with a score of 0, as is every text if nothing was learned. Any
-        other text gets a learned language, even if it is written in none; ties go to the first by name.
+        other text gets a learned language, ties going to the first by name. Its score is scaled by the
+        share of its characters that were seen in training, so a foreign script scores next to nothing.
         """
         return text_function(self._identify, "language string, score double")(text)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         with_count = np.column_stack([self.weights, np.ones(_FEATURES, np.float32)])
         evidence = np.zeros((len(texts), len(self.languages)))
-        for text, lengths, present in presence_blocks(texts):
+        characters, bounds = plain_characters(texts)
+        for text, lengths, present in presence_blocks(characters, bounds):
             sums = (present @ with_count).astype(float)
             np.add.at(evidence, text, sums[:, :-1] * (lengths / np.sqrt(sums[:, -1]))[:, None])
         positive = evidence.clip(0)
         score = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)
+        foreign, visible = ~np.isin(characters, self.alphabet, kind="table"), characters != SPACE
+        score *= 1 - np.add.reduceat(foreign, bounds[:-1]) / np.maximum(np.add.reduceat(visible, bounds[:-1]), 1)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         language = pa.array(self.languages).take(evidence.argmax(axis=1))
         return struct_of(
@@ -109,10 +119,10 @@ def train_language_model(
     are the `landmarks`. A repeated text counts once, and an empty table gives a model that knows no language.
     """
     usable = labelled.select(F.col("lang").alias("label"), "text").where(F.col("text").rlike(r"\p{L}"))
-    sample = store(sample_texts(usable, sample_bytes))
+    sample = sample_texts(usable, sample_bytes)
     languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
     if not languages:
-        return LanguageModel((UNDETERMINED,), np.zeros((_FEATURES, 1), np.float32))
+        return LanguageModel((UNDETERMINED,), np.zeros((_FEATURES, 1), np.float32), np.array([SPACE], np.uint32))
 
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     chosen = sample.withColumn("turn", turn).where(F.col("turn") <= max(landmarks // len(languages), 1))
@@ -120,18 +130,20 @@ def train_language_model(
     packed = np.array([np.frombuffer(mark, np.uint8) for mark in sorted({bytes(row[0]) for row in marks})])
 
     moments = sample.repartition(_TRAINING_TASKS, "draw").sortWithinPartitions("draw", "label")
-    moments = moments.mapInArrow(partial(_moments, packed, languages), "sums binary").collect()
+    moments = moments.mapInArrow(partial(_moments, packed, languages), "sums binary, alphabet array<long>").collect()
     release(sample)
     gram, targets = np.split(sum(np.frombuffer(row.sums).reshape(len(packed), -1) for row in moments), [len(packed)], 1)
     basis = _unit_rows(np.unpackbits(packed, axis=1))
     penalty = ridge * (basis @ basis.T + 1e-3 * np.eye(len(basis)))
     weights = basis.T @ np.linalg.solve(gram + penalty, targets).astype(np.float32)
-    return LanguageModel(languages, np.rint(weights * (_WEIGHT_RANGE / np.abs(weights).max())))
+    alphabet = np.unique(np.concatenate([row.alphabet for row in moments])).astype(np.uint32)
+    return LanguageModel(languages, np.rint(weights * (_WEIGHT_RANGE / np.abs(weights).max())), alphabet)
 
 
 def _middle_passages(texts: pa.Array) -> pa.Array:
     """The features of each text's middle passage, as bits."""
-    blocks = [(text, np.packbits(present > 0, axis=1)) for text, _, present in presence_blocks(texts)]
+    passages = presence_blocks(*plain_characters(texts))
+    blocks = [(text, np.packbits(present > 0, axis=1)) for text, _, present in passages]
     text, bits = (np.concatenate(column) for column in zip(*blocks))
     bounds = np.searchsorted(text, np.arange(len(texts) + 1))
     return pa.array([row.tobytes() for row in bits[(bounds[:-1] + bounds[1:]) // 2]])
@@ -140,15 +152,17 @@ def _middle_passages(texts: pa.Array) -> pa.Array:
 def _moments(
     packed: np.ndarray, languages: tuple[str, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One task's share of the normal equations: its kernel values times themselves and times the targets."""
+    """One task's characters, and its share of the normal equations: kernel values times themselves and targets."""
     basis, targets = _unit_rows(np.unpackbits(packed, axis=1)), np.eye(len(languages))
-    sums = np.zeros((len(basis), len(basis) + len(languages)))
+    sums, alphabet = np.zeros((len(basis), len(basis) + len(languages))), {SPACE}
     for docs in in_portions(batches):
         labels = pc.index_in(docs["label"], pa.array(languages)).to_numpy()
-        for text, _, present in presence_blocks(docs["text"]):
+        characters, bounds = plain_characters(docs["text"])
+        alphabet.update(np.flatnonzero(np.bincount(characters)).tolist())
+        for text, _, present in presence_blocks(characters, bounds):
             kernel = (_unit_rows(present) @ basis.T).astype(float)
             sums += kernel.T @ np.hstack([kernel, targets[labels[text]]])
-    yield pa.record_batch({"sums": [sums.tobytes()]})
+    yield pa.record_batch({"sums": [sums.tobytes()], "alphabet": [sorted(alphabet)]})
 
 
 def keep_languages(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.draws import Draws
 from tallyard.llm.arrays import bounds_of, even_parts, from_binary, mix, owners, ranges, shingles, to_binary, to_lists
-from tallyard.llm.documents import store_measured, struct_of, text_function, within_budget
+from tallyard.llm.documents import store, store_measured, struct_of, text_function, within_budget
 from tallyard.llm.learning import Adam, initial, named, sigmoid
 from tallyard.llm.words import VERBATIM, Words
 from tallyard.storage.scratch import release
@@ -184,9 +184,11 @@ def _training_bags(docs: DataFrame, labels: DataFrame, max_documents: int, max_p
     known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
     known, measured = store_measured(known.groupBy("doc_id").agg(F.avg("quality").alias("quality")), count=F.count("*"))
     drawn = known.withColumns({"label": F.lit(""), "draw": Draws(0, "quality", ("doc_id",)).fraction("draw")})
-    chosen = within_budget(drawn.where(F.col("draw") * measured["count"] < max_documents), F.lit(1), max_documents)
+    thinned = drawn.where(F.col("draw") * measured["count"] < max_documents)
+    chosen = thinned.join(within_budget(thinned, F.lit(1), max_documents), ["label", "draw"])
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
-    bags = texts.select("label", "draw", "quality", text_function(_packed_passages, "binary")("text").alias("passages"))
-    table = within_budget(bags, F.octet_length("passages") / PASSAGE.itemsize, max_passages).toArrow()
-    release(known)
-    return table
+    bags = store(texts.withColumn("passages", text_function(_packed_passages, "binary")("text")).drop("text"))
+    affordable = within_budget(bags, F.octet_length("passages") / PASSAGE.itemsize, max_passages)
+    table = bags.join(F.broadcast(affordable), ["label", "draw"]).toArrow()
+    release(known, bags)
+    return table.sort_by([("draw", "ascending"), ("passages", "ascending")])

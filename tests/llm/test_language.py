@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tallyard.llm.jobs import document_languages
-from tallyard.llm.language import MAX_ORDER, keep_languages, presence_blocks, train_language_model
+from tallyard.llm.language import MAX_ORDER, keep_languages, plain_characters, presence_blocks, train_language_model
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, stored
 from tests.support import bag, frame, rows
 
@@ -37,7 +37,7 @@ def test_the_kernel_counts_shared_ngrams():
     sets = [
         {f" {text} "[at : at + n] for n in range(1, MAX_ORDER + 1) for at in range(len(text) + 3 - n)} for text in texts
     ]
-    [(_, _, present)] = presence_blocks(pa.array(texts))
+    [(_, _, present)] = presence_blocks(*plain_characters(pa.array(texts)))
     assert np.array_equal(present @ present.T, [[len(one & other) for other in sets] for one in sets])
 
 
@@ -55,12 +55,18 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 def test_rejected_rows_go(spark, model):
     docs = documents(
-        spark, [*numbered(prose("kept", 30, letters) for letters in ALPHABETS.values()), (3, "1 2"), (4, None)]
+        spark, [*numbered(prose("kept", 30, letters) for letters in ALPHABETS.values()), (3, "1 2"), (4, None), (5, "漢字")]
     )
     assert bag(keep_languages(docs, model)) == bag(docs.where("doc_id < 3"))
     assert bag(keep_languages(docs, model, ["late"])) == bag(docs.where("doc_id = 1"))
 
 
+def test_a_language_of_one_much_copied_text_is_learned(spark):
+    langs = ["early", "late"] * 2000
+    docs = documents(spark, numbered(prose(lang, 40, ALPHABETS[lang]) for lang in langs), lang=langs)
+    assert train_language_model(docs, sample_bytes=2000).languages == ("early", "late")
+
+
 def test_nothing_to_learn_from(spark):
     untrained = train_language_model(documents(spark, [], lang=[]))
     assert identify(spark, untrained, ["words"]) == {"words": {"language": "und", "score": 0}}

@@ -35,13 +35,16 @@ def near_duplicate_groups(
     """
     sketcher = Sketcher(shingle_words, bands_needed(min_percent / 100, rows_per_band, miss_rate), rows_per_band)
     summary = text_function(sketcher.summaries, "n_shingles long, digest binary, buckets array<long>")
-    summaries = store(docs.select("doc_id", summary("text").alias("summary")).select("doc_id", "summary.*"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    summaries = store(texts.withColumn("summary", summary("text")).select("doc_id", "text_key", "summary.*"))
 
+    # A node is a distinct set, and its first document stands for it.
     linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    nodes = store(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")))
-    copies = lookup(linkable.select("doc_id", "digest"), nodes.select("digest", "node"), "digest")
-    links = _links(docs, nodes, sketcher, min_percent).union(copies.select("doc_id", "node"))
-    components = connected_components(links, "node", "other").toDF("doc_id", "component")
+    firsts = linkable.groupBy("digest").agg(F.min(F.struct("doc_id", "text_key", "buckets")).alias("first"))
+    nodes = store(firsts.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*"))
+    copies = lookup(linkable.select(F.col("doc_id").alias("other_id"), "digest"), nodes, "digest")
+    links = _links(texts, nodes, sketcher, min_percent).union(copies.select("doc_id", "other_id"))
+    components = connected_components(links, "doc_id", "other_id").toDF("doc_id", "component")
     release(nodes)
 
     component = F.coalesce("component", "doc_id")
@@ -61,13 +64,14 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return single.union(once).select("row.*")
 
 
-def _links(docs: DataFrame, nodes: DataFrame, sketcher: Sketcher, min_percent: int) -> DataFrame:
-    """Enough verified (`node`, `other`) to connect any two similar nodes that share a bucket."""
+def _links(texts: DataFrame, nodes: DataFrame, sketcher: Sketcher, min_percent: int) -> DataFrame:
+    """Enough verified (`doc_id`, `other_id`) to connect any two similar nodes that share a bucket."""
     spokes = _spokes(nodes)
-    candidates = spokes.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct()
+    in_company = spokes.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    candidates = nodes.select("node", "doc_id", "text_key").join(in_company, "node")
+    needed = lookup(texts, candidates, ["doc_id", "text_key"], "inner").distinct()
     shingle_set = text_function(sketcher.shingle_sets, "array<long>")
-    texts = lookup(docs.select("doc_id", "text"), candidates, "doc_id", "left_semi").distinct()
-    sets = store(texts.select(F.col("doc_id").alias("node"), shingle_set("text").alias("shingles")))
+    sets = store(needed.select("node", "doc_id", shingle_set("text").alias("shingles")))
 
     to_hubs = store(_verified(spokes.drop("bucket").distinct(), sets, min_percent))
     stars = to_hubs.groupBy("node").agg(F.max(F.struct("hub_weight", "other"))["other"].alias("star"))
@@ -78,7 +82,7 @@ def _links(docs: DataFrame, nodes: DataFrame, sketcher: Sketcher, min_percent: i
     prefixes = store(_rare_prefixes(lookup(sets, unsettled, "node", "inner"), min_percent))
     across = store(_verified(_pairs_across_stars(prefixes), sets, min_percent))
     release(spokes, sets, prefixes)
-    return to_hubs.select("node", "other").union(across)
+    return to_hubs.select("doc_id", "other_id").union(across.select("doc_id", "other_id"))
 
 
 def _spokes(nodes: DataFrame) -> DataFrame:
@@ -98,11 +102,12 @@ def _spokes(nodes: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Those `pairs` of `node` and `other` whose full sets are similar enough."""
-    both = lookup(lookup(pairs, sets, "node", "inner"), sets.toDF("other", "other_shingles"), "other", "inner")
+    """Those `pairs` of `node` and `other` whose full sets are similar enough, with their documents' ids."""
+    other_sets = sets.toDF("other", "other_id", "other_shingles")
+    both = lookup(lookup(pairs, sets, "node", "inner"), other_sets, "other", "inner")
     common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("other_shingles")
-    return both.where((100 + min_percent) * common >= min_percent * total).select(*pairs.columns)
+    return both.where((100 + min_percent) * common >= min_percent * total).drop("shingles", "other_shingles")
 
 
 def _rare_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -113,7 +118,7 @@ def _rare_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     """
     elements = sets.select("node", "star", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     counts = elements.groupBy("shingle").count().where("count > 1")
-    commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("count"), "shingle")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     remaining = F.row_number().over(commonest_first).cast("long")
     reach = F.floor(remaining * (100 + min_percent) / min_percent) - F.col("size")
     return (

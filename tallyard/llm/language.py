@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.arrays import bounds_of, even_parts
 from tallyard.llm.documents import in_portions, sample_texts, struct_of, text_function
 from tallyard.llm.words import ALPHANUMERIC, SPACE, Words, code_points
+from tallyard.operators.expansion import spread
 from tallyard.storage.scratch import release
 
 UNDETERMINED = "und"
@@ -38,7 +38,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _WEIGHT_RANGE = (1 << 24) // (MAX_ORDER * PASSAGE_CHARACTERS)
 
 _PASSAGES_PER_PRODUCT = 128
-_TRAINING_TASKS = 8
+
+# The sample is dealt into this many shards, each of which returns one square matrix over the landmarks.
+_SHARDS = 8
 
 
 def plain_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,8 +131,9 @@ def train_language_model(
     marks = chosen.select(text_function(_middle_passages, "binary")("text")).collect()
     packed = np.array([np.frombuffer(mark, np.uint8) for mark in sorted({bytes(row[0]) for row in marks})])
 
-    moments = sample.repartition(_TRAINING_TASKS, "draw").sortWithinPartitions("draw", "label")
-    moments = moments.mapInArrow(partial(_moments, packed, languages), "sums binary, alphabet array<long>").collect()
+    shards = spread(sample.withColumn("shard", F.pmod(F.hash("draw"), _SHARDS)), "shard").groupBy("shard")
+    schema = "sums binary, alphabet array<long>"
+    moments = sorted(shards.applyInArrow(lambda shard: _moments(shard, packed, languages), schema).collect())
     release(sample)
     gram, targets = np.split(sum(np.frombuffer(row.sums).reshape(len(packed), -1) for row in moments), [len(packed)], 1)
     basis = _unit_rows(np.unpackbits(packed, axis=1))
@@ -149,20 +152,18 @@ def _middle_passages(texts: pa.Array) -> pa.Array:
     return pa.array([row.tobytes() for row in bits[(bounds[:-1] + bounds[1:]) // 2]])
 
 
-def _moments(
-    packed: np.ndarray, languages: tuple[str, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One task's characters, and its share of the normal equations: kernel values times themselves and targets."""
+def _moments(shard: pa.Table, packed: np.ndarray, languages: tuple[str, ...]) -> pa.Table:
+    """A shard's characters, and its share of the normal equations: kernel values times themselves and targets."""
     basis, targets = _unit_rows(np.unpackbits(packed, axis=1)), np.eye(len(languages))
     sums, alphabet = np.zeros((len(basis), len(basis) + len(languages))), {SPACE}
-    for docs in in_portions(batches):
+    for docs in in_portions(shard.sort_by("draw").to_batches()):
         labels = pc.index_in(docs["label"], pa.array(languages)).to_numpy()
         characters, bounds = plain_characters(docs["text"])
         alphabet.update(np.flatnonzero(np.bincount(characters)).tolist())
         for text, _, present in presence_blocks(characters, bounds):
             kernel = (_unit_rows(present) @ basis.T).astype(float)
             sums += kernel.T @ np.hstack([kernel, targets[labels[text]]])
-    yield pa.record_batch({"sums": [sums.tobytes()], "alphabet": [sorted(alphabet)]})
+    return pa.table({"sums": [sums.tobytes()], "alphabet": [sorted(alphabet)]})
 
 
 def keep_languages(

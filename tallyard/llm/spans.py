@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from operator import add
 
@@ -63,17 +64,17 @@ def matches(text: Column, pattern: str) -> Column:
 def replaced(text: Column, spans: Column, replacement: str) -> Column:
     """`text` with each stretch that `spans` cover, in code points, replaced."""
 
-    def rebuild(characters: Column, cuts: Column) -> Column:
-        starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], F.size(characters))
-        kept = F.zip_with(
-            starts, ends, lambda start, end: F.array_join(F.slice(characters, start + 1, end - start), "")
-        )
-        return F.array_join(kept, replacement)
+    def stretch(wide: Column, start: Column, end: Column) -> Column:
+        # The decoder drops a leading byte-order mark, so it is given one that is not the text's.
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
 
-    def cut(cuts: Column) -> Column:
-        return F.when(F.size(cuts) > 0, let(F.split(text, ""), lambda bound: rebuild(bound, cuts))).otherwise(text)
+    def rebuild(cuts: Column) -> Column:
+        starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], F.length(text))
+        # At four bytes per character, a stretch is found without counting through the text before it.
+        kept = let(F.encode(text, "UTF-32"), lambda wide: F.zip_with(starts, ends, lambda a, b: stretch(wide, a, b)))
+        return F.when(F.size(cuts) > 0, F.array_join(kept, replacement)).otherwise(text)
 
-    return let(merged(spans), cut)
+    return let(merged(spans), rebuild)
 
 
 def word_shingles(words: Column, width: Column | int) -> Column:

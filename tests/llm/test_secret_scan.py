@@ -41,7 +41,7 @@ def test_pattern_spans_and_redaction(spark, model):
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(300)]
     texts += ["token: secret: abcdefghijklmnop", "passwd=elevenchars", "passwd=twelve_chars"]
-    texts += ["0123456789abcdef " * 5000]
+    texts += ["0123456789abcdef " * 50_000, "\ufeff0123456789abcdef\ufeff"]
     scanned = documents(spark, [*numbered(texts), *ODD_ROWS]).select(
         "text", secret_spans("text", model).alias("spans"), redact_secrets("text", model, marker="\1").alias("redacted")
     )

@@ -20,6 +20,8 @@ _ROUND_BITS = 16
 
 def bands_needed(similarity: float, rows_per_band: int, miss_rate: float) -> int:
     """How many bands make sets of this Jaccard similarity collide in all but `miss_rate` of the cases."""
+    if not (0 < similarity <= 1 and 0 < miss_rate < 1):
+        raise ValueError("a similarity lies above 0 and up to 100%, and a miss rate between 0 and 1")
     collision = similarity**rows_per_band
     return 1 if collision >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-collision))
 

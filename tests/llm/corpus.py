@@ -1,10 +1,14 @@
 """Small corpora for the tests. All text in them is made up."""
 
+import os
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tallyard.llm.tokenizing import DEFAULT_VOCABULARY
+
 # Names that the operators use for their own columns.
 CLASHING = ["row", "count", "node", "score", "spans", "words", "label", "draw", "found", "text_key", "size", "offset"]
 
@@ -48,3 +52,7 @@ def numbered(texts):
 
 def stored(folder, name="documents"):
     return pq.read_table(f"{folder}/{name}.parquet").to_pandas()
+
+
+def vocabulary(name=DEFAULT_VOCABULARY):
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")

@@ -54,9 +54,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_rejected_rows_go(spark, model):
-    docs = documents(
-        spark, [*numbered(prose("kept", 30, letters) for letters in ALPHABETS.values()), (3, "1 2"), (4, None), (5, "漢字")]
-    )
+    known = numbered(prose("kept", 30, letters) for letters in ALPHABETS.values())
+    docs = documents(spark, [*known, (3, "1 2"), (4, None), (5, "漢字")])
     assert bag(keep_languages(docs, model)) == bag(docs.where("doc_id < 3"))
     assert bag(keep_languages(docs, model, ["late"])) == bag(docs.where("doc_id = 1"))
 

@@ -1,9 +1,7 @@
 """Tokenizing and packing: an exact round trip, and every capacity kept."""
 
-import os
 import random
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +14,13 @@ from tallyard.llm import packing
 from tallyard.llm.jobs import packed_pieces
 from tallyard.llm.packing import Capacity, assemble, best_fit, pack
 from tallyard.llm.tokenizing import DEFAULT_VOCABULARY, Encoder, tokenize_pieces
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
+from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, vocabulary
 from tests.support import frame, rows
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", ".", ",", "!?"]
 FRAGMENTS += ["a", "The", "'s", "'", "12", "é", "—", "漢", "🙂", "<|endoftext|>"]
 
 
-def vocabulary(name=DEFAULT_VOCABULARY):
-    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-
-
 @pytest.fixture(scope="module", params=[DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 def encoders(request):
     return Encoder(vocabulary(request.param)), Tokenizer.from_str(vocabulary(request.param))

@@ -9,8 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyard.storage.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
-from tests.llm.test_packing import vocabulary
+from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, vocabulary
 from tests.support import rows
 
 ITEM = prose("item", 20)

@@ -44,9 +44,14 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     return spread(runs, *runs.columns).withColumn(name, F.explode(F.sequence("_run", run_end))).drop("_run")
 
 
-def repeat_rows(rows: DataFrame, times: str, at_most: int | None = None) -> DataFrame:
-    """Each row as often as its positive column `times` says. A known, small bound `at_most` spares the shuffle."""
+def repeat_rows(rows: DataFrame, times: str, at_most: int | None = None, *, numbered: bool = False) -> DataFrame:
+    """Each row as often as its positive column `times` says. A known, small bound `at_most` spares the shuffle.
+
+    That column is dropped, or if the copies are to be `numbered`, counts them from 1.
+    """
     count, one = F.col(times), F.lit(1).cast("bigint")
     if at_most is not None and at_most <= COPIES_IN_PLACE:
-        return rows.withColumn("_copy", F.explode(F.sequence(one, count))).drop(times, "_copy")
-    return explode_range(rows, one, count, "_copy").drop(times, "_copy")
+        copies = rows.withColumn("_copy", F.explode(F.sequence(one, count))).drop(times)
+    else:
+        copies = explode_range(rows, one, count, "_copy").drop(times)
+    return copies.withColumnRenamed("_copy", times) if numbered else copies.drop("_copy")

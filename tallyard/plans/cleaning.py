@@ -31,8 +31,10 @@ log = logging.getLogger(__name__)
 # The values of an order line's `contract_flag`.
 IN_CONTRACT, EXPIRED, NO_CONTRACT = "in_contract", "expired", "no_contract"
 
-# The note in which a cleaned layer says whether an order line can occur more than once.
-LINES_MULTIPLIED = "lines_multiplied"
+# The note in which a cleaned layer says whether an order line can occur more than once. If so, one copy of
+# each lies in one part of the table and the rest in another, and no reader has to deduplicate them again.
+LINES_MULTIPLIED = "lines_in_parts"
+FIRST_COPIES, FURTHER_COPIES = 1, 2
 
 # Gives an entity's raw rows.
 StagedTables = Callable[[Entity], DataFrame]
@@ -112,13 +114,22 @@ def flag_line_copies(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
     )
 
 
+def _multiplied(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
+    """Each line once per staged row of its contract, with that row's flag and the `part` to store it in."""
+    counts = F.count("*").alias("copy"), F.count_if(_is_in_force()).alias("in_force")
+    per_contract = raw_contracts.where(F.trim("contract_id") != "").groupBy("contract_id").agg(*counts)
+    (most,) = per_contract.agg(F.max("copy")).first()
+    counted = lookup(lines, per_contract, "contract_id").fillna({"copy": 1})
+    rows = repeat_rows(counted, "copy", most or 1, numbered=True).withColumn("is_in_force", F.expr("copy <= in_force"))
+    part = F.when(F.col("copy") == 1, FIRST_COPIES).otherwise(FURTHER_COPIES)
+    return rows.select(*lines.columns, _contract_flag().alias("contract_flag"), part.alias("part"))
+
+
 def detail_table(entity: Entity, staged: StagedTables, rules: CleaningRules, load_time: datetime) -> DataFrame:
     """An entity's table in the cleaned layer: its cleaned records, their flags and the load time."""
     rows = typed(deduplicate(staged(entity).select(*entity.columns), entity), entity, rules.formats)
     if entity is LINES and rules.multiply_lines:
-        per_contract = staged(CONTRACTS).where(F.trim("contract_id") != "").groupBy("contract_id").count()
-        (most_copies,) = per_contract.agg(or_zero(F.max("count"))).first()
-        rows = repeat_rows(flag_line_copies(rows, staged(CONTRACTS)), "copies", max(most_copies, 1))
+        rows = _multiplied(rows, staged(CONTRACTS))
     elif entity is LINES:
         rows = flag_lines(rows, staged(CONTRACTS))
     elif entity is RECEIPTS:
@@ -143,7 +154,10 @@ def publish_cleaned(
     load_time = datetime.now(timezone.utc)
 
     def write(entity: Entity) -> Table:
-        return layer.write(entity.name, detail_table(entity, staged, rules, load_time))
+        rows = detail_table(entity, staged, rules, load_time)
+        if "part" in rows.columns:
+            return layer.write_parts(entity.name, rows, "part", [FIRST_COPIES, FURTHER_COPIES])
+        return layer.write(entity.name, rows)
 
     if LINES in entities:
         notes = {**(notes or {}), LINES_MULTIPLIED: rules.multiply_lines}

@@ -58,11 +58,11 @@ class StoredLayers(Inputs):
         return self.warehouse.stg.read(entity.name)
 
     def cleaned(self, entity: Entity, through: str | None = None) -> DataFrame:
-        rows = self.warehouse.dds.read(entity.name).select(*entity.columns_through(through))
-        if entity is LINES and self.warehouse.dds.notes[cleaning.LINES_MULTIPLIED]:
-            # The copies of a multiplied line differ only in their flag, so any one of them will do.
-            return rows.dropDuplicates([entity.key])
-        return rows
+        layer = self.warehouse.dds
+        rows = layer.read(entity.name)
+        if entity is LINES and layer.notes[cleaning.LINES_MULTIPLIED]:
+            rows = layer.scan(layer.tables[LINES.name].parts([cleaning.FIRST_COPIES]))
+        return rows.select(*entity.columns_through(through))
 
     def counted_lines(self, through: str | None = None) -> CountedLines:
         lines = self.warehouse.dds.read(LINES.name)

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A table of a few parts is then written without sorting its rows by part.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Jobs and stream batches repeat the same stages; these two let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -143,7 +143,7 @@ def test_sql_names_follow_a_refresh_and_replaced_tables_can_be_freed(spark, tmp_
     assert warehouse.free_replaced() and not warehouse.free_replaced()
     layers = Warehouse(spark, warehouse.root).layers.values()
     current = {Path(one.path, folder) for one in layers for table in one.tables.values() for folder in table.folders}
-    assert {marker.parent for marker in Path(warehouse.root).glob("*/*/*/_SUCCESS")} == current
+    assert {file.parent for file in Path(warehouse.root).rglob("*.parquet")} == current
     assert (spend(), spark.table("followed_stg.suppliers").count()) == (7, 6)
 
 

@@ -3,8 +3,6 @@
 from datetime import date
 from decimal import Decimal
 
-import pytest
-
 from tallyard.entities import LINE_CANCELLED
 from tallyard.matching.jobs import split_purchases
 from tallyard.plans.jobs import purchase_star

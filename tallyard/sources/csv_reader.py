@@ -102,21 +102,12 @@ def _placed(lines: DataFrame, is_held: Column) -> DataFrame:
     """
     own = F.when(is_held, F.struct("line_no", "line")).alias("own")
     counted = lines.groupBy("file", BLOCK, own).agg(F.min("line_no").alias("line_no"), F.count("*").alias("lines"))
-    split = Window.partitionBy("file", BLOCK)
-    following = F.lead("line_no").over(split.orderBy("line_no"))
-    stored = materialize(
-        counted.select(
-            "file",
-            BLOCK,
-            "line_no",
-            "own.line",
-            F.isnotnull("own").alias("is_held"),
-            F.when(csv_format.has_odd_quotes("own.line"), 1).otherwise(0).alias("toggles"),
-            F.coalesce(following, F.min("line_no").over(split) + F.sum("lines").over(split)).alias("next_no"),
-        )
-    )
-    in_file = SplitWindow(by=["file"], order=["line_no"])
-    placed = in_file.sum_before(stored, place=F.col("next_no") - F.col("line_no"), toggled="toggles")
+    toggles = F.when(csv_format.has_odd_quotes("own.line"), 1).otherwise(0)
+    described = {"line": F.col("own.line"), "is_held": F.isnotnull("own"), "toggles": toggles}
+    stored = materialize(counted.withColumns(described).drop("own"))
+    summed = SplitWindow(by=["file"], order=["line_no"]).sum_before(stored, earlier="lines", toggled="toggles")
+    split = Window.partitionBy(BLOCK, "file")
+    placed = summed.withColumn("place", F.min("earlier").over(split) + F.col("line_no") - F.min("line_no").over(split))
     return placed.withColumn("record", F.expr("IF(toggles = 0 AND toggled % 2 = 0, -1 - place, toggled DIV 2)"))
 
 

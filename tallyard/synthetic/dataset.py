@@ -76,7 +76,7 @@ def generate(spark: SparkSession, sizes: Sizes, scenario: Scenario = DEFAULT_SCE
     """
     suppliers = parties.suppliers(spark, sizes.suppliers, scenario)
     choice = parties.supplier_choice(suppliers, "payment_terms", "is_unreliable", "late_order_rate")
-    contracts = parties.contracts(spark, sizes.contracts, choice, scenario)
+    contracts = materialize(parties.contracts(spark, sizes.contracts, choice, scenario))
     headers = choice.assign(orders.order_layout(spark, sizes.lines, scenario), orders.supplier_ticket(scenario))
     # Orders are shared out while they are still narrow; their lines are many times as large.
     headers = orders.with_terms(headers, contracts, scenario).repartition(task_count(spark, sizes.lines), "po_id")

@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents: sketch, band, verify on the full sets, and connect.
 
 A bucket is never expanded into its pairs. Each member is compared with the bucket's hub, and those
-that pass form a star, within which further links would add nothing. Members that this leaves apart
-are settled exactly, through their rarest shingles, so shared boilerplate pairs nothing up.
+links connect the documents into parts, within which further links would add nothing. Members that this
+leaves apart are settled exactly, through their rarest shingles, so shared boilerplate pairs nothing up.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.llm.documents import store, text_function
+from tallyard.functions.columns import best_by
+from tallyard.llm.documents import store, store_measured, text_function
 from tallyard.llm.sketching import Sketcher, bands_needed
 from tallyard.operators.components import connected_components
 from tallyard.operators.dedup import first_per_key
@@ -43,8 +44,7 @@ def near_duplicate_groups(
     firsts = linkable.groupBy("digest").agg(F.min(F.struct("doc_id", "text_key", "buckets")).alias("first"))
     nodes = store(firsts.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*"))
     copies = lookup(linkable.select(F.col("doc_id").alias("other_id"), "digest"), nodes, "digest")
-    links = _links(texts, nodes, sketcher, min_percent).union(copies.select("doc_id", "other_id"))
-    components = connected_components(links, "doc_id", "other_id").toDF("doc_id", "component")
+    components = _components(texts, nodes, copies.select("doc_id", "other_id"), sketcher, min_percent)
     release(nodes)
 
     component = F.coalesce("component", "doc_id")
@@ -64,8 +64,10 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return single.union(once).select("row.*")
 
 
-def _links(texts: DataFrame, nodes: DataFrame, sketcher: Sketcher, min_percent: int) -> DataFrame:
-    """Enough verified (`doc_id`, `other_id`) to connect any two similar nodes that share a bucket."""
+def _components(
+    texts: DataFrame, nodes: DataFrame, copies: DataFrame, sketcher: Sketcher, min_percent: int
+) -> DataFrame:
+    """Each linked `doc_id` with its `component`. Any two similar nodes that share a bucket end up in one."""
     spokes = _spokes(nodes)
     in_company = spokes.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     candidates = nodes.select("node", "doc_id", "text_key").join(in_company, "node")
@@ -73,16 +75,25 @@ def _links(texts: DataFrame, nodes: DataFrame, sketcher: Sketcher, min_percent:
     shingle_set = text_function(sketcher.shingle_sets, "array<long>")
     sets = store(needed.select("node", "doc_id", shingle_set("text").alias("shingles")))
 
-    to_hubs = store(_verified(spokes.drop("bucket").distinct(), sets, min_percent))
-    stars = to_hubs.groupBy("node").agg(F.max(F.struct("hub_weight", "other"))["other"].alias("star"))
-    starred = lookup(spokes.select("bucket", "node"), stars, "node").withColumn("star", F.coalesce("star", "node"))
-    divided = starred.groupBy("bucket").agg((F.min("star") < F.max("star")).alias("divided")).where("divided")
-    unsettled = lookup(starred, divided, "bucket", "left_semi").select("node", "star").distinct()
+    parts = _connected(_verified(spokes.select("node", "other").distinct(), sets, min_percent).union(copies))
+    part = F.coalesce("component", "doc_id").alias("part")
+    members = lookup(spokes, lookup(sets, parts, "doc_id").select("node", part), "node")
+    divided = members.groupBy("bucket").agg((F.min("part") < F.max("part")).alias("divided")).where("divided")
+    unsettled = lookup(members, divided, "bucket", "left_semi").select("node", "part").distinct()
+    unsettled, measured = store_measured(unsettled, count=F.count("*"))
+    if measured["count"]:
+        prefixes = store(_rare_prefixes(sets.join(unsettled, "node"), min_percent))
+        parts = _connected(_verified(_pairs_across_parts(prefixes), sets, min_percent).union(parts))
+        release(prefixes)
+    release(spokes, sets, unsettled)
+    return parts
+
 
-    prefixes = store(_rare_prefixes(lookup(sets, unsettled, "node", "inner"), min_percent))
-    across = store(_verified(_pairs_across_stars(prefixes), sets, min_percent))
-    release(spokes, sets, prefixes)
-    return to_hubs.select("doc_id", "other_id").union(across.select("doc_id", "other_id"))
+def _connected(links: DataFrame) -> DataFrame:
+    stored = store(links)
+    components = store(connected_components(stored, *links.columns).toDF("doc_id", "component"))
+    release(stored)
+    return components
 
 
 def _spokes(nodes: DataFrame) -> DataFrame:
@@ -93,21 +104,21 @@ def _spokes(nodes: DataFrame) -> DataFrame:
     """
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").count().where("count > 1")
-    weight = F.sum("count").over(Window.partitionBy("node")).alias("hub_weight")
+    weight = F.sum("count").over(Window.partitionBy("node")).alias("weight")
     shared = store(lookup(members, sizes, "bucket", "inner").select("bucket", "node", weight))
-    hubs = shared.groupBy("bucket").agg(F.max(F.struct("hub_weight", F.col("node").alias("other"))).alias("hub"))
-    spokes = store(lookup(shared.drop("hub_weight"), hubs.select("bucket", "hub.*"), "bucket").where("node != other"))
+    hubs = shared.groupBy("bucket").agg(best_by("node", "weight").alias("other"))
+    spokes = store(lookup(shared.drop("weight"), hubs, "bucket").where("node != other"))
     release(shared)
     return spokes
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Those `pairs` of `node` and `other` whose full sets are similar enough, with their documents' ids."""
+    """The documents' ids for those `pairs` of `node` and `other` whose full sets are similar enough."""
     other_sets = sets.toDF("other", "other_id", "other_shingles")
     both = lookup(lookup(pairs, sets, "node", "inner"), other_sets, "other", "inner")
     common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("other_shingles")
-    return both.where((100 + min_percent) * common >= min_percent * total).drop("shingles", "other_shingles")
+    return both.where((100 + min_percent) * common >= min_percent * total).select("doc_id", "other_id")
 
 
 def _rare_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -116,37 +127,37 @@ def _rare_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     If a shingle is the rarest that two sets share, their overlap is at most the number of shingles
     from that one on. `reach` is the size of the largest partner for which this would still suffice.
     """
-    elements = sets.select("node", "star", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    elements = sets.select("node", "part", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     counts = elements.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     remaining = F.row_number().over(commonest_first).cast("long")
     reach = F.floor(remaining * (100 + min_percent) / min_percent) - F.col("size")
     return (
         lookup(elements, counts, "shingle", "inner")
-        .select("shingle", "node", "star", "size", reach.alias("reach"))
+        .select("shingle", "node", "part", "size", reach.alias("reach"))
         .where(100 * F.col("reach") >= min_percent * F.col("size").cast("long"))
     )
 
 
-def _pairs_across_stars(prefixes: DataFrame) -> DataFrame:
-    """The (`node`, `other`) of different stars that share a rare shingle and are within each other's reach."""
+def _pairs_across_parts(prefixes: DataFrame) -> DataFrame:
+    """The (`node`, `other`) of different parts that share a rare shingle and are within each other's reach."""
     extremes = prefixes.groupBy("shingle").agg(F.min("size").alias("least"), F.max("reach").alias("farthest"))
     viable = lookup(prefixes, extremes, "shingle").where("reach >= least AND size <= farthest")
-    per_star = viable.groupBy("shingle", "star").agg(F.count("*").alias("members"))
-    # The members of a shingle's largest star only answer; were they to ask too, they would meet each other.
-    groups = per_star.groupBy("shingle").agg(
-        F.max(F.struct("members", "star"))["star"].alias("largest"),
+    per_part = viable.groupBy("shingle", "part").agg(F.count("*").alias("members"))
+    # The members of a shingle's largest part only answer; were they to ask too, they would meet each other.
+    groups = per_part.groupBy("shingle").agg(
+        F.max(F.struct("members", "part"))["part"].alias("largest"),
         (F.sum("members") - F.max("members")).alias("asking"),
         F.sum("members").alias("answering"),
     )
     entries = store(lookup(viable.select(*prefixes.columns), groups.where("asking > 0"), "shingle", "inner"))
-    asking = entries.where("star != largest").drop("largest")
+    asking = entries.where("part != largest").drop("largest")
     answering = entries.withColumnsRenamed(
-        {"node": "other", "star": "other_star", "size": "other_size", "reach": "other_reach"}
+        {"node": "other", "part": "other_part", "size": "other_size", "reach": "other_reach"}
     )
     return (
         join_in_tiles(Side(asking, "node", "asking"), Side(answering, "other", "answering"), ["shingle"])
-        .where("(other_star = largest OR star < other_star) AND size <= other_reach AND other_size <= reach")
+        .where("(other_part = largest OR part < other_part) AND size <= other_reach AND other_size <= reach")
         .select("node", "other")
         .distinct()
     )

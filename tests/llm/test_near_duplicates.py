@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallyard.llm import near_duplicates
 from tallyard.llm.arrays import bounds_of
 from tallyard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallyard.llm.sketching import bands_needed, fast_sketches
@@ -49,6 +50,22 @@ def test_groups_equal_those_of_all_pairs(spark, as_on_a_cluster, width):
     assert bag(near_duplicate_groups(documents(spark, table), shingle_words=width)) == every_pair(table, width)
 
 
+def test_large_families_and_shared_boilerplate_are_not_compared_pair_by_pair(spark, monkeypatch):
+    words, notice = prose("families", 450), prose("notice", 150)
+    # The two originals lie so near the threshold that only some copies of either resemble the other.
+    families = [edited(original, 1 + n % 3, n) for original in (words[:400], words[42:442]) for n in range(600)]
+    compared, verified = [], near_duplicates._verified
+
+    def counting(pairs, *args):
+        compared.append(pairs.count())
+        return verified(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    table = numbered([*families, *(notice + prose(number, 25) for number in range(800))])
+    assert near_duplicate_groups(documents(spark, table), shingle_words=2).where("kept").count() == 1 + 800
+    assert sum(compared) < 10 * len(table)
+
+
 def test_the_threshold_itself_links(spark):
     words = prose("threshold", 101)
     found = near_duplicate_groups(documents(spark, numbered([words, words[:81], words[21:]])), shingle_words=2)

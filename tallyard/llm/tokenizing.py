@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -27,6 +28,10 @@ SHARED_BYTES = 32 << 20
 # The bytes with which a white-space character can begin in UTF-8, or a special token, which ends a text as well.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
 
+_IS_BREAK, _IS_STOP, _IS_LETTER = (
+    np.isin(np.arange(256), list(characters.encode())) for characters in (" \n", ",.;:!?", string.ascii_letters)
+)
+
 _WORDS_PER_CALL = 64
 
 
@@ -37,8 +42,10 @@ def tokenize_pieces(
 
     A document is the ids of its text, without special tokens, and then `end_id`; a null text is empty.
     Only documents over `max_tokens` are cut, so that all pieces but the first are full. Every row is
-    a document, whatever its id. `tokenizer_file` is a `tokenizers` JSON file on the submitting machine,
-    by default `DEFAULT_VOCABULARY` in the folder that the environment variable `TOKENIZER_DIR` names.
+    a document, whatever its id; an empty table gives no rows, and other columns are ignored.
+
+    `tokenizer_file` is a `tokenizers` JSON file on the submitting machine, by default
+    `DEFAULT_VOCABULARY` in the folder that the environment variable `TOKENIZER_DIR` names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -50,15 +57,16 @@ def tokenize_pieces(
 class Encoder:
     """A tokenizer that spares itself repeated words where that cannot change the ids.
 
-    A byte-level tokenizer always starts a new token at a space before a visible character. Texts are
-    cut there, and only the distinct parts are encoded. Any other tokenizer gets whole texts.
+    A byte-level tokenizer always starts a new token at a space or line feed before a visible character,
+    and at punctuation after a letter. Texts are cut there, and only the distinct parts are encoded. Any
+    other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(definition))
+        self._splits_words = _splits_words(json.loads(definition))
         # In a byte-level vocabulary, each character stands for one byte.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -67,10 +75,10 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one portion of `texts` after the other: the portion, its ids and their bounds."""
         slices = list(text_portions(texts))
-        if not self._cuts_at_spaces:
+        if not self._splits_words:
             yield from ((portion, *self._each(texts[portion].fill_null(""))) for portion in slices)
             return
-        words, word_bounds = zip(*(_cut_at_spaces(texts[portion]) for portion in slices))
+        words, word_bounds = zip(*(_cut_into_words(texts[portion]) for portion in slices))
         encoded = pa.chunked_array(words).dictionary_encode()
         ids, bounds = self._words(encoded.chunk(0).dictionary)
         for portion, text_bounds, chunk in zip(slices, word_bounds, encoded.chunks, strict=True):
@@ -92,7 +100,7 @@ class Encoder:
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
 
-def _cuts_at_spaces(definition: dict) -> bool:
+def _splits_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     plain = [
         re.fullmatch(r"<[\w|/]+>", token["content"], re.ASCII) and not (token["lstrip"] or token["rstrip"])
@@ -103,16 +111,22 @@ def _cuts_at_spaces(definition: dict) -> bool:
     return byte_level and all(plain) and not any([splitter["add_prefix_space"], definition["normalizer"], *affixes])
 
 
+def _are(kind: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """`kind[content]`, without the cost of widening every byte to an index."""
+    return np.frombuffer(content.tobytes().translate(kind.tobytes()), bool)
+
+
 def _starts_word(content: np.ndarray) -> np.ndarray:
-    """For each offset up to the length, whether a space before a visible character lies there."""
+    """For each offset up to the length, whether a space or line feed before a visible character lies there."""
     content = np.pad(content, (0, 2))
-    return (content[:-1] == SPACE) & ~_MAY_BE_BLANK[content[1:]]
+    return _are(_IS_BREAK, content[:-1]) & ~_are(_MAY_BE_BLANK, content[1:])
 
 
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, each with its leading space, and their bounds. An unused empty word ends them."""
     content, bounds = from_binary(texts)
     is_cut = _starts_word(content)
+    is_cut[1:-1] |= _are(_IS_LETTER, content[:-1]) & _are(_IS_STOP, content[1:])
     # What follows a text's last byte belongs to the next text and says nothing about that byte.
     is_cut[bounds - 1] = False
     is_cut[bounds] = True

@@ -23,12 +23,12 @@ class FileSystem:
 
     def holds_only_spark_output(self, path: str) -> bool:
         """Whether `path` is absent, or a folder of nothing but part files and Spark's own markers."""
-        everything, parts = (self._hadoop.globStatus(self._path(f"{path}/{name}")) for name in ("[^_.]*", "part-*"))
-        return not self._hadoop.isFile(self._path(path)) and len(everything or []) == len(parts or [])
+        only_parts = self.count(f"{path}/[^_.]*") == self.count(f"{path}/part-*")
+        return only_parts and not self._hadoop.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files under a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
+    def count(self, pattern: str) -> int:
+        """How many files and folders match a glob."""
+        return len(self._hadoop.globStatus(self._path(pattern)) or [])
 
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob, in order."""

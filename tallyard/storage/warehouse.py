@@ -165,10 +165,11 @@ class Layer:
     def free_replaced(self) -> list[str]:
         """Remove those `unused_folders` that this process wrote, and return them.
 
-        Call it between writes, once nothing reads the replaced rows any more.
+        Call it between writes, once nothing reads the replaced rows any more. A folder into which someone
+        has put a file of their own is left.
         """
         unused = set(self.unused_folders())
-        freed = sorted(folder for folder in _made if folder in unused)
+        freed = sorted(folder for folder in _made if folder in unused and self._is_as_written(folder))
         for folder in freed:
             self._files.remove_folder(folder)
         _made.difference_update(freed)
@@ -187,6 +188,10 @@ class Layer:
             self._files.create_text(marker, "")
         self._renew_views(database, self.tables)
 
+    def _is_as_written(self, folder: str) -> bool:
+        count = self._files.count
+        return all(count(f"{level}/[^_.]*") == count(f"{level}/part[-=]*") for level in (folder, f"{folder}/{_PART}=*"))
+
     def _is_shown_by(self, database: str) -> bool:
         catalog, path = self.spark.catalog, self._files.absolute(self.path)
         return catalog.databaseExists(database) and catalog.getDatabase(database).description == path

@@ -80,9 +80,11 @@ def test_freeing_removes_only_replaced_folders_that_were_written_here(spark, tmp
     replaced = [f"{tmp_path}/{folder}" for folder in (*layer.tables["a"].folders, *parts.parts([0]).folders)]
     Layer(spark, tmp_path).commit({"parted": parts.parts([1]), "a": layer.write("a", spark.range(3))})
     (tmp_path / "a" / "by hand").mkdir()
+    (annotated,) = layer.write("kept", spark.range(9)).folders
+    (tmp_path / annotated / "note.txt").touch()
 
     assert (layer.free_replaced(), layer.free_replaced()) == (replaced, [])
-    assert layer.unused_folders() == [f"{tmp_path}/a/by hand"]
+    assert layer.unused_folders() == [f"{tmp_path}/a/by hand", f"{tmp_path}/{annotated}"]
     assert [Layer(spark, tmp_path).read(name).count() for name in ("kept", "parted", "a")] == [1, 2, 3]
 
 

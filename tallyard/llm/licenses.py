@@ -10,6 +10,7 @@ the documents, so only the words around a match are ever shuffled.
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -51,16 +52,15 @@ class Banding:
     def keyed(self, sets: DataFrame, elements: Sequence[str], bands: int) -> DataFrame:
         """One row per band, with its `key`, for sets whose shingles are the columns `elements`."""
         # Multiplying by an odd number permutes the 32-bit values, and each row of each band has its own.
-        factors = {
-            f"factor_{row}": F.shiftrightunsigned(F.xxhash64("band", F.lit(row)), 32).bitwiseOR(1)
-            for row in range(self.rows_per_band)
-        }
+        draw, factors = random.Random(0), [f"factor_{row}" for row in range(self.rows_per_band)]
+        bands_as_sql = (", ".join(f"{draw.getrandbits(32) | 1}L AS {name}" for name in factors) for _ in range(bands))
         minima = [
             F.least(*((F.col(element) * F.col(factor)).bitwiseAND(0xFFFFFFFF) for element in elements))
             for factor in factors
         ]
-        banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).withColumns(factors)
-        return banded.select(*sets.columns, F.xxhash64(*minima).alias("key"))
+        key = reduce(lambda packed, minimum: F.shiftleft(packed, 64 // len(minima)).bitwiseXOR(minimum), minima)
+        banded = sets.select("*", rows_of(*(F.expr(f"struct({band})") for band in bands_as_sql)))
+        return banded.select(*sets.columns, key.alias("key"))
 
 
 def scan_licenses(
@@ -76,7 +76,7 @@ def scan_licenses(
     excluded. A notice is a stretch about as long as a template that contains at least `min_percent` of
     its shingles. Where templates compete for one place, as two versions of a licence do, the best one
     is reported, or all that tie. A null or empty text has no notices. Repeated rows, and rows without
-    an id, each get their own result.
+    an id, each get their own result. An empty table gives no rows; other columns are ignored.
     """
     wordings = _wordings(docs.sparkSession, templates, banding)
     pieces = _pieces(wordings, banding, min_percent)
@@ -128,7 +128,7 @@ def _pieces(wordings: DataFrame, banding: Banding, min_percent: int) -> DataFram
 def _retrieve(keyed: DataFrame, pieces: DataFrame, banding: Banding, bands: int) -> DataFrame:
     """The `region` of words, from word `first`, around each window that collides with a piece of a `template`."""
     held = {f"held_{step}": banding.shingle(F.col("window") + step) for step in range(banding.window_shingles)}
-    starts = F.sequence(F.lit(0), F.size("words"), F.lit(banding.piece_shingles))
+    starts = F.sequence(F.lit(0), F.array_size("words"), F.lit(banding.piece_shingles))
     worded = keyed.select("doc_id", "text_key", _words("text"))
     windows = worded.withColumn("window", F.explode(starts)).withColumns(held)
     parts = [f"part_{step}" for step in range(banding.piece_shingles)]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import as_column, record
 from tallyard.llm.documents import sample_texts
 from tallyard.llm.spans import let, matches, replaced, running
+from tallyard.operators.expansion import spread
 
 # The patterns: a value assigned to a telling name, a cloud access key id, and a run of hex digits.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -93,7 +94,7 @@ def samples_from_corpus(docs: DataFrame, *, sample_bytes: int = 256 << 10) -> Da
     The identifiers are its words, alone and joined in the usual styles. The random strings are
     digests of those words, in the encodings that keys come in.
     """
-    texts = sample_texts(docs.select(F.lit("").alias("label"), "text"), sample_bytes)
+    texts = spread(sample_texts(docs.select(F.lit("").alias("label"), "text"), sample_bytes), "draw")
     words = F.regexp_extract_all("text", F.lit("[A-Za-z]{3,}"), 0)
     pairs = texts.select(F.inline(_steps(words, lambda one, other: record(one=one, other=other))))
     one, other = F.col("one"), F.col("other")

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from tallyard.entities import Entity
 from tallyard.errors import BrokenFileError
+from tallyard.functions.measures import or_zero
 from tallyard.operators.joins import lookup
 from tallyard.operators.running import BLOCK, SplitWindow
 from tallyard.sources import csv_format
 from tallyard.sources.encodings import Encoding
 from tallyard.storage.files import FileSystem
-from tallyard.storage.scratch import materialize
+from tallyard.storage.scratch import materialize, materialize_measured
+
+# Held lines of up to this size are put together by one task, which spares the shuffles.
+ONE_TASK_BYTES = 8 << 20
 
 
 def read_csv(
@@ -62,7 +66,8 @@ def _split_lines(spark: SparkSession, path: str, encoding: Encoding) -> DataFram
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias(BLOCK),
         F.monotonically_increasing_id().alias("line_no"),
-        encoding.decode(F.col("value").cast("binary")).alias("line"),
+        # Filters cannot be pushed through a generator, so no line is decoded once for each of them.
+        F.explode(F.array(encoding.decode(F.col("value").cast("binary")))).alias("line"),
     )
 
 
@@ -104,7 +109,10 @@ def _placed(lines: DataFrame, is_held: Column) -> DataFrame:
     counted = lines.groupBy("file", BLOCK, own).agg(F.min("line_no").alias("line_no"), F.count("*").alias("lines"))
     toggles = F.when(csv_format.has_odd_quotes("own.line"), 1).otherwise(0)
     described = {"line": F.col("own.line"), "is_held": F.isnotnull("own"), "toggles": toggles}
-    stored = materialize(counted.withColumns(described).drop("own"))
+    size = or_zero(F.sum(F.octet_length("file") + or_zero(F.octet_length("line"))))
+    stored, measured = materialize_measured(counted.withColumns(described).drop("own"), size=size)
+    if measured["size"] <= ONE_TASK_BYTES:
+        stored = stored.coalesce(1)
     summed = SplitWindow(by=["file"], order=["line_no"]).sum_before(stored, earlier="lines", toggled="toggles")
     split = Window.partitionBy(BLOCK, "file")
     placed = summed.withColumn("place", F.min("earlier").over(split) + F.col("line_no") - F.min("line_no").over(split))

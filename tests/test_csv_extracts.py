@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tallyard.entities import ENTITIES, LINES, TEXT, Entity
 from tallyard.errors import BrokenFileError, data_errors
 from tallyard.plans.jobs import export_extracts
+from tallyard.sources import csv_reader
 from tallyard.sources.csv_reader import read_csv
 from tallyard.sources.csv_writer import write_csv
 from tallyard.sources.landed_files import read_records
@@ -26,10 +27,12 @@ AWKWARD += ["x\ny", "\n\n", "\r", "\r\n", 'one\n"two","three"\nfour,five\n', "д
 RECORDS = [(a, b) for a in AWKWARD for b in AWKWARD]
 
 
-@pytest.fixture(params=["128m", "100k"], ids=["whole", "split"])
-def read(request, spark, settings):
+@pytest.fixture(params=[("128m", csv_reader.ONE_TASK_BYTES), ("100k", 0)], ids=["whole", "split"])
+def read(request, spark, settings, monkeypatch):
     """Reads a path as `PAIRS`, once with a task per file and once in many splits."""
-    settings({"spark.sql.files.maxPartitionBytes": request.param})
+    split_size, one_task_bytes = request.param
+    settings({"spark.sql.files.maxPartitionBytes": split_size})
+    monkeypatch.setattr(csv_reader, "ONE_TASK_BYTES", one_task_bytes)
 
     def read_path(path, **options):
         with data_errors():

@@ -7,6 +7,8 @@ processed whole however long they are; a task needs memory for some fifty times
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -54,11 +56,20 @@ def in_portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -
     return (batch[portion] for batch in batches for portion in text_portions(batch["text"], limit))
 
 
+def return_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the peak of each while the JVM needs the room."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
     """A column function that hands `kernel` one portion of texts at a time and expects a value for each."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[portion]) for portion in text_portions(texts)])
+        values = pa.concat_arrays([kernel(texts[portion]) for portion in text_portions(texts)])
+        return_freed_memory()
+        return values
 
     return F.arrow_udf(apply, returns)
 

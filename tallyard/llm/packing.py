@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.documents import store_measured
+from tallyard.llm.documents import return_freed_memory, store_measured
 from tallyard.operators.expansion import spread
 
 # Pieces are dealt at random into pools of about this many, which are packed on their own. Every pool
@@ -105,6 +105,7 @@ def assemble(placed: DataFrame) -> DataFrame:
 
 
 def _pack_pool(pool: pa.Table, capacity: Capacity) -> pa.Table:
+    return_freed_memory()
     rows = pool["row"].combine_chunks()
     keys = pa.table({name: rows.field(name) for name in ("length", "doc_id", "piece")})
     rows = rows.take(pc.sort_indices(keys, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyard.llm.arrays import bounds_of, from_binary, owners, ranges, to_binary
-from tallyard.llm.documents import in_portions, text_portions
+from tallyard.llm.documents import in_portions, return_freed_memory, text_portions
 from tallyard.llm.words import SPACE
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -139,6 +139,7 @@ def _pieces(
 ) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(definition)
     for docs in in_portions(batches, SHARED_BYTES):
+        return_freed_memory()
         for portion, ids, bounds in encoder.encode(docs["text"]):
             totals = np.diff(bounds) + 1
             counts = -(-totals // max_tokens)

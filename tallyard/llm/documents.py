@@ -31,6 +31,9 @@ ROW_BYTES = 256
 # The most classes that a classifier is trained for.
 MAX_LABELS = 1000
 
+# A label's sample is made up of whole lots. It may use this many, which are expected to hold four times its budget.
+_LOTS = 256
+
 _STEP_SETTINGS = {
     # Otherwise the shuffle files of finished steps pile up until the JVM happens to collect garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -101,14 +104,14 @@ def store(rows: DataFrame) -> DataFrame:
     return store_measured(rows)[0]
 
 
-def within_budget(drawn: DataFrame, size: Column, budget: int) -> DataFrame:
-    """Of each `label`, the least values of `draw` whose rows' sizes add up to at most `budget`.
+def within_budget(rows: DataFrame, size: Column, budget: int) -> DataFrame:
+    """Of each `label`, the least values of `lot` whose rows' sizes add up to at most `budget`.
 
-    A label's draws pass through one task, so `drawn` must already be thinned to about that size.
+    One row per lot of a label passes through one task, so the lots must be bounded in number.
     """
-    sizes = drawn.groupBy("label", "draw").agg(F.sum(size).alias("size")).where(F.col("size") <= budget)
-    spent = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
-    return sizes.select("label", "draw", spent.alias("spent")).where(F.col("spent") <= budget).drop("spent")
+    sizes = rows.groupBy("label", "lot").agg(F.sum(size).alias("size")).where(F.col("size") <= budget)
+    spent = F.sum("size").over(Window.partitionBy("label").orderBy("lot"))
+    return sizes.select("label", "lot", spent.alias("spent")).where(F.col("spent") <= budget).drop("spent")
 
 
 def sample_texts(labelled: DataFrame, budget: int) -> DataFrame:
@@ -123,10 +126,9 @@ def sample_texts(labelled: DataFrame, budget: int) -> DataFrame:
     if len(totals) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} labels")
     each = budget // max(len(totals), 1)
-    shares = F.create_map(*(F.lit(part) for label, total in totals for part in (label, 4 * each / total)))
-    thinned = sizes.where(F.col("draw") < shares.cast("map<string, double>")[F.col("label")])
-    # The budget admits at most one draw per `ROW_BYTES`.
-    chosen = F.broadcast(within_budget(thinned, F.col("size"), each))
-    sample = store(drawn.join(chosen, ["label", "draw"], "semi").distinct())
+    shares = F.create_map(*(F.lit(part) for label, total in totals for part in (label, min(4 * each / total, 1.0))))
+    lot = F.floor(F.col("draw") / shares.cast("map<string, double>")[F.col("label")] * _LOTS)
+    chosen = within_budget(sizes.withColumn("lot", lot).where(F.col("lot") < _LOTS), F.col("size"), each)
+    sample = store(drawn.withColumn("lot", lot).join(F.broadcast(chosen), ["label", "lot"], "semi").distinct())
     release(sizes)
     return sample

@@ -183,12 +183,12 @@ def _training_bags(docs: DataFrame, labels: DataFrame, max_documents: int, max_p
     """Ids are drawn before they meet their texts, so the corpus is only scanned."""
     known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
     known, measured = store_measured(known.groupBy("doc_id").agg(F.avg("quality").alias("quality")), count=F.count("*"))
-    drawn = known.withColumns({"label": F.lit(""), "draw": Draws(0, "quality", ("doc_id",)).fraction("draw")})
-    thinned = drawn.where(F.col("draw") * measured["count"] < max_documents)
-    chosen = thinned.join(within_budget(thinned, F.lit(1), max_documents), ["label", "draw"])
+    drawn = known.withColumns({"label": F.lit(""), "lot": Draws(0, "quality", ("doc_id",)).fraction("draw")})
+    thinned = drawn.where(F.col("lot") * measured["count"] < max_documents)
+    chosen = thinned.join(within_budget(thinned, F.lit(1), max_documents), ["label", "lot"])
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
     bags = store(texts.withColumn("passages", text_function(_packed_passages, "binary")("text")).drop("text"))
     affordable = within_budget(bags, F.octet_length("passages") / PASSAGE.itemsize, max_passages)
-    table = bags.join(F.broadcast(affordable), ["label", "draw"]).toArrow()
+    table = bags.join(F.broadcast(affordable), ["label", "lot"]).toArrow()
     release(known, bags)
-    return table.sort_by([("draw", "ascending"), ("passages", "ascending")])
+    return table.sort_by([("lot", "ascending"), ("passages", "ascending")])

@@ -60,6 +60,12 @@ def is_new(ordered: np.ndarray) -> np.ndarray:
     return new
 
 
+def selected(values: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sequence's `wanted` values, with the new bounds."""
+    kept = np.flatnonzero(wanted)
+    return values[kept], np.searchsorted(kept, bounds)
+
+
 def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each sequence as a sorted set, with the new bounds."""
     values = values.copy()
@@ -67,8 +73,7 @@ def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         values[start:end].sort()
     new = is_new(values)
     new[bounds[bounds < len(values)]] = True
-    kept = np.flatnonzero(new)
-    return values[kept], np.searchsorted(kept, bounds)
+    return selected(values, bounds, new)
 
 
 def run_hashes(units: np.ndarray, width: int) -> np.ndarray:

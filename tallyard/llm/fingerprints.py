@@ -8,57 +8,90 @@ as it compares equals (Broder, 1997; Irber et al., "FracMinHash", 2022).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.arrays import distinct, mix, padded, shingles, to_binary, to_lists
+from tallyard.llm.arrays import distinct, mix, padded, selected, shingles, to_binary, to_lists
 from tallyard.llm.documents import store, struct_of, text_function
+from tallyard.llm.spans import let
 from tallyard.llm.words import LOWER_CASE, Words, code_points
 from tallyard.operators.joins import lookup
 
+# Hashes have 63 bits, so that Spark's signed numbers keep their order.
+_GREATEST_HASH = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Fingerprinter:
     """Keeps one in `scale` of the distinct runs of `shingle_characters` characters.
 
     White space is collapsed and A to Z are lower-cased first. A shorter text is one shingle, and a null
-    or blank one has none. A text of fewer than some `3 * scale` characters may well keep no hash.
+    or blank one has none. Where fewer than `min_hashes` lie below the threshold, the next ones are kept
+    too, because short texts would otherwise all share the empty sketch.
     """
 
     shingle_characters: int = 12
     scale: int = 32
+    min_hashes: int = 16
 
     def sketch(self, text: Column | str) -> Column:
-        """A text's sorted `hashes`, and the same in hex as a `fingerprint`."""
-        return text_function(self._sketch, "hashes array<long>, fingerprint string")(text)
+        """All of a text's `hashes` up to a `limit`, sorted, and the same in hex as a `fingerprint`."""
+        return text_function(self._sketch, "hashes array<long>, limit long, fingerprint string")(text)
+
+    def scaled_hashes(self, text: Column | str) -> Column:
+        """Just the hashes below the threshold, which sample every text at the same rate."""
+        return replace(self, min_hashes=0).sketch(text)["hashes"]
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
         characters, bounds = code_points(Words.of(texts, LOWER_CASE).texts())
         units = padded(mix(characters.astype(np.uint64) + 1), bounds, self.shingle_characters)
         hashes, bounds = shingles(*units, self.shingle_characters)
-        kept = np.flatnonzero(hashes <= (2**64 - 1) // self.scale)
-        hashes, bounds = distinct(hashes[kept], np.searchsorted(kept, bounds))
-        digits = np.frombuffer(hashes.astype(">u8").tobytes().hex().encode(), np.uint8)
-        return struct_of(hashes=to_lists(hashes, bounds), fingerprint=to_binary(digits, 16 * bounds).cast(pa.string()))
+        hashes, bounds, limits = self._retained((hashes >> 1).view(np.int64), bounds)
+        digits = np.frombuffer(hashes.astype(">i8").tobytes().hex().encode(), np.uint8)
+        fingerprints = to_binary(digits, 16 * bounds).cast(pa.string())
+        return struct_of(hashes=to_lists(hashes, bounds), limit=limits, fingerprint=fingerprints)
+
+    def _retained(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's sketch with its bounds, and the value up to which it lacks no hash."""
+        threshold = _GREATEST_HASH // self.scale
+        below = hashes <= threshold
+        sparse = np.diff(distinct(*selected(hashes, bounds, below))[1]) < self.min_hashes
+        hashes, bounds = distinct(*selected(hashes, bounds, below | np.repeat(sparse, np.diff(bounds))))
+        limits = np.where(sparse, _GREATEST_HASH, threshold)
+        topped_up = sparse & (np.diff(bounds) >= self.min_hashes)
+        limits[topped_up] = hashes[bounds[:-1][topped_up] + self.min_hashes - 1]
+        return *selected(hashes, bounds, hashes <= np.repeat(limits, np.diff(bounds))), limits
 
 
 def _common(one: Column, other: Column) -> Column:
     return F.size(F.array_intersect(one["hashes"], other["hashes"]))
 
 
+def _comparable(one: Column, other: Column) -> Column:
+    """How many hashes of one sketch the other would hold if its text had their shingles."""
+    return F.size(F.filter(one["hashes"], lambda value: value <= other["limit"]))
+
+
 def resemblance(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of two texts, estimated from their sketches. Equal sketches, even empty ones, give 1."""
-    union = F.size(F.array_union(one["hashes"], other["hashes"]))
-    return F.coalesce(F.try_divide(_common(one, other), union), F.lit(1))
+    """The Jaccard similarity of two texts, estimated from their sketches. Two blank texts give 1."""
+
+    def estimate(pair: Column) -> Column:
+        first, second = pair[0], pair[1]
+        both = _comparable(first, second) + _comparable(second, first)
+        return let(_common(first, second), lambda common: F.coalesce(F.try_divide(common, both - common), F.lit(1)))
+
+    return let(F.array(one, other), estimate)
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that another has too; null if the first sketch is empty."""
-    return F.try_divide(_common(part, whole), F.size(part["hashes"]))
+    """The estimated share of one text's shingles that another has too; null if none of them can be compared."""
+    return let(
+        F.array(part, whole), lambda pair: F.try_divide(_common(pair[0], pair[1]), _comparable(pair[0], pair[1]))
+    )
 
 
 def merge_sketches(
@@ -68,15 +101,15 @@ def merge_sketches(
 
     Two such tables merge by a union without repeats.
     """
-    return docs.select(*by, F.explode(fingerprinter.sketch("text")["hashes"]).alias("hash")).distinct()
+    return docs.select(*by, F.explode(fingerprinter.scaled_hashes("text")).alias("hash")).distinct()
 
 
 def containment_in(docs: DataFrame, merged: DataFrame, fingerprinter: Fingerprinter = Fingerprinter()) -> DataFrame:
     """For each row: `doc_id`, `n_hashes` and its estimated `containment` in the corpus behind `merge_sketches`.
 
-    The estimate is null for an empty sketch. Repeated rows, and rows without an id, each get their own.
+    The estimate is null without a hash below the threshold. Repeated rows, and rows without an id, each get their own.
     """
-    sketched = docs.select("doc_id", fingerprinter.sketch("text")["hashes"].alias("hashes"))
+    sketched = docs.select("doc_id", fingerprinter.scaled_hashes("text").alias("hashes"))
     rows = store(sketched.withColumn("row", F.monotonically_increasing_id()))
     hashes = rows.select("row", F.explode("hashes").alias("hash"))
     found = lookup(hashes, merged.select("hash").distinct(), "hash", "left_semi").groupBy("row").count()

@@ -30,15 +30,31 @@ def test_estimates_hold_for_very_unequal_texts(spark, scale, tolerance):
 
 
 def test_a_sketch_is_every_hash_below_the_threshold(spark):
-    docs = documents(spark, [*ODD_ROWS, (1, "ONE\n")])
-    sketches = rows(
-        docs.select("text", Fingerprinter(scale=1).sketch("text"), Fingerprinter().sketch("text").alias("few"))
-    )
-    for text, full, scaled in sketches:
-        assert scaled["hashes"] == [value for value in full["hashes"] if 0 <= value < 2**59]
-        assert scaled["fingerprint"] == "".join(f"{value:016x}" for value in scaled["hashes"])
-        assert bool(full["hashes"]) == bool((text or "").strip())
-    assert len({full["fingerprint"] for text, full, _ in sketches if text in ("one", "ONE\n")}) == 1
+    docs, usual = documents(spark, [*ODD_ROWS, (1, "ONE\n")]), Fingerprinter()
+    kinds = [Fingerprinter(scale=1).sketch("text"), usual.sketch("text"), usual.scaled_hashes("text")]
+    sketches = rows(docs.select("text", *kinds).toDF("text", "full", "sketch", "scaled"))
+    for text, full, sketch, scaled in sketches:
+        assert scaled == [value for value in full["hashes"] if value < 2**63 // usual.scale]
+        assert sketch["hashes"] == full["hashes"][: max(len(scaled), usual.min_hashes)]
+        assert sketch["hashes"] == [value for value in full["hashes"] if value <= sketch["limit"]]
+        assert sketch["fingerprint"] == "".join(f"{value:016x}" for value in sketch["hashes"])
+        assert bool(sketch["hashes"]) == bool((text or "").strip())
+    assert len({sketch["fingerprint"] for text, _, sketch, _ in sketches if text in ("one", "ONE\n")}) == 1
+
+
+def test_short_texts_are_told_apart(spark):
+    cases = [
+        ("yes", "no", 0),
+        ("yes", " YES ", 1),
+        ("yes", "", 0),
+        ("", None, 1),
+        ("abcdefghijklmnop", "abcdefghijklmnoz", 4 / 6),
+        ("yes", " ".join(prose("book", 5000)), 0),
+    ]
+    docs = documents(spark, numbered(case[0] for case in cases), other=[case[1] for case in cases])
+    sketch = Fingerprinter().sketch
+    found = rows(docs.select("doc_id", resemblance(sketch("text"), sketch("other"))))
+    assert [alike for _, alike in sorted(found)] == [case[2] for case in cases]
 
 
 def test_sketches_merge_into_that_of_a_corpus(spark, as_on_a_cluster):

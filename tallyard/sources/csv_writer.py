@@ -24,10 +24,17 @@ _ROWS_PER_PARTITION_ID = 1 << 33
 # For each encoding that can be written: Spark's name for it, and the mark that a file starts with.
 _CHARSETS = {"utf-8": ("UTF-8", ""), "utf-16": ("UTF-16LE", "\ufeff")}
 
+# The part files of the latest export that this process has written into each folder.
+_own_parts: dict[str, set[str]] = {}
 
-def _check_replaceable(spark: SparkSession, path: str) -> None:
-    if not FileSystem(spark, path).holds_only_spark_output(path):
-        raise FileExistsError(f"{path} is not an earlier export, and is left as it is")
+
+def _replaceable_parts(spark: SparkSession, path: str) -> set[str]:
+    """The files at `path`, provided that this process has exported every one of them."""
+    files = FileSystem(spark, path)
+    present = files.data_files(path)
+    if not present <= _own_parts.get(files.absolute(path), set()):
+        raise FileExistsError(f"{path} holds files that this run did not export, and is left as it is")
+    return present
 
 
 def write_csv(
@@ -41,11 +48,12 @@ def write_csv(
 ) -> None:
     """Write a folder of `utf-8` or `utf-16` files, each with a header and CRLF record ends.
 
-    An earlier export at `path` is replaced; anything else there raises `FileExistsError`. The empty
-    string reads back as null unless `quote_empty` is set. Records go through the text sink because
-    the CSV sink would also turn the line feeds inside values into CRLF.
+    An export that this process made at `path` is replaced once the new one is complete. Anything else
+    there raises `FileExistsError`. The empty string reads back as null unless `quote_empty` is set.
+    Records go through the text sink because the CSV sink would also turn the line feeds inside values
+    into CRLF.
     """
-    _check_replaceable(rows.sparkSession, path)
+    files, replaced = FileSystem(rows.sparkSession, path), _replaceable_parts(rows.sparkSession, path)
     record = format_record(entity, delimiter, quote_empty)
     charset, mark = _CHARSETS[encoding]
     header = mark + delimiter.join(entity.columns) + RECORD_END
@@ -56,21 +64,26 @@ def write_csv(
         # Observing first also keeps the rows of a local table from being numbered before they are partitioned.
         rows.observe(written, F.count("*").alias("records"))
         .select(line if encoding == "utf-8" else F.encode(line, charset).cast("string"))
-        .write.mode("overwrite")
+        .write.mode("append")
         .option("maxRecordsPerFile", records_per_file)
         .text(path, lineSep=RECORD_END.encode(charset).decode())
     )
     if not written.get["records"]:
+        # The text sink has left an empty part, which gives way to one with a header.
+        replaced = {name for name in files.data_files(path) if name.startswith("part-")}
         no_rows = local_table(rows.sparkSession, [], entity.raw_schema)
-        no_rows.write.csv(path, "overwrite", sep=delimiter, header=True, lineSep=RECORD_END, encoding=encoding)
+        no_rows.write.csv(path, "append", sep=delimiter, header=True, lineSep=RECORD_END, encoding=encoding)
+    for name in replaced:
+        files.remove_file(f"{path}/{name}")
+    _own_parts[files.absolute(path)] = {name for name in files.data_files(path) if name.startswith("part-")}
 
 
 def write_extracts(
     spark: SparkSession, tables: Mapping[Entity, DataFrame], folder: str, quote_empty: bool = False
 ) -> None:
-    """Write each table as its entity's extract in `folder`, replacing an earlier export."""
+    """Write each table as its entity's extract in `folder`. Nothing is written unless `write_csv` may replace them all."""
     for entity in tables:
-        _check_replaceable(spark, extract_path(folder, entity))
+        _replaceable_parts(spark, extract_path(folder, entity))
     writes = {
         entity: partial(write_csv, rows, extract_path(folder, entity), entity, quote_empty=quote_empty)
         for entity, rows in tables.items()

@@ -21,10 +21,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def holds_only_spark_output(self, path: str) -> bool:
-        """Whether `path` is absent, or a folder of nothing but part files and Spark's own markers."""
-        only_parts = self.count(f"{path}/[^_.]*") == self.count(f"{path}/part-*")
-        return only_parts and not self._hadoop.isFile(self._path(path))
+    def data_files(self, path: str) -> set[str]:
+        """The names in a folder, without Spark's markers. A file gives its own name, and an absent path none."""
+        listed = self._hadoop.listStatus(self._path(path)) if self.exists(path) else []
+        return {name for entry in listed if (name := entry.getPath().getName())[0] not in "_."}
 
     def count(self, pattern: str) -> int:
         """How many files and folders match a glob."""
@@ -58,6 +58,10 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_file(self, path: str) -> None:
+        """Remove a file that this process has made."""
+        self._hadoop.delete(self._path(path), False)
+
     def remove_folder(self, folder: str) -> None:
         """Remove a folder that this process has made, with its content."""
         self._hadoop.delete(self._path(folder), True)

@@ -135,6 +135,25 @@ def test_an_empty_table_replaces_an_export_with_a_header(spark, tmp_path):
     assert written_files(tmp_path / "out") == ["a,b\r\n"]
 
 
+def test_a_failed_export_leaves_the_earlier_one_whole(spark, tmp_path):
+    path, table = str(tmp_path / "out"), local_table(spark, RECORDS, PAIRS.raw_schema)
+    write_csv(table, path, PAIRS)
+    before = written_files(tmp_path / "out")
+    with pytest.raises(Exception, match="source lost"):
+        write_csv(spark.range(3).selectExpr("string(raise_error('source lost')) AS a", "'' AS b"), path, PAIRS)
+    assert written_files(tmp_path / "out") == before
+    write_csv(local_table(spark, [("1", "2")], PAIRS.raw_schema), path, PAIRS)
+    assert bag(read_csv(spark, path, PAIRS)) == Counter([("1", "2")])
+
+
+def test_an_export_does_not_replace_the_output_of_another_job(spark, tmp_path):
+    path = str(tmp_path / "out")
+    spark.range(3).write.parquet(path)
+    with pytest.raises(FileExistsError):
+        write_csv(local_table(spark, RECORDS, PAIRS.raw_schema), path, PAIRS)
+    assert spark.read.parquet(path).count() == 3
+
+
 @pytest.mark.parametrize("target", ["by hand.csv", "."])
 def test_an_export_does_not_replace_other_files(spark, tmp_path, target):
     (tmp_path / "by hand.csv").write_text("a,b\n")

@@ -12,10 +12,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.arrays import distinct, mix, padded, selected, shingles, to_binary, to_lists
+from tallyard.llm.arrays import GOLDEN, distinct, mix, selected, to_binary, to_lists
 from tallyard.llm.documents import store, struct_of, text_function
 from tallyard.llm.spans import let
 from tallyard.llm.words import LOWER_CASE, Words, code_points
@@ -24,6 +25,9 @@ from tallyard.operators.joins import lookup
 # Hashes have 63 bits, so that Spark's signed numbers keep their order.
 _GREATEST_HASH = 2**63 - 1
 
+# So many positions are hashed at a time, which keeps the intermediate arrays in the processor's cache.
+_BLOCK = 1 << 14
+
 
 @dataclass(frozen=True)
 class Fingerprinter:
@@ -47,26 +51,43 @@ class Fingerprinter:
         return replace(self, min_hashes=0).sketch(text)["hashes"]
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
-        characters, bounds = code_points(Words.of(texts, LOWER_CASE).texts())
-        units = padded(mix(characters.astype(np.uint64) + 1), bounds, self.shingle_characters)
-        hashes, bounds = shingles(*units, self.shingle_characters)
-        hashes, bounds, limits = self._retained((hashes >> 1).view(np.int64), bounds)
+        words = Words.of(texts, LOWER_CASE)
+        plain = pc.if_else(words.counts > 0, pc.utf8_rpad(words.texts(), self.shingle_characters), "")
+        hashes, bounds, limits = self._retained(*code_points(plain))
         digits = np.frombuffer(hashes.astype(">i8").tobytes().hex().encode(), np.uint8)
         fingerprints = to_binary(digits, 16 * bounds).cast(pa.string())
         return struct_of(hashes=to_lists(hashes, bounds), limit=limits, fingerprint=fingerprints)
 
-    def _retained(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _retained(self, characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's sketch with its bounds, and the value up to which it lacks no hash."""
-        threshold = _GREATEST_HASH // self.scale
-        below = hashes <= threshold
+        hashes, threshold = _rolling_hashes(characters, self.shingle_characters), _GREATEST_HASH // self.scale
+        in_text = np.ones(len(hashes), bool)
+        in_text[bounds[bounds > 0, None] - np.arange(1, self.shingle_characters)] = False
+        below = in_text & (hashes <= threshold)
         sparse = np.diff(distinct(*selected(hashes, bounds, below))[1]) < self.min_hashes
-        hashes, bounds = distinct(*selected(hashes, bounds, below | np.repeat(sparse, np.diff(bounds))))
+        hashes, bounds = distinct(*selected(hashes, bounds, below | in_text & np.repeat(sparse, np.diff(bounds))))
         limits = np.where(sparse, _GREATEST_HASH, threshold)
         topped_up = sparse & (np.diff(bounds) >= self.min_hashes)
         limits[topped_up] = hashes[bounds[:-1][topped_up] + self.min_hashes - 1]
         return *selected(hashes, bounds, hashes <= np.repeat(limits, np.diff(bounds))), limits
 
 
+def _rolling_hashes(characters: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the `width` characters from each position: their weighted sum, scrambled once."""
+    weights = mix(np.arange(width + 1, dtype=np.uint64) * GOLDEN) | 1
+
+    def weighted_sums(units: np.ndarray, count: int) -> np.ndarray:
+        if count == 1:
+            return units.astype(np.uint64)
+        halves, shift = weighted_sums(units, (count + 1) // 2), count // 2
+        return halves[:-shift] * weights[count] + halves[shift:]
+
+    extended, hashes = np.pad(characters, (0, width - 1)), np.empty(len(characters), np.int64)
+    for first in range(0, len(characters), _BLOCK):
+        hashes[first : first + _BLOCK] = mix(weighted_sums(extended[first : first + _BLOCK + width - 1], width)) >> 1
+    return hashes
+
+
 def _common(one: Column, other: Column) -> Column:
     return F.size(F.array_intersect(one["hashes"], other["hashes"]))
 

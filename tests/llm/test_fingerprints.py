@@ -8,8 +8,8 @@ from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 from tests.support import bag, rows
 
 
-def shingle_set(text):
-    return {text[at : at + 12] for at in range(max(len(text) - 11, 1))}
+def shingle_set(text, width=12):
+    return {text[at : at + width] for at in range(max(len(text) - width + 1, 1))}
 
 
 @pytest.mark.parametrize(("scale", "tolerance"), [(1, 1e-12), (32, 0.08)])
@@ -42,6 +42,18 @@ def test_a_sketch_is_every_hash_below_the_threshold(spark):
     assert len({sketch["fingerprint"] for text, _, sketch, _ in sketches if text in ("one", "ONE\n")}) == 1
 
 
+@pytest.mark.parametrize("width", [1, 5, 12])
+def test_a_full_sketch_has_one_hash_per_shingle_whatever_lies_beside_the_text(spark, width):
+    table = [*ODD_ROWS, *reversed(ODD_ROWS)]
+    sketch = Fingerprinter(shingle_characters=width, scale=1).sketch("text")
+    sketched = documents(spark, table).select("text", F.size(sketch["hashes"]), F.md5(sketch["fingerprint"]))
+    found = set(rows(sketched))
+    assert len(found) == len({text for _, text in table})
+    for text, size, _ in found:
+        plain = b" ".join((text or "").encode().lower().split()).decode()
+        assert size == len(shingle_set(plain, width) - {""})
+
+
 def test_short_texts_are_told_apart(spark):
     cases = [
         ("yes", "no", 0),

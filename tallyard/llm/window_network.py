@@ -13,7 +13,6 @@ from types import SimpleNamespace
 
 import numpy as np
 
-from tallyard.llm.arrays import owners
 from tallyard.llm.learning import named
 
 REACH = 2
@@ -42,30 +41,45 @@ def batches(symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarra
 
     A batch takes positions at equal distances, so that it draws on all the texts.
     """
+    symbols = symbols.astype(np.int16)
     framed = np.insert(symbols, np.repeat(bounds, REACH), EDGE)
-    centres = np.arange(len(symbols)) + REACH * (owners(bounds) + 1)
-    sides = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
+    is_centre = framed != EDGE
+    sides = [*range(-REACH, 0), *range(1, REACH + 1)]
+    neighbours = np.column_stack([np.roll(framed, -side)[is_centre] for side in sides])
     count = -(-len(symbols) // BATCH)
     for first in range(count):
-        positions = first + count * np.argsort(symbols[first::count].astype(np.int16), kind="stable")
-        yield positions, framed[centres[positions, None] + sides], symbols[positions]
+        positions = first + count * np.argsort(symbols[first::count], kind="stable")
+        yield positions, neighbours.take(positions, axis=0).astype(np.intp), symbols[positions].astype(np.intp)
+
+
+def _affine(weights: np.ndarray, inputs: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    outputs = weights @ inputs
+    outputs += bias
+    return outputs
+
+
+def _at_least(values: np.ndarray, floor: float) -> None:
+    """Raise lesser values in place. Numpy vectorises the comparison with a row, but not that with a number."""
+    np.maximum(values, np.full(values.shape[1], floor, values.dtype), out=values)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=0)
-    np.exp(np.maximum(logits, -60, out=logits), out=logits)
-    logits /= logits.sum(axis=0)
+    _at_least(logits, -60)
+    np.exp(logits, out=logits)
+    logits *= 1 / logits.sum(axis=0)
     return logits
 
 
 def _forward(net: SimpleNamespace, neighbours: np.ndarray, targets: np.ndarray) -> SimpleNamespace:
     seen = net.embedding.take(neighbours, axis=0).reshape(len(targets), -1)
-    hidden = np.maximum(net.hidden @ seen.T + net.hidden_bias, 0)
+    hidden = _affine(net.hidden, seen.T, net.hidden_bias)
+    _at_least(hidden, 0)
     stretches = [slice(*ends) for ends in pairwise(np.searchsorted(targets, np.arange(GROUPS + 1) * MEMBERS))]
-    members = np.hstack(
-        [net.member[group] @ hidden[:, at] + net.member_bias[group] for group, at in enumerate(stretches)]
-    )
-    groups = net.group @ hidden + net.group_bias
+    members = np.empty((MEMBERS, len(targets)), hidden.dtype)
+    for group, at in enumerate(stretches):
+        members[:, at] = _affine(net.member[group], hidden[:, at], net.member_bias[group])
+    groups = _affine(net.group, hidden, net.group_bias)
     return SimpleNamespace(
         seen=seen, hidden=hidden, stretches=stretches, groups=_softmax(groups), members=_softmax(members)
     )

@@ -81,7 +81,7 @@ def write_csv(
 def write_extracts(
     spark: SparkSession, tables: Mapping[Entity, DataFrame], folder: str, quote_empty: bool = False
 ) -> None:
-    """Write each table as its entity's extract in `folder`. Nothing is written unless `write_csv` may replace them all."""
+    """Write each table as its entity's extract in `folder`, or none of them if `write_csv` would refuse one."""
     for entity in tables:
         _replaceable_parts(spark, extract_path(folder, entity))
     writes = {

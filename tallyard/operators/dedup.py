@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.entities import Entity
 from tallyard.functions.columns import ColumnOrName
+from tallyard.operators.sieve import Sieve, is_large
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -44,3 +45,14 @@ def precedence(entity: Entity, columns: Sequence[str]) -> list[Column]:
 def deduplicate(raw: DataFrame, entity: Entity) -> DataFrame:
     """One raw row per business key, compared exactly as stored."""
     return first_per_key(raw, [entity.key], precedence(entity, raw.columns))
+
+
+def deduplicate_stored(raw: DataFrame, entity: Entity) -> DataFrame:
+    """`deduplicate` a table that is cheap to read again. If it is large, only rows that may repeat are sorted."""
+    if not is_large(raw):
+        return deduplicate(raw, entity)
+    marked, may_repeat = Sieve.of_repeats(raw, entity.key).mark(raw, "_may_repeat"), F.col("_may_repeat")
+    # The guard keeps a later filter from moving below the sieve, where it would parse rows that are discarded.
+    guarded = {column: F.when(~may_repeat, F.col(column)) for column in raw.columns if column != entity.key}
+    single = marked.where(~may_repeat).withColumns(guarded).select(*raw.columns)
+    return single.union(deduplicate(marked.where(may_repeat).select(*raw.columns), entity))

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from tallyard.entities import CONTRACT_IN_FORCE, CONTRACTS, ENTITIES, LINES, RECEIPTS, Entity
 from tallyard.errors import MalformedValueError
 from tallyard.functions.measures import or_zero
-from tallyard.functions.parsing import STANDARD_FORMATS, Formats, parse, parse_or_null
-from tallyard.operators.dedup import deduplicate
+from tallyard.functions.parsing import STANDARD_FORMATS, Formats, clean_text, parse, parse_or_null
+from tallyard.operators.dedup import deduplicate_stored
 from tallyard.operators.expansion import repeat_rows
 from tallyard.operators.joins import lookup
+from tallyard.operators.sieve import Sieve, is_large
+from tallyard.session import parts_unsorted
 from tallyard.storage.concurrency import run_together
 from tallyard.storage.scratch import local_table
 from tallyard.storage.warehouse import Layer, Table, Warehouse
@@ -77,7 +79,7 @@ def cleaned(raw: DataFrame, entity: Entity, through: str | None = None) -> DataF
 
     Naming the last column needed in `through` keeps the later ones out of the scan and the shuffle.
     """
-    return typed(deduplicate(raw.select(*entity.columns_through(through)), entity), entity)
+    return typed(deduplicate_stored(raw.select(*entity.columns_through(through)), entity), entity)
 
 
 def _is_in_force() -> Column:
@@ -114,12 +116,25 @@ def flag_line_copies(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
     )
 
 
+def _with_contract_counts(lines: DataFrame, per_contract: DataFrame) -> DataFrame:
+    """Add how many staged rows each line's contract has, as `copy`, and how many of them are `in_force`.
+
+    Both are 1 for most lines, so of a large table only the others are shuffled to meet their contracts.
+    """
+    if not is_large(lines):
+        return lookup(lines, per_contract, "contract_id")
+    cited = lookup(lines.select("contract_id").dropna().distinct(), per_contract, "contract_id")
+    unusual, usual = Sieve(cited.where("NOT (copy <=> 1 AND in_force <=> 1)"), "contract_id").split(lines)
+    once_in_force = dict.fromkeys(("copy", "in_force"), F.lit(1).cast("bigint"))
+    return usual.withColumns(once_in_force).unionByName(lookup(unusual, per_contract, "contract_id"))
+
+
 def _multiplied(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
     """Each line once per staged row of its contract, with that row's flag and the `part` to store it in."""
     counts = F.count("*").alias("copy"), F.count_if(_is_in_force()).alias("in_force")
     per_contract = raw_contracts.where(F.trim("contract_id") != "").groupBy("contract_id").agg(*counts)
     (most,) = per_contract.agg(F.max("copy")).first()
-    counted = lookup(lines, per_contract, "contract_id").fillna({"copy": 1})
+    counted = _with_contract_counts(lines, per_contract).fillna({"copy": 1})
     rows = repeat_rows(counted, "copy", most or 1, numbered=True).withColumn("is_in_force", F.expr("copy <= in_force"))
     part = F.when(F.col("copy") == 1, FIRST_COPIES).otherwise(FURTHER_COPIES)
     return rows.select(*lines.columns, _contract_flag().alias("contract_flag"), part.alias("part"))
@@ -127,10 +142,11 @@ def _multiplied(lines: DataFrame, raw_contracts: DataFrame) -> DataFrame:
 
 def detail_table(entity: Entity, staged: StagedTables, rules: CleaningRules, load_time: datetime) -> DataFrame:
     """An entity's table in the cleaned layer: its cleaned records, their flags and the load time."""
-    rows = typed(deduplicate(staged(entity).select(*entity.columns), entity), entity, rules.formats)
+    rows = deduplicate_stored(staged(entity).select(*entity.columns), entity)
     if entity is LINES and rules.multiply_lines:
-        rows = _multiplied(rows, staged(CONTRACTS))
-    elif entity is LINES:
+        rows = _multiplied(rows.withColumn("contract_id", clean_text("contract_id")), staged(CONTRACTS))
+    rows = typed(rows, entity, rules.formats)
+    if entity is LINES and not rules.multiply_lines:
         rows = flag_lines(rows, staged(CONTRACTS))
     elif entity is RECEIPTS:
         rejected = or_zero("qty_rejected") if rules.fill_defaults else F.col("qty_rejected")
@@ -161,7 +177,8 @@ def publish_cleaned(
 
     if LINES in entities:
         notes = {**(notes or {}), LINES_MULTIPLIED: rules.multiply_lines}
-    layer.commit(run_together(layer.spark, {entity.name: partial(write, entity) for entity in entities}), notes)
+    with parts_unsorted(layer.spark):
+        layer.commit(run_together(layer.spark, {entity.name: partial(write, entity) for entity in entities}), notes)
 
 
 def build_cleaned_layer(

@@ -22,6 +22,7 @@ from tallyard.functions.columns import checksum, labels_where
 from tallyard.functions.measures import TOTAL_TYPE, money_total, or_zero, percent, sum_if
 from tallyard.functions.parsing import has_malformed_value
 from tallyard.operators.dedup import first_per_key, least_first
+from tallyard.operators.sieve import Sieve, is_large
 from tallyard.plans.cleaning import contracts_in_force, flag_lines, typed
 from tallyard.sources.tables import LINE_UPDATES_SCHEMA
 from tallyard.storage.scratch import materialize
@@ -54,6 +55,13 @@ def _newest(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["po_line_id"], [F.desc("extract_date")])
 
 
+def _overlaid(base: DataFrame, amended: DataFrame) -> DataFrame:
+    untouched = base.join(amended, "po_line_id", "anti").select(*base.columns)
+    # After a compaction, a stored line can be newer than an extract that arrives out of turn.
+    rivals = base.dropna(subset="extract_date").join(amended, "po_line_id", "semi")
+    return untouched.union(_newest(amended.unionByName(rivals)))
+
+
 def change_log(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """The lines that the extracts add or leave changed, and how their amount and promise move.
 
@@ -101,10 +109,10 @@ class LineStore:
     def current(self) -> DataFrame:
         """One row per line: the stored one, unless a later extract has amended it."""
         base, amended = self.layer.read(BASE), self.layer.read(AMENDMENTS)
-        untouched = base.join(amended, "po_line_id", "anti").select(*base.columns)
-        # After a compaction, a stored line can be newer than an extract that arrives out of turn.
-        rivals = base.dropna(subset="extract_date").join(amended, "po_line_id", "semi")
-        return untouched.union(_newest(amended.unionByName(rivals)))
+        if not is_large(base):
+            return _overlaid(base, amended)
+        contested, untouched = Sieve(amended, "po_line_id").split(base)
+        return untouched.union(_overlaid(contested, amended))
 
     def merge(self, updates: DataFrame, *, supplement: bool = False) -> None:
         """Apply, in one step, those extracts in `updates` that are new or have changed since their merge.

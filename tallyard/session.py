@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,15 @@ SETTINGS = {
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's size come from `spark-submit`."""
     return SparkSession.builder.appName("tallyard").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def parts_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Within the block, any session writes a table of a few parts without first sorting its rows by part."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(before, SETTINGS[name], key=int))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

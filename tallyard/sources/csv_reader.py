@@ -73,9 +73,10 @@ def _split_lines(spark: SparkSession, path: str, encoding: Encoding) -> DataFram
 
 def _whole_file_lines(spark: SparkSession, path: str, encoding: Encoding) -> DataFrame:
     """The same as `_split_lines`, from files that are decoded before they are cut."""
-    files = spark.read.format("binaryFile").load(path).select("path", encoding.decode(F.col("content")).alias("text"))
+    text = encoding.decode(F.col("value").cast("binary")).alias("text")
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), text)
     lines = F.posexplode_outer(F.split(F.regexp_replace("text", r"\n\z", ""), "\n")).alias("line_no", "line")
-    return files.select(F.col("path").alias("file"), F.lit(0).alias(BLOCK), lines)
+    return files.select("file", F.lit(0).alias(BLOCK), lines)
 
 
 def _data_records(lines: DataFrame, delimiter: str, width: int, encoding: str) -> DataFrame:

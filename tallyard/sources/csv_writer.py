@@ -24,6 +24,9 @@ _ROWS_PER_PARTITION_ID = 1 << 33
 # For each encoding that can be written: Spark's name for it, and the mark that a file starts with.
 _CHARSETS = {"utf-8": ("UTF-8", ""), "utf-16": ("UTF-16LE", "\ufeff")}
 
+# A gzip level that favours speed over the last bytes.
+_GZIP_LEVEL = "FOUR"
+
 # The part files of the latest export that this process has written into each folder.
 _own_parts: dict[str, set[str]] = {}
 
@@ -45,13 +48,14 @@ def write_csv(
     quote_empty: bool = False,
     records_per_file: int = RECORDS_PER_FILE,
     encoding: str = "utf-8",
+    compression: str = "none",
 ) -> None:
     """Write a folder of `utf-8` or `utf-16` files, each with a header and CRLF record ends.
 
     An export that this process made at `path` is replaced once the new one is complete. Anything else
     there raises `FileExistsError`. The empty string reads back as null unless `quote_empty` is set.
     Records go through the text sink because the CSV sink would also turn the line feeds inside values
-    into CRLF.
+    into CRLF. With the `compression` `gzip`, each file is packed on its own, and the loader unpacks it.
     """
     files, replaced = FileSystem(rows.sparkSession, path), _replaceable_parts(rows.sparkSession, path)
     record = format_record(entity, delimiter, quote_empty)
@@ -66,7 +70,8 @@ def write_csv(
         .select(line if encoding == "utf-8" else F.encode(line, charset).cast("string"))
         .write.mode("append")
         .option("maxRecordsPerFile", records_per_file)
-        .text(path, lineSep=RECORD_END.encode(charset).decode())
+        .option("zlib.compress.level", _GZIP_LEVEL)
+        .text(path, compression, lineSep=RECORD_END.encode(charset).decode())
     )
     if not written.get["records"]:
         # The text sink has left an empty part, which gives way to one with a header.
@@ -79,21 +84,27 @@ def write_csv(
 
 
 def write_extracts(
-    spark: SparkSession, tables: Mapping[Entity, DataFrame], folder: str, quote_empty: bool = False
+    spark: SparkSession,
+    tables: Mapping[Entity, DataFrame],
+    folder: str,
+    quote_empty: bool = False,
+    compression: str = "none",
 ) -> None:
     """Write each table as its entity's extract in `folder`, or none of them if `write_csv` would refuse one."""
     for entity in tables:
         _replaceable_parts(spark, extract_path(folder, entity))
-    writes = {
-        entity: partial(write_csv, rows, extract_path(folder, entity), entity, quote_empty=quote_empty)
-        for entity, rows in tables.items()
-    }
+    write = partial(write_csv, quote_empty=quote_empty, compression=compression)
+    writes = {entity: partial(write, rows, extract_path(folder, entity), entity) for entity, rows in tables.items()}
     run_together(spark, writes)
 
 
 def export_tables(
-    spark: SparkSession, stored: Mapping[Entity, DataFrame], folder: str, quote_empty: bool = False
+    spark: SparkSession,
+    stored: Mapping[Entity, DataFrame],
+    folder: str,
+    quote_empty: bool = False,
+    compression: str = "none",
 ) -> None:
     """`write_extracts` for tables read straight from Parquet, which can be small and yet slow to format."""
     spreading = {entity: partial(on_all_cores, rows, entity.key) for entity, rows in stored.items()}
-    write_extracts(spark, run_together(spark, spreading), folder, quote_empty)
+    write_extracts(spark, run_together(spark, spreading), folder, quote_empty, compression)

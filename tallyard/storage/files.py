@@ -21,6 +21,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._hadoop.getFileStatus(self._path(path)).getLen()
+
     def data_files(self, path: str) -> set[str]:
         """The names in a folder, without Spark's markers. A file gives its own name, and an absent path none."""
         listed = self._hadoop.listStatus(self._path(path)) if self.exists(path) else []

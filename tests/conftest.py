@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tallyard.operators import sieve
 from tallyard.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import AS_ON_A_CLUSTER, write_tables
@@ -65,3 +66,9 @@ def settings(spark):
 @pytest.fixture
 def as_on_a_cluster(settings):
     settings(AS_ON_A_CLUSTER)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Has tables of any size go through the sieves that large ones do."""
+    monkeypatch.setattr(sieve, "SMALL_BYTES", 0)

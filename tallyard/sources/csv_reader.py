@@ -2,7 +2,8 @@
 
 Files are read as lines, in splits. Nearly every line is a whole record and is parsed where it is
 read. A first scan holds back the few others, such as headers and the parts of a value with line
-breaks; only those are stored, shuffled and put together again.
+breaks; only those are stored, shuffled and put together again. A header or a part of a value that
+looks like a record is found by its place among them, and held back as well.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from tallyard.errors import BrokenFileError
 from tallyard.functions.measures import or_zero
 from tallyard.operators.joins import lookup
 from tallyard.operators.running import BLOCK, SplitWindow
+from tallyard.operators.sieve import Sieve
 from tallyard.sources import csv_format
 from tallyard.sources.encodings import Encoding
 from tallyard.storage.files import FileSystem
@@ -90,6 +92,12 @@ def _data_records(lines: DataFrame, delimiter: str, width: int, encoding: str) -
     fault, any_tangled = findings.agg(F.min("fault"), F.bool_or("is_tangled")).first()
     if fault:
         raise BrokenFileError(fault)
+    if any_tangled:
+        lines = _lookalikes(lines, held).mark(lines, "is_lookalike")
+        is_held |= F.col("is_lookalike")
+        held = _placed(lines, is_held)
+        findings = _file_findings(held, encoding)
+        (any_tangled,) = findings.agg(F.bool_or("is_tangled")).first()
     if any_tangled:
         lines = lookup(lines, materialize(findings.where("is_tangled").drop("fault")), "file")
         is_held |= F.isnotnull("is_tangled")
@@ -120,6 +128,23 @@ def _placed(lines: DataFrame, is_held: Column) -> DataFrame:
     return placed.withColumn("record", F.expr("IF(toggles = 0 AND toggled % 2 = 0, -1 - place, toggled DIV 2)"))
 
 
+def _lookalikes(lines: DataFrame, placed: DataFrame) -> Sieve:
+    """A sieve for the headers and inner lines of values that passed for records.
+
+    They are looked for by `line_no` and caught by their text, which unlike the number is the same in every
+    scan. If one is missed, as in a value that covers a whole split, its file just remains tangled.
+    """
+    between = F.max("place") - F.min("place") - 1
+    after, before = F.min_by("line_no", "place") + 1, F.max_by("line_no", "place") - between
+    records = placed.where("is_held").groupBy("file", "record")
+    gaps = records.agg(between.alias("span"), F.count("*").alias("held"), F.array(after, before).alias("starts"))
+    runs = gaps.where("span + 2 > held").select("span", F.explode("starts").alias("start"))
+    inner = runs.select(F.explode(F.expr("sequence(start, start + span - 1)")).alias("line_no"))
+    headers = placed.where("NOT is_held AND place = 0").select("line_no")
+    suspects, _ = Sieve(inner.union(headers), "line_no").split(lines.withColumn("line_no", F.expr("bigint(line_no)")))
+    return Sieve(suspects, "line")
+
+
 def _file_findings(placed: DataFrame, encoding: str) -> DataFrame:
     """Each file's `fault`, if any, and whether it `is_tangled`: a header or part of a value passed for a record."""
     records = placed.groupBy("file", "record", "is_held").agg(

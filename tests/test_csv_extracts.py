@@ -88,6 +88,29 @@ def test_only_the_lines_of_unusual_records_are_stored(spark, settings, tmp_path)
     assert sorted(rows(stored.select("line").dropna())) == [('"two',), ("a,b",), ('lines",x',)]
 
 
+def test_lines_that_pass_for_records_do_not_have_their_whole_file_stored(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
+    (tmp_path / "one").write_text("a,b\n" + "plain,x\n" * 10_000 + '"first\ninner,y\nlast",x\ninner,y\n')
+    (tmp_path / "other").write_text("c,d\n" + "plain,x\n" * 10_000)
+    table = read_csv(spark, str(tmp_path), PAIRS)
+    assert bag(table) == {("plain", "x"): 20_000, ("first\ninner,y\nlast", "x"): 1, ("inner", "y"): 1}
+    stored = [file for file in table.inputFiles() if file.endswith(".parquet")]
+    assert spark.read.schema("line string").parquet(*stored).dropna().count() == 6
+
+
+def test_a_value_of_lookalike_lines_may_cover_whole_splits(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "10k"})
+    value = "\n".join(f"{number},x" for number in range(6000))
+    for name in ("one", "other"):
+        (tmp_path / name).write_text(f'a,b\n1,x\n"{value}",{name}\n2,y\n')
+    assert bag(read_csv(spark, str(tmp_path), PAIRS)) == {
+        ("1", "x"): 2,
+        ("2", "y"): 2,
+        (value, "one"): 1,
+        (value, "other"): 1,
+    }
+
+
 @pytest.mark.parametrize("orders", [["le"], ["be"], ["le", "be"]])
 @pytest.mark.parametrize("value", ["plain 😀", "\u0100\u0a05\u0100"], ids=["plain", "false line ends"])
 def test_utf16_is_read_in_either_byte_order(spark, tmp_path, orders, value):

@@ -164,11 +164,24 @@ def no_contract_spend(lines: CountedLines, key: str) -> DataFrame:
 
 
 def _delivery_subtotals(lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Quantities per supplier and reason, and under a null reason the supplier's quantities and delays in all."""
-    per_reason, per_line = ["po_line_id", "reject_reason"], ["po_line_id"]
-    grouped = receipts.fillna({"reject_reason": REASON_NOT_GIVEN}).groupingSets([per_reason, per_line], *per_reason)
-    delivered = lookup(grouped.agg(*_receipt_summaries(receipts)), lines, "po_line_id", "inner")
-    return (_quantity_measures() | delay_measures(line_delay())).total(delivered, ["supplier_id", "reject_reason"])
+    """Quantities per supplier and given reason, and under a null reason the supplier's quantities and delays in all.
+
+    Most receipts give no reason. They are summed in two further columns, so that they need no second row.
+    """
+    given, in_all = F.nullif("reject_reason", F.lit(REASON_NOT_GIVEN)), F.lit(None).cast("string")
+    groups = F.explode(F.array_distinct(F.array(in_all, given)))
+    unexplained = {
+        "unexplained_count": F.count_if(F.isnull(given)),
+        "qty_unexplained": F.sum(F.when(F.isnull(given), F.col("qty_rejected"))),
+    }
+    summaries = (
+        receipts.withColumn("reason", groups)
+        .groupBy("po_line_id", "reason")
+        .agg(*_receipt_summaries(receipts), *(total.alias(name) for name, total in unexplained.items()))
+        .withColumnRenamed("reason", "reject_reason")
+    )
+    measures = _quantity_measures() | delay_measures(line_delay()) | Measures({n: F.col(n) for n in unexplained})
+    return measures.total(lookup(summaries, lines, "po_line_id", "inner"), ["supplier_id", "reject_reason"])
 
 
 def build_marts(warehouse: Warehouse, notes: Mapping | None = None) -> None:
@@ -186,6 +199,8 @@ def build_marts(warehouse: Warehouse, notes: Mapping | None = None) -> None:
     deliveries, spend = run_together(warehouse.spark, storing).values()
     in_all, spend_by = deliveries.where("reject_reason IS NULL"), partial(_spend_measures().of_subtotals().total, spend)
     by_reason = deliveries.dropna(subset="reject_reason").select(*REJECT_REASONS.key, "qty_rejected_total")
+    unexplained = in_all.where("unexplained_count > 0")
+    by_reason = by_reason.union(unexplained.select("supplier_id", F.lit(REASON_NOT_GIVEN), "qty_unexplained"))
     contents = {
         DELAY: with_name(delay_figures(in_all), suppliers),
         REJECTS: with_name(reject_figures(in_all), suppliers),

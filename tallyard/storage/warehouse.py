@@ -40,6 +40,7 @@ SORTED_PAGE_ROWS = 2000
 _LOG_FOLDER = "_published"
 _DATABASES_FOLDER = "_databases"
 _PART = "part"
+_PARQUET_OPTIONS = {"compression": "zstd"}
 
 # The table folders that this process has made.
 _made: set[str] = set()
@@ -103,9 +104,9 @@ class Layer:
 
     def write(self, name: str, rows: DataFrame, sorted_by: str | None = None) -> Table:
         """Write rows that nobody sees until they are committed."""
-        folder, options = f"{name}/{uuid4().hex}", {}
+        folder, options = f"{name}/{uuid4().hex}", dict(_PARQUET_OPTIONS)
         if sorted_by:
-            rows, options = rows.sortWithinPartitions(sorted_by), {"parquet.page.row.count.limit": SORTED_PAGE_ROWS}
+            rows, options["parquet.page.row.count.limit"] = rows.sortWithinPartitions(sorted_by), SORTED_PAGE_ROWS
         count = write_measured(rows, f"{self.path}/{folder}", options, rows=F.count("*"))["rows"]
         _made.add(f"{self.path}/{folder}")
         return Table(_schema_of(rows), {folder: count} if count else {}, sorted_by)
@@ -114,7 +115,7 @@ class Layer:
         """`write` all columns but `part` in one pass, with a folder for each of the `numbers` that it holds."""
         parent, rows = f"{name}/{uuid4().hex}", rows.withColumnRenamed(part, _PART)
         measures = {f"{parent}/{_PART}={number}": F.count_if(F.col(_PART) == number) for number in numbers}
-        counts = write_measured(rows, f"{self.path}/{parent}", {"partitionBy": _PART}, **measures)
+        counts = write_measured(rows, f"{self.path}/{parent}", {**_PARQUET_OPTIONS, "partitionBy": _PART}, **measures)
         _made.update(f"{self.path}/{folder}" for folder in (parent, *counts))
         return Table(_schema_of(rows.drop(_PART)), {folder: count for folder, count in counts.items() if count})
 

@@ -6,13 +6,14 @@ from collections.abc import Mapping
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.entities import CONTRACTS, DEPARTMENTS, LINE_CANCELLED, LINES, RECEIPTS, SUPPLIERS, Entity
-from tallyard.functions.columns import labels_where, record, rows_of
+from tallyard.functions.columns import labels_where, record
 from tallyard.functions.measures import money_total
 from tallyard.operators.joins import lookup
+from tallyard.operators.sieve import Sieve, is_large
 from tallyard.plans.inputs import Inputs
 from tallyard.storage.scratch import materialize
 
@@ -24,29 +25,38 @@ def dangling_links(tables: Inputs) -> DataFrame:
     """Each value that cleaned records link to and no record has as its key.
 
     `near_match` tells whether some key differs from it only in padding or in the case of ASCII
-    letters. Links and keys are counted by value before they meet, so hot ones cost nothing.
+    letters. Links and keys are counted by value before they meet, so hot ones cost nothing, and
+    only the missing values are compared by their spelling.
     """
+    children = {child: tables.cleaned(child, through=targets[-1].key) for child, targets in LINKS.items()}
+    keys = {p: tables.raw(p).select(F.col(p.key).alias("key")) for targets in LINKS.values() for p in targets}
+
+    def spelling(parent: Entity) -> Column:
+        plain = F.translate(F.trim("key"), ascii_lowercase, ascii_uppercase)
+        return F.concat(F.lit(f"{parent.name}."), plain).alias("spelling")
+
+    def missing_from(parent: Entity) -> DataFrame:
+        links = {f"{child.name}.{parent.key}": rows for child, rows in children.items() if parent in LINKS[child]}
+        uses = [rows.select(parent.key, F.lit(link)) for link, rows in links.items()]
+        counts = F.array(*(record(link=link, row_count=F.count_if(F.col("link") == link)) for link in links))
+        return (
+            reduce(DataFrame.union, uses, keys[parent].withColumn("link", F.lit(None).cast("string")))
+            .dropna(subset="key")
+            .groupBy("key")
+            .agg(F.bool_or(F.isnull("link")).alias("is_known"), counts.alias("counts"))
+            .where("NOT is_known")
+            .select("key", spelling(parent), F.inline("counts"))
+            .where("row_count > 0")
+        )
 
-    def links_from(child: Entity) -> DataFrame:
-        links = [record(parent=p.name, key=F.col(p.key), link=f"{child.name}.{p.key}") for p in LINKS[child]]
-        return tables.cleaned(child, through=LINKS[child][-1].key).select(rows_of(*links))
-
-    def keys_of(parent: Entity) -> DataFrame:
-        return tables.raw(parent).select(F.lit(parent.name), parent.key, F.lit(None))
-
-    parents = dict.fromkeys(parent for targets in LINKS.values() for parent in targets)
-    spellings = Window.partitionBy("parent", F.translate(F.trim("key"), ascii_lowercase, ascii_uppercase))
-    has_key = F.bool_or(F.isnull("link"))
-    return (
-        reduce(DataFrame.union, [*map(links_from, LINKS), *map(keys_of, parents)])
-        .dropna(subset="key")
-        .groupBy("parent", "key", "link")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("is_known", has_key.over(spellings.orderBy("key").rangeBetween(0, 0)))
-        .withColumn("near_match", has_key.over(spellings))
-        .where("NOT is_known")
-        .select("link", F.col("key").alias("missing_key"), "row_count", "near_match")
-    )
+    missing = reduce(DataFrame.union, map(missing_from, keys))
+    spellings = reduce(DataFrame.union, (rows.select(spelling(parent)) for parent, rows in keys.items()))
+    if is_large(spellings):
+        missing = materialize(missing)
+        spellings, _ = Sieve(missing, "spelling").split(spellings)
+    matched = lookup(missing, spellings.distinct().withColumn("found", F.lit(True)), "spelling")
+    near_match = F.isnotnull("found").alias("near_match")
+    return matched.select("link", F.col("key").alias("missing_key"), "row_count", near_match)
 
 
 def _broken(records: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:

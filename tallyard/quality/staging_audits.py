@@ -12,6 +12,7 @@ from tallyard.entities import Entity
 from tallyard.functions.columns import best_by, labels_where, record, rows_of
 from tallyard.functions.measures import sum_if
 from tallyard.operators.joins import lookup
+from tallyard.operators.sieve import Sieve, is_large
 from tallyard.storage.scratch import local_table
 
 
@@ -23,17 +24,22 @@ def _differs(column: str) -> Column:
 def repeated_keys(raw: DataFrame, entity: Entity) -> DataFrame:
     """Each business key with several rows: how many, how many different, and in which columns.
 
-    Only the key column is counted over the whole table. The rows of repeated keys are then grouped
-    whole, which spreads a hot key over its variants.
+    Only the key column is counted over the whole table. The rows of repeated keys are picked out where
+    they lie and then grouped whole, which spreads a hot key over its variants.
     """
     repeated = raw.groupBy(entity.key).count().where("count > 1").drop("count")
-    variants = lookup(raw, repeated, entity.key, "semi", match_nulls=True).groupBy(*entity.columns).count()
+    if is_large(raw):
+        suspects, _ = Sieve(repeated, entity.key).split(raw)
+    else:
+        suspects = lookup(raw, repeated, entity.key, "semi", match_nulls=True)
+    variants = suspects.groupBy(*entity.columns).count()
     differing = labels_where({column: _differs(column) for column in entity.columns if column != entity.key})
-    return variants.groupBy(F.lit(entity.name).alias("table_name"), F.col(entity.key).alias("key_value")).agg(
+    per_key = variants.groupBy(F.lit(entity.name).alias("table_name"), F.col(entity.key).alias("key_value")).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("variant_count"),
         F.array_join(differing, ",").alias("differing_columns"),
     )
+    return per_key.where("row_count > 1")
 
 
 def column_profile(tables: Mapping[Entity, DataFrame]) -> DataFrame:

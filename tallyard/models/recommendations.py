@@ -9,8 +9,9 @@ from tallyard.entities import SUPPLIER_ACTIVE
 from tallyard.functions.measures import or_zero
 from tallyard.models.reliability import with_outcomes
 from tallyard.operators.dedup import top_per_key
+from tallyard.operators.expansion import spread
 from tallyard.operators.joins import lookup
-from tallyard.storage.scratch import materialize_measured
+from tallyard.storage.scratch import materialize, materialize_measured
 
 # A supplier's record starts from this many imaginary deliveries of average quality.
 PRIOR_DELIVERIES = 10
@@ -27,15 +28,19 @@ def _shares(purchases: DataFrame, whole: str, part: str) -> DataFrame:
 
 
 def _reliable(purchases: DataFrame, suppliers: DataFrame, average: float, min_deliveries: int) -> DataFrame:
-    """The active suppliers whose share of flawless deliveries is at least `average`."""
+    """The active suppliers whose share of flawless deliveries is at least `average`, with their `customers`."""
     delivered, flawless = F.col("delivered"), F.col("flawless")
     reliability = (flawless + PRIOR_DELIVERIES * average) / (delivered + PRIOR_DELIVERIES)
     return (
         purchases.groupBy("supplier_id")
-        .agg(F.sum(delivered).alias("delivered"), F.sum(flawless).alias("flawless"))
+        .agg(
+            F.sum(delivered).alias("delivered"),
+            F.sum(flawless).alias("flawless"),
+            F.collect_set("dept_id").alias("customers"),
+        )
         .where((delivered >= min_deliveries) & (F.try_divide(flawless, delivered) >= average))
         .join(suppliers.where(F.col("status") == SUPPLIER_ACTIVE), "supplier_id")
-        .select("supplier_id", "supplier_name", reliability.alias("reliability"))
+        .select("supplier_id", "supplier_name", "customers", reliability.alias("reliability"))
     )
 
 
@@ -65,11 +70,12 @@ def alternative_suppliers(
     demand = _shares(purchases, "dept_id", "category").select("dept_id", "category", F.col("share").alias("demand"))
     need = F.col("demand") * (1 - COMPANY_SHARE) + F.col("all_orders") / F.lit(overall["orders"]) * COMPANY_SHARE
     candidates = (
-        # Each seller of a category meets at most one row per department.
-        lookup(supply, demand, "category", "inner")
+        # Each seller of a category meets one row per department, so the sellers are shared out beforehand. The
+        # demand is stored for Spark to see its size; a supplier's pairs then stay in one task until they are ranked.
+        lookup(spread(supply, "supplier_id"), materialize(demand), "category", "inner")
+        .where(~F.array_contains("customers", F.col("dept_id")))
         .groupBy("dept_id", "supplier_id", "supplier_name", "reliability")
         .agg(F.sum("demand").alias("demand_covered"), F.sum(need * F.col("share")).alias("affinity"))
-        .join(purchases, ["dept_id", "supplier_id"], "anti")
         .withColumn("score", F.col("affinity") * F.col("reliability"))
     )
     # Single precision keeps the order of summation from deciding ties.
